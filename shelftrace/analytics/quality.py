@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from shelftrace.functions.money import price_to_cents
 from shelftrace.functions.times import timestamp, year_start
 from shelftrace.operators.documents import FETCH_ORDER, newest_per_listing, split_by_status
-from shelftrace.operators.histories import unpack_history, unpack_points
+from shelftrace.operators.histories import packed_series, unpack_points
 from shelftrace.operators.relational import union_all
 from shelftrace.operators.time_range import year_to_date
-from shelftrace.operators.validation import validate_responses, with_series
+from shelftrace.operators.validation import validate_responses
 from shelftrace.schemas import LISTING
 from shelftrace.storage import materialize
 
@@ -71,8 +71,7 @@ def watchlist_coverage(requests: DataFrame, prices: DataFrame, category_ranks: D
 
 def _fetched_price_series(responses: DataFrame) -> DataFrame:
     successful, _ = split_by_status(responses)
-    usable = with_series(validate_responses(successful), NEW_PRICES)
-    return usable.select(*LISTING, *FETCH_ORDER, NEW_PRICES)
+    return packed_series(validate_responses(successful), NEW_PRICES, [*LISTING, *FETCH_ORDER])
 
 
 def merge_fetches(responses: DataFrame) -> DataFrame:
@@ -84,7 +83,7 @@ def merge_fetches(responses: DataFrame) -> DataFrame:
     # its repeated points are settled without another shuffle.
     series = _fetched_price_series(responses).dropDuplicates(["response_id"])
     per_fetch = (
-        unpack_points(series, NEW_PRICES, keep=[*LISTING, *FETCH_ORDER])
+        unpack_points(series, NEW_PRICES)
         .groupBy(*LISTING, *FETCH_ORDER, "date")
         .agg(
             F.max_by("price", "point_no").alias("price"),
@@ -107,7 +106,7 @@ def refresh_diff(responses: DataFrame, prices: DataFrame, as_of: datetime) -> Da
     sides = union_all(
         [
             prices.withColumnRenamed("price", "old_price"),
-            unpack_history(newest, NEW_PRICES).withColumnRenamed("price", "new_price"),
+            unpack_points(newest, NEW_PRICES).withColumnRenamed("price", "new_price"),
         ]
     )
     change = (

@@ -1,4 +1,4 @@
-"""Accepting a column or its name, as Spark's own functions do."""
+"""Small helpers for any column."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,14 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as the output of a generator, for adding a costly column.
+
+    Spark copies a plain projection into every filter that uses it and evaluates each copy.
+    """
+    return F.explode(F.array(value))
+
+
 def if_positive(value: ColumnOrName) -> Column:
     """``value`` where it is a real price or rank; null for zero and the negative markers."""
     value = as_column(value)

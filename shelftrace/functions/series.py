@@ -2,9 +2,6 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from shelftrace.functions.times import series_minute
 
 # The packed times of the years 1 to 9999.
@@ -12,27 +9,21 @@ FIRST_MINUTE = series_minute(datetime.min)
 LAST_MINUTE = series_minute(datetime.max)
 
 
-def is_broken(series: Column, stride: int, null_values_allowed: bool = False) -> Column:
-    """Whether a series ends within a point, or has a missing or impossible time or a null value.
+def series_fault_sql(series: str, stride: int, null_values_allowed: bool) -> str:
+    """Spark SQL for what is wrong with a series, given as SQL; null if it is sound or absent.
 
-    Never null: an absent or empty series is not broken.
+    Lambdas are slow, so three built-in scans first clear the usual series, in which every number
+    could be a time. A fruitless ``array_contains`` is null exactly if an element is null.
     """
-
-    def is_faulty(number: Column, position: Column) -> Column:
-        is_time = position % stride == 0
-        faulty_time = is_time & (number.isNull() | ~number.between(FIRST_MINUTE, LAST_MINUTE))
-        return faulty_time if null_values_allowed else faulty_time | number.isNull()
-
-    # Lambdas are interpreted, so three compiled scans first clear the usual series, in which every
-    # number could be a time. A fruitless array_contains is null exactly if an element is null.
-    plainly_sound = (
-        (F.array_min(series) >= FIRST_MINUTE)
-        & (F.array_max(series) <= LAST_MINUTE)
-        & F.array_contains(series, LAST_MINUTE + 1).isNotNull()
-    )
-    return (
-        F.when(series.isNull(), False)
-        .when(F.size(series) % stride != 0, True)
-        .when(plainly_sound, False)
-        .otherwise(F.size(F.filter(series, is_faulty)) > 0)
-    )
+    return f"""
+    CASE
+        WHEN {series} IS NULL THEN NULL
+        WHEN size({series}) % {stride} <> 0 THEN 'the last point is incomplete'
+        WHEN array_min({series}) >= {FIRST_MINUTE} AND array_max({series}) <= {LAST_MINUTE}
+            AND array_contains({series}, {LAST_MINUTE + 1}) IS NOT NULL THEN NULL
+        WHEN size(filter({series}, (number, offset) -> if(
+            offset % {stride} = 0,
+            number IS NULL OR number < {FIRST_MINUTE} OR number > {LAST_MINUTE},
+            number IS NULL AND NOT {null_values_allowed}
+        ))) > 0 THEN 'a point lacks its time or value, or its time is outside the years 1 to 9999'
+    END"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelftrace import storage
 from shelftrace.operators.histories import STACKED_COLUMNS, stack_histories, unpack_history
+from shelftrace.operators.relational import spread_if_narrow
 from shelftrace.operators.time_range import year_to_date
 from shelftrace.operators.validation import HISTORIES, rejected, validate_responses
 from shelftrace.schemas import TABLES
@@ -35,7 +36,7 @@ def run_ingest(
     tables: Sequence[str] = INGESTED_TABLES,
     currency_symbol: str = "$",
 ) -> dict[str, Written]:
-    """Decode the responses in ``source`` into ``tables`` of ``target``, without a shuffle.
+    """Decode the responses in ``source`` into ``tables`` of ``target``.
 
     Histories are replaced marketplace by marketplace; one for which nothing was decoded keeps its
     stored rows. Each completed table is recorded, and starting again with the same responses and
@@ -49,7 +50,7 @@ def run_ingest(
     log.info("%d of %d tables are still to be written", len(missing), len(tables))
 
     histories = [name for name in missing if name != REJECTS]
-    validated = validate_responses(read_table(spark, source, "responses"))
+    validated = validate_responses(spread_if_narrow(read_table(spark, source, "responses")))
     validated = validated.select(*TABLES[REJECTS].names, *histories)
     if len(missing) > 1:
         # Parsing is the costly part. It is done once; each table then reads only its own column.

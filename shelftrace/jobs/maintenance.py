@@ -2,7 +2,6 @@
 
 import logging
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from shelftrace.operators.relational import latest_per_key
 from shelftrace.operators.staged import ARRIVAL_ORDER, split_staged
 from shelftrace.operators.time_range import year_to_date
 from shelftrace.schemas import LISTING, STRING
-from shelftrace.sinks.tables import Table, store
+from shelftrace.sinks.tables import Table, Written, store
 from shelftrace.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -20,13 +19,6 @@ log = logging.getLogger(__name__)
 POINT = [*LISTING, "date"]
 
 
-class LoadReport(NamedTuple):
-    rows: int
-    replaced: list[str]
-    skipped: list[str]
-    """Marketplaces that keep their stored rows because the load had none for them."""
-
-
 def convert_and_cut(staged: DataFrame, as_of: datetime, target: str) -> DataFrame:
     """The staged rows of the year to date, with their text times as timestamps.
 
@@ -38,14 +30,12 @@ def convert_and_cut(staged: DataFrame, as_of: datetime, target: str) -> DataFram
     return year_to_date(staged, as_of)
 
 
-def replace_history(table: Table, load: DataFrame) -> LoadReport:
-    """Replace each marketplace that ``load`` has rows for; the files of the others stay."""
-    written = table.replace_if_nonempty(load)
-    replaced = {folder[0] for folder in written.folders}
-    skipped = {folder[0] for folder in table.stored_folders()} - replaced
-    if skipped:
-        log.warning("no new rows for %s in %s", ", ".join(sorted(skipped)), table.path)
-    return LoadReport(written.rows, sorted(replaced), sorted(skipped))
+def replace_history(table: Table, staged: DataFrame, as_of: datetime) -> Written:
+    """Replace each marketplace that has staged points this year; the others' files stay."""
+    written = table.replace_if_nonempty(year_to_date(staged, as_of))
+    if written.skipped:
+        log.warning("loaded %d rows; kept the old rows of %s", written.rows, written.skipped)
+    return written
 
 
 def one_row_per_point(prices: DataFrame) -> DataFrame:

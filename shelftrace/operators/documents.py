@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from shelftrace.functions.columns import computed_once
 from shelftrace.operators.relational import latest_per_key
 from shelftrace.schemas import BOOLEAN, LISTING, PRODUCT, STRING, struct
 
@@ -35,11 +36,6 @@ def split_by_status(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     return responses.where(succeeded()), responses.where(~succeeded())
 
 
-def _first_product(envelope: Column) -> Column:
-    sound = envelope["corrupt"].isNull() & envelope["complete"] & (F.size(envelope["bodies"]) == 1)
-    return F.when(sound, F.get(F.get(envelope["bodies"], 0)["products"], 0))
-
-
 def parse_products(responses: DataFrame) -> DataFrame:
     """Add ``product``, the first product of each body.
 
@@ -47,10 +43,12 @@ def parse_products(responses: DataFrame) -> DataFrame:
     or lists no product.
     """
     text = F.when(succeeded(), F.concat(F.lit(_ENVELOPE_START), "body", F.lit(_ENVELOPE_END)))
-    parsed = F.array(F.from_json(text, _ENVELOPE, _STRICT_JSON))
-    # A plain projection would be copied into every later filter and parse the body once for each.
-    # The output of a generator is computed once.
-    return responses.withColumn("product", F.explode(F.transform(parsed, _first_product)))
+    sound = "envelope.corrupt IS NULL AND envelope.complete AND size(envelope.bodies) = 1"
+    return (
+        responses.withColumn("envelope", computed_once(F.from_json(text, _ENVELOPE, _STRICT_JSON)))
+        .selectExpr("*", f"if({sound}, get(envelope.bodies[0].products, 0), NULL) AS product")
+        .drop("envelope")
+    )
 
 
 def readable_products(responses: DataFrame) -> DataFrame:

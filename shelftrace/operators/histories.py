@@ -1,5 +1,6 @@
 """Unpacking validated documents into histories, and packing histories again."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,14 +12,14 @@ from shelftrace.functions.money import (
     coupon_label,
     price_to_cents,
 )
-from shelftrace.functions.series import is_broken
+from shelftrace.functions.series import series_fault_sql
 from shelftrace.functions.times import decode_minutes, encode_minutes
 from shelftrace.operators.daily import price_points
 from shelftrace.operators.documents import FETCH_ORDER, newest_per_listing, readable_products
 from shelftrace.operators.relational import union_all
 from shelftrace.operators.unnest import unnest_strided
-from shelftrace.operators.validation import CATEGORY_RANKS, COUPONS, SLOTS
-from shelftrace.schemas import LISTING
+from shelftrace.operators.validation import COUPONS, HISTORIES
+from shelftrace.schemas import LISTING, TABLES
 
 STACKED_COLUMNS = [
     "history",
@@ -35,70 +36,50 @@ _PAIR = ["minute", "value"]
 _TRIPLE = [*_PAIR, "second_value"]
 
 
-def _value_columns(currency_symbol: str) -> dict[str, dict[str, Column]]:
-    """How each history reads the numbers of an unnested point."""
-    return {
-        COUPONS: {
+def _decoded_values(history: str, currency_symbol: str) -> dict[str, Column]:
+    """How a history reads the numbers of an unnested point."""
+    if history == COUPONS:
+        return {
             "one_time_coupon": coupon_label("value", currency_symbol),
             "subscribe_and_save_coupon": coupon_label("second_value", currency_symbol),
-        },
-        "lightning_deal": {"price": cents_to_price("value")},
-        "new_price_history": {"price": cents_to_price("value")},
-        "sales_history": {"price": cents_or_sentinel("value")},
-        "sales_rank": {"rank": F.col("value")},
-        CATEGORY_RANKS: {"rank": F.col("value")},
-    }
-
-
-def match_category_ranks(validated: DataFrame, keep: Sequence[str] = LISTING) -> DataFrame:
-    """One row of ``category`` and packed ``series`` per path entry that has usable ranks."""
-    return validated.select(*keep, F.inline(CATEGORY_RANKS))
-
-
-def unpack_points(
-    validated: DataFrame, history: str, keep: Sequence[str], currency_symbol: str = "$"
-) -> DataFrame:
-    """The decoded points of one history, with their ``point_no`` and the columns ``keep``."""
-    if history == CATEGORY_RANKS:
-        packed = match_category_ranks(validated, keep)
-    else:
-        packed = validated.select(*keep, F.col(history).alias("series"))
+        }
+    if history == "sales_history":
+        return {"price": cents_or_sentinel("value")}
+    if "price" in TABLES[history].names:
+        return {"price": cents_to_price("value")}
+    return {"rank": F.col("value")}
+
+
+def packed_series(validated: DataFrame, history: str, keep: Sequence[str]) -> DataFrame:
+    """One row per usable ``series`` of a history; for category ranks, per matched ``category``."""
+    return validated.select(*keep, F.inline(history))
+
+
+def unpack_points(packed: DataFrame, history: str, currency_symbol: str = "$") -> DataFrame:
+    """The decoded points of :func:`packed_series`, each with its ``point_no`` in the series."""
     points = unnest_strided(packed, "series", _TRIPLE if history == COUPONS else _PAIR)
-    decoded = {"date": decode_minutes("minute"), **_value_columns(currency_symbol)[history]}
-    return points.withColumns(decoded).drop(*_TRIPLE)
+    values = _decoded_values(history, currency_symbol)
+    return points.withColumns({"date": decode_minutes("minute"), **values})
 
 
 def unpack_history(validated: DataFrame, history: str, currency_symbol: str = "$") -> DataFrame:
     """The table ``history`` over all years. Repeated responses and points give repeated rows."""
-    return unpack_points(validated, history, LISTING, currency_symbol).drop("point_no")
+    points = unpack_points(packed_series(validated, history, LISTING), history, currency_symbol)
+    return points.select(TABLES[history].names)
 
 
 def unpack_all_histories(validated: DataFrame, currency_symbol: str = "$") -> DataFrame:
     """The six histories stacked, in a single pass over the documents."""
-    no_category = F.lit(None).cast("string").alias("category")
-    fixed = [
-        F.struct(F.lit(history).alias("history"), no_category, F.col(history).alias("series"))
-        for history in (COUPONS, *SLOTS)
-    ]
-    matched = F.transform(
-        F.coalesce(CATEGORY_RANKS, F.array()),
-        lambda match: F.struct(
-            F.lit(CATEGORY_RANKS).alias("history"),
-            match["category"].alias("category"),
-            match["series"].alias("series"),
-        ),
-    )
-    packed = validated.select(*LISTING, F.inline(F.concat(F.array(*fixed), matched)))
+    packed = validated.select(*LISTING, F.inline(F.concat(*HISTORIES)))
     stride = F.when(F.col("history") == COUPONS, len(_TRIPLE)).otherwise(len(_PAIR))
-
-    readings: dict[str, list[Column]] = {}
-    for history, columns in _value_columns(currency_symbol).items():
-        for name, value in columns.items():
-            readings.setdefault(name, []).append(F.when(F.col("history") == history, value))
+    readings = defaultdict(list)
+    for history in HISTORIES:
+        for name, value in _decoded_values(history, currency_symbol).items():
+            readings[name].append(F.when(F.col("history") == history, value))
+    values = {name: F.coalesce(*options) for name, options in readings.items()}
     return (
         unnest_strided(packed, "series", _TRIPLE, stride)
-        .withColumn("date", decode_minutes("minute"))
-        .withColumns({name: F.coalesce(*values) for name, values in readings.items()})
+        .withColumns({"date": decode_minutes("minute"), **values})
         .select(STACKED_COLUMNS)
     )
 
@@ -129,9 +110,8 @@ def unpack_all_slots(responses: DataFrame) -> DataFrame:
     Slots are judged one by one here: a broken slot does not cost the others.
     """
     documents = readable_products(responses).select(*LISTING, *FETCH_ORDER, "product.csv")
-    sound = F.transform(
-        "csv", lambda series: F.when(~is_broken(series, 2, null_values_allowed=True), series)
-    )
+    fault = series_fault_sql("series", stride=2, null_values_allowed=True)
+    sound = F.expr(f"transform(csv, series -> if({fault} IS NULL, series, NULL))")
     slots = newest_per_listing(documents).select(
         *LISTING, F.posexplode(sound).alias("slot", "series")
     )

@@ -35,6 +35,12 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
 
 
+def spread_if_narrow(rows: DataFrame) -> DataFrame:
+    """Rebalance a scan that is too small to occupy half of the cores. A large one is not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.hint("rebalance") if 2 * rows.rdd.getNumPartitions() < cores else rows
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest in ``order``. Only each task's winners are shuffled."""
     others = [name for name in rows.columns if name not in keys]

@@ -4,13 +4,12 @@ A document's series are read in a fixed order. The first broken one is lost toge
 follow it, while those before it are kept. Whole series are checked, whatever their dates.
 """
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftrace.functions.series import is_broken
-from shelftrace.operators.documents import parse_products, succeeded
+from shelftrace.functions.columns import computed_once
+from shelftrace.functions.series import series_fault_sql
+from shelftrace.operators.documents import STATUS_OK, parse_products
 from shelftrace.schemas import TABLES
 
 COUPONS = "coupon_history"
@@ -25,88 +24,70 @@ HISTORIES = (COUPONS, *SLOTS, CATEGORY_RANKS)
 STANDARD_PRODUCT = 0
 
 
-class _Series(NamedTuple):
-    """A series of ``product`` and what is wrong with it, which is null if nothing is."""
-
-    points: Column
-    fault: Column
+def _checked(history: str, series: str, flaws: dict[str, str], category: str = "string(NULL)") -> str:
+    """SQL for a series and its ``fault``. ``flaws`` maps further faults to their conditions."""
+    stride = 3 if history == COUPONS else 2
+    holds_ranks = "rank" in TABLES[history].names
+    faults = [f"if({condition}, '{fault}', NULL)" for fault, condition in flaws.items()]
+    faults.append(series_fault_sql(series, stride, null_values_allowed=holds_ranks))
+    return f"""named_struct(
+        'packed', named_struct('history', '{history}', 'category', {category}, 'series', {series}),
+        'fault', coalesce({", ".join(faults)})
+    )"""
 
 
-def _fault(points: Column, stride: int, null_values_allowed: bool) -> Column:
-    description = F.when(F.size(points) % stride != 0, "the last point is incomplete").otherwise(
-        "a point lacks its time or value, or its time is outside the years 1 to 9999"
-    )
-    return F.when(is_broken(points, stride, null_values_allowed), description)
-
-
-def _fixed_series() -> dict[str, _Series]:
-    """The series that a product has at most one of, in reading order."""
-    coupons = F.when(F.col("product.productType") == STANDARD_PRODUCT, F.col("product.couponHistory"))
-    series = {COUPONS: _Series(coupons, _fault(coupons, 3, null_values_allowed=False))}
-    slots = F.col("product.csv")
+def _all_series() -> str:
+    """SQL for the list of all checked series of ``product``, in reading order."""
+    coupons = f"if(product.productType = {STANDARD_PRODUCT}, product.couponHistory, NULL)"
+    fixed = [_checked(COUPONS, coupons, {})]
     for history, slot in SLOTS.items():
-        points = F.get(slots, slot)
-        missing = F.when(F.size(slots).between(1, slot), f"the list of series has no slot {slot}")
-        fault = missing.otherwise(_fault(points, 2, null_values_allowed=history == "sales_rank"))
-        series[history] = _Series(points, fault)
-    return series
-
-
-def _match_entry(entry: Column) -> Column:
-    """Pair an entry of the category path with the rank series that is filed under its id."""
-    ranks, key = F.col("product.salesRanks"), entry["catId"].cast("string")
-    points = F.try_element_at(ranks, key)
-    fault = (
-        F.when(entry.isNull(), "the category path has a null entry")
-        .when(points.isNull() & F.map_contains_key(ranks, key), "a category's series is null")
-        .otherwise(_fault(points, 2, null_values_allowed=True))
-    )
-    match = F.struct(entry["name"].alias("category"), points.alias("series"))
-    return F.struct(match.alias("match"), fault.alias("fault"))
-
-
-def _failure(stage: str, reason: Column) -> Column:
-    return F.when(reason.isNotNull(), F.struct(F.lit(stage).alias("stage"), reason.alias("reason")))
+        too_short = {f"the list of series has no slot {slot}": f"size(product.csv) BETWEEN 1 AND {slot}"}
+        fixed.append(_checked(history, f"get(product.csv, {slot})", too_short))
+
+    # Each entry of the category path is matched with the ranks that are filed under its id.
+    ranks = "try_element_at(product.salesRanks, string(entry.catId))"
+    is_filed = "map_contains_key(product.salesRanks, string(entry.catId))"
+    flaws = {
+        "the category path has a null entry": "entry IS NULL",
+        "the series of a category is null": f"{ranks} IS NULL AND {is_filed}",
+    }
+    matched = _checked(CATEGORY_RANKS, ranks, flaws, category="entry.name")
+    return f"""concat(
+        array({", ".join(fixed)}),
+        transform(coalesce(product.categoryTree, array()), entry -> {matched})
+    )"""
+
+
+# How many series come before the first broken one.
+_SOUND = "array_position(transform(checked.fault, fault -> fault IS NULL) || array(false), false) - 1"
+
+_FAILURE = f"""
+CAST(CASE
+    WHEN status_code IS NULL THEN ('fetch', 'the service did not answer')
+    WHEN status_code <> {STATUS_OK} THEN ('fetch', 'the service answered with status ' || status_code)
+    WHEN product IS NULL THEN ('parse', 'the body is not a document with a product')
+    ELSE (get(checked.packed.history, sound), get(checked.fault, sound))
+END AS STRUCT<stage: STRING, reason: STRING>)
+"""
 
 
 def validate_responses(responses: DataFrame) -> DataFrame:
     """Parse and check each response, without a shuffle.
 
-    Adds one column per history with its usable series, still packed, or null. For category ranks
-    that is a list of ``(category, series)``. Where a response loses data, ``stage`` names the first
-    step that failed and ``reason`` says why; otherwise both are null.
+    Adds one column per history that lists its usable, non-empty series, still packed, as
+    ``(history, category, series)``. Where a response loses data, ``stage`` names the first step
+    that failed and ``reason`` says why; otherwise both are null.
     """
-    fixed = _fixed_series()
-    status = F.concat(F.lit("the service answered with status "), F.col("status_code").cast("string"))
-    faults = {
-        "fetch": F.when(~succeeded(), F.coalesce(status, F.lit("the service did not answer"))),
-        "parse": F.when(F.col("product").isNull(), "the body is not a document with a product"),
-        **{history: series.fault for history, series in fixed.items()},
-    }
-    checked = parse_products(responses).withColumns(
-        {
-            "failure": F.coalesce(*[_failure(stage, fault) for stage, fault in faults.items()]),
-            "entries": F.transform("product.categoryTree", _match_entry),
-        }
+    usable = "filter(slice(checked.packed, 1, sound), s -> s.history = '{0}' AND size(s.series) > 0)"
+    return (
+        parse_products(responses)
+        .withColumn("checked", computed_once(F.expr(_all_series())))
+        .selectExpr("*", f"int({_SOUND}) AS sound")
+        .selectExpr("*", f"{_FAILURE} AS failure")
+        .withColumns({history: F.expr(usable.format(history)) for history in HISTORIES})
+        .select(*responses.columns, "failure.*", *HISTORIES)
     )
 
-    stages = list(faults)
-    usable = {}
-    for history, series in fixed.items():
-        lost = F.col("failure.stage").isin(stages[: stages.index(history) + 1])
-        usable[history] = F.when(lost, None).otherwise(series.points)
-
-    entry_fault = F.get(F.array_compact("entries.fault"), 0)
-    sound_entries = F.coalesce(F.array_position("entries.fault", entry_fault) - 1, F.size("entries"))
-    matches = F.slice("entries.match", 1, sound_entries.cast("int"))
-    usable[CATEGORY_RANKS] = F.when(
-        F.col("failure").isNull(), F.filter(matches, lambda match: match["series"].isNotNull())
-    )
-
-    failure = F.coalesce("failure", _failure(CATEGORY_RANKS, entry_fault))
-    verdict = {"stage": failure["stage"], "reason": failure["reason"]}
-    return checked.withColumns({**verdict, **usable}).drop("product", "failure", "entries")
-
 
 def with_series(validated: DataFrame, history: str) -> DataFrame:
     """The validated responses that have something usable for ``history``."""

@@ -17,38 +17,34 @@ CASE WHEN category IN (SELECT category FROM top_categories) THEN 'Category' ELSE
 
 REQUESTS = "(SELECT marketplace, domain_id, asin FROM watchlist JOIN marketplaces USING (list_name))"
 
+_DECLARED_TYPES = {
+    "'OBJECT'": ["", ".categoryTree[*]", ".salesRanks"],
+    "'ARRAY'": [".couponHistory", ".csv", ".csv[*]", ".categoryTree", ".salesRanks.*"],
+    "'BIGINT', 'UBIGINT'": [
+        ".productType",
+        ".couponHistory[*]",
+        ".csv[*][*]",
+        ".categoryTree[*].catId",
+        ".salesRanks.*[*]",
+    ],
+}
+_FITS_SCHEMA = " AND ".join(
+    f"list_has_all([{types}, 'NULL'], json_type(body, '$.products[*]{path}'))"
+    for types, paths in _DECLARED_TYPES.items()
+    for path in paths
+)
+_PRODUCT = """{
+    "productType": "INTEGER", "couponHistory": ["BIGINT"], "csv": [["BIGINT"]],
+    "categoryTree": [{"catId": "BIGINT", "name": "VARCHAR"}], "salesRanks": "MAP(VARCHAR, BIGINT[])"
+}"""
+
 # Each distinct successful response whose body can be read, with its first product as p.
-PRODUCTS = r"""(
-    WITH json_bodies AS MATERIALIZED (
-        SELECT DISTINCT * FROM responses WHERE status_code = 200 AND json_valid(body)
-    ),
-    nodes AS (
-        SELECT response_id, type,
-            regexp_replace(regexp_replace(fullkey, '\[\d+\]', '[]', 'g'),
-                'salesRanks\.[^\[]+', 'salesRanks.key') AS place
-        FROM json_bodies, json_tree(body)
-    ),
-    misfits AS (
-        SELECT response_id FROM nodes
-        WHERE type <> 'NULL' AND replace(type, 'UBIGINT', 'BIGINT') <> CASE
-            WHEN place IN ('$.products[]', '$.products[].categoryTree[]', '$.products[].salesRanks')
-                THEN 'OBJECT'
-            WHEN place IN ('$.products', '$.products[].couponHistory', '$.products[].csv',
-                '$.products[].csv[]', '$.products[].categoryTree', '$.products[].salesRanks.key')
-                THEN 'ARRAY'
-            WHEN place IN ('$.products[].productType', '$.products[].couponHistory[]',
-                '$.products[].csv[][]', '$.products[].categoryTree[].catId',
-                '$.products[].salesRanks.key[]')
-                THEN 'BIGINT'
-        END
-    )
-    SELECT response_id, marketplace, asin, fetched_at,
-        from_json(body -> '$.products[0]', '{
-            "productType": "INTEGER", "couponHistory": ["BIGINT"], "csv": [["BIGINT"]],
-            "categoryTree": [{"catId": "BIGINT", "name": "VARCHAR"}],
-            "salesRanks": "MAP(VARCHAR, BIGINT[])"}') AS p
-    FROM json_bodies ANTI JOIN misfits USING (response_id)
-    WHERE json_type(body, '$.products[0]') = 'OBJECT'
+PRODUCTS = f"""(
+    SELECT DISTINCT ON (response_id) response_id, marketplace, asin, fetched_at,
+        from_json(body -> '$.products[0]', '{_PRODUCT}') AS p
+    FROM responses
+    WHERE CASE WHEN status_code = 200 AND json_valid(body)
+        THEN json_type(body, '$.products[0]') = 'OBJECT' AND {_FITS_SCHEMA} END
 )"""
 
 # Each series that is read of those products, with its turn and whether it is broken.
@@ -90,10 +86,11 @@ USABLE_SERIES = f"""(
 # The points of the usable series over all years, once for every copy of their response.
 POINTS = f"""(
     SELECT response_id, marketplace, asin, fetched_at, history, category, position,
-        {EPOCH} + to_minutes(point[1]) AS date, point[2] AS value, point[3] AS second_value
+        {EPOCH} + to_minutes(minutes) AS date, value, second_value
     FROM responses JOIN (
         SELECT response_id, history, category, unnest(range(1, len(numbers), stride)) AS position,
-            unnest([numbers[i:i + stride - 1] FOR i IN range(1, len(numbers), stride)]) AS point
+            unnest(numbers[1:-1:stride]) AS minutes, unnest(numbers[2:-1:stride]) AS value,
+            unnest(CASE stride WHEN 3 THEN numbers[3:-1:3] END) AS second_value
         FROM {USABLE_SERIES}
     ) USING (response_id)
 )"""

@@ -81,7 +81,7 @@ SELECT response_id, r.marketplace, r.asin, status_code,
         WHEN d.response_id IS NULL THEN 'the body is not a document with a product'
         WHEN malformed AND turn = 2 THEN 'the list of series has no slot 8'
         WHEN malformed AND p.categoryTree[turn - 5] IS NULL THEN 'the category path has a null entry'
-        WHEN malformed THEN 'a category''s series is null'
+        WHEN malformed THEN 'the series of a category is null'
         WHEN len(numbers) % stride <> 0 THEN 'the last point is incomplete'
         ELSE 'a point lacks its time or value, or its time is outside the years 1 to 9999'
     END AS reason

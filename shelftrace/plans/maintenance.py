@@ -9,7 +9,6 @@ from shelftrace.analytics import quality
 from shelftrace.functions.times import day_bucket
 from shelftrace.jobs import maintenance
 from shelftrace.operators.histories import as_observations, pack_prices, stack_histories
-from shelftrace.operators.time_range import year_to_date
 from shelftrace.operators.validation import COUPONS, HISTORIES
 from shelftrace.plans import AS_OF
 from shelftrace.plans.ingestion import watchlist_requests
@@ -36,7 +35,7 @@ def replace_history_unless_empty(
     prices, staged = read_tables(spark, data_dir, "new_price_history", "staged_prices")
     table = known_table(spark, target or scratch_folder(spark), "new_price_history")
     table.replace(prices)
-    maintenance.replace_history(table, year_to_date(staged, as_of))
+    maintenance.replace_history(table, staged, as_of)
     return table.read()
 
 

@@ -46,9 +46,9 @@ def document_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def usable_series_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What survives validation of each response: numbers per series, and matched categories."""
-    sizes = [F.zeroifnull(F.array_size(name)).alias(name) for name in validation.HISTORIES]
+def usable_series_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What survives validation of each response: its number of series in each history."""
+    sizes = [F.size(name).alias(name) for name in validation.HISTORIES]
     return _validated(spark, data_dir).select(*RESPONSE, "stage", *sizes)
 
 
@@ -66,7 +66,7 @@ def raw_coupon_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matched_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The path entries whose ranks are ingested, with their number of points over all years."""
-    matches = histories.match_category_ranks(_validated(spark, data_dir), RESPONSE)
+    matches = histories.packed_series(_validated(spark, data_dir), validation.CATEGORY_RANKS, RESPONSE)
     return matches.select(*RESPONSE, "category", (F.size("series") / 2).cast("int").alias("points"))
 
 

@@ -1,5 +1,6 @@
 """The results of :mod:`shelftrace.plans.steps`, stated in DuckDB SQL."""
 
+from shelftrace.operators.validation import HISTORIES
 from shelftrace.plans.common_sql import (
     CALENDAR,
     CATEGORY_TYPE,
@@ -23,20 +24,16 @@ SELECT response_id, r.marketplace, r.asin, p.productType AS product_type, len(p.
 FROM responses r JOIN {PRODUCTS} USING (response_id)
 """
 
+_SERIES_COUNTS = ", ".join(
+    f"(count(*) FILTER (history = '{name}' AND len(numbers) > 0))::INT AS {name}" for name in HISTORIES
+)
 
-def _numbers_in(history: str) -> str:
-    return f"coalesce(sum(len(numbers)) FILTER (history = '{history}'), 0)::INT AS {history}"
-
-
-USABLE_SERIES_SIZES = f"""
+USABLE_SERIES_COUNTS = f"""
 SELECT response_id, marketplace, asin, stage, sizes.* EXCLUDE (response_id)
 FROM responses
 LEFT JOIN (SELECT DISTINCT response_id, stage FROM ({QUARANTINE_BAD_RESPONSES})) USING (response_id)
 JOIN (
-    SELECT response_id, {_numbers_in("coupon_history")}, {_numbers_in("lightning_deal")},
-        {_numbers_in("new_price_history")}, {_numbers_in("sales_history")},
-        {_numbers_in("sales_rank")},
-        (count(numbers) FILTER (history = 'category_rank_history'))::INT AS category_rank_history
+    SELECT response_id, {_SERIES_COUNTS}
     FROM (SELECT DISTINCT response_id FROM responses) LEFT JOIN {USABLE_SERIES} USING (response_id)
     GROUP BY ALL
 ) sizes USING (response_id)
@@ -58,7 +55,7 @@ JOIN (SELECT *, unnest(range(0, len(p.couponHistory), 3)) AS i FROM {PRODUCTS})
 MATCHED_CATEGORIES = f"""
 SELECT response_id, marketplace, asin, category, (len(numbers) // 2)::INT AS points
 FROM responses JOIN {USABLE_SERIES} USING (response_id)
-WHERE history = 'category_rank_history' AND numbers IS NOT NULL
+WHERE history = 'category_rank_history' AND len(numbers) > 0
 """
 
 RANKS_THIS_YEAR = f"SELECT marketplace, asin, date, rank FROM sales_rank WHERE {THIS_YEAR}"

@@ -1,6 +1,6 @@
 """Creating a Spark session and running several actions on it at once."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -13,15 +13,26 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# Results do not depend on any of these.
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # With a file open for each marketplace, a task need not sort its output by folder first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Split a skewed join partition even where that costs a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python call site of every expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """A session in UTC. Without ``master``, the one given to ``spark-submit`` applies."""
+    """A session tuned for these jobs. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("shelftrace")
     if master:
         builder = builder.master(master)
-    return builder.config(map={"spark.sql.session.timeZone": "UTC", **(settings or {})}).getOrCreate()
+    return builder.config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
 def concurrently(
@@ -38,6 +49,19 @@ def concurrently(
     return {item: future.result() for item, future in started.items()}
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the block, those of ``settings`` for which the session has no value of its own."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the block. Lost partitions are computed again."""

@@ -32,10 +32,11 @@ def _folder_value(name: str) -> str:
 
 
 class Written(NamedTuple):
-    """How many rows a write stored, and in which folders, each given by its values."""
+    """The outcome of a write."""
 
     rows: int
-    folders: frozenset[tuple[str, ...]]
+    skipped: list[str]
+    """The folders, such as ``"IT"``, that existed before and received no rows."""
 
 
 @dataclass(frozen=True)
@@ -65,19 +66,18 @@ class Table:
             rows = empty_frame(self.spark, schema)
         return (rows if where is None else rows.where(where)).select(self.schema.names)
 
-    def stored_folders(self) -> dict[tuple[str, ...], str]:
-        """The values of each existing folder, as text, and its path."""
+    def stored_folders(self) -> dict[str, str]:
+        """The path of each existing folder, by its values, like ``"CA"`` or ``"CA/2024"``."""
         pattern = "/".join(f"{name}=*" for name in self.folders)
         return {
-            tuple(map(_folder_value, path.split("/")[-len(self.folders) :])): path
+            "/".join(map(_folder_value, path.split("/")[-len(self.folders) :])): path
             for path in storage.matching_paths(self.spark, f"{self.path}/{pattern}")
         }
 
     def folders_of(self, rows: DataFrame) -> Column:
         """A condition for :meth:`read` that selects the folders which ``rows`` belong in."""
-        folder = F.array_join(self._folder_values(), "/")
-        names = self._with_periods(rows).select(folder).distinct().collect()
-        return folder.isin([name for (name,) in names])
+        names = self._with_periods(rows).select(self._folder()).distinct().collect()
+        return self._folder().isin([name for (name,) in names])
 
     def append(self, rows: DataFrame) -> Written:
         return self._write(rows, "append")
@@ -87,15 +87,14 @@ class Table:
         return self._write(rows, "overwrite")
 
     def replace(self, rows: DataFrame, scope: Collection[str] | None = None) -> Written:
-        """Replace all folders, even where that leaves them empty.
-
-        With ``scope``, only folders whose first level has one of these values can be emptied.
-        """
+        """Replace all folders, or those in ``scope``, even where that leaves them empty."""
         written = self.replace_if_nonempty(rows)
-        for values, path in self.stored_folders().items():
-            if values not in written.folders and (scope is None or values[0] in scope):
-                nothing = empty_frame(self.spark, self.schema).drop(*self.folders)
-                self._writer(nothing, "overwrite").save(path)
+        stale = [name for name in written.skipped if scope is None or name in scope]
+        if stale:
+            nothing = empty_frame(self.spark, self.schema).drop(*self.folders)
+            paths = self.stored_folders()
+            for name in stale:
+                self._writer(nothing, "overwrite").save(paths[name])
         return written
 
     def merge(
@@ -149,8 +148,8 @@ class Table:
     def _periods(self) -> list[str]:
         return [name for name in self.folders if name not in self.schema.names]
 
-    def _folder_values(self) -> Column:
-        return F.array(*[F.col(name).cast("string") for name in self.folders])
+    def _folder(self) -> Column:
+        return F.concat_ws("/", *[F.col(name).cast("string") for name in self.folders])
 
     def _with_periods(self, rows: DataFrame) -> DataFrame:
         return rows.select("*", *[_PERIODS[name][0]("date").alias(name) for name in self._periods()])
@@ -159,15 +158,18 @@ class Table:
         return rows.write.format(self.file_format).options(**self.options).mode(mode)
 
     def _write(self, rows: DataFrame, mode: str) -> Written:
-        seen = Observation()
-        observed = self._with_periods(rows.select(self.schema.names)).observe(
-            seen, F.count("*").alias("rows"), F.collect_set(self._folder_values()).alias("folders")
-        )
+        before = self.stored_folders()
+        metrics = [F.count("*").alias("rows")]
+        if before:
+            metrics.append(F.collect_set(self._folder()).alias("folders"))
+        observation = Observation()
+        observed = self._with_periods(rows.select(self.schema.names)).observe(observation, *metrics)
         writer = self._writer(observed, mode).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.folders).save(self.path)
-        metrics = seen.get
-        log.info("wrote %d rows to %s", metrics["rows"], self.path)
-        return Written(metrics["rows"], frozenset(map(tuple, metrics["folders"])))
+        seen = observation.get
+        written = Written(seen["rows"], sorted(before.keys() - seen.get("folders", [])))
+        log.info("wrote %d rows to %s; no rows for %s", written.rows, self.path, written.skipped)
+        return written
 
 
 class CsvTable(Table):

@@ -96,7 +96,7 @@ def price_panel(
         if earliest is None:
             return
         # The panel's last month is always redone, since days may have passed.
-        stored_months = [date.fromisoformat(month) for (month,) in panel.stored_folders()]
+        stored_months = [date.fromisoformat(month) for month in panel.stored_folders()]
         since = min(earliest.replace(day=1), max(stored_months, default=date.max))
         eve = since - timedelta(days=1)
         carried_in = panel.read((F.col("month") == eve.replace(day=1)) & (F.col("date") == eve))

@@ -1,12 +1,12 @@
 """Starting streaming queries and waiting for them."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shelftrace.session import default_settings
 from shelftrace.sinks.tables import Table
 
 # Without a watermark, state grows with the history, so it is kept on disk rather than on the heap.
@@ -41,22 +41,10 @@ class StreamJob:
         return self.read()
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they are needed only that long."""
-    missing = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
-
-
 def _start(writer: DataStreamWriter, table: Table, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_settings(table.spark):
+    # A query copies the session's settings when it starts.
+    with default_settings(table.spark, STATE_SETTINGS):
         return writer.trigger(**trigger).start(checkpointLocation=f"{table.path}.checkpoint")
 
 
