@@ -12,7 +12,7 @@ from shelftrace.operators import timeline
 from shelftrace.operators.daily import daily_max_price, offered, price_points
 from shelftrace.operators.gapfill import carry_daily
 from shelftrace.operators.panels import carried_prices
-from shelftrace.operators.relational import union_all
+from shelftrace.operators.relational import cumulative_counts, union_all
 from shelftrace.schemas import LISTING, TIMESTAMP
 
 
@@ -143,23 +143,14 @@ def outliers(prices: DataFrame, factor: int = 5, min_points: int = 5) -> DataFra
     """
     points = prices.where(F.col("price") >= 0).distinct()
     histogram = points.groupBy(*LISTING, "price").count()
-
-    ascending = Window.partitionBy(LISTING).orderBy("price")
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counted = histogram.withColumns(
-        {
-            "cents": price_to_cents("price"),
-            "reached": F.sum("count").over(ascending),
-            "points": F.sum("count").over(whole),
-        }
-    )
+    counted = cumulative_counts(histogram, LISTING, "price")
+    cents, twice_median = price_to_cents("price"), F.col("twice_median")
 
     def first_cents_where(condition: Column) -> Column:
-        return F.min(F.when(condition, F.col("cents"))).over(whole)
+        return F.min(F.when(condition, cents)).over(Window.partitionBy(LISTING))
 
-    cents, twice_reached, twice_median = F.col("cents"), 2 * F.col("reached"), F.col("twice_median")
-    lower_middle = first_cents_where(twice_reached >= F.col("points"))
-    upper_middle = first_cents_where(twice_reached > F.col("points"))
+    lower_middle = first_cents_where(2 * F.col("reached") >= F.col("points"))
+    upper_middle = first_cents_where(2 * F.col("reached") > F.col("points"))
     far_prices = (
         counted.where(F.col("points") >= min_points)
         .withColumn("twice_median", lower_middle + upper_middle)
@@ -198,8 +189,8 @@ def best_offer_timeline(new: DataFrame, sales: DataFrame, deals: DataFrame) -> D
 def latest_snapshot(
     new: DataFrame, sales: DataFrame, deals: DataFrame, ranks: DataFrame, as_of: datetime
 ) -> DataFrame:
-    """Each listing's prices and rank as of a time; null where the latest word is that none exists."""
-    observations = union_all([_side_by_side(new_price=new, sales_price=sales, deal_price=deals), ranks])
+    """Each listing's prices and rank as of a time; null where the latest one is a marker."""
+    offers = _side_by_side(new_price=new, sales_price=sales, deal_price=deals)
 
     def current(name: str, preference: Column) -> Column:
         value = F.max_by(name, F.when(F.col(name).isNotNull(), F.struct("date", preference)))
@@ -207,7 +198,8 @@ def latest_snapshot(
 
     prices = ["new_price", "sales_price", "deal_price"]
     return (
-        observations.where(F.col("date") <= timestamp(as_of))
+        union_all([offers, ranks])
+        .where(F.col("date") <= timestamp(as_of))
         .groupBy(LISTING)
         .agg(
             *[current(name, F.col(name)).alias(name) for name in prices],

@@ -19,7 +19,7 @@ NEW_PRICES = "new_price_history"
 
 
 def profile(stacked: DataFrame, as_of: datetime) -> DataFrame:
-    """Count nulls, markers, repeats, clashes and stray dates in stacked price and rank histories."""
+    """Count nulls, markers, repeats, clashes and stray dates in stacked histories."""
     point = ["history", *LISTING, "category", "date"]
     value = F.coalesce("price", "rank")
 
@@ -50,7 +50,9 @@ def profile(stacked: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def watchlist_coverage(requests: DataFrame, prices: DataFrame, category_ranks: DataFrame) -> DataFrame:
+def watchlist_coverage(
+    requests: DataFrame, prices: DataFrame, category_ranks: DataFrame
+) -> DataFrame:
     """What is stored about each listing that is watched or has a history, and its ``status``.
 
     Only ``in_panels`` listings are both watched and shown. ``price_only`` and ``no_data`` ones are

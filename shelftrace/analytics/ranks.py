@@ -28,7 +28,9 @@ def with_price_in_force(ranks: DataFrame, prices: DataFrame) -> DataFrame:
     return as_of_join(ranks, points, LISTING)
 
 
-def panel_per_category(category_ranks: DataFrame, last_day: date, max_age_days: int = 7) -> DataFrame:
+def panel_per_category(
+    category_ranks: DataFrame, last_day: date, max_age_days: int = 7
+) -> DataFrame:
     """Daily ranks carried within each category on its own, until they are too old."""
     daily = daily_min_rank(category_ranks.dropna(subset="rank"), "category")
     return carry_daily(daily, RANK_SERIES, last_day, max_age_days)

@@ -1,11 +1,11 @@
-"""Approximate statistics from sketches, which have a fixed size and merge before the shuffle."""
+"""Statistics of large groups, from small summaries that merge before the shuffle."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftrace.functions.times import day_bucket
 from shelftrace.operators.daily import offered, ranked, weekly_best_rank
-from shelftrace.operators.relational import broadcast_if_small
+from shelftrace.operators.relational import broadcast_if_small, cumulative_counts
 from shelftrace.schemas import LISTING
 from shelftrace.storage import materialize
 
@@ -17,20 +17,30 @@ DISTINCT_PRECISION = 14
 
 
 def category_price_bands(prices: DataFrame, category_ranks: DataFrame) -> DataFrame:
-    """The 10th, 50th and 90th percentile of the distinct offers of each category's listings."""
+    """The 10th, 50th and 90th percentile of the distinct offers of each category's listings.
+
+    Prices are whole cents, so a count per price is a small summary that also loses nothing. Each
+    listing is reduced to one before it is repeated for its categories.
+    """
+    category = ["marketplace", "category"]
     members = category_ranks.select(*LISTING, "category").dropna().distinct()
-    bands = F.percentile_approx("price", [0.1, 0.5, 0.9], QUANTILE_ACCURACY)
-    return (
+    histograms = (
         offered(prices)
         .distinct()
+        .groupBy(*LISTING, "price")
+        .count()
         .join(members, LISTING)
-        .groupBy("marketplace", "category")
-        .agg(
-            F.count("*").alias("points"),
-            *[bands[position].alias(name) for position, name in enumerate(["p10", "p50", "p90"])],
-        )
+        .groupBy(*category, "price")
+        .agg(F.sum("count").alias("count"))
     )
 
+    def percentile(percent: int) -> Column:
+        is_reached = 100 * F.col("reached") >= percent * F.col("points")
+        return F.min(F.when(is_reached, F.col("price"))).alias(f"p{percent}")
+
+    counted = cumulative_counts(histograms, category, "price")
+    return counted.groupBy(*category, "points").agg(*map(percentile, (10, 50, 90)))
+
 
 def rank_percentiles(ranks: DataFrame, steps: int = 200) -> DataFrame:
     """For each weekly best rank, the ``share`` of its marketplace's listings that did as well.

@@ -46,7 +46,7 @@ def coupon_label(value: ColumnOrName, symbol: str = "$") -> Column:
 
 
 def coupon_discount(cents: ColumnOrName, label: ColumnOrName) -> Column:
-    """The whole cents that a coupon takes off a price: at most all of it, 0 for an unknown label."""
+    """The whole cents that a coupon takes off a price: at most all, 0 for an unknown label."""
     cents, label = as_column(cents), as_column(label)
     # A double holds any number of digits; it is capped before it becomes an integer.
     number = F.regexp_replace(label, r"\D", "").try_cast("double")

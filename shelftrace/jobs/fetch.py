@@ -55,6 +55,13 @@ def open_requests(requests: DataFrame, responses: DataFrame, started_at: datetim
     )
 
 
+def store_open_requests(
+    requests: DataFrame, responses: DataFrame, started_at: datetime, target: str
+) -> DataFrame:
+    """Fix :func:`open_requests` as the work list of the restarted run, and return that."""
+    return store(open_requests(requests, responses, started_at), target, "open_requests")
+
+
 def landed_responses(spark: SparkSession, landing: str) -> Table:
     return Table(spark, table_path(landing, "responses"), LANDED)
 

@@ -22,9 +22,11 @@ log = logging.getLogger(__name__)
 REJECTS = "rejects"
 INGESTED_TABLES = (*HISTORIES, REJECTS)
 
+_UNFINISHED = ""
+
 
 def _progress_file(target: str, table: str) -> str:
-    """The file that names the run which last completed ``table``."""
+    """The file that names the run which completed ``table``; empty while one is at work on it."""
     return f"{target}/_finished/{table}"
 
 
@@ -58,7 +60,7 @@ def run_ingest(
 
     def write(name: str) -> Written:
         table = known_table(spark, target, name)
-        storage.write_text(spark, _progress_file(target, name), "")
+        storage.write_text(spark, _progress_file(target, name), _UNFINISHED)
         if name == REJECTS:
             written = table.replace(rejected(validated))
         else:
@@ -70,9 +72,16 @@ def run_ingest(
     return concurrently(spark, write, missing)
 
 
+def finished_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table, unless an ingest has begun to replace it and has not finished."""
+    if storage.read_text(spark, _progress_file(folder, name)) == _UNFINISHED:
+        raise RuntimeError(f"the ingest of {name} is unfinished; wait for it or start it again")
+    return read_table(spark, folder, name)
+
+
 def stored_histories(spark: SparkSession, target: str) -> DataFrame:
     """The six histories of ``target`` as one table. Columns that a history lacks are null."""
-    tables = {name: known_table(spark, target, name).read() for name in HISTORIES}
+    tables = {name: finished_table(spark, target, name) for name in HISTORIES}
     return stack_histories(tables).select(STACKED_COLUMNS)
 
 

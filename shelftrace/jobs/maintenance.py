@@ -55,7 +55,8 @@ def upsert_prices(table: Table, staged: DataFrame, target: str) -> DataFrame:
     store(unusable, target, "unusable_prices")
 
     incoming = materialize(latest_per_key(usable, POINT, ARRIVAL_ORDER).select(*POINT, "price"))
-    stored = table.read(table.folders_of(incoming)).select(*POINT, F.struct("price").alias("stored"))
+    stored = table.read(table.folders_of(incoming))
+    stored = stored.select(*POINT, F.struct("price").alias("stored"))
     action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
     changes = materialize(
         incoming.join(stored, POINT, "left")

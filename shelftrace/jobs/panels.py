@@ -2,19 +2,20 @@
 
 from collections.abc import Collection
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrace.functions.times import day_bucket
-from shelftrace.jobs.ingest import run_ingest
+from shelftrace.jobs.ingest import finished_table, run_ingest
 from shelftrace.operators import panels
-from shelftrace.operators.daily import daily_best_rank, daily_max_price
+from shelftrace.operators.daily import SUB_LEVEL, TOP_LEVEL, daily_best_rank, daily_max_price
 from shelftrace.operators.grid import panel_frame
 from shelftrace.schemas import DATE, LISTING, TABLES, extended
 from shelftrace.session import concurrently
 from shelftrace.sinks.tables import CsvTable, Table, Written, known_table
-from shelftrace.sources.tables import read_table, read_tables, table_path
+from shelftrace.sources.tables import read_table, table_path
 from shelftrace.storage import materialize
 
 PANELS = ("price_panel", "category_panel", "sub_category_panel")
@@ -39,7 +40,8 @@ def run_panels(
     empty. ``top_categories`` defaults to the table of that name in ``source``. Any failed write
     fails the run, and running it again is always safe.
     """
-    prices, ranks = read_tables(spark, source, "new_price_history", "category_rank_history")
+    prices = finished_table(spark, source, "new_price_history")
+    ranks = finished_table(spark, source, "category_rank_history")
     if top_categories is None:
         top_categories = read_table(spark, source, "top_categories")
     if marketplaces is not None:
@@ -49,22 +51,25 @@ def run_panels(
     # The histories are read once. Everything else works on their much smaller daily values.
     daily = {"prices": daily_max_price(prices), "ranks": daily_best_rank(ranks, top_categories)}
     daily = concurrently(spark, lambda name: materialize(daily[name]), daily)
-    frame = panel_frame(daily["prices"], daily["ranks"])
-    built = {
-        "price_panel": panels.price_panel(frame, daily["prices"], as_of.date()),
-        "category_panel": panels.category_panel(frame, daily["ranks"], as_of.date()),
-        "sub_category_panel": panels.sub_category_panel(frame, daily["ranks"], as_of.date()),
+    frame = materialize(panel_frame(daily["prices"], daily["ranks"]))
+    rank_panel = partial(panels.rank_panel, frame, daily["ranks"], as_of.date())
+    build = {
+        "price_panel": partial(panels.price_panel, frame, daily["prices"], as_of.date()),
+        "category_panel": partial(rank_panel, TOP_LEVEL),
+        "sub_category_panel": partial(rank_panel, SUB_LEVEL),
     }
+    leading = panels.leading_listings(frame)
 
-    def publish(name: str) -> Written:
+    def publish(output: str) -> Written:
+        name = output.removesuffix(".csv")
+        if name != output:
+            return csv_export(spark, target, name).replace(build[name](ordered=True), marketplaces)
         table = known_table(spark, target, name)
-        written = table.replace(built[name], marketplaces)
-        stored = table.read()
-        csv_export(spark, target, name).replace(panels.sort_panel(stored), marketplaces)
-        panels.panel_head(stored).show(truncate=40)
+        written = table.replace(build[name](), marketplaces)
+        panels.panel_head(table.read().join(leading, LISTING, "left_semi")).show(truncate=40)
         return written
 
-    return concurrently(spark, publish, PANELS)
+    return concurrently(spark, publish, [*PANELS, *(f"{name}.csv" for name in PANELS)])
 
 
 def run_both_stages(
@@ -139,7 +144,8 @@ def restate_price_panel(
 
     frame = cells.groupBy(LISTING).agg(F.min("date").alias("first_day"))
     known_days = daily_max_price(prices).join(affected, LISTING, "left_semi")
-    restated = panels.price_panel(frame, daily_max_price(known_days.unionByName(late_days)), last_day)
+    all_days = daily_max_price(known_days.unionByName(late_days))
+    restated = panels.price_panel(frame, all_days, last_day)
 
     cell = ["marketplace", "date", "asin"]
     corrections = materialize(

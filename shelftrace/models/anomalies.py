@@ -31,11 +31,13 @@ def _daily_deviations(ranks: DataFrame, prices: DataFrame, category_ranks: DataF
     level = F.log(F.coalesce("price", "rank"))
     # Every category has a scale of its own, so each is centred before they are averaged.
     usual = F.median(level).over(Window.partitionBy(*LISTING, "measure", "category"))
+    means = [F.avg(F.when(F.col("measure") == name, F.col("deviation"))) for name in daily]
     days = (
         stacked.repartition(*LISTING)
         .withColumn("deviation", level - usual)
         .groupBy(*LISTING, "date")
-        .agg(*[F.avg(F.when(F.col("measure") == name, F.col("deviation"))).alias(name) for name in daily])
+        .agg(*means)
+        .toDF(*LISTING, "date", *daily)
     )
     return forward_fill(days, LISTING, ["date"], list(daily))
 

@@ -11,10 +11,12 @@ from shelftrace.functions.times import week_bucket
 from shelftrace.operators.daily import daily_max_price, daily_min_rank, offered, ranked
 from shelftrace.operators.gapfill import forward_fill
 from shelftrace.operators.relational import union_all
-from shelftrace.schemas import LISTING
+from shelftrace.schemas import DOUBLE, INT, LISTING, LONG, STRING, struct
 
-_EQUATIONS = "marketplace string, week int, other_week int, link double, listings long, excess double"
-_INDEX = "marketplace string, week int, listings long, price_index double"
+_EQUATIONS = struct(
+    marketplace=STRING, week=INT, other_week=INT, link=DOUBLE, listings=LONG, excess=DOUBLE
+)
+_INDEX = struct(marketplace=STRING, week=INT, listings=LONG, price_index=DOUBLE)
 
 
 def _normal_equations(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -27,7 +29,8 @@ def _normal_equations(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         for marketplace, listings in batch.groupby("marketplace"):
             lengths = listings["weeks"].map(len).to_numpy()
             row = np.arange(len(listings)).repeat(lengths)
-            weeks, column = np.unique(np.concatenate(listings["weeks"].tolist()), return_inverse=True)
+            observed = np.concatenate(listings["weeks"].tolist())
+            weeks, column = np.unique(observed, return_inverse=True)
             levels = np.concatenate(listings["levels"].tolist())
             deviations = levels - (np.bincount(row, levels) / lengths)[row]
 
@@ -64,7 +67,7 @@ def _solve_index(equations: pd.DataFrame) -> pd.DataFrame:
 
 
 def weekly_price_index(prices: DataFrame) -> DataFrame:
-    """Each marketplace's weekly price level, 100 in its earliest week, whatever the mix of listings.
+    """Each marketplace's weekly price level, from 100 in its earliest week.
 
     Log prices are fitted exactly as a listing effect plus a week effect. Tasks reduce their
     listings to a weeks-by-weeks system, so what is solved does not grow with the listings. A week

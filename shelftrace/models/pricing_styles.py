@@ -55,7 +55,8 @@ def cluster_styles(prices: DataFrame, clusters: int = 4, restarts: int = 3) -> D
     model = min(fits.values(), key=lambda fit: fit.summary.trainingCost)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    return model.transform(points).select(*habits.columns, F.get(numbers, "prediction").alias("cluster"))
+    cluster = F.get(numbers, "prediction").alias("cluster")
+    return model.transform(points).select(*habits.columns, cluster)
 
 
 def repricing_families(prices: DataFrame, min_shared: int = 3) -> DataFrame:

@@ -37,7 +37,8 @@ def _corrected(rank: str, correction: Column) -> Column:
 
 def _forecast_features(ranks: DataFrame, prices: DataFrame, deals: DataFrame) -> DataFrame:
     """One row per ranked day but the first, with features that use earlier days only."""
-    observations = union_all([ranked(ranks), offered(prices), deals.withColumnRenamed("price", "deal")])
+    deals = deals.withColumnRenamed("price", "deal")
+    observations = union_all([ranked(ranks), offered(prices), deals])
     daily = observations.groupBy(*LISTING, day_bucket("date").alias("date")).agg(
         F.min("rank").alias("actual_rank"),
         F.log(F.max("price")).alias("log_price"),
@@ -45,9 +46,9 @@ def _forecast_features(ranks: DataFrame, prices: DataFrame, deals: DataFrame) ->
         F.max(F.when(F.col("deal") <= 0, F.col("date"))).alias("deal_ended"),
     )
     earlier = _days(_ALL, -1)
-    known = daily.withColumns(
-        {name: F.last(name, True).over(earlier) for name in ("log_price", "deal_seen", "deal_ended")}
-    ).dropna(subset="actual_rank")
+    carried = ("log_price", "deal_seen", "deal_ended")
+    known = daily.withColumns({name: F.last(name, True).over(earlier) for name in carried})
+    known = known.dropna(subset="actual_rank")
 
     last_rank = F.last("actual_rank").over(earlier)
     levels = {"level_3": -3, "level_7": -7, "level_21": -21, "level_all": _ALL}
@@ -125,7 +126,9 @@ def _gap_features() -> dict[str, Column]:
     }
 
 
-def impute_ranks(ranks: DataFrame, last_day: date, hidden_weekday: int | None = WEDNESDAY) -> DataFrame:
+def impute_ranks(
+    ranks: DataFrame, last_day: date, hidden_weekday: int | None = WEDNESDAY
+) -> DataFrame:
     """Estimate the rank of every day without one, from the visible days on both sides of it.
 
     The model learns by leaving out one visible day at a time. Ranks seen on ``hidden_weekday``
@@ -145,7 +148,8 @@ def impute_ranks(ranks: DataFrame, last_day: date, hidden_weekday: int | None =
     )
 
     spans = visible.select(*LISTING, F.date_add("date", 1).alias("date"), "after.*")
-    gaps = spread_days(spans.withColumn("until", F.least(F.date_sub("next_day", 1), F.lit(last_day))))
+    gap_end = F.least(F.date_sub("next_day", 1), F.lit(last_day))
+    gaps = spread_days(spans.withColumn("until", gap_end))
     estimates = gaps.withColumns(features).withColumn(
         "imputed_rank", _corrected("carried_rank", correction)
     )

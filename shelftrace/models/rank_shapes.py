@@ -36,7 +36,8 @@ def _segment(levels: pd.Series, penalty: float) -> pd.DataFrame:
         padded = np.zeros((len(alike), width))
         for row, values in zip(padded, alike):
             row[: len(values)] = values
-        for (key, values), costs, starts in zip(alike.items(), *_optimal_partitions(padded, penalty)):
+        solved = _optimal_partitions(padded, penalty)
+        for (key, values), costs, starts in zip(alike.items(), *solved):
             shifts, start = [], len(values)
             while start := starts[start]:
                 shifts.append(start)
@@ -56,17 +57,13 @@ def level_shifts(ranks: DataFrame, penalty: float = 1.0) -> DataFrame:
         return _segment(levels, penalty)
 
     day = F.struct("date", F.log("rank").alias("level"))
+    shift_days = F.transform("best.shifts", lambda shift: F.get("series", shift)["date"])
     return (
         daily_min_rank(ranked(ranks))
         .groupBy(LISTING)
         .agg(F.count("*").alias("days"), F.sort_array(F.collect_list(day)).alias("series"))
         .withColumn("best", segment("series.level"))
-        .select(
-            *LISTING,
-            "days",
-            "best.cost",
-            F.transform("best.shifts", lambda shift: F.get("series", shift)["date"]).alias("shift_days"),
-        )
+        .select(*LISTING, "days", "best.cost", shift_days.alias("shift_days"))
     )
 
 
@@ -86,7 +83,8 @@ def rank_curves(ranks: DataFrame, days: list[date]) -> DataFrame:
         raise ValueError("a curve needs at least one day")
     spans = daily_spans(daily_min_rank(ranked(ranks)), LISTING, max(days))
     first_rank = F.min_by("rank", "date")
-    on_day = [F.max(F.when(F.lit(day).between(F.col("date"), F.col("until")), F.col("rank"))) for day in days]
+    span = F.col("date"), F.col("until")
+    on_day = [F.max(F.when(F.lit(day).between(*span), F.col("rank"))) for day in days]
     # Measured against the first rank, all flat curves are exactly alike.
     levels = F.array(*[F.log(F.coalesce(rank, first_rank) / first_rank) for rank in on_day])
     return (

@@ -59,7 +59,9 @@ def _broadest_category(category_ranks: DataFrame) -> DataFrame:
     )
 
 
-def _rank_changes(runs: DataFrame, ranks: DataFrame, prices: DataFrame, last_day: date) -> DataFrame:
+def _rank_changes(
+    runs: DataFrame, ranks: DataFrame, prices: DataFrame, last_day: date
+) -> DataFrame:
     """For each listing and day, the mean log rank ``before`` it and ``after`` its beginning."""
     promoted_days = spread_days(
         runs.select(
@@ -69,9 +71,9 @@ def _rank_changes(runs: DataFrame, ranks: DataFrame, prices: DataFrame, last_day
             F.lit(True).alias("promoted"),
         )
     )
-    observations = union_all([ranked(ranks), offered(prices)]).withColumn("date", day_bucket("date"))
+    observations = union_all([ranked(ranks), offered(prices)])
     daily = (
-        union_all([observations, promoted_days])
+        union_all([observations.withColumn("date", day_bucket("date")), promoted_days])
         .groupBy(*LISTING, "date")
         .agg(
             F.log(F.min("rank")).alias("level"),
@@ -119,7 +121,8 @@ def promotion_uplift(
     )
 
     change = F.col("after") - F.col("before")
-    treated = runs.withColumn("date", day_bucket("started_at")).join(changes, [*LISTING, "date"], "left")
+    treated = runs.withColumn("date", day_bucket("started_at"))
+    treated = treated.join(changes, [*LISTING, "date"], "left")
     for name, keys in MATCHES.items():
         summary = F.struct(
             F.lit(name).alias("matched_on"),

@@ -30,7 +30,8 @@ def ranked(ranks: DataFrame) -> DataFrame:
 
 def price_points(prices: DataFrame) -> DataFrame:
     """One known price per listing and time. Where observations clash, the highest stands."""
-    return prices.dropna(subset="price").groupBy(*LISTING, "date").agg(F.max("price").alias("price"))
+    known = prices.dropna(subset="price")
+    return known.groupBy(*LISTING, "date").agg(F.max("price").alias("price"))
 
 
 def daily_max_price(prices: DataFrame) -> DataFrame:
@@ -62,10 +63,9 @@ def classify_category(rows: DataFrame, top_categories: DataFrame) -> DataFrame:
     return rows.join(top, "category", "left").select(*rows.columns, category_type)
 
 
-def split_category_types(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The classified rows of top-level categories and those of all others."""
-    is_top = F.col("category_type") == TOP_LEVEL
-    return rows.where(is_top), rows.where(~is_top)
+def of_category_type(rows: DataFrame, category_type: str) -> DataFrame:
+    """The classified rows that belong in the panel of ``category_type``."""
+    return rows.where(F.col("category_type") == category_type)
 
 
 def daily_best_rank(category_ranks: DataFrame, top_categories: DataFrame) -> DataFrame:

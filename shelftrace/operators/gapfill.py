@@ -1,7 +1,7 @@
 """Making sparse daily series dense.
 
 Values are carried on the sparse rows, and only then is each row repeated for the days until the
-next one. The dense result, usually many times larger, is therefore never joined, sorted or
+next one. The dense result, usually many times larger, is therefore never joined or
 shuffled. All inputs have a ``date`` column of days.
 """
 
@@ -30,7 +30,8 @@ def _day_before(next_day: Column, last_day: date) -> Column:
 def daily_spans(daily: DataFrame, keys: Sequence[str], last_day: date) -> DataFrame:
     """Add ``until``, the last day on which a row is its key's latest, at most ``last_day``."""
     next_day = F.lead("date").over(Window.partitionBy(*keys).orderBy("date"))
-    return daily.where(F.col("date") <= last_day).withColumn("until", _day_before(next_day, last_day))
+    until = _day_before(next_day, last_day)
+    return daily.where(F.col("date") <= last_day).withColumn("until", until)
 
 
 def spread_days(spans: DataFrame) -> DataFrame:
@@ -59,13 +60,20 @@ def carry_daily(
 
 
 def fill_frame(
-    frame: DataFrame, daily: DataFrame, last_day: date, ties: Sequence[str] = ()
+    frame: DataFrame,
+    daily: DataFrame,
+    last_day: date,
+    ties: Sequence[str] = (),
+    ordered: bool = False,
 ) -> DataFrame:
     """Give every key of ``frame`` all days from its ``first_day`` through ``last_day``.
 
-    The other columns of ``frame`` are the key; rows of ``daily`` with other keys are dropped, and
-    none may lie before ``first_day``. A day keeps all of its rows, ordered by ``ties``, and a day
-    without any gets one. Each value column is then filled forward on its own.
+    The other columns of ``frame`` are the key; rows of ``daily`` with other keys are dropped. A day
+    keeps all of its rows, in the order of ``ties``, and a day without any gets one. Each value
+    column is then filled forward on its own.
+
+    With ``ordered`` the result is sorted by key and day. The sparse rows are partitioned by range
+    for that, so the dense ones still need no shuffle.
     """
     keys = [name for name in frame.columns if name != "first_day"]
     values = [name for name in daily.columns if name not in (*keys, "date")]
@@ -74,6 +82,8 @@ def fill_frame(
     # keys to keep, which saves a join.
     openings = frame.select(*keys, F.col("first_day").alias("date"), F.lit(True).alias("opening"))
     rows = daily.unionByName(openings, allowMissingColumns=True).where(F.col("date") <= last_day)
+    if ordered:
+        rows = rows.repartitionByRange(*keys)
     order = ["date", F.col("opening").asc_nulls_last(), *ties]
 
     until = _day_before(F.lead("date").over(Window.partitionBy(*keys).orderBy(*order)), last_day)
@@ -84,4 +94,5 @@ def fill_frame(
         }
     )
     filled = forward_fill(spans, keys, order, ["framed", *values])
-    return spread_days(filled.where("framed")).select(daily.columns)
+    dense = spread_days(filled.where("framed")).select(daily.columns)
+    return dense.sortWithinPartitions(*keys, "date", *values) if ordered else dense

@@ -45,7 +45,7 @@ def cells_to_search(cells: int, count: int) -> int:
 
 
 def _sample_centres(members: DataFrame) -> dict[str, np.ndarray]:
-    """About ``2 * sqrt(n)`` of each scope's vectors, and no more than about ``MAX_CELLS`` in all."""
+    """About ``2 * sqrt(n)`` of each scope's vectors, and at most about ``MAX_CELLS`` in all."""
     sizes = dict(members.groupBy("scope").count().collect())
     if not sizes:
         return {}
@@ -99,7 +99,8 @@ def _tiles(placed: DataFrame, tile_size: int) -> DataFrame:
         return rows.select("scope", "cell", "ids", "vector", *place)
 
     searchers = role(visits, True, one("rows"), each("columns"))
-    return searchers.unionByName(role(visits.where(is_own_cell), False, each("rows"), one("columns")))
+    members = role(visits.where(is_own_cell), False, each("rows"), one("columns"))
+    return searchers.unionByName(members)
 
 
 def _search_tile(tile: pa.Table, count: int) -> pa.Table:
@@ -142,9 +143,8 @@ def nearest_neighbours(vectors: DataFrame, count: int, tile_size: int = TILE_SIZ
             lambda tile: _search_tile(tile, count + 1),
             f"scope string, ids {id_list}, neighbours {id_list}, distance double",
         )
-        .select(
-            "scope", F.get("ids", 0).alias("twin"), "distance", F.explode("neighbours").alias("neighbour")
-        )
+        .withColumn("twin", F.get("ids", 0))
+        .select("scope", "twin", "distance", F.explode("neighbours").alias("neighbour"))
     )
     by_distance = ["distance", "neighbour"]
     nearest = top_per_key(candidates, ["scope", "twin"], by_distance, count + 1).drop("place")

@@ -12,30 +12,41 @@ from pyspark.sql import functions as F
 from shelftrace.functions.money import round_price
 from shelftrace.functions.times import day_bucket
 from shelftrace.operators.daily import (
-    SUB_LEVEL,
     TOP_LEVEL,
     classify_category,
     daily_max_price,
-    split_category_types,
+    of_category_type,
 )
 from shelftrace.operators.gapfill import carry_daily, fill_frame
 from shelftrace.operators.grid import panel_frame
 from shelftrace.operators.relational import broadcast_if_small, top_per_key, union_all
 from shelftrace.schemas import LISTING
 
+HEAD_ROWS = 5
 
-def price_panel(frame: DataFrame, daily_prices: DataFrame, last_day: date) -> DataFrame:
+
+def price_panel(
+    frame: DataFrame, daily_prices: DataFrame, last_day: date, ordered: bool = False
+) -> DataFrame:
     """The last known daily price of every listing of ``frame`` on every day."""
-    return fill_frame(frame, daily_prices, last_day)
+    return fill_frame(frame, daily_prices, last_day, ordered=ordered)
 
 
-def _rank_panel(
-    frame: DataFrame, daily_ranks: DataFrame, last_day: date, category_type: str, prefix: str
+def rank_panel(
+    frame: DataFrame,
+    daily_ranks: DataFrame,
+    last_day: date,
+    category_type: str,
+    ordered: bool = False,
 ) -> DataFrame:
-    # A day has one row per category it was ranked in. The gap after it continues only the last of
-    # them; ordering by name makes that choice repeatable.
-    filled = fill_frame(frame, daily_ranks.drop("category_type"), last_day, ties=["category"])
-    return filled.select(
+    """The last known category and rank, of one type, of every listing of ``frame`` on every day.
+
+    A day has a row for each category that it was ranked in. A gap continues only the last of these
+    rows; they are ordered by name, to make that choice repeatable.
+    """
+    own = of_category_type(daily_ranks, category_type).drop("category_type")
+    prefix = category_type.lower()
+    return fill_frame(frame, own, last_day, ties=["category"], ordered=ordered).select(
         "marketplace",
         "date",
         "asin",
@@ -45,18 +56,6 @@ def _rank_panel(
     )
 
 
-def category_panel(frame: DataFrame, daily_ranks: DataFrame, last_day: date) -> DataFrame:
-    """The last known top-level category and rank of every listing of ``frame`` on every day."""
-    top_level, _ = split_category_types(daily_ranks)
-    return _rank_panel(frame, top_level, last_day, TOP_LEVEL, "category")
-
-
-def sub_category_panel(frame: DataFrame, daily_ranks: DataFrame, last_day: date) -> DataFrame:
-    """Like :func:`category_panel` for all other categories, of which a day often has several."""
-    _, sub_level = split_category_types(daily_ranks)
-    return _rank_panel(frame, sub_level, last_day, SUB_LEVEL, "sub_category")
-
-
 def carried_prices(prices: DataFrame, last_day: date) -> DataFrame:
     """Any listing's last known daily price, and its ``age_days``, from its first price onwards."""
     return carry_daily(daily_max_price(prices.dropna(subset="price")), LISTING, last_day)
@@ -85,34 +84,28 @@ def listing_day_facts(
     )
 
 
-def _row_order(panel: DataFrame) -> list[str]:
-    """Product, then day, then whatever tells a day's rows apart."""
-    return ["asin", "date", *[name for name in panel.columns if name not in (*LISTING, "date")]]
-
-
-def sort_panel(panel: DataFrame) -> DataFrame:
-    """A panel in reading order, range-partitioned so that no task holds a whole marketplace."""
-    return panel.orderBy("marketplace", *_row_order(panel))
+def leading_listings(frame: DataFrame) -> DataFrame:
+    """The part of a frame that a :func:`panel_head` can come from.
 
+    All listings of a marketplace have the same days, so its first five rows lie within its first
+    five listings.
+    """
+    leading = top_per_key(frame, ["marketplace"], ["asin"], HEAD_ROWS)
+    return broadcast_if_small(leading.drop("place"))
 
-def panel_head(panel: DataFrame, rows: int = 5) -> DataFrame:
-    """Each marketplace's first rows in reading order, numbered in ``row_no``."""
-    head = top_per_key(panel, ["marketplace"], _row_order(panel), rows, place="row_no")
-    return head.select("marketplace", "row_no", *panel.drop("marketplace").columns)
 
+def panel_head(panel: DataFrame) -> DataFrame:
+    """Each marketplace's first rows by product and day, numbered in ``row_no``."""
+    columns = panel.drop("marketplace").columns
+    head = top_per_key(panel, ["marketplace"], ["asin", *columns], HEAD_ROWS, place="row_no")
+    return head.select("marketplace", "row_no", *columns)
 
-def preview_price_panel(
-    prices: DataFrame, category_ranks: DataFrame, last_day: date, rows: int = 5
-) -> DataFrame:
-    """The :func:`panel_head` of the price panel, without building the rest of it.
 
-    All listings of a marketplace have the same days, so its first rows come from no more than
-    that many listings.
-    """
-    leading = top_per_key(panel_frame(prices, category_ranks), ["marketplace"], ["asin"], rows)
-    frame = broadcast_if_small(leading.drop("place"))
+def preview_price_panel(prices: DataFrame, category_ranks: DataFrame, last_day: date) -> DataFrame:
+    """The :func:`panel_head` of the price panel, without building the rest of it."""
+    frame = leading_listings(panel_frame(prices, category_ranks))
     daily = daily_max_price(prices.join(frame, LISTING, "left_semi"))
-    return panel_head(price_panel(frame, daily, last_day), rows)
+    return panel_head(price_panel(frame, daily, last_day))
 
 
 def stack_panels(prices: DataFrame, categories: DataFrame, sub_categories: DataFrame) -> DataFrame:

@@ -56,8 +56,15 @@ def previous(value: ColumnOrName) -> Running:
 
 
 def following(value: ColumnOrName) -> Running:
-    """The value of the next row, for a column without nulls."""
-    return Running(as_column(value), F.first, F.min_by, F.coalesce, rows=_NEXT, slices=_NEXT)
+    """The next row's value of a column that grows along the series, such as its time."""
+    return Running(
+        as_column(value),
+        aggregate=F.first,
+        summarize=lambda values, _: F.min(values),
+        combine=F.coalesce,
+        rows=_NEXT,
+        slices=_NEXT,
+    )
 
 
 def least(value: ColumnOrName) -> Running:
@@ -76,7 +83,10 @@ def total(value: ColumnOrName) -> Running:
 
 
 def _sliced(rows: DataFrame, order: str, slices: Column | None) -> DataFrame:
-    return rows.withColumn(_SLICE, month_bucket(order) if slices is None else slices)
+    number = F.unix_date(month_bucket(order)) if slices is None else slices
+    # Were the slice nullable, Spark would add a null check to one branch of the join with the
+    # summaries only, and the two could no longer share the scans and shuffles below them.
+    return rows.withColumn(_SLICE, F.coalesce(number, F.lit(0)))
 
 
 def scan(
@@ -90,7 +100,7 @@ def scan(
     """Add or replace ``columns`` with running values along each key's series.
 
     Rows that carry a value must differ in ``order``; ``ties`` places other rows around them.
-    ``slices`` must not decrease as ``order`` grows.
+    ``slices`` numbers the slices and must not decrease as ``order`` grows.
     """
     sliced = _sliced(rows, order, slices)
     inside = Window.partitionBy(*keys, _SLICE).orderBy(order, *ties)

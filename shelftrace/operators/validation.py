@@ -24,7 +24,9 @@ HISTORIES = (COUPONS, *SLOTS, CATEGORY_RANKS)
 STANDARD_PRODUCT = 0
 
 
-def _checked(history: str, series: str, flaws: dict[str, str], category: str = "string(NULL)") -> str:
+def _checked(
+    history: str, series: str, flaws: dict[str, str], category: str = "string(NULL)"
+) -> str:
     """SQL for a series and its ``fault``. ``flaws`` maps further faults to their conditions."""
     stride = 3 if history == COUPONS else 2
     holds_ranks = "rank" in TABLES[history].names
@@ -41,8 +43,9 @@ def _all_series() -> str:
     coupons = f"if(product.productType = {STANDARD_PRODUCT}, product.couponHistory, NULL)"
     fixed = [_checked(COUPONS, coupons, {})]
     for history, slot in SLOTS.items():
-        too_short = {f"the list of series has no slot {slot}": f"size(product.csv) BETWEEN 1 AND {slot}"}
-        fixed.append(_checked(history, f"get(product.csv, {slot})", too_short))
+        too_short = f"size(product.csv) BETWEEN 1 AND {slot}"
+        flaws = {f"the list of series has no slot {slot}": too_short}
+        fixed.append(_checked(history, f"get(product.csv, {slot})", flaws))
 
     # Each entry of the category path is matched with the ranks that are filed under its id.
     ranks = "try_element_at(product.salesRanks, string(entry.catId))"
@@ -59,12 +62,15 @@ def _all_series() -> str:
 
 
 # How many series come before the first broken one.
-_SOUND = "array_position(transform(checked.fault, fault -> fault IS NULL) || array(false), false) - 1"
+_SOUND = "array_position(transform(checked.fault, f -> f IS NULL) || array(false), false) - 1"
+
+_USABLE = "filter(slice(checked.packed, 1, sound), s -> s.history = '{}' AND size(s.series) > 0)"
 
 _FAILURE = f"""
 CAST(CASE
     WHEN status_code IS NULL THEN ('fetch', 'the service did not answer')
-    WHEN status_code <> {STATUS_OK} THEN ('fetch', 'the service answered with status ' || status_code)
+    WHEN status_code <> {STATUS_OK}
+        THEN ('fetch', 'the service answered with status ' || status_code)
     WHEN product IS NULL THEN ('parse', 'the body is not a document with a product')
     ELSE (get(checked.packed.history, sound), get(checked.fault, sound))
 END AS STRUCT<stage: STRING, reason: STRING>)
@@ -78,13 +84,12 @@ def validate_responses(responses: DataFrame) -> DataFrame:
     ``(history, category, series)``. Where a response loses data, ``stage`` names the first step
     that failed and ``reason`` says why; otherwise both are null.
     """
-    usable = "filter(slice(checked.packed, 1, sound), s -> s.history = '{0}' AND size(s.series) > 0)"
     return (
         parse_products(responses)
         .withColumn("checked", computed_once(F.expr(_all_series())))
         .selectExpr("*", f"int({_SOUND}) AS sound")
         .selectExpr("*", f"{_FAILURE} AS failure")
-        .withColumns({history: F.expr(usable.format(history)) for history in HISTORIES})
+        .withColumns({history: F.expr(_USABLE.format(history)) for history in HISTORIES})
         .select(*responses.columns, "failure.*", *HISTORIES)
     )
 

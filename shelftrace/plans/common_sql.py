@@ -15,7 +15,9 @@ CATEGORY_TYPE = """
 CASE WHEN category IN (SELECT category FROM top_categories) THEN 'Category' ELSE 'Sub_category' END
 """
 
-REQUESTS = "(SELECT marketplace, domain_id, asin FROM watchlist JOIN marketplaces USING (list_name))"
+REQUESTS = """(
+    SELECT marketplace, domain_id, asin FROM watchlist JOIN marketplaces USING (list_name)
+)"""
 
 _DECLARED_TYPES = {
     "'OBJECT'": ["", ".categoryTree[*]", ".salesRanks"],
@@ -68,7 +70,8 @@ SERIES = f"""(
         SELECT response_id, 5 + position, 'category_rank_history', entry.name,
             ranks[entry.catId::VARCHAR],
             entry IS NULL
-                OR (map_contains(ranks, entry.catId::VARCHAR) AND ranks[entry.catId::VARCHAR] IS NULL)
+                OR (map_contains(ranks, entry.catId::VARCHAR)
+                    AND ranks[entry.catId::VARCHAR] IS NULL)
         FROM entries
     )
     SELECT *, CASE history WHEN 'coupon_history' THEN 3 ELSE 2 END AS stride,

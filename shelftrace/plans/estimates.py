@@ -83,9 +83,8 @@ def predict_price_drop(spark: SparkSession, data_dir: str, as_of: datetime = AS_
 
 def promotion_uplift(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """What each deal and coupon did to the sales rank, against similar unpromoted listings."""
-    promotions = read_tables(spark, data_dir, "lightning_deal", "coupon_history")
-    ranks = read_table(spark, data_dir, "sales_rank")
-    return uplift.promotion_uplift(*promotions, ranks, *panel_sources(spark, data_dir), as_of.date())
+    tables = read_tables(spark, data_dir, "lightning_deal", "coupon_history", "sales_rank")
+    return uplift.promotion_uplift(*tables, *panel_sources(spark, data_dir), as_of.date())
 
 
 def history_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

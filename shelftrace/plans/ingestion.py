@@ -8,7 +8,7 @@ from shelftrace.jobs import fetch, ingest
 from shelftrace.operators.histories import unpack_all_slots
 from shelftrace.operators.validation import HISTORIES, rejected, validate_responses
 from shelftrace.plans import AS_OF
-from shelftrace.sinks.tables import known_table, store
+from shelftrace.sinks.tables import store
 from shelftrace.sources.service import replay_client, with_recorded_answers
 from shelftrace.sources.tables import read_table, read_tables
 from shelftrace.storage import scratch_folder
@@ -33,12 +33,12 @@ def resume_stopped_fetch(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Store, as the next work list, what the fetch that began at midnight has left to do."""
-    remaining = fetch.open_requests(
+    return fetch.store_open_requests(
         watchlist_requests(spark, data_dir),
         read_table(spark, data_dir, "responses"),
         started_at=datetime.combine(as_of, time.min),
+        target=target or scratch_folder(spark),
     )
-    return store(remaining, target or scratch_folder(spark), "open_requests")
 
 
 def ingest_histories(
@@ -65,7 +65,7 @@ def _ingest_one(
 ) -> DataFrame:
     target = target or scratch_folder(spark)
     ingest.run_ingest(spark, data_dir, target, as_of, tables=[history])
-    return known_table(spark, target, history).read()
+    return ingest.finished_table(spark, target, history)
 
 
 def ingest_coupon_history(
@@ -114,7 +114,8 @@ def quarantine_bad_responses(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Store each response that loses data, with its body, and list where and why it fails."""
-    failed = rejected(validate_responses(read_table(spark, data_dir, "responses")), "fetched_at", "body")
+    validated = validate_responses(read_table(spark, data_dir, "responses"))
+    failed = rejected(validated, "fetched_at", "body")
     return rejected(store(failed, target or scratch_folder(spark), "quarantined_responses"))
 
 

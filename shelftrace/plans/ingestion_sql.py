@@ -25,7 +25,8 @@ FROM {REQUESTS} LEFT JOIN (FROM responses QUALIFY {IS_NEWEST}) USING (marketplac
 RESUME_STOPPED_FETCH = f"""
 WITH run AS (SELECT DISTINCT * EXCLUDE (body) FROM responses WHERE fetched_at >= {TODAY}),
 tried AS (
-    SELECT *, count(*) OVER (PARTITION BY marketplace, asin) AS attempts FROM run QUALIFY {IS_NEWEST}
+    SELECT *, count(*) OVER (PARTITION BY marketplace, asin) AS attempts FROM run
+    QUALIFY {IS_NEWEST}
 )
 SELECT DISTINCT marketplace, domain_id, asin, coalesce(attempts, 0) AS attempts,
     status_code AS last_status, fetched_at AS last_attempt_at
@@ -62,7 +63,9 @@ def _history(name: str, columns: str) -> str:
     return f"SELECT marketplace, asin, {columns} FROM ({INGEST_HISTORIES}) WHERE history = '{name}'"
 
 
-INGEST_COUPON_HISTORY = _history("coupon_history", "date, one_time_coupon, subscribe_and_save_coupon")
+INGEST_COUPON_HISTORY = _history(
+    "coupon_history", "date, one_time_coupon, subscribe_and_save_coupon"
+)
 INGEST_LIGHTNING_DEALS = _history("lightning_deal", "date, price")
 INGEST_NEW_PRICES = _history("new_price_history", "date, price")
 INGEST_SALES_PRICES = _history("sales_history", "date, price")
@@ -71,7 +74,8 @@ INGEST_CATEGORY_RANKS = _history("category_rank_history", "category, date, rank"
 
 QUARANTINE_BAD_RESPONSES = f"""
 WITH first_broken AS (
-    FROM {SERIES} WHERE broken QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY turn) = 1
+    FROM {SERIES} WHERE broken
+    QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY turn) = 1
 )
 SELECT response_id, r.marketplace, r.asin, status_code,
     CASE WHEN status_code IS DISTINCT FROM 200 THEN 'fetch'
@@ -80,7 +84,8 @@ SELECT response_id, r.marketplace, r.asin, status_code,
         WHEN status_code <> 200 THEN 'the service answered with status ' || status_code
         WHEN d.response_id IS NULL THEN 'the body is not a document with a product'
         WHEN malformed AND turn = 2 THEN 'the list of series has no slot 8'
-        WHEN malformed AND p.categoryTree[turn - 5] IS NULL THEN 'the category path has a null entry'
+        WHEN malformed AND p.categoryTree[turn - 5] IS NULL
+            THEN 'the category path has a null entry'
         WHEN malformed THEN 'the series of a category is null'
         WHEN len(numbers) % stride <> 0 THEN 'the last point is incomplete'
         ELSE 'a point lacks its time or value, or its time is outside the years 1 to 9999'

@@ -39,7 +39,9 @@ def replace_history_unless_empty(
     return table.read()
 
 
-def upsert_staged_prices(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def upsert_staged_prices(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Merge the staged points into a keyed copy of the price history; show each row's fate."""
     target = target or scratch_folder(spark)
     prices, staged = read_tables(spark, data_dir, "new_price_history", "staged_prices")
@@ -50,7 +52,9 @@ def upsert_staged_prices(spark: SparkSession, data_dir: str, target: str | None
     return merged.withColumn("action", F.coalesce("action", F.lit("unchanged")))
 
 
-def compact_rank_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def compact_rank_history(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Store the category ranks without their repeats, clustered for later reads."""
     ranks = read_table(spark, data_dir, "category_rank_history")
     return maintenance.compact_rank_history(ranks, target or scratch_folder(spark))
@@ -73,7 +77,9 @@ def union_histories(spark: SparkSession, data_dir: str, target: str | None = Non
     return store(observations, target or scratch_folder(spark), "observations", folders)
 
 
-def history_quality_profile(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def history_quality_profile(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """How much of each price and rank history is null, marked, repeated, clashing or misdated."""
     return quality.profile(_numeric_histories(spark, data_dir), as_of)
 
@@ -84,7 +90,9 @@ def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.watchlist_coverage(requests, *panel_sources(spark, data_dir))
 
 
-def merge_refetched_prices(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def merge_refetched_prices(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Store one price history out of overlapping fetches, the newest of which wins."""
     merged = quality.merge_fetches(read_table(spark, data_dir, "responses"))
     return store(merged, target or scratch_folder(spark), "merged_prices")
@@ -92,4 +100,5 @@ def merge_refetched_prices(spark: SparkSession, data_dir: str, target: str | Non
 
 def history_refresh_diff(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """What replacing the stored prices by the newest fetches would add, remove or change."""
-    return quality.refresh_diff(*read_tables(spark, data_dir, "responses", "new_price_history"), as_of)
+    tables = read_tables(spark, data_dir, "responses", "new_price_history")
+    return quality.refresh_diff(*tables, as_of)

@@ -14,7 +14,9 @@ SELECT marketplace, asin, date, price FROM new_price_history ANTI JOIN loaded US
 """
 
 UPSERT_STAGED_PRICES = f"""
-WITH old AS (SELECT marketplace, asin, date, max(price) AS price FROM new_price_history GROUP BY ALL),
+WITH old AS (
+    SELECT marketplace, asin, date, max(price) AS price FROM new_price_history GROUP BY ALL
+),
 new AS (
     FROM {STAGED} WHERE date IS NOT NULL AND price IS NOT NULL
     QUALIFY row_number()
@@ -44,7 +46,8 @@ _NUMERIC_HISTORIES = """(
         rank::DOUBLE AS number
     FROM category_rank_history
     UNION ALL SELECT 'sales_rank', marketplace, asin, NULL, date, rank FROM sales_rank
-    UNION ALL SELECT 'new_price_history', marketplace, asin, NULL, date, price FROM new_price_history
+    UNION ALL SELECT 'new_price_history', marketplace, asin, NULL, date, price
+    FROM new_price_history
     UNION ALL SELECT 'sales_history', marketplace, asin, NULL, date, price FROM sales_history
     UNION ALL SELECT 'lightning_deal', marketplace, asin, NULL, date, price FROM lightning_deal
 )"""
@@ -83,7 +86,9 @@ FULL JOIN (
 ) r USING (marketplace, asin)
 """
 
-_FETCHED_PRICES = f"(SELECT *, value / 100 AS price FROM {POINTS} WHERE history = 'new_price_history')"
+_FETCHED_PRICES = f"""(
+    SELECT *, value / 100 AS price FROM {POINTS} WHERE history = 'new_price_history'
+)"""
 
 MERGE_REFETCHED_PRICES = f"""
 SELECT marketplace, asin, date,
@@ -96,7 +101,8 @@ FROM {_FETCHED_PRICES} GROUP BY marketplace, asin, date
 HISTORY_REFRESH_DIFF = f"""
 WITH newest AS MATERIALIZED (
     FROM {_FETCHED_PRICES}
-    QUALIFY rank() OVER (PARTITION BY marketplace, asin ORDER BY fetched_at DESC, response_id DESC) = 1
+    QUALIFY rank()
+        OVER (PARTITION BY marketplace, asin ORDER BY fetched_at DESC, response_id DESC) = 1
 ),
 compared AS (FROM new_price_history SEMI JOIN newest USING (marketplace, asin))
 SELECT marketplace, asin, date,

@@ -1,7 +1,6 @@
 """Building, exporting and updating the daily panels."""
 
-from collections.abc import Callable
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,34 +26,36 @@ def daily_best_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.daily_best_rank(*tables)
 
 
-def price_panel(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def price_panel(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, ordered: bool = False
+) -> DataFrame:
     """Every ranked listing's last known daily price on every day, computed but not stored."""
     prices, ranks = panel_sources(spark, data_dir)
-    return panels.price_panel(panel_frame(prices, ranks), daily.daily_max_price(prices), as_of.date())
+    frame = panel_frame(prices, ranks)
+    return panels.price_panel(frame, daily.daily_max_price(prices), as_of.date(), ordered)
 
 
 def _rank_panel(
-    build: Callable[[DataFrame, DataFrame, date], DataFrame],
-    spark: SparkSession,
-    data_dir: str,
-    as_of: datetime,
+    category_type: str, spark: SparkSession, data_dir: str, as_of: datetime, ordered: bool = False
 ) -> DataFrame:
     frame = panel_frame(*panel_sources(spark, data_dir))
-    return build(frame, daily_best_rank(spark, data_dir), as_of.date())
+    daily_ranks = daily_best_rank(spark, data_dir)
+    return panels.rank_panel(frame, daily_ranks, as_of.date(), category_type, ordered)
 
 
 def daily_price_panel(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Store every ranked listing's price on every day, carried over the days without one."""
-    return store(price_panel(spark, data_dir, as_of), target or scratch_folder(spark), "price_panel")
+    panel = price_panel(spark, data_dir, as_of)
+    return store(panel, target or scratch_folder(spark), "price_panel")
 
 
 def daily_category_panel(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Store every ranked listing's top-level category and rank on every day."""
-    panel = _rank_panel(panels.category_panel, spark, data_dir, as_of)
+    panel = _rank_panel(daily.TOP_LEVEL, spark, data_dir, as_of)
     return store(panel, target or scratch_folder(spark), "category_panel")
 
 
@@ -62,7 +63,7 @@ def daily_sub_category_panel(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Store every ranked listing's other categories and their ranks on every day."""
-    panel = _rank_panel(panels.sub_category_panel, spark, data_dir, as_of)
+    panel = _rank_panel(daily.SUB_LEVEL, spark, data_dir, as_of)
     return store(panel, target or scratch_folder(spark), "sub_category_panel")
 
 
@@ -88,9 +89,9 @@ def export_panel_csv(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Export the sub-category panel as ordered CSV files and return what they hold."""
-    panel = _rank_panel(panels.sub_category_panel, spark, data_dir, as_of)
+    panel = _rank_panel(daily.SUB_LEVEL, spark, data_dir, as_of, ordered=True)
     export = jobs.csv_export(spark, target or scratch_folder(spark), "sub_category_panel")
-    export.replace(panels.sort_panel(panel))
+    export.replace(panel)
     return export.read()
 
 

@@ -19,7 +19,8 @@ FROM (
 )
 """
 
-DAILY_PRICE_PANEL = f"SELECT * FROM {price_panel()}"
+PRICE_PANEL = f"SELECT * FROM {price_panel()}"
+DAILY_PRICE_PANEL = PRICE_PANEL
 
 
 def _rank_panel(category_type: str, prefix: str) -> str:
@@ -83,10 +84,12 @@ ASOF LEFT JOIN (FROM ranks WHERE category_type <> 'Category') sub USING (marketp
 
 EXTEND_PRICE_PANEL = f"""
 SELECT marketplace, date, asin, price,
-    CASE WHEN greatest(date, first_ranked) <= {TODAY} - 7 THEN {TODAY} - 7 ELSE {TODAY} END AS loaded_on
+    CASE WHEN greatest(date, first_ranked) <= {TODAY} - 7 THEN {TODAY} - 7
+        ELSE {TODAY} END AS loaded_on
 FROM {price_panel()}
 JOIN (
-    SELECT marketplace, asin, min(date)::DATE AS first_ranked FROM category_rank_history GROUP BY ALL
+    SELECT marketplace, asin, min(date)::DATE AS first_ranked
+    FROM category_rank_history GROUP BY ALL
 ) USING (marketplace, asin)
 WHERE first_ranked <= {TODAY}
 """

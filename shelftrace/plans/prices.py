@@ -59,14 +59,17 @@ def best_offer_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.best_offer_timeline(*read_tables(spark, data_dir, *PRICE_SERIES))
 
 
-def latest_listing_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def latest_listing_snapshot(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Each listing's current prices, deal and sales rank."""
     return prices.latest_snapshot(*read_tables(spark, data_dir, *PRICE_SERIES, "sales_rank"), as_of)
 
 
 def deal_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deal's start, end and depth against the regular price."""
-    return promotions.deal_episodes(*read_tables(spark, data_dir, "lightning_deal", "new_price_history"))
+    tables = read_tables(spark, data_dir, "lightning_deal", "new_price_history")
+    return promotions.deal_episodes(*tables)
 
 
 def deal_rank_lift(spark: SparkSession, data_dir: str) -> DataFrame:

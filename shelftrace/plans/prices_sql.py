@@ -33,8 +33,8 @@ def _stretches(points: str, condition: str) -> str:
 
 
 UNAVAILABLE_SPELLS = f"""
-SELECT marketplace, asin, started_at, ended_at, date_diff('minute', started_at, ended_at) AS minutes,
-    price_before, price_after
+SELECT marketplace, asin, started_at, ended_at,
+    date_diff('minute', started_at, ended_at) AS minutes, price_before, price_after
 FROM {_stretches(_NEW_PRICES, "price < 0")}
 """
 
@@ -44,9 +44,11 @@ WITH spans AS (
     FROM {_NEW_PRICES} WHERE date < {NOW}
 ),
 pieces AS (
-    SELECT *, date_diff('minute', greatest(date, month), least(until, month + INTERVAL 1 MONTH)) AS held
+    SELECT *,
+        date_diff('minute', greatest(date, month), least(until, month + INTERVAL 1 MONTH)) AS held
     FROM (
-        SELECT *, unnest(range(date_trunc('month', date), until, INTERVAL 1 MONTH)) AS month FROM spans
+        SELECT *, unnest(range(date_trunc('month', date), until, INTERVAL 1 MONTH)) AS month
+        FROM spans
     )
 )
 SELECT marketplace, asin, month::DATE AS month,
@@ -86,7 +88,8 @@ PRICE_OUTLIERS = """
 SELECT marketplace, asin, date, price, median(cents) OVER w / 100 AS median_price
 FROM (SELECT DISTINCT *, round(price * 100) AS cents FROM new_price_history WHERE price >= 0)
 WINDOW w AS (PARTITION BY marketplace, asin)
-QUALIFY count(*) OVER w >= 5 AND (cents > 5 * median(cents) OVER w OR 5 * cents < median(cents) OVER w)
+QUALIFY count(*) OVER w >= 5
+    AND (cents > 5 * median(cents) OVER w OR 5 * cents < median(cents) OVER w)
 """
 
 BEST_OFFER_TIMELINE = f"""
@@ -99,7 +102,8 @@ SELECT m.marketplace, m.asin, m.date,
     CASE WHEN s.price > 0 THEN s.price END AS sales_price,
     CASE WHEN d.price > 0 THEN d.price END AS deal_price,
     least(new_price, sales_price, deal_price) AS best_price,
-    CASE best_price WHEN new_price THEN 'new' WHEN sales_price THEN 'sales' WHEN deal_price THEN 'deal'
+    CASE best_price WHEN new_price THEN 'new' WHEN sales_price THEN 'sales'
+        WHEN deal_price THEN 'deal'
     END AS best_source
 FROM moments m
 ASOF LEFT JOIN {_NEW_PRICES} n USING (marketplace, asin, date)
@@ -111,7 +115,8 @@ ASOF LEFT JOIN {_DEAL_PRICES} d USING (marketplace, asin, date)
 def _current(table: str, value: str, preference: str) -> str:
     return f"""(
         SELECT marketplace, asin, max(date) AS seen,
-            first({value} ORDER BY date DESC, {value} {preference}) FILTER ({value} IS NOT NULL) AS v
+            first({value} ORDER BY date DESC, {value} {preference})
+                FILTER ({value} IS NOT NULL) AS v
         FROM {table} WHERE date <= {NOW} GROUP BY ALL
     )"""
 
@@ -165,7 +170,8 @@ WHERE price > 0
 
 DEAL_COUPON_OVERLAPS = f"""
 WITH notices AS (
-    SELECT marketplace, asin, date, count(one_time_coupon) + count(subscribe_and_save_coupon) AS price
+    SELECT marketplace, asin, date,
+        count(one_time_coupon) + count(subscribe_and_save_coupon) AS price
     FROM coupon_history GROUP BY ALL
 ),
 shared AS (
@@ -173,5 +179,6 @@ shared AS (
         least(d.ended_at, c.ended_at, {NOW}) AS ended_at
     FROM {_DEALS} d JOIN {_stretches("notices", "price > 0")} c USING (marketplace, asin)
 )
-SELECT *, date_diff('minute', started_at, ended_at) AS minutes FROM shared WHERE started_at < ended_at
+SELECT *, date_diff('minute', started_at, ended_at) AS minutes
+FROM shared WHERE started_at < ended_at
 """

@@ -17,10 +17,13 @@ def _category_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_at_rank_observation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sales rank observation with the price that held at that moment."""
-    return ranks.with_price_in_force(*read_tables(spark, data_dir, "sales_rank", "new_price_history"))
+    tables = read_tables(spark, data_dir, "sales_rank", "new_price_history")
+    return ranks.with_price_in_force(*tables)
 
 
-def rank_panel_per_category(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def rank_panel_per_category(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Daily ranks in each of a listing's categories, carried for at most a week."""
     return ranks.panel_per_category(_category_ranks(spark, data_dir), as_of.date())
 
@@ -62,7 +65,9 @@ def category_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.match_audit(read_table(spark, data_dir, "responses"))
 
 
-def category_path_versions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def category_path_versions(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Store when each listing was moved from one category path to another."""
     versions = categories.path_versions(read_table(spark, data_dir, "responses"))
     return store(versions, target or scratch_folder(spark), "category_path_versions")

@@ -27,7 +27,8 @@ RANK_PANEL_PER_CATEGORY = f"SELECT * FROM {_CARRIED_RANKS} WHERE age_days <= 7"
 
 CATEGORY_DAILY_LEADERS = """
 SELECT marketplace, category, date,
-    row_number() OVER (PARTITION BY marketplace, category, date ORDER BY best_rank, asin)::INT AS place,
+    row_number()
+        OVER (PARTITION BY marketplace, category, date ORDER BY best_rank, asin)::INT AS place,
     asin, best_rank
 FROM (
     SELECT marketplace, category, date::DATE AS date, asin, min(rank) AS best_rank
@@ -42,10 +43,12 @@ WITH weekly AS (
     FROM sales_rank WHERE rank > 0 GROUP BY ALL
 )
 SELECT w.marketplace, w.week,
-    row_number() OVER (PARTITION BY w.marketplace, w.week ORDER BY p.rank / w.rank DESC, w.asin)::INT
+    row_number()
+        OVER (PARTITION BY w.marketplace, w.week ORDER BY p.rank / w.rank DESC, w.asin)::INT
         AS place,
     w.asin, p.rank AS previous_rank, w.rank AS best_rank, p.rank / w.rank AS gain
-FROM weekly w JOIN weekly p ON p.marketplace = w.marketplace AND p.asin = w.asin AND p.week = w.week - 7
+FROM weekly w JOIN weekly p
+    ON p.marketplace = w.marketplace AND p.asin = w.asin AND p.week = w.week - 7
 WHERE w.rank < p.rank
 QUALIFY place <= 20
 """
@@ -75,16 +78,20 @@ UNION ALL SELECT marketplace, month, 'marketplace', NULL, NULL, {_SUMMARY}
 
 MAP_CATEGORIES_TO_TOP = """
 WITH members AS (SELECT DISTINCT marketplace, category, asin FROM category_rank_history),
-held AS (SELECT DISTINCT asin, category AS top_category FROM members JOIN top_categories USING (category)),
+held AS (
+    SELECT DISTINCT asin, category AS top_category FROM members JOIN top_categories USING (category)
+),
 winners AS (
     FROM (
         SELECT marketplace, category, top_category, count(*) AS votes
         FROM members JOIN held USING (asin) GROUP BY ALL
     )
-    QUALIFY row_number() OVER (PARTITION BY marketplace, category ORDER BY votes DESC, top_category) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY marketplace, category ORDER BY votes DESC, top_category) = 1
 )
 SELECT marketplace, category, count(*) AS asins, top_category, coalesce(votes, 0) AS votes
-FROM members ANTI JOIN top_categories USING (category) LEFT JOIN winners USING (marketplace, category)
+FROM members ANTI JOIN top_categories USING (category)
+LEFT JOIN winners USING (marketplace, category)
 WHERE category IS NOT NULL GROUP BY ALL
 """
 
@@ -96,13 +103,16 @@ FROM (SELECT *, [e FOR e IN p.categoryTree IF e IS NOT NULL] AS path FROM {PRODU
 QUALIFY {IS_NEWEST}
 """
 
-_PATHS = f"(SELECT *, [e.catId FOR e IN p.categoryTree IF e.catId IS NOT NULL] AS ids FROM {PRODUCTS})"
+_PATHS = f"""(
+    SELECT *, [e.catId FOR e IN p.categoryTree IF e.catId IS NOT NULL] AS ids FROM {PRODUCTS}
+)"""
 
 CATEGORY_MATCH_AUDIT = f"""
 WITH paths AS MATERIALIZED (FROM {_PATHS}),
 t AS (SELECT DISTINCT response_id, marketplace, unnest(ids)::VARCHAR AS category_id FROM paths),
 r AS (
-    SELECT DISTINCT response_id, marketplace, unnest(map_keys(p.salesRanks)) AS category_id FROM paths
+    SELECT DISTINCT response_id, marketplace, unnest(map_keys(p.salesRanks)) AS category_id
+    FROM paths
 )
 SELECT marketplace, category_id, count(t.response_id + r.response_id) AS matched,
     count(*) - count(r.response_id) AS tree_only, count(*) - count(t.response_id) AS ranks_only
@@ -129,9 +139,11 @@ WITH RECURSIVE links AS MATERIALIZED (
 reach(marketplace, category_id, distance, found, seen) AS (
     SELECT DISTINCT marketplace, child, 0, [child], [child] FROM links
     UNION ALL
-    SELECT marketplace, category_id, distance + 1, list(DISTINCT parent), seen || list(DISTINCT parent)
+    SELECT marketplace, category_id, distance + 1, list(DISTINCT parent),
+        seen || list(DISTINCT parent)
     FROM (SELECT *, unnest(found) AS child FROM reach) JOIN links USING (marketplace, child)
     WHERE NOT list_contains(seen, parent) GROUP BY marketplace, category_id, distance, seen
 )
-SELECT marketplace, category_id, unnest(found) AS ancestor_id, distance FROM reach WHERE distance > 0
+SELECT marketplace, category_id, unnest(found) AS ancestor_id, distance
+FROM reach WHERE distance > 0
 """

@@ -12,7 +12,6 @@ from shelftrace.operators import (
     gapfill,
     grid,
     histories,
-    panels,
     time_range,
     unnest,
     validation,
@@ -60,13 +59,14 @@ def responses_with_coupons(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_coupon_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's coupon series as numbered triples, neither checked nor decoded."""
     products = documents.readable_products(read_table(spark, data_dir, "responses"))
-    names = ["minute", "one_time", "subscribe_and_save"]
-    return unnest.unnest_strided(products.select(*RESPONSE, "product.couponHistory"), "couponHistory", names)
+    packed = products.select(*RESPONSE, F.col("product.couponHistory").alias("series"))
+    return unnest.unnest_strided(packed, "series", ["minute", "one_time", "subscribe_and_save"])
 
 
 def matched_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The path entries whose ranks are ingested, with their number of points over all years."""
-    matches = histories.packed_series(_validated(spark, data_dir), validation.CATEGORY_RANKS, RESPONSE)
+    validated = _validated(spark, data_dir)
+    matches = histories.packed_series(validated, validation.CATEGORY_RANKS, RESPONSE)
     return matches.select(*RESPONSE, "category", (F.size("series") / 2).cast("int").alias("points"))
 
 
@@ -84,7 +84,8 @@ def prices_as_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each marketplace's category names, and the panel that each of them goes to."""
     ranks, top_categories = read_tables(spark, data_dir, "category_rank_history", "top_categories")
-    return daily.classify_category(ranks.select("marketplace", "category").distinct(), top_categories)
+    names = ranks.select("marketplace", "category").distinct()
+    return daily.classify_category(names, top_categories)
 
 
 def daily_max_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +118,9 @@ def unfilled_price_panel(spark: SparkSession, data_dir: str, as_of: datetime = A
     return grid.join_grid(panel_cells(spark, data_dir, as_of), daily_max_price(spark, data_dir))
 
 
-def unfilled_category_panel(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def unfilled_category_panel(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """The top-level ranks on the panels' grid, with the gaps left open."""
     cells, ranks = panel_cells(spark, data_dir, as_of), daily_best_rank(spark, data_dir)
     return grid.join_grid(cells, ranks, category_type=daily.TOP_LEVEL)
@@ -130,10 +133,10 @@ def filled_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filled_daily_sub_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observed days' sub-category ranks, with missing names and ranks filled independently."""
-    _, sub_level = daily.split_category_types(daily_best_rank(spark, data_dir))
+    sub_level = daily.of_category_type(daily_best_rank(spark, data_dir), daily.SUB_LEVEL)
     return gapfill.forward_fill(sub_level, LISTING, ["date", "category"], ["category", "avg_rank"])
 
 
 def sorted_price_panel(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The price panel in the order of its CSV export."""
-    return panels.sort_panel(price_panel(spark, data_dir, as_of))
+    return price_panel(spark, data_dir, as_of, ordered=True)

@@ -25,7 +25,8 @@ FROM responses r JOIN {PRODUCTS} USING (response_id)
 """
 
 _SERIES_COUNTS = ", ".join(
-    f"(count(*) FILTER (history = '{name}' AND len(numbers) > 0))::INT AS {name}" for name in HISTORIES
+    f"(count(*) FILTER (history = '{name}' AND len(numbers) > 0))::INT AS {name}"
+    for name in HISTORIES
 )
 
 USABLE_SERIES_COUNTS = f"""

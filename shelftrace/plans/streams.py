@@ -49,7 +49,9 @@ def stream_price_drop_alerts(
     return staged.price_drop_alerts(deliveries, target or scratch_folder(spark)).result()
 
 
-def stream_daily_best_rank(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_daily_best_rank(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Each listing's lowest rank per day and category, kept current."""
     return histories.daily_best_ranks(
         stream_table(spark, data_dir, "category_rank_history"),

@@ -41,13 +41,15 @@ WITH accepted AS (
     ), true)
 )
 SELECT staged_id, marketplace, asin, date,
-    lag(price) OVER (PARTITION BY marketplace, asin ORDER BY received_at, staged_id) AS previous_price,
+    lag(price)
+        OVER (PARTITION BY marketplace, asin ORDER BY received_at, staged_id) AS previous_price,
     price
 FROM accepted QUALIFY 10 * round(price * 100) <= 9 * round(previous_price * 100)
 """
 
 STREAM_DAILY_BEST_RANK = f"""
-SELECT marketplace, day AS date, {CATEGORY_TYPE} AS category_type, category, asin, best_rank, last_seen
+SELECT marketplace, day AS date, {CATEGORY_TYPE} AS category_type, category, asin, best_rank,
+    last_seen
 FROM (
     SELECT marketplace, date::DATE AS day, category, asin, min(rank) AS best_rank,
         max(date) AS last_seen
@@ -61,7 +63,8 @@ STREAM_REPRICING_BURSTS = f"""
 WITH starts AS (
     SELECT marketplace, asin, date FROM (SELECT DISTINCT marketplace, asin, date FROM {OFFERS})
     QUALIFY coalesce(
-        date > lag(date) OVER (PARTITION BY marketplace, asin ORDER BY date) + INTERVAL 120 MINUTE, true
+        date > lag(date)
+            OVER (PARTITION BY marketplace, asin ORDER BY date) + INTERVAL 120 MINUTE, true
     )
 )
 SELECT marketplace, asin, s.date AS first_date, max(o.date) AS last_date,
@@ -70,7 +73,8 @@ FROM {OFFERS} o ASOF JOIN starts s USING (marketplace, asin, date) GROUP BY ALL
 """
 
 STREAM_RANKS_AFTER_DEALS = """
-SELECT DISTINCT marketplace, asin, d.date AS deal_date, price AS deal_price, r.date AS rank_date, rank
+SELECT DISTINCT marketplace, asin, d.date AS deal_date, price AS deal_price, r.date AS rank_date,
+    rank
 FROM lightning_deal d JOIN sales_rank r USING (marketplace, asin)
 WHERE price > 0 AND rank > 0 AND r.date BETWEEN d.date AND d.date + INTERVAL 24 HOUR
 """

@@ -28,7 +28,7 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """A session tuned for these jobs. Without ``master``, the one given to ``spark-submit`` applies."""
+    """A session tuned for these jobs. ``master`` defaults to that of ``spark-submit``."""
     builder = SparkSession.builder.appName("shelftrace")
     if master:
         builder = builder.master(master)

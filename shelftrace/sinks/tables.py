@@ -8,19 +8,29 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from shelftrace import storage
 from shelftrace.functions.times import month_bucket, week_bucket
 from shelftrace.operators.relational import empty_frame
 from shelftrace.schemas import DATE, INT, TABLES
 from shelftrace.session import cached
-from shelftrace.sources.tables import table_path
+from shelftrace.sources.tables import in_declared_form, table_path
 
 log = logging.getLogger(__name__)
 
-# Folder levels that are derived from the column "date", with their types.
-_PERIODS = {"week": (week_bucket, DATE), "month": (month_bucket, DATE), "year": (F.year, INT)}
+
+class _Period(NamedTuple):
+    of: Callable[[str], Column]
+    kind: DataType
+
+
+# Folder levels that are derived from the column "date".
+_PERIODS = {
+    "week": _Period(week_bucket, DATE),
+    "month": _Period(month_bucket, DATE),
+    "year": _Period(F.year, INT),
+}
 
 _PUBLISHING, _PUBLISHED = "publishing", "published"
 
@@ -43,9 +53,9 @@ class Written(NamedTuple):
 class Table:
     """A Parquet table with one level of folders per name in ``folders``.
 
-    A level is a column of the table, or the week, month or year of its ``date``. Spark stages all
-    writes out of sight and moves them into place once every task has succeeded, so a failed write
-    leaves the table as it was. A table takes one writer at a time.
+    A level is a column of the table, or the week, month or year of its ``date``. Spark stages a
+    write out of sight and moves whole folders into place only after every task has succeeded, so
+    a task that fails leaves the table as it was. A table takes one writer at a time.
     """
 
     spark: SparkSession
@@ -58,13 +68,13 @@ class Table:
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The rows stored now, if any. ``where`` may test folder levels, which skips folders."""
-        levels = [StructField(name, _PERIODS[name][1]) for name in self._periods()]
+        levels = [StructField(name, _PERIODS[name].kind) for name in self._periods()]
         schema = StructType([*self.schema, *levels])
         if storage.exists(self.spark, self.path):
             rows = self.spark.read.load(self.path, self.file_format, schema, **self.options)
         else:
             rows = empty_frame(self.spark, schema)
-        return (rows if where is None else rows.where(where)).select(self.schema.names)
+        return in_declared_form(rows if where is None else rows.where(where), self.schema)
 
     def stored_folders(self) -> dict[str, str]:
         """The path of each existing folder, by its values, like ``"CA"`` or ``"CA/2024"``."""
@@ -80,10 +90,12 @@ class Table:
         return self._folder().isin([name for (name,) in names])
 
     def append(self, rows: DataFrame) -> Written:
+        self.recover()
         return self._write(rows, "append")
 
     def replace_if_nonempty(self, rows: DataFrame) -> Written:
         """Replace the folders that ``rows`` has rows for, and do not touch any other."""
+        self.recover()
         return self._write(rows, "overwrite")
 
     def replace(self, rows: DataFrame, scope: Collection[str] | None = None) -> Written:
@@ -134,7 +146,7 @@ class Table:
     def recover(self) -> None:
         """Complete a :meth:`rewrite` whose new content is saved but not yet fully in place."""
         if storage.read_text(self.spark, self._state) == _PUBLISHING:
-            self.replace_if_nonempty(self.spark.read.schema(self.schema).parquet(self._pending))
+            self._write(self.spark.read.schema(self.schema).parquet(self._pending), "overwrite")
             storage.write_text(self.spark, self._state, _PUBLISHED)
 
     @property
@@ -152,7 +164,8 @@ class Table:
         return F.concat_ws("/", *[F.col(name).cast("string") for name in self.folders])
 
     def _with_periods(self, rows: DataFrame) -> DataFrame:
-        return rows.select("*", *[_PERIODS[name][0]("date").alias(name) for name in self._periods()])
+        periods = [_PERIODS[name].of("date").alias(name) for name in self._periods()]
+        return rows.select("*", *periods)
 
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(**self.options).mode(mode)
@@ -191,6 +204,10 @@ class CsvTable(Table):
         "ignoreTrailingWhiteSpace": "false",
     }
 
+    def read(self, where: Column | None = None) -> DataFrame:
+        # A product id is never null, so there an empty field was an empty text.
+        return super().read(where).fillna("", "asin")
+
 
 def known_table(
     spark: SparkSession, folder: str, name: str, folders: Sequence[str] = ("marketplace",)

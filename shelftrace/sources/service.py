@@ -18,7 +18,6 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelftrace.operators.documents import newest_per_listing
@@ -43,7 +42,7 @@ _ANSWERS_PER_BATCH = 256
 
 @dataclass(frozen=True)
 class FetchLimits:
-    """At most ``tasks * requests_per_task`` requests are in flight, for ``timeout`` seconds each."""
+    """At most ``tasks * requests_per_task`` requests run at once, each for ``timeout`` s."""
 
     tasks: int = 8
     requests_per_task: int = 4
@@ -58,8 +57,8 @@ class HttpClient:
     access_key: str = field(repr=False)
 
     def __call__(self, request: Request, timeout: float) -> Answer:
-        parameters = {"key": self.access_key, "domain": request["domain_id"], "asin": request["asin"]}
-        url = f"{self.endpoint}?{urllib.parse.urlencode(parameters)}"
+        query = {"key": self.access_key, "domain": request["domain_id"], "asin": request["asin"]}
+        url = f"{self.endpoint}?{urllib.parse.urlencode(query)}"
         try:
             response = urllib.request.urlopen(url, timeout=timeout)
         except urllib.error.HTTPError as refusal:
@@ -75,9 +74,8 @@ class HttpClient:
 
 def with_recorded_answers(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Prepare a work list for :func:`replay_client` from each listing's newest landed response."""
-    recorded = newest_per_listing(responses).select(
-        *LISTING, F.col("status_code").alias("recorded_status"), F.col("body").alias("recorded_body")
-    )
+    newest = newest_per_listing(responses).select(*LISTING, "status_code", "body")
+    recorded = newest.toDF(*LISTING, "recorded_status", "recorded_body")
     return requests.join(recorded, LISTING, "left")
 
 

@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelftrace import storage
 from shelftrace.schemas import TABLES
@@ -10,12 +11,19 @@ from shelftrace.schemas import TABLES
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder keeps a table, be it one file or a directory of files."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
+    return f"{folder}/{name}.parquet"
+
+
+def in_declared_form(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Undo what folders do to a table: their columns come last, and an empty name reads as null."""
+    rows = rows.select(schema.names)
+    return rows.fillna("", "marketplace") if "marketplace" in schema.names else rows
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    schema = TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(folder, name)).select(schema.names)
+    schema, path = TABLES[name], table_path(folder, name)
+    rows = spark.read.schema(schema).parquet(path)
+    return rows if storage.is_file(spark, path) else in_declared_form(rows, schema)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -30,7 +38,9 @@ def stream_table(
     if storage.is_file(spark, path):
         # The file source takes a directory or a pattern, but not the name of a single file.
         path = re.sub(r"([^/]+)$", r"{\1}", path)
-    reader = spark.readStream.schema(schema)
+    # With the marketplace last, files may start to land in folders by marketplace at any time.
+    fields = sorted(schema, key=lambda field: field.name == "marketplace")
+    reader = spark.readStream.schema(StructType(fields))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path).select(schema.names)
+    return in_declared_form(reader.parquet(path), schema)

@@ -6,7 +6,8 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelftrace.functions.times import day_bucket, week_bucket
+from shelftrace import storage
+from shelftrace.functions.times import day_bucket, month_bucket, week_bucket
 from shelftrace.operators.daily import classify_category, daily_max_price, offered, ranked
 from shelftrace.operators.gapfill import carry_daily
 from shelftrace.operators.relational import union_all
@@ -72,7 +73,7 @@ def daily_best_ranks(
         daily = observations.withColumn("date", day_bucket("last_seen"))
         table.merge(best(classify_category(daily, top_categories)), best)
 
-    return StreamJob([maintain(category_ranks, table, absorb, every)], table.read)
+    return StreamJob([maintain(category_ranks, table.path, absorb, every)], table.read)
 
 
 def price_panel(
@@ -87,26 +88,27 @@ def price_panel(
     observed = Table(spark, table_path(target, "observed_prices"), schema, ["month"])
     path = table_path(target, "live_price_panel")
     panel = Table(spark, path, extended(schema, observed=BOOLEAN), ["month"])
+    end_file = f"{path}.last_day"
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         touched = observed.merge(
             daily_max_price(batch), lambda *parts: daily_max_price(union_all(parts))
         )
         (earliest,) = observed.read(touched).agg(F.min("date")).first()
-        if earliest is None:
-            return
-        # The panel's last month is always redone, since days may have passed.
-        stored_months = [date.fromisoformat(month) for month in panel.stored_folders()]
-        since = min(earliest.replace(day=1), max(stored_months, default=date.max))
-        eve = since - timedelta(days=1)
-        carried_in = panel.read((F.col("month") == eve.replace(day=1)) & (F.col("date") == eve))
-        daily = observed.read(F.col("month") >= since).unionByName(carried_in.drop("observed"))
-        filled = carry_daily(daily, LISTING, last_day or datetime.now(timezone.utc).date())
-        panel.replace_if_nonempty(
-            filled.where(F.col("date") >= since).withColumn("observed", F.col("age_days") == 0)
-        )
-
-    return StreamJob([maintain(prices.dropna(subset="price"), panel, absorb, every)], panel.read)
+        end = last_day or datetime.now(timezone.utc).date()
+        stored_end = storage.read_text(spark, end_file)
+        if stored_end:
+            since = min(earliest or end, date.fromisoformat(stored_end)).replace(day=1)
+            eve = F.date_sub(F.lit(since), 1)
+            carried_in = panel.read((F.col("month") == month_bucket(eve)) & (F.col("date") == eve))
+            daily = observed.read(F.col("month") >= since).unionByName(carried_in.drop("observed"))
+            filled = carry_daily(daily, LISTING, end).where(F.col("date") >= since)
+        else:
+            filled = carry_daily(observed.read(), LISTING, end)
+        panel.replace_if_nonempty(filled.withColumn("observed", F.col("age_days") == 0))
+        storage.write_text(spark, end_file, end.isoformat())
+
+    return StreamJob([maintain(prices.dropna(subset="price"), path, absorb, every)], panel.read)
 
 
 def _join_runs(runs: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
@@ -164,8 +166,9 @@ def repricing_bursts(
         candidates.replace_if_nonempty(weekly.where(is_burst | may_go_on))
         bursts.replace(_join_runs(candidates.read(), LISTING, gap).where(is_burst))
 
-    offers = offered(prices).withColumns({"low_price": F.col("price"), "high_price": F.col("price")})
-    return StreamJob([maintain(offers, bursts, absorb, every)], bursts.read)
+    price = F.col("price")
+    offers = offered(prices).withColumns({"low_price": price, "high_price": price})
+    return StreamJob([maintain(offers, bursts.path, absorb, every)], bursts.read)
 
 
 def ranks_after_deals(

@@ -25,10 +25,9 @@ def ingest_histories(
     folders of its own, which a repeated batch replaces. Faulty responses go to ``rejects``.
     """
     spark = responses.sparkSession
+    folders = ["marketplace", "batch"]
     tables = {
-        name: Table(
-            spark, table_path(target, name), extended(TABLES[name], batch=LONG), ["marketplace", "batch"]
-        )
+        name: Table(spark, table_path(target, name), extended(TABLES[name], batch=LONG), folders)
         for name in HISTORIES
     }
 
@@ -48,7 +47,7 @@ def ingest_histories(
     validated = validate_responses(responses)
     new_points = year_to_date(unpack_all_histories(validated), as_of).dropDuplicates()
     queries = [
-        maintain(new_points, tables[HISTORIES[0]], absorb, every),
+        maintain(new_points, f"{target}/histories", absorb, every),
         append_to(rejected(validated), known_table(spark, target, "rejects"), every),
     ]
     return StreamJob(queries, read)
@@ -63,10 +62,11 @@ def fetch_health(
 ) -> StreamJob:
     """Keep each marketplace's requests and failures per sliding period; a response counts once."""
     requests, failed = F.count("*"), F.count_if(~succeeded())
+    start = F.window("fetched_at", period, slide)["start"]
     periods = (
         responses.drop("asin", "body")
         .dropDuplicates(["response_id"])
-        .groupBy("marketplace", F.window("fetched_at", period, slide)["start"].alias("period_start"))
+        .groupBy("marketplace", start.alias("period_start"))
         .agg(
             requests.alias("requests"),
             failed.alias("failed"),
@@ -79,4 +79,4 @@ def fetch_health(
     def absorb(changed: DataFrame, batch_id: int) -> None:
         table.upsert(changed, ["marketplace", "period_start"])
 
-    return StreamJob([maintain(periods, table, absorb, every)], table.read)
+    return StreamJob([maintain(periods, table.path, absorb, every)], table.read)

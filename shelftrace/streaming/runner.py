@@ -3,11 +3,12 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelftrace.session import default_settings
 from shelftrace.sinks.tables import Table
+from shelftrace.storage import is_single_machine
 
 # Without a watermark, state grows with the history, so it is kept on disk rather than on the heap.
 # Values that the session already has take precedence.
@@ -41,11 +42,21 @@ class StreamJob:
         return self.read()
 
 
-def _start(writer: DataStreamWriter, table: Table, every: str | None) -> StreamingQuery:
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    if not is_single_machine(spark):
+        return STATE_SETTINGS
+    # Partitions of state are never merged, and Spark's default of 200 is meant for a cluster.
+    cores = str(spark.sparkContext.defaultParallelism)
+    return STATE_SETTINGS | {"spark.sql.shuffle.partitions": cores}
+
+
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, path: str, every: str | None
+) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     # A query copies the session's settings when it starts.
-    with default_settings(table.spark, STATE_SETTINGS):
-        return writer.trigger(**trigger).start(checkpointLocation=f"{table.path}.checkpoint")
+    with default_settings(spark, _state_settings(spark)):
+        return writer.trigger(**trigger).start(checkpointLocation=f"{path}.checkpoint")
 
 
 def append_to(stream: DataFrame, table: Table, every: str | None) -> StreamingQuery:
@@ -55,14 +66,16 @@ def append_to(stream: DataFrame, table: Table, every: str | None) -> StreamingQu
     when it has caught up with its source.
     """
     writer = stream.writeStream.format("parquet").option("path", table.path)
-    return _start(writer.partitionBy(*table.folders), table, every)
+    return _start(table.spark, writer.partitionBy(*table.folders), table.path, every)
 
 
 def maintain(
-    stream: DataFrame, table: Table, absorb: Callable[[DataFrame, int], object], every: str | None
+    stream: DataFrame, path: str, absorb: Callable[[DataFrame, int], object], every: str | None
 ) -> StreamingQuery:
-    """Keep a table current by calling ``absorb`` with each batch's new or changed rows and its id.
+    """Call ``absorb`` with each batch's new or changed rows and its id.
 
-    After a stop the last batch may come again, so ``absorb`` must be idempotent.
+    Progress is kept beside ``path``. After a stop the last batch may come again, so ``absorb``
+    must be idempotent.
     """
-    return _start(stream.writeStream.outputMode("update").foreachBatch(absorb), table, every)
+    writer = stream.writeStream.outputMode("update").foreachBatch(absorb)
+    return _start(stream.sparkSession, writer, path, every)

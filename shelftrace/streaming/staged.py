@@ -54,7 +54,10 @@ def latest_prices(staged: DataFrame, target: str, every: str | None = None) -> S
     def newest(*deliveries: DataFrame) -> DataFrame:
         return latest_per_key(union_all(deliveries), LISTING, ["date", *ARRIVAL_ORDER])
 
-    query = maintain(usable, table, lambda batch, _: table.merge(newest(batch), newest), every)
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        table.merge(newest(batch), newest)
+
+    query = maintain(usable, table.path, absorb, every)
     return StreamJob([query], lambda: table.read().select(*LISTING, "date", "price", "staged_id"))
 
 
@@ -78,7 +81,8 @@ def accepted_points(last_accepted: DataFrame, arrivals: DataFrame) -> DataFrame:
         order="backwards",
         slices=-F.unix_date(week_bucket("date")),
     )
-    return compared.where(F.col("arrival") == F.col("earliest")).select(*LISTING, "date", "arrival.*")
+    accepted = compared.where(F.col("arrival") == F.col("earliest"))
+    return accepted.select(*LISTING, "date", "arrival.*")
 
 
 def price_drop_alerts(
@@ -105,5 +109,5 @@ def price_drop_alerts(
             last_accepted[(batch_id + 1) % 2].replace(latest_per_key(accepted, LISTING, ["date"]))
 
     usable, _ = split_staged(staged)
-    query = maintain(offered(usable), alerts, absorb, every)
+    query = maintain(offered(usable), alerts.path, absorb, every)
     return StreamJob([query], lambda: alerts.read().drop("batch"))
