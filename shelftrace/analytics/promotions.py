@@ -10,7 +10,7 @@ from shelftrace.functions.times import day_bucket, minutes_between, timestamp
 from shelftrace.operators import timeline
 from shelftrace.operators.daily import offered, price_points, ranked
 from shelftrace.operators.gapfill import carry_daily, forward_fill
-from shelftrace.operators.relational import union_all
+from shelftrace.operators.relational import narrow_to, union_all
 from shelftrace.schemas import LISTING
 from shelftrace.storage import materialize
 
@@ -47,8 +47,9 @@ def deals(deal_prices: DataFrame) -> DataFrame:
 
 def deal_episodes(deal_prices: DataFrame, prices: DataFrame) -> DataFrame:
     """Each deal with its depth against the last regular offer before it began."""
-    regular = price_points(offered(prices)).withColumnRenamed("price", "regular_price")
     starts = materialize(deals(deal_prices))
+    offers = narrow_to(offered(prices), starts.select(LISTING))
+    regular = price_points(offers).withColumnRenamed("price", "regular_price")
     return (
         timeline.attach_latest(starts, regular, LISTING, strictly_before=True)
         .withColumnRenamed("date", "started_at")
@@ -67,11 +68,10 @@ def deal_rank_lift(
     """
     start = F.col("date")
     bounds = F.posexplode(F.array(start - F.lit(period), start, start + F.lit(period)))
-    probes = materialize(deals(deal_prices).select(*LISTING, "date")).select(
-        *LISTING, start.alias("started_at"), bounds.alias("bound", "date")
-    )
+    starts = materialize(deals(deal_prices).select(*LISTING, "date"))
+    probes = starts.select(*LISTING, start.alias("started_at"), bounds.alias("bound", "date"))
     points = (
-        ranked(ranks)
+        narrow_to(ranked(ranks), starts.select(LISTING))
         .distinct()
         .groupBy(*LISTING, "date")
         .agg(F.count("*").alias("points"), F.sum(F.col("rank").cast("decimal(19)")).alias("ranks"))

@@ -18,16 +18,16 @@ from shelftrace.storage import materialize
 NEW_PRICES = "new_price_history"
 
 
-def profile(stacked: DataFrame, as_of: datetime) -> DataFrame:
-    """Count nulls, markers, repeats, clashes and stray dates in stacked histories."""
-    point = ["history", *LISTING, "category", "date"]
-    value = F.coalesce("price", "rank")
+def profile(history: DataFrame, as_of: datetime) -> DataFrame:
+    """Count a price or rank history's nulls, markers, repeats, clashes and stray dates."""
+    point = history.drop("price", "rank").columns
+    value = F.col("price" if "price" in history.columns else "rank")
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 
     points = (
-        stacked.groupBy(*point, "price", "rank")
+        history.groupBy(*point, value)
         .agg(F.count("*").alias("rows"))
         .groupBy(point)
         .agg(
@@ -39,7 +39,7 @@ def profile(stacked: DataFrame, as_of: datetime) -> DataFrame:
         )
     )
     this_year = F.col("date").between(timestamp(year_start(as_of)), timestamp(as_of))
-    return points.groupBy("history", "marketplace").agg(
+    return points.groupBy("marketplace").agg(
         F.sum("rows").alias("row_count"),
         F.count_distinct("asin").alias("listings"),
         F.sum("nulls").alias("null_values"),

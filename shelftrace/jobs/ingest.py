@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from shelftrace import storage
 from shelftrace.operators.histories import STACKED_COLUMNS, stack_histories, unpack_history
-from shelftrace.operators.relational import spread_if_narrow
 from shelftrace.operators.time_range import year_to_date
 from shelftrace.operators.validation import HISTORIES, rejected, validate_responses
 from shelftrace.schemas import TABLES
@@ -22,6 +21,10 @@ log = logging.getLogger(__name__)
 REJECTS = "rejects"
 INGESTED_TABLES = (*HISTORIES, REJECTS)
 
+# Responses unpack to many times their stored size. Below this size they would be scanned by very
+# few tasks, so they are spread first. Anything larger is never shuffled.
+NARROW_SCAN_BYTES = 16 * 2**20
+
 _UNFINISHED = ""
 
 
@@ -30,6 +33,11 @@ def _progress_file(target: str, table: str) -> str:
     return f"{target}/_finished/{table}"
 
 
+def _completed_by(spark: SparkSession, target: str, table: str) -> str | None:
+    is_stored = storage.exists(spark, table_path(target, table))
+    return storage.read_text(spark, _progress_file(target, table)) if is_stored else None
+
+
 def run_ingest(
     spark: SparkSession,
     source: str,
@@ -44,16 +52,16 @@ def run_ingest(
     stored rows. Each completed table is recorded, and starting again with the same responses and
     arguments writes only those that are missing. Returns what this call wrote.
     """
-    landed = storage.describe_content(spark, table_path(source, "responses"))
+    landed = storage.content(spark, table_path(source, "responses"))
     run = f"{landed}; as of {as_of}; in {currency_symbol}"
-    missing = [
-        name for name in tables if storage.read_text(spark, _progress_file(target, name)) != run
-    ]
+    missing = [name for name in tables if _completed_by(spark, target, name) != run]
     log.info("%d of %d tables are still to be written", len(missing), len(tables))
 
+    responses = read_table(spark, source, "responses")
+    if landed.size < NARROW_SCAN_BYTES:
+        responses = responses.repartitionByRange("marketplace", "response_id")
     histories = [name for name in missing if name != REJECTS]
-    validated = validate_responses(spread_if_narrow(read_table(spark, source, "responses")))
-    validated = validated.select(*TABLES[REJECTS].names, *histories)
+    validated = validate_responses(responses).select(*TABLES[REJECTS].names, *histories)
     if len(missing) > 1:
         # Parsing is the costly part. It is done once; each table then reads only its own column.
         validated = storage.materialize(validated)

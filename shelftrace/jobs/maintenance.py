@@ -22,10 +22,13 @@ POINT = [*LISTING, "date"]
 def convert_and_cut(staged: DataFrame, as_of: datetime, target: str) -> DataFrame:
     """The staged rows of the year to date, with their text times as timestamps.
 
-    Rows whose time cannot be read go to the table ``invalid_dates`` of ``target``. An input
-    without a ``date`` column is returned as it is, and an empty one stays empty.
+    Rows whose time cannot be read go to the table ``invalid_dates`` of ``target``. An input that is
+    empty or has no ``date`` column is returned as it is.
     """
-    if "date" in staged.columns and staged.schema["date"].dataType == STRING:
+    if "date" not in staged.columns or staged.isEmpty():
+        log.warning("the staged rows have no dates to convert")
+        return staged
+    if staged.schema["date"].dataType == STRING:
         store(staged.where(parse_timestamp("date").isNull()), target, "invalid_dates")
     return year_to_date(staged, as_of)
 

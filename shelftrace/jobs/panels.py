@@ -12,6 +12,7 @@ from shelftrace.jobs.ingest import finished_table, run_ingest
 from shelftrace.operators import panels
 from shelftrace.operators.daily import SUB_LEVEL, TOP_LEVEL, daily_best_rank, daily_max_price
 from shelftrace.operators.grid import panel_frame
+from shelftrace.operators.relational import narrow_to
 from shelftrace.schemas import DATE, LISTING, TABLES, extended
 from shelftrace.session import concurrently
 from shelftrace.sinks.tables import CsvTable, Table, Written, known_table
@@ -91,6 +92,16 @@ def growing_price_panel(spark: SparkSession, target: str) -> Table:
     return Table(spark, path, schema, ("marketplace", "loaded_on"))
 
 
+def _prices_to_append(prices: DataFrame, listings: DataFrame) -> DataFrame:
+    """Of the days that are stored already, only newly ranked listings need their prices."""
+    (stored_until,) = listings.agg(F.min("stored_until")).first()
+    if stored_until is None:
+        return prices
+    is_recent = day_bucket("date") > stored_until
+    newcomers = listings.where(F.col("stored_until").isNull()).select(LISTING)
+    return prices.where(is_recent).unionByName(narrow_to(prices.where(~is_recent), newcomers))
+
+
 def extend_price_panel(
     table: Table, prices: DataFrame, category_ranks: DataFrame, day: date
 ) -> Written:
@@ -120,9 +131,8 @@ def extend_price_panel(
         F.col("last_price").alias("price"),
         "stored_until",
     )
-    new_days = unstored(
-        daily_max_price(prices).join(listings.select(*LISTING, "stored_until"), LISTING)
-    )
+    daily = daily_max_price(_prices_to_append(prices, listings))
+    new_days = unstored(daily.join(listings.select(*LISTING, "stored_until"), LISTING))
     frame = listings.select(*LISTING, F.coalesce("stored_until", "first_day").alias("first_day"))
     filled = panels.price_panel(frame, new_days.unionByName(last_rows), day)
     return table.append(unstored(filled).withColumn("loaded_on", F.lit(day)))
@@ -143,7 +153,7 @@ def restate_price_panel(
     cells = table.read().join(affected, LISTING, "left_semi")
 
     frame = cells.groupBy(LISTING).agg(F.min("date").alias("first_day"))
-    known_days = daily_max_price(prices).join(affected, LISTING, "left_semi")
+    known_days = daily_max_price(narrow_to(prices, affected)).join(affected, LISTING, "left_semi")
     all_days = daily_max_price(known_days.unionByName(late_days))
     restated = panels.price_panel(frame, all_days, last_day)
 

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from shelftrace.functions.money import round_price
 from shelftrace.functions.times import day_bucket, week_bucket
-from shelftrace.operators.relational import broadcast_if_small
 from shelftrace.schemas import LISTING
 
 # The two values of category_type.
 TOP_LEVEL = "Category"
 SUB_LEVEL = "Sub_category"
 
+MAX_LISTED_NAMES = 500
+
 
 def offered(prices: DataFrame) -> DataFrame:
     """The rows with a real price: no nulls, zeros or no-offer markers."""
@@ -58,9 +59,15 @@ def weekly_best_rank(ranks: DataFrame) -> DataFrame:
 
 def classify_category(rows: DataFrame, top_categories: DataFrame) -> DataFrame:
     """Add ``category_type``: top level for exactly the given, distinct names, else sub level."""
-    top = broadcast_if_small(top_categories.select("category", F.lit(TOP_LEVEL).alias("level")))
-    category_type = F.coalesce(top["level"], F.lit(SUB_LEVEL)).alias("category_type")
-    return rows.join(top, "category", "left").select(*rows.columns, category_type)
+    names = [name for (name,) in top_categories.select("category").take(MAX_LISTED_NAMES + 1)]
+    if len(names) <= MAX_LISTED_NAMES:
+        # Unlike a join, a list lets Spark move a filter on the type down to the scan.
+        marked, is_top = rows, F.col("category").isin(names)
+    else:
+        top = top_categories.select("category", F.lit(True).alias("is_top"))
+        marked, is_top = rows.join(top, "category", "left"), F.col("is_top")
+    category_type = F.when(is_top, TOP_LEVEL).otherwise(SUB_LEVEL)
+    return marked.select(*rows.columns, category_type.alias("category_type"))
 
 
 def of_category_type(rows: DataFrame, category_type: str) -> DataFrame:

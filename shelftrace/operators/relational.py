@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from shelftrace.functions.columns import ColumnOrName
 
 MAX_BROADCAST_ROWS = 10_000
+MAX_BROADCAST_KEYS = 200_000
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -35,10 +36,14 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
 
 
-def spread_if_narrow(rows: DataFrame) -> DataFrame:
-    """Rebalance a scan too small to occupy half of the cores. A large one is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.hint("rebalance") if 2 * rows.rdd.getNumPartitions() < cores else rows
+def narrow_to(rows: DataFrame, keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Drop the rows that match none of ``keys`` at the scan, if those are few enough to broadcast.
+
+    Otherwise all rows stay, so this only saves work ahead of a step that ignores the others anyway.
+    """
+    if keys.count() > max_keys:
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

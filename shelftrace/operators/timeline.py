@@ -18,7 +18,7 @@ from shelftrace.functions.columns import ColumnOrName, as_column
 from shelftrace.functions.times import month_bucket
 from shelftrace.operators.relational import broadcast_if_small, union_all
 
-MAX_SLICE_ROWS = 500_000
+MAX_SLICE_ROWS = 100_000
 
 _SLICE = "_slice"
 _SO_FAR = (Window.unboundedPreceding, 0)

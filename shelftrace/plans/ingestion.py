@@ -9,7 +9,7 @@ from shelftrace.operators.histories import unpack_all_slots
 from shelftrace.operators.validation import HISTORIES, rejected, validate_responses
 from shelftrace.plans import AS_OF
 from shelftrace.sinks.tables import store
-from shelftrace.sources.service import replay_client, with_recorded_answers
+from shelftrace.sources.service import FetchLimits, replay_client, with_recorded_answers
 from shelftrace.sources.tables import read_table, read_tables
 from shelftrace.storage import scratch_folder
 
@@ -25,7 +25,8 @@ def fetch_watchlist_products(
     """Rehearse a full fetch, with earlier responses standing in for the service."""
     responses = read_table(spark, data_dir, "responses")
     requests = with_recorded_answers(watchlist_requests(spark, data_dir), responses)
-    landed = fetch.run_fetch(requests, replay_client, target or scratch_folder(spark))
+    limits = FetchLimits(tasks=spark.sparkContext.defaultParallelism)
+    landed = fetch.run_fetch(requests, replay_client, target or scratch_folder(spark), limits)
     return landed.drop("response_id", "fetched_at")
 
 

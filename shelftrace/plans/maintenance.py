@@ -13,7 +13,7 @@ from shelftrace.operators.validation import COUPONS, HISTORIES
 from shelftrace.plans import AS_OF
 from shelftrace.plans.ingestion import watchlist_requests
 from shelftrace.plans.panels import panel_sources
-from shelftrace.schemas import LISTING
+from shelftrace.schemas import LISTING, TIMESTAMP
 from shelftrace.sinks.tables import known_table, store, table_like
 from shelftrace.sources.tables import read_table, read_tables
 from shelftrace.storage import scratch_folder
@@ -25,7 +25,9 @@ def convert_and_cut_staged_rows(
     """The staged points of the year to date with real times. Unreadable ones are set aside."""
     staged = read_table(spark, data_dir, "staged_prices")
     kept = maintenance.convert_and_cut(staged, as_of, target or scratch_folder(spark))
-    return kept.select("staged_id", *LISTING, "date", day_bucket("date").alias("day"), "price")
+    # An empty input comes back unconverted, but the result's schema must not depend on the data.
+    time = F.col("date").cast(TIMESTAMP)
+    return kept.select("staged_id", *LISTING, time, day_bucket(time).alias("day"), "price")
 
 
 def replace_history_unless_empty(
@@ -65,14 +67,13 @@ def pack_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_prices(read_table(spark, data_dir, "new_price_history"))
 
 
-def _numeric_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    names = [name for name in HISTORIES if name != COUPONS]
-    return stack_histories({name: read_table(spark, data_dir, name) for name in names})
+def _numeric_histories(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, data_dir, name) for name in HISTORIES if name != COUPONS}
 
 
 def union_histories(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store all prices and ranks in one table, with one flag for their different markers."""
-    observations = as_observations(_numeric_histories(spark, data_dir))
+    observations = as_observations(stack_histories(_numeric_histories(spark, data_dir)))
     folders = ["history", "marketplace"]
     return store(observations, target or scratch_folder(spark), "observations", folders)
 
@@ -81,7 +82,8 @@ def history_quality_profile(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
     """How much of each price and rank history is null, marked, repeated, clashing or misdated."""
-    return quality.profile(_numeric_histories(spark, data_dir), as_of)
+    histories = _numeric_histories(spark, data_dir)
+    return stack_histories({name: quality.profile(rows, as_of) for name, rows in histories.items()})
 
 
 def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

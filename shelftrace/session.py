@@ -20,6 +20,11 @@ SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Split a skewed join partition even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Documents and sparse days grow many times over in a task, so even small inputs are split.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "512k",
+    # The default of 100 generated classes does not last through one run of both stages.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

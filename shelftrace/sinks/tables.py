@@ -118,14 +118,18 @@ class Table:
         """
         with cached(changes):
             touched = self.folders_of(changes)
-            self.rewrite(touched, lambda stored: combine(stored, changes))
+            self.rewrite(touched, lambda stored: self._rebalanced(combine(stored, changes)))
         return touched
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Store ``changes`` in place of the rows with the same, non-null ``keys``."""
-        self.merge(
-            changes, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new)
-        )
+
+        def change(stored: DataFrame) -> DataFrame:
+            kept = stored.join(changes, list(keys), "left_anti")
+            return kept.unionByName(self._rebalanced(changes))
+
+        with cached(changes):
+            self.rewrite(self.folders_of(changes), change)
 
     def rewrite(self, where: Column, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the folders selected by ``where`` with rows computed from their own content.
@@ -167,6 +171,11 @@ class Table:
         periods = [_PERIODS[name].of("date").alias(name) for name in self._periods()]
         return rows.select("*", *periods)
 
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Gather rows into full-sized tasks, lest every task leave a small file in every folder."""
+        periods = self._periods()
+        return self._with_periods(rows).hint("rebalance", *periods).drop(*periods)
+
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(**self.options).mode(mode)
 

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,12 +30,20 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in file_system.globStatus(resolved) or []]
 
 
-def describe_content(spark: SparkSession, path: str) -> str:
-    """A short text that changes when files are added to ``path`` or replaced in it."""
+class Content(NamedTuple):
+    """Facts about a path that change when files are added to it or replaced in it."""
+
+    path: str
+    files: int
+    size: int
+    changed: int
+
+
+def content(spark: SparkSession, path: str) -> Content:
     file_system, resolved = _resolve(spark, path)
-    content = file_system.getContentSummary(resolved)
+    summary = file_system.getContentSummary(resolved)
     changed = file_system.getFileStatus(resolved).getModificationTime()
-    return f"{path}: {content.getFileCount()} files, {content.getLength()} bytes, changed {changed}"
+    return Content(path, summary.getFileCount(), summary.getLength(), changed)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -1,5 +1,6 @@
 """Jobs on the stream of landed responses."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,9 @@ from shelftrace.sinks.tables import Table, known_table, table_like
 from shelftrace.sources.tables import table_path
 from shelftrace.streaming.runner import StreamJob, append_to, maintain
 
+# A small batch is written by few tasks, so that it leaves few files.
+ROWS_PER_TASK = 500_000
+
 
 def ingest_histories(
     responses: DataFrame, target: str, as_of: datetime, every: str | None = None
@@ -33,12 +37,13 @@ def ingest_histories(
 
     def absorb(points: DataFrame, batch_id: int) -> None:
         def write(name: str) -> None:
-            own = points.where(F.col("history") == name)
+            tasks = math.ceil(counts[name] / ROWS_PER_TASK)
+            own = points.where(F.col("history") == name).coalesce(tasks)
             tables[name].replace_if_nonempty(own.withColumn("batch", F.lit(batch_id)))
 
         with cached(points):
-            if points.count():
-                concurrently(spark, write, HISTORIES)
+            counts = dict(points.groupBy("history").count().collect())
+            concurrently(spark, write, counts)
 
     def read() -> DataFrame:
         stored = {name: table.read() for name, table in tables.items()}

@@ -12,6 +12,7 @@ def spark(tmp_path_factory):
     """A session in a zone with daylight saving, on which no result may depend."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/Toronto",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -22,7 +23,7 @@ def spark(tmp_path_factory):
     os.environ["SPARK_SUBMIT_OPTS"] = (
         "-Duser.timezone=Europe/Rome -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     )
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -91,3 +91,10 @@ def test_the_http_client_sends_the_key_but_never_shows_it(monkeypatch):
     refusal = client({"domain_id": 2, "asin": "gone"}, 2.0)
     assert refusal == (404, "https://example.com/p?key=***&domain=2&asin=gone")
     assert "real" not in repr(client)
+
+
+def test_the_http_client_works_inside_a_task(spark, tmp_path):
+    (tmp_path / "product?key=k&domain=6&asin=A").write_text("{}")
+    client = HttpClient((tmp_path / "product").as_uri(), "k")
+    answers = fetch_products(work_list(spark, "AB"), client, FetchLimits(tasks=1))
+    assert_same_rows(answers.select("asin", "body"), [("A", "{}"), ("B", None)])

@@ -4,13 +4,15 @@ import re
 
 import pytest
 
+from shelftrace.operators import daily
 from shelftrace.operators.histories import unpack_history
-from shelftrace.operators.relational import broadcast_if_small, spread_if_narrow
+from shelftrace.operators.relational import broadcast_if_small, narrow_to
 from shelftrace.operators.time_range import year_to_date
 from shelftrace.operators.validation import HISTORIES, validate_responses
 from shelftrace.plans import AS_OF, panels, prices, ranks, steps
 from shelftrace.session import default_settings
 from shelftrace.sources.tables import read_table
+from tests.support import assert_same_rows
 
 
 @pytest.fixture(autouse=True)
@@ -51,6 +53,19 @@ def test_the_year_cut_reaches_the_scan(spark, small_data):
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(date", text)
 
 
+def test_other_categories_are_dropped_before_a_panel_shuffles(spark, small_data):
+    text = plan(daily.of_category_type(panels.daily_best_rank(spark, small_data), daily.TOP_LEVEL))
+    assert text.index("Exchange") < text.index("Filter")
+
+
+def test_a_long_list_of_top_categories_is_joined_instead(spark, awkward_data, monkeypatch):
+    listed = steps.category_types(spark, awkward_data)
+    monkeypatch.setattr(daily, "MAX_LISTED_NAMES", 1)
+    joined = steps.category_types(spark, awkward_data)
+    assert "Join" in plan(joined) and "Join" not in plan(listed)
+    assert_same_rows(joined, listed)
+
+
 def test_leaders_are_cut_before_the_shuffle(spark, small_data):
     text = plan(ranks.category_daily_leaders(spark, small_data))
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", text)
@@ -77,7 +92,7 @@ def test_only_lookups_of_a_checked_size_are_broadcast(spark):
     assert joined(5).count() == joined(4).count() == 5
 
 
-def test_only_narrow_scans_are_spread(spark):
-    wide, narrow = spark.range(0, 9, 1, 9), spark.range(0, 9, 1, 1)
-    assert spread_if_narrow(wide) is wide
-    assert spread_if_narrow(narrow) is not narrow
+def test_rows_are_narrowed_only_by_few_keys(spark):
+    rows, keys = spark.range(100), spark.range(5)
+    assert narrow_to(rows, keys, max_keys=5).count() == 5
+    assert narrow_to(rows, keys, max_keys=4) is rows

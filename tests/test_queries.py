@@ -1,6 +1,8 @@
 """Every named query that SQL can state must return exactly what that SQL returns."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
 
 import pytest
 
@@ -23,17 +25,35 @@ def test_only_estimates_lack_sql():
     assert {QUERIES[name].__module__ for name in lacking} == {estimates.__name__}
 
 
+@pytest.fixture(scope="module")
+def started(spark, request):
+    """The results for all selected tests. Tiny queries mostly wait, so several run at a time."""
+
+    def run(name: str, data_dir: str):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    tests = request.session.items
+    selected = [test.callspec.params for test in tests if "started" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, data): pool.submit(run, name, request.getfixturevalue(data))
+        for name, data in map(itemgetter("name", "data"), selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    actual, expected = QUERIES[name](spark, data_dir).toArrow(), run_sql(data_dir, statement(name))
+def test_query_matches_its_sql(started, request, name, data):
+    expected = run_sql(request.getfixturevalue(data), statement(name))
+    actual = started[name, data].result()
     assert expected.num_rows > 0
     assert actual.schema.names == expected.schema.names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same_rows(actual, expected)
 
 
+@pytest.mark.parametrize("data", ["empty_data"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, empty_data, name):
-    assert QUERIES[name](spark, empty_data).collect() == []
+def test_empty_tables_give_an_empty_result(started, name, data):
+    assert started[name, data].result().num_rows == 0

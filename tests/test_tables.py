@@ -89,8 +89,8 @@ def test_unreadable_dates_are_set_aside(spark, target, staged):
     assert maintenance.convert_and_cut(staged, AS_OF, target).count() == 2
     set_aside = spark.read.parquet(f"{target}/invalid_dates.parquet")
     assert_same_rows(set_aside.select("staged_id", "date"), [(3, "yesterday")])
-    undated = staged.drop("date")
-    assert maintenance.convert_and_cut(undated, AS_OF, target) is undated
+    for passed_through in (staged.drop("date"), staged.limit(0)):
+        assert maintenance.convert_and_cut(passed_through, AS_OF, target) is passed_through
 
 
 def test_compaction_publishes_only_if_the_copies_add_up(spark, target, monkeypatch):
