@@ -192,8 +192,8 @@ def latest_snapshot(
     """Each listing's prices and rank as of a time; null where the latest one is a marker."""
     offers = _side_by_side(new_price=new, sales_price=sales, deal_price=deals)
 
-    def current(name: str, preference: Column) -> Column:
-        value = F.max_by(name, F.when(F.col(name).isNotNull(), F.struct("date", preference)))
+    def current(name: str, priority: Column) -> Column:
+        value = F.max_by(name, F.when(F.col(name).isNotNull(), F.struct("date", priority)))
         return F.when(value >= 0, value)
 
     prices = ["new_price", "sales_price", "deal_price"]

@@ -15,7 +15,7 @@ from shelftrace.session import build_session
 from shelftrace.sinks.tables import known_table
 from shelftrace.sources.database import Database
 from shelftrace.sources.service import FetchLimits, HttpClient
-from shelftrace.sources.tables import read_table
+from shelftrace.sources.tables import read_top_categories
 
 # Secrets come from the environment, where process lists and shell histories do not show them.
 ACCESS_KEY_VARIABLE = "SHELFTRACE_ACCESS_KEY"
@@ -43,20 +43,21 @@ def _fetch(args: argparse.Namespace) -> None:
 
 def _ingest(args: argparse.Namespace) -> None:
     """Decode the responses of SOURCE into the six histories of TARGET."""
-    spark = build_session(args.master)
-    ingest.run_ingest(spark, args.source, args.target, args.as_of, currency_symbol=args.currency)
+    options = {"currency_symbol": args.currency, "fetched_since": args.fetched_since}
+    ingest.run_ingest(build_session(args.master), args.source, args.target, args.as_of, **options)
 
 
 def _panels(args: argparse.Namespace) -> None:
     """Build the three daily panels of TARGET, and their CSV copies, from histories in SOURCE."""
     spark = build_session(args.master)
-    top = read_table(spark, args.top_categories_in or args.source, "top_categories")
+    top = read_top_categories(spark, args.top_categories_in or args.source)
     panels.run_panels(spark, args.source, args.target, args.as_of, top, args.marketplaces)
 
 
 def _run(args: argparse.Namespace) -> None:
     """Ingest the responses of SOURCE and build the panels, all in TARGET."""
-    panels.run_both_stages(build_session(args.master), args.source, args.target, args.as_of)
+    spark = build_session(args.master)
+    panels.run_both_stages(spark, args.source, args.target, args.as_of, args.fetched_since)
 
 
 def _database(args: argparse.Namespace) -> Database:
@@ -130,6 +131,8 @@ def _parser() -> argparse.ArgumentParser:
     filling.add_argument("--marketplaces", nargs="+", help="default: all")
 
     running = command(_run, "source", "target")
+    for reader in (ingesting, running):
+        reader.add_argument("--fetched-since", type=_utc_time, help="ignore older responses")
 
     for exchange in (command(_export, "folder"), command(_import, "folder")):
         tables = [*HISTORIES, *panels.PANELS]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrace import storage
+from shelftrace.functions.times import timestamp
 from shelftrace.operators.histories import STACKED_COLUMNS, stack_histories, unpack_history
 from shelftrace.operators.time_range import year_to_date
 from shelftrace.operators.validation import HISTORIES, rejected, validate_responses
@@ -45,19 +46,25 @@ def run_ingest(
     as_of: datetime,
     tables: Sequence[str] = INGESTED_TABLES,
     currency_symbol: str = "$",
+    fetched_since: datetime | None = None,
 ) -> dict[str, Written]:
     """Decode the responses in ``source`` into ``tables`` of ``target``.
 
     Histories are replaced marketplace by marketplace; one for which nothing was decoded keeps its
     stored rows. Each completed table is recorded, and starting again with the same responses and
     arguments writes only those that are missing. Returns what this call wrote.
+
+    Every fetch repeats a product's past, and every response counts. If ``source`` holds several
+    fetch runs, ``fetched_since`` selects the last.
     """
     landed = storage.content(spark, table_path(source, "responses"))
-    run = f"{landed}; as of {as_of}; in {currency_symbol}"
+    run = f"{landed}; since {fetched_since}; as of {as_of}; in {currency_symbol}"
     missing = [name for name in tables if _completed_by(spark, target, name) != run]
     log.info("%d of %d tables are still to be written", len(missing), len(tables))
 
     responses = read_table(spark, source, "responses")
+    if fetched_since:
+        responses = responses.where(F.col("fetched_at") >= timestamp(fetched_since))
     if landed.size < NARROW_SCAN_BYTES:
         responses = responses.repartitionByRange("marketplace", "response_id")
     histories = [name for name in missing if name != REJECTS]
@@ -74,6 +81,8 @@ def run_ingest(
         else:
             history = unpack_history(validated, name, currency_symbol)
             written = table.replace_if_nonempty(year_to_date(history, as_of))
+            if written.skipped:
+                log.warning("%s keeps its old rows for %s", name, written.skipped)
         storage.write_text(spark, _progress_file(target, name), run)
         return written
 

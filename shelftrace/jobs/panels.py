@@ -11,12 +11,13 @@ from shelftrace.functions.times import day_bucket
 from shelftrace.jobs.ingest import finished_table, run_ingest
 from shelftrace.operators import panels
 from shelftrace.operators.daily import SUB_LEVEL, TOP_LEVEL, daily_best_rank, daily_max_price
+from shelftrace.operators.gapfill import fill_frame
 from shelftrace.operators.grid import panel_frame
-from shelftrace.operators.relational import narrow_to
+from shelftrace.operators.relational import narrow_to, union_all
 from shelftrace.schemas import DATE, LISTING, TABLES, extended
 from shelftrace.session import concurrently
 from shelftrace.sinks.tables import CsvTable, Table, Written, known_table
-from shelftrace.sources.tables import read_table, table_path
+from shelftrace.sources.tables import read_top_categories, table_path
 from shelftrace.storage import materialize
 
 PANELS = ("price_panel", "category_panel", "sub_category_panel")
@@ -38,13 +39,13 @@ def run_panels(
     """Rebuild the three panels of ``target`` and their CSV copies, and print their first rows.
 
     All marketplaces are replaced, or only ``marketplaces``; one without ranked listings ends up
-    empty. ``top_categories`` defaults to the table of that name in ``source``. Any failed write
-    fails the run, and running it again is always safe.
+    empty. ``top_categories`` defaults to those of ``source``. Any failed write fails the run, and
+    running it again is always safe.
     """
     prices = finished_table(spark, source, "new_price_history")
     ranks = finished_table(spark, source, "category_rank_history")
     if top_categories is None:
-        top_categories = read_table(spark, source, "top_categories")
+        top_categories = read_top_categories(spark, source)
     if marketplaces is not None:
         chosen = F.col("marketplace").isin(list(marketplaces))
         prices, ranks = prices.where(chosen), ranks.where(chosen)
@@ -61,27 +62,33 @@ def run_panels(
     }
     leading = panels.leading_listings(frame)
 
-    def publish(output: str) -> Written:
-        name = output.removesuffix(".csv")
-        if name != output:
-            return csv_export(spark, target, name).replace(build[name](ordered=True), marketplaces)
+    def write_table(name: str) -> Written:
         table = known_table(spark, target, name)
         written = table.replace(build[name](), marketplaces)
         panels.panel_head(table.read().join(leading, LISTING, "left_semi")).show(truncate=40)
         return written
 
-    return concurrently(spark, publish, [*PANELS, *(f"{name}.csv" for name in PANELS)])
+    def write_csv(name: str) -> Written:
+        return csv_export(spark, target, name).replace(build[name](ordered=True), marketplaces)
+
+    writes = {name: partial(write_table, name) for name in PANELS}
+    writes |= {f"{name}.csv": partial(write_csv, name) for name in PANELS}
+    return concurrently(spark, lambda output: writes[output](), writes)
 
 
 def run_both_stages(
-    spark: SparkSession, source: str, target: str, as_of: datetime
+    spark: SparkSession,
+    source: str,
+    target: str,
+    as_of: datetime,
+    fetched_since: datetime | None = None,
 ) -> dict[str, Written]:
     """Ingest the responses of ``source`` and build the panels from the histories just stored.
 
     After a stop, histories that were already completed are not ingested again.
     """
-    ingested = run_ingest(spark, source, target, as_of)
-    top_categories = read_table(spark, source, "top_categories")
+    ingested = run_ingest(spark, source, target, as_of, fetched_since=fetched_since)
+    top_categories = read_top_categories(spark, source)
     return ingested | run_panels(spark, target, target, as_of, top_categories)
 
 
@@ -150,18 +157,22 @@ def restate_price_panel(
     table.recover()
     late_days = materialize(daily_max_price(late_prices))
     affected = late_days.select(LISTING).distinct()
-    cells = table.read().join(affected, LISTING, "left_semi")
+    known_days = daily_max_price(narrow_to(prices, affected)).withColumn("known", F.col("price"))
+    daily = (
+        union_all([known_days, late_days])
+        .groupBy(*LISTING, "date")
+        .agg(F.max("known").alias("known"), F.max("price").alias("new_price"))
+    )
+    frame = table.read().groupBy(LISTING).agg(F.min("date").alias("first_day"))
+    filled = fill_frame(frame.join(affected, LISTING), daily, last_day)
 
-    frame = cells.groupBy(LISTING).agg(F.min("date").alias("first_day"))
-    known_days = daily_max_price(narrow_to(prices, affected)).join(affected, LISTING, "left_semi")
-    all_days = daily_max_price(known_days.unionByName(late_days))
-    restated = panels.price_panel(frame, all_days, last_day)
+    def differing(rows: DataFrame, price: str) -> DataFrame:
+        return materialize(rows.where(~F.col(price).eqNullSafe(F.col("new_price"))))
 
+    # The few cells that the late prices change are found before the stored panel is joined.
     cell = ["marketplace", "date", "asin"]
-    corrections = materialize(
-        cells.withColumnRenamed("price", "old_price")
-        .join(restated.withColumnRenamed("price", "new_price"), cell)
-        .where(~F.col("old_price").eqNullSafe(F.col("new_price")))
-    )
+    changed = differing(filled, "known").drop("known")
+    stored = table.read().withColumnRenamed("price", "old_price")
+    corrections = differing(stored.join(changed, cell), "old_price")
     table.upsert(corrections.select(*cell, F.col("new_price").alias("price")), cell)
     return corrections

@@ -19,7 +19,7 @@ from shelftrace.operators.relational import union_all
 from shelftrace.schemas import LISTING
 from shelftrace.storage import materialize
 
-DAYS_BEFORE = 7
+DAYS_BEFORE = 14
 DAYS_AFTER = 3
 
 # What controls have in common with a promoted listing, besides the day; closest match first.
@@ -48,7 +48,7 @@ def promotions(deal_prices: DataFrame, coupons: DataFrame) -> DataFrame:
 
 
 def _broadest_category(category_ranks: DataFrame) -> DataFrame:
-    """The category in which a listing has most rivals, judged by its mean rank."""
+    """The category in which a listing has most rivals, going by its mean rank."""
     return (
         ranked(category_ranks)
         .dropna(subset="category")
@@ -62,7 +62,10 @@ def _broadest_category(category_ranks: DataFrame) -> DataFrame:
 def _rank_changes(
     runs: DataFrame, ranks: DataFrame, prices: DataFrame, last_day: date
 ) -> DataFrame:
-    """For each listing and day, the mean log rank ``before`` it and ``after`` its beginning."""
+    """For each listing and day, the mean log rank ``before`` it and ``after`` its beginning.
+
+    The days of earlier promotions do not count towards the rank before.
+    """
     promoted_days = spread_days(
         runs.select(
             *LISTING,
@@ -85,15 +88,16 @@ def _rank_changes(
 
     days = Window.partitionBy(LISTING).orderBy("date")
     observed = F.col("age_days") == 0
-    level = F.avg(F.when(observed, F.col("level")))
-    promoted = F.count_if(observed & F.col("promoted"))
+    level, promoted = F.when(observed, F.col("level")), observed & F.col("promoted").isNotNull()
+    before, after = days.rowsBetween(-DAYS_BEFORE, -1), days.rowsBetween(0, DAYS_AFTER - 1)
+    throughout = days.rowsBetween(-DAYS_BEFORE, DAYS_AFTER - 1)
     return dense.select(
         *LISTING,
         "date",
         F.lag("price_band").over(days).alias("price_band"),
-        level.over(days.rowsBetween(-DAYS_BEFORE, -1)).alias("before"),
-        level.over(days.rowsBetween(0, DAYS_AFTER - 1)).alias("after"),
-        (promoted.over(days.rowsBetween(-DAYS_BEFORE, DAYS_AFTER - 1)) == 0).alias("is_control"),
+        F.avg(F.when(~promoted, level)).over(before).alias("before"),
+        F.avg(level).over(after).alias("after"),
+        (F.count_if(promoted).over(throughout) == 0).alias("is_control"),
     ).dropna(subset=["before", "after"])
 
 

@@ -107,7 +107,7 @@ def as_observations(stacked: DataFrame) -> DataFrame:
 def unpack_all_slots(responses: DataFrame) -> DataFrame:
     """Every point of every series slot in each listing's newest document, with unscaled values.
 
-    Slots are judged one by one here: a broken slot does not cost the others.
+    Slots are checked one by one here: a broken slot does not cost the others.
     """
     documents = readable_products(responses).select(*LISTING, *FETCH_ORDER, "product.csv")
     fault = series_fault_sql("series", stride=2, null_values_allowed=True)

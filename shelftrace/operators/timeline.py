@@ -199,5 +199,6 @@ def as_of_join(
 
     quiet = sliced.join(crowded, group, "left_anti").select(rows.columns)
     busy = sliced.join(crowded, group, "left_semi").select(rows.columns)
-    lookup = attach_latest(busy.select(*keys, "date").distinct(), points, keys)
+    their_points = points.join(crowded, list(keys), "left_semi")
+    lookup = attach_latest(busy.select(*keys, "date").distinct(), their_points, keys)
     return attach_latest(quiet, points, keys).unionByName(busy.join(lookup, [*keys, "date"]))

@@ -112,10 +112,10 @@ ASOF LEFT JOIN {_DEAL_PRICES} d USING (marketplace, asin, date)
 """
 
 
-def _current(table: str, value: str, preference: str) -> str:
+def _current(table: str, value: str, direction: str) -> str:
     return f"""(
         SELECT marketplace, asin, max(date) AS seen,
-            first({value} ORDER BY date DESC, {value} {preference})
+            first({value} ORDER BY date DESC, {value} {direction})
                 FILTER ({value} IS NOT NULL) AS v
         FROM {table} WHERE date <= {NOW} GROUP BY ALL
     )"""

@@ -189,9 +189,8 @@ class Table:
         writer = self._writer(observed, mode).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.folders).save(self.path)
         seen = observation.get
-        written = Written(seen["rows"], sorted(before.keys() - seen.get("folders", [])))
-        log.info("wrote %d rows to %s; no rows for %s", written.rows, self.path, written.skipped)
-        return written
+        log.info("wrote %d rows to %s", seen["rows"], self.path)
+        return Written(seen["rows"], sorted(before.keys() - seen.get("folders", [])))
 
 
 class CsvTable(Table):

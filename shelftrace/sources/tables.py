@@ -3,11 +3,23 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelftrace import storage
 from shelftrace.schemas import TABLES
 
+# The category names that count as top level, in every marketplace, unless a folder lists its own.
+DEFAULT_TOP_CATEGORIES = [
+    "Automotive",
+    "Patio, Lawn & Garden",
+    "Baby Products",
+    "Tools & Home Improvement",
+    "Sports & Outdoors",
+    "Home & Kitchen",
+    "Office Products",
+]
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder keeps a table, be it one file or a directory of files."""
@@ -30,6 +42,13 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
+def read_top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's table ``top_categories``, or the default names if it has none."""
+    if storage.exists(spark, table_path(folder, "top_categories")):
+        return read_table(spark, folder, "top_categories")
+    return spark.range(1).select(F.explode(F.lit(DEFAULT_TOP_CATEGORIES)).alias("category"))
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

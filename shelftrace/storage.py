@@ -36,13 +36,15 @@ class Content(NamedTuple):
     path: str
     files: int
     size: int
-    changed: int
+    changed: int | None
 
 
 def content(spark: SparkSession, path: str) -> Content:
     file_system, resolved = _resolve(spark, path)
     summary = file_system.getContentSummary(resolved)
-    changed = file_system.getFileStatus(resolved).getModificationTime()
+    status = file_system.getFileStatus(resolved)
+    # Object stores make up a new time for a folder whenever they are asked.
+    changed = status.getModificationTime() if status.isFile() else None
     return Content(path, summary.getFileCount(), summary.getLength(), changed)
 
 

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftrace import storage
-from shelftrace.functions.times import day_bucket, month_bucket, week_bucket
+from shelftrace.functions.times import day_bucket, encode_minutes, month_bucket, week_bucket
 from shelftrace.operators.daily import classify_category, daily_max_price, offered, ranked
 from shelftrace.operators.gapfill import carry_daily
 from shelftrace.operators.relational import union_all
@@ -180,26 +180,32 @@ def ranks_after_deals(
 ) -> StreamJob:
     """Append each pair of a deal price and a rank seen ``within`` its start, whichever came first.
 
-    A deal is filed under every day that it reaches into. Joining on the day spreads a busy listing
-    over the state stores and keeps each lookup to one day's rows.
+    Time is cut into slots a quarter as long as ``within``, and a deal is filed under each slot that
+    it reaches. Joining on the slot spreads a busy listing over the state stores, and most rows that
+    a lookup finds are then real matches.
     """
-    deal_end = F.col("deal_date") + F.lit(within)
+    slot_minutes = max(1, within // timedelta(minutes=4))
+
+    def slot(time: Column) -> Column:
+        return F.floor(encode_minutes(time) / slot_minutes)
+
+    deal_start, deal_end = F.col("deal_date"), F.col("deal_date") + F.lit(within)
     deals = (
         offered(deal_prices)
         .dropDuplicates()
         .withColumnsRenamed({"date": "deal_date", "price": "deal_price"})
-        .withColumn("day", F.explode(F.sequence(day_bucket("deal_date"), day_bucket(deal_end))))
+        .withColumn("slot", F.explode(F.sequence(slot(deal_start), slot(deal_end))))
     )
     observations = (
         ranked(ranks)
         .dropDuplicates()
         .withColumnRenamed("date", "rank_date")
-        .withColumn("day", day_bucket("rank_date"))
+        .withColumn("slot", slot(F.col("rank_date")))
     )
     pairs = (
-        deals.join(observations, [*LISTING, "day"])
-        .where(F.col("rank_date").between(F.col("deal_date"), deal_end))
-        .drop("day")
+        deals.join(observations, [*LISTING, "slot"])
+        .where(F.col("rank_date").between(deal_start, deal_end))
+        .drop("slot")
     )
     table = table_like(pairs, target, "ranks_after_deals")
     return StreamJob([append_to(pairs, table, every)], table.read)

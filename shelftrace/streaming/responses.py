@@ -26,7 +26,8 @@ def ingest_histories(
     """Append the year's points that have not been seen before to the six histories.
 
     Every fetch repeats a product's whole past, so most points are known already. Each batch writes
-    folders of its own, which a repeated batch replaces. Faulty responses go to ``rejects``.
+    folders of its own, which a repeated batch replaces. Faulty responses go to ``rejects``. Points
+    after ``as_of`` are left out, so give a job that keeps running the end of the year.
     """
     spark = responses.sparkSession
     folders = ["marketplace", "batch"]

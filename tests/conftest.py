@@ -9,7 +9,10 @@ from tests.support import INPUT_TABLES, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, on which no result may depend."""
+    """A session in a zone with daylight saving, on which no result may depend.
+
+    As on a cluster, a task that fails is run again.
+    """
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
@@ -23,7 +26,7 @@ def spark(tmp_path_factory):
     os.environ["SPARK_SUBMIT_OPTS"] = (
         "-Duser.timezone=Europe/Rome -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     )
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -1,6 +1,7 @@
 """Every named query that SQL can state must return exactly what that SQL returns."""
 
 import importlib
+import re
 from concurrent.futures import ThreadPoolExecutor
 from operator import itemgetter
 
@@ -12,6 +13,8 @@ from tests.support import assert_same_rows, run_sql
 
 QUERIES = named_queries()
 
+UNSCALABLE_STEP = re.compile("CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython")
+
 
 def statement(name: str) -> str | None:
     return getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
@@ -30,7 +33,9 @@ def started(spark, request):
     """The results for all selected tests. Tiny queries mostly wait, so several run at a time."""
 
     def run(name: str, data_dir: str):
-        return QUERIES[name](spark, data_dir).toArrow()
+        result = QUERIES[name](spark, data_dir)
+        assert not UNSCALABLE_STEP.search(result._jdf.queryExecution().executedPlan().toString())
+        return result.toArrow()
 
     tests = request.session.items
     selected = [test.callspec.params for test in tests if "started" in test.fixturenames]

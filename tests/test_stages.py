@@ -14,7 +14,7 @@ from shelftrace.plans.panels_sql import EXTEND_PRICE_PANEL
 from shelftrace.schemas import TABLES
 from shelftrace.session import default_settings
 from shelftrace.sinks.tables import Table, known_table
-from shelftrace.sources.tables import read_table
+from shelftrace.sources.tables import read_table, read_top_categories
 from tests import example
 from tests.support import assert_same_rows, at, data_files, day, frame, run_sql, write_tables
 
@@ -130,6 +130,20 @@ def test_a_marketplace_whose_fetch_failed_keeps_its_history(spark, tmp_path, tar
     assert_same_rows(rejects, [("IT", "A", "fetch")])
 
 
+def test_earlier_fetch_runs_can_be_left_out(spark, tmp_path, target):
+    earlier = [(*response[:-1], at("01-04")) for response in example.responses(first_id=10)]
+    landing = source(tmp_path / "landing", earlier + example.responses())
+    for since, rows in ((None, 4), (example.AS_OF, 2)):
+        options = {"tables": ["sales_rank"], "fetched_since": since}
+        report = ingest.run_ingest(spark, landing, target, example.AS_OF, **options)
+        assert report["sales_rank"].rows == rows
+
+
+def test_the_default_top_categories_apply_without_a_table(spark, small_data, target):
+    listed = read_table(spark, small_data, "top_categories")
+    assert_same_rows(read_top_categories(spark, target), listed)
+
+
 def test_panels_are_replaced_even_by_empty_ones_but_only_within_scope(spark, tmp_path, target):
     def run(ranked_in, **scope):
         ranks = [(marketplace, "A", HOME, at("01-05"), 1) for marketplace in ranked_in]

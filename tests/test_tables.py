@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from shelftrace import storage
@@ -44,6 +45,18 @@ def test_a_write_whose_task_fails_leaves_the_table_as_it_was(spark, target):
     assert_same_rows(table.read(), STORED)
 
 
+def test_tasks_that_die_midway_and_run_again_double_nothing(spark, target):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is gone")
+
+    rows = frame(spark, "new_price_history", STORED).repartition(2)
+    table = price_table(spark, target, "marketplace")
+    assert table.replace(rows.mapInArrow(die_once, rows.schema)) == (len(STORED), [])
+    assert_same_rows(table.read(), STORED)
+
+
 def test_a_load_leaves_the_files_of_marketplaces_without_rows_alone(spark, target, staged):
     table = price_table(spark, target, "marketplace")
     italy = data_files(f"{table.path}/marketplace=IT")
