@@ -2,7 +2,8 @@
 
 Values are carried on the sparse rows, and only then is each row repeated for the days until the
 next one. The dense result, usually many times larger, is therefore never joined or
-shuffled. All inputs have a ``date`` column of days.
+shuffled. All inputs have a ``date`` column of days, so a window holds no more than a listing's
+days times its categories, however often it was observed.
 """
 
 from collections.abc import Sequence

@@ -110,28 +110,38 @@ class Table:
         return written
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> Column:
-        """Rewrite just the folders that ``changes`` fall into, as ``combine(stored, changes)``.
+        """Replace the rows that share their ``keys`` with a change by ``combine(rows, changes)``.
 
-        Returns the condition that selects these folders in :meth:`read`.
+        Keys must not be null. Only the folders that ``changes`` fall into are rewritten, and their
+        other rows are just copied. Returns a condition that selects these folders in :meth:`read`.
         """
+
+        def change(stored: DataFrame) -> DataFrame:
+            combined = combine(stored.join(changes, list(keys), "left_semi"), changes)
+            kept = stored.join(changes, list(keys), "left_anti")
+            return kept.unionByName(self._rebalanced(combined))
+
         with cached(changes):
             touched = self.folders_of(changes)
-            self.rewrite(touched, lambda stored: self._rebalanced(combine(stored, changes)))
+            self._rewrite(touched, change)
         return touched
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Store ``changes`` in place of the rows with the same, non-null ``keys``."""
+        """A :meth:`merge` in which the changes always win."""
+        self.merge(changes, keys, lambda _, new: new)
 
-        def change(stored: DataFrame) -> DataFrame:
-            kept = stored.join(changes, list(keys), "left_anti")
-            return kept.unionByName(self._rebalanced(changes))
-
-        with cached(changes):
-            self.rewrite(self.folders_of(changes), change)
+    def recover(self) -> None:
+        """Complete a :meth:`merge` whose new content is saved but not yet fully in place."""
+        if storage.read_text(self.spark, self._state) == _PUBLISHING:
+            self._write(self.spark.read.schema(self.schema).parquet(self._pending), "overwrite")
+            storage.write_text(self.spark, self._state, _PUBLISHED)
 
-    def rewrite(self, where: Column, change: Callable[[DataFrame], DataFrame]) -> None:
+    def _rewrite(self, where: Column, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the folders selected by ``where`` with rows computed from their own content.
 
         Swapping folders is not atomic, and the old rows cannot be had again afterwards. The new
@@ -147,12 +157,6 @@ class Table:
         storage.write_text(self.spark, self._state, _PUBLISHING)
         self.recover()
 
-    def recover(self) -> None:
-        """Complete a :meth:`rewrite` whose new content is saved but not yet fully in place."""
-        if storage.read_text(self.spark, self._state) == _PUBLISHING:
-            self._write(self.spark.read.schema(self.schema).parquet(self._pending), "overwrite")
-            storage.write_text(self.spark, self._state, _PUBLISHED)
-
     @property
     def _pending(self) -> str:
         return f"{self.path}.rewrite/rows"

@@ -71,7 +71,7 @@ def daily_best_ranks(
     def absorb(batch: DataFrame, batch_id: int) -> None:
         observations = batch.withColumnsRenamed({"date": "last_seen", "rank": "best_rank"})
         daily = observations.withColumn("date", day_bucket("last_seen"))
-        table.merge(best(classify_category(daily, top_categories)), best)
+        table.merge(best(classify_category(daily, top_categories)), [*LISTING, "date"], best)
 
     return StreamJob([maintain(category_ranks, table.path, absorb, every)], table.read)
 
@@ -90,10 +90,11 @@ def price_panel(
     panel = Table(spark, path, extended(schema, observed=BOOLEAN), ["month"])
     end_file = f"{path}.last_day"
 
+    def highest(*parts: DataFrame) -> DataFrame:
+        return daily_max_price(union_all(parts))
+
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        touched = observed.merge(
-            daily_max_price(batch), lambda *parts: daily_max_price(union_all(parts))
-        )
+        touched = observed.merge(highest(batch), [*LISTING, "date"], highest)
         (earliest,) = observed.read(touched).agg(F.min("date")).first()
         end = last_day or datetime.now(timezone.utc).date()
         stored_end = storage.read_text(spark, end_file)
@@ -154,7 +155,7 @@ def repricing_bursts(
         )
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        touched = points.merge(per_time(batch), per_time)
+        touched = points.merge(per_time(batch), [*LISTING, "date"], per_time)
         time = F.col("date")
         singles = points.read(touched).withColumns(
             {"week": week_bucket(time), "first_date": time, "last_date": time, "points": F.lit(1)}

@@ -55,7 +55,7 @@ def latest_prices(staged: DataFrame, target: str, every: str | None = None) -> S
         return latest_per_key(union_all(deliveries), LISTING, ["date", *ARRIVAL_ORDER])
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        table.merge(newest(batch), newest)
+        table.merge(newest(batch), LISTING, newest)
 
     query = maintain(usable, table.path, absorb, every)
     return StreamJob([query], lambda: table.read().select(*LISTING, "date", "price", "staged_id"))
@@ -101,12 +101,16 @@ def price_drop_alerts(
     ]
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        with cached(accepted_points(last_accepted[batch_id % 2].read(), batch)) as accepted:
+        before, after = last_accepted[batch_id % 2].read(), last_accepted[(batch_id + 1) % 2]
+        listings = batch.select(LISTING).distinct()
+        accepted = accepted_points(before.join(listings, LISTING, "left_semi"), batch)
+        with cached(accepted):
             steps = timeline.scan(accepted, LISTING, {"previous_price": timeline.previous("price")})
             limit = price_to_cents("previous_price") * (100 - drop_percent)
             drops = steps.where(price_to_cents("price") * 100 <= limit)
             alerts.replace_if_nonempty(drops.withColumn("batch", F.lit(batch_id)))
-            last_accepted[(batch_id + 1) % 2].replace(latest_per_key(accepted, LISTING, ["date"]))
+            untouched = before.join(listings, LISTING, "left_anti")
+            after.replace(union_all([untouched, latest_per_key(accepted, LISTING, ["date"])]))
 
     usable, _ = split_staged(staged)
     query = maintain(offered(usable), alerts.path, absorb, every)
