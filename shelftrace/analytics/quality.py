@@ -1,12 +1,12 @@
 """Checks of the stored histories: against themselves, the watchlist and newer fetches."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrace.functions.money import price_to_cents
-from shelftrace.functions.times import timestamp, year_start
+from shelftrace.functions.times import day_bucket, timestamp, year_start
 from shelftrace.operators.documents import FETCH_ORDER, newest_per_listing, split_by_status
 from shelftrace.operators.histories import packed_series, unpack_points
 from shelftrace.operators.relational import union_all
@@ -71,6 +71,34 @@ def watchlist_coverage(
     return listings.withColumn("status", status)
 
 
+def stale_listings(
+    prices: DataFrame, category_ranks: DataFrame, last_day: date, max_idle_days: int = 14
+) -> DataFrame:
+    """The panel listings whose last price and rank are both over ``max_idle_days`` days old.
+
+    Panels carry values without limit, so these listings look alive in them. ``idle_days`` is null
+    for one that never had a value by ``last_day``.
+    """
+    day = day_bucket("date")
+
+    def last_day_with(value: str) -> Column:
+        return F.max(F.when(F.col(value).isNotNull() & (day <= last_day), day))
+
+    last_price, last_rank = last_day_with("price"), last_day_with("rank")
+    listings = (
+        union_all([prices, category_ranks.withColumn("in_panels", F.lit(True))])
+        .groupBy(LISTING)
+        .agg(
+            last_price.alias("last_price_day"),
+            last_rank.alias("last_rank_day"),
+            F.date_diff(F.lit(last_day), F.greatest(last_price, last_rank)).alias("idle_days"),
+            F.bool_or("in_panels").alias("in_panels"),
+        )
+    )
+    is_stale = F.col("idle_days").isNull() | (F.col("idle_days") > max_idle_days)
+    return listings.where(F.col("in_panels") & is_stale).drop("in_panels")
+
+
 def _fetched_price_series(responses: DataFrame) -> DataFrame:
     successful, _ = split_by_status(responses)
     return packed_series(validate_responses(successful), NEW_PRICES, [*LISTING, *FETCH_ORDER])

@@ -92,6 +92,11 @@ def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.watchlist_coverage(requests, *panel_sources(spark, data_dir))
 
 
+def stale_panel_listings(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The listings for which the panels have only been repeating old values for over two weeks."""
+    return quality.stale_listings(*panel_sources(spark, data_dir), as_of.date())
+
+
 def merge_refetched_prices(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,14 @@
 """The results of :mod:`shelftrace.plans.maintenance`, stated in DuckDB SQL."""
 
-from shelftrace.plans.common_sql import EPOCH, POINTS, REQUESTS, STAGED, THIS_YEAR, highest_per_time
+from shelftrace.plans.common_sql import (
+    EPOCH,
+    POINTS,
+    REQUESTS,
+    STAGED,
+    THIS_YEAR,
+    TODAY,
+    highest_per_time,
+)
 
 CONVERT_AND_CUT_STAGED_ROWS = f"""
 SELECT staged_id, marketplace, asin, date, date::DATE AS day, price FROM {STAGED} WHERE {THIS_YEAR}
@@ -86,6 +94,21 @@ FULL JOIN (
 ) r USING (marketplace, asin)
 """
 
+STALE_PANEL_LISTINGS = f"""
+SELECT marketplace, asin, last_price_day, last_rank_day,
+    ({TODAY} - greatest(last_price_day, last_rank_day))::INT AS idle_days
+FROM (SELECT DISTINCT marketplace, asin FROM category_rank_history)
+LEFT JOIN (
+    SELECT marketplace, asin, max(date)::DATE AS last_price_day
+    FROM new_price_history WHERE price IS NOT NULL AND date < {TODAY} + 1 GROUP BY ALL
+) USING (marketplace, asin)
+LEFT JOIN (
+    SELECT marketplace, asin, max(date)::DATE AS last_rank_day
+    FROM category_rank_history WHERE rank IS NOT NULL AND date < {TODAY} + 1 GROUP BY ALL
+) USING (marketplace, asin)
+WHERE idle_days IS NULL OR idle_days > 14
+"""
+
 _FETCHED_PRICES = f"""(
     SELECT *, value / 100 AS price FROM {POINTS} WHERE history = 'new_price_history'
 )"""
