@@ -1,5 +1,8 @@
 """Small helpers for any column."""
 
+import json
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +21,28 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` evaluated once per row even if ``body`` uses it in a loop."""
+    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+
+
+def long_array(values: Iterable[int]) -> Column:
+    """A constant array that reaches the JVM in one call, however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
+
+
+def count_below(ascending: list[int], value: Column) -> Column:
+    """How many of the constants are less than ``value``, by binary search; 0 for null."""
+    constants = long_array(ascending)
+    steps = long_array(1 << bit for bit in reversed(range(len(ascending).bit_length())))
+
+    def advance(count: Column, step: Column) -> Column:
+        further = (count + step).cast("int")
+        return F.when(F.get(constants, further - 1) < value, further).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def if_positive(value: ColumnOrName) -> Column:
     """``value`` where it is a real price or rank; null for zero and the negative markers."""
     value = as_column(value)

@@ -2,14 +2,16 @@
 
 Edges have the columns ``source`` and ``target``. The columns ``scope`` separate independent graphs.
 Every pass is written to shared storage, so plans stay short and a lost executor costs one pass at
-most. Neighbours are only ever aggregated or joined, never gathered, so hubs do no harm.
+most. Neighbours are only ever aggregated or joined, never gathered, and the joins salt hubs.
 """
 
 from collections.abc import Sequence
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelftrace.operators.relational import salted_join
 from shelftrace.storage import materialize
 
 
@@ -26,7 +28,7 @@ def shortest_paths(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     while not longest.isEmpty():
         first_legs = longest.select(*scope, "source", F.col("target").alias("via"))
         found = materialize(
-            first_legs.join(known.withColumnRenamed("source", "via"), [*scope, "via"])
+            salted_join(first_legs, known.withColumnRenamed("source", "via"), [*scope, "via"])
             .where(is_path)
             .groupBy(pair)
             .agg((F.min("distance") + reach).alias("distance"))
@@ -51,7 +53,7 @@ def _least_targets(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 def _large_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Point the greater neighbours of each node at its least neighbour."""
     onward = _least_targets(edges, scope).withColumnRenamed("source", "target")
-    return edges.join(onward, [*scope, "target"], "left").select(
+    return salted_join(edges, onward, [*scope, "target"], "left").select(
         *scope, "source", F.coalesce("least", "target").alias("target")
     )
 
@@ -59,14 +61,12 @@ def _large_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 def _small_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Point each node and its lesser neighbours at the least of them."""
     moved = F.when(F.col("target") == F.col("least"), F.col("source")).otherwise(F.col("target"))
-    return (
-        edges.join(_least_targets(edges, scope), [*scope, "source"])
-        .select(*scope, moved.alias("source"), F.col("least").alias("target"))
-        .distinct()
+    return salted_join(edges, _least_targets(edges, scope), [*scope, "source"]).select(
+        *scope, moved.alias("source"), F.col("least").alias("target")
     )
 
 
-def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """For each node, as ``source``, the least node of its component, as ``target``.
 
     The least nodes themselves get no row. This is the alternating star algorithm of Kiveris et
@@ -76,6 +76,7 @@ def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     downward = [F.greatest("source", "target"), F.least("source", "target")]
     edges = edges.where(F.col("source") != F.col("target")).select(*scope, *downward)
     edges = materialize(edges.toDF(*scope, "source", "target").distinct())
+    steps = cycle([_small_star, _large_star])
     while not _form_stars(edges, scope):
-        edges = materialize(_large_star(_small_star(edges, scope), scope).distinct())
+        edges = materialize(next(steps)(edges, scope).distinct())
     return edges

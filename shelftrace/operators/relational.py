@@ -1,17 +1,23 @@
 """General-purpose steps that stay cheap when one key holds a large share of the rows."""
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelftrace.functions.columns import ColumnOrName
+from shelftrace.session import shuffle_partitions
 
 MAX_BROADCAST_ROWS = 10_000
 MAX_BROADCAST_KEYS = 200_000
 
+_MIN_ROWS_PER_SALT = 100
+_SAMPLES_PER_SALT = 20
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
@@ -46,6 +52,46 @@ def narrow_to(rows: DataFrame, keys: DataFrame, max_keys: int = MAX_BROADCAST_KE
     return rows.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
+def _salts_of_hot_keys(hashes: DataFrame) -> dict[int, int]:
+    """How many even shares of a shuffle each value fills, for those that fill more than one.
+
+    The sample behind this has a fixed size per shuffle partition, whatever the number of rows.
+    """
+    total = hashes.count()
+    share = max(_MIN_ROWS_PER_SALT, total / shuffle_partitions(hashes.sparkSession))
+    if total <= share:
+        return {}
+    seen = Counter(value for (value,) in hashes.sample(_SAMPLES_PER_SALT / share, 0).collect())
+    salts = {value: -(-count // _SAMPLES_PER_SALT) for value, count in seen.items()}
+    return {value: count for value, count in salts.items() if count > 1}
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join in which a key that is hot in ``rows`` is dealt over many tasks.
+
+    Its rows in ``lookup`` are copied to each of them. Fewer keys can be hot than there are shuffle
+    partitions, so their list is broadcast. Finding them reads ``rows`` twice, which should
+    therefore be a stored table.
+    """
+    key = F.xxhash64(*keys)
+    salts = _salts_of_hot_keys(rows.select(key))
+    if not salts:
+        return rows.join(lookup, list(keys), how)
+    hot = pa.table({"_hot_key": list(salts), "_salts": list(salts.values())})
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        listed = F.broadcast(rows.sparkSession.createDataFrame(hot))
+        marked = side.join(listed, key == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
+
+    count = F.coalesce("_salts", F.lit(1))
+    dealt = with_salt(rows, F.pmod(F.xxhash64(*rows.columns), count))
+    copied = with_salt(lookup, F.explode(F.sequence(F.lit(0).cast("long"), count - 1)))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest in ``order``. Only each task's winners are shuffled."""
     others = [name for name in rows.columns if name not in keys]

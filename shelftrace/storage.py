@@ -1,13 +1,19 @@
 """Small files and scratch tables on whichever file system the cluster shares."""
 
+import os
 import re
-import tempfile
 import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelftrace.session import default_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "SHELFTRACE_LOCAL_SCRATCH"
+
+# Once a step is saved as a table, nothing can need its shuffle files again.
+_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -25,6 +31,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(resolved)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host that Spark would assume for it."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.makeQualified(resolved).toUri().toASCIIString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     file_system, resolved = _resolve(spark, pattern)
     return [entry.getPath().toString() for entry in file_system.globStatus(resolved) or []]
@@ -76,16 +88,15 @@ def is_single_machine(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for data which must outlive an executor.
 
-    Only a single-machine session may leave it unset; that one gets a temporary folder.
+    Only a single-machine session may leave it unset. It then uses the folder that its caller names
+    in :data:`LOCAL_FOLDER_VARIABLE`, or else its warehouse.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not is_single_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelftrace-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -105,5 +116,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    with default_settings(spark, _RELEASE_SHUFFLE_FILES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

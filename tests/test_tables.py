@@ -128,3 +128,12 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="all executors share"):
         storage.shared_folder(spark)
+
+
+def test_a_single_machine_takes_the_folder_of_its_caller(spark, monkeypatch, target):
+    monkeypatch.setattr(storage, "SHARED_FOLDER_SETTING", "a.setting.without.value")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.delenv(storage.LOCAL_FOLDER_VARIABLE, raising=False)
+    assert storage.shared_folder(spark) == spark.conf.get("spark.sql.warehouse.dir")
+    monkeypatch.setenv(storage.LOCAL_FOLDER_VARIABLE, target)
+    assert storage.shared_folder(spark) == target
