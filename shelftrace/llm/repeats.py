@@ -61,7 +61,10 @@ def _pieces(data: np.ndarray, offsets: np.ndarray, window: int, anchor: int) ->
         anchors = hashes[chosen].view(np.int64)
         begins = arrays.changes(anchors)
         begins[fences[slice(*np.searchsorted(fences, [low, low + len(chosen)]))] - low] = True
-        firsts = np.flatnonzero(begins)
+        # Periodic text keeps one anchor for long. In short parts it is a few pieces, many times over.
+        runs = np.flatnonzero(begins)
+        parts = -(-np.diff(runs, append=len(chosen)) // window)
+        firsts = np.repeat(runs, parts) + window * arrays.ranges(np.zeros_like(parts), parts)
         ends = np.append(firsts[1:], len(chosen))
         rows = np.searchsorted(offsets, low + firsts, "right") - 1
         in_one_text = low + firsts + window <= offsets[rows + 1]
