@@ -40,13 +40,11 @@ def pack_documents(
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError(f"max_length must be a power of two, not {max_length}")
-    definition = tokens.ship_tokenizer(docs.sparkSession, tokenizer)
+    encoder = tokens.ship_encoder(docs.sparkSession, tokenizer, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        encoder = None
         for batch in slices(batches, "text", tokens.SLICE_BYTES):
-            encoder = encoder or tokens.Encoder(definition.value, end_id)
-            ids, offsets = encoder.encode(batch["text"])
+            ids, offsets = encoder().encode(batch["text"])
             totals = np.diff(offsets)
             rows, lengths = decompose(totals, max_length)
             bounds = offsets_of(lengths)

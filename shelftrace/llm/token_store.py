@@ -178,18 +178,17 @@ def _write_shards(
     docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_type: str
 ) -> DataFrame:
     """Write a shard per range of ids. Returns where every row has gone."""
-    definition = tokens.ship_tokenizer(docs.sparkSession, tokenizer)
+    encoder = tokens.ship_encoder(docs.sparkSession, tokenizer, end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         pending = slices(batches, "text", tokens.SLICE_BYTES)
         if (first := next(pending, None)) is None:
             return
-        encoder, written = tokens.Encoder(definition.value, end_id), 0
-        part = TaskContext.get().partitionId()
+        part, written = TaskContext.get().partitionId(), 0
         name = _new_name("tokens", part)
         with _create(folder, name) as file:
             for batch in chain([first], pending):
-                ids, offsets = encoder.encode(batch["text"])
+                ids, offsets = encoder().encode(batch["text"])
                 file.write(ids.astype(id_type).tobytes())
                 place = [[part] * len(batch), [name] * len(batch), written + offsets[:-1]]
                 yield [batch["doc_id"], *place, np.diff(offsets)]

@@ -2,11 +2,11 @@
 
 import json
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -17,14 +17,9 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_TYPE = np.dtype("<u4")
 SLICE_BYTES = 4 * 2**20
 
-_MAX_CACHED_WORDS = 500_000
-_MAX_WORD_BYTES = 64
+_MAX_CACHED_BYTES = 5 * 2**20
 _WORDS_PER_CALL = 128
 
-# Words are encoded many to a call, with this noncharacter between them as a token of its own.
-_SEPARATOR = "\ufdd0"
-_SEPARATOR_BYTES = _SEPARATOR.encode()
-
 # Split patterns under which no token reaches across a cut of :func:`_word_ends`.
 _WORD_PATTERNS = (r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",)
 
@@ -33,11 +28,6 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ[FOLDER_VARIABLE], name)
 
 
-def ship_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a tokenizer file to the executors, which then need no copy of their own."""
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
-
-
 def _steps(component, member: str) -> list[dict]:
     if component is None:
         return []
@@ -66,27 +56,23 @@ def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Positions in UTF-8 of a space after a visible character, or a stop after an ASCII letter."""
-    rest = data[3:]
-    marks = np.flatnonzero((rest == ord(" ")) | (rest == ord(".")) | (rest == ord(",")))
-    third, second, last = data[marks], data[marks + 1], data[marks + 2]
+    """From the fourth byte on: the spaces after a visible character and the stops after a letter."""
+    third, second, last, byte = data[:-3], data[1:-2], data[2:-1], data[3:]
     after_letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
     # All white space beyond ASCII begins with the byte C2, E1, E2 or E3.
     after_visible = (last > 0x20) & (last < 0x7F)
     after_visible |= (second > 0xC2) & (second < 0xE0) | (third == 0xE0) | (third > 0xE3)
-    return marks[after_letter | after_visible & (rest[marks] == ord(" "))] + 3
+    is_stop = (byte == ord(".")) | (byte == ord(","))
+    return after_letter & is_stop | after_visible & (byte == ord(" "))
 
 
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _ids(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
-    (encoding,) = tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-    return np.array(encoding.ids, ID_TYPE)
+def _word_edges(tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    """For each id, whether it opens a word with the byte-level space, and whether it closes one."""
+    spellings = [tokenizer.id_to_token(at) or "" for at in range(tokenizer.get_vocab_size())]
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    opens = [not suffix and spelling.startswith("Ġ") for spelling in spellings]
+    closes = [bool(suffix) and spelling.endswith(suffix) for spelling in spellings]
+    return np.array(opens), np.array(closes)
 
 
 class Encoder:
@@ -99,21 +85,22 @@ class Encoder:
     def __init__(self, definition: str, end_id: int):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._definition, self._end_id = definition, end_id
-        self._separating = _load(definition)
-        self._word_by_word = _encodes_word_by_word(self._separating)
-        self._separating.add_special_tokens([_SEPARATOR])
-        self._separator_id = self._separating.token_to_id(_SEPARATOR)
-        self._plain: Tokenizer | None = None
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._word_by_word = _encodes_word_by_word(self._tokenizer)
+        self._opens, self._closes = _word_edges(self._tokenizer)
+        self._end_id = end_id
         self._known: dict[bytes, bytes] = {}
+        self._cached_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, one after the other, and the offsets of each text's ids."""
         data, offsets = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = True
         if self._word_by_word:
-            is_cut[_word_ends(data)] = True
+            is_cut[3:-1] = _word_ends(data)
+        is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
         encoded = pa.array(self._look_up(words.dictionary.to_pylist()), pa.large_binary())
@@ -124,21 +111,50 @@ class Encoder:
 
     def _look_up(self, words: list[bytes]) -> list[bytes]:
         found = list(map(self._known.get, words))
-        missing = [word for word, ids in zip(words, found) if ids is None]
-        fresh = []
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            fresh += self._encode(missing[first : first + _WORDS_PER_CALL])
-        if len(self._known) < _MAX_CACHED_WORDS:
-            self._known.update(new for new in zip(missing, fresh) if len(new[0]) <= _MAX_WORD_BYTES)
-        waiting = iter(fresh)
-        return [next(waiting) if ids is None else ids for ids in found]
-
-    def _encode(self, words: list[bytes]) -> list[bytes]:
-        if self._word_by_word:
-            ids = _ids(self._separating, _SEPARATOR_BYTES.join([*words, b""]))
-            ends = np.flatnonzero(ids == self._separator_id) * ID_TYPE.itemsize
-            if len(ends) == len(words):
-                data, starts = ids.tobytes(), [0, *(ends + ID_TYPE.itemsize).tolist()]
-                return [data[start:end] for start, end in zip(starts, ends.tolist())]
-        self._plain = self._plain or _load(self._definition)
-        return [_ids(self._plain, word).tobytes() for word in words]
+        plain, other = [], []
+        for word in [word for word, ids in zip(words, found) if ids is None]:
+            is_plain = self._word_by_word and word[0] == 0x20 and word[1:].decode().isalpha()
+            (plain if is_plain else other).append(word)
+        fresh = {}
+        for group, encode in ((plain, self._encode_together), (other, self._encode_apart)):
+            for first in range(0, len(group), _WORDS_PER_CALL):
+                some = group[first : first + _WORDS_PER_CALL]
+                fresh.update(zip(some, encode(some)))
+        if self._cached_bytes < _MAX_CACHED_BYTES:
+            self._known |= fresh
+            self._cached_bytes += sum(map(len, fresh))
+        return [fresh[word] if ids is None else ids for word, ids in zip(words, found)]
+
+    def _encode_apart(self, texts: list[bytes]) -> list[bytes]:
+        decoded = [text.decode() for text in texts]
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+
+    def _encode_together(self, words: list[bytes]) -> list[bytes]:
+        """Encode words of a space and letters as one text, at half the cost, and part their ids.
+
+        There is an edge between any two of the words, so as many edges as words are the right ones.
+        """
+        (data,) = self._encode_apart([b"".join(words)])
+        ids = np.frombuffer(data, ID_TYPE)
+        edges = np.flatnonzero(self._closes[ids[:-1]] | self._opens[ids[1:]]) + 1
+        if len(edges) + 1 != len(words):
+            return self._encode_apart(words)
+        bounds = [0, *(edges * ID_TYPE.itemsize).tolist(), len(data)]
+        return [data[start:end] for start, end in zip(bounds, bounds[1:])]
+
+
+def ship_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[], Encoder]:
+    """A function that gives tasks an encoder. Executors need no copy of the tokenizer file.
+
+    A worker keeps its copy of a broadcast from task to task, and with it the words it has seen.
+    """
+    shipped = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
+
+    def encoder() -> Encoder:
+        held = shipped.value
+        if "encoder" not in held:
+            held["encoder"] = Encoder(held["definition"], end_id)
+        return held["encoder"]
+
+    return encoder
