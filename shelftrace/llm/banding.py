@@ -32,6 +32,13 @@ THRESHOLD = 0.8
 CROWDED = 16
 
 _ROUNDING = 1e-9
+_PARITY_WORDS = 8
+
+# What is known of a member of a crowded bucket without its shingles. Other members have nulls.
+_TRAITS = {
+    "profile": "struct<total: bigint, distinct: bigint, repeat: bigint>",
+    "parity": "array<bigint>",
+}
 
 
 @dataclass(frozen=True)
@@ -77,7 +84,7 @@ def _with_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
     """The members of buckets that hold several classes. An ``outsider`` is not in the largest."""
-    labelled = materialize(_with_classes(members.select("bucket", "item", "profile"), classes))
+    labelled = materialize(_with_classes(members.select("bucket", "item", *_TRAITS), classes))
     per_class = labelled.groupBy("bucket", "class").count()
     buckets = per_class.groupBy("bucket").agg(
         F.count("*").alias("classes"),
@@ -87,14 +94,14 @@ def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
     mixed = salted_join(labelled, buckets.where(F.col("classes") > 1), ["bucket"])
     outsider = (F.col("class") != F.col("largest")).alias("outsider")
     crowded = (F.col("size") > CROWDED).alias("crowded")
-    return materialize(mixed.select("bucket", "item", "class", "profile", outsider, crowded))
+    return materialize(mixed.select("bucket", "item", "class", *_TRAITS, outsider, crowded))
 
 
 def _profiles(items: DataFrame, shingles: DataFrame) -> DataFrame:
     """What each of ``items`` could share with one of another class.
 
     A profile has its ``total`` of shingles, the ``distinct`` ones that such an item has too, and
-    how often those ``repeat`` in it.
+    how often those ``repeat`` in it. Each of those also flips one bit of its ``parity``.
     """
     held = materialize(
         items.join(shingles, "item")
@@ -108,17 +115,22 @@ def _profiles(items: DataFrame, shingles: DataFrame) -> DataFrame:
         F.count("is_shared").alias("distinct"),
         F.sum(F.when(F.col("is_shared"), F.col("count") - 1).otherwise(0)).alias("repeat"),
     )
+    place = F.when(F.col("is_shared"), F.shiftrightunsigned("shingle", 40).cast("int"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+    word = F.shiftright(place, 6) % _PARITY_WORDS
+    parity = [F.bit_xor(F.when(word == at, bit).otherwise(0)) for at in range(_PARITY_WORDS)]
     marked = salted_join(held, holders.where("is_shared"), ["shingle"], "left")
-    return marked.groupBy("item").agg(profile.alias("profile"))
+    return marked.groupBy("item").agg(profile.alias("profile"), F.array(parity).alias("parity"))
 
 
-def similarity_bound(left: Column, right: Column) -> Column:
+def similarity_bound(left: Column, right: Column, differing: Column | int = 0) -> Column:
     """The highest Jaccard or probability Jaccard similarity of two profiles; 1 if one is unknown.
 
     If the shared shingles are the fractions a and b of two texts, both are at most
-    ``1 / (1/a + 1/b - 1)``.
+    ``1 / (1/a + 1/b - 1)``. ``differing`` of the distinct shingles are known to be in one only.
     """
-    shared = F.least(left["distinct"], right["distinct"])
+    counts = left["distinct"], right["distinct"]
+    shared = F.least(*counts, F.shiftright(counts[0] + counts[1] - differing, 1))
     first, second = (side["total"] / (shared + side["repeat"]) for side in (left, right))
     return F.when(shared == 0, 0.0).otherwise(F.coalesce(1 / (first + second - 1), F.lit(1.0)))
 
@@ -147,7 +159,7 @@ class _Verifier:
         Members with equal profiles are matched as one, so this does not grow with their number.
         """
         profiles = _profiles(crowd.select("item", "class").distinct(), self.shingles)
-        crowd = materialize(crowd.drop("profile").join(profiles, "item"))
+        crowd = materialize(crowd.drop(*_TRAITS).join(profiles, "item"))
         kind = ["bucket", "profile", "outsider"]
         kinds = materialize(crowd.groupBy(kind).agg(F.min("item").alias("partner")))
         offers = kinds.select("bucket", F.col("profile").alias("theirs"), "partner")
@@ -162,12 +174,14 @@ class _Verifier:
         return materialize(matched.where(~F.col("outsider") | F.col("partner").isNotNull()))
 
     def remaining_pairs(self, members: DataFrame) -> DataFrame:
-        other = F.struct("item", "class", "profile").alias("other")
+        other = F.struct("item", "class", *_TRAITS).alias("other")
         pairs = salted_join(members, members.where("outsider").select("bucket", other), ["bucket"])
+        ours, theirs = F.col("parity"), F.col("other.parity")
+        differing = sum(F.bit_count(ours[at].bitwiseXOR(theirs[at])) for at in range(_PARITY_WORDS))
         return pairs.where(
             (F.col("class") != F.col("other.class"))
             & (~F.col("outsider") | (F.col("item") > F.col("other.item")))
-            & self.allows(similarity_bound(F.col("profile"), F.col("other.profile")))
+            & self.allows(similarity_bound(F.col("profile"), F.col("other.profile"), differing))
         ).select("item", F.col("other.item").alias("partner"))
 
 
@@ -175,8 +189,8 @@ def _classes(colliding: DataFrame, verifier: _Verifier) -> DataFrame:
     followers = colliding.where(F.col("item") != F.col("partner"))
     classes = verifier.link(followers)
 
-    unknown = F.lit(None).cast("struct<total: bigint, distinct: bigint, repeat: bigint>")
-    members = _unsettled(followers.withColumn("profile", unknown), classes)
+    unknown = {name: F.lit(None).cast(kind) for name, kind in _TRAITS.items()}
+    members = _unsettled(followers.withColumns(unknown), classes)
     if not members.where("crowded").isEmpty():
         crowd = verifier.thin_out(members.where("crowded"))
         classes = verifier.link(crowd.where(F.col("item") != F.col("partner")), classes)
