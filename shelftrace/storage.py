@@ -3,6 +3,9 @@
 import os
 import re
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +15,15 @@ from shelftrace.session import default_settings
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 LOCAL_FOLDER_VARIABLE = "SHELFTRACE_LOCAL_SCRATCH"
 
-# Once a step is saved as a table, nothing can need its shuffle files again.
-_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Once a step is saved as a table, nothing can need its shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Python workers live outside the heap, in what little memory an executor has left.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 * 2**20),
+}
+
+# The scratch folders that the innermost block of :func:`working_tables` has made so far.
+_working_folders: ContextVar[list[str]] = ContextVar("working_folders")
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -105,17 +115,43 @@ def scratch_folder(spark: SparkSession) -> str:
     file_system, resolved = _resolve(spark, folder)
     file_system.mkdirs(resolved)
     file_system.deleteOnExit(resolved)
+    _working_folders.get([]).append(folder)
     return folder
 
 
+def _save(rows: DataFrame, folder: str) -> DataFrame:
+    spark, path = rows.sparkSession, f"{folder}/rows"
+    with default_settings(spark, _STEP_SETTINGS):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and return that table.
 
     This cuts the lineage, survives the loss of any executor and lets each later reader scan only
     the columns it needs.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    with default_settings(spark, _RELEASE_SHUFFLE_FILES):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _save(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders that this thread has made within it."""
+    made = []
+    outer = _working_folders.set(made)
+    try:
+        yield
+    finally:
+        _working_folders.reset(outer)
+        for folder in made:
+            file_system, resolved = _resolve(spark, folder)
+            file_system.delete(resolved, True)
+            file_system.cancelDeleteOnExit(resolved)
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``steps`` returns, and keep none of the tables made on the way."""
+    folder = scratch_folder(spark)
+    with working_tables(spark):
+        return _save(steps(), folder)

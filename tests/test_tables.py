@@ -137,3 +137,15 @@ def test_a_single_machine_takes_the_folder_of_its_caller(spark, monkeypatch, tar
     assert storage.shared_folder(spark) == spark.conf.get("spark.sql.warehouse.dir")
     monkeypatch.setenv(storage.LOCAL_FOLDER_VARIABLE, target)
     assert storage.shared_folder(spark) == target
+
+
+def test_only_the_result_of_several_steps_is_kept(spark):
+    earlier, made = storage.materialize(spark.range(2)), []
+
+    def steps():
+        made.append(storage.materialize(earlier))
+        return made[0].union(earlier)
+
+    assert storage.materialize_steps(spark, steps).count() == 4
+    assert not any(storage.exists(spark, path) for path in made[0].inputFiles())
+    assert earlier.count() == 2
