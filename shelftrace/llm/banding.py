@@ -240,4 +240,4 @@ def similar_classes(
     by_digest = salted_join(related, firsts, ["class"]).select("digest", "first")
     placed = salted_join(sketches.select("digest", "place"), by_digest, ["digest"])
     later = placed.where(F.col("place") != F.col("first"))
-    return materialize(later.select("place", "first").distinct())
+    return later.select("place", "first").distinct()

@@ -6,6 +6,7 @@ Moulton and Jiang, "Maximally Consistent Sampling" (2018).
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from shelftrace.llm.banding import THRESHOLD, Bands, similar_classes
 from shelftrace.llm.corpus import KEY, keyed_rows, keyed_texts, map_slices
 from shelftrace.llm.words import SHINGLE_WORDS, shingles
 from shelftrace.operators.relational import top_per_key
+from shelftrace.storage import materialize_steps
 
 _ARRIVALS_PER_STEP = 2**16
 
@@ -126,7 +128,8 @@ def _later_copies(docs: DataFrame, rule: NearDuplicates) -> DataFrame:
         return map_slices(wanted, shingle, "item long, shingles array<long>")
 
     sketches = map_slices(texts, sketch, f"place {KEY}, digest binary, buckets array<long>")
-    return similar_classes(sketches, shingles_at, _similarity, rule.threshold).toDF("key", "first")
+    steps = partial(similar_classes, sketches, shingles_at, _similarity, rule.threshold)
+    return materialize_steps(docs.sparkSession, steps).toDF("key", "first")
 
 
 def near_duplicate_classes(docs: DataFrame, rule: NearDuplicates = NearDuplicates()) -> DataFrame:

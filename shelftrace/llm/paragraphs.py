@@ -11,6 +11,7 @@ share is removed from the later.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from shelftrace.llm.banding import THRESHOLD, Bands, similar_classes
 from shelftrace.llm.corpus import KEY, keyed_rows, keyed_texts, map_slices, with_text
 from shelftrace.llm.words import SHINGLE_WORDS, shingles, split_words
 from shelftrace.operators.relational import salted_join
-from shelftrace.storage import materialize
+from shelftrace.storage import materialize, materialize_steps
 
 _SPAN = f"key {KEY}, start int, end int"
 
@@ -104,7 +105,8 @@ def _later_paragraphs(texts: DataFrame, rule: RepeatedParagraphs) -> DataFrame:
         found = map_slices(docs, shingle, "item long, shingles array<long>")
         return found.withColumn("shingles", F.array_distinct("shingles"))
 
-    return similar_classes(_sketches(texts, rule), shingles_at, _jaccard, rule.threshold)
+    steps = partial(similar_classes, _sketches(texts, rule), shingles_at, _jaccard, rule.threshold)
+    return materialize_steps(texts.sparkSession, steps)
 
 
 def _later_passages(texts: DataFrame, passage_words: int) -> DataFrame:

@@ -16,6 +16,7 @@ costs some work but cannot change the result.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +31,7 @@ from shelftrace.llm.corpus import keyed_rows, keyed_texts, map_batches, with_tex
 from shelftrace.llm.suffix_array import permuted_lcp, suffix_array
 from shelftrace.operators.relational import broadcast_if_small, union_all
 from shelftrace.session import shuffle_partitions
-from shelftrace.storage import materialize
+from shelftrace.storage import materialize, materialize_steps
 
 MIN_BYTES = 100
 SHARD_BYTES = 2**20
@@ -207,7 +208,7 @@ def _first_occurrences(docs: DataFrame, window: int, shard_bytes: int) -> DataFr
         lambda batches: (_new_windows(shard, window) for shard in _shards(batches, shard_bytes)),
         f"{_PLACE}, end int",
     )
-    return materialize(_per_document(earliest.unionByName(unique.select("key.*", F.inline("new")))))
+    return _per_document(earliest.unionByName(unique.select("key.*", F.inline("new"))))
 
 
 def _removed_spans(new: Column, size: Column, window: int) -> Column:
@@ -256,7 +257,8 @@ def find_repeats(
     empty and short texts have no spans, and a repeated row is not its own predecessor.
     ``shard_bytes`` bounds the memory of a task and does not affect the result.
     """
-    firsts = _first_occurrences(docs, min_bytes, shard_bytes)
+    steps = partial(_first_occurrences, docs, min_bytes, shard_bytes)
+    firsts = materialize_steps(docs.sparkSession, steps)
     size = F.octet_length("text")
     found = keyed_texts(docs).join(firsts, "key", "left")
     found = found.withColumn("spans", _removed_spans(F.col("new"), size, min_bytes))
@@ -272,7 +274,8 @@ def remove_repeats(
     A character that loses a byte goes altogether. A document that loses all its text goes too,
     while one that was null or empty before stays as it is.
     """
-    firsts = _first_occurrences(docs, min_bytes, shard_bytes)
+    steps = partial(_first_occurrences, docs, min_bytes, shard_bytes)
+    firsts = materialize_steps(docs.sparkSession, steps)
     text, is_whole = F.col("row.text").cast("string"), F.size("spans") == 0
     spans = _removed_spans(F.col("new"), F.octet_length(text), min_bytes)
     rows = keyed_rows(docs).join(firsts, "key", "left").withColumn("spans", spans)
