@@ -1,16 +1,16 @@
 """Requesting product documents from the product service, in parallel and within limits.
 
 A client is any picklable callable ``client(request, timeout) -> (status_code, body)``. The request
-is a dict of one work-list row, with at least ``marketplace``, ``domain_id`` and ``asin``.
+is a dict of one work-list row, with at least ``marketplace``, ``domain_id`` and ``asin``. A client
+should give up after ``timeout`` seconds: until it does, its call still counts as in flight.
 """
 
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections import deque
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from itertools import islice
@@ -59,12 +59,18 @@ class HttpClient:
     def __call__(self, request: Request, timeout: float) -> Answer:
         query = {"key": self.access_key, "domain": request["domain_id"], "asin": request["asin"]}
         url = f"{self.endpoint}?{urllib.parse.urlencode(query)}"
+        deadline, chunks = time.monotonic() + timeout, []
         try:
             response = urllib.request.urlopen(url, timeout=timeout)
         except urllib.error.HTTPError as refusal:
             response = refusal
         with response:
-            body = response.read().decode(errors="replace")
+            # The socket's limit holds for each read, so a slow trickle needs one of its own.
+            while chunk := response.read1():
+                if time.monotonic() > deadline:
+                    raise TimeoutError(f"no complete answer within {timeout} s")
+                chunks.append(chunk)
+        body = b"".join(chunks).decode(errors="replace")
         if response.status != 200:
             # Error pages tend to quote the address that was asked for.
             for secret in {self.access_key, urllib.parse.quote_plus(self.access_key)}:
@@ -84,30 +90,39 @@ def replay_client(request: Request, timeout: float) -> Answer:
     return request["recorded_status"], request["recorded_body"]
 
 
-def _await_answer(request: Request, answer: Future, deadline: float) -> Request:
-    try:
-        status_code, body = answer.result(max(0.0, deadline - time.monotonic()))
-    except Exception:
-        # Whatever went wrong is a transport error. Its text may hold the key and is not kept.
-        answer.cancel()
-        status_code, body = None, None
+def _response(request: Request, call: Future) -> Request:
+    # Whatever went wrong is a transport error. Its text may hold the key and is not kept.
+    status_code, body = call.result() if call.done() and not call.exception() else (None, None)
     now = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
     return {**request, "status_code": status_code, "body": body, "fetched_at": now}
 
 
 def _answers(requests: Iterable[Request], client: Client, limits: FetchLimits) -> Iterator[Request]:
+    """Send each request when a thread is free for it, so that its time is never spent waiting."""
     pool = ThreadPoolExecutor(limits.requests_per_task)
-    in_flight: deque[tuple[Request, Future, float]] = deque()
+    awaited: dict[Future, tuple[Request, float]] = {}
+    in_flight: set[Future] = set()
+
+    def settled() -> Iterator[Request]:
+        remaining = (deadline - time.monotonic() for _, deadline in awaited.values())
+        ended, _ = wait(in_flight, min(remaining, default=None), FIRST_COMPLETED)
+        in_flight.difference_update(ended)
+        for call, (request, deadline) in list(awaited.items()):
+            if call.done() or deadline <= time.monotonic():
+                del awaited[call]
+                yield _response(request, call)
+
     try:
         for request in requests:
-            if len(in_flight) == limits.requests_per_task:
-                yield _await_answer(*in_flight.popleft())
-            answer = pool.submit(client, request, limits.timeout)
-            in_flight.append((request, answer, time.monotonic() + limits.timeout))
-        for pending in in_flight:
-            yield _await_answer(*pending)
+            while len(in_flight) == limits.requests_per_task:
+                yield from settled()
+            call = pool.submit(client, request, limits.timeout)
+            in_flight.add(call)
+            awaited[call] = request, time.monotonic() + limits.timeout
+        while awaited:
+            yield from settled()
     finally:
-        pool.shutdown(wait=False, cancel_futures=True)
+        pool.shutdown(wait=False)
 
 
 def fetch_products(

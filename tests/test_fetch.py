@@ -6,6 +6,8 @@ import urllib.request
 import urllib.response
 from datetime import datetime
 
+import pytest
+
 from shelftrace.jobs import fetch
 from shelftrace.sources.service import FetchLimits, HttpClient, fetch_products
 from shelftrace.sources.tables import read_table
@@ -56,6 +58,35 @@ def test_requests_in_flight_are_bounded(spark):
     assert max(int(row.body) for row in answers.collect()) == 3
 
 
+def test_slow_calls_do_not_use_up_the_time_of_later_ones(spark):
+    calls, in_flight = [], set()
+
+    def client(request, timeout):
+        calls.append(request["asin"])
+        in_flight.add(request["asin"])
+        crowd = len(in_flight)
+        time.sleep(3 * timeout if request["asin"].startswith("slow") else 0)
+        in_flight.remove(request["asin"])
+        return 200, f"{calls.count(request['asin'])} {crowd <= 4}"
+
+    healthy, slow = [f"fine{n}" for n in range(36)], [f"slow{n}" for n in range(9)]
+    limits = FetchLimits(tasks=1, requests_per_task=4, timeout=0.3)
+    answers = fetch_products(work_list(spark, slow + healthy), client, limits)
+    expected = [(asin, 200, "1 True") for asin in healthy] + [(asin, None, None) for asin in slow]
+    assert_same_rows(answers.select("asin", "status_code", "body"), expected)
+
+
+def test_the_client_gives_up_on_an_answer_that_trickles(monkeypatch):
+    class Trickle(io.BytesIO):
+        def read1(self):
+            time.sleep(0.01)
+            return b" "
+
+    monkeypatch.setattr(urllib.request, "urlopen", lambda url, timeout: Trickle())
+    with pytest.raises(TimeoutError):
+        HttpClient("https://example.com", ACCESS_KEY)({"domain_id": 6, "asin": "A"}, 0.1)
+
+
 def test_a_resumed_run_asks_once_for_what_is_missing(spark, tmp_path, target):
     bill = tmp_path / "bill"
 
