@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType
 
 from shelftrace.functions.columns import computed_once
 from shelftrace.operators.relational import latest_per_key
-from shelftrace.schemas import BOOLEAN, LISTING, PRODUCT, STRING, struct
+from shelftrace.schemas import LISTING, LONG, PRODUCT, STRING, struct
 
 STATUS_OK = 200
 
@@ -14,10 +14,11 @@ STATUS_OK = 200
 FETCH_ORDER = ["fetched_at", "response_id"]
 
 # from_json stops after the first JSON value and accepts anything behind it. Each body is therefore
-# parsed inside an envelope, whose last field is only reached if the body is exactly one value.
-_ENVELOPE_START, _ENVELOPE_END = '{"bodies":[', '],"complete":true}'
+# parsed inside an envelope, in a list whose second element is only reached if the body is exactly
+# one value. That element holds a hash of the body, which the body itself cannot contain.
+_SEAL = "_shelftrace_seal"
 _ENVELOPE = struct(
-    bodies=ArrayType(struct(products=ArrayType(PRODUCT))), complete=BOOLEAN, corrupt=STRING
+    bodies=ArrayType(struct(products=ArrayType(PRODUCT), **{_SEAL: LONG})), corrupt=STRING
 )
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
@@ -42,8 +43,9 @@ def parse_products(responses: DataFrame) -> DataFrame:
     It is null if the request failed, or if the body is not JSON, does not fit the declared schema
     or lists no product.
     """
-    text = F.when(succeeded(), F.concat(F.lit(_ENVELOPE_START), "body", F.lit(_ENVELOPE_END)))
-    sound = "envelope.corrupt IS NULL AND envelope.complete AND size(envelope.bodies) = 1"
+    seal = [F.lit(f',{{"{_SEAL}":'), F.xxhash64("body").cast("string"), F.lit("}")]
+    text = F.when(succeeded(), F.concat(F.lit('{"bodies":['), "body", *seal, F.lit("]}")))
+    sound = f"envelope.corrupt IS NULL AND get(envelope.bodies, 1).{_SEAL} = xxhash64(body)"
     return (
         responses.withColumn("envelope", computed_once(F.from_json(text, _ENVELOPE, _STRICT_JSON)))
         .selectExpr("*", f"if({sound}, get(envelope.bodies[0].products, 0), NULL) AS product")

@@ -33,6 +33,7 @@ CASES = {
     "cut short": (200, SOUND[:-1], "parse", "000000"),
     "text after the end": (200, SOUND + " oops", "parse", "000000"),
     "two documents": (200, f"{SOUND},{SOUND}", "parse", "000000"),
+    "closes too much": (200, SOUND + '],"x":[1', "parse", "000000"),
     "single quotes": (200, SOUND.replace('"', "'"), "parse", "000000"),
     "text among numbers": (200, with_slot(2, [JAN_1, "n/a"]), "parse", "000000"),
     "null product": (200, '{"products": [null]}', "parse", "000000"),
