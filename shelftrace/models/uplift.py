@@ -1,26 +1,30 @@
 """What promotions did to sales ranks, by difference in differences.
 
-A promoted listing's change in log rank around the start is compared with the change, over the same
-days, of similar listings that ran no promotion. Controls are averaged per group and day, never
-paired with single promotions.
+A promoted listing's change in log rank is compared with the drift, over the same days, of similar
+listings that ran no promotion. Controls are chained into one index per group and day, never paired
+with single promotions.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftrace.analytics.promotions import promotion_switches
 from shelftrace.functions.times import day_bucket
 from shelftrace.operators import timeline
 from shelftrace.operators.daily import offered, ranked
-from shelftrace.operators.gapfill import carry_daily, forward_fill, spread_days
-from shelftrace.operators.relational import union_all
-from shelftrace.schemas import LISTING
+from shelftrace.operators.gapfill import carry_daily
+from shelftrace.operators.relational import salted_join, union_all
+from shelftrace.schemas import LISTING, TIMESTAMP
 from shelftrace.storage import materialize
 
-DAYS_BEFORE = 14
-DAYS_AFTER = 3
+LEAD_IN = timedelta(days=14)
+
+# Ranks follow sales with a delay, so those seen this long after the end still count.
+TAIL = timedelta(hours=24)
+
+_PROMOTION = [*LISTING, "kind", "started_at"]
 
 # What controls have in common with a promoted listing, besides the day; closest match first.
 MATCHES = {
@@ -59,46 +63,64 @@ def _broadest_category(category_ranks: DataFrame) -> DataFrame:
     )
 
 
-def _rank_changes(
-    runs: DataFrame, ranks: DataFrame, prices: DataFrame, last_day: date
+def _groups(
+    runs: DataFrame, seen: DataFrame, prices: DataFrame, categories: DataFrame
 ) -> DataFrame:
-    """For each listing and day, the mean log rank ``before`` it and ``after`` its beginning.
-
-    The days of earlier promotions do not count towards the rank before.
-    """
-    promoted_days = spread_days(
-        runs.select(
-            *LISTING,
-            day_bucket("started_at").alias("date"),
-            F.least(day_bucket("ended_at"), F.lit(last_day)).alias("until"),
-            F.lit(True).alias("promoted"),
-        )
+    """The columns of :data:`MATCHES` for every promoted or ranked listing."""
+    band = F.floor(F.avg(F.log2("price"))).alias("price_band")
+    listings = runs.select(LISTING).union(seen.select(LISTING)).distinct()
+    banded = listings.join(offered(prices).groupBy(LISTING).agg(band), LISTING, "left")
+    return banded.join(_broadest_category(categories), LISTING, "left")
+
+
+def _on_each_day(runs: DataFrame, start: Column, end: Column) -> DataFrame:
+    days = F.explode(F.sequence(day_bucket(start), day_bucket(end))).alias("day")
+    return runs.where(start <= end).select(*_PROMOTION, start.alias("from"), end.alias("to"), days)
+
+
+def _control_steps(seen: DataFrame, promoted_days: DataFrame, last_day: date) -> DataFrame:
+    """Each listing's ``step`` in log rank from the day before, if both days are unpromoted."""
+    daily = seen.groupBy(*LISTING, F.col("day").alias("date")).agg(F.avg("level").alias("level"))
+    busy = promoted_days.select(*LISTING, F.col("day").alias("date")).distinct()
+    daily = daily.join(busy.withColumn("busy", F.lit(True)), [*LISTING, "date"], "full")
+    level = F.when(F.col("busy").isNull(), F.col("level"))
+    step = level - F.lag(level).over(Window.partitionBy(LISTING).orderBy("date"))
+    dense = carry_daily(daily, LISTING, last_day)
+    return dense.select(*LISTING, F.col("date").alias("day"), step.alias("step")).dropna()
+
+
+def _control_index(steps: DataFrame, keys: list[str], last_day: date) -> DataFrame:
+    """For each group and day: the mean steps so far as ``index``, and that day's ``controls``."""
+    daily = steps.groupBy(*keys, F.col("day").alias("date")).agg(
+        F.avg("step").alias("step"),
+        F.count("*").alias("controls"),
+        F.stddev("step").alias("spread"),
     )
-    observations = union_all([ranked(ranks), offered(prices)])
-    daily = (
-        union_all([observations.withColumn("date", day_bucket("date")), promoted_days])
-        .groupBy(*LISTING, "date")
-        .agg(
-            F.log(F.min("rank")).alias("level"),
-            F.floor(F.log2(F.max("price"))).alias("price_band"),
-            F.bool_or("promoted").alias("promoted"),
-        )
-    )
-    dense = carry_daily(forward_fill(daily, LISTING, ["date"], ["price_band"]), LISTING, last_day)
-
-    days = Window.partitionBy(LISTING).orderBy("date")
-    observed = F.col("age_days") == 0
-    level, promoted = F.when(observed, F.col("level")), observed & F.col("promoted").isNotNull()
-    before, after = days.rowsBetween(-DAYS_BEFORE, -1), days.rowsBetween(0, DAYS_AFTER - 1)
-    throughout = days.rowsBetween(-DAYS_BEFORE, DAYS_AFTER - 1)
-    return dense.select(
-        *LISTING,
-        "date",
-        F.lag("price_band").over(days).alias("price_band"),
-        F.avg(F.when(~promoted, level)).over(before).alias("before"),
-        F.avg(level).over(after).alias("after"),
-        (F.count_if(promoted).over(throughout) == 0).alias("is_control"),
-    ).dropna(subset=["before", "after"])
+    index = F.sum("step").over(Window.partitionBy(keys).orderBy("date"))
+    dense = carry_daily(daily.withColumn("index", index), keys, last_day)
+    controls = F.when(F.col("age_days") == 0, F.col("controls")).alias("controls")
+    return dense.select(*keys, F.col("date").alias("day"), F.struct("index", controls, "spread"))
+
+
+def _evidence(runs: DataFrame, seen: DataFrame, promoted_days: DataFrame) -> DataFrame:
+    """Each promotion's ranks by ``phase``, before or during it, and one row for its start."""
+
+    def within(days: DataFrame, ranks: DataFrame) -> DataFrame:
+        inside = days.join(ranks, [*LISTING, "day"])
+        inside = inside.where(F.col("date").between(F.col("from"), F.col("to")))
+        return inside.select(*_PROMOTION, "date", "level")
+
+    start = F.col("started_at")
+    during = within(promoted_days, seen)
+    quiet = materialize(seen.join(during, [*LISTING, "date"], "left_anti"))
+    recent = within(_on_each_day(runs, start - F.lit(LEAD_IN), start), quiet)
+    starts = runs.select(*_PROMOTION, start.alias("date"))
+    points = quiet.select(*LISTING, "date", F.struct("date", "level").alias("last"))
+    older = timeline.attach_latest(starts.join(recent, _PROMOTION, "left_anti"), points, LISTING)
+    before = recent.union(older.select(*_PROMOTION, "last.*").dropna())
+    phases = {"before": before, "during": during, "start": starts}
+    rows = union_all(part.withColumn("phase", F.lit(name)) for name, part in phases.items())
+    return rows.withColumn("day", day_bucket("date"))
 
 
 def promotion_uplift(
@@ -109,44 +131,68 @@ def promotion_uplift(
     category_ranks: DataFrame,
     last_day: date,
     min_controls: int = 5,
+    tail: timedelta = TAIL,
 ) -> DataFrame:
     """One row per promotion, with the rank it reached and the one expected without it.
 
-    ``uplift`` is the expected rank divided by the reached one, so 1.25 means that the rank number
-    would have been a quarter higher. ``z_score`` sets its logarithm against the controls' spread.
-    The closest group with ``min_controls`` controls is used and named in ``matched_on``. Estimates
-    are null without such a group, or without ranks on both sides of the start.
+    ``rank_after`` is the geometric mean of the ranks from its start until ``tail`` after its end.
+    ``rank_before`` is that of the unpromoted ranks of the two weeks before, or else the last such
+    rank. ``uplift`` is the expected rank divided by the reached one, so 1.25 means that the rank
+    number would have been a quarter higher. ``z_score`` sets its logarithm against the controls'
+    spread. The closest group with ``min_controls`` controls on the first day is used and named in
+    ``matched_on``. Where there is no uplift, ``missing`` says what was lacking.
     """
     runs = materialize(promotions(deal_prices, coupons))
-    changes = materialize(
-        _rank_changes(runs, ranks, prices, last_day).join(
-            _broadest_category(category_ranks), LISTING, "left"
-        )
-    )
-
-    change = F.col("after") - F.col("before")
-    treated = runs.withColumn("date", day_bucket("started_at"))
-    treated = treated.join(changes, [*LISTING, "date"], "left")
+    levels = ranked(ranks).groupBy(*LISTING, "date").agg(F.log(F.min("rank")).alias("level"))
+    seen = materialize(levels.withColumn("day", day_bucket("date")).where(F.col("day") <= last_day))
+    horizon = F.date_add(F.lit(last_day), 1).cast(TIMESTAMP)
+    end = F.least(F.col("ended_at") + F.lit(tail), horizon)
+    promoted_days = _on_each_day(runs, F.col("started_at"), end)
+
+    groups = materialize(_groups(runs, seen, prices, category_ranks))
+    steps = materialize(_control_steps(seen, promoted_days, last_day).join(groups, LISTING))
+    per_day = _evidence(runs, seen, promoted_days).groupBy(*_PROMOTION, "phase", "day")
+    per_day = materialize(per_day.agg(F.avg("level").alias("level")))
+    rows = materialize(salted_join(per_day, groups, LISTING))
     for name, keys in MATCHES.items():
-        summary = F.struct(
-            F.lit(name).alias("matched_on"),
-            F.count("*").alias("controls"),
-            F.avg(change).alias("change"),
-            F.stddev(change).alias("spread"),
-        )
-        usable = F.when(F.count("*") >= min_controls, summary).alias(f"by_{name}")
-        groups = changes.where("is_control").groupBy(*keys, "date").agg(usable)
-        treated = treated.join(groups, [*keys, "date"], "left")
-
-    match = F.coalesce(*[f"by_{name}" for name in MATCHES])
-    gain = match["change"] - change
-    return treated.select(
+        index = materialize(_control_index(steps, keys, last_day).toDF(*keys, "day", f"by_{name}"))
+        rows = salted_join(rows, index, [*keys, "day"], "left")
+
+    def mean(value: Column, phase: str) -> Column:
+        return F.avg(F.when(F.col("phase") == phase, value))
+
+    def change(value: Column) -> Column:
+        return mean(value, "during") - mean(value, "before")
+
+    def match(name: str) -> Column:
+        group = F.col(f"by_{name}")
+        controls = mean(group["controls"], "start").cast("long")
+        drift, spread = change(F.zeroifnull(group["index"])), mean(group["spread"], "start")
+        found = F.struct(F.lit(name), controls, drift, spread)
+        kind = "struct<matched_on: string, controls: bigint, drift: double, spread: double>"
+        return F.when(controls >= min_controls, found.cast(kind))
+
+    measured = rows.groupBy(_PROMOTION).agg(
+        mean(F.col("level"), "before").alias("before"),
+        mean(F.col("level"), "during").alias("after"),
+        F.greatest(change(F.unix_date("day")), F.lit(1)).alias("days"),
+        F.coalesce(*map(match, MATCHES)).alias("match"),
+    )
+    expected = F.col("before") + F.col("match.drift")
+    gain = expected - F.col("after")
+    missing = (
+        F.when(F.col("after").isNull(), "a rank during the promotion or its tail")
+        .when(F.col("before").isNull(), "an unpromoted rank before the promotion")
+        .when(F.col("match").isNull(), "enough unpromoted listings")
+    )
+    return runs.join(measured, _PROMOTION).select(
         *runs.columns,
-        match["matched_on"].alias("matched_on"),
-        F.zeroifnull(match["controls"]).alias("controls"),
+        "match.matched_on",
+        F.zeroifnull("match.controls").alias("controls"),
         F.exp("before").alias("rank_before"),
         F.exp("after").alias("rank_after"),
-        F.exp(F.col("before") + match["change"]).alias("expected_rank"),
+        F.exp(expected).alias("expected_rank"),
         F.exp(gain).alias("uplift"),
-        F.try_divide(gain, match["spread"]).alias("z_score"),
+        F.try_divide(gain, F.col("match.spread") * F.sqrt("days")).alias("z_score"),
+        missing.alias("missing"),
     )

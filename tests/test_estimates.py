@@ -279,6 +279,40 @@ def test_uplift_finds_a_planted_effect_under_a_market_wide_trend(spark):
     )
 
 
+def test_uplift_measures_each_promotion_over_its_own_span(spark):
+    def hour(n, hours):
+        return march(n).replace(hour=hours)
+
+    ranks = [(asin, march(n), 1000) for asin in "ABCDE" for n in range(30)]
+    ranks += [("short", hour(10, h), 250 if h >= 12 else 1000) for h in (1, 11, 13, 17)]
+    ranks += [("short", hour(12, 1), 1000)]
+    ranks += [("long", march(n), 1000 if n < 15 else 250) for n in range(25)]
+    ranks += [("rare", march(0), 900), ("rare", hour(20, 13), 300), ("new", hour(20, 13), 300)]
+    deals = {"short": 10, "rare": 20, "new": 20, "unranked": 20}
+    tables = {
+        "lightning_deal": [
+            ("CA", asin, hour(n, hours), price)
+            for asin, n in deals.items()
+            for hours, price in ((12, 5), (18, -0.01))
+        ],
+        "coupon_history": [("CA", "long", march(5), "5%", None)],
+        "sales_rank": [("CA", *row) for row in ranks],
+        "new_price_history": [],
+        "category_rank_history": [],
+    }
+    inputs = [frame(spark, name, rows) for name, rows in tables.items()]
+    assert_same_rows(
+        uplift.promotion_uplift(*inputs, day("03-31")).select("asin", "uplift", "missing"),
+        [
+            ("short", 4.0, None),
+            ("long", 2.0, None),
+            ("rare", 3.0, None),
+            ("new", None, "an unpromoted rank before the promotion"),
+            ("unranked", None, "a rank during the promotion or its tail"),
+        ],
+    )
+
+
 def test_each_deal_gets_one_estimate(spark, awkward_data):
     starts = """
         SELECT marketplace, asin, date FROM (
