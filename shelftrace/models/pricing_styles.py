@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelftrace.operators.daily import daily_max_price, offered
 from shelftrace.operators.overlap import overlap_groups
+from shelftrace.operators.relational import salted_join
 from shelftrace.schemas import LISTING
 from shelftrace.session import concurrently
 from shelftrace.storage import materialize
@@ -72,5 +73,7 @@ def repricing_families(prices: DataFrame, min_shared: int = 3) -> DataFrame:
     members = overlap_groups(holdings, ["marketplace"], min_shared).withColumnsRenamed(
         {"item": "asin", "label": "family"}
     )
+    members = materialize(members)
     sizes = members.groupBy("marketplace", "family").agg(F.count("*").alias("family_size"))
-    return members.join(sizes, ["marketplace", "family"]).select(*LISTING, "family", "family_size")
+    sized = salted_join(members, sizes, ["marketplace", "family"])
+    return sized.select(*LISTING, "family", "family_size")

@@ -18,9 +18,12 @@ from shelftrace.operators.relational import broadcast_if_small, top_per_key
 from shelftrace.storage import materialize
 
 MIN_CELL_SIZE = 256
-MAX_CELLS = 100_000
+MAX_CELLS = 30_000
 TILE_SIZE = 20_000
 
+# The centres of all scopes together are broadcast.
+MAX_CENTRES = 200_000
+
 # Distances are computed in blocks of at most this many (16 MB).
 _BLOCK = 2_000_000
 
@@ -44,18 +47,18 @@ def cells_to_search(cells: int, count: int) -> int:
     return max(count + 1, math.ceil(3.5 * cells ** (1 / 3)))
 
 
-def _sample_centres(members: DataFrame) -> dict[str, np.ndarray]:
-    """About ``2 * sqrt(n)`` of each scope's vectors, and at most about ``MAX_CELLS`` in all."""
-    sizes = dict(members.groupBy("scope").count().collect())
-    if not sizes:
-        return {}
-    ceiling = min(1 / MIN_CELL_SIZE, MAX_CELLS / sum(sizes.values()))
-    rates = [(scope, min(ceiling, 2 / math.sqrt(size))) for scope, size in sizes.items()]
-    rate = F.create_map(*[F.lit(part) for pair in rates for part in pair])[F.col("scope")]
-    draw = F.pmod(F.xxhash64("id"), F.lit(2**40)) / 2**40
-    sample = members.where(draw < rate).select("scope", "vector").distinct()
+def _sample_centres(members: DataFrame, max_cells: int) -> dict[str, np.ndarray]:
+    """Of a scope's n vectors about ``2 * sqrt(n)``: from one to about ``max_cells``."""
+    members = members.withColumn("draw", F.pmod(F.xxhash64("id"), F.lit(2**40)) / 2**40)
+    size = F.count("*")
+    rate = F.least(F.lit(1 / MIN_CELL_SIZE), 2 / F.sqrt(size), max_cells / size)
+    rates = members.groupBy("scope").agg(F.greatest(rate, F.min("draw")).alias("rate"))
+    sample = members.join(broadcast_if_small(rates), "scope").where(F.col("draw") <= F.col("rate"))
+    drawn = sample.select("scope", "vector").limit(MAX_CENTRES + 1).collect()
+    if len(drawn) > MAX_CENTRES:
+        raise ValueError(f"over {MAX_CENTRES} cells in all; lower max_cells or search fewer scopes")
     centres = defaultdict(list)
-    for scope, vector in sorted(sample.limit(2 * MAX_CELLS).collect()):
+    for scope, vector in sorted(drawn):
         centres[scope].append(vector)
     return {scope: np.array(vectors) for scope, vectors in centres.items()}
 
@@ -69,7 +72,7 @@ def _with_cells(vectors: DataFrame, centres: dict[str, np.ndarray], count: int)
         cells = []
         for scope, own in points.groupby(scopes):
             queries = np.stack(own.to_numpy())
-            candidates = shared.value.get(scope, queries[:1])
+            candidates = shared.value[scope]
             found = _nearest(queries, candidates, cells_to_search(len(candidates), count))
             cells.append(pd.Series(list(found.astype(np.int32)), own.index))
         return pd.concat(cells).sort_index()
@@ -85,7 +88,7 @@ def _tiles(placed: DataFrame, tile_size: int) -> DataFrame:
         F.ceil(F.count("*") / tile_size).alias("rows"),
         F.ceil(F.count_if(is_own_cell) / tile_size).alias("columns"),
     )
-    grids = broadcast_if_small(grids.where(F.col("columns") > 0), 2 * MAX_CELLS)
+    grids = broadcast_if_small(grids.where(F.col("columns") > 0), MAX_CENTRES)
     visits = visits.join(grids, ["scope", "cell"])
 
     def one(size: str) -> Column:
@@ -120,10 +123,14 @@ def _search_tile(tile: pa.Table, count: int) -> pa.Table:
     )
 
 
-def nearest_neighbours(vectors: DataFrame, count: int, tile_size: int = TILE_SIZE) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, count: int, tile_size: int = TILE_SIZE, max_cells: int = MAX_CELLS
+) -> DataFrame:
     """For each ``id``, its ``count`` nearest others within its ``scope``, by ``vector``.
 
     Returns ``scope``, ``id``, ``place``, ``neighbour`` and the Euclidean ``distance``.
+
+    Each scope gets up to about ``max_cells`` cells, whatever the other scopes hold.
     """
     vectors = materialize(vectors)
     # Any number of ids can share one vector. It is searched for once, and is represented by just
@@ -133,7 +140,8 @@ def nearest_neighbours(vectors: DataFrame, count: int, tile_size: int = TILE_SIZ
         .groupBy("scope", "vector")
         .agg(F.min("id").alias("id"), F.sort_array(F.collect_list("id")).alias("ids"))
     )
-    placed = materialize(_with_cells(distinct.drop("id"), _sample_centres(distinct), count))
+    centres = _sample_centres(distinct, max_cells)
+    placed = materialize(_with_cells(distinct.drop("id"), centres, count))
 
     id_list = distinct.schema["ids"].dataType.simpleString()
     candidates = (

@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftrace.operators.graph import connected_components
-from shelftrace.operators.relational import union_all
+from shelftrace.operators.relational import salted_join, union_all
 from shelftrace.storage import materialize
 
 
 def _with_labels(rows: DataFrame, components: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Add ``label``, the least item known to be united with a row's item."""
     labels = components.withColumnsRenamed({"source": "item", "target": "label"})
-    labelled = rows.join(labels, [*scope, "item"], "left")
+    labelled = salted_join(rows, labels, [*scope, "item"], "left")
     return labelled.withColumn("label", F.coalesce("label", "item"))
 
 
@@ -38,14 +38,14 @@ def _contested(holdings: DataFrame, problem: Sequence[str]) -> DataFrame:
         )
         .where("contested")
     )
-    return holdings.join(elements.drop("contested"), [*problem, "element"])
+    return salted_join(holdings, elements.drop("contested"), [*problem, "element"])
 
 
 def _remaining_links(
     holdings: DataFrame, scope: Sequence[str], problem: Sequence[str], needed: int
 ) -> Iterator[DataFrame]:
     """Links that connect all items which share ``needed`` elements within one ``problem``."""
-    contested = _contested(holdings, problem)
+    contested = materialize(_contested(materialize(holdings), problem))
     if needed == 1:
         yield contested.select(
             *scope, F.col("item").alias("source"), F.col("first_holder").alias("target")
@@ -54,7 +54,7 @@ def _remaining_links(
 
     sizes = contested.groupBy(*problem, "item").agg(F.count("*").alias("size"))
     open_holdings = materialize(
-        contested.join(sizes.where(F.col("size") >= needed), [*problem, "item"])
+        salted_join(contested, sizes.where(F.col("size") >= needed), [*problem, "item"])
     )
     if open_holdings.isEmpty():
         return
@@ -62,7 +62,8 @@ def _remaining_links(
     def extend(leading: DataFrame, shared: str, ranking: list[str]) -> DataFrame:
         """Join holdings with the lower-ranking ``other`` ones of the same item or element."""
         other = F.struct("item", "label", "size", "element", "holders").alias("other")
-        joined = leading.join(open_holdings.select(*problem, shared, other), [*problem, shared])
+        others = open_holdings.select(*problem, shared, other)
+        joined = salted_join(others, leading, [*problem, shared])
         return joined.where(F.struct(*[f"other.{name}" for name in ranking]) < F.struct(*ranking))
 
     item_leads = F.col("size") >= F.col("holders")
@@ -90,11 +91,11 @@ def overlap_groups(holdings: DataFrame, scope: Sequence[str], min_shared: int) -
         .agg(F.min("item").alias("target"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    shared = materialize(holdings.join(first_holders.drop("holders"), [*scope, "element"]))
+    shared = materialize(salted_join(holdings, first_holders.drop("holders"), [*scope, "element"]))
     obvious = shared.groupBy(*scope, F.col("item").alias("source"), "target").count()
     components = connected_components(obvious.where(F.col("count") >= min_shared), scope)
 
     labelled = _with_labels(shared.drop("target"), components, scope)
     if links := list(_remaining_links(labelled, scope, scope, min_shared)):
         components = connected_components(union_all([components, *links]), scope)
-    return _with_labels(holdings.select(*scope, "item").distinct(), components, scope)
+    return _with_labels(materialize(holdings.select(*scope, "item").distinct()), components, scope)
