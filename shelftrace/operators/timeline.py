@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shelftrace.functions.columns import ColumnOrName, as_column
 from shelftrace.functions.times import month_bucket
 from shelftrace.operators.relational import broadcast_if_small, union_all
+from shelftrace.storage import materialize
 
 MAX_SLICE_ROWS = 100_000
 
@@ -187,18 +188,29 @@ def as_of_join(
 ) -> DataFrame:
     """:func:`attach_latest` for raw rows, of which a key can have any number per date.
 
-    Months in which a key has more than ``max_slice_rows`` rows are looked up once per distinct
-    date and joined back on it, which spreads them over the cluster.
+    A first pass over keys and dates alone finds the point in force as each month of rows begins, so
+    the rows themselves are read and shuffled once. Months in which a key has more than
+    ``max_slice_rows`` rows are looked up once per distinct date and joined back on it, which
+    spreads them over the cluster.
     """
     group = [*keys, _SLICE]
+    values = [name for name in points.columns if name not in (*keys, "date")]
     sliced = _sliced(rows, "date", None)
-    sizes = sliced.groupBy(group).count()
-    crowded = broadcast_if_small(sizes.where(F.col("count") > max_slice_rows).select(group))
+    extent = [F.count("*").alias("n"), F.min("date").alias("date")]
+    sizes = materialize(sliced.groupBy(group).agg(*extent))
+    openings = attach_latest(sizes.select(*keys, "date"), points, keys)
+
+    def attach(probes: DataFrame) -> DataFrame:
+        events = union_all([probes.withColumn("_probe", F.lit(True)), points, openings])
+        so_far = Window.partitionBy(group).orderBy("date", "_probe").rowsBetween(*_SO_FAR)
+        in_force = {name: F.last(name, True).over(so_far) for name in values}
+        filled = _sliced(events, "date", None).withColumns(in_force)
+        return filled.where("_probe").select(*probes.columns, *values)
+
+    crowded = broadcast_if_small(sizes.where(F.col("n") > max_slice_rows).select(group))
     if crowded.isEmpty():
-        return attach_latest(rows, points, keys)
-
+        return attach(rows)
     quiet = sliced.join(crowded, group, "left_anti").select(rows.columns)
     busy = sliced.join(crowded, group, "left_semi").select(rows.columns)
-    their_points = points.join(crowded, list(keys), "left_semi")
-    lookup = attach_latest(busy.select(*keys, "date").distinct(), their_points, keys)
-    return attach_latest(quiet, points, keys).unionByName(busy.join(lookup, [*keys, "date"]))
+    lookup = attach(busy.select(*keys, "date").distinct())
+    return attach(quiet).unionByName(busy.join(lookup, [*keys, "date"]))
