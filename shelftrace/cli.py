@@ -7,7 +7,7 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
-from shelftrace.jobs import database, fetch, ingest, panels
+from shelftrace.jobs import database, expiry, fetch, ingest, panels
 from shelftrace.operators.validation import HISTORIES
 from shelftrace.plans.catalog import named_queries
 from shelftrace.plans.ingestion import watchlist_requests
@@ -15,7 +15,7 @@ from shelftrace.session import build_session
 from shelftrace.sinks.tables import known_table
 from shelftrace.sources.database import Database
 from shelftrace.sources.service import FetchLimits, HttpClient
-from shelftrace.sources.tables import read_top_categories
+from shelftrace.sources.tables import read_table, read_top_categories
 
 # Secrets come from the environment, where process lists and shell histories do not show them.
 ACCESS_KEY_VARIABLE = "SHELFTRACE_ACCESS_KEY"
@@ -60,6 +60,12 @@ def _run(args: argparse.Namespace) -> None:
     panels.run_both_stages(spark, args.source, args.target, args.as_of, args.fetched_since)
 
 
+def _expire(args: argparse.Namespace) -> None:
+    """Move the rows of FOLDER that SOURCE no longer watches, or of other years, to ARCHIVE."""
+    watched = watchlist_requests(build_session(args.master), args.source)
+    expiry.expire_histories(watched, args.folder, args.archive, args.as_of)
+
+
 def _database(args: argparse.Namespace) -> Database:
     credentials = {
         option: os.environ[variable]
@@ -73,7 +79,7 @@ def _export(args: argparse.Namespace) -> None:
     """Reload a SQL database's tables, one per marketplace, from FOLDER."""
     spark = build_session(args.master)
     for name in args.tables:
-        rows = ingest.finished_table(spark, args.folder, name)
+        rows = read_table(spark, args.folder, name)
         database.export_table(rows, _database(args), name, args.marketplaces)
 
 
@@ -142,6 +148,8 @@ def _parser() -> argparse.ArgumentParser:
         exchange.add_argument("--session-statement", help="SQL to run before each read")
         exchange.add_argument("--text-type", default=Database.text_type, help="for long text")
 
+    expiring = command(_expire, "source", "folder", "archive")
+
     command(_list)
     querying = command(_query)
     querying.add_argument("name", metavar="NAME", choices=named_queries())
@@ -150,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     querying.add_argument("--output", help="a new Parquet folder for the result")
 
     now = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
-    for timed in (ingesting, filling, running, querying):
+    for timed in (ingesting, filling, running, expiring, querying):
         timed.add_argument("--as-of", type=_utc_time, default=now, help="in UTC; default: now")
     return parser
 

@@ -1,20 +1,27 @@
 """The fetch stage: from the watchlist to landed responses."""
 
 import math
-from collections.abc import Iterator
-from datetime import datetime
+from collections.abc import Iterator, Mapping
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftrace.functions.times import timestamp
-from shelftrace.operators.documents import FETCH_ORDER, split_by_status, succeeded
-from shelftrace.operators.relational import broadcast_if_small
+from shelftrace.functions.times import seconds_between, timestamp
+from shelftrace.operators.documents import (
+    FETCH_ORDER,
+    readable_products,
+    split_by_status,
+    succeeded,
+)
+from shelftrace.operators.histories import stack_histories
+from shelftrace.operators.numbering import numbered
+from shelftrace.operators.relational import broadcast_if_small, salted_join
 from shelftrace.schemas import LISTING, LONG, extended
 from shelftrace.sinks.tables import Table, store
 from shelftrace.sources.service import FETCHED, Client, FetchLimits, fetch_products
 from shelftrace.sources.tables import table_path
-from shelftrace.storage import scratch_folder
+from shelftrace.storage import materialize, scratch_folder
 
 LANDED = extended(FETCHED, response_id=LONG)
 
@@ -62,6 +69,44 @@ def store_open_requests(
     return store(open_requests(requests, responses, started_at), target, "open_requests")
 
 
+def prioritized_requests(
+    requests: DataFrame,
+    responses: DataFrame,
+    histories: Mapping[str, DataFrame],
+    as_of: datetime,
+    recent: timedelta = timedelta(days=30),
+) -> DataFrame:
+    """Each listing once, numbered in ``priority`` by the points that it has probably gained.
+
+    A listing is taken to go on changing as often as in the ``recent`` time before its last readable
+    response. Those without such a response come first.
+    """
+    readable = readable_products(responses.where(F.col("fetched_at") <= timestamp(as_of)))
+    last = F.col("last_fetched_at")
+    newest = F.max("fetched_at").alias("last_fetched_at")
+    fetches = materialize(readable.groupBy(LISTING).agg(newest))
+    times = stack_histories(histories).select("history", *LISTING, "date")
+    activity = (
+        salted_join(times, fetches, LISTING)
+        .where((F.col("date") > last - F.lit(recent)) & (F.col("date") <= last))
+        .groupBy(LISTING)
+        .agg(F.count_distinct("history", "date").alias("points"))
+    )
+    points = F.when(last.isNotNull(), F.zeroifnull("points"))
+    listings = requests.distinct().join(fetches, LISTING, "left").join(activity, LISTING, "left")
+    # The order compares whole numbers, so that equal expectations really tie.
+    weight = points * seconds_between(last, timestamp(as_of))
+    weighted = listings.select(
+        *requests.columns,
+        last,
+        points.alias("recent_points"),
+        (weight / recent.total_seconds()).alias("expected_points"),
+        weight.alias("weight"),
+    )
+    order = [F.desc_nulls_first("weight"), last, *LISTING]
+    return numbered(weighted, order, "priority").drop("weight")
+
+
 def landed_responses(spark: SparkSession, landing: str) -> Table:
     return Table(spark, table_path(landing, "responses"), LANDED)
 

@@ -1,42 +1,36 @@
 """The ingest stage: from landed responses to six year-to-date histories and the rejects."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrace import storage
-from shelftrace.functions.times import timestamp
-from shelftrace.operators.histories import STACKED_COLUMNS, stack_histories, unpack_history
+from shelftrace.functions.times import timestamp, year_start
+from shelftrace.operators.histories import (
+    STACKED_COLUMNS,
+    series_between,
+    stack_histories,
+    unpack_history,
+)
 from shelftrace.operators.time_range import year_to_date
 from shelftrace.operators.validation import HISTORIES, rejected, validate_responses
 from shelftrace.schemas import TABLES
 from shelftrace.session import concurrently
 from shelftrace.sinks.tables import Written, known_table
-from shelftrace.sources.tables import read_table, table_path
+from shelftrace.sources.tables import UNFINISHED, progress_file, read_table, table_path
 
 log = logging.getLogger(__name__)
 
 REJECTS = "rejects"
 INGESTED_TABLES = (*HISTORIES, REJECTS)
 
-# Responses unpack to many times their stored size. Below this size they would be scanned by very
-# few tasks, so they are spread first. Anything larger is never shuffled.
-NARROW_SCAN_BYTES = 16 * 2**20
-
-_UNFINISHED = ""
-
-
-def _progress_file(target: str, table: str) -> str:
-    """The file that names the run which completed ``table``; empty while one is at work on it."""
-    return f"{target}/_finished/{table}"
-
 
 def _completed_by(spark: SparkSession, target: str, table: str) -> str | None:
     is_stored = storage.exists(spark, table_path(target, table))
-    return storage.read_text(spark, _progress_file(target, table)) if is_stored else None
+    return storage.read_text(spark, progress_file(target, table)) if is_stored else None
 
 
 def run_ingest(
@@ -47,35 +41,37 @@ def run_ingest(
     tables: Sequence[str] = INGESTED_TABLES,
     currency_symbol: str = "$",
     fetched_since: datetime | None = None,
+    before_write: Callable[[str], object] = lambda name: log.info("writing %s", name),
 ) -> dict[str, Written]:
     """Decode the responses in ``source`` into ``tables`` of ``target``.
 
     Histories are replaced marketplace by marketplace; one for which nothing was decoded keeps its
-    stored rows. Each completed table is recorded, and starting again with the same responses and
+    stored rows. Each completed table is recorded, and starting again with the same files and
     arguments writes only those that are missing. Returns what this call wrote.
 
     Every fetch repeats a product's past, and every response counts. If ``source`` holds several
-    fetch runs, ``fetched_since`` selects the last.
+    fetch runs, ``fetched_since`` selects the last. ``before_write`` is told each table as it is
+    begun, and can stop the run by raising.
     """
-    landed = storage.content(spark, table_path(source, "responses"))
+    responses = read_table(spark, source, "responses")
+    landed = storage.files_digest(responses)
     run = f"{landed}; since {fetched_since}; as of {as_of}; in {currency_symbol}"
     missing = [name for name in tables if _completed_by(spark, target, name) != run]
     log.info("%d of %d tables are still to be written", len(missing), len(tables))
 
-    responses = read_table(spark, source, "responses")
     if fetched_since:
         responses = responses.where(F.col("fetched_at") >= timestamp(fetched_since))
-    if landed.size < NARROW_SCAN_BYTES:
-        responses = responses.repartitionByRange("marketplace", "response_id")
     histories = [name for name in missing if name != REJECTS]
     validated = validate_responses(responses).select(*TABLES[REJECTS].names, *histories)
     if len(missing) > 1:
         # Parsing is the costly part. It is done once; each table then reads only its own column.
-        validated = storage.materialize(validated)
+        this_year = {name: series_between(name, year_start(as_of), as_of) for name in histories}
+        validated = storage.materialize(validated.withColumns(this_year))
 
     def write(name: str) -> Written:
         table = known_table(spark, target, name)
-        storage.write_text(spark, _progress_file(target, name), _UNFINISHED)
+        storage.write_text(spark, progress_file(target, name), UNFINISHED)
+        before_write(name)
         if name == REJECTS:
             written = table.replace(rejected(validated))
         else:
@@ -83,22 +79,15 @@ def run_ingest(
             written = table.replace_if_nonempty(year_to_date(history, as_of))
             if written.skipped:
                 log.warning("%s keeps its old rows for %s", name, written.skipped)
-        storage.write_text(spark, _progress_file(target, name), run)
+        storage.write_text(spark, progress_file(target, name), run)
         return written
 
     return concurrently(spark, write, missing)
 
 
-def finished_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table, unless an ingest has begun to replace it and has not finished."""
-    if storage.read_text(spark, _progress_file(folder, name)) == _UNFINISHED:
-        raise RuntimeError(f"the ingest of {name} is unfinished; wait for it or start it again")
-    return read_table(spark, folder, name)
-
-
 def stored_histories(spark: SparkSession, target: str) -> DataFrame:
     """The six histories of ``target`` as one table. Columns that a history lacks are null."""
-    tables = {name: finished_table(spark, target, name) for name in HISTORIES}
+    tables = {name: read_table(spark, target, name) for name in HISTORIES}
     return stack_histories(tables).select(STACKED_COLUMNS)
 
 

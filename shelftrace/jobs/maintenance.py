@@ -3,14 +3,15 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrace.functions.times import month_bucket, parse_timestamp
 from shelftrace.operators.relational import latest_per_key
 from shelftrace.operators.staged import ARRIVAL_ORDER, split_staged
 from shelftrace.operators.time_range import year_to_date
-from shelftrace.schemas import LISTING, STRING
+from shelftrace.schemas import LISTING, PRICE_HISTORY, STRING
+from shelftrace.sinks.keyed import KeyedTable, keyed_table
 from shelftrace.sinks.tables import Table, Written, store
 from shelftrace.storage import materialize
 
@@ -46,19 +47,23 @@ def one_row_per_point(prices: DataFrame) -> DataFrame:
     return prices.groupBy(POINT).agg(F.max("price").alias("price"))
 
 
-def upsert_prices(table: Table, staged: DataFrame, target: str) -> DataFrame:
-    """Merge staged points into a price table that has one row per listing and time.
+def price_points(spark: SparkSession, target: str) -> KeyedTable:
+    """A price history with one row per listing and time."""
+    return keyed_table(spark, target, "price_points", PRICE_HISTORY, "date")
 
-    The last delivery of a point wins. Only folders in which a price changes are rewritten, so
+
+def upsert_prices(table: KeyedTable, staged: DataFrame, target: str) -> DataFrame:
+    """Merge staged points into :func:`price_points`.
+
+    The last delivery of a point wins. Only the points whose price changes are written, so
     merging the same rows again does nothing. Unusable rows go to the table ``unusable_prices`` of
     ``target``. Returns the changed points, with ``action`` as ``inserted`` or ``updated``.
     """
-    table.recover()
     usable, unusable = split_staged(staged)
     store(unusable, target, "unusable_prices")
 
     incoming = materialize(latest_per_key(usable, POINT, ARRIVAL_ORDER).select(*POINT, "price"))
-    stored = table.read(table.folders_of(incoming))
+    stored = table.read(among=incoming.select(LISTING).distinct())
     stored = stored.select(*POINT, F.struct("price").alias("stored"))
     action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
     changes = materialize(
@@ -66,7 +71,7 @@ def upsert_prices(table: Table, staged: DataFrame, target: str) -> DataFrame:
         .where(~F.col("price").eqNullSafe(F.col("stored.price")))
         .select(*POINT, "price", action.alias("action"))
     )
-    table.upsert(changes.drop("action"), POINT)
+    table.upsert(changes.drop("action"))
     return changes
 
 

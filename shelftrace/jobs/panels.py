@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrace.functions.times import day_bucket
-from shelftrace.jobs.ingest import finished_table, run_ingest
+from shelftrace.jobs.ingest import run_ingest
 from shelftrace.operators import panels
 from shelftrace.operators.daily import SUB_LEVEL, TOP_LEVEL, daily_best_rank, daily_max_price
 from shelftrace.operators.gapfill import fill_frame
@@ -16,8 +16,9 @@ from shelftrace.operators.grid import panel_frame
 from shelftrace.operators.relational import narrow_to, union_all
 from shelftrace.schemas import DATE, LISTING, TABLES, extended
 from shelftrace.session import concurrently
+from shelftrace.sinks.keyed import KeyedTable, keyed_table
 from shelftrace.sinks.tables import CsvTable, Table, Written, known_table
-from shelftrace.sources.tables import read_top_categories, table_path
+from shelftrace.sources.tables import read_table, read_top_categories, table_path
 from shelftrace.storage import materialize
 
 PANELS = ("price_panel", "category_panel", "sub_category_panel")
@@ -42,8 +43,8 @@ def run_panels(
     empty. ``top_categories`` defaults to those of ``source``. Any failed write fails the run, and
     running it again is always safe.
     """
-    prices = finished_table(spark, source, "new_price_history")
-    ranks = finished_table(spark, source, "category_rank_history")
+    prices = read_table(spark, source, "new_price_history")
+    ranks = read_table(spark, source, "category_rank_history")
     if top_categories is None:
         top_categories = read_top_categories(spark, source)
     if marketplaces is not None:
@@ -145,16 +146,20 @@ def extend_price_panel(
     return table.append(unstored(filled).withColumn("loaded_on", F.lit(day)))
 
 
+def published_price_panel(spark: SparkSession, target: str) -> KeyedTable:
+    """A price panel whose single cells can be corrected."""
+    return keyed_table(spark, target, "published_price_panel", TABLES["price_panel"], "date")
+
+
 def restate_price_panel(
-    table: Table, prices: DataFrame, late_prices: DataFrame, last_day: date
+    table: KeyedTable, prices: DataFrame, late_prices: DataFrame, last_day: date
 ) -> DataFrame:
     """Correct a stored price panel for observations that arrived after it was built.
 
     ``late_prices`` add to ``prices``, from which the panel was built through ``last_day``. Only
-    their listings are filled again, and only folders with a changed cell are rewritten. Returns
-    the changed cells with ``old_price`` and ``new_price``.
+    their listings are read and filled again, and only changed cells are written. Returns these
+    with ``old_price`` and ``new_price``.
     """
-    table.recover()
     late_days = materialize(daily_max_price(late_prices))
     affected = late_days.select(LISTING).distinct()
     known_days = daily_max_price(narrow_to(prices, affected)).withColumn("known", F.col("price"))
@@ -163,16 +168,15 @@ def restate_price_panel(
         .groupBy(*LISTING, "date")
         .agg(F.max("known").alias("known"), F.max("price").alias("new_price"))
     )
-    frame = table.read().groupBy(LISTING).agg(F.min("date").alias("first_day"))
-    filled = fill_frame(frame.join(affected, LISTING), daily, last_day)
+    stored = materialize(table.read(among=affected).withColumnRenamed("price", "old_price"))
+    frame = stored.groupBy(LISTING).agg(F.min("date").alias("first_day"))
 
     def differing(rows: DataFrame, price: str) -> DataFrame:
-        return materialize(rows.where(~F.col(price).eqNullSafe(F.col("new_price"))))
+        return rows.where(~F.col(price).eqNullSafe(F.col("new_price")))
 
-    # The few cells that the late prices change are found before the stored panel is joined.
+    # The few cells that the late prices change are found before the stored ones are joined.
     cell = ["marketplace", "date", "asin"]
-    changed = differing(filled, "known").drop("known")
-    stored = table.read().withColumnRenamed("price", "old_price")
-    corrections = differing(stored.join(changed, cell), "old_price")
-    table.upsert(corrections.select(*cell, F.col("new_price").alias("price")), cell)
+    changed = differing(fill_frame(frame, daily, last_day), "known").drop("known")
+    corrections = materialize(differing(stored.join(changed, cell), "old_price"))
+    table.upsert(corrections.select(*cell, F.col("new_price").alias("price")))
     return corrections

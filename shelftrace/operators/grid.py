@@ -21,6 +21,11 @@ def distinct_products(history: DataFrame) -> DataFrame:
     return history.select(LISTING).distinct()
 
 
+def first_observations(history: DataFrame) -> DataFrame:
+    """Each listing's earliest ``date``: all that :func:`panel_frame` needs of a history."""
+    return history.groupBy(LISTING).agg(F.min("date").alias("date"))
+
+
 def panel_frame(prices: DataFrame, category_ranks: DataFrame) -> DataFrame:
     """The listings of the panels, each with the ``first_day`` of its marketplace.
 

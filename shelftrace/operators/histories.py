@@ -1,7 +1,7 @@
 """Unpacking validated documents into histories, and packing histories again."""
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +13,12 @@ from shelftrace.functions.money import (
     price_to_cents,
 )
 from shelftrace.functions.series import series_fault_sql
-from shelftrace.functions.times import decode_minutes, encode_minutes
+from shelftrace.functions.times import decode_minutes, encode_minutes, series_minute
 from shelftrace.operators.daily import price_points
 from shelftrace.operators.documents import FETCH_ORDER, newest_per_listing, readable_products
 from shelftrace.operators.relational import union_all
 from shelftrace.operators.unnest import unnest_strided
-from shelftrace.operators.validation import COUPONS, HISTORIES
+from shelftrace.operators.validation import COUPONS
 from shelftrace.schemas import LISTING, TABLES
 
 STACKED_COLUMNS = [
@@ -68,20 +68,15 @@ def unpack_history(validated: DataFrame, history: str, currency_symbol: str = "$
     return points.select(TABLES[history].names)
 
 
-def unpack_all_histories(validated: DataFrame, currency_symbol: str = "$") -> DataFrame:
-    """The six histories stacked, in a single pass over the documents."""
-    packed = validated.select(*LISTING, F.inline(F.concat(*HISTORIES)))
-    stride = F.when(F.col("history") == COUPONS, len(_TRIPLE)).otherwise(len(_PAIR))
-    readings = defaultdict(list)
-    for history in HISTORIES:
-        for name, value in _decoded_values(history, currency_symbol).items():
-            readings[name].append(F.when(F.col("history") == history, value))
-    values = {name: F.coalesce(*options) for name, options in readings.items()}
-    return (
-        unnest_strided(packed, "series", _TRIPLE, stride)
-        .withColumns({"date": decode_minutes("minute"), **values})
-        .select(STACKED_COLUMNS)
-    )
+def series_between(history: str, start: datetime, end: datetime) -> Column:
+    """The validated series of ``history``, still packed, without the minutes outside a period."""
+    stride = len(_TRIPLE if history == COUPONS else _PAIR)
+    period = series_minute(start), series_minute(end)
+
+    def cut(series: Column) -> Column:
+        return F.filter(series, lambda _, at: F.get(series, at - at % stride).between(*period))
+
+    return F.transform(history, lambda packed: packed.withField("series", cut(packed["series"])))
 
 
 def stack_histories(histories: Mapping[str, DataFrame]) -> DataFrame:

@@ -14,6 +14,7 @@ from shelftrace.session import shuffle_partitions
 
 MAX_BROADCAST_ROWS = 10_000
 MAX_BROADCAST_KEYS = 200_000
+MAX_PUSHED_VALUES = 100
 
 _MIN_ROWS_PER_SALT = 100
 _SAMPLES_PER_SALT = 20
@@ -52,6 +53,21 @@ def narrow_to(rows: DataFrame, keys: DataFrame, max_keys: int = MAX_BROADCAST_KE
     return rows.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
+def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of the distinct ``keys``, which have no nulls.
+
+    If their last column has few values, the scan is told these and skips the pages without them.
+    """
+    name = keys.columns[-1]
+    head = keys.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    if head.num_rows > MAX_BROADCAST_KEYS:
+        return rows.join(keys, keys.columns, "left_semi").select(rows.columns)
+    if len(values := head[name].unique()) <= MAX_PUSHED_VALUES:
+        rows = rows.where(F.col(name).isin(values.to_pylist()))
+    listed = rows.sparkSession.createDataFrame(head, keys.schema) if head.num_rows else keys
+    return rows.join(F.broadcast(listed), keys.columns, "left_semi").select(rows.columns)
+
+
 def _salts_of_hot_keys(hashes: DataFrame) -> dict[int, int]:
     """How many even shares of a shuffle each value fills, for those that fill more than one.
 

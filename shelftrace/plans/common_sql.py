@@ -121,6 +121,15 @@ def days_from(first_day: str, last_day: str = TODAY) -> str:
     return f"unnest(generate_series({first_day}, {last_day}, INTERVAL 1 DAY))::DATE"
 
 
+ALL_HISTORIES = """(
+    SELECT 'coupon_history' AS history, * FROM coupon_history
+    UNION ALL BY NAME SELECT 'lightning_deal' AS history, * FROM lightning_deal
+    UNION ALL BY NAME SELECT 'new_price_history' AS history, * FROM new_price_history
+    UNION ALL BY NAME SELECT 'sales_history' AS history, * FROM sales_history
+    UNION ALL BY NAME SELECT 'sales_rank' AS history, * FROM sales_rank
+    UNION ALL BY NAME SELECT 'category_rank_history' AS history, * FROM category_rank_history
+)"""
+
 OFFERS = "(FROM new_price_history WHERE price > 0)"
 
 STARTS = """(

@@ -1,9 +1,11 @@
 """Fetching product documents and turning them into histories."""
 
+from contextlib import suppress
 from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelftrace.analytics.drift import field_drift
 from shelftrace.jobs import fetch, ingest
 from shelftrace.operators.histories import unpack_all_slots
 from shelftrace.operators.validation import HISTORIES, rejected, validate_responses
@@ -42,6 +44,22 @@ def resume_stopped_fetch(
     )
 
 
+def fetch_priority(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Store the watchlist as the next work list, with the listings that changed most first."""
+    histories = {name: read_table(spark, data_dir, name) for name in HISTORIES}
+    requests = watchlist_requests(spark, data_dir)
+    responses = read_table(spark, data_dir, "responses")
+    ordered = fetch.prioritized_requests(requests, responses, histories, as_of)
+    return store(ordered, target or scratch_folder(spark), "prioritized_requests")
+
+
+def response_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and kind of value that the service has sent, and when."""
+    return field_drift(read_table(spark, data_dir, "responses"))
+
+
 def ingest_histories(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
@@ -54,9 +72,15 @@ def ingest_histories(
 def resume_stopped_ingest(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """A recovery drill: stop an ingest after three tables, start it again and audit the result."""
+    """A recovery drill: break off an ingest halfway, start it again and audit the result."""
     target = target or scratch_folder(spark)
-    ingest.run_ingest(spark, data_dir, target, as_of, tables=HISTORIES[:3])
+
+    def break_off(table: str) -> None:
+        if table not in HISTORIES[:3]:
+            raise InterruptedError(f"the drill stops this run as it begins {table}")
+
+    with suppress(InterruptedError):
+        ingest.run_ingest(spark, data_dir, target, as_of, before_write=break_off)
     ingest.run_ingest(spark, data_dir, target, as_of)
     return ingest.audit_histories(ingest.stored_histories(spark, target))
 
@@ -66,7 +90,7 @@ def _ingest_one(
 ) -> DataFrame:
     target = target or scratch_folder(spark)
     ingest.run_ingest(spark, data_dir, target, as_of, tables=[history])
-    return ingest.finished_table(spark, target, history)
+    return read_table(spark, target, history)
 
 
 def ingest_coupon_history(

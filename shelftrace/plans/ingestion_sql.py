@@ -1,7 +1,9 @@
 """The results of :mod:`shelftrace.plans.ingestion`, stated in DuckDB SQL."""
 
 from shelftrace.plans.common_sql import (
+    ALL_HISTORIES,
     EPOCH,
+    NOW,
     POINTS,
     PRODUCTS,
     REAL_MINUTES,
@@ -112,3 +114,48 @@ FROM pairs
 QUALIFY bool_and(coalesce(minutes BETWEEN {REAL_MINUTES}, false))
     OVER (PARTITION BY marketplace, asin, slot)
 """
+
+FETCH_PRIORITY = f"""
+WITH fetches AS (
+    SELECT marketplace, asin, max(fetched_at) AS last_fetched_at
+    FROM {PRODUCTS} WHERE fetched_at <= {NOW} GROUP BY ALL
+),
+activity AS (
+    SELECT marketplace, asin, last_fetched_at, count(date) FILTER (
+        date > last_fetched_at - INTERVAL 30 DAYS AND date <= last_fetched_at) AS recent_points
+    FROM fetches
+    NATURAL LEFT JOIN (SELECT DISTINCT history, marketplace, asin, date FROM {ALL_HISTORIES})
+    GROUP BY marketplace, asin, last_fetched_at
+)
+SELECT row_number() OVER (
+    ORDER BY expected_points DESC NULLS FIRST, last_fetched_at, marketplace, asin) AS priority, *
+FROM (
+    SELECT DISTINCT marketplace, domain_id, asin, last_fetched_at, recent_points,
+        recent_points * date_diff('second', last_fetched_at, {NOW}) / 2592000 AS expected_points
+    FROM {REQUESTS} LEFT JOIN activity USING (marketplace, asin)
+)
+"""
+
+RESPONSE_FIELD_DRIFT = """
+WITH RECURSIVE nodes(response_id, path, value) AS (
+    SELECT DISTINCT response_id, '$', CASE WHEN json_valid(body) THEN body::JSON END
+    FROM responses WHERE status_code = 200
+    UNION ALL
+    SELECT response_id, nodes.path || CASE
+            WHEN json_type(nodes.value) = 'ARRAY'
+                THEN if(nodes.path = '$.products[].csv', '[' || member.key || ']', '[]')
+            ELSE if(nodes.path = '$.products[].salesRanks', '.*', '.' || member.key)
+        END, coalesce(member.value, 'null')
+    FROM nodes, json_each(nodes.value) AS member
+    WHERE json_type(nodes.value) IN ('ARRAY', 'OBJECT')
+)
+SELECT marketplace, path,
+    CASE WHEN value IS NULL THEN 'invalid'
+        WHEN json_type(value) = 'VARCHAR' THEN 'string'
+        WHEN json_type(value) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+        ELSE lower(json_type(value)) END AS kind,
+    count(*) AS occurrences, count(DISTINCT response_id) AS responses,
+    min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+FROM nodes NATURAL JOIN (SELECT DISTINCT response_id, marketplace, fetched_at FROM responses)
+GROUP BY ALL
+"""

@@ -7,14 +7,21 @@ from pyspark.sql import functions as F
 
 from shelftrace.analytics import quality
 from shelftrace.functions.times import day_bucket
-from shelftrace.jobs import maintenance
-from shelftrace.operators.histories import as_observations, pack_prices, stack_histories
+from shelftrace.jobs import expiry, maintenance
+from shelftrace.operators.histories import (
+    STACKED_COLUMNS,
+    as_observations,
+    pack_prices,
+    stack_histories,
+)
+from shelftrace.operators.relational import union_all
 from shelftrace.operators.validation import COUPONS, HISTORIES
 from shelftrace.plans import AS_OF
 from shelftrace.plans.ingestion import watchlist_requests
 from shelftrace.plans.panels import panel_sources
 from shelftrace.schemas import LISTING, TIMESTAMP
-from shelftrace.sinks.tables import known_table, store, table_like
+from shelftrace.session import concurrently
+from shelftrace.sinks.tables import known_table, store
 from shelftrace.sources.tables import read_table, read_tables
 from shelftrace.storage import scratch_folder
 
@@ -47,7 +54,7 @@ def upsert_staged_prices(
     """Merge the staged points into a keyed copy of the price history; show each row's fate."""
     target = target or scratch_folder(spark)
     prices, staged = read_tables(spark, data_dir, "new_price_history", "staged_prices")
-    table = table_like(prices, target, "price_points", ["month"])
+    table = maintenance.price_points(spark, target)
     table.replace(maintenance.one_row_per_point(prices))
     changes = maintenance.upsert_prices(table, staged, target)
     merged = table.read().join(changes.drop("price"), maintenance.POINT, "left")
@@ -62,6 +69,24 @@ def compact_rank_history(
     return maintenance.compact_rank_history(ranks, target or scratch_folder(spark))
 
 
+def expire_stored_histories(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Archive unwatched and out-of-year rows from a copy of the histories; show each row's fate."""
+    target = target or scratch_folder(spark)
+    archive = f"{target}/archive"
+    tables = {name: known_table(spark, target, name) for name in HISTORIES}
+    absent = [name for name, table in tables.items() if not table.stored_folders()]
+    sources = dict(zip(absent, read_tables(spark, data_dir, *absent)))
+    concurrently(spark, lambda name: tables[name].replace(sources[name]), sources)
+    expiry.expire_histories(watchlist_requests(spark, data_dir), target, archive, as_of)
+    rows = {
+        name: union_all([table.read(), expiry.archive_of(spark, archive, name).read()])
+        for name, table in tables.items()
+    }
+    return stack_histories(rows).select(*STACKED_COLUMNS, "status").fillna(expiry.KEPT, "status")
+
+
 def pack_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's prices as one flat series of minutes and cents, as the service sends them."""
     return pack_prices(read_table(spark, data_dir, "new_price_history"))

@@ -1,6 +1,7 @@
 """The results of :mod:`shelftrace.plans.maintenance`, stated in DuckDB SQL."""
 
 from shelftrace.plans.common_sql import (
+    ALL_HISTORIES,
     EPOCH,
     POINTS,
     REQUESTS,
@@ -136,3 +137,15 @@ FROM {highest_per_time("compared")} old
 FULL JOIN {highest_per_time("newest")} new USING (marketplace, asin, date)
 WHERE {THIS_YEAR} AND round(old.price * 100) IS DISTINCT FROM round(new.price * 100)
 """
+
+EXPIRE_STORED_HISTORIES = f"""
+SELECT history, marketplace, asin, category, date, price, rank, one_time_coupon,
+    subscribe_and_save_coupon,
+    if(bool_or(fate = 'kept') OVER (PARTITION BY history, marketplace), fate, 'kept') AS status
+FROM (
+    SELECT *, CASE WHEN watched IS NULL THEN 'unwatched'
+        WHEN {THIS_YEAR} THEN 'kept' ELSE 'outside_year' END AS fate
+    FROM {ALL_HISTORIES}
+    NATURAL LEFT JOIN (SELECT DISTINCT marketplace, asin, true AS watched FROM {REQUESTS})
+)
+"""

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from shelftrace.functions.times import year_start
 from shelftrace.jobs import panels as jobs
 from shelftrace.operators import daily, panels
-from shelftrace.operators.grid import panel_frame
+from shelftrace.operators.grid import first_observations, panel_frame
 from shelftrace.operators.time_range import filter_time_range
 from shelftrace.plans import AS_OF
-from shelftrace.sinks.tables import known_table, store
+from shelftrace.session import concurrently
+from shelftrace.sinks.tables import store
 from shelftrace.sources.tables import read_table, read_tables
-from shelftrace.storage import scratch_folder
+from shelftrace.storage import materialize, scratch_folder
 
 
 def panel_sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -31,15 +32,18 @@ def price_panel(
 ) -> DataFrame:
     """Every ranked listing's last known daily price on every day, computed but not stored."""
     prices, ranks = panel_sources(spark, data_dir)
-    frame = panel_frame(prices, ranks)
-    return panels.price_panel(frame, daily.daily_max_price(prices), as_of.date(), ordered)
+    # Each history is scanned once, into the little that the panel needs of it.
+    reduced = [daily.daily_max_price(prices), first_observations(ranks)]
+    daily_prices, listings = concurrently(spark, materialize, reduced).values()
+    frame = panel_frame(daily_prices, listings)
+    return panels.price_panel(frame, daily_prices, as_of.date(), ordered)
 
 
 def _rank_panel(
     category_type: str, spark: SparkSession, data_dir: str, as_of: datetime, ordered: bool = False
 ) -> DataFrame:
-    frame = panel_frame(*panel_sources(spark, data_dir))
-    daily_ranks = daily_best_rank(spark, data_dir)
+    daily_ranks = materialize(daily_best_rank(spark, data_dir))
+    frame = panel_frame(read_table(spark, data_dir, "new_price_history"), daily_ranks)
     return panels.rank_panel(frame, daily_ranks, as_of.date(), category_type, ordered)
 
 
@@ -123,7 +127,7 @@ def restate_price_panel(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Publish the price panel, correct it for this year's staged points and list the changes."""
-    table = known_table(spark, target or scratch_folder(spark), "price_panel")
+    table = jobs.published_price_panel(spark, target or scratch_folder(spark))
     table.replace(price_panel(spark, data_dir, as_of))
     prices, staged = read_tables(spark, data_dir, "new_price_history", "staged_prices")
     late_prices = filter_time_range(staged, year_start(as_of), datetime.max)

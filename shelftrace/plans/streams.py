@@ -12,18 +12,25 @@ from shelftrace.sources.tables import read_table, stream_table
 from shelftrace.storage import scratch_folder
 from shelftrace.streaming import histories, responses, staged
 
+# A backlog is taken in batches of this many files, so that a stop costs one batch at most.
+FILES_PER_BATCH = 1000
+
+
+def _landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return stream_table(spark, data_dir, name, FILES_PER_BATCH)
+
 
 def stream_ingest_histories(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Add the unseen points of landed responses to the six histories; return these stacked."""
-    landed = stream_table(spark, data_dir, "responses")
+    landed = _landed(spark, data_dir, "responses")
     return responses.ingest_histories(landed, target or scratch_folder(spark), as_of).result()
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The share of failed requests per marketplace over a sliding hour."""
-    landed = stream_table(spark, data_dir, "responses")
+    landed = _landed(spark, data_dir, "responses")
     return responses.fetch_health(landed, target or scratch_folder(spark)).result()
 
 
@@ -31,13 +38,13 @@ def stream_route_staged_rows(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Each staged delivery once, routed as on time, late or invalid."""
-    deliveries = stream_table(spark, data_dir, "staged_prices")
+    deliveries = _landed(spark, data_dir, "staged_prices")
     return staged.route_rows(deliveries, target or scratch_folder(spark)).result()
 
 
 def stream_latest_price(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every listing's current price, despite late and corrected deliveries."""
-    deliveries = stream_table(spark, data_dir, "staged_prices")
+    deliveries = _landed(spark, data_dir, "staged_prices")
     return staged.latest_prices(deliveries, target or scratch_folder(spark)).result()
 
 
@@ -45,7 +52,7 @@ def stream_price_drop_alerts(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """An alert for each arriving price that is a tenth or more below the last known one."""
-    deliveries = stream_table(spark, data_dir, "staged_prices")
+    deliveries = _landed(spark, data_dir, "staged_prices")
     return staged.price_drop_alerts(deliveries, target or scratch_folder(spark)).result()
 
 
@@ -54,7 +61,7 @@ def stream_daily_best_rank(
 ) -> DataFrame:
     """Each listing's lowest rank per day and category, kept current."""
     return histories.daily_best_ranks(
-        stream_table(spark, data_dir, "category_rank_history"),
+        _landed(spark, data_dir, "category_rank_history"),
         read_table(spark, data_dir, "top_categories"),
         target or scratch_folder(spark),
     ).result()
@@ -64,7 +71,7 @@ def stream_price_panel(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Carried daily prices, repaired whenever a late point arrives."""
-    prices = stream_table(spark, data_dir, "new_price_history")
+    prices = _landed(spark, data_dir, "new_price_history")
     return histories.price_panel(prices, target or scratch_folder(spark), as_of.date()).result()
 
 
@@ -72,7 +79,7 @@ def stream_repricing_bursts(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Runs of three or more prices of a listing, each within two hours of the one before."""
-    prices = stream_table(spark, data_dir, "new_price_history")
+    prices = _landed(spark, data_dir, "new_price_history")
     return histories.repricing_bursts(prices, target or scratch_folder(spark)).result()
 
 
@@ -81,7 +88,7 @@ def stream_ranks_after_deals(
 ) -> DataFrame:
     """The sales ranks seen in the 24 hours after each deal price."""
     return histories.ranks_after_deals(
-        stream_table(spark, data_dir, "lightning_deal"),
-        stream_table(spark, data_dir, "sales_rank"),
+        _landed(spark, data_dir, "lightning_deal"),
+        _landed(spark, data_dir, "sales_rank"),
         target or scratch_folder(spark),
     ).result()

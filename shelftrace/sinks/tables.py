@@ -14,7 +14,6 @@ from shelftrace import storage
 from shelftrace.functions.times import month_bucket, week_bucket
 from shelftrace.operators.relational import empty_frame
 from shelftrace.schemas import DATE, INT, TABLES
-from shelftrace.session import cached
 from shelftrace.sources.tables import in_declared_form, table_path
 
 log = logging.getLogger(__name__)
@@ -32,8 +31,6 @@ _PERIODS = {
     "year": _Period(F.year, INT),
 }
 
-_PUBLISHING, _PUBLISHED = "publishing", "published"
-
 
 def _folder_value(name: str) -> str:
     """The value that Spark has escaped into a folder name like ``marketplace=CA``."""
@@ -84,18 +81,11 @@ class Table:
             for path in storage.matching_paths(self.spark, f"{self.path}/{pattern}")
         }
 
-    def folders_of(self, rows: DataFrame) -> Column:
-        """A condition for :meth:`read` that selects the folders which ``rows`` belong in."""
-        names = self._with_periods(rows).select(self._folder()).distinct().collect()
-        return self._folder().isin([name for (name,) in names])
-
     def append(self, rows: DataFrame) -> Written:
-        self.recover()
         return self._write(rows, "append")
 
     def replace_if_nonempty(self, rows: DataFrame) -> Written:
         """Replace the folders that ``rows`` has rows for, and do not touch any other."""
-        self.recover()
         return self._write(rows, "overwrite")
 
     def replace(self, rows: DataFrame, scope: Collection[str] | None = None) -> Written:
@@ -109,62 +99,6 @@ class Table:
                 self._writer(nothing, "overwrite").save(paths[name])
         return written
 
-    def merge(
-        self,
-        changes: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> Column:
-        """Replace the rows that share their ``keys`` with a change by ``combine(rows, changes)``.
-
-        Keys must not be null. Only the folders that ``changes`` fall into are rewritten, and their
-        other rows are just copied. Returns a condition that selects these folders in :meth:`read`.
-        """
-
-        def change(stored: DataFrame) -> DataFrame:
-            combined = combine(stored.join(changes, list(keys), "left_semi"), changes)
-            kept = stored.join(changes, list(keys), "left_anti")
-            return kept.unionByName(self._rebalanced(combined))
-
-        with cached(changes):
-            touched = self.folders_of(changes)
-            self._rewrite(touched, change)
-        return touched
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """A :meth:`merge` in which the changes always win."""
-        self.merge(changes, keys, lambda _, new: new)
-
-    def recover(self) -> None:
-        """Complete a :meth:`merge` whose new content is saved but not yet fully in place."""
-        if storage.read_text(self.spark, self._state) == _PUBLISHING:
-            self._write(self.spark.read.schema(self.schema).parquet(self._pending), "overwrite")
-            storage.write_text(self.spark, self._state, _PUBLISHED)
-
-    def _rewrite(self, where: Column, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the folders selected by ``where`` with rows computed from their own content.
-
-        Swapping folders is not atomic, and the old rows cannot be had again afterwards. The new
-        content is therefore first saved beside the table, from where :meth:`recover` can finish
-        an interrupted swap.
-        """
-        self.recover()
-        stored = self.read(where)
-        if stored.isEmpty():
-            self.replace_if_nonempty(change(stored))
-            return
-        change(stored).select(self.schema.names).write.parquet(self._pending, mode="overwrite")
-        storage.write_text(self.spark, self._state, _PUBLISHING)
-        self.recover()
-
-    @property
-    def _pending(self) -> str:
-        return f"{self.path}.rewrite/rows"
-
-    @property
-    def _state(self) -> str:
-        return f"{self.path}.rewrite/state"
-
     def _periods(self) -> list[str]:
         return [name for name in self.folders if name not in self.schema.names]
 

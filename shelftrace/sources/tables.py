@@ -20,12 +20,29 @@ DEFAULT_TOP_CATEGORIES = [
     "Office Products",
 ]
 
+UNFINISHED = ""
+
+
+class UnfinishedTable(RuntimeError):
+    """An ingest has begun to replace a table and has not finished."""
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder keeps a table, be it one file or a directory of files."""
     return f"{folder}/{name}.parquet"
 
 
+def progress_file(folder: str, name: str) -> str:
+    """The file that names the run which completed a table; empty while one is at work on it."""
+    return f"{folder}/_finished/{name}"
+
+
+def _finished_path(spark: SparkSession, folder: str, name: str) -> str:
+    if storage.read_text(spark, progress_file(folder, name)) == UNFINISHED:
+        raise UnfinishedTable(f"the ingest of {name} is unfinished; wait for it or start it again")
+    return table_path(folder, name)
+
+
 def in_declared_form(rows: DataFrame, schema: StructType) -> DataFrame:
     """Undo what folders do to a table: their columns come last, and an empty name reads as null."""
     rows = rows.select(schema.names)
@@ -33,7 +50,8 @@ def in_declared_form(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    schema, path = TABLES[name], table_path(folder, name)
+    """A table of a folder. Raises :class:`UnfinishedTable` while an ingest is replacing it."""
+    schema, path = TABLES[name], _finished_path(spark, folder, name)
     rows = spark.read.schema(schema).parquet(path)
     return rows if storage.is_file(spark, path) else in_declared_form(rows, schema)
 
@@ -53,7 +71,7 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A table as a stream of its files, oldest first."""
-    schema, path = TABLES[name], table_path(folder, name)
+    schema, path = TABLES[name], _finished_path(spark, folder, name)
     if storage.is_file(spark, path):
         # The file source takes a directory or a pattern, but not the name of a single file.
         path = re.sub(r"([^/]+)$", r"{\1}", path)

@@ -6,9 +6,9 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelftrace.session import default_settings
 
@@ -52,22 +52,15 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in file_system.globStatus(resolved) or []]
 
 
-class Content(NamedTuple):
-    """Facts about a path that change when files are added to it or replaced in it."""
+def files_digest(rows: DataFrame) -> str:
+    """Changes with the path, size or modification time of any file that ``rows`` reads.
 
-    path: str
-    files: int
-    size: int
-    changed: int | None
-
-
-def content(spark: SparkSession, path: str) -> Content:
-    file_system, resolved = _resolve(spark, path)
-    summary = file_system.getContentSummary(resolved)
-    status = file_system.getFileStatus(resolved)
-    # Object stores make up a new time for a folder whenever they are asked.
-    changed = status.getModificationTime() if status.isFile() else None
-    return Content(path, summary.getFileCount(), summary.getLength(), changed)
+    It comes from the listing that ``rows`` itself holds, and reads none of its columns.
+    """
+    facts = [f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")]
+    files = rows.select(facts).distinct().select(F.xxhash64("*").alias("hash"))
+    count, digest = files.agg(F.count("*"), F.bit_xor("hash")).first()
+    return f"{count} files with digest {digest}"
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

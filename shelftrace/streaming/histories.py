@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftrace import storage
-from shelftrace.functions.times import day_bucket, encode_minutes, month_bucket, week_bucket
+from shelftrace.functions.times import day_bucket, encode_minutes, week_bucket
 from shelftrace.operators.daily import classify_category, daily_max_price, offered, ranked
 from shelftrace.operators.gapfill import carry_daily
-from shelftrace.operators.relational import union_all
+from shelftrace.operators.relational import only_keys, union_all
 from shelftrace.schemas import (
     BOOLEAN,
     DATE,
@@ -23,9 +23,9 @@ from shelftrace.schemas import (
     extended,
     struct,
 )
-from shelftrace.sinks.tables import Table, table_like
-from shelftrace.sources.tables import table_path
-from shelftrace.streaming.runner import StreamJob, append_to, maintain
+from shelftrace.sinks.keyed import keyed_table
+from shelftrace.sinks.tables import table_like
+from shelftrace.streaming.runner import StreamJob, maintain
 
 DAILY_RANKS = struct(
     marketplace=STRING,
@@ -55,11 +55,11 @@ def daily_best_ranks(
 ) -> StreamJob:
     """Keep each listing's lowest rank per day and category.
 
-    The stored table is the only state: a batch is folded into the weeks that it touches, and
+    The stored table is the only state: a batch writes just the rows that it changes, so
     folding it in twice changes nothing.
     """
-    path = table_path(target, "daily_best_ranks")
-    table = Table(category_ranks.sparkSession, path, DAILY_RANKS, ["week"])
+    spark = category_ranks.sparkSession
+    table = keyed_table(spark, target, "daily_best_ranks", DAILY_RANKS, "date", "category")
 
     def best(*parts: DataFrame) -> DataFrame:
         return (
@@ -71,7 +71,7 @@ def daily_best_ranks(
     def absorb(batch: DataFrame, batch_id: int) -> None:
         observations = batch.withColumnsRenamed({"date": "last_seen", "rank": "best_rank"})
         daily = observations.withColumn("date", day_bucket("last_seen"))
-        table.merge(best(classify_category(daily, top_categories)), [*LISTING, "date"], best)
+        table.merge(best(classify_category(daily, top_categories)), best)
 
     return StreamJob([maintain(category_ranks, table.path, absorb, every)], table.read)
 
@@ -81,35 +81,35 @@ def price_panel(
 ) -> StreamJob:
     """Keep every listing's carried daily price, through ``last_day`` or else through today.
 
-    A batch is folded into a table of observed daily prices. The panel is then filled again from
-    the earliest month that the batch touches, starting from the stored day before that month.
+    A batch is folded into a table of observed daily prices. Its listings are filled again, and only
+    the days that then differ are written. When the calendar has moved on, all listings gain its
+    new days.
     """
     spark, schema = prices.sparkSession, TABLES["price_panel"]
-    observed = Table(spark, table_path(target, "observed_prices"), schema, ["month"])
-    path = table_path(target, "live_price_panel")
-    panel = Table(spark, path, extended(schema, observed=BOOLEAN), ["month"])
-    end_file = f"{path}.last_day"
+    observed = keyed_table(spark, target, "observed_prices", schema, "date")
+    cells = extended(schema, observed=BOOLEAN)
+    panel = keyed_table(spark, target, "live_price_panel", cells, "date")
+    end_file = f"{panel.path}.last_day"
 
     def highest(*parts: DataFrame) -> DataFrame:
         return daily_max_price(union_all(parts))
 
+    def filled(daily: DataFrame, end: date) -> DataFrame:
+        return carry_daily(daily, LISTING, end).withColumn("observed", F.col("age_days") == 0)
+
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        touched = observed.merge(highest(batch), [*LISTING, "date"], highest)
-        (earliest,) = observed.read(touched).agg(F.min("date")).first()
+        days = storage.materialize(highest(batch))
+        observed.merge(days, highest)
         end = last_day or datetime.now(timezone.utc).date()
-        stored_end = storage.read_text(spark, end_file)
-        if stored_end:
-            since = min(earliest or end, date.fromisoformat(stored_end)).replace(day=1)
-            eve = F.date_sub(F.lit(since), 1)
-            carried_in = panel.read((F.col("month") == month_bucket(eve)) & (F.col("date") == eve))
-            daily = observed.read(F.col("month") >= since).unionByName(carried_in.drop("observed"))
-            filled = carry_daily(daily, LISTING, end).where(F.col("date") >= since)
-        else:
-            filled = carry_daily(observed.read(), LISTING, end)
-        panel.replace_if_nonempty(filled.withColumn("observed", F.col("age_days") == 0))
+        stored_end = date.fromisoformat(storage.read_text(spark, end_file) or end.isoformat())
+        if stored_end < end:
+            panel.upsert(filled(observed.read(), end).where(F.col("date") > stored_end))
         storage.write_text(spark, end_file, end.isoformat())
+        listings = days.select(LISTING).distinct()
+        panel.restate(filled(observed.read(among=listings), end), listings)
 
-    return StreamJob([maintain(prices.dropna(subset="price"), path, absorb, every)], panel.read)
+    query = maintain(prices.dropna(subset="price"), panel.path, absorb, every)
+    return StreamJob([query], panel.read)
 
 
 def _join_runs(runs: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
@@ -138,40 +138,67 @@ def repricing_bursts(
 ) -> StreamJob:
     """Keep the runs of at least ``min_points`` offers that follow each other within ``gap``.
 
-    Runs are found week by week, and only in the weeks that a batch touches. Those that are bursts
-    already, or could go on in another week, are kept as candidates and then joined across weeks.
+    Runs are found week by week, and only for the listings and weeks that a batch touches. Those
+    that are bursts already, or could go on in another week, are kept as candidates and then joined
+    across weeks. Candidates lie more than ``gap`` apart, so the calendar bounds their number per
+    listing.
     """
     spark = prices.sparkSession
-    points = Table(spark, table_path(target, "price_ranges"), PRICE_RANGES, ["week"])
-    path = table_path(target, "burst_candidates")
-    candidates = Table(spark, path, extended(BURSTS, week=DATE), ["week"])
-    bursts = Table(spark, table_path(target, "repricing_bursts"), BURSTS)
+    weekly_points, weekly_runs = (extended(kind, week=DATE) for kind in (PRICE_RANGES, BURSTS))
+    points = keyed_table(spark, target, "price_ranges", weekly_points, "week", "date")
+    candidates = keyed_table(spark, target, "burst_candidates", weekly_runs, "week", "first_date")
+    bursts = keyed_table(spark, target, "repricing_bursts", BURSTS, "first_date")
 
     def per_time(*parts: DataFrame) -> DataFrame:
         return (
             union_all(parts)
-            .groupBy(*LISTING, "date")
+            .groupBy(*LISTING, week_bucket("date").alias("week"), "date")
             .agg(F.min("low_price").alias("low_price"), F.max("high_price").alias("high_price"))
         )
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        touched = points.merge(per_time(batch), [*LISTING, "date"], per_time)
-        time = F.col("date")
-        singles = points.read(touched).withColumns(
-            {"week": week_bucket(time), "first_date": time, "last_date": time, "points": F.lit(1)}
+        arrived = storage.materialize(per_time(batch))
+        points.merge(arrived, per_time)
+        weeks, time = arrived.select("week", *LISTING).distinct(), F.col("date")
+        singles = points.read(among=weeks).withColumns(
+            {"first_date": time, "last_date": time, "points": F.lit(1)}
         )
         is_burst = F.col("points") >= min_points
         reach = F.col("first_date") - F.lit(gap), F.col("last_date") + F.lit(gap)
         may_go_on = week_bucket(reach[0]) != week_bucket(reach[1])
         weekly = _join_runs(singles, [*LISTING, "week"], gap)
-        candidates.replace_if_nonempty(weekly.where(is_burst | may_go_on))
-        bursts.replace(_join_runs(candidates.read(), LISTING, gap).where(is_burst))
+        candidates.restate(weekly.where(is_burst | may_go_on), weeks)
+        listings = arrived.select(LISTING).distinct()
+        joined = _join_runs(candidates.read(among=listings), LISTING, gap)
+        bursts.restate(joined.where(is_burst), listings)
 
     price = F.col("price")
     offers = offered(prices).withColumns({"low_price": price, "high_price": price})
     return StreamJob([maintain(offers, bursts.path, absorb, every)], bursts.read)
 
 
+def _pairs(deals: DataFrame, ranks: DataFrame, within: timedelta) -> DataFrame:
+    """Each deal price among ``deals`` with each rank among ``ranks`` seen ``within`` its start.
+
+    Time is cut into slots a quarter as long as ``within``, and a deal is filed under each slot that
+    it reaches. Joining on the slot spreads a busy listing, and most rows that meet are real pairs.
+    """
+    slot_minutes = max(1, within // timedelta(minutes=4))
+
+    def slot(time: Column) -> Column:
+        return F.floor(encode_minutes(time) / slot_minutes)
+
+    start, end, seen_at = F.col("deal_date"), F.col("deal_date") + F.lit(within), F.col("rank_date")
+    deals = offered(deals).selectExpr(*LISTING, "date AS deal_date", "price AS deal_price")
+    ranks = ranked(ranks).select(*LISTING, F.col("date").alias("rank_date"), "rank")
+    return (
+        deals.withColumn("slot", F.explode(F.sequence(slot(start), slot(end))))
+        .join(ranks.withColumn("slot", slot(seen_at)), [*LISTING, "slot"])
+        .where(seen_at.between(start, end))
+        .drop("slot")
+    )
+
+
 def ranks_after_deals(
     deal_prices: DataFrame,
     ranks: DataFrame,
@@ -181,32 +208,26 @@ def ranks_after_deals(
 ) -> StreamJob:
     """Append each pair of a deal price and a rank seen ``within`` its start, whichever came first.
 
-    Time is cut into slots a quarter as long as ``within``, and a deal is filed under each slot that
-    it reaches. Joining on the slot spreads a busy listing over the state stores, and most rows that
-    a lookup finds are then real matches.
+    The distinct rows of both streams are appended to one table, by week. A batch is joined to its
+    own listings in the weeks that it can reach, and writes folders that a repeated batch replaces.
     """
-    slot_minutes = max(1, within // timedelta(minutes=4))
-
-    def slot(time: Column) -> Column:
-        return F.floor(encode_minutes(time) / slot_minutes)
+    events = union_all([offered(deal_prices), ranked(ranks)])
+    number = F.lit(0).cast(LONG).alias("batch")
+    seen = table_like(events.select("*", number), target, "deals_and_ranks", ["week", "batch"])
+    none = seen.read().limit(0)
+    shape = _pairs(none, none, within).select("*", number)
+    pairs = table_like(shape, target, "ranks_after_deals", ["batch"])
 
-    deal_start, deal_end = F.col("deal_date"), F.col("deal_date") + F.lit(within)
-    deals = (
-        offered(deal_prices)
-        .dropDuplicates()
-        .withColumnsRenamed({"date": "deal_date", "price": "deal_price"})
-        .withColumn("slot", F.explode(F.sequence(slot(deal_start), slot(deal_end))))
-    )
-    observations = (
-        ranked(ranks)
-        .dropDuplicates()
-        .withColumnRenamed("date", "rank_date")
-        .withColumn("slot", slot(F.col("rank_date")))
-    )
-    pairs = (
-        deals.join(observations, [*LISTING, "slot"])
-        .where(F.col("rank_date").between(deal_start, deal_end))
-        .drop("slot")
-    )
-    table = table_like(pairs, target, "ranks_after_deals")
-    return StreamJob([append_to(pairs, table, every)], table.read)
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        reach = [week_bucket(F.col("date") + F.lit(shift)) for shift in (-within, within)]
+        weeks = batch.select(F.explode(F.sequence(*reach, F.expr("INTERVAL 7 DAYS")))).distinct()
+        is_near = F.col("week").isin([week for (week,) in weeks.collect()])
+        earlier = seen.read(is_near & (F.col("batch") < batch_id)).drop("batch")
+        old = storage.materialize(only_keys(earlier, batch.select(LISTING).distinct()))
+        seen.replace_if_nonempty(batch.subtract(old).withColumn("batch", F.lit(batch_id)))
+        new = seen.read(F.col("batch") == batch_id).drop("batch")
+        found = _pairs(new, old.union(new), within).union(_pairs(old, new, within))
+        pairs.replace_if_nonempty(found.withColumn("batch", F.lit(batch_id)))
+
+    query = maintain(events, pairs.path, absorb, every)
+    return StreamJob([query], lambda: pairs.read().drop("batch"))

@@ -1,23 +1,28 @@
 """Jobs on the stream of landed responses."""
 
-import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelftrace.functions.times import year_start
 from shelftrace.operators.documents import succeeded
-from shelftrace.operators.histories import STACKED_COLUMNS, stack_histories, unpack_all_histories
+from shelftrace.operators.histories import (
+    STACKED_COLUMNS,
+    series_between,
+    stack_histories,
+    unpack_history,
+)
+from shelftrace.operators.relational import only_keys
 from shelftrace.operators.time_range import year_to_date
 from shelftrace.operators.validation import HISTORIES, rejected, validate_responses
-from shelftrace.schemas import LONG, TABLES, extended
-from shelftrace.session import cached, concurrently
-from shelftrace.sinks.tables import Table, known_table, table_like
+from shelftrace.schemas import LISTING, LONG, TABLES, extended
+from shelftrace.session import concurrently
+from shelftrace.sinks.keyed import KeyedTable
+from shelftrace.sinks.tables import Table
 from shelftrace.sources.tables import table_path
-from shelftrace.streaming.runner import StreamJob, append_to, maintain
-
-# A small batch is written by few tasks, so that it leaves few files.
-ROWS_PER_TASK = 500_000
+from shelftrace.storage import materialize
+from shelftrace.streaming.runner import StreamJob, maintain
 
 
 def ingest_histories(
@@ -25,38 +30,39 @@ def ingest_histories(
 ) -> StreamJob:
     """Append the year's points that have not been seen before to the six histories.
 
-    Every fetch repeats a product's whole past, so most points are known already. Each batch writes
-    folders of its own, which a repeated batch replaces. Faulty responses go to ``rejects``. Points
-    after ``as_of`` are left out, so give a job that keeps running the end of the year.
+    Every fetch repeats a product's whole past, so most points are known already. A batch is parsed
+    once and compared with the stored rows of its listings. It writes folders of its own, which a
+    repeated batch replaces. Faulty responses go to ``rejects``. Points after ``as_of`` are left
+    out, so give a job that keeps running the end of the year.
     """
     spark = responses.sparkSession
     folders = ["marketplace", "batch"]
     tables = {
         name: Table(spark, table_path(target, name), extended(TABLES[name], batch=LONG), folders)
-        for name in HISTORIES
+        for name in (*HISTORIES, "rejects")
     }
 
-    def absorb(points: DataFrame, batch_id: int) -> None:
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        cut = [series_between(name, year_start(as_of), as_of).alias(name) for name in HISTORIES]
+        validated = materialize(validate_responses(batch).select(*TABLES["rejects"].names, *cut))
+        listings = validated.select(LISTING).distinct()
+
+        def unseen(name: str) -> DataFrame:
+            stored = only_keys(tables[name].read(F.col("batch") < batch_id), listings)
+            points = year_to_date(unpack_history(validated, name), as_of)
+            return points.subtract(stored.drop("batch"))
+
         def write(name: str) -> None:
-            tasks = math.ceil(counts[name] / ROWS_PER_TASK)
-            own = points.where(F.col("history") == name).coalesce(tasks)
-            tables[name].replace_if_nonempty(own.withColumn("batch", F.lit(batch_id)))
+            rows = unseen(name) if name in HISTORIES else rejected(validated).hint("rebalance")
+            tables[name].replace_if_nonempty(rows.withColumn("batch", F.lit(batch_id)))
 
-        with cached(points):
-            counts = dict(points.groupBy("history").count().collect())
-            concurrently(spark, write, counts)
+        concurrently(spark, write, tables)
 
     def read() -> DataFrame:
-        stored = {name: table.read() for name, table in tables.items()}
+        stored = {name: tables[name].read() for name in HISTORIES}
         return stack_histories(stored).select(STACKED_COLUMNS)
 
-    validated = validate_responses(responses)
-    new_points = year_to_date(unpack_all_histories(validated), as_of).dropDuplicates()
-    queries = [
-        maintain(new_points, f"{target}/histories", absorb, every),
-        append_to(rejected(validated), known_table(spark, target, "rejects"), every),
-    ]
-    return StreamJob(queries, read)
+    return StreamJob([maintain(responses, f"{target}/histories", absorb, every)], read)
 
 
 def fetch_health(
@@ -80,9 +86,10 @@ def fetch_health(
             (failed / requests).alias("failed_share"),
         )
     )
-    table = table_like(periods, target, "fetch_health")
+    key = ["period_start", "marketplace"]
+    table = KeyedTable(responses.sparkSession, f"{target}/fetch_health", periods.schema, key)
 
     def absorb(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed, ["marketplace", "period_start"])
+        table.upsert(changed)
 
     return StreamJob([maintain(periods, table.path, absorb, every)], table.read)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelftrace.session import default_settings
 from shelftrace.sinks.tables import Table
-from shelftrace.storage import is_single_machine
+from shelftrace.storage import is_single_machine, working_tables
 
 # Without a watermark, state grows with the history, so it is kept on disk rather than on the heap.
 # Values that the session already has take precedence.
@@ -75,7 +75,12 @@ def maintain(
     """Call ``absorb`` with each batch's new or changed rows and its id.
 
     Progress is kept beside ``path``. After a stop the last batch may come again, so ``absorb``
-    must be idempotent.
+    must be idempotent. Scratch tables last only as long as their batch.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(absorb)
+
+    def absorb_batch(batch: DataFrame, batch_id: int) -> None:
+        with working_tables(stream.sparkSession):
+            absorb(batch, batch_id)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(absorb_batch)
     return _start(stream.sparkSession, writer, path, every)

@@ -9,13 +9,14 @@ from shelftrace.functions.money import price_to_cents
 from shelftrace.functions.times import SERIES_EPOCH, seconds_between, timestamp, week_bucket
 from shelftrace.operators import timeline
 from shelftrace.operators.daily import offered
-from shelftrace.operators.relational import latest_per_key, union_all
+from shelftrace.operators.relational import latest_per_key, salted_join, union_all
 from shelftrace.operators.staged import ARRIVAL_ORDER, split_staged
 from shelftrace.operators.time_range import with_timestamps
-from shelftrace.schemas import DOUBLE, LISTING, LONG, PRICE_HISTORY, STRING, TIMESTAMP, struct
-from shelftrace.session import cached
+from shelftrace.schemas import DOUBLE, LISTING, LONG, STRING, TIMESTAMP, struct
+from shelftrace.sinks.keyed import keyed_table
 from shelftrace.sinks.tables import Table, table_like
 from shelftrace.sources.tables import table_path
+from shelftrace.storage import materialize
 from shelftrace.streaming.runner import StreamJob, append_to, maintain
 
 ALERTS = struct(
@@ -49,13 +50,13 @@ def route_rows(
 def latest_prices(staged: DataFrame, target: str, every: str | None = None) -> StreamJob:
     """Keep each listing's newest price. A correction replaces it, a late older point does not."""
     usable, _ = split_staged(staged)
-    table = table_like(usable, target, "current_prices")
+    table = keyed_table(staged.sparkSession, target, "current_prices", usable.schema)
 
     def newest(*deliveries: DataFrame) -> DataFrame:
         return latest_per_key(union_all(deliveries), LISTING, ["date", *ARRIVAL_ORDER])
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        table.merge(newest(batch), LISTING, newest)
+        table.merge(newest(batch), newest)
 
     query = maintain(usable, table.path, absorb, every)
     return StreamJob([query], lambda: table.read().select(*LISTING, "date", "price", "staged_id"))
@@ -65,8 +66,7 @@ def accepted_points(last_accepted: DataFrame, arrivals: DataFrame) -> DataFrame:
     """``last_accepted`` and the arrivals that were, when they came, their listing's newest.
 
     No loop over arrivals is needed for that: a point was the newest exactly if it arrived before
-    all points of the same or a later date. Rows of ``last_accepted`` have null for an arrival,
-    which sorts first.
+    all points of the same or a later date. No arrival may precede its row of ``last_accepted``.
     """
     firsts = (
         union_all([arrivals, last_accepted])
@@ -90,28 +90,39 @@ def price_drop_alerts(
 ) -> StreamJob:
     """Append an alert whenever a listing's newest offer is well below the one accepted before it.
 
-    Late points, corrections and repeats never alert. Rows may be in any order within a batch, but
-    files must land in the order in which their rows were received.
+    Late points, corrections and repeats never alert. Offers are judged in the order in which they
+    were received. The files that have landed so far may be in any order, because this call first
+    collects them all in an inbox. An offer that lands later, yet was received before the one that
+    its listing last accepted, could only be judged by withdrawing alerts. It is set aside in the
+    table ``out_of_order_prices``.
     """
-    spark = staged.sparkSession
+    spark, offers = staged.sparkSession, offered(split_staged(staged)[0])
+    inbox = table_like(offers, target, "offer_inbox", [])
     alerts = Table(spark, table_path(target, "price_drop_alerts"), ALERTS, ["batch"])
-    # Batches take turns at two tables, so a repeated batch finds its starting point intact.
-    last_accepted = [
-        Table(spark, table_path(target, f"last_accepted_{turn}"), PRICE_HISTORY) for turn in (0, 1)
-    ]
+    numbered = offers.withColumn("batch", F.lit(0).cast(LONG))
+    set_aside = table_like(numbered, target, "out_of_order_prices", ["batch"])
+    last_accepted = keyed_table(spark, target, "last_accepted", offers.schema)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        before, after = last_accepted[batch_id % 2].read(), last_accepted[(batch_id + 1) % 2]
-        listings = batch.select(LISTING).distinct()
-        accepted = accepted_points(before.join(listings, LISTING, "left_semi"), batch)
-        with cached(accepted):
-            steps = timeline.scan(accepted, LISTING, {"previous_price": timeline.previous("price")})
-            limit = price_to_cents("previous_price") * (100 - drop_percent)
-            drops = steps.where(price_to_cents("price") * 100 <= limit)
-            alerts.replace_if_nonempty(drops.withColumn("batch", F.lit(batch_id)))
-            untouched = before.join(listings, LISTING, "left_anti")
-            after.replace(union_all([untouched, latest_per_key(accepted, LISTING, ["date"])]))
-
-    usable, _ = split_staged(staged)
-    query = maintain(offered(usable), alerts.path, absorb, every)
-    return StreamJob([query], lambda: alerts.read().drop("batch"))
+        if last_accepted.last_batch() == batch_id:
+            return
+        before = materialize(last_accepted.read(among=batch.select(LISTING).distinct()))
+        arrival = F.struct(*ARRIVAL_ORDER)
+        marked = salted_join(batch, before.select(*LISTING, arrival.alias("last")), LISTING, "left")
+        in_order = F.col("last").isNull() | (arrival >= F.col("last"))
+        set_aside.replace_if_nonempty(marked.where(~in_order).withColumn("batch", F.lit(batch_id)))
+
+        accepted = materialize(accepted_points(before, marked.where(in_order)))
+        steps = timeline.scan(accepted, LISTING, {"previous_price": timeline.previous("price")})
+        limit = price_to_cents("previous_price") * (100 - drop_percent)
+        drops = steps.where(price_to_cents("price") * 100 <= limit)
+        alerts.replace_if_nonempty(drops.withColumn("batch", F.lit(batch_id)))
+        newest = latest_per_key(accepted, LISTING, ["date"]).select(before.columns)
+        last_accepted.upsert(newest.subtract(before), batch=batch_id)
+
+    append_to(offers, inbox, every=None).awaitTermination()
+    collected = spark.readStream.schema(offers.schema).parquet(inbox.path)
+    queries = [maintain(collected, alerts.path, absorb, every)]
+    if every:
+        queries.append(append_to(offers, inbox, every))
+    return StreamJob(queries, lambda: alerts.read().drop("batch"))

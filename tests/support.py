@@ -62,6 +62,12 @@ def data_files(folder) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
 
 
+def rows_written(folder, earlier: dict[Path, int]) -> int:
+    """The rows in the files below a folder that were written since :func:`data_files` was asked."""
+    fresh = data_files(folder).items() - earlier.items()
+    return sum(pq.read_metadata(path).num_rows for path, _ in fresh)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from shelftrace.operators import daily
 from shelftrace.operators.histories import unpack_history
@@ -96,3 +97,32 @@ def test_rows_are_narrowed_only_by_few_keys(spark):
     rows, keys = spark.range(100), spark.range(5)
     assert narrow_to(rows, keys, max_keys=5).count() == 5
     assert narrow_to(rows, keys, max_keys=4) is rows
+
+
+@pytest.mark.parametrize(
+    "query, history, passes",
+    [
+        (panels.daily_price_panel, "new_price_history", 1),
+        (panels.daily_price_panel, "category_rank_history", 1),
+        (panels.daily_category_panel, "category_rank_history", 1),
+        (panels.daily_sub_category_panel, "new_price_history", 1),
+        (panels.export_panel_csv, "category_rank_history", 1),
+        (ranks.price_at_rank_observation, "sales_rank", 2),
+    ],
+)
+def test_passes_of_a_whole_job(spark, small_data, monkeypatch, query, history, passes):
+    size, parquet = read_table(spark, small_data, history).count(), DataFrameReader.parquet
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def counting_parquet(reader, path):
+        rows = parquet(reader, path)
+        return rows.mapInArrow(count, rows.schema) if path.endswith(f"/{history}.parquet") else rows
+
+    monkeypatch.setattr(DataFrameReader, "parquet", counting_parquet)
+    query(spark, small_data).collect()
+    assert rows_read.value == passes * size

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelftrace.functions.columns import count_below
+from shelftrace.operators import relational
 from shelftrace.operators.numbering import numbered
 from shelftrace.operators.relational import salted_join
 from shelftrace.session import default_settings
@@ -27,6 +28,14 @@ def test_a_salted_join_spreads_a_hot_key_and_keeps_its_rows(spark, how):
     assert max(loads) < 0.8 * sum(loads)
 
 
+@pytest.mark.parametrize("count", [0, 3, 150, 300])
+def test_only_keys_gives_the_same_rows_by_every_strategy(spark, monkeypatch, count):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_KEYS", 200)
+    rows = spark.range(500).select(-F.col("id"), "id")
+    kept = relational.only_keys(rows, spark.range(count))
+    assert_same_rows(kept, [(-key, key) for key in range(count)])
+
+
 def test_rows_are_numbered_across_partitions(spark):
     with default_settings(spark, SHUFFLED):
         rows = numbered(spark.range(500, numPartitions=3), [F.desc("id")], "place")

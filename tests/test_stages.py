@@ -3,20 +3,35 @@
 import csv
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from shelftrace.jobs import ingest, panels
 from shelftrace.operators.validation import HISTORIES
 from shelftrace.plans import AS_OF
-from shelftrace.plans.panels import export_panel_csv, panel_sources
+from shelftrace.plans.panels import daily_price_panel, export_panel_csv, panel_sources
 from shelftrace.plans.panels_sql import EXTEND_PRICE_PANEL
+from shelftrace.plans.prices import weekly_price_bars
+from shelftrace.plans.streams import stream_price_panel
 from shelftrace.schemas import TABLES
 from shelftrace.session import default_settings
 from shelftrace.sinks.tables import Table, known_table
-from shelftrace.sources.tables import read_table, read_top_categories
+from shelftrace.sources.tables import UnfinishedTable, read_table, read_top_categories
 from tests import example
-from tests.support import assert_same_rows, at, data_files, day, frame, run_sql, write_tables
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    data_files,
+    day,
+    document,
+    frame,
+    minute,
+    rows_written,
+    run_sql,
+    write_tables,
+)
 
 
 def source(folder: Path, responses) -> str:
@@ -115,6 +130,32 @@ def test_a_failed_ingest_hides_its_table_and_resumes_with_it(spark, tmp_path, ta
     assert ingest.stored_histories(spark, target).count() == expected_rows
 
 
+def test_no_report_or_panel_reads_a_table_that_is_being_replaced(spark, small_data, target):
+    def stop(name):
+        raise InterruptedError
+
+    ingest.run_ingest(spark, small_data, target, at("04-01"))
+    with pytest.raises(InterruptedError):
+        ingest.run_ingest(spark, small_data, target, AS_OF, before_write=stop)
+    for query in (weekly_price_bars, daily_price_panel, stream_price_panel):
+        with pytest.raises(UnfinishedTable):
+            query(spark, target)
+
+
+def test_a_landed_file_that_changes_but_keeps_its_size_is_ingested_again(spark, tmp_path, target):
+    landed, sizes = tmp_path / "responses.parquet" / "landed.parquet", set()
+    landed.parent.mkdir()
+    for cents in (1999, 2999):
+        body = document(csv=[None, [minute("02-01"), cents]] + [None] * 7)
+        table = arrow_table(TABLES["responses"], [(1, "CA", "A", 200, body, at("04-20"))])
+        pq.write_table(table, landed, compression="none")
+        sizes.add(landed.stat().st_size)
+        assert ingest.run_ingest(spark, str(tmp_path), target, AS_OF)
+        assert read_table(spark, target, "new_price_history").first().price == cents / 100
+    assert len(sizes) == 1
+    assert ingest.run_ingest(spark, str(tmp_path), target, AS_OF) == {}
+
+
 def test_a_marketplace_whose_fetch_failed_keeps_its_history(spark, tmp_path, target):
     tables = ["sales_rank", "rejects"]
     landing = source(tmp_path / "landing", example.responses("CA") + example.responses("IT", 10))
@@ -200,9 +241,9 @@ def test_restating_changes_the_carried_days_and_nothing_else(spark, target):
     prices = [("CA", "A", at("01-01"), 5.0), ("CA", "A", at("01-04"), 6.0)]
     published = [("CA", *row) for row in every_day("A", [5.0], [5.0], [5.0], [6.0])]
     bystanders = [("CA", day("01-02"), "B", 1.0), ("IT", day("01-02"), "A", 2.0)]
-    table = known_table(spark, target, "price_panel")
+    table = panels.published_price_panel(spark, target)
     table.replace(frame(spark, "price_panel", published + bystanders))
-    italy = data_files(f"{table.path}/marketplace=IT")
+    files = data_files(table.path)
 
     late = [("CA", "A", at("01-02"), 4.0), ("CA", "A", at("01-04"), 1.0)]
     inputs = [frame(spark, "new_price_history", rows) for rows in (prices, late)]
@@ -211,5 +252,5 @@ def test_restating_changes_the_carried_days_and_nothing_else(spark, target):
     assert_same_rows(corrections, [("CA", day(f"01-0{n}"), "A", 5.0, 4.0) for n in (2, 3)])
     restated = [("CA", *row) for row in every_day("A", [5.0], [4.0], [4.0], [6.0])]
     assert_same_rows(table.read(), restated + bystanders)
-    assert data_files(f"{table.path}/marketplace=IT") == italy
+    assert rows_written(table.path, files) == 2
     assert panels.restate_price_panel(table, *inputs, day("01-04")).isEmpty()

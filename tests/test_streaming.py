@@ -13,7 +13,16 @@ from shelftrace.plans.ingestion_sql import QUARANTINE_BAD_RESPONSES
 from shelftrace.schemas import TABLES
 from shelftrace.sources.tables import read_table, stream_table
 from shelftrace.streaming import histories
-from tests.support import INPUT_TABLES, arrow_table, assert_same_rows, at, day, run_sql
+from tests.support import (
+    INPUT_TABLES,
+    arrow_table,
+    assert_same_rows,
+    at,
+    data_files,
+    day,
+    rows_written,
+    run_sql,
+)
 
 STREAMS = [name for name, query in named_queries().items() if query.__module__ == streams.__name__]
 
@@ -61,6 +70,42 @@ def test_restart_with_late_rows_and_a_repeated_batch(spark, awkward_data, tmp_pa
         assert_same_rows(read_table(spark, target, "rejects"), rejects)
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_backlog_in_any_order_can_be_taken_file_by_file(
+    spark, small_data, tmp_path, monkeypatch, name
+):
+    for table_name in INPUT_TABLES:
+        table = pq.read_table(Path(small_data, f"{table_name}.parquet"))
+        land(tmp_path, table_name, table[1::2])
+        land(tmp_path, table_name, table[::2])
+    monkeypatch.setattr(streams, "FILES_PER_BATCH", 1)
+    result = getattr(streams, name)(spark, str(tmp_path))
+    assert_same_rows(result, run_sql(small_data, getattr(streams_sql, name.upper())))
+
+
+def test_an_offer_that_lands_after_its_turn_is_set_aside(spark, tmp_path, target):
+    def run(*offers):
+        rows = [(n, "CA", "A", f"2024-03-0{d} 00:00:00", p, at(f"04-0{n}")) for n, d, p in offers]
+        land(tmp_path, "staged_prices", arrow_table(TABLES["staged_prices"], rows))
+        return streams.stream_price_drop_alerts(spark, str(tmp_path), target)
+
+    run((2, 1, 10.0))
+    assert_same_rows(run((1, 2, 1.0), (3, 3, 9.0)), [(3, "CA", "A", at("03-03"), 10.0, 9.0)])
+    set_aside = spark.read.parquet(f"{target}/out_of_order_prices.parquet")
+    assert_same_rows(set_aside.select("staged_id"), [(1,)])
+
+
+def test_one_late_point_writes_only_the_days_that_it_changes(spark, tmp_path, target):
+    known = [(f"P{n}", at(time), 5.0) for n in range(50) for time in ("01-01", "01-13")]
+    land_prices(tmp_path, *known)
+    assert streams.stream_price_panel(spark, str(tmp_path), target).count() == 50 * 121
+    files = data_files(target)
+    land_prices(tmp_path, ("P7", at("01-10"), 6.0))
+    panel = streams.stream_price_panel(spark, str(tmp_path), target)
+    assert_same_rows(panel, run_sql(str(tmp_path), streams_sql.STREAM_PRICE_PANEL))
+    assert rows_written(target, files) == 1 + 3
+
+
 def land_prices(folder: Path, *points) -> None:
     rows = [("CA", *point) for point in points]
     land(folder, "new_price_history", arrow_table(TABLES["new_price_history"], rows))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from shelftrace import storage
 from shelftrace.jobs import maintenance
 from shelftrace.plans import AS_OF
+from shelftrace.sinks import keyed
 from shelftrace.sinks.tables import Table, known_table
-from tests.support import assert_same_rows, at, data_files, frame, rows_of
+from tests.support import assert_same_rows, at, data_files, frame, rows_of, rows_written
 
 STORED = [
     ("CA", "A", at("01-01"), 1.0),
@@ -66,38 +67,59 @@ def test_a_load_leaves_the_files_of_marketplaces_without_rows_alone(spark, targe
     assert data_files(f"{table.path}/marketplace=IT") == italy
 
 
-def test_an_upsert_rewrites_only_what_changes_and_is_idempotent(spark, target, staged):
-    table = price_table(spark, target, "month")
-    january = data_files(f"{table.path}/month=2024-01-01")
+def price_points(spark, target) -> keyed.KeyedTable:
+    table = maintenance.price_points(spark, target)
+    table.replace(frame(spark, "new_price_history", STORED))
+    return table
+
+
+def test_an_upsert_writes_only_what_changes_and_is_idempotent(spark, target, staged):
+    table = price_points(spark, target)
+    files = data_files(table.path)
     changes = maintenance.upsert_prices(table, staged, target)
     assert_same_rows(changes.select("asin", "action"), [("A", "updated"), ("B", "inserted")])
     assert_same_rows(table.read(), MERGED)
     set_aside = spark.read.parquet(f"{target}/unusable_prices.parquet")
     assert_same_rows(set_aside.select("staged_id"), [(3,)])
-    assert data_files(f"{table.path}/month=2024-01-01") == january
+    assert rows_written(table.path, files) == 2
 
     files = data_files(table.path)
     assert rows_of(maintenance.upsert_prices(table, staged, target)) == []
-    assert data_files(table.path) == files
+    assert rows_written(table.path, files) == 0
 
 
-def test_an_upsert_stopped_while_swapping_folders_loses_nothing(spark, target, staged, monkeypatch):
-    table = price_table(spark, target, "month")
+def test_an_upsert_stopped_while_committing_loses_nothing(spark, target, staged, monkeypatch):
+    table, write_text = price_points(spark, target), storage.write_text
 
-    def stop_with_february_gone(self, rows, mode):
-        for path in data_files(f"{table.path}/month=2024-02-01"):
-            path.unlink()
+    def stop_halfway(spark, path, text):
+        write_text(spark, path, text[: len(text) // 2])
         raise KeyboardInterrupt
 
-    changes = frame(spark, "new_price_history", MERGED[2:])
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Table, "_write", stop_with_february_gone)
-        table.upsert(changes, maintenance.POINT)
+        patch.setattr(storage, "write_text", stop_halfway)
+        table.upsert(frame(spark, "new_price_history", MERGED[2:]))
+    assert_same_rows(table.read(), STORED)
 
     maintenance.upsert_prices(table, staged, target)
     assert_same_rows(table.read(), MERGED)
 
 
+def test_folding_deltas_keeps_updates_removals_and_null_keys(spark, target, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_DELTAS", 1)
+    expected = dict.fromkeys([None, *range(7)], 0)
+    rows = frame(spark, "key long, value long", expected.items())
+    table = keyed.KeyedTable(spark, target, rows.schema, ["key"])
+    table.replace(rows)
+    for step in range(1, 6):
+        changes = {None: step, 10 + step: step}
+        gone = frame(spark, "key long", [(step,)])
+        table.upsert(frame(spark, "key long, value long", changes.items()), gone)
+        expected |= changes
+        del expected[step]
+        assert_same_rows(table.read(), expected.items())
+    assert len(list(Path(target).glob("rows_*"))) <= 4
+
+
 def test_unreadable_dates_are_set_aside(spark, target, staged):
     assert maintenance.convert_and_cut(staged, AS_OF, target).count() == 2
     set_aside = spark.read.parquet(f"{target}/invalid_dates.parquet")
