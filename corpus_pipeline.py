@@ -1,8 +1,8 @@
 """From raw documents to training sequences.
 
-Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the data
-folder with the side tables. All but the last return the columns that they were given. Nulls, empty
-texts and repeated rows are treated as :mod:`shelftrace.llm` and each operator describe.
+Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the
+data folder with the side tables. All but the last return the columns that they were given. Nulls,
+empty texts and repeated rows are treated as :mod:`shelftrace.llm` and each operator describe.
 """
 
 from pyspark.sql import DataFrame, SparkSession
