@@ -9,7 +9,7 @@ are those that verifying every pair of every bucket would give. They take up to
 2. A bucket that is still crowded with several classes usually comes from a shared passage. There an
    exact bound rules out the members that share too little with any other class, and each remaining
    one is verified against its most promising partner.
-3. What is left outside the largest class of a bucket is verified against the bucket's other classes,
+3. What is left outside the largest class of a bucket is verified against its other classes,
    wherever the bound allows a link.
 """
 
@@ -50,7 +50,7 @@ class Bands:
 
     @classmethod
     def tuned(cls, threshold: float, recall: float, max_values: int) -> "Bands":
-        """The longest bands that still give a pair at ``threshold`` a bucket with chance ``recall``.
+        """The longest bands that give a pair at ``threshold`` a bucket with chance ``recall``.
 
         More similar pairs are found more surely, and longer bands let fewer dissimilar ones in.
         """
@@ -226,7 +226,8 @@ def similar_classes(
     shared = buckets.where(F.col("n") > 1).drop("n")
     colliding = materialize(salted_join(members, shared, ["bucket"]))
     wanted = items.select("item", "place").join(colliding.select("item").distinct(), "item")
-    classes = _classes(colliding, _Verifier(materialize(shingles_at(wanted)), similarity, threshold))
+    verifier = _Verifier(materialize(shingles_at(wanted)), similarity, threshold)
+    classes = _classes(colliding, verifier)
 
     roots = classes.select(F.col("target").alias("source"), "target").distinct()
     labels = classes.unionByName(roots).toDF("item", "class")

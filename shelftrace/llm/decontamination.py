@@ -1,12 +1,13 @@
 """Finding benchmark items in documents, even with other numbers, names and units.
 
 A text's *template* has a typed placeholder, a *slot*, for each number, name and unit. "Tom walks 3
-miles" and "Ana Li walks 12.5 km" have the same one. Windows of templates are joined by their hashes.
-A match then counts only if its slots are *consistent*: where the item repeats a value, the document
-repeats one, and where the item's values differ, so do the document's.
+miles" and "Ana Li walks 12.5 km" have the same one. Windows of templates are joined by their
+hashes. A match then counts only if its slots are *consistent*: where the item repeats a value, the
+document repeats one, and where the item's values differ, so do the document's.
 
-Windows are also joined as they are written, but for case and punctuation. That finds copies in which
-capitals have changed, and windows that consist mostly of slots, which prove nothing as templates.
+Windows are also joined as they are written, but for case and punctuation. That finds copies in
+which capitals have changed, and windows that consist mostly of slots, which prove nothing as
+templates.
 """
 
 from collections.abc import Iterator, Sequence
@@ -32,8 +33,9 @@ _WORD_LISTS = {
         fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty
         ninety hundred thousand million billion dozen""",
     UNIT: """second minute hour day week month year millimeter centimeter meter kilometer millimetre
-        centimetre metre kilometre inch inches foot feet yard mile acre gram kilogram ounce pound ton
-        milliliter liter litre cup pint quart gallon cent dollar euro yen rupee degree percent""",
+        centimetre metre kilometre inch inches foot feet yard mile acre gram kilogram ounce pound
+        ton milliliter liter litre cup pint quart gallon cent dollar euro yen rupee degree
+        percent""",
     # These are units only after a number.
     _ABBREVIATION: "s sec min h hr hrs mm cm m km ft yd mi mph kph mg g kg oz lb lbs ml l usd eur",
     # These change along with a name.
@@ -190,7 +192,7 @@ def _passing(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _candidate_windows(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
-    """The windows of ``docs`` that pass a filter of the items' windows, so that few are shuffled."""
+    """The windows of ``docs`` that pass a filter of the items', so that few are shuffled."""
     widths = [width for (width,) in item_windows.select(F.size("item.slots")).distinct().collect()]
     table = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_windows))
 

@@ -45,8 +45,8 @@ _FURNITURE_NAMES = frozenset(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination pager header masthead topbar
     banner footer contentinfo copyright sidebar aside complementary widget related recommended
     notice alert cookie cookies consent gdpr popup modal dialog ad ads advert adverts advertisement
-    advertising promo sponsor sponsored newsletter subscribe signup login search share sharing social
-    comment comments reply replies discussion""".split()
+    advertising promo sponsor sponsored newsletter subscribe signup login search share sharing
+    social comment comments reply replies discussion""".split()
 )
 
 _MARKUP = re.compile(
@@ -93,8 +93,10 @@ def _element(tag: str, attributes: str, parent: _Element) -> _Element:
     element = _Element(tag, parent, is_furniture=tag in _FURNITURE, is_suspect=tag == "form")
     element.has_title = tag in ("h1", "main")
     if attributes:
-        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-        names = _STATE_NAME.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role")))
+        pairs = _ATTRIBUTE.findall(attributes)
+        values = {name.lower(): value.strip("\"'") for name, value in pairs}
+        names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
+        names = _STATE_NAME.sub("", names)
         words = {word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(names)}
         is_named = bool(words & _FURNITURE_NAMES) and not re.fullmatch(r"html|body|main|h\d", tag)
         is_hidden = "hidden" in values or _INVISIBLE.search(values.get("style", "")) is not None

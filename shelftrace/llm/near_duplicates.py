@@ -79,8 +79,8 @@ def prob_minhash(
         signatures[cells[winners]] = elements[winners % len(elements)]
 
         live = np.flatnonzero(passed[-1] / weights < earliest.reshape(shape).max(axis=1)[rows])
-        rows, elements, weights, clocks = rows[live], elements[live], weights[live], passed[-1, live]
-        drawn += burst
+        rows, elements, weights = rows[live], elements[live], weights[live]
+        clocks, drawn = passed[-1, live], drawn + burst
     return signatures.reshape(shape)
 
 

@@ -50,7 +50,7 @@ class RepeatedParagraphs:
 
 
 def minhash(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """A signature of ``size`` values for each run of ``hashes`` that begins at one of ``starts``."""
+    """A signature of ``size`` values for each run of ``hashes`` from one of ``starts``."""
     values = arrays.mix(hashes).astype(np.uint32)
     multipliers = arrays.mix(np.arange(size)).astype(np.uint32) | np.uint32(1)
     signatures, permuted = np.empty((size, len(starts)), np.uint32), np.empty_like(values)
@@ -175,7 +175,8 @@ def remove_repeated_paragraphs(
     listed = F.sort_array(F.collect_set(F.array("place.start", "place.end"))).alias("spans")
     spans = materialize(repeated_spans(docs, rule).groupBy("place.key").agg(listed))
     text, is_cut = F.col("row.text").cast("string"), F.col("spans").isNotNull()
-    rows = keyed_rows(docs).join(spans, "key", "left")
-    rows = rows.withColumn("kept", F.when(is_cut, cut(F.when(is_cut, text), "spans")).otherwise(text))
+    kept = F.when(is_cut, cut(F.when(is_cut, text), "spans")).otherwise(text)
+    rows = keyed_rows(docs).join(spans, "key", "left").withColumn("kept", kept)
     lost = F.coalesce(F.length(text) - F.length("kept"), F.lit(0)).cast("long")
-    return with_text(rows.withColumn("row", F.col("row").withField("n_removed", lost)), F.col("kept"))
+    counted = rows.withColumn("row", F.col("row").withField("n_removed", lost))
+    return with_text(counted, F.col("kept"))

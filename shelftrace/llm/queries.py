@@ -20,6 +20,7 @@ from shelftrace.llm.repeats import find_repeats
 from shelftrace.llm.sharding import shuffle_into_shards
 from shelftrace.llm.token_store import write_token_store
 from shelftrace.llm.tokens import tokenizer_file
+from shelftrace.llm.winnowing import fingerprint_documents
 from shelftrace.sources.tables import table_path
 from shelftrace.storage import scratch_folder
 
@@ -107,6 +108,11 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's winnowed hashes, with their word positions."""
+    return fingerprint_documents(read_corpus(spark, data_dir)).select("doc_id", "fingerprints")
+
+
 def contamination_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, as it is or with other values."""
     benchmark = read_corpus(spark, data_dir, "benchmark")

@@ -62,7 +62,7 @@ def _pieces(data: np.ndarray, offsets: np.ndarray, window: int, anchor: int) ->
         anchors = hashes[chosen].view(np.int64)
         begins = arrays.changes(anchors)
         begins[fences[slice(*np.searchsorted(fences, [low, low + len(chosen)]))] - low] = True
-        # Periodic text keeps one anchor for long. In short parts it is a few pieces, many times over.
+        # Periodic text keeps one anchor for long. Cut short, its pieces are mostly equal.
         runs = np.flatnonzero(begins)
         parts = -(-np.diff(runs, append=len(chosen)) // window)
         firsts = np.repeat(runs, parts) + window * arrays.ranges(np.zeros_like(parts), parts)
@@ -101,7 +101,7 @@ def _range(start: Column, end: Column) -> Column:
 
 
 def _per_document(ranges: DataFrame) -> DataFrame:
-    """The disjoint ``start`` to ``end`` of each document as the sorted list ``new``, run together."""
+    """Each document's disjoint ``start`` to ``end``, run together, as the sorted list ``new``."""
     edges = ranges.groupBy(_KEY).agg(
         F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")
     )

@@ -4,9 +4,9 @@ Besides a weight, each term has a short vector, and every two terms of a text ad
 their vectors. So the model can learn that an insult and the name of a group are toxic together
 though harmless apart. See Rendle, "Factorization Machines" (2010).
 
-A term is a word or its first few letters, which carry over to unseen inflections. It counts if it is
-present, so a toxic sentence is not diluted by a long text around it. One that recurs often for the
-length of its text is a further term, which tells abuse of an ambiguous word from a passing use.
+A term is a word or its first few letters, which carry over to unseen inflections. It counts if it
+is present, so a toxic sentence is not diluted by a long text around it. One that recurs often for
+the length of its text is a further term, which tells abuse of an ambiguous word from a passing use.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrace.llm import arrays
-from shelftrace.llm.corpus import keyed_texts, map_batches, map_slices, slice_bounds, slices, text_of
+from shelftrace.llm.corpus import (
+    keyed_texts,
+    map_batches,
+    map_slices,
+    slice_bounds,
+    slices,
+    text_of,
+)
 from shelftrace.llm.words import split_words
 from shelftrace.storage import materialize
 
@@ -165,8 +172,8 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> tuple[DataFrame
     sample = materialize(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
     texts = keyed_texts(docs).select("key.*", "text")
     labelled = texts.join(F.broadcast(sample), "doc_id").groupBy("text_hash", "label")
-    distinct = labelled.agg(F.min("doc_id").alias("doc_id"))
-    chosen = materialize(distinct.groupBy("doc_id", "label").agg(F.min("text_hash").alias("text_hash")))
+    distinct = labelled.agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id", "label")
+    chosen = materialize(distinct.agg(F.min("text_hash").alias("text_hash")))
     examples = texts.join(F.broadcast(chosen), ["doc_id", "text_hash"]).select("text", "label")
     return examples, dict(examples.groupBy("label").count().collect())
 
@@ -186,7 +193,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
 
 def _telling_terms(examples: DataFrame, sizes: dict[int, int], training: Training) -> np.ndarray:
     counts = map_batches(examples, _term_counts, "term long, toxic long, total long")
-    counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
+    counts = counts.groupBy("term").sum("toxic", "total").toDF(*counts.columns)
     toxic, total = F.lit(sizes.get(1, 0)), F.lit(sum(sizes.values()))
 
     def log_likelihood(hits: Column, trials: Column) -> Column:

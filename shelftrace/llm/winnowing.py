@@ -56,7 +56,8 @@ def _rolling_hashes(words: Column, gram: int) -> Column:
         if digit == "1":
             count = F.size(words) - length
             following = F.slice(words, length + 1, count)
-            hashes, length = F.zip_with(F.slice(hashes, 1, count), following, _roll_in(1)), length + 1
+            hashes = F.zip_with(F.slice(hashes, 1, count), following, _roll_in(1))
+            length += 1
     return hashes
 
 

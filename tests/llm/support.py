@@ -22,8 +22,8 @@ CLASHING = "key row start end part rank target slot score spans new first kept f
 
 def prose(seed: int, count: int) -> list[str]:
     """Invented words that no other seed repeats."""
-    rng = random.Random(seed)
-    return ["".join(rng.choices("abcdefghiklmnoprstuéß", k=rng.randint(4, 8))) for _ in range(count)]
+    rng, letters = random.Random(seed), "abcdefghiklmnoprstuéß"
+    return ["".join(rng.choices(letters, k=rng.randint(4, 8))) for _ in range(count)]
 
 
 def text(seed: int, count: int) -> str:

@@ -20,7 +20,7 @@ def benchmark(spark, items=ITEMS):
 
 
 def planted(*passages: str) -> list[tuple[int, str]]:
-    return [(at, f"{text(50 + at, 30)} {one} {text(90 + at, 30)}") for at, one in enumerate(passages)]
+    return [(n, f"{text(50 + n, 30)} {one} {text(90 + n, 30)}") for n, one in enumerate(passages)]
 
 
 def test_items_are_found_with_other_values_if_the_slots_agree(spread):

@@ -97,7 +97,8 @@ def test_no_link_within_a_bucket_is_lost(spread):
     sets += [frozenset(range(100 + step, 109 + step)) for step in rng.sample(range(20), 20)]
     buckets = [{0} if at % 5 else {1 + at % 3, 4 + at % 2} for at in range(len(sets))]
     rows = [(at, bytes([at]), list(buckets[at]), list(one)) for at, one in enumerate(sets)]
-    table = frame(spread, "place long, digest binary, buckets array<long>, shingles array<long>", rows)
+    schema = "place long, digest binary, buckets array<long>, shingles array<long>"
+    table = frame(spread, schema, rows)
 
     found = similar_classes(
         table.drop("shingles"),

@@ -70,7 +70,8 @@ def test_passages_within_lines_go_and_odd_rows_stay(spark):
     rows = cleaned.collect()
     assert_same_rows([row[:2] for row in rows if not row.n_removed], clean)
     for doc_id, content, *_ in (row for row in rows if row.n_removed):
-        assert content.startswith(text(100 + doc_id, 80)) and content.endswith(text(200 + doc_id, 80))
+        assert content.startswith(text(100 + doc_id, 80))
+        assert content.endswith(text(200 + doc_id, 80))
         assert len(content.split()) <= 160 + 18
 
 

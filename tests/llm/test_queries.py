@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from shelftrace.llm import __main__ as command_line
 from shelftrace.llm import queries
 from shelftrace.storage import materialize
 from tests.llm.support import documents, library_ids, odd_rows, text, unpacked
@@ -92,6 +93,12 @@ def test_stored_tokens_read_back(spark, small_data, texts):
     assert_same_rows(queries.stored_tokens(spark, small_data), expected)
 
 
+def test_the_command_line_saves_a_result(spark, small_data, texts, target, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda master: spark)
+    command_line.main(["document_fingerprints", small_data, target])
+    assert spark.read.parquet(target).count() == len(texts)
+
+
 def test_each_stage_removes_its_own_kind(spark, medium_data):
     # Made-up documents, one for each stage to act on.
     item = table(medium_data, "benchmark", "text")[0][0]

@@ -53,7 +53,8 @@ def brute_force(rows, width):
             if content[at : at + width] in seen:
                 removed[at : at + width] = b"\1" * width
             seen.add(content[at : at + width])
-        runs = [list(run) for gone, run in groupby(range(len(content)), removed.__getitem__) if gone]
+        stretches = groupby(range(len(content)), removed.__getitem__)
+        runs = [list(run) for gone, run in stretches if gone]
         spans = [{"start": run[0], "end": run[-1] + 1} for run in runs]
         kept = bytes(byte for byte, gone in zip(content, removed) if not gone)
         results[row] = (row[0], len(content), spans, kept)

@@ -25,7 +25,8 @@ def brute_force(words: list[str], gram: int, window: int) -> list[tuple[int, int
     values += [0] * (gram - len(values)) if values else []
     rolling, hashes = 0, []
     for at, value in enumerate(values):
-        rolling = rotated(rolling, 1) ^ value ^ (rotated(values[at - gram], gram) if at >= gram else 0)
+        oldest = rotated(values[at - gram], gram) if at >= gram else 0
+        rolling = rotated(rolling, 1) ^ value ^ oldest
         hashes.append(rolling - (rolling >> 63 << 64))
     hashes = hashes[gram - 1 :]
     starts = range(max(len(hashes) - window + 1, bool(hashes)))
