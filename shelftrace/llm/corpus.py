@@ -76,6 +76,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.record_batch(list(map(typed, columns, fields.types)), fields)
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, declared)
 

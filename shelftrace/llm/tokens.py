@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -17,7 +18,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_TYPE = np.dtype("<u4")
 SLICE_BYTES = 4 * 2**20
 
-_MAX_CACHED_BYTES = 5 * 2**20
+_MAX_CACHED_BYTES = 20 * 2**20
 _WORDS_PER_CALL = 128
 
 # Split patterns under which no token reaches across a cut of :func:`_word_ends`.
@@ -56,7 +57,7 @@ def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """From the fourth byte on: the spaces after a visible character and the stops after a letter."""
+    """From the fourth byte on: spaces after a visible character, and stops after a letter."""
     third, second, last, byte = data[:-3], data[1:-2], data[2:-1], data[3:]
     after_letter = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
     # All white space beyond ASCII begins with the byte C2, E1, E2 or E3.
@@ -91,8 +92,7 @@ class Encoder:
         self._word_by_word = _encodes_word_by_word(self._tokenizer)
         self._opens, self._closes = _word_edges(self._tokenizer)
         self._end_id = end_id
-        self._known: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, one after the other, and the offsets of each text's ids."""
@@ -103,27 +103,31 @@ class Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(words.dictionary.to_pylist()), pa.large_binary())
-        ids, word_offsets = bytes_of(encoded.take(words.indices))
+        ids, word_offsets = bytes_of(self._look_up(words.dictionary).take(words.indices))
         bounds = word_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
         ended = np.insert(ids.view(ID_TYPE), bounds[1:], self._end_id)
         return ended, bounds + np.arange(len(bounds))
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        plain, other = [], []
-        for word in [word for word, ids in zip(words, found) if ids is None]:
-            is_plain = self._word_by_word and word[0] == 0x20 and word[1:].decode().isalpha()
-            (plain if is_plain else other).append(word)
-        fresh = {}
-        for group, encode in ((plain, self._encode_together), (other, self._encode_apart)):
-            for first in range(0, len(group), _WORDS_PER_CALL):
-                some = group[first : first + _WORDS_PER_CALL]
-                fresh.update(zip(some, encode(some)))
-        if self._cached_bytes < _MAX_CACHED_BYTES:
-            self._known |= fresh
-            self._cached_bytes += sum(map(len, fresh))
-        return [fresh[word] if ids is None else ids for word, ids in zip(words, found)]
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of the distinct ``words``, as bytes."""
+        wanted_at = pc.index_in(self._words, words).fill_null(len(words)).to_numpy()
+        places = np.full(len(words) + 1, -1)
+        places[wanted_at] = np.arange(len(self._words))
+        missing = np.flatnonzero(places[:-1] < 0)
+        letters = pc.match_substring_regex(words.take(missing).cast(pa.large_string()), r"^ \pL+$")
+        is_plain = letters.to_numpy(zero_copy_only=False) & self._word_by_word
+        groups, fresh = [missing[is_plain], missing[~is_plain]], []
+        for group, encode in zip(groups, [self._encode_together, self._encode_apart]):
+            unseen = words.take(group).to_pylist()
+            for first in range(0, len(unseen), _WORDS_PER_CALL):
+                fresh += encode(unseen[first : first + _WORDS_PER_CALL])
+
+        missing = np.concatenate(groups)
+        places[missing] = len(self._words) + np.arange(len(missing))
+        ids = pa.concat_arrays([self._ids, pa.array(fresh, pa.large_binary())])
+        if self._words.nbytes + ids.nbytes < _MAX_CACHED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, words.take(missing)]), ids
+        return ids.take(places[:-1])
 
     def _encode_apart(self, texts: list[bytes]) -> list[bytes]:
         decoded = [text.decode() for text in texts]
