@@ -2,7 +2,7 @@
 
 Texts that agree in a band of their signatures share a *bucket*. Two of them are *linked* if their
 exact similarity reaches the threshold, and a *class* is a connected component of links. The classes
-are those that verifying every pair of every bucket would give. They take up to three rounds:
+are those that verifying every pair of every bucket would give. They take up to three passes:
 
 1. Every member of a bucket is verified against one of them. That settles most buckets, including
    any large group of near copies.
@@ -28,7 +28,7 @@ from shelftrace.storage import materialize
 
 THRESHOLD = 0.8
 
-# A bucket with more unsettled members than this gets round 2 first. The result is the same.
+# A bucket with more unsettled members than this gets pass 2 first. The result is the same.
 CROWDED = 16
 
 _ROUNDING = 1e-9

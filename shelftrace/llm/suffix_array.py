@@ -11,7 +11,7 @@ from shelftrace.llm.arrays import changes, offsets_of, ranges
 
 _EMPTY = -1
 
-# Below this many entries, a loop is faster than a round of NumPy calls.
+# Below this many entries, a loop is faster than a series of NumPy calls.
 _SHORT_STRETCH = 24
 
 
