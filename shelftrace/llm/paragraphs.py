@@ -6,23 +6,32 @@ component only the first stays.
 
 A passage that was pasted into the middle of a line has no edges of its own, and the two paragraphs
 around it need not be similar at all. So each window of ``passage_words`` is also given one band of
-one row, the least hash of its long shingles, and the stretch that two colliding windows provably
-share is removed from the later.
+one row, the least hash of its long shingles. Where two windows collide, the words around that
+shingle are compared, and the whole stretch that they share is removed from the later.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftrace.llm import arrays
 from shelftrace.llm.banding import THRESHOLD, Bands, similar_classes
-from shelftrace.llm.corpus import KEY, keyed_rows, keyed_texts, map_slices, with_text
-from shelftrace.llm.words import SHINGLE_WORDS, shingles, split_words
+from shelftrace.llm.corpus import (
+    KEY,
+    keyed_rows,
+    keyed_texts,
+    map_batches,
+    map_slices,
+    slices,
+    with_text,
+)
+from shelftrace.llm.words import SHINGLE_WORDS, Words, shingles, split_words
 from shelftrace.operators.relational import salted_join
 from shelftrace.storage import materialize, materialize_steps
 
@@ -31,14 +40,16 @@ _SPAN = f"key {KEY}, start int, end int"
 # The words of a long shingle, as a share of a passage. The rest is the slack that thins them out.
 _LONG_SHINGLE_SHARE = 0.64
 
+_SHINGLES_PER_STEP = 4096
+
 
 @dataclass(frozen=True)
 class RepeatedParagraphs:
     """Paragraphs of ``min_words`` or more repeat each other from a Jaccard of ``threshold`` on.
 
     A pair at the threshold itself is found with chance ``recall``; closer pairs more surely. Any
-    ``passage_words`` that are repeated word for word lose about two thirds or more, wherever they
-    stand; None leaves that out.
+    ``passage_words`` that are repeated word for word are found wherever they stand, and go as far
+    as they agree with the first text that has their long shingle; None leaves that out.
     """
 
     threshold: float = THRESHOLD
@@ -109,9 +120,8 @@ def _later_paragraphs(texts: DataFrame, rule: RepeatedParagraphs) -> DataFrame:
     return materialize_steps(texts.sparkSession, steps)
 
 
-def _later_passages(texts: DataFrame, passage_words: int) -> DataFrame:
-    """Every ``place`` of a window's least long shingle, but for the ``first`` of that shingle."""
-    width = max(1, round(_LONG_SHINGLE_SHARE * passage_words))
+def _later_shingles(texts: DataFrame, passage_words: int, width: int) -> DataFrame:
+    """Every ``place`` of a window's least long shingle, but for the ``first`` with that hash."""
 
     def least_shingles(batch: pa.RecordBatch) -> list:
         words = split_words(batch["text"].to_pylist())
@@ -133,6 +143,91 @@ def _later_passages(texts: DataFrame, passage_words: int) -> DataFrame:
     return later.drop("bucket")
 
 
+def _describe(words: Words, rows: np.ndarray, firsts: np.ndarray, width: int, reach: int) -> list:
+    """The columns of :func:`_surroundings` for the shingles that begin at the words ``firsts``."""
+    stops = firsts + width
+    before = np.minimum(reach, firsts - words.offsets[rows])
+    after = np.minimum(reach, words.offsets[rows + 1] - stops)
+    inside = words.hashes[firsts[:, None] + np.arange(width)]
+    leading = arrays.ranges(firsts - before, before + 1)
+    trailing = arrays.ranges(stops - 1, after + 1)
+
+    def lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(arrays.offsets_of(counts + 1), values.view(np.int64))
+
+    return [
+        arrays.mix(inside ^ arrays.mix(np.arange(width))).sum(axis=1).view(np.int64),
+        lists(words.hashes[leading], before),
+        lists(words.starts[leading], before),
+        lists(words.hashes[trailing], after),
+        lists(words.starts[trailing] + words.lengths[trailing], after),
+    ]
+
+
+def _surroundings(texts: DataFrame, places: DataFrame, width: int, reach: int) -> DataFrame:
+    """For each distinct ``place`` of a long shingle, what is ``around`` it.
+
+    That is a ``check`` hash of its own words, the ``leading`` ones up to its first with their
+    ``starts``, and the ``trailing`` ones from its last on with their ``ends``.
+    """
+
+    def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in slices(batches, "text"):
+            words, spans = split_words(batch["text"].to_pylist()), batch["wanted"].flatten()
+            rows = np.repeat(np.arange(len(batch)), batch["wanted"].value_lengths().to_numpy())
+            starts, ends = (spans.field(name).to_numpy() for name in ("start", "end"))
+            firsts = np.searchsorted(words.rows() << 32 | words.starts, rows << 32 | starts)
+            for low in range(0, len(rows), _SHINGLES_PER_STEP):
+                step = slice(low, low + _SHINGLES_PER_STEP)
+                place = [batch["key"].take(rows[step]), starts[step], ends[step]]
+                yield [*place, *_describe(words, rows[step], firsts[step], width, reach)]
+
+    wanted = F.collect_set(F.struct("place.start", "place.end")).alias("wanted")
+    docs = texts.join(places.groupBy("place.key").agg(wanted), "key").dropDuplicates(["key"])
+    sides = "leading array<long>, starts array<int>, trailing array<long>, ends array<int>"
+    found = map_batches(docs, look_around, f"{_SPAN}, check long, {sides}")
+    place, around = F.struct(found.columns[:3]), F.struct(found.columns[3:])
+    return materialize(found).select(place.alias("place"), around.alias("around"))
+
+
+def _last_agreeing(ours: Column, theirs: Column, positions: Column) -> Column:
+    """The element of ``positions`` at which the common beginning of two lists of words ends."""
+    agrees = F.array_append(F.zip_with(ours, theirs, lambda one, two: one.eqNullSafe(two)), False)
+    return F.get(positions, F.array_position(agrees, False).cast("int") - 2)
+
+
+def _later_passages(texts: DataFrame, passage_words: int) -> DataFrame:
+    """Each ``place`` that repeats the words of an earlier one, ``first``, around a long shingle.
+
+    A shingle between two others that collide at the same offset is confirmed by them. So only the
+    two ends of a passage are looked up in the texts, however long it is.
+    """
+    width = max(1, round(_LONG_SHINGLE_SHARE * passage_words))
+    start, end = F.col("place.start"), F.col("place.end")
+    aligned = Window.partitionBy("place.key", "first.key", start - F.col("first.start"))
+    aligned = aligned.orderBy(start)
+    is_inner = (F.lag(end).over(aligned) >= start) & (F.lead(start).over(aligned) <= end)
+    later = _later_shingles(texts, passage_words, width).distinct()
+    later = materialize(later.withColumn("is_inner", F.coalesce(is_inner, F.lit(False))))
+
+    outer = later.where(~F.col("is_inner"))
+    places = outer.select(F.explode(F.array("place", "first")).alias("place"))
+    around = _surroundings(texts, places, width, passage_words - width)
+    both = salted_join(outer, around.toDF("first", "theirs"), ["first"])
+    both = both.join(around.toDF("place", "ours"), "place")
+    ours, theirs = F.col("ours"), F.col("theirs")
+
+    def grown(name: str, own: Column) -> Column:
+        backwards = map(F.reverse, [ours["leading"], theirs["leading"], own["starts"]])
+        first = _last_agreeing(*backwards).alias("start")
+        last = _last_agreeing(ours["trailing"], theirs["trailing"], own["ends"]).alias("end")
+        return F.struct(f"{name}.key", first, last).alias(name)
+
+    verified = both.where(ours["check"] == theirs["check"])
+    ends = verified.select(grown("place", ours), grown("first", theirs))
+    return later.where("is_inner").drop("is_inner").unionByName(ends)
+
+
 def repeated_spans(docs: DataFrame, rule: RepeatedParagraphs = RepeatedParagraphs()) -> DataFrame:
     """What is to be removed: its ``place``, the ``first`` of its class, and its ``kind``.
 
@@ -143,7 +238,8 @@ def repeated_spans(docs: DataFrame, rule: RepeatedParagraphs = RepeatedParagraph
     spans = _later_paragraphs(texts, rule).withColumn("kind", F.lit("paragraph"))
     if rule.passage_words is None:
         return spans
-    passages = _later_passages(texts, rule.passage_words)
+    steps = partial(_later_passages, texts, rule.passage_words)
+    passages = materialize_steps(docs.sparkSession, steps)
     return spans.unionByName(passages.withColumn("kind", F.lit("passage")))
 
 

@@ -1,6 +1,10 @@
+import random
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from shelftrace.llm import paragraphs
 from shelftrace.llm.paragraphs import (
     RepeatedParagraphs,
     cut_out,
@@ -40,19 +44,19 @@ def test_cutting_leaves_no_blank_line(spans, expected):
 
 
 def test_removals_are_those_of_all_pairs(spread):
-    paragraphs = [" ".join(edited(prose(at % 4, 120), 10 + at, at % 5)) for at in range(90)]
-    paragraphs += [text(7, 19), text(7, 19), text(8, 20), text(8, 20), text(8, 24), text(8, 31)]
-    rows = [(at, "\n".join(paragraphs[3 * at : 3 * at + 3])) for at in range(32)]
+    lines = [" ".join(edited(prose(at % 4, 120), 10 + at, at % 5)) for at in range(90)]
+    lines += [text(7, 19), text(7, 19), text(8, 20), text(8, 20), text(8, 24), text(8, 31)]
+    rows = [(at, "\n".join(lines[3 * at : 3 * at + 3])) for at in range(32)]
 
     def is_linked(x, y):
         return min(len(x), len(y)) >= 16 and 5 * len(x & y) >= 4 * len(x | y)
 
-    firsts = least_of_components([set(word_shingles(one)) for one in paragraphs], is_linked)
+    firsts = least_of_components([set(word_shingles(one)) for one in lines], is_linked)
     assert firsts[90:] == [90, 91, 92, 92, 92, 95] and 10 < len(set(firsts)) < 60
     expected = []
     for doc_id, content in rows:
         own = range(3 * doc_id, 3 * doc_id + 3)
-        kept = "\n".join(paragraphs[at] for at in own if firsts[at] == at)
+        kept = "\n".join(lines[at] for at in own if firsts[at] == at)
         expected.append((doc_id, kept, len(content) - len(kept)))
     rule = RepeatedParagraphs(passage_words=None)
     cleaned = remove_repeated_paragraphs(documents(spread, rows), rule)
@@ -69,10 +73,35 @@ def test_passages_within_lines_go_and_odd_rows_stay(spark):
     assert cleaned.columns == [*docs.columns, "n_removed"]
     rows = cleaned.collect()
     assert_same_rows([row[:2] for row in rows if not row.n_removed], clean)
-    for doc_id, content, *_ in (row for row in rows if row.n_removed):
-        assert content.startswith(text(100 + doc_id, 80))
-        assert content.endswith(text(200 + doc_id, 80))
-        assert len(content.split()) <= 160 + 18
+    emptied = [hosting(doc_id, "") for doc_id in range(4, 24)]
+    assert_same_rows([row[:2] for row in rows if row.n_removed], emptied)
+
+
+def test_quotations_go_to_their_exact_edges(spread, monkeypatch):
+    monkeypatch.setattr(paragraphs, "_SHINGLES_PER_STEP", 7)
+    source, rng = prose(1, 400), random.Random(0)
+    quoted = [(0, 50), (350, 400), (0, 400)]
+    quoted += [(start, start + rng.randint(50, 200)) for start in rng.sample(range(200), 21)]
+    rows, expected = [(0, " ".join(source))], [(0, " ".join(source))]
+    for doc_id, (start, end) in enumerate(quoted, 1):
+        before = f"😀 {text(100 + doc_id, 200)} " if doc_id % 3 else ""
+        after = f" {text(200 + doc_id, 200)}" if doc_id % 3 < 2 else ""
+        quotation = (", " if doc_id % 2 else " ").join(source[start:end])
+        rows.append((doc_id, before + quotation + after))
+        expected.append((doc_id, before + after))
+    cleaned = remove_repeated_paragraphs(documents(spread, rows + rows[:3] * 2))
+    assert_same_rows(cleaned.select("doc_id", "text"), expected + expected[:3] * 2)
+
+
+def test_a_chance_collision_of_hashes_removes_nothing(spark, monkeypatch):
+    def unrelated(texts, passage_words, width):
+        end = F.length(F.substring_index("text", " ", width)).alias("end")
+        places = texts.select(F.struct("key", F.lit(0).alias("start"), end).alias("place"))
+        return places.agg(F.max("place").alias("place"), F.min("place").alias("first"))
+
+    monkeypatch.setattr(paragraphs, "_later_shingles", unrelated)
+    docs = documents(spark, [(1, text(1, 60)), (2, text(2, 60))])
+    assert paragraphs.repeated_spans(docs).isEmpty()
 
 
 def test_an_empty_table_stays_empty(spark):
