@@ -11,9 +11,10 @@ Blocks take the place of the source's own lines, which mean nothing in minified
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import accumulate, groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,6 +32,7 @@ _BLOCKS = _LAYOUT | frozenset(
     footer h1 h2 h3 h4 h5 h6 header hgroup hr legend li menu nav ol p pre section summary table th
     tr ul""".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNPARSED = "script|style|title|textarea|noscript|iframe|noembed|noframes|xmp"
 _FURNITURE = frozenset(
@@ -48,6 +50,18 @@ _FURNITURE_NAMES = frozenset(
     advertising promo sponsor sponsored newsletter subscribe signup login search share sharing
     social comment comments reply replies discussion""".split()
 )
+# These name furniture even as a part of a word, as in "commentlist".
+_FURNITURE_STEM = re.compile("advert|breadcrumb|comment(?!ary)|cookie|footer|newsletter|sidebar")
+# Words in the name of a header that make it an article's own.
+_ARTICLE_NAME = re.compile("article|entry|post|story")
+
+# Headings that open the readers' comments, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"""(?:\d+\s+)? (?:(?:readers?'?|user)\s+)?
+    (?:comments? | (?:leser)?kommentare? | commentaires? | comentarios?) [\s\d():]*
+    | \d+\s+(?:replies|responses) | (?:leave|add|post)\s+a\s+(?:comment|reply)""",
+    re.IGNORECASE | re.VERBOSE,
+)
 
 _MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z) | <(?P<raw>{_UNPARSED})(?=[\s/>]).*?(?:</(?P=raw)\b[^>]*>?|\Z)
@@ -66,6 +80,10 @@ class _Element:
     tag: str
     parent: "_Element | None"
     style: str = ""
+    number: int = 0
+    last: int = 0
+    """Elements are numbered in page order, and those up to this one lie within it."""
+    is_main: bool = False
     is_furniture: bool = False
     is_suspect: bool = False
     """Named like furniture, which a wrapper around the whole article can be too."""
@@ -73,41 +91,60 @@ class _Element:
     """Within an article's own header, of which only the title is kept."""
     has_title: bool = False
     chars: int = 0
+    heading: "_Element | None" = None
     article: "_Element | None" = None
     part: "_Element | None" = None
     """The part of the layout that it lies in. An article is one part, whatever it contains."""
     path: int = 0
     """Equal for elements that are reached through the same tags and classes."""
 
+    def holds(self, other: "_Element") -> bool:
+        return self.number <= other.number <= self.last
+
 
 @dataclass
 class Line:
     text: str = ""
     length: int = 0
     """The characters that are not the label of a link."""
-    is_title: bool = False
+    heading: str = ""
+    """The tag of the heading that the line is, if any."""
     part: _Element | None = field(default=None, repr=False)
 
+    @property
+    def is_title(self) -> bool:
+        return self.heading == "h1"
+
 
-def _element(tag: str, attributes: str, parent: _Element) -> _Element:
-    element = _Element(tag, parent, is_furniture=tag in _FURNITURE, is_suspect=tag == "form")
-    element.has_title = tag in ("h1", "main")
+class _Run(NamedTuple):
+    element: _Element
+    text: str
+    is_link: bool
+
+
+def _element(tag: str, attributes: str, parent: _Element, number: int) -> _Element:
+    element = _Element(tag, parent, number=number, last=number, is_main=tag == "main")
+    element.is_furniture, element.is_suspect = tag in _FURNITURE, tag == "form"
+    element.heading = element if tag in _HEADINGS else parent.heading
+    element.article = parent.article or (element if tag == "article" else None)
     if attributes:
         pairs = _ATTRIBUTE.findall(attributes)
         values = {name.lower(): value.strip("\"'") for name, value in pairs}
         names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
         names = _STATE_NAME.sub("", names)
         words = {word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(names)}
-        is_named = bool(words & _FURNITURE_NAMES) and not re.fullmatch(r"html|body|main|h\d", tag)
+        is_named = bool(words & _FURNITURE_NAMES or _FURNITURE_STEM.search(names.lower()))
         is_hidden = "hidden" in values or _INVISIBLE.search(values.get("style", "")) is not None
         element.style = values.get("class", "")
-        element.is_suspect |= is_named
+        element.is_main |= values.get("role") == "main"
+        element.is_suspect |= is_named and tag not in {"html", "body", "main", *_HEADINGS}
         element.is_furniture |= is_hidden or values.get("aria-hidden") == "true"
+    element.has_title = tag == "h1" or element.is_main
     return element
 
 
-def _parse(page: str) -> tuple[list[_Element], list[list[tuple[_Element, str, bool, bool]]]]:
-    """The elements of a page, and for each block its runs of text: element, text, link, title."""
+def _parse(page: str) -> tuple[list[_Element], list[list[_Run]]]:
+    """The elements of a page, and the runs of text in each block."""
     elements = [_Element("body", None)]
     stack, is_open, blocks, position = elements[:], Counter(), [[]], 0
 
@@ -119,7 +156,7 @@ def _parse(page: str) -> tuple[list[_Element], list[list[tuple[_Element, str, bo
     for markup in _MARKUP.finditer(f"{page}<br>"):
         if text := page[position : markup.start()]:
             is_link = is_open["a"] > 0 and not is_open["h1"]
-            blocks[-1].append((stack[-1], html.unescape(text), is_link, is_open["h1"] > 0))
+            blocks[-1].append(_Run(stack[-1], html.unescape(text), is_link))
             stack[-1].chars += 0 if is_link else len(text.strip())
         position = markup.end()
         if not (tag := (markup["tag"] or "").lower()):
@@ -133,48 +170,87 @@ def _parse(page: str) -> tuple[list[_Element], list[list[tuple[_Element, str, bo
                 close("p")
             while stack[-1].tag in _ENDED_BY.get(tag, ()):
                 close(stack[-1].tag)
-            elements.append(_element(tag, markup["attributes"], stack[-1]))
+            elements.append(_element(tag, markup["attributes"], stack[-1], len(elements)))
             stack.append(elements[-1])
             is_open[tag] += 1
     return elements, blocks
 
 
 def _resolve(elements: list[_Element]) -> None:
-    """Sum the text up the tree, then hand furniture, articles and layout parts down."""
+    """Sum the text up the tree, then hand furniture and layout parts down."""
     root = elements[0].part = elements[0]
+    lacks_title = all(element.tag != "h1" for element in elements)
     for element in reversed(elements[1:]):
-        element.parent.has_title |= element.has_title
+        parent = element.parent
+        element.has_title |= lacks_title and element.tag == "h2" and element.article is not None
+        parent.has_title |= element.has_title
+        parent.last = max(parent.last, element.last)
         if not (element.is_furniture or element.is_suspect and not element.has_title):
-            element.parent.chars += element.chars
+            parent.chars += element.chars
     for element in elements[1:]:
         parent, is_article = element.parent, element.tag == "article"
         is_wrapper = element.has_title and 2 * element.chars >= root.chars
         # An article within an article is a comment on it.
         element.is_furniture |= parent.is_furniture or is_article and parent.article is not None
         element.is_furniture |= element.is_suspect and not is_wrapper
-        element.article = parent.article or (element if is_article else None)
+        element.is_main |= parent.is_main
         element.part = element.article or (element if element.tag in _LAYOUT else parent.part)
         element.path = hash((parent.path, element.tag, element.style))
-        is_header = "header" in f"{element.tag} {element.style}" and not parent.is_furniture
-        element.heads_article = parent.heads_article or is_header and parent.article is not None
+        element.heads_article = parent.heads_article or _is_article_header(element)
         element.is_furniture &= not (element.tag == "h1" and element.heads_article)
 
 
+def _is_article_header(element: _Element) -> bool:
+    parent = element.parent
+    if parent.is_furniture or "header" not in f"{element.tag} {element.style}":
+        return False
+    return bool(parent.article or parent.is_main or _ARTICLE_NAME.search(element.style))
+
+
+def _joined(runs: Iterable[_Run]) -> str:
+    return " ".join("".join(run.text for run in runs).split())
+
+
+def _without_comments(blocks: list[list[_Run]]) -> Iterator[list[_Run]]:
+    """Leave out each section that a heading like "3 comments" opens.
+
+    It ends with the element around the heading, or at the next heading that is no lower. Right
+    under the title, such a heading only gives the number of comments.
+    """
+    opening, is_under_title = None, False
+    for runs in blocks:
+        element = runs[0].element
+        heading = element.heading
+        is_sibling = opening and heading and heading.tag <= opening.tag
+        if opening and opening.parent.holds(element) and not is_sibling:
+            continue
+        opening = None
+        if heading and heading.tag != "h1" and _COMMENTS_HEADING.fullmatch(_joined(runs)):
+            opening = None if is_under_title else heading
+        else:
+            is_under_title = heading is not None and heading.tag == "h1"
+            yield runs
+
+
 def strip_markup(page: str, gap: int = WINDOW) -> list[Line]:
     """A line for each block outside the page's furniture, and ``gap`` blank ones between parts."""
     elements, blocks = _parse(page)
     _resolve(elements)
+    blocks = ([run for run in block if not run.element.is_furniture] for block in blocks)
+    blocks = [runs for runs in blocks if any(run.text.strip() for run in runs)]
+    has_main = any(runs[0].element.is_main for runs in blocks)
     lines = []
-    for block in blocks:
-        runs = [run for run in block if not run[0].is_furniture]
-        if text := " ".join("".join(text for _, text, _, _ in runs).split()):
-            unlinked = "".join(text for _, text, is_link, _ in runs if not is_link)
-            is_menu = any(is_link for _, _, is_link, _ in runs) and not re.search(r"\w", unlinked)
-            length = 0 if is_menu else len(" ".join(unlinked.split()))
-            part = runs[0][0].part
-            if lines and lines[-1].part is not part:
-                lines += [Line()] * gap
-            lines.append(Line(text, length, any(is_title for *_, is_title in runs), part))
+    for runs in _without_comments(blocks):
+        element, text = runs[0].element, _joined(runs)
+        line = Line(text, len(text), element.heading.tag if element.heading else "", element.part)
+        if has_main and not (element.is_main or line.is_title):
+            continue
+        if any(run.is_link for run in runs):
+            unlinked = _joined(run for run in runs if not run.is_link)
+            line.length = len(unlinked) if re.search(r"\w", unlinked) else 0
+        if lines and lines[-1].part is not line.part:
+            lines += [Line()] * gap
+        lines.append(line)
     return lines
 
 
@@ -188,15 +264,41 @@ def waves(lengths: list[int], window: int) -> Iterator[tuple[range, int]]:
             yield range(filled[0], filled[-1] + 1), max(sums[line] for line in filled)
 
 
+def _eligible(lines: list[Line], found: dict[range, int], surge: int) -> list[range]:
+    """The waves in ``article`` elements, unless those are only remarks beside a titled text."""
+    marked = [wave for wave in found if lines[wave.start].part.article]
+    if any(lines[line].heading in ("h1", "h2") for wave in marked for line in wave):
+        return marked
+    prose = (wave for wave in found if found[wave] >= surge and len(wave) > 2)
+    if not marked or any(lines[line].is_title for wave in prose for line in wave):
+        return list(found)
+    return marked
+
+
+def _from_title_on(lines: list[Line], kept: list[int]) -> list[int]:
+    """Begin ``kept`` with its title: fetch one that stands apart, or drop a notice above it."""
+    at = next((at for at, line in enumerate(kept) if lines[line].is_title), None)
+    if at is None:
+        return [line for line in range(kept[0]) if lines[line].is_title][-1:] + kept
+    above, below = (sum(lines[line].length for line in side) for side in (kept[:at], kept[at:]))
+    return kept if lines[kept[0]].part.article or above > below else kept[at:]
+
+
+def _heads_links(lines: list[Line], at: int) -> bool:
+    """Whether a line is a subheading with a link right under it."""
+    is_subheading = bool(lines[at].heading) and not lines[at].is_title
+    return is_subheading and any(line.text and not line.length for line in lines[at + 1 : at + 2])
+
+
 def main_text(page: str, window: int = WINDOW, surge: int = SURGE) -> str:
     """The article of one page, a block to a line.
 
     A surge is a wave whose window sums reach ``surge`` characters, or the highest wave of a shorter
-    page. If the page marks articles as such, only waves in them count.
+    page. If the page marks its main part or its articles as such, only waves in them count.
     """
     lines = strip_markup(page, window)
     found = dict(waves([line.length for line in lines], window))
-    eligible = [wave for wave in found if lines[wave.start].part.article] or list(found)
+    eligible = _eligible(lines, found, surge)
     if not eligible:
         return ""
     height = min(surge, max(found[wave] for wave in eligible))
@@ -226,9 +328,9 @@ def main_text(page: str, window: int = WINDOW, surge: int = SURGE) -> str:
         is_foot = lines[wave.start].part in parts or len(parts) > 1 and home(wave) == best
         return is_between or is_foot
 
-    kept = [line for wave in found if belongs(wave) for line in wave]
-    if not any(lines[line].is_title for line in kept):
-        kept[:0] = [line for line in range(kept[0]) if lines[line].is_title][-1:]
+    kept = _from_title_on(lines, [line for wave in found if belongs(wave) for line in wave])
+    ends = {wave[-1] for wave in found}
+    kept = [line for line in kept if not (line in ends and _heads_links(lines, line))]
     return "\n".join(lines[line].text for line in kept)
 
 

@@ -40,6 +40,18 @@ LAYOUTS = {
     "wrapped in a form": f"<form><nav>{MENU}</nav><div>{TITLE}{BODY}</div></form>",
     "bare": f"{MENU}{TITLE}{BODY.replace('</p>', '')}{MENU}",
     "teasers": f"<article>{OTHER}</article><article>{TITLE}{BODY}</article><article>{OTHER}",
+    "comments in the article": f"<article>{TITLE}{BODY}<section><h2>Comments (5)</h2>{COMMENTS}",
+    "comments run on": f"<div>{TITLE}<h4>2 comments</h4>{BODY}<h3>2 Comments</h3>{OTHER * 2}</div>",
+    "comments as articles": f"<div>{TITLE}{BODY}</div>" + f"<article>{OTHER}</article>" * 3,
+    "sections": f"""<section>{OTHER}</section><section>{TITLE}{BODY}</section>
+        <section><h2>Kommentare</h2><h3>Reader</h3>{OTHER * 9}</section>""",
+    "main": f"<div>{OTHER * 30}</div><main>{TITLE}{BODY}</main><div>{OTHER * 30}</div>",
+    "main by role": f"<div>{OTHER * 30}</div><div role=main>{TITLE}{BODY}</div>",
+    "header in main": f"<main><header>{TITLE}by Someone</header>{BODY}</main>",
+    "header of an entry": f"<div><div class=entry-header>{TITLE}</div><div>{BODY}</div></div>",
+    "further reading": f"<div>{TITLE}{BODY}<h3>Read on</h3>{MENU}</div>",
+    "names run together": f"""<p class=cookiebar>{text(5, 200)}</p>{TITLE}{BODY}
+        <ol class=commentlist><li>{OTHER}</ol><p class=sitefooter>{text(6, 20)}</p>""",
 }
 
 
@@ -62,6 +74,10 @@ def test_the_article_is_kept_whole_and_alone(layout):
         ('<p>kept<a href="never closed', "kept"),
         (f"<div class=ad>{OTHER}</div><article><h1>Hi</h1></article><div>{OTHER}</div>", "Hi"),
         (f"<nav>{MENU}</nav><footer>{OTHER}</footer>", ""),
+        ("<div class=content-sidebar><article><h2>Hi</h2>there</article></div>", "Hi\nthere"),
+        ("<h1>Comments</h1><p class=commentary>on a law</p>", "Comments\non a law"),
+        ("<article>Above<h1>Hi</h1>and more below</article>", "Above\nHi\nand more below"),
+        ("<p>one<h2>Comments</h2><p>first!<h2>Notes</h2><p>two", "one\nNotes\ntwo"),
     ],
 )
 def test_text_is_decoded_and_trimmed(page, expected):
