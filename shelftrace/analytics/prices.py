@@ -11,9 +11,11 @@ from shelftrace.functions.times import minutes_between, month_bucket, timestamp,
 from shelftrace.operators import timeline
 from shelftrace.operators.daily import daily_max_price, offered, price_points
 from shelftrace.operators.gapfill import carry_daily
+from shelftrace.operators.histograms import cumulative_counts, least_price_where
 from shelftrace.operators.panels import carried_prices
-from shelftrace.operators.relational import cumulative_counts, union_all
+from shelftrace.operators.relational import salted_join, union_all
 from shelftrace.schemas import LISTING, TIMESTAMP
+from shelftrace.storage import materialize
 
 
 def validity_intervals(prices: DataFrame) -> DataFrame:
@@ -141,23 +143,21 @@ def outliers(prices: DataFrame, factor: int = 5, min_points: int = 5) -> DataFra
     The median is exact. It is read off a count per distinct price, so a listing's points are
     never sorted in one place.
     """
-    points = prices.where(F.col("price") >= 0).distinct()
-    histogram = points.groupBy(*LISTING, "price").count()
-    counted = cumulative_counts(histogram, LISTING, "price")
-    cents, twice_median = price_to_cents("price"), F.col("twice_median")
-
-    def first_cents_where(condition: Column) -> Column:
-        return F.min(F.when(condition, cents)).over(Window.partitionBy(LISTING))
-
-    lower_middle = first_cents_where(2 * F.col("reached") >= F.col("points"))
-    upper_middle = first_cents_where(2 * F.col("reached") > F.col("points"))
-    far_prices = (
+    points = prices.where(F.col("price") >= 0)
+    counted = cumulative_counts(points.distinct().groupBy(*LISTING, "price").count(), LISTING)
+    lower_middle = least_price_where(2 * F.col("reached") >= F.col("points"))
+    upper_middle = least_price_where(2 * F.col("reached") > F.col("points"))
+    medians = materialize(
         counted.where(F.col("points") >= min_points)
-        .withColumn("twice_median", lower_middle + upper_middle)
-        .where((2 * cents > factor * twice_median) | (2 * factor * cents < twice_median))
+        .groupBy(LISTING)
+        .agg((price_to_cents(lower_middle) + price_to_cents(upper_middle)).alias("twice_median"))
     )
-    return points.join(far_prices, [*LISTING, "price"]).select(
-        *LISTING, "date", "price", (twice_median / 200).alias("median_price")
+    cents, twice_median = price_to_cents("price"), F.col("twice_median")
+    return (
+        salted_join(points, medians, LISTING)
+        .where((2 * cents > factor * twice_median) | (2 * factor * cents < twice_median))
+        .select(*LISTING, "date", "price", (twice_median / 200).alias("median_price"))
+        .distinct()
     )
 
 

@@ -9,7 +9,7 @@ from shelftrace.functions.money import price_to_cents
 from shelftrace.functions.times import day_bucket, timestamp, year_start
 from shelftrace.operators.documents import FETCH_ORDER, newest_per_listing, split_by_status
 from shelftrace.operators.histories import packed_series, unpack_points
-from shelftrace.operators.relational import union_all
+from shelftrace.operators.relational import salted_join, union_all
 from shelftrace.operators.time_range import year_to_date
 from shelftrace.operators.validation import validate_responses
 from shelftrace.schemas import LISTING
@@ -144,11 +144,11 @@ def refresh_diff(responses: DataFrame, prices: DataFrame, as_of: datetime) -> Da
         .when(F.col("new_price").isNull(), "removed")
         .otherwise("changed")
     )
-    return (
+    differences = materialize(
         year_to_date(sides, as_of)
         .groupBy(*LISTING, "date")
         .agg(F.max("old_price").alias("old_price"), F.max("new_price").alias("new_price"))
         .where(~price_to_cents("old_price").eqNullSafe(price_to_cents("new_price")))
-        .join(newest.select(LISTING), LISTING)
         .select(*LISTING, "date", change.alias("change"), "old_price", "new_price")
     )
+    return salted_join(differences, newest.select(LISTING), LISTING)

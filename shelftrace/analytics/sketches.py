@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shelftrace.functions.times import day_bucket
 from shelftrace.operators.daily import offered, ranked, weekly_best_rank
-from shelftrace.operators.relational import broadcast_if_small, cumulative_counts
+from shelftrace.operators.histograms import cumulative_counts, least_price_where
+from shelftrace.operators.relational import salted_join
 from shelftrace.schemas import LISTING
 from shelftrace.storage import materialize
 
@@ -24,21 +25,18 @@ def category_price_bands(prices: DataFrame, category_ranks: DataFrame) -> DataFr
     """
     category = ["marketplace", "category"]
     members = category_ranks.select(*LISTING, "category").dropna().distinct()
+    per_listing = materialize(offered(prices).distinct().groupBy(*LISTING, "price").count())
     histograms = (
-        offered(prices)
-        .distinct()
-        .groupBy(*LISTING, "price")
-        .count()
-        .join(members, LISTING)
+        salted_join(per_listing, members, LISTING)
         .groupBy(*category, "price")
         .agg(F.sum("count").alias("count"))
     )
 
     def percentile(percent: int) -> Column:
         is_reached = 100 * F.col("reached") >= percent * F.col("points")
-        return F.min(F.when(is_reached, F.col("price"))).alias(f"p{percent}")
+        return least_price_where(is_reached).alias(f"p{percent}")
 
-    counted = cumulative_counts(histograms, category, "price")
+    counted = cumulative_counts(histograms, category)
     return counted.groupBy(*category, "points").agg(*map(percentile, (10, 50, 90)))
 
 
@@ -55,7 +53,7 @@ def rank_percentiles(ranks: DataFrame, steps: int = 200) -> DataFrame:
         F.percentile_approx("best_rank", shares, QUANTILE_ACCURACY).alias("quantiles")
     )
     reached = F.size(F.filter("quantiles", lambda quantile: quantile <= F.col("best_rank")))
-    return weekly.join(broadcast_if_small(quantiles), board).select(
+    return salted_join(weekly, materialize(quantiles), board).select(
         *board, "asin", "best_rank", (reached / steps).alias("share")
     )
 

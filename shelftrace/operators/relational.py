@@ -129,15 +129,3 @@ def top_per_key(
     """
     ranking = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumn(place, F.row_number().over(ranking)).where(F.col(place) <= count)
-
-
-def cumulative_counts(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """To a ``count`` per key and value, add the key's ``points`` and those ``reached`` so far.
-
-    Exact quantiles can be read off the result without ever sorting the points themselves.
-    """
-    ascending = Window.partitionBy(*keys).orderBy(value)
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return histogram.withColumns(
-        {"reached": F.sum("count").over(ascending), "points": F.sum("count").over(whole)}
-    )

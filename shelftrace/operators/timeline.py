@@ -25,6 +25,7 @@ _SLICE = "_slice"
 _SO_FAR = (Window.unboundedPreceding, 0)
 _BEFORE = (Window.unboundedPreceding, -1)
 _NEXT = (1, 1)
+_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 class Running(NamedTuple):
@@ -83,6 +84,11 @@ def total(value: ColumnOrName) -> Running:
     )
 
 
+def grand_total(value: ColumnOrName) -> Running:
+    """The sum over the whole series."""
+    return total(value)._replace(combine=lambda _, outside: outside, slices=_ALL)
+
+
 def _sliced(rows: DataFrame, order: str, slices: Column | None) -> DataFrame:
     number = F.unix_date(month_bucket(order)) if slices is None else slices
     # Were the slice nullable, Spark would add a null check to one branch of the join with the
