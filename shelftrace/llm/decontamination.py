@@ -5,6 +5,10 @@ miles" and "Ana Li walks 12.5 km" have the same one. Windows of templates are jo
 hashes. A match then counts only if its slots are *consistent*: where the item repeats a value, the
 document repeats one, and where the item's values differ, so do the document's.
 
+A number and its unit are two slots in one place of the template. So "$15", "15kg", "15 euros" and
+"15 km per hour" can stand for each other, though they are not equally many words. Only units that
+are words of their own take part in the check of consistency.
+
 Windows are also joined as they are written, but for case and punctuation. That finds copies in
 which capitals have changed, and windows that consist mostly of slots, which prove nothing as
 templates.
@@ -25,19 +29,21 @@ from shelftrace.llm.words import DIGIT, UPPER, Words, split_words
 from shelftrace.operators.relational import salted_join
 from shelftrace.storage import materialize
 
-LITERAL, NUMBER, NAME, UNIT, PRONOUN, _ABBREVIATION = range(6)
+LITERAL, NUMBER, NAME, UNIT, PRONOUN, _ABBREVIATION, _RATE = range(7)
 
 # English words by the placeholder that stands for them.
 _WORD_LISTS = {
     NUMBER: """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen
         fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty
-        ninety hundred thousand million billion dozen""",
+        ninety hundred thousand million billion dozen third fourth fifth sixth seventh eighth ninth
+        tenth""",
     UNIT: """second minute hour day week month year millimeter centimeter meter kilometer millimetre
         centimetre metre kilometre inch inches foot feet yard mile acre gram kilogram ounce pound
         ton milliliter liter litre cup pint quart gallon cent dollar euro yen rupee degree
         percent""",
     # These are units only after a number.
     _ABBREVIATION: "s sec min h hr hrs mm cm m km ft yd mi mph kph mg g kg oz lb lbs ml l usd eur",
+    _RATE: "per",
     # These change along with a name.
     PRONOUN: "he she him her his hers himself herself",
     # These begin sentences, and are not names for having a capital.
@@ -47,6 +53,7 @@ _WORD_LISTS = {
         suppose calculate compute""",
 }
 
+_SLOTS_PER_TOKEN = 2
 _FILTER_BITS_PER_WINDOW = 128
 _MAX_FILTER_BITS = 2**27
 
@@ -65,11 +72,28 @@ class Contamination:
 
 
 class Tokens(NamedTuple):
-    """Several texts as they are matched. ``values`` has what fills each slot, and 0 elsewhere."""
+    """Several texts as they are matched.
+
+    ``values`` has what fills each slot and ``units`` the unit of each number; both are 0 elsewhere.
+    """
 
     offsets: np.ndarray
     hashes: np.ndarray
     values: np.ndarray
+    units: np.ndarray
+
+
+def _unit_words(kinds: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The positions of the words that give the unit of a number before them, like "km per h"."""
+    continuing = np.append(kinds, LITERAL)
+    continuing[offsets] = LITERAL
+    found, after = [], np.flatnonzero(kinds == NUMBER) + 1
+    for _ in ("numerator", "denominator"):
+        units = after + (continuing[after] == _RATE)
+        is_unit = np.isin(continuing[units], (UNIT, _ABBREVIATION))
+        found += [after[is_unit], units[is_unit]]
+        after = units[is_unit] + 1
+    return np.concatenate(found)
 
 
 class _Lexicon:
@@ -95,17 +119,21 @@ class _Lexicon:
         listed, entries = listed[found], entries[found]
         kinds[listed], values[listed] = self.kinds[entries], self.meanings[entries]
 
+        attached, units = _unit_words(kinds, words.offsets), np.zeros_like(values)
+        units[attached] = values[attached] * (kinds[attached] != _RATE)
+        kinds[attached], values[attached] = NUMBER, 0
+        kinds[kinds >= _ABBREVIATION] = LITERAL
+
         before = np.append(LITERAL, kinds)
         before[words.offsets] = LITERAL
-        short = np.flatnonzero(kinds == _ABBREVIATION)
-        kinds[short] = np.where(before[short] == NUMBER, UNIT, LITERAL)
         firsts = np.flatnonzero((kinds != before[:-1]) | ((kinds != NUMBER) & (kinds != NAME)))
         kinds, values = kinds[firsts], np.add.reduceat(values, firsts)
 
         hashes, slots = values.copy(), np.flatnonzero(kinds)
         hashes[slots] = arrays.mix(kinds[slots])
         values[(kinds == LITERAL) | (kinds == PRONOUN)] = 0
-        return Tokens(np.searchsorted(firsts, words.offsets), hashes, values)
+        offsets = np.searchsorted(firsts, words.offsets)
+        return Tokens(offsets, hashes, values, np.add.reduceat(units, firsts))
 
 
 def _readings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, bool, Tokens]]:
@@ -113,7 +141,8 @@ def _readings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, boo
     lexicon = _Lexicon()
     for batch in slices(batches, "text"):
         words = split_words(batch["text"].to_pylist())
-        yield batch["key"], False, Tokens(words.offsets, words.hashes, np.zeros_like(words.hashes))
+        no_slots = np.zeros_like(words.hashes)
+        yield batch["key"], False, Tokens(words.offsets, words.hashes, no_slots, no_slots)
         yield batch["key"], True, lexicon.template(words)
 
 
@@ -129,32 +158,35 @@ def _window_rows(
     slots = np.count_nonzero(tokens.values[spans], axis=1)
     keep = (starts + width <= tokens.offsets[rows + 1]) & (2 * slots <= width)
     rows, starts, spans = rows[keep], starts[keep], spans[keep]
+    fillings = np.hstack([tokens.values[spans], tokens.units[spans]])
     return [
         keys.take(rows),
         np.full(len(rows), is_template),
         arrays.window_hashes(tokens.hashes[spans].T, width).ravel().view(np.int64),
         starts - tokens.offsets[rows],
-        arrays.hash_lists(tokens.values[spans], np.arange(len(rows) + 1) * width),
+        arrays.hash_lists(fillings, np.arange(len(rows) + 1) * _SLOTS_PER_TOKEN * width),
     ]
 
 
 def _item_windows(benchmark: DataFrame, rule: Contamination) -> DataFrame:
     """The windows of all items. Of those that any document would match alike, the first stays."""
 
-    def recurrences(tokens: Tokens) -> np.ndarray:
+    def recurrences(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For each slot, how far back its value last stood in the same text, or 0."""
-        rows = np.repeat(np.arange(len(tokens.offsets) - 1), np.diff(tokens.offsets))
-        order = np.lexsort([tokens.values, rows])
-        is_first = arrays.changes(tokens.values[order]) | arrays.changes(rows[order])
+        rows = np.repeat(np.arange(len(lengths)), lengths)
+        order = np.lexsort([values, rows])
+        is_first = arrays.changes(values[order]) | arrays.changes(rows[order])
         distances = np.zeros(len(order), np.uint64)
         distances[order] = np.where(is_first, 0, np.diff(order, prepend=0))
-        return np.where(tokens.values != 0, distances + np.uint64(1), np.uint64(0))
+        return np.where(values != 0, distances + np.uint64(1), np.uint64(0))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for keys, is_template, tokens in _readings(batches):
             lengths = np.diff(tokens.offsets)
             widths = np.minimum(lengths, rule.window)
-            patterns = tokens._replace(values=recurrences(tokens))
+            patterns = tokens._replace(
+                values=recurrences(tokens.values, lengths), units=recurrences(tokens.units, lengths)
+            )
             for width in np.unique(widths[widths >= min(rule.min_words, rule.window)]).tolist():
                 counts = np.where(widths == width, lengths - width + 1, 0)
                 starts = arrays.ranges(tokens.offsets[:-1], counts)
@@ -193,7 +225,8 @@ def _passing(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def _candidate_windows(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
     """The windows of ``docs`` that pass a filter of the items', so that few are shuffled."""
-    widths = [width for (width,) in item_windows.select(F.size("item.slots")).distinct().collect()]
+    sizes = item_windows.select(F.size("item.slots")).distinct().collect()
+    widths = [size // _SLOTS_PER_TOKEN for (size,) in sizes]
     table = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_windows))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -216,7 +249,7 @@ def _alignments(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> D
     items = _item_windows(benchmark, rule)
     joined = salted_join(_candidate_windows(docs, items), items, ["is_template", "hash"])
     pairs = F.arrays_zip(F.col("item.slots").alias("old"), F.col("slots").alias("new"))
-    filled = F.filter(pairs, lambda pair: pair["old"] != 0)
+    filled = F.filter(pairs, lambda pair: (pair["old"] != 0) & (pair["new"] != 0))
     offset = (F.col("position") - F.col("item.position")).alias("offset")
     aligned = joined.groupBy("key", F.col("item.key").alias("item_key"), "is_template", offset).agg(
         F.size(F.collect_set("position")).alias("n_windows"),

@@ -44,6 +44,23 @@ def test_items_are_found_with_other_values_if_the_slots_agree(spread):
     )
 
 
+def test_quantities_match_however_their_units_are_written(spark):
+    trip = "A van goes {} for {} and then {} for {} to reach the port."
+    item = trip.format("60 mph", "15 dollars", "40 mph", "9 dollars")
+    rows = planted(
+        trip.format("90 km/h", "20 euros", "70 km per h", "8 euros"),
+        trip.format("90kph", "$20", "70kph", "$8"),
+        trip.format("ten miles per hour", "2 hours 5 min", "six miles per hour", "1 hour 9 min"),
+        trip.format("90 km", "20 euros", "70 euros", "8 km"),
+        trip.format("90 per van", "20 euros", "70 per van", "8 euros"),
+    )
+    # A unit at the start of a text does not belong to the number that ends the one before.
+    rows += [(8, "It ends with 5"), (9, f"km {item}")]
+    docs = frame(spark, "doc_id long, text string", rows).coalesce(1)
+    found = benchmark_matches(docs, benchmark(spark, [(1, item)]))
+    assert_same_rows(found.select("doc_id"), [(0,), (1,), (2,), (9,)])
+
+
 def test_a_full_filter_changes_nothing(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "_MAX_FILTER_BITS", 8)
     halves = text(2, 20).split()
