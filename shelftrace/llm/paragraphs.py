@@ -199,15 +199,14 @@ def _last_agreeing(ours: Column, theirs: Column, positions: Column) -> Column:
 def _later_passages(texts: DataFrame, passage_words: int) -> DataFrame:
     """Each ``place`` that repeats the words of an earlier one, ``first``, around a long shingle.
 
-    A shingle between two others that collide at the same offset is confirmed by them. So only the
-    two ends of a passage are looked up in the texts, however long it is.
+    A shingle that the colliding ones before and after it cover adds nothing to them. So little more
+    than the two ends of a passage is looked up in the texts, however long or periodic it is.
     """
     width = max(1, round(_LONG_SHINGLE_SHARE * passage_words))
-    start, end = F.col("place.start"), F.col("place.end")
-    aligned = Window.partitionBy("place.key", "first.key", start - F.col("first.start"))
-    aligned = aligned.orderBy(start)
-    is_inner = (F.lag(end).over(aligned) >= start) & (F.lead(start).over(aligned) <= end)
-    later = _later_shingles(texts, passage_words, width).distinct()
+    in_text = Window.partitionBy("place.key").orderBy("place.start")
+    before, after = F.lag("place").over(in_text), F.lead("place").over(in_text)
+    is_inner = before["end"] >= after["start"]
+    later = _later_shingles(texts, passage_words, width)
     later = materialize(later.withColumn("is_inner", F.coalesce(is_inner, F.lit(False))))
 
     outer = later.where(~F.col("is_inner"))

@@ -93,6 +93,12 @@ def test_quotations_go_to_their_exact_edges(spread, monkeypatch):
     assert_same_rows(cleaned.select("doc_id", "text"), expected + expected[:3] * 2)
 
 
+def test_periodic_text_keeps_its_first_period(spark):
+    period, around = text(1, 7), [text(2, 60), text(3, 60)]
+    docs = documents(spark, [(1, f" {' '.join([period] * 3000)} ".join(around))])
+    assert remove_repeated_paragraphs(docs).first().text == f" {period}  ".join(around)
+
+
 def test_a_chance_collision_of_hashes_removes_nothing(spark, monkeypatch):
     def unrelated(texts, passage_words, width):
         end = F.length(F.substring_index("text", " ", width)).alias("end")
