@@ -1,6 +1,7 @@
 """The panel stage: from stored histories to daily panels, and keeping those up to date."""
 
 from collections.abc import Collection
+from contextlib import ExitStack
 from datetime import date, datetime
 from functools import partial
 
@@ -11,11 +12,11 @@ from shelftrace.functions.times import day_bucket
 from shelftrace.jobs.ingest import run_ingest
 from shelftrace.operators import panels
 from shelftrace.operators.daily import SUB_LEVEL, TOP_LEVEL, daily_best_rank, daily_max_price
-from shelftrace.operators.gapfill import fill_frame
+from shelftrace.operators.gapfill import dense_rows, fill_frame, filled_spans
 from shelftrace.operators.grid import panel_frame
 from shelftrace.operators.relational import narrow_to, union_all
 from shelftrace.schemas import DATE, LISTING, TABLES, extended
-from shelftrace.session import concurrently
+from shelftrace.session import cached, concurrently, default_settings
 from shelftrace.sinks.keyed import KeyedTable, keyed_table
 from shelftrace.sinks.tables import CsvTable, Table, Written, known_table
 from shelftrace.sources.tables import read_table, read_top_categories, table_path
@@ -23,6 +24,9 @@ from shelftrace.storage import materialize
 
 PANELS = ("price_panel", "category_panel", "sub_category_panel")
 
+# Without this, every shuffle partition of a cached fill, however small, would become a file.
+_FILL_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def csv_export(spark: SparkSession, target: str, panel: str) -> CsvTable:
     """The CSV copy of a panel. A marketplace's files, taken by name, are in reading order."""
@@ -55,26 +59,31 @@ def run_panels(
     daily = {"prices": daily_max_price(prices), "ranks": daily_best_rank(ranks, top_categories)}
     daily = concurrently(spark, lambda name: materialize(daily[name]), daily)
     frame = materialize(panel_frame(daily["prices"], daily["ranks"]))
-    rank_panel = partial(panels.rank_panel, frame, daily["ranks"], as_of.date())
-    build = {
-        "price_panel": partial(panels.price_panel, frame, daily["prices"], as_of.date()),
-        "category_panel": partial(rank_panel, TOP_LEVEL),
-        "sub_category_panel": partial(rank_panel, SUB_LEVEL),
+    rank_spans = partial(panels.rank_spans, frame, daily["ranks"], as_of.date(), ordered=True)
+    spans = {
+        "price_panel": filled_spans(frame, daily["prices"], as_of.date(), ordered=True),
+        "category_panel": rank_spans(TOP_LEVEL),
+        "sub_category_panel": rank_spans(SUB_LEVEL),
     }
     leading = panels.leading_listings(frame)
 
     def write_table(name: str) -> Written:
         table = known_table(spark, target, name)
-        written = table.replace(build[name](), marketplaces)
+        written = table.replace(dense_rows(spans[name]), marketplaces)
         panels.panel_head(table.read().join(leading, LISTING, "left_semi")).show(truncate=40)
         return written
 
     def write_csv(name: str) -> Written:
-        return csv_export(spark, target, name).replace(build[name](ordered=True), marketplaces)
+        rows = dense_rows(spans[name], sorted_by=LISTING)
+        return csv_export(spark, target, name).replace(rows, marketplaces)
 
     writes = {name: partial(write_table, name) for name in PANELS}
     writes |= {f"{name}.csv": partial(write_csv, name) for name in PANELS}
-    return concurrently(spark, lambda output: writes[output](), writes)
+    # Each panel is filled once. Its table and its CSV copy expand the same sparse rows.
+    with default_settings(spark, _FILL_SETTINGS), ExitStack() as fills:
+        for rows in spans.values():
+            fills.enter_context(cached(rows))
+        return concurrently(spark, lambda output: writes[output](), writes)
 
 
 def run_both_stages(

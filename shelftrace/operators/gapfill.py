@@ -60,22 +60,14 @@ def carry_daily(
     return spread_days(spans)
 
 
-def fill_frame(
+def filled_spans(
     frame: DataFrame,
     daily: DataFrame,
     last_day: date,
     ties: Sequence[str] = (),
     ordered: bool = False,
 ) -> DataFrame:
-    """Give every key of ``frame`` all days from its ``first_day`` through ``last_day``.
-
-    The other columns of ``frame`` are the key; rows of ``daily`` with other keys are dropped. A day
-    keeps all of its rows, in the order of ``ties``, and a day without any gets one. Each value
-    column is then filled forward on its own.
-
-    With ``ordered`` the result is sorted by key and day. The sparse rows are partitioned by range
-    for that, so the dense ones still need no shuffle.
-    """
+    """The sparse form of :func:`fill_frame`: each row holds from ``date`` through ``until``."""
     keys = [name for name in frame.columns if name != "first_day"]
     values = [name for name in daily.columns if name not in (*keys, "date")]
 
@@ -95,5 +87,31 @@ def fill_frame(
         }
     )
     filled = forward_fill(spans, keys, order, ["framed", *values])
-    dense = spread_days(filled.where("framed")).select(daily.columns)
-    return dense.sortWithinPartitions(*keys, "date", *values) if ordered else dense
+    return filled.where("framed").select(*daily.columns, "until")
+
+
+def dense_rows(spans: DataFrame, sorted_by: Sequence[str] = ()) -> DataFrame:
+    """Expand :func:`filled_spans` in place. Ordered ones can be ``sorted_by`` their key."""
+    dense = spread_days(spans).select(spans.drop("until").columns)
+    values = dense.drop(*sorted_by, "date").columns
+    return dense.sortWithinPartitions(*sorted_by, "date", *values) if sorted_by else dense
+
+
+def fill_frame(
+    frame: DataFrame,
+    daily: DataFrame,
+    last_day: date,
+    ties: Sequence[str] = (),
+    ordered: bool = False,
+) -> DataFrame:
+    """Give every key of ``frame`` all days from its ``first_day`` through ``last_day``.
+
+    The other columns of ``frame`` are the key; rows of ``daily`` with other keys are dropped. A day
+    keeps all of its rows, in the order of ``ties``, and a day without any gets one. Each value
+    column is then filled forward on its own.
+
+    With ``ordered`` the result is sorted by key and day. The sparse rows are partitioned by range
+    for that, so the dense ones still need no shuffle.
+    """
+    spans = filled_spans(frame, daily, last_day, ties, ordered)
+    return dense_rows(spans, frame.drop("first_day").columns if ordered else ())

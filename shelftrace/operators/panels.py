@@ -17,7 +17,7 @@ from shelftrace.operators.daily import (
     daily_max_price,
     of_category_type,
 )
-from shelftrace.operators.gapfill import carry_daily, fill_frame
+from shelftrace.operators.gapfill import carry_daily, dense_rows, fill_frame, filled_spans
 from shelftrace.operators.grid import panel_frame
 from shelftrace.operators.relational import broadcast_if_small, top_per_key, union_all
 from shelftrace.schemas import LISTING
@@ -44,15 +44,28 @@ def rank_panel(
     A day has a row for each category that it was ranked in. A gap continues only the last of these
     rows; they are ordered by name, to make that choice repeatable.
     """
+    spans = rank_spans(frame, daily_ranks, last_day, category_type, ordered)
+    return dense_rows(spans, LISTING if ordered else ())
+
+
+def rank_spans(
+    frame: DataFrame,
+    daily_ranks: DataFrame,
+    last_day: date,
+    category_type: str,
+    ordered: bool = False,
+) -> DataFrame:
+    """The sparse form of :func:`rank_panel`: each row holds from ``date`` through ``until``."""
     own = of_category_type(daily_ranks, category_type).drop("category_type")
     prefix = category_type.lower()
-    return fill_frame(frame, own, last_day, ties=["category"], ordered=ordered).select(
+    return filled_spans(frame, own, last_day, ties=["category"], ordered=ordered).select(
         "marketplace",
         "date",
         "asin",
         F.lit(category_type).alias("category_type"),
         F.col("category").alias(f"{prefix}_name"),
         F.col("avg_rank").cast("double").alias(f"{prefix}_rank"),
+        "until",
     )
 
 

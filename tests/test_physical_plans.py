@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameReader
 
+from shelftrace.jobs.panels import run_panels
 from shelftrace.operators import daily
 from shelftrace.operators.histories import unpack_history
 from shelftrace.operators.relational import broadcast_if_small, narrow_to
@@ -12,6 +13,7 @@ from shelftrace.operators.time_range import year_to_date
 from shelftrace.operators.validation import HISTORIES, validate_responses
 from shelftrace.plans import AS_OF, panels, prices, ranks, steps
 from shelftrace.session import default_settings
+from shelftrace.sinks.tables import Table
 from shelftrace.sources.tables import read_table
 from tests.support import assert_same_rows
 
@@ -44,6 +46,21 @@ def test_dense_panel_rows_are_never_shuffled(spark, small_data, ordered):
     assert "ReadSchema: struct<marketplace:string,asin:string>" in text
 
 
+def test_a_panel_and_its_export_share_one_fill(spark, small_data, target, monkeypatch):
+    plans, replace = [], Table.replace
+
+    def recording_replace(table, rows, scope):
+        plans.append(plan(rows).split("InMemoryTableScan", 1))
+        return replace(table, rows, scope)
+
+    monkeypatch.setattr(Table, "replace", recording_replace)
+    run_panels(spark, small_data, target, AS_OF)
+    assert len(plans) == 6
+    for own, shared in plans:
+        assert "Generate explode" in own and not re.search("Window|Exchange", own)
+        assert "Window" in shared
+
+
 def test_rolling_prices_reuse_the_partitioning_of_the_fill(spark, small_data):
     text = plan(prices.rolling_30_day_prices(spark, small_data))
     assert text.index("Generate explode") < text.index("Exchange")
