@@ -34,6 +34,8 @@ _BLOCKS = _LAYOUT | frozenset(
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_CODE = frozenset("pre code".split())
+_TABLE_HEAD = frozenset("thead tr th".split())
 _UNPARSED = "script|style|title|textarea|noscript|iframe|noembed|noframes|xmp"
 _FURNITURE = frozenset(
     """nav header footer aside menu dialog button select label template svg object audio video
@@ -84,11 +86,13 @@ class _Element:
     last: int = 0
     """Elements are numbered in page order, and those up to this one lie within it."""
     is_main: bool = False
+    is_code: bool = False
+    """Within a listing, where classes like "comment" only colour the syntax."""
     is_furniture: bool = False
     is_suspect: bool = False
     """Named like furniture, which a wrapper around the whole article can be too."""
     heads_article: bool = False
-    """Within an article's own header, of which only the title is kept."""
+    """Within an article's own header, of which only the heading is kept."""
     has_title: bool = False
     chars: int = 0
     heading: "_Element | None" = None
@@ -127,12 +131,14 @@ def _element(tag: str, attributes: str, parent: _Element, number: int) -> _Eleme
     element.is_furniture, element.is_suspect = tag in _FURNITURE, tag == "form"
     element.heading = element if tag in _HEADINGS else parent.heading
     element.article = parent.article or (element if tag == "article" else None)
+    element.is_code = parent.is_code or tag in _CODE
     if attributes:
         pairs = _ATTRIBUTE.findall(attributes)
         values = {name.lower(): value.strip("\"'") for name, value in pairs}
         names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-        names = _STATE_NAME.sub("", names)
+        names = "" if parent.is_code else _STATE_NAME.sub("", names)
         words = {word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(names)}
+        words -= {"header"} if tag in _TABLE_HEAD and _in_content(parent) else set()
         is_named = bool(words & _FURNITURE_NAMES or _FURNITURE_STEM.search(names.lower()))
         is_hidden = "hidden" in values or _INVISIBLE.search(values.get("style", "")) is not None
         element.style = values.get("class", "")
@@ -140,9 +146,14 @@ def _element(tag: str, attributes: str, parent: _Element, number: int) -> _Eleme
         element.is_suspect |= is_named and tag not in {"html", "body", "main", *_HEADINGS}
         element.is_furniture |= is_hidden or values.get("aria-hidden") == "true"
     element.has_title = tag == "h1" or element.is_main
+    element.is_main |= parent.is_main
     return element
 
 
+def _in_content(element: _Element) -> bool:
+    return element.is_main or element.article is not None
+
+
 def _parse(page: str) -> tuple[list[_Element], list[list[_Run]]]:
     """The elements of a page, and the runs of text in each block."""
     elements = [_Element("body", None)]
@@ -193,36 +204,53 @@ def _resolve(elements: list[_Element]) -> None:
         # An article within an article is a comment on it.
         element.is_furniture |= parent.is_furniture or is_article and parent.article is not None
         element.is_furniture |= element.is_suspect and not is_wrapper
-        element.is_main |= parent.is_main
         element.part = element.article or (element if element.tag in _LAYOUT else parent.part)
         element.path = hash((parent.path, element.tag, element.style))
         element.heads_article = parent.heads_article or _is_article_header(element)
-        element.is_furniture &= not (element.tag == "h1" and element.heads_article)
+        element.is_furniture &= not (element.heads_article and _is_own_heading(element))
 
 
 def _is_article_header(element: _Element) -> bool:
     parent = element.parent
     if parent.is_furniture or "header" not in f"{element.tag} {element.style}":
         return False
-    return bool(parent.article or parent.is_main or _ARTICLE_NAME.search(element.style))
+    return _in_content(parent) or _ARTICLE_NAME.search(element.style) is not None
+
+
+def _is_own_heading(element: _Element) -> bool:
+    """Whether a part of a header is the title, or opens that of an article or of its section."""
+    header = element.parent
+    opens = header.tag == "header" and element.number == header.number + 1
+    is_plain = not header.is_suspect or _ARTICLE_NAME.search(header.style) is not None
+    is_subheading = element.tag in ("h2", "h3") and element.article is not None
+    return element.tag == "h1" or is_subheading and opens and is_plain and not _is_kicker(element)
+
+
+def _is_kicker(heading: _Element) -> bool:
+    """Whether a heading only stands above the title, in the same header."""
+    return heading.parent.has_title and not heading.has_title
 
 
 def _joined(runs: Iterable[_Run]) -> str:
     return " ".join("".join(run.text for run in runs).split())
 
 
+def _section_of(heading: _Element) -> _Element:
+    return heading.parent.parent if heading.parent.tag == "header" else heading.parent
+
+
 def _without_comments(blocks: list[list[_Run]]) -> Iterator[list[_Run]]:
     """Leave out each section that a heading like "3 comments" opens.
 
-    It ends with the element around the heading, or at the next heading that is no lower. Right
-    under the title, such a heading only gives the number of comments.
+    It ends with the element around the heading and its header, or at the next heading that is no
+    lower. Right under the title, such a heading only gives the number of comments.
     """
     opening, is_under_title = None, False
     for runs in blocks:
         element = runs[0].element
         heading = element.heading
         is_sibling = opening and heading and heading.tag <= opening.tag
-        if opening and opening.parent.holds(element) and not is_sibling:
+        if opening and _section_of(opening).holds(element) and not is_sibling:
             continue
         opening = None
         if heading and heading.tag != "h1" and _COMMENTS_HEADING.fullmatch(_joined(runs)):

@@ -41,6 +41,9 @@ LAYOUTS = {
     "bare": f"{MENU}{TITLE}{BODY.replace('</p>', '')}{MENU}",
     "teasers": f"<article>{OTHER}</article><article>{TITLE}{BODY}</article><article>{OTHER}",
     "comments in the article": f"<article>{TITLE}{BODY}<section><h2>Comments (5)</h2>{COMMENTS}",
+    "comments with a header": f"""<article>{TITLE}{BODY}
+        <section><header><h2>Comments</h2></header>{COMMENTS}</section></article>""",
+    "kicker": f"<article><header><h3>Opinion</h3>{TITLE}</header>{BODY}</article>",
     "comments run on": f"<div>{TITLE}<h4>2 comments</h4>{BODY}<h3>2 Comments</h3>{OTHER * 2}</div>",
     "comments as articles": f"<div>{TITLE}{BODY}</div>" + f"<article>{OTHER}</article>" * 3,
     "sections": f"""<section>{OTHER}</section><section>{TITLE}{BODY}</section>
@@ -78,6 +81,12 @@ def test_the_article_is_kept_whole_and_alone(layout):
         ("<h1>Comments</h1><p class=commentary>on a law</p>", "Comments\non a law"),
         ("<article>Above<h1>Hi</h1>and more below</article>", "Above\nHi\nand more below"),
         ("<p>one<h2>Comments</h2><p>first!<h2>Notes</h2><p>two", "one\nNotes\ntwo"),
+        ("<pre><code>x = 1 <span class=hljs-comment># one</span></code></pre>", "x = 1 # one"),
+        ("<article><table><tr class=header><th>Year<tr><td>2024</table>", "Year\n2024"),
+        ("<table><tr class=header><td>Site<tr><td>Text</table>", "Text"),
+        ("<article><header><h2>Hi</h2>by Someone</header>there</article>", "Hi\nthere"),
+        ("<article><h1>A</h1>b<section><header><h2>C</h2></header>d", "A\nb\nC\nd"),
+        ("<article><h1>A</h1>b<header class=share-header><h3>Share</h3></header>", "A\nb"),
     ],
 )
 def test_text_is_decoded_and_trimmed(page, expected):
