@@ -144,34 +144,47 @@ class _Verifier:
     def allows(self, similarity: Column) -> Column:
         return similarity >= self.threshold - _ROUNDING
 
-    def link(self, pairs: DataFrame, classes: DataFrame | None = None) -> DataFrame:
-        """Merge ``classes`` along those pairs of ``item`` and ``partner`` that prove similar."""
-        pairs = materialize(pairs.select("item", "partner").distinct())
+    def links(self, pairs: DataFrame) -> DataFrame:
+        """The distinct rows of ``pairs`` whose ``item`` and ``partner`` prove similar."""
+        pairs = materialize(pairs.distinct())
         both = salted_join(pairs, self.shingles.toDF("partner", "theirs"), ["partner"])
         similarity = self.similarity(F.col("shingles"), F.col("theirs"))
-        links = both.join(self.shingles, "item").where(self.allows(similarity))
-        links = links.select(F.col("item").alias("source"), F.col("partner").alias("target"))
-        return connected_components(links if classes is None else links.unionByName(classes))
+        return both.join(self.shingles, "item").where(self.allows(similarity)).select(pairs.columns)
+
+    def merge(self, classes: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Merge ``classes`` wherever an ``item`` proves similar to the ``other`` of its row.
+
+        Each class is one node here, so the search does not grow with the members already settled.
+        """
+        pairs = candidates.where(F.col("class") != F.col("other.class"))
+        pairs = pairs.select("item", "other.item", "class", "other.class")
+        merges = connected_components(self.links(pairs.toDF("item", "partner", "source", "target")))
+        if merges.isEmpty():
+            return classes
+        members = salted_join(classes, merges.toDF("target", "least"), ["target"], "left")
+        moved = members.select("source", F.coalesce("least", "target").alias("target"))
+        return materialize(moved.unionByName(merges))
 
     def thin_out(self, crowd: DataFrame) -> DataFrame:
-        """``crowd`` without outsiders that can have no link. The others get their best ``partner``.
+        """``crowd`` without outsiders that can have no link. The rest get their best ``other``.
 
         Members with equal profiles are matched as one, so this does not grow with their number.
         """
         profiles = _profiles(crowd.select("item", "class").distinct(), self.shingles)
         crowd = materialize(crowd.drop(*_TRAITS).join(profiles, "item"))
         kind = ["bucket", "profile", "outsider"]
-        kinds = materialize(crowd.groupBy(kind).agg(F.min("item").alias("partner")))
-        offers = kinds.select("bucket", F.col("profile").alias("theirs"), "partner")
+        least = F.min(F.struct("item", "class")).alias("other")
+        kinds = materialize(crowd.groupBy(kind).agg(least))
+        offers = kinds.select("bucket", F.col("profile").alias("theirs"), "other")
         bound = similarity_bound(F.col("profile"), F.col("theirs"))
         best = (
             salted_join(kinds.where("outsider").select(kind), offers, ["bucket"])
             .where(self.allows(bound))
             .groupBy(kind)
-            .agg(F.max_by("partner", F.struct(bound, "partner")).alias("partner"))
+            .agg(F.max_by("other", F.struct(bound, "other")).alias("other"))
         )
         matched = salted_join(crowd, best, kind, "left")
-        return materialize(matched.where(~F.col("outsider") | F.col("partner").isNotNull()))
+        return materialize(matched.where(~F.col("outsider") | F.col("other").isNotNull()))
 
     def remaining_pairs(self, members: DataFrame) -> DataFrame:
         other = F.struct("item", "class", *_TRAITS).alias("other")
@@ -182,23 +195,24 @@ class _Verifier:
             (F.col("class") != F.col("other.class"))
             & (~F.col("outsider") | (F.col("item") > F.col("other.item")))
             & self.allows(similarity_bound(F.col("profile"), F.col("other.profile"), differing))
-        ).select("item", F.col("other.item").alias("partner"))
+        )
 
 
 def _classes(colliding: DataFrame, verifier: _Verifier) -> DataFrame:
     followers = colliding.where(F.col("item") != F.col("partner"))
-    classes = verifier.link(followers)
+    links = verifier.links(followers.select("item", "partner"))
+    classes = connected_components(links.toDF("source", "target"))
 
     unknown = {name: F.lit(None).cast(kind) for name, kind in _TRAITS.items()}
     members = _unsettled(followers.withColumns(unknown), classes)
     if not members.where("crowded").isEmpty():
         crowd = verifier.thin_out(members.where("crowded"))
-        classes = verifier.link(crowd.where(F.col("item") != F.col("partner")), classes)
-        members = members.where(~F.col("crowded")).unionByName(crowd.drop("partner"))
+        classes = verifier.merge(classes, crowd)
+        members = members.where(~F.col("crowded")).unionByName(crowd.drop("other"))
         members = _unsettled(members, classes)
     if members.isEmpty():
         return classes
-    return verifier.link(verifier.remaining_pairs(members), classes)
+    return verifier.merge(classes, verifier.remaining_pairs(members))
 
 
 def similar_classes(

@@ -122,13 +122,13 @@ def test_classes_are_those_of_all_pairs_at_linear_cost(spark, monkeypatch):
     rows = [(at, " ".join(words)) for at, words in enumerate(texts)]
     rows.append((len(rows), rows[0][1].upper().replace(" ", ",\n")))
 
-    verified, link = [], banding._Verifier.link
+    verified, links = [], banding._Verifier.links
 
-    def counting_link(verifier, pairs, classes=None):
+    def counting_links(verifier, pairs):
         verified.append(pairs.select("item", "partner").distinct().count())
-        return link(verifier, pairs, classes)
+        return links(verifier, pairs)
 
-    monkeypatch.setattr(banding._Verifier, "link", counting_link)
+    monkeypatch.setattr(banding._Verifier, "links", counting_links)
     found = near_duplicate_classes(documents(spark, rows))
 
     weighted = [Counter(word_shingles(content)) for _, content in rows]
