@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftrace.operators.relational import salted_join
-from shelftrace.storage import materialize
+from shelftrace.storage import discard, materialize, row_count
 
 
 def shortest_paths(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -77,6 +77,7 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     edges = edges.where(F.col("source") != F.col("target")).select(*scope, *downward)
     edges = materialize(edges.toDF(*scope, "source", "target").distinct())
     steps = cycle([_small_star, _large_star])
-    while not _form_stars(edges, scope):
-        edges = materialize(next(steps)(edges, scope).distinct())
+    while row_count(edges) > 1 and not _form_stars(edges, scope):
+        earlier, edges = edges, materialize(next(steps)(edges, scope).distinct())
+        discard(earlier)
     return edges

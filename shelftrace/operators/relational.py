@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from shelftrace.functions.columns import ColumnOrName
 from shelftrace.session import shuffle_partitions
+from shelftrace.storage import row_count
 
 MAX_BROADCAST_ROWS = 10_000
 MAX_BROADCAST_KEYS = 200_000
@@ -68,12 +69,11 @@ def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(listed), keys.columns, "left_semi").select(rows.columns)
 
 
-def _salts_of_hot_keys(hashes: DataFrame) -> dict[int, int]:
+def _salts_of_hot_keys(hashes: DataFrame, total: int) -> dict[int, int]:
     """How many even shares of a shuffle each value fills, for those that fill more than one.
 
     The sample behind this has a fixed size per shuffle partition, whatever the number of rows.
     """
-    total = hashes.count()
     share = max(_MIN_ROWS_PER_SALT, total / shuffle_partitions(hashes.sparkSession))
     if total <= share:
         return {}
@@ -88,11 +88,11 @@ def salted_join(
     """An inner or left join in which a key that is hot in ``rows`` is dealt over many tasks.
 
     Its rows in ``lookup`` are copied to each of them. Fewer keys can be hot than there are shuffle
-    partitions, so their list is broadcast. Finding them reads ``rows`` twice, which should
-    therefore be a stored table.
+    partitions, so their list is broadcast. Finding them counts and samples ``rows``, which
+    should therefore be a stored table.
     """
     key = F.xxhash64(*keys)
-    salts = _salts_of_hot_keys(rows.select(key))
+    salts = _salts_of_hot_keys(rows.select(key), row_count(rows))
     if not salts:
         return rows.join(lookup, list(keys), how)
     hot = pa.table({"_hot_key": list(salts), "_salts": list(salts.values())})

@@ -6,8 +6,10 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrace.session import default_settings
@@ -26,6 +28,14 @@ _STEP_SETTINGS = {
 _working_folders: ContextVar[list[str]] = ContextVar("working_folders")
 
 
+class _Saved(NamedTuple):
+    folder: str
+    rows: int
+
+
+_saved_tables: WeakKeyDictionary[DataFrame, _Saved] = WeakKeyDictionary()
+
+
 def _resolve(spark: SparkSession, path: str):
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
@@ -113,10 +123,18 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def _save(rows: DataFrame, folder: str) -> DataFrame:
-    spark, path = rows.sparkSession, f"{folder}/rows"
+    spark, path, observation = rows.sparkSession, f"{folder}/rows", Observation()
     with default_settings(spark, _STEP_SETTINGS):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+        rows.observe(observation, F.count("*").alias("rows")).write.parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _saved_tables[table] = _Saved(folder, observation.get["rows"])
+    return table
+
+
+def _remove_scratch(spark: SparkSession, folder: str) -> None:
+    file_system, resolved = _resolve(spark, folder)
+    file_system.delete(resolved, True)
+    file_system.cancelDeleteOnExit(resolved)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -128,6 +146,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _save(rows, scratch_folder(rows.sparkSession))
 
 
+def row_count(rows: DataFrame) -> int:
+    """The number of ``rows``, which takes no job for a table that :func:`materialize` returned."""
+    return _saved_tables[rows].rows if rows in _saved_tables else rows.count()
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables that :func:`materialize` returned and nothing will read again."""
+    for table in tables:
+        _remove_scratch(table.sparkSession, _saved_tables.pop(table).folder)
+
+
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[None]:
     """Remove, when the block ends, the scratch folders that this thread has made within it."""
@@ -138,9 +167,7 @@ def working_tables(spark: SparkSession) -> Iterator[None]:
     finally:
         _working_folders.reset(outer)
         for folder in made:
-            file_system, resolved = _resolve(spark, folder)
-            file_system.delete(resolved, True)
-            file_system.cancelDeleteOnExit(resolved)
+            _remove_scratch(spark, folder)
 
 
 def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
