@@ -66,6 +66,20 @@ def changes(values: np.ndarray) -> np.ndarray:
     return begins
 
 
+def without_repeats(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``hashes`` between each pair of ``offsets``, and their new offsets."""
+    sizes, bits = np.diff(offsets), np.uint64(len(offsets).bit_length())
+    rows = np.repeat(np.arange(len(sizes)), sizes)
+    # Sorting plain numbers is fast, and finds the few rows that need a closer look.
+    packed = np.sort(rows.view(np.uint64) << (64 - bits) | hashes >> bits)
+    suspects = np.unique(packed[~changes(packed)] >> (64 - bits)).view(np.int64)
+    places = ranges(offsets[suspects], sizes[suspects])
+    places = places[np.lexsort([hashes[places], rows[places]])]
+    repeats = places[~(changes(hashes[places]) | changes(rows[places]))]
+    lost = np.bincount(rows[repeats], minlength=len(sizes))
+    return np.delete(hashes, repeats), offsets_of(sizes - lost)
+
+
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array without nulls, uncopied, and their offsets."""
     values = values.cast(pa.large_binary())

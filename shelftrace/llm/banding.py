@@ -1,45 +1,23 @@
-"""From banded signatures to classes of similar texts, without pairing all members of a bucket.
+"""Cutting signatures into bands, and gathering the texts that collide around central ones.
 
-Texts that agree in a band of their signatures share a *bucket*. Two of them are *linked* if their
-exact similarity reaches the threshold, and a *class* is a connected component of links. The classes
-are those that verifying every pair of every bucket would give. They take up to three passes:
-
-1. Every member of a bucket is verified against one of them. That settles most buckets, including
-   any large group of near copies.
-2. A bucket that is still crowded with several classes usually comes from a shared passage. There an
-   exact bound rules out the members that share too little with any other class, and each remaining
-   one is verified against its most promising partner.
-3. What is left outside the largest class of a bucket is verified against its other classes,
-   wherever the bound allows a link.
+Texts that agree in a band of their signatures share a *bucket*. A group of near copies fills a few
+large buckets and many small ones, so buckets are merged into *neighbourhoods*, in which each text
+stands about once. :mod:`shelftrace.llm.linking` then finds the similar texts within each.
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftrace.llm.arrays import mix
-from shelftrace.operators.graph import connected_components
 from shelftrace.operators.relational import salted_join
-from shelftrace.storage import materialize
+from shelftrace.storage import materialize, materialize_steps
 
 THRESHOLD = 0.8
 
-# A bucket with more unsettled members than this gets pass 2 first. The result is the same.
-CROWDED = 16
-
-_ROUNDING = 1e-9
-_PARITY_WORDS = 8
-
-# What is known of a member of a crowded bucket without its shingles. Other members have nulls.
-_TRAITS = {
-    "profile": "struct<total: bigint, distinct: bigint, repeat: bigint>",
-    "parity": "array<bigint>",
-}
-
 
 @dataclass(frozen=True)
 class Bands:
@@ -77,182 +55,34 @@ class Bands:
         return placed.reshape(len(signatures), self.count, self.rows).sum(axis=2)
 
 
-def _with_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    labels = classes.select(F.col("source").alias("item"), F.col("target").alias("class"))
-    return rows.join(labels, "item", "left").withColumn("class", F.coalesce("class", "item"))
-
-
-def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members of buckets that hold several classes. An ``outsider`` is not in the largest."""
-    labelled = materialize(_with_classes(members.select("bucket", "item", *_TRAITS), classes))
-    per_class = labelled.groupBy("bucket", "class").count()
-    buckets = per_class.groupBy("bucket").agg(
-        F.count("*").alias("classes"),
-        F.sum("count").alias("size"),
-        F.max_by("class", F.struct("count", "class")).alias("largest"),
-    )
-    mixed = salted_join(labelled, buckets.where(F.col("classes") > 1), ["bucket"])
-    outsider = (F.col("class") != F.col("largest")).alias("outsider")
-    crowded = (F.col("size") > CROWDED).alias("crowded")
-    return materialize(mixed.select("bucket", "item", "class", *_TRAITS, outsider, crowded))
-
-
-def _profiles(items: DataFrame, shingles: DataFrame) -> DataFrame:
-    """What each of ``items`` could share with one of another class.
-
-    A profile has its ``total`` of shingles, the ``distinct`` ones that such an item has too, and
-    how often those ``repeat`` in it. Each of those also flips one bit of its ``parity``.
-    """
-    held = materialize(
-        items.join(shingles, "item")
-        .select("item", "class", F.explode("shingles").alias("shingle"))
-        .groupBy("item", "class", "shingle")
-        .count()
-    )
-    holders = held.groupBy("shingle").agg((F.min("class") < F.max("class")).alias("is_shared"))
-    profile = F.struct(
-        F.sum("count").alias("total"),
-        F.count("is_shared").alias("distinct"),
-        F.sum(F.when(F.col("is_shared"), F.col("count") - 1).otherwise(0)).alias("repeat"),
-    )
-    place = F.when(F.col("is_shared"), F.shiftrightunsigned("shingle", 40).cast("int"))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
-    word = F.shiftright(place, 6) % _PARITY_WORDS
-    parity = [F.bit_xor(F.when(word == at, bit).otherwise(0)) for at in range(_PARITY_WORDS)]
-    marked = salted_join(held, holders.where("is_shared"), ["shingle"], "left")
-    return marked.groupBy("item").agg(profile.alias("profile"), F.array(parity).alias("parity"))
-
-
-def similarity_bound(left: Column, right: Column, differing: Column | int = 0) -> Column:
-    """The highest Jaccard or probability Jaccard similarity of two profiles; 1 if one is unknown.
-
-    If the shared shingles are the fractions a and b of two texts, both are at most
-    ``1 / (1/a + 1/b - 1)``. ``differing`` of the distinct shingles are known to be in one only.
-    """
-    counts = left["distinct"], right["distinct"]
-    shared = F.least(*counts, F.shiftright(counts[0] + counts[1] - differing, 1))
-    first, second = (side["total"] / (shared + side["repeat"]) for side in (left, right))
-    return F.when(shared == 0, 0.0).otherwise(F.coalesce(1 / (first + second - 1), F.lit(1.0)))
-
-
-@dataclass(frozen=True)
-class _Verifier:
-    shingles: DataFrame
-    similarity: Callable[[Column, Column], Column]
-    threshold: float
-
-    def allows(self, similarity: Column) -> Column:
-        return similarity >= self.threshold - _ROUNDING
-
-    def links(self, pairs: DataFrame) -> DataFrame:
-        """The distinct rows of ``pairs`` whose ``item`` and ``partner`` prove similar."""
-        pairs = materialize(pairs.distinct())
-        both = salted_join(pairs, self.shingles.toDF("partner", "theirs"), ["partner"])
-        similarity = self.similarity(F.col("shingles"), F.col("theirs"))
-        return both.join(self.shingles, "item").where(self.allows(similarity)).select(pairs.columns)
+def _colliding(sketches: DataFrame) -> DataFrame:
+    """Each ``item`` that shares a bucket with another, and those ``buckets`` with their sizes."""
+    members = sketches.select(F.explode("buckets").alias("bucket"), "item")
+    is_shared = (F.min("item") < F.max("item")).alias("is_shared")
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), is_shared)
+    shared = materialize(buckets.where("is_shared").drop("is_shared"))
+    listed = F.collect_set(F.struct("size", "bucket")).alias("buckets")
+    return materialize(salted_join(members, shared, ["bucket"]).groupBy("item").agg(listed))
 
-    def merge(self, classes: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Merge ``classes`` wherever an ``item`` proves similar to the ``other`` of its row.
 
-        Each class is one node here, so the search does not grow with the members already settled.
-        """
-        pairs = candidates.where(F.col("class") != F.col("other.class"))
-        pairs = pairs.select("item", "other.item", "class", "other.class")
-        merges = connected_components(self.links(pairs.toDF("item", "partner", "source", "target")))
-        if merges.isEmpty():
-            return classes
-        members = salted_join(classes, merges.toDF("target", "least"), ["target"], "left")
-        moved = members.select("source", F.coalesce("least", "target").alias("target"))
-        return materialize(moved.unionByName(merges))
-
-    def thin_out(self, crowd: DataFrame) -> DataFrame:
-        """``crowd`` without outsiders that can have no link. The rest get their best ``other``.
-
-        Members with equal profiles are matched as one, so this does not grow with their number.
-        """
-        profiles = _profiles(crowd.select("item", "class").distinct(), self.shingles)
-        crowd = materialize(crowd.drop(*_TRAITS).join(profiles, "item"))
-        kind = ["bucket", "profile", "outsider"]
-        least = F.min(F.struct("item", "class")).alias("other")
-        kinds = materialize(crowd.groupBy(kind).agg(least))
-        offers = kinds.select("bucket", F.col("profile").alias("theirs"), "other")
-        bound = similarity_bound(F.col("profile"), F.col("theirs"))
-        best = (
-            salted_join(kinds.where("outsider").select(kind), offers, ["bucket"])
-            .where(self.allows(bound))
-            .groupBy(kind)
-            .agg(F.max_by("other", F.struct(bound, "other")).alias("other"))
-        )
-        matched = salted_join(crowd, best, kind, "left")
-        return materialize(matched.where(~F.col("outsider") | F.col("other").isNotNull()))
+def neighbourhoods(sketches: DataFrame) -> DataFrame:
+    """Rows of ``centre`` and ``item``, such that any two items of a bucket share a centre.
 
-    def remaining_pairs(self, members: DataFrame) -> DataFrame:
-        other = F.struct("item", "class", *_TRAITS).alias("other")
-        pairs = salted_join(members, members.where("outsider").select("bucket", other), ["bucket"])
-        ours, theirs = F.col("parity"), F.col("other.parity")
-        differing = sum(F.bit_count(ours[at].bitwiseXOR(theirs[at])) for at in range(_PARITY_WORDS))
-        return pairs.where(
-            (F.col("class") != F.col("other.class"))
-            & (~F.col("outsider") | (F.col("item") > F.col("other.item")))
-            & self.allows(similarity_bound(F.col("profile"), F.col("other.profile"), differing))
-        )
-
-
-def _classes(colliding: DataFrame, verifier: _Verifier) -> DataFrame:
-    followers = colliding.where(F.col("item") != F.col("partner"))
-    links = verifier.links(followers.select("item", "partner"))
-    classes = connected_components(links.toDF("source", "target"))
-
-    unknown = {name: F.lit(None).cast(kind) for name, kind in _TRAITS.items()}
-    members = _unsettled(followers.withColumns(unknown), classes)
-    if not members.where("crowded").isEmpty():
-        crowd = verifier.thin_out(members.where("crowded"))
-        classes = verifier.merge(classes, crowd)
-        members = members.where(~F.col("crowded")).unionByName(crowd.drop("other"))
-        members = _unsettled(members, classes)
-    if members.isEmpty():
-        return classes
-    return verifier.merge(classes, verifier.remaining_pairs(members))
-
-
-def similar_classes(
-    sketches: DataFrame,
-    shingles_at: Callable[[DataFrame], DataFrame],
-    similarity: Callable[[Column, Column], Column],
-    threshold: float,
-) -> DataFrame:
-    """Every ``place`` that is not the least of its class, with that least one as ``first``.
-
-    ``sketches`` has a row per text: its ``place``, a ``digest`` that is equal for exact copies, and
-    its ``buckets``. Copies are collapsed first, so their number costs nothing later. Shingles are
-    needed only for texts that collide: ``shingles_at`` turns rows of ``item`` and ``place`` into
-    rows of ``item`` and ``shingles``. ``similarity`` must not exceed :func:`similarity_bound`.
+    ``sketches`` has an ``item`` number and its ``buckets``, and may repeat rows. A bucket joins the
+    largest one that any of its members is in. Its centre is the member of that one which has the
+    most collisions, since the others differ least from it.
     """
-    sketches = materialize(sketches)
-    distinct = sketches.groupBy("digest").agg(
-        F.min(F.struct("place", "buckets")).alias("least"), F.count("*").alias("copies")
-    )
-    item = F.monotonically_increasing_id().alias("item")
-    items = materialize(distinct.select(item, "digest", "least.*", "copies"))
-
-    members = items.select(F.explode("buckets").alias("bucket"), "item")
-    buckets = members.groupBy("bucket").agg(F.min("item").alias("partner"), F.count("*").alias("n"))
-    shared = buckets.where(F.col("n") > 1).drop("n")
-    colliding = materialize(salted_join(members, shared, ["bucket"]))
-    wanted = items.select("item", "place").join(colliding.select("item").distinct(), "item")
-    verifier = _Verifier(materialize(shingles_at(wanted)), similarity, threshold)
-    classes = _classes(colliding, verifier)
 
-    roots = classes.select(F.col("target").alias("source"), "target").distinct()
-    labels = classes.unionByName(roots).toDF("item", "class")
-    related = materialize(
-        items.drop("buckets")
-        .join(labels, "item", "left")
-        .where(F.col("class").isNotNull() | (F.col("copies") > 1))
-        .select("digest", "place", F.coalesce("class", "item").alias("class"))
-    )
-    firsts = related.groupBy("class").agg(F.min("place").alias("first"))
-    by_digest = salted_join(related, firsts, ["class"]).select("digest", "first")
-    placed = salted_join(sketches.select("digest", "place"), by_digest, ["digest"])
-    later = placed.where(F.col("place") != F.col("first"))
-    return later.select("place", "first").distinct()
+    def steps() -> DataFrame:
+        pull = F.aggregate("buckets.size", F.lit(0).cast("long"), lambda total, size: total + size)
+        items = _colliding(sketches).withColumns({"home": F.array_max("buckets"), "pull": pull})
+        members = items.select(F.explode("buckets.bucket").alias("bucket"), "item", "home", "pull")
+        host = F.max("home")["bucket"].alias("host")
+        central = F.max(F.struct("pull", "item"))["item"].alias("centre")
+        buckets = materialize(members.groupBy("bucket").agg(host, central))
+        hosts = buckets.select(F.col("bucket").alias("host"), "centre")
+        centres = salted_join(buckets.drop("centre"), hosts, ["host"]).drop("host")
+        placed = salted_join(members.select("bucket", "item"), centres, ["bucket"])
+        return placed.select("centre", "item").distinct()
+
+    return materialize_steps(sketches.sparkSession, steps)

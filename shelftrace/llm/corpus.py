@@ -44,17 +44,22 @@ def with_text(rows: DataFrame, text: Column) -> DataFrame:
     return docs.withColumn("n_chars", F.length(text_of(docs)).cast("long"))
 
 
-def slice_bounds(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut texts into runs of about ``max_bytes``. A longer text is a run of its own."""
-    ends = np.cumsum(pc.binary_length(values).fill_null(0).to_numpy(), dtype=np.int64)
+def runs_of(sizes: np.ndarray, limit: int, max_rows: int = SLICE_ROWS) -> Iterator[slice]:
+    """Cut rows into runs whose ``sizes`` add up to ``limit`` at most. A larger row stands alone."""
+    ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
     while start < len(ends):
-        fitting = np.searchsorted(ends, (ends[start - 1] if start else 0) + max_bytes, "right")
-        stop = min(max(int(fitting), start + 1), start + SLICE_ROWS)
+        fitting = np.searchsorted(ends, (ends[start - 1] if start else 0) + limit, "right")
+        stop = min(max(int(fitting), start + 1), start + max_rows)
         yield slice(start, stop)
         start = stop
 
 
+def slice_bounds(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut texts into runs of about ``max_bytes``."""
+    return runs_of(pc.binary_length(values).fill_null(0).to_numpy(), max_bytes)
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

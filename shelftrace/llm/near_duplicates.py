@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrace.llm import arrays
-from shelftrace.llm.banding import THRESHOLD, Bands, similar_classes
+from shelftrace.llm.banding import THRESHOLD, Bands, neighbourhoods
 from shelftrace.llm.corpus import KEY, keyed_rows, keyed_texts, map_slices
+from shelftrace.llm.linking import similar_classes
 from shelftrace.llm.words import SHINGLE_WORDS, shingles
-from shelftrace.operators.relational import top_per_key
-from shelftrace.storage import materialize_steps
+from shelftrace.operators.relational import salted_join, top_per_key
+from shelftrace.storage import materialize, materialize_steps
 
 _ARRIVALS_PER_STEP = 2**16
 
@@ -105,10 +106,9 @@ def _similarity(left: Column, right: Column) -> Column:
     return similarity(left, right)
 
 
-def _later_copies(docs: DataFrame, rule: NearDuplicates) -> DataFrame:
-    """The ``key`` of every document that is not the ``first`` of its class."""
+def _sketches(texts: DataFrame, rule: NearDuplicates) -> DataFrame:
+    """Each ``key`` with its ``buckets`` and a ``digest`` that is equal for exact copies."""
     bands = Bands.tuned(rule.threshold, rule.recall, rule.max_signature_size)
-    texts = keyed_texts(docs)
 
     def sketch(batch: pa.RecordBatch) -> list:
         contents = batch["text"].to_pylist()
@@ -119,17 +119,45 @@ def _later_copies(docs: DataFrame, rule: NearDuplicates) -> DataFrame:
         buckets = arrays.hash_lists(bands.buckets(signatures[has_words]), offsets)
         return [batch["key"], [xxhash.xxh128_digest(text.encode()) for text in contents], buckets]
 
+    return materialize(map_slices(texts, sketch, f"key {KEY}, digest binary, buckets array<long>"))
+
+
+def _shingles_of(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
     def shingle(batch: pa.RecordBatch) -> list:
-        found = _sorted_shingles(batch["text"].to_pylist(), rule.shingle_words)
+        found = _sorted_shingles(batch["text"].to_pylist(), width)
         return [batch["item"], arrays.hash_lists(*found)]
 
-    def shingles_at(items: DataFrame) -> DataFrame:
-        wanted = texts.join(items.withColumnRenamed("place", "key"), "key").dropDuplicates(["key"])
-        return map_slices(wanted, shingle, "item long, shingles array<long>")
+    wanted = texts.join(items, "key").dropDuplicates(["key"])
+    return materialize(map_slices(wanted, shingle, "item long, shingles array<long>"))
+
+
+def _find_later_copies(texts: DataFrame, rule: NearDuplicates) -> DataFrame:
+    """Exact copies become one item first, and only the items that collide need their shingles."""
+    sketches = _sketches(texts, rule)
+    distinct = sketches.groupBy("digest").agg(
+        F.min(F.struct("key", "buckets")).alias("least"), F.count("*").alias("copies")
+    )
+    item = F.monotonically_increasing_id().alias("item")
+    items = materialize(distinct.select(item, "digest", "least.*", "copies"))
+
+    members = neighbourhoods(items)
+    colliding = items.select("item", "key").join(members, "item", "left_semi")
+    found = _shingles_of(texts, colliding, rule.shingle_words)
+    related = materialize(
+        items.join(similar_classes(members, found, _similarity, rule.threshold), "item", "left")
+        .where(F.col("class").isNotNull() | (F.col("copies") > 1))
+        .select("digest", "key", F.coalesce("class", "item").alias("class"))
+    )
+    firsts = related.groupBy("class").agg(F.min("key").alias("first"))
+    by_digest = salted_join(related, firsts, ["class"]).select("digest", "first")
+    placed = salted_join(sketches.select("digest", "key"), by_digest, ["digest"])
+    return placed.where(F.col("key") != F.col("first")).select("key", "first").distinct()
 
-    sketches = map_slices(texts, sketch, f"place {KEY}, digest binary, buckets array<long>")
-    steps = partial(similar_classes, sketches, shingles_at, _similarity, rule.threshold)
-    return materialize_steps(docs.sparkSession, steps).toDF("key", "first")
+
+def _later_copies(docs: DataFrame, rule: NearDuplicates) -> DataFrame:
+    """The ``key`` of every document that is not the ``first`` of its class."""
+    steps = partial(_find_later_copies, keyed_texts(docs), rule)
+    return materialize_steps(docs.sparkSession, steps)
 
 
 def near_duplicate_classes(docs: DataFrame, rule: NearDuplicates = NearDuplicates()) -> DataFrame:

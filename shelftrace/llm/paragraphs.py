@@ -1,13 +1,13 @@
 """Removing paragraphs that repeat an earlier one, exactly or with small edits.
 
-Every line of enough words is a paragraph. Paragraphs are banded by the MinHash of their word
-shingles, colliding ones are verified by their exact Jaccard similarity, and of each connected
-component only the first stays.
-
-A passage that was pasted into the middle of a line has no edges of its own, and the two paragraphs
-around it need not be similar at all. So each window of ``passage_words`` is also given one band of
-one row, the least hash of its long shingles. Where two windows collide, the words around that
-shingle are compared, and the whole stretch that they share is removed from the later.
+Every line with a word is a paragraph. A passage that was pasted into the middle of a line has no
+edges of its own, so long lines are also cut into *pieces*, at points that the words around them
+decide. Two copies of a passage are then cut alike, wherever they stand.
+
+Lines and pieces go the same way: they are banded by the MinHash of their word shingles, colliding
+ones are verified by their exact Jaccard similarity, and all but the first of each connected
+component are *repeats*. Lines are compared with lines and pieces with pieces. The pieces of a line
+that is a repeat take no part, so the first of a class is never one that goes.
 """
 
 from collections.abc import Iterator
@@ -16,55 +16,55 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftrace.llm import arrays
-from shelftrace.llm.banding import THRESHOLD, Bands, similar_classes
+from shelftrace.llm.banding import THRESHOLD, Bands, neighbourhoods
 from shelftrace.llm.corpus import (
     KEY,
     keyed_rows,
     keyed_texts,
     map_batches,
     map_slices,
+    slice_bounds,
     slices,
     with_text,
 )
-from shelftrace.llm.words import SHINGLE_WORDS, Words, shingles, split_words
+from shelftrace.llm.linking import similar_classes
+from shelftrace.llm.words import SHINGLE_WORDS, Words, shingles_of, split_words
 from shelftrace.operators.relational import salted_join
-from shelftrace.storage import materialize, materialize_steps
+from shelftrace.storage import discard, materialize, materialize_steps
 
-_SPAN = f"key {KEY}, start int, end int"
-
-# The words of a long shingle, as a share of a passage. The rest is the slack that thins them out.
-_LONG_SHINGLE_SHARE = 0.64
-
-_SHINGLES_PER_STEP = 4096
+# The marks that end a sentence, in spaced and in unspaced scripts.
+_SENTENCE_ENDS = [ord(mark) for mark in ".!?…。！？"]
 
 
 @dataclass(frozen=True)
 class RepeatedParagraphs:
-    """Paragraphs of ``min_words`` or more repeat each other from a Jaccard of ``threshold`` on.
+    """Paragraphs repeat each other from a Jaccard similarity of ``threshold`` on.
+
+    A pair at the threshold itself is found with chance ``recall``; closer pairs more surely.
+    Repeats of any length are found. They are removed where ``min_words`` of them stand together,
+    because headings and stock phrases recur in sound texts too; 1 removes those as well.
 
-    A pair at the threshold itself is found with chance ``recall``; closer pairs more surely. Any
-    ``passage_words`` that are repeated word for word are found wherever they stand, and go as far
-    as they agree with the first text that has their long shingle; None leaves that out.
+    No piece is longer than ``piece_words``. So a passage that is repeated word for word is found
+    but for at most that many words at either end, and by default 50 words are always enough.
     """
 
     threshold: float = THRESHOLD
     shingle_words: int = SHINGLE_WORDS
     min_words: int = 20
+    piece_words: int = 15
     recall: float = 0.999
-    max_signature_size: int = 96
-    passage_words: int | None = 50
+    max_signature_size: int = 16
 
 
 def minhash(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     """A signature of ``size`` values for each run of ``hashes`` from one of ``starts``."""
-    values = arrays.mix(hashes).astype(np.uint32)
-    multipliers = arrays.mix(np.arange(size)).astype(np.uint32) | np.uint32(1)
-    signatures, permuted = np.empty((size, len(starts)), np.uint32), np.empty_like(values)
+    values = arrays.mix(hashes)
+    multipliers = arrays.mix(np.arange(size)) | np.uint64(1)
+    signatures, permuted = np.empty((size, len(starts)), np.uint64), np.empty_like(values)
     for row, multiplier in zip(signatures, multipliers):
         np.minimum.reduceat(np.multiply(values, multiplier, out=permuted), starts, out=row)
     return signatures.T
@@ -75,171 +75,132 @@ def _jaccard(left: Column, right: Column) -> Column:
     return (F.size(left) + F.size(right)) / F.size(F.array_union(left, right)) - 1
 
 
-def _sketches(texts: DataFrame, rule: RepeatedParagraphs) -> DataFrame:
-    bands = Bands.tuned(rule.threshold, rule.recall, rule.max_signature_size)
+def pieces(lines: Words, max_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The line, first word and length of each piece of the lines that exceed ``max_words``.
 
-    def sketch(batch: pa.RecordBatch) -> list:
-        per_text = [text.split("\n") for text in batch["text"].to_pylist()]
-        lines = [line for text in per_text for line in text]
-        counts = [len(text) for text in per_text]
-        rows = np.repeat(np.arange(len(batch)), counts)
-        edges = arrays.offsets_of([len(line) + 1 for line in lines])
-        starts = edges[:-1] - edges[arrays.offsets_of(counts)[rows]]
+    Of every ``max_words`` gaps between words, the least is cut. The ends of sentences rank first,
+    and otherwise a hash of the two words decides.
+    """
+    within_sentence = ~np.isin(lines.followers[:-1], _SENTENCE_ENDS)
+    ranks = arrays.window_hashes(lines.hashes, 2) >> np.uint64(1)
+    ranks |= within_sentence.astype(np.uint64) << np.uint64(63)
+    windows = np.maximum(np.diff(lines.offsets) - max_words, 0)
+    cuts = arrays.window_minima(ranks, max_words)[arrays.ranges(lines.offsets[:-1], windows)] + 1
+    is_edge = np.zeros(len(lines.hashes) + 1, bool)
+    is_edge[lines.offsets] = is_edge[cuts] = True
+    edges = np.flatnonzero(is_edge)
+    owners = np.searchsorted(lines.offsets, edges[:-1], "right") - 1
+    is_piece = windows[owners] > 0
+    return owners[is_piece], edges[:-1][is_piece], np.diff(edges)[is_piece]
 
-        hashes, offsets = shingles(lines, rule.shingle_words)
-        sizes = np.diff(offsets)
-        long = np.flatnonzero(sizes > max(0, rule.min_words - rule.shingle_words))
-        hashes = hashes[arrays.ranges(offsets[long], sizes[long])]
-        signatures = minhash(hashes, arrays.offsets_of(sizes[long])[:-1], bands.values)
-        return [
-            batch["key"].take(rows[long]),
-            starts[long],
-            (starts + np.diff(edges) - 1)[long],
-            [xxhash.xxh128_digest(lines[line].encode()) for line in long.tolist()],
-            arrays.hash_lists(bands.buckets(signatures), np.arange(len(long) + 1) * bands.count),
-        ]
 
-    sketches = map_slices(texts, sketch, f"{_SPAN}, digest binary, buckets array<long>")
-    return sketches.select(F.struct("key", "start", "end").alias("place"), "digest", "buckets")
+def _shingle_sets(words: Words, firsts: np.ndarray, counts: np.ndarray, width: int) -> tuple:
+    found = shingles_of(words.hashes[arrays.ranges(firsts, counts)], counts, width)
+    return arrays.without_repeats(*found)
 
 
-def _later_paragraphs(texts: DataFrame, rule: RepeatedParagraphs) -> DataFrame:
-    def shingle(batch: pa.RecordBatch) -> list:
-        rows = zip(batch["text"].to_pylist(), batch["wanted"].to_pylist())
-        lines = [text[span["start"] : span["end"]] for text, spans in rows for span in spans]
-        found = arrays.hash_lists(*shingles(lines, rule.shingle_words))
-        return [batch["wanted"].flatten().field("item"), found]
-
-    def shingles_at(items: DataFrame) -> DataFrame:
-        wanted = F.collect_list(F.struct("item", "place.start", "place.end")).alias("wanted")
-        docs = texts.join(items.groupBy("place.key").agg(wanted), "key").dropDuplicates(["key"])
-        found = map_slices(docs, shingle, "item long, shingles array<long>")
-        return found.withColumn("shingles", F.array_distinct("shingles"))
-
-    steps = partial(similar_classes, _sketches(texts, rule), shingles_at, _jaccard, rule.threshold)
-    return materialize_steps(texts.sparkSession, steps)
-
-
-def _later_shingles(texts: DataFrame, passage_words: int, width: int) -> DataFrame:
-    """Every ``place`` of a window's least long shingle, but for the ``first`` with that hash."""
-
-    def least_shingles(batch: pa.RecordBatch) -> list:
-        words = split_words(batch["text"].to_pylist())
-        hashes = arrays.window_hashes(words.hashes, width)
-        windows = np.maximum(np.diff(words.offsets) - passage_words + 1, 0)
-        chosen = arrays.window_minima(hashes, passage_words - width + 1)
-        chosen = chosen[arrays.ranges(words.offsets[:-1], windows)]
-        firsts = chosen[arrays.changes(chosen)]
-        rows, lasts = np.searchsorted(words.offsets, firsts, "right") - 1, firsts + width - 1
-        span = [words.starts[firsts], words.starts[lasts] + words.lengths[lasts]]
-        return [hashes[firsts].view(np.int64), batch["key"].take(rows), *span]
-
-    found = map_slices(texts, least_shingles, f"bucket long, {_SPAN}")
-    found = materialize(found.select("bucket", F.struct("key", "start", "end").alias("place")))
-    shared = found.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    colliding = materialize(salted_join(found, shared, ["bucket"]))
-    firsts = colliding.groupBy("bucket").agg(F.min("place").alias("first"))
-    later = salted_join(colliding, firsts, ["bucket"]).where(F.col("place") != F.col("first"))
-    return later.drop("bucket")
-
-
-def _describe(words: Words, rows: np.ndarray, firsts: np.ndarray, width: int, reach: int) -> list:
-    """The columns of :func:`_surroundings` for the shingles that begin at the words ``firsts``."""
-    stops = firsts + width
-    before = np.minimum(reach, firsts - words.offsets[rows])
-    after = np.minimum(reach, words.offsets[rows + 1] - stops)
-    inside = words.hashes[firsts[:, None] + np.arange(width)]
-    leading = arrays.ranges(firsts - before, before + 1)
-    trailing = arrays.ranges(stops - 1, after + 1)
-
-    def lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(arrays.offsets_of(counts + 1), values.view(np.int64))
-
-    return [
-        arrays.mix(inside ^ arrays.mix(np.arange(width))).sum(axis=1).view(np.int64),
-        lists(words.hashes[leading], before),
-        lists(words.starts[leading], before),
-        lists(words.hashes[trailing], after),
-        lists(words.starts[trailing] + words.lengths[trailing], after),
-    ]
-
-
-def _surroundings(texts: DataFrame, places: DataFrame, width: int, reach: int) -> DataFrame:
-    """For each distinct ``place`` of a long shingle, what is ``around`` it.
-
-    That is a ``check`` hash of its own words, the ``leading`` ones up to its first with their
-    ``starts``, and the ``trailing`` ones from its last on with their ``ends``.
+def _sketches(texts: DataFrame, rule: RepeatedParagraphs) -> DataFrame:
+    """Every paragraph's ``place``, its ``buckets`` and the hash of its shingle set as ``item``.
+
+    A place has the document's ``key``, the ``first`` word and the number of ``words``. A piece also
+    has the first word of its ``line``.
     """
+    bands = Bands.tuned(rule.threshold, rule.recall, rule.max_signature_size)
+
+    def item_and_buckets(hashes: np.ndarray, offsets: np.ndarray) -> list:
+        sizes = np.diff(offsets)
+        # A set that falls below the threshold by a single shingle can link only with its copies.
+        banded = sizes / (sizes + 1) >= rule.threshold
+        signatures = minhash(hashes, offsets[:-1], bands.values)[banded]
+        return [
+            np.add.reduceat(arrays.mix(hashes, 1), offsets[:-1]).view(np.int64),
+            arrays.hash_lists(bands.buckets(signatures), arrays.offsets_of(banded * bands.count)),
+        ]
 
-    def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in slices(batches, "text"):
-            words, spans = split_words(batch["text"].to_pylist()), batch["wanted"].flatten()
-            rows = np.repeat(np.arange(len(batch)), batch["wanted"].value_lengths().to_numpy())
-            starts, ends = (spans.field(name).to_numpy() for name in ("start", "end"))
-            firsts = np.searchsorted(words.rows() << 32 | words.starts, rows << 32 | starts)
-            for low in range(0, len(rows), _SHINGLES_PER_STEP):
-                step = slice(low, low + _SHINGLES_PER_STEP)
-                place = [batch["key"].take(rows[step]), starts[step], ends[step]]
-                yield [*place, *_describe(words, rows[step], firsts[step], width, reach)]
-
-    wanted = F.collect_set(F.struct("place.start", "place.end")).alias("wanted")
-    docs = texts.join(places.groupBy("place.key").agg(wanted), "key").dropDuplicates(["key"])
-    sides = "leading array<long>, starts array<int>, trailing array<long>, ends array<int>"
-    found = map_batches(docs, look_around, f"{_SPAN}, check long, {sides}")
-    place, around = F.struct(found.columns[:3]), F.struct(found.columns[3:])
-    return materialize(found).select(place.alias("place"), around.alias("around"))
-
-
-def _last_agreeing(ours: Column, theirs: Column, positions: Column) -> Column:
-    """The element of ``positions`` at which the common beginning of two lists of words ends."""
-    agrees = F.array_append(F.zip_with(ours, theirs, lambda one, two: one.eqNullSafe(two)), False)
-    return F.get(positions, F.array_position(agrees, False).cast("int") - 2)
-
-
-def _later_passages(texts: DataFrame, passage_words: int) -> DataFrame:
-    """Each ``place`` that repeats the words of an earlier one, ``first``, around a long shingle.
-
-    A shingle that the colliding ones before and after it cover adds nothing to them. So little more
-    than the two ends of a passage is looked up in the texts, however long or periodic it is.
-    """
-    width = max(1, round(_LONG_SHINGLE_SHARE * passage_words))
-    in_text = Window.partitionBy("place.key").orderBy("place.start")
-    before, after = F.lag("place").over(in_text), F.lead("place").over(in_text)
-    is_inner = before["end"] >= after["start"]
-    later = _later_shingles(texts, passage_words, width)
-    later = materialize(later.withColumn("is_inner", F.coalesce(is_inner, F.lit(False))))
-
-    outer = later.where(~F.col("is_inner"))
-    places = outer.select(F.explode(F.array("place", "first")).alias("place"))
-    around = _surroundings(texts, places, width, passage_words - width)
-    both = salted_join(outer, around.toDF("first", "theirs"), ["first"])
-    both = both.join(around.toDF("place", "ours"), "place")
-    ours, theirs = F.col("ours"), F.col("theirs")
-
-    def grown(name: str, own: Column) -> Column:
-        backwards = map(F.reverse, [ours["leading"], theirs["leading"], own["starts"]])
-        first = _last_agreeing(*backwards).alias("start")
-        last = _last_agreeing(ours["trailing"], theirs["trailing"], own["ends"]).alias("end")
-        return F.struct(f"{name}.key", first, last).alias(name)
-
-    verified = both.where(ours["check"] == theirs["check"])
-    ends = verified.select(grown("place", ours), grown("first", theirs))
-    return later.where("is_inner").drop("is_inner").unionByName(ends)
+            per_text = [text.split("\n") for text in batch["text"].to_pylist()]
+            words = split_words([line for text in per_text for line in text])
+            line_counts = [len(text) for text in per_text]
+            rows = np.repeat(np.arange(len(batch)), line_counts)
+            origins = words.offsets[arrays.offsets_of(line_counts)[rows]]
+            filled = np.flatnonzero(np.diff(words.offsets))
+            whole = filled, words.offsets[filled], np.diff(words.offsets)[filled]
+            kinds = {False: whole, True: pieces(words, rule.piece_words)}
+            for is_piece, (lines, firsts, counts) in kinds.items():
+                hashes, offsets = _shingle_sets(words, firsts, counts, rule.shingle_words)
+                line = words.offsets[lines] - origins[lines] if is_piece else pa.nulls(len(lines))
+                place = [batch["key"].take(rows[lines]), firsts - origins[lines], counts]
+                # Shifting the hashes keeps pieces out of the buckets of the lines that hold them.
+                yield [*place, line, *item_and_buckets(hashes + np.uint64(is_piece), offsets)]
+
+    schema = f"key {KEY}, first int, words int, line int, item long, buckets array<long>"
+    place = F.struct("key", "first", "words").alias("place")
+    return materialize(map_batches(texts, sketch, schema).select(place, "line", "item", "buckets"))
+
+
+def _shingles_at(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
+    def shingle(batch: pa.RecordBatch) -> list:
+        words, wanted = split_words(batch["text"].to_pylist()), batch["wanted"].flatten()
+        origins = np.repeat(words.offsets[:-1], batch["wanted"].value_lengths().to_numpy())
+        firsts, counts = (wanted.field(name).to_numpy() for name in ("first", "words"))
+        found = _shingle_sets(words, origins + firsts, counts, width)
+        return [wanted.field("item"), arrays.hash_lists(*found)]
+
+    wanted = F.collect_list(F.struct("item", "place.first", "place.words")).alias("wanted")
+    docs = texts.join(items.groupBy("place.key").agg(wanted), "key").dropDuplicates(["key"])
+    return materialize(map_slices(docs, shingle, "item long, shingles array<long>"))
+
+
+def _classified(texts: DataFrame, rule: RepeatedParagraphs) -> DataFrame:
+    """The ``place``, ``line`` and ``class`` of each paragraph that has a copy or a collision."""
+    sketches = _sketches(texts, rule)
+    members = neighbourhoods(sketches)
+    mentions = sketches.select("item").union(members.select("item")).groupBy("item").count()
+    wanted = mentions.where(F.col("count") > 1).select("item")
+    related = materialize(salted_join(sketches.drop("buckets"), wanted, ["item"]))
+    discard(sketches)
+
+    colliding = salted_join(related, members.select("item").distinct(), ["item"])
+    examples = colliding.groupBy("item").agg(F.min("place").alias("place"))
+    found = _shingles_at(texts, examples, rule.shingle_words)
+    classes = similar_classes(members, found, _jaccard, rule.threshold)
+    labelled = salted_join(related, classes, ["item"], "left")
+    return materialize(labelled.select("place", "line", F.coalesce("class", "item").alias("class")))
+
+
+def _all_but_firsts(paragraphs: DataFrame) -> DataFrame:
+    firsts = paragraphs.groupBy("class").agg(F.min("place").alias("least"))
+    later = salted_join(paragraphs, firsts, ["class"]).where(F.col("place") != F.col("least"))
+    return later.select("place.*", F.col("line").isNull().alias("is_line"))
+
+
+def _stretches(texts: DataFrame, rule: RepeatedParagraphs) -> DataFrame:
+    paragraphs = _classified(texts, rule)
+    lines = materialize(_all_but_firsts(paragraphs.where(F.col("line").isNull())))
+    inner = paragraphs.where(F.col("line").isNotNull()).withColumn("key", F.col("place.key"))
+    staying = inner.join(lines.withColumnRenamed("first", "line"), ["key", "line"], "left_anti")
+    repeats = lines.union(_all_but_firsts(materialize(staying))).repartition("key").distinct()
+
+    # Repeats that stand together have the same number of other words before them.
+    so_far = F.sum("words").over(Window.partitionBy("key").orderBy("first"))
+    runs = repeats.withColumn("run", F.col("first") + F.col("words") - so_far).groupBy("key", "run")
+    stretches = runs.agg(
+        F.min("first").alias("first"),
+        F.sum("words").cast("int").alias("words"),
+        F.bool_or("is_line").alias("has_line"),
+    )
+    telling = stretches.where(F.col("has_line") | (F.col("words") > rule.piece_words))
+    return telling.select("key", "first", "words")
 
 
 def repeated_spans(docs: DataFrame, rule: RepeatedParagraphs = RepeatedParagraphs()) -> DataFrame:
-    """What is to be removed: its ``place``, the ``first`` of its class, and its ``kind``.
+    """Each stretch of repeats: its document's ``key``, its ``first`` word and its ``words``.
 
-    A place is a document's ``key`` with a ``start`` and an exclusive ``end`` in code points. The
-    kind is ``paragraph`` or ``passage``, and places can overlap.
+    A whole line counts however short it is. Within a line, a stretch must be longer than a piece
+    can be, since a few words that happen to lie between two cuts are no passage.
     """
-    texts = keyed_texts(docs)
-    spans = _later_paragraphs(texts, rule).withColumn("kind", F.lit("paragraph"))
-    if rule.passage_words is None:
-        return spans
-    steps = partial(_later_passages, texts, rule.passage_words)
-    passages = materialize_steps(docs.sparkSession, steps)
-    return spans.unionByName(passages.withColumn("kind", F.lit("passage")))
+    return materialize_steps(docs.sparkSession, partial(_stretches, keyed_texts(docs), rule))
 
 
 def cut_out(text: str, spans: list[tuple[int, int]]) -> str:
@@ -253,25 +214,46 @@ def cut_out(text: str, spans: list[tuple[int, int]]) -> str:
     return joined.removesuffix("\n") if position > len(text) else joined + text[position:]
 
 
+def _without_words(text: str, starts: np.ndarray, stretches: list[list[int]]) -> str:
+    """Each stretch goes up to the next word, or to the edge of the line if that comes first."""
+    spans = []
+    for first, count in stretches:
+        stop = first + count
+        line_start = text.rfind("\n", starts[first - 1] if first else 0, starts[first]) + 1
+        following = starts[stop] if stop < len(starts) else len(text)
+        line_end = text.find("\n", starts[stop - 1], following)
+        start = line_start if line_start or not first else starts[first]
+        spans.append((start, following if line_end < 0 else line_end))
+    return cut_out(text, spans)
+
+
 def remove_repeated_paragraphs(
     docs: DataFrame, rule: RepeatedParagraphs = RepeatedParagraphs()
 ) -> DataFrame:
     """Every row of ``docs``, with its text cut and the code points lost as ``n_removed``.
 
-    The first of a class is the earliest in the document with the least id. Null and empty texts and
-    short lines stay as they are, and a repeated row is not its own predecessor.
+    ``n_short_repeats`` counts the stretches that were found but stay. The first of a class is the
+    earliest in the document with the least id. Null and empty texts stay as they are, and a
+    repeated row is not its own predecessor.
     """
 
     @F.arrow_udf("string")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = (cut_out(one.as_py() or "", two.as_py() or []) for one, two in zip(texts, spans))
-        return pa.array(rows, pa.string())
-
-    listed = F.sort_array(F.collect_set(F.array("place.start", "place.end"))).alias("spans")
-    spans = materialize(repeated_spans(docs, rule).groupBy("place.key").agg(listed))
-    text, is_cut = F.col("row.text").cast("string"), F.col("spans").isNotNull()
-    kept = F.when(is_cut, cut(F.when(is_cut, text), "spans")).otherwise(text)
+    def cut(texts: pa.Array, stretches: pa.Array) -> pa.Array:
+        kept = []
+        for bounds in slice_bounds(texts):
+            contents = texts[bounds].fill_null("").to_pylist()
+            words = split_words(contents)
+            rows = zip(contents, np.split(words.starts, words.offsets[1:-1]), stretches[bounds])
+            kept += [_without_words(one, starts, gone.as_py() or []) for one, starts, gone in rows]
+        return pa.array(kept, pa.string())
+
+    goes = F.col("words") >= rule.min_words
+    listed = F.sort_array(F.collect_list(F.when(goes, F.array("first", "words")))).alias("gone")
+    spans = repeated_spans(docs, rule).groupBy("key").agg(listed, F.count_if(~goes).alias("short"))
+    text, is_cut = F.col("row.text").cast("string"), F.size("gone") > 0
+    kept = F.when(is_cut, cut(F.when(is_cut, text), "gone")).otherwise(text)
     rows = keyed_rows(docs).join(spans, "key", "left").withColumn("kept", kept)
     lost = F.coalesce(F.length(text) - F.length("kept"), F.lit(0)).cast("long")
-    counted = rows.withColumn("row", F.col("row").withField("n_removed", lost))
+    row = F.col("row").withField("n_removed", lost)
+    counted = rows.withColumn("row", row.withField("n_short_repeats", F.zeroifnull("short")))
     return with_text(counted, F.col("kept"))

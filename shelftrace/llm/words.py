@@ -38,6 +38,8 @@ class Words(NamedTuple):
     lengths: np.ndarray
     initials: np.ndarray
     """The class of each word's first character."""
+    followers: np.ndarray
+    """The code point right after each word; a line break at the end of a text."""
     hashes: np.ndarray
     prefixes: list[np.ndarray]
     """For each length that was asked for, the hash of each word's first characters."""
@@ -101,9 +103,9 @@ def split_words(texts: Sequence[str], prefixes: Sequence[int] = ()) -> Words:
         position += done
     starts, lengths, initials, hashes, *prefix_hashes = map(np.concatenate, zip(*parts))
     text_starts = offsets_of([len(text) + 1 for text in texts])
-    offsets = np.searchsorted(starts, text_starts)
+    offsets, followers = np.searchsorted(starts, text_starts), codes[starts + lengths]
     starts -= np.repeat(text_starts[:-1], np.diff(offsets))
-    return Words(offsets, starts, lengths, initials, hashes, prefix_hashes)
+    return Words(offsets, starts, lengths, initials, followers, hashes, prefix_hashes)
 
 
 def shingles(texts: Sequence[str], width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -112,10 +114,14 @@ def shingles(texts: Sequence[str], width: int = SHINGLE_WORDS) -> tuple[np.ndarr
     A shorter text has one shingle of all its words, and a text without words has none.
     """
     words = split_words(texts)
-    counts = np.diff(words.offsets)
+    return shingles_of(words.hashes, np.diff(words.offsets), width)
+
+
+def shingles_of(words: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`shingles` for texts that are given as runs of ``counts`` hashed ``words``."""
     # Padding after each text completes short shingles and keeps the texts apart.
     firsts = offsets_of(counts + width - 1)
     padded = np.zeros(firsts[-1], np.uint64)
-    padded[ranges(firsts[:-1], counts)] = words.hashes
+    padded[ranges(firsts[:-1], counts)] = words
     sizes = np.maximum(counts - width + 1, counts > 0)
     return window_hashes(padded, width)[ranges(firsts[:-1], sizes)], offsets_of(sizes)

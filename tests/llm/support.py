@@ -17,7 +17,8 @@ SPREAD = {
 }
 
 # Names that the operators use for their own working columns and results.
-CLASHING = "key row start end part rank target slot score spans new first kept fingerprints".split()
+CLASHING = """key row start end part rank target shard slot score spans new first kept fingerprints
+    n_removed""".split()
 
 
 def prose(seed: int, count: int) -> list[str]:

@@ -1,15 +1,13 @@
-import random
 from collections import Counter
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from shelftrace.llm import banding
+from shelftrace.llm import linking
 from shelftrace.llm.arrays import mix
-from shelftrace.llm.banding import Bands, similar_classes, similarity_bound
+from shelftrace.llm.banding import Bands
 from shelftrace.llm.near_duplicates import (
     drop_near_duplicates,
     near_duplicate_classes,
@@ -79,41 +77,6 @@ def test_bands_are_tuned_to_the_recall(threshold):
     assert Bands(96 // (bands.rows + 1), bands.rows + 1).recall(threshold) < 0.999
 
 
-def test_the_bound_is_never_below_the_similarity(spark):
-    rng, rows = random.Random(0), []
-    for _ in range(500):
-        pair = [Counter(rng.choices(range(12), k=rng.randint(1, 15))) for _ in range(2)]
-        shared = pair[0].keys() & pair[1].keys()
-        profiles = [(one.total(), len(shared), sum(one[key] - 1 for key in shared)) for one in pair]
-        rows.append((*profiles, float(by_definition(*pair))))
-    profile = "struct<total: bigint, distinct: bigint, repeat: bigint>"
-    pairs = frame(spark, f"x {profile}, y {profile}, exact double", rows)
-    assert pairs.where(similarity_bound(F.col("x"), F.col("y")) < F.col("exact") - 1e-9).isEmpty()
-
-
-def test_no_link_within_a_bucket_is_lost(spread):
-    rng = random.Random(2)
-    sets = [frozenset(rng.sample(range(14), 9)) for _ in range(50)]
-    sets += [frozenset(range(100 + step, 109 + step)) for step in rng.sample(range(20), 20)]
-    buckets = [{0} if at % 5 else {1 + at % 3, 4 + at % 2} for at in range(len(sets))]
-    rows = [(at, bytes([at]), list(buckets[at]), list(one)) for at, one in enumerate(sets)]
-    schema = "place long, digest binary, buckets array<long>, shingles array<long>"
-    table = frame(spread, schema, rows)
-
-    found = similar_classes(
-        table.drop("shingles"),
-        lambda items: items.join(table, "place").select("item", "shingles"),
-        lambda x, y: F.size(F.array_intersect(x, y)) / F.size(F.array_union(x, y)),
-        0.8,
-    )
-
-    def is_linked(x, y):
-        return buckets[x] & buckets[y] and len(sets[x] & sets[y]) >= 8
-
-    firsts = least_of_components(list(range(len(sets))), is_linked)
-    assert_same_rows(found, [(at, first) for at, first in enumerate(firsts) if at != first])
-
-
 def test_classes_are_those_of_all_pairs_at_linear_cost(spark, monkeypatch):
     base, passage = prose(1, 200), prose(2, 100)
     texts = [edited(base, seed, seed % 9) for seed in range(10, 160)]
@@ -122,13 +85,13 @@ def test_classes_are_those_of_all_pairs_at_linear_cost(spark, monkeypatch):
     rows = [(at, " ".join(words)) for at, words in enumerate(texts)]
     rows.append((len(rows), rows[0][1].upper().replace(" ", ",\n")))
 
-    verified, links = [], banding._Verifier.links
+    verified, side_by_side = [], linking._Linker.side_by_side
 
-    def counting_links(verifier, pairs):
-        verified.append(pairs.select("item", "partner").distinct().count())
-        return links(verifier, pairs)
+    def counting(linker, pairs, other):
+        verified.append(pairs.count())
+        return side_by_side(linker, pairs, other)
 
-    monkeypatch.setattr(banding._Verifier, "links", counting_links)
+    monkeypatch.setattr(linking._Linker, "side_by_side", counting)
     found = near_duplicate_classes(documents(spark, rows))
 
     weighted = [Counter(word_shingles(content)) for _, content in rows]

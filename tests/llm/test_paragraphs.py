@@ -1,16 +1,23 @@
 import random
+import re
+from dataclasses import replace
+from itertools import accumulate, groupby
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
+from hypothesis import given
+from hypothesis import strategies as st
 
-from shelftrace.llm import paragraphs
+from shelftrace.llm.arrays import mix, offsets_of, without_repeats
 from shelftrace.llm.paragraphs import (
     RepeatedParagraphs,
     cut_out,
     minhash,
+    pieces,
     remove_repeated_paragraphs,
+    repeated_spans,
 )
+from shelftrace.llm.words import split_words
 from tests.llm.support import (
     documents,
     edited,
@@ -22,12 +29,58 @@ from tests.llm.support import (
 )
 from tests.support import assert_same_rows
 
+RULE = RepeatedParagraphs()
+
+
+def cuts(line: str) -> list[tuple[int, int]]:
+    _, firsts, counts = pieces(split_words([line]), RULE.piece_words)
+    return list(zip(firsts.tolist(), counts.tolist()))
+
+
+def by_all_pairs(rows) -> set[tuple[int, int]]:
+    """The document and position of each word in a repeat, for texts of words and single spaces."""
+
+    def repeats(units):
+        sets = [set(word_shingles(" ".join(words))) for _, _, words in units]
+        firsts = least_of_components(sets, lambda x, y: 5 * len(x & y) >= 4 * len(x | y))
+        return [unit for at, unit in enumerate(units) if firsts[at] != at]
+
+    lines = []
+    for doc_id, content in rows:
+        own = [line.split() for line in content.split("\n") if line]
+        lines += zip([doc_id] * len(own), accumulate(map(len, own), initial=0), own)
+    later = repeats(lines)
+    inner = [
+        (doc_id, start + first, words[first : first + count])
+        for doc_id, start, words in lines
+        if (doc_id, start, words) not in later
+        for first, count in cuts(" ".join(words))
+    ]
+    found = later + repeats(inner)
+    return {(doc_id, start + at) for doc_id, start, words in found for at in range(len(words))}
+
 
 def test_signatures_agree_as_often_as_sets_are_similar():
     one, two = minhash(np.r_[0:90, 10:100].astype(np.uint64), np.array([0, 90]), 4000)
     assert (one == two).mean() == pytest.approx(0.8, abs=0.02)
 
 
+@given(st.lists(st.lists(st.integers(0, 5), max_size=8), max_size=6))
+def test_each_row_keeps_its_distinct_hashes(rows):
+    flat = mix(np.array([value for row in rows for value in row], np.int64))
+    hashes, offsets = without_repeats(flat, offsets_of([len(row) for row in rows]))
+    distinct = [value for row in rows for value in dict.fromkeys(row)]
+    assert hashes.tolist() == mix(np.array(distinct, np.int64)).tolist()
+    assert np.diff(offsets).tolist() == [len(set(row)) for row in rows]
+
+
+def test_pieces_tile_long_lines_and_prefer_the_ends_of_sentences():
+    assert cuts(text(1, 15)) == []
+    firsts, counts = zip(*cuts(text(1, 500)))
+    assert [*firsts, 500] == list(accumulate(counts, initial=0)) and max(counts) <= 15
+    assert cuts(". ".join(text(seed, 12) for seed in range(3))) == [(0, 12), (12, 12), (24, 12)]
+
+
 @pytest.mark.parametrize(
     "spans, expected",
     [
@@ -44,71 +97,74 @@ def test_cutting_leaves_no_blank_line(spans, expected):
 
 
 def test_removals_are_those_of_all_pairs(spread):
-    lines = [" ".join(edited(prose(at % 4, 120), 10 + at, at % 5)) for at in range(90)]
-    lines += [text(7, 19), text(7, 19), text(8, 20), text(8, 20), text(8, 24), text(8, 31)]
-    rows = [(at, "\n".join(lines[3 * at : 3 * at + 3])) for at in range(32)]
-
-    def is_linked(x, y):
-        return min(len(x), len(y)) >= 16 and 5 * len(x & y) >= 4 * len(x | y)
+    lines = [" ".join(edited(prose(at % 4, 120), 10 + at, at % 5)) for at in range(60)]
+    lines += [text(7, 19), text(8, 20), text(9, 2), text(7, 19), "", text(6, 3)]
+    lines += [text(8, 20), text(8, 24), text(8, 31), text(9, 2), text(5, 8), text(5, 9)]
+    lines += [f"{text(80 + at, 40)} {text(70, 30 + 9 * at)} {text(90 + at, 9)}" for at in range(6)]
+    rows = [(at, "\n".join(lines[3 * at : 3 * at + 3])) for at in range(len(lines) // 3)]
 
-    firsts = least_of_components([set(word_shingles(one)) for one in lines], is_linked)
-    assert firsts[90:] == [90, 91, 92, 92, 92, 95] and 10 < len(set(firsts)) < 60
-    expected = []
+    repeated, expected = by_all_pairs(rows), []
     for doc_id, content in rows:
-        own = range(3 * doc_id, 3 * doc_id + 3)
-        kept = "\n".join(lines[at] for at in own if firsts[at] == at)
-        expected.append((doc_id, kept, len(content) - len(kept)))
-    rule = RepeatedParagraphs(passage_words=None)
-    cleaned = remove_repeated_paragraphs(documents(spread, rows), rule)
-    assert_same_rows(cleaned.select("doc_id", "text", "n_removed"), expected)
-
-
-def test_passages_within_lines_go_and_odd_rows_stay(spark):
-    def hosting(doc_id, passage):
-        return doc_id, f"{text(100 + doc_id, 80)} {passage} {text(200 + doc_id, 80)}"
-
-    clean = [*odd_rows(), hosting(1, text(1, 50)), hosting(2, text(2, 31)), hosting(3, text(2, 31))]
-    docs = documents(spark, [*clean, *(hosting(doc_id, text(1, 50)) for doc_id in range(4, 24))])
-    cleaned = remove_repeated_paragraphs(docs)
-    assert cleaned.columns == [*docs.columns, "n_removed"]
-    rows = cleaned.collect()
-    assert_same_rows([row[:2] for row in rows if not row.n_removed], clean)
-    emptied = [hosting(doc_id, "") for doc_id in range(4, 24)]
-    assert_same_rows([row[:2] for row in rows if row.n_removed], emptied)
-
-
-def test_quotations_go_to_their_exact_edges(spread, monkeypatch):
-    monkeypatch.setattr(paragraphs, "_SHINGLES_PER_STEP", 7)
+        kept = []
+        for goes, run in groupby(enumerate(content.split()), lambda w: (doc_id, w[0]) in repeated):
+            run = [word for _, word in run]
+            kept += [] if goes and len(run) >= RULE.min_words else run
+        expected.append((doc_id, kept))
+    cleaned = remove_repeated_paragraphs(documents(spread, rows)).collect()
+    assert_same_rows([(row.doc_id, row.text.split()) for row in cleaned], expected)
+    assert all(row.n_removed == len(rows[row.doc_id][1]) - len(row.text) for row in cleaned)
+
+
+def test_short_lines_are_found_and_go_on_request(spark):
+    rows = [(at, f"Share this!\n{text(at, 30)}\n\n{text(9, 7 + at)}.") for at in (1, 2)]
+    docs = documents(spark, rows)
+    found = repeated_spans(docs).select("key.doc_id", "first", "words")
+    assert_same_rows(found, [(2, 0, 2), (2, 32, 9)])
+    for min_words, second in ((20, (rows[1][1], 2)), (1, (f"{text(2, 30)}\n", 0))):
+        cleaned = remove_repeated_paragraphs(docs, replace(RULE, min_words=min_words))
+        assert_same_rows(cleaned.select("text", "n_short_repeats"), [(rows[0][1], 0), second])
+
+
+def test_quotations_go_wherever_they_stand_and_odd_rows_stay(spark):
     source, rng = prose(1, 400), random.Random(0)
-    quoted = [(0, 50), (350, 400), (0, 400)]
-    quoted += [(start, start + rng.randint(50, 200)) for start in rng.sample(range(200), 21)]
-    rows, expected = [(0, " ".join(source))], [(0, " ".join(source))]
+    quoted = [(0, 50), (350, 400), (0, 400), *((at, at + 50) for at in rng.sample(range(350), 40))]
+    clean = [*odd_rows(), (0, " ".join(source))]
+    rows, own = [], {}
     for doc_id, (start, end) in enumerate(quoted, 1):
         before = f"😀 {text(100 + doc_id, 200)} " if doc_id % 3 else ""
         after = f" {text(200 + doc_id, 200)}" if doc_id % 3 < 2 else ""
         quotation = (", " if doc_id % 2 else " ").join(source[start:end])
         rows.append((doc_id, before + quotation + after))
-        expected.append((doc_id, before + after))
-    cleaned = remove_repeated_paragraphs(documents(spread, rows + rows[:3] * 2))
-    assert_same_rows(cleaned.select("doc_id", "text"), expected + expected[:3] * 2)
-
-
-def test_periodic_text_keeps_its_first_period(spark):
+        own[doc_id] = before, after.strip()
+    docs = documents(spark, clean + rows + rows[:3])
+    cleaned = remove_repeated_paragraphs(docs)
+    assert cleaned.columns == [*docs.columns, "n_short_repeats"]
+    found = cleaned.collect()
+    assert len(found) == len(clean) + len(rows) + 3
+    assert_same_rows([row[:2] for row in found if not row.n_removed], clean)
+    for row in (row for row in found if row.n_removed):
+        before, after = own[row.doc_id]
+        assert row.text.startswith(before) and row.text.endswith(after)
+        left = row.text.removeprefix(before).removesuffix(after)
+        assert len(re.findall(r"\w+", left)) <= 2 * RULE.piece_words
+
+
+def test_a_passage_keeps_its_last_copy(spark):
+    """Its first holder goes as the near copy of a paragraph that lacks it."""
+    passage = text(2, 60)
+    rows = [(1, text(1, 400)), (2, f"{text(1, 400)} {passage}"), (3, f"{text(3, 90)} {passage}")]
+    cleaned = remove_repeated_paragraphs(documents(spark, rows))
+    assert_same_rows(cleaned.select("doc_id", "text"), [rows[0], (2, ""), rows[2]])
+
+
+def test_periodic_text_keeps_a_few_periods(spark):
     period, around = text(1, 7), [text(2, 60), text(3, 60)]
     docs = documents(spark, [(1, f" {' '.join([period] * 3000)} ".join(around))])
-    assert remove_repeated_paragraphs(docs).first().text == f" {period}  ".join(around)
-
-
-def test_a_chance_collision_of_hashes_removes_nothing(spark, monkeypatch):
-    def unrelated(texts, passage_words, width):
-        end = F.length(F.substring_index("text", " ", width)).alias("end")
-        places = texts.select(F.struct("key", F.lit(0).alias("start"), end).alias("place"))
-        return places.agg(F.max("place").alias("place"), F.min("place").alias("first"))
-
-    monkeypatch.setattr(paragraphs, "_later_shingles", unrelated)
-    docs = documents(spark, [(1, text(1, 60)), (2, text(2, 60))])
-    assert paragraphs.repeated_spans(docs).isEmpty()
+    kept = remove_repeated_paragraphs(docs).first().text
+    assert kept.startswith(f"{around[0]} {period}") and kept.endswith(around[1])
+    assert len(kept.split()) <= 120 + 7 + 2 * RULE.piece_words
 
 
-def test_an_empty_table_stays_empty(spark):
-    assert remove_repeated_paragraphs(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, "")], [(1, "word")]])
+def test_tables_without_repeats_stay_as_they_are(spark, rows):
+    assert_same_rows(remove_repeated_paragraphs(documents(spark, rows))["doc_id", "text"], rows)

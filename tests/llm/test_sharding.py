@@ -54,6 +54,6 @@ def test_odd_rows_arrive_unchanged(spark, target):
     docs = documents(spark, odd_rows())
     write_shards(shuffle_into_shards(docs, 24), target)
     stored = spark.read.parquet(target)
-    assert_same_rows(stored.drop("shard", "slot"), docs.drop("slot"))
+    assert_same_rows(stored.drop("shard", "slot"), docs.drop("shard", "slot"))
     assert_same_rows(stored.select("shard", "slot"), [(shard, 0) for shard in range(docs.count())])
     assert shuffle_into_shards(docs.limit(0), 24).collect() == []
