@@ -20,7 +20,7 @@ WINDOW = 4
 
 # Thai, Lao, kana and Han are written without spaces, so each of their characters is a word.
 _UNSPACED = "\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff"
-WORD_PATTERN = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
+WORD_PATTERN = rf"(?U)[^\s{_UNSPACED}]+|[{_UNSPACED}]"
 
 
 def _with_later(values: Column, shift: int, combine: Callable[[Column, Column], Column]) -> Column:
