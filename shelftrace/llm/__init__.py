@@ -1,6 +1,7 @@
 """Preparing a text corpus for language-model training.
 
 ======================  ====================================================================
+``urls``                rules and gradient-boosted trees that allow or block web addresses
 ``html_text``           the article of a web page, from the distribution of text over lines
 ``toxicity``            a factorization machine that scores documents
 ``near_duplicates``     classes of similar documents, by ProbMinHash
@@ -11,6 +12,8 @@
 ``packing``             training sequences whose lengths are powers of two
 ``sharding``            a uniform shuffle into shards of exact sizes
 ``token_store``         raw token files with a minimal perfect hash index
+``whitening``           embeddings on their principal components, found by contour integration
+``conversations``       the cheapest edits that make the roles of a conversation alternate
 ======================  ====================================================================
 
 A table of documents has the columns ``doc_id`` (a whole number) and ``text``, and any others.

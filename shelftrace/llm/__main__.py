@@ -8,6 +8,7 @@ from shelftrace.llm import queries
 from shelftrace.session import build_session
 
 QUERIES = (
+    queries.url_verdicts,
     queries.page_texts,
     queries.toxicity_scores,
     queries.document_classes,
@@ -18,6 +19,9 @@ QUERIES = (
     queries.packed_pieces,
     queries.shard_places,
     queries.stored_tokens,
+    queries.whitened_embeddings,
+    queries.repaired_turns,
+    queries.conversation_audits,
 )
 
 

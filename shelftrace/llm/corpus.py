@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelftrace.storage import materialize, row_count
+
 KEY = "struct<doc_id: bigint, text_hash: bigint>"
 
 SLICE_BYTES = 2**20
@@ -44,6 +46,19 @@ def with_text(rows: DataFrame, text: Column) -> DataFrame:
     return docs.withColumn("n_chars", F.length(text_of(docs)).cast("long"))
 
 
+def hash_sample(rows: DataFrame, key: str, summary: Column, limit: int) -> DataFrame:
+    """The ``limit`` values of ``key`` with the least hashes and their ``summary``, as stored.
+
+    All but about twice that many are dropped at the scan, so no step grows with ``rows``.
+    """
+    (distinct,) = rows.agg(F.approx_count_distinct(key)).first()
+    rank = F.shiftrightunsigned(F.xxhash64(key), 11) / 2**53
+    sample = materialize(rows.where(rank * distinct < 2 * limit + 100).groupBy(key).agg(summary))
+    if row_count(sample) <= limit:
+        return sample
+    return materialize(sample.orderBy(rank, key).limit(limit))
+
+
 def runs_of(sizes: np.ndarray, limit: int, max_rows: int = SLICE_ROWS) -> Iterator[slice]:
     """Cut rows into runs whose ``sizes`` add up to ``limit`` at most. A larger row stands alone."""
     ends = np.cumsum(sizes, dtype=np.int64)

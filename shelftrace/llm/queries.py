@@ -1,15 +1,19 @@
 """The corpus operators, with production settings, wired to the tables of one data folder.
 
 The folder has ``documents``, and as far as a query needs them ``pages`` (page_id, url, html),
-``labels`` (doc_id, toxic) and ``benchmark`` (item_id, text). A query that writes files takes a
-``target`` folder, by default a scratch folder, and returns checksums of what it reads back.
+``labels`` (doc_id, toxic), ``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding) and
+``conversations`` (conv_id, turn, role, text). A query that writes files takes a ``target`` folder,
+by default a scratch folder, and returns checksums of what it reads back.
 Tokenizer files are looked for in ``tokenizer_dir``, by default ``$TOKENIZER_DIR``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrace.llm import toxicity
+from shelftrace.llm.conversations import audit_conversations, repair_conversations
 from shelftrace.llm.corpus import text_of
 from shelftrace.llm.decontamination import flag_contaminated
 from shelftrace.llm.html_text import extract_text
@@ -20,6 +24,8 @@ from shelftrace.llm.repeats import find_repeats
 from shelftrace.llm.sharding import shuffle_into_shards
 from shelftrace.llm.token_store import write_token_store
 from shelftrace.llm.tokens import tokenizer_file
+from shelftrace.llm.urls import ALLOW, BLOCK, Rule, judge_urls, label_by_rules, train_url_model
+from shelftrace.llm.whitening import fit_whitening, whiten
 from shelftrace.llm.winnowing import fingerprint_documents
 from shelftrace.sources.tables import table_path
 from shelftrace.storage import scratch_folder
@@ -27,6 +33,14 @@ from shelftrace.storage import scratch_folder
 SHARDS = 24
 PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 1
 STORE_TOKENIZER, STORE_END_ID = "word_bpe_49k.json", 2
+COMPONENTS = 32
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
 
 _ID_BYTES = 8
 
@@ -135,3 +149,28 @@ def stored_tokens(
     folder = f"{target or scratch_folder(spark)}/tokens"
     stored = write_token_store(docs, folder, tokenizer, STORE_END_ID).read(docs)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the leading principal components of all, each scaled to variance 1."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    return whiten(embeddings, fit_whitening(embeddings, COMPONENTS)).select("vec_id", "whitened")
+
+
+def repaired_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation after the cheapest edits that make its roles alternate."""
+    return repair_conversations(read_corpus(spark, data_dir, "conversations"))
+
+
+def conversation_audits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults of every conversation, and the edits that repair it."""
+    return audit_conversations(read_corpus(spark, data_dir, "conversations"))
+
+
+def url_verdicts(
+    spark: SparkSession, data_dir: str, rules: Sequence[Rule] = URL_RULES
+) -> DataFrame:
+    """Whether to keep each page: by the rules, or else by trees that learn from their verdicts."""
+    pages = read_corpus(spark, data_dir, "pages").select("page_id", "url")
+    judged = judge_urls(pages, train_url_model(label_by_rules(pages, rules)), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score")
