@@ -1,19 +1,17 @@
 """The main text of web pages, from the distribution of text over their lines.
 
-Stripping the markup leaves a line per block, and blank lines where the page passes from one part of
-its layout to another. The text lengths are summed over a sliding window of lines. That curve surges
-where prose begins and dives to nothing at layout borders and lists of links. The main text lies
-between the first surge and the last dive of the part that holds the article.
+Stripping the :mod:`markup <shelftrace.llm.markup>` leaves a weighted line per block. Blank lines
+are put where the page passes from one part of its layout to another, and the weighted lengths are
+summed over a sliding window of lines. That curve surges where prose begins, and dives to nothing at
+layout borders and lists of links. The main text lies between the first surge and the last dive of
+the part that has the most text under its surges.
 
-Blocks take the place of the source's own lines, which mean nothing in minified pages.
+Tags and names only bend the curve. Text that is named like furniture stays if it surges even so.
 """
 
-import html
-import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
-from itertools import accumulate, groupby
+from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,345 +19,117 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftrace.llm.corpus import text_of
+from shelftrace.llm.markup import Element, Line, strip_markup
 
 WINDOW = 3
 SURGE = 80
 
-# HTML elements by the role that they play here.
-_LAYOUT = frozenset("body main article div td center form".split())
-_BLOCKS = _LAYOUT | frozenset(
-    """html address aside blockquote br caption dd details dialog dl dt fieldset figcaption figure
-    footer h1 h2 h3 h4 h5 h6 header hgroup hr legend li menu nav ol p pre section summary table th
-    tr ul""".split()
-)
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_CODE = frozenset("pre code".split())
-_TABLE_HEAD = frozenset("thead tr th".split())
-_UNPARSED = "script|style|title|textarea|noscript|iframe|noembed|noframes|xmp"
-_FURNITURE = frozenset(
-    """nav header footer aside menu dialog button select label template svg object audio video
-    canvas""".split()
-)
-_ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "a": {"a"}}
-_ENDED_BY |= {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
-
-# Words in a class, id or role that name page furniture.
-_FURNITURE_NAMES = frozenset(
-    """nav navbar navigation menu breadcrumb breadcrumbs pagination pager header masthead topbar
-    banner footer contentinfo copyright sidebar aside complementary widget related recommended
-    notice alert cookie cookies consent gdpr popup modal dialog ad ads advert adverts advertisement
-    advertising promo sponsor sponsored newsletter subscribe signup login search share sharing
-    social comment comments reply replies discussion""".split()
-)
-# These name furniture even as a part of a word, as in "commentlist".
-_FURNITURE_STEM = re.compile("advert|breadcrumb|comment(?!ary)|cookie|footer|newsletter|sidebar")
-# Words in the name of a header that make it an article's own.
-_ARTICLE_NAME = re.compile("article|entry|post|story")
-
-# Headings that open the readers' comments, in English, German, French and Spanish.
-_COMMENTS_HEADING = re.compile(
-    r"""(?:\d+\s+)? (?:(?:readers?'?|user)\s+)?
-    (?:comments? | (?:leser)?kommentare? | commentaires? | comentarios?) [\s\d():]*
-    | \d+\s+(?:replies|responses) | (?:leave|add|post)\s+a\s+(?:comment|reply)""",
-    re.IGNORECASE | re.VERBOSE,
-)
-
-_MARKUP = re.compile(
-    rf"""<!--.*?(?:-->|\Z) | <(?P<raw>{_UNPARSED})(?=[\s/>]).*?(?:</(?P=raw)\b[^>]*>?|\Z)
-    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]+|=)*+)>?
-    | <[!?/][^>]*>?""",
-    re.IGNORECASE | re.DOTALL | re.VERBOSE,
-)
-_ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+\d*|[A-Z]+|\d\w*")
-_STATE_NAME = re.compile(r"(?<![\w-])(?:has|with|no|is|tag|category)[-_]\S*")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
-
-@dataclass(eq=False)
-class _Element:
-    tag: str
-    parent: "_Element | None"
-    style: str = ""
-    number: int = 0
-    last: int = 0
-    """Elements are numbered in page order, and those up to this one lie within it."""
-    is_main: bool = False
-    is_code: bool = False
-    """Within a listing, where classes like "comment" only colour the syntax."""
-    is_furniture: bool = False
-    is_suspect: bool = False
-    """Named like furniture, which a wrapper around the whole article can be too."""
-    heads_article: bool = False
-    """Within an article's own header, of which only the heading is kept."""
-    has_title: bool = False
-    chars: int = 0
-    heading: "_Element | None" = None
-    article: "_Element | None" = None
-    part: "_Element | None" = None
-    """The part of the layout that it lies in. An article is one part, whatever it contains."""
-    path: int = 0
-    """Equal for elements that are reached through the same tags and classes."""
-
-    def holds(self, other: "_Element") -> bool:
-        return self.number <= other.number <= self.last
-
-
-@dataclass
-class Line:
-    text: str = ""
-    length: int = 0
-    """The characters that are not the label of a link."""
-    heading: str = ""
-    """The tag of the heading that the line is, if any."""
-    part: _Element | None = field(default=None, repr=False)
+# The share of a surge below which lowered text is no article, even on a page that has nothing else.
+_FLOOR = 1 / 16
+
+# The share of the article's peak that text of a lower weight must reach to be a part of it.
+_RIVAL = 1 / 2
+
+# The text that goes with the title is preferred to one that is up to this many times as long.
+_TITLE_BONUS = 4
+
+
+class _Wave(NamedTuple):
+    start: int
+    lines: list[Line]
+    height: float
 
     @property
-    def is_title(self) -> bool:
-        return self.heading == "h1"
-
-
-class _Run(NamedTuple):
-    element: _Element
-    text: str
-    is_link: bool
-
-
-def _element(tag: str, attributes: str, parent: _Element, number: int) -> _Element:
-    element = _Element(tag, parent, number=number, last=number, is_main=tag == "main")
-    element.is_furniture, element.is_suspect = tag in _FURNITURE, tag == "form"
-    element.heading = element if tag in _HEADINGS else parent.heading
-    element.article = parent.article or (element if tag == "article" else None)
-    element.is_code = parent.is_code or tag in _CODE
-    if attributes:
-        pairs = _ATTRIBUTE.findall(attributes)
-        values = {name.lower(): value.strip("\"'") for name, value in pairs}
-        names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-        names = "" if parent.is_code else _STATE_NAME.sub("", names)
-        words = {word.lower().rstrip("0123456789") for word in _NAME_WORD.findall(names)}
-        words -= {"header"} if tag in _TABLE_HEAD and _in_content(parent) else set()
-        is_named = bool(words & _FURNITURE_NAMES or _FURNITURE_STEM.search(names.lower()))
-        is_hidden = "hidden" in values or _INVISIBLE.search(values.get("style", "")) is not None
-        element.style = values.get("class", "")
-        element.is_main |= values.get("role") == "main"
-        element.is_suspect |= is_named and tag not in {"html", "body", "main", *_HEADINGS}
-        element.is_furniture |= is_hidden or values.get("aria-hidden") == "true"
-    element.has_title = tag == "h1" or element.is_main
-    element.is_main |= parent.is_main
-    return element
-
-
-def _in_content(element: _Element) -> bool:
-    return element.is_main or element.article is not None
-
-
-def _parse(page: str) -> tuple[list[_Element], list[list[_Run]]]:
-    """The elements of a page, and the runs of text in each block."""
-    elements = [_Element("body", None)]
-    stack, is_open, blocks, position = elements[:], Counter(), [[]], 0
-
-    def close(tag: str) -> None:
-        wanted = is_open[tag] - 1
-        while is_open[tag] > wanted >= 0:
-            is_open[stack.pop().tag] -= 1
-
-    for markup in _MARKUP.finditer(f"{page}<br>"):
-        if text := page[position : markup.start()]:
-            is_link = is_open["a"] > 0 and not is_open["h1"]
-            blocks[-1].append(_Run(stack[-1], html.unescape(text), is_link))
-            stack[-1].chars += 0 if is_link else len(text.strip())
-        position = markup.end()
-        if not (tag := (markup["tag"] or "").lower()):
-            continue
-        if tag in _BLOCKS and blocks[-1]:
-            blocks.append([])
-        if markup["end"]:
-            close(tag)
-        elif tag not in _EMPTY and (tag in _BLOCKS | {"a"} or markup["attributes"][-1:] != "/"):
-            if tag in _BLOCKS:
-                close("p")
-            while stack[-1].tag in _ENDED_BY.get(tag, ()):
-                close(stack[-1].tag)
-            elements.append(_element(tag, markup["attributes"], stack[-1], len(elements)))
-            stack.append(elements[-1])
-            is_open[tag] += 1
-    return elements, blocks
-
-
-def _resolve(elements: list[_Element]) -> None:
-    """Sum the text up the tree, then hand furniture and layout parts down."""
-    root = elements[0].part = elements[0]
-    lacks_title = all(element.tag != "h1" for element in elements)
-    for element in reversed(elements[1:]):
-        parent = element.parent
-        element.has_title |= lacks_title and element.tag == "h2" and element.article is not None
-        parent.has_title |= element.has_title
-        parent.last = max(parent.last, element.last)
-        if not (element.is_furniture or element.is_suspect and not element.has_title):
-            parent.chars += element.chars
-    for element in elements[1:]:
-        parent, is_article = element.parent, element.tag == "article"
-        is_wrapper = element.has_title and 2 * element.chars >= root.chars
-        # An article within an article is a comment on it.
-        element.is_furniture |= parent.is_furniture or is_article and parent.article is not None
-        element.is_furniture |= element.is_suspect and not is_wrapper
-        element.part = element.article or (element if element.tag in _LAYOUT else parent.part)
-        element.path = hash((parent.path, element.tag, element.style))
-        element.heads_article = parent.heads_article or _is_article_header(element)
-        element.is_furniture &= not (element.heads_article and _is_own_heading(element))
-
-
-def _is_article_header(element: _Element) -> bool:
-    parent = element.parent
-    if parent.is_furniture or "header" not in f"{element.tag} {element.style}":
-        return False
-    return _in_content(parent) or _ARTICLE_NAME.search(element.style) is not None
-
-
-def _is_own_heading(element: _Element) -> bool:
-    """Whether a part of a header is the title, or opens that of an article or of its section."""
-    header = element.parent
-    opens = header.tag == "header" and element.number == header.number + 1
-    is_plain = not header.is_suspect or _ARTICLE_NAME.search(header.style) is not None
-    is_subheading = element.tag in ("h2", "h3") and element.article is not None
-    return element.tag == "h1" or is_subheading and opens and is_plain and not _is_kicker(element)
-
-
-def _is_kicker(heading: _Element) -> bool:
-    """Whether a heading only stands above the title, in the same header."""
-    return heading.parent.has_title and not heading.has_title
-
-
-def _joined(runs: Iterable[_Run]) -> str:
-    return " ".join("".join(run.text for run in runs).split())
-
-
-def _section_of(heading: _Element) -> _Element:
-    return heading.parent.parent if heading.parent.tag == "header" else heading.parent
-
-
-def _without_comments(blocks: list[list[_Run]]) -> Iterator[list[_Run]]:
-    """Leave out each section that a heading like "3 comments" opens.
-
-    It ends with the element around the heading and its header, or at the next heading that is no
-    lower. Right under the title, such a heading only gives the number of comments.
-    """
-    opening, is_under_title = None, False
-    for runs in blocks:
-        element = runs[0].element
-        heading = element.heading
-        is_sibling = opening and heading and heading.tag <= opening.tag
-        if opening and _section_of(opening).holds(element) and not is_sibling:
-            continue
-        opening = None
-        if heading and heading.tag != "h1" and _COMMENTS_HEADING.fullmatch(_joined(runs)):
-            opening = None if is_under_title else heading
-        else:
-            is_under_title = heading is not None and heading.tag == "h1"
-            yield runs
-
-
-def strip_markup(page: str, gap: int = WINDOW) -> list[Line]:
-    """A line for each block outside the page's furniture, and ``gap`` blank ones between parts."""
-    elements, blocks = _parse(page)
-    _resolve(elements)
-    blocks = ([run for run in block if not run.element.is_furniture] for block in blocks)
-    blocks = [runs for runs in blocks if any(run.text.strip() for run in runs)]
-    has_main = any(runs[0].element.is_main for runs in blocks)
-    lines = []
-    for runs in _without_comments(blocks):
-        element, text = runs[0].element, _joined(runs)
-        line = Line(text, len(text), element.heading.tag if element.heading else "", element.part)
-        if has_main and not (element.is_main or line.is_title):
-            continue
-        if any(run.is_link for run in runs):
-            unlinked = _joined(run for run in runs if not run.is_link)
-            line.length = len(unlinked) if re.search(r"\w", unlinked) else 0
-        if lines and lines[-1].part is not line.part:
-            lines += [Line()] * gap
-        lines.append(line)
-    return lines
-
-
-def waves(lengths: list[int], window: int) -> Iterator[tuple[range, int]]:
+    def weight(self) -> float:
+        return self.lines[0].weight
+
+    @property
+    def part(self) -> Element:
+        return self.lines[0].element.part
+
+    @property
+    def has_title(self) -> bool:
+        return any(line.is_title for line in self.lines)
+
+
+def waves(lengths: list[float], window: int) -> Iterator[tuple[range, float]]:
     """Each rise of the window sums until they dive to zero: its lines and its highest sum."""
-    totals = list(accumulate(lengths + [0] * window, initial=0))
-    sums = [totals[line + window] - totals[line] for line in range(len(lengths))]
+    sums = [sum(lengths[line : line + window]) for line in range(len(lengths))]
     for has_text, lines in groupby(range(len(lengths)), lambda line: sums[line] > 0):
         if has_text:
             filled = [line for line in lines if lengths[line]]
             yield range(filled[0], filled[-1] + 1), max(sums[line] for line in filled)
 
 
-def _eligible(lines: list[Line], found: dict[range, int], surge: int) -> list[range]:
-    """The waves in ``article`` elements, unless those are only remarks beside a titled text."""
-    marked = [wave for wave in found if lines[wave.start].part.article]
-    if any(lines[line].heading in ("h1", "h2") for wave in marked for line in wave):
-        return marked
-    prose = (wave for wave in found if found[wave] >= surge and len(wave) > 2)
-    if not marked or any(lines[line].is_title for wave in prose for line in wave):
-        return list(found)
-    return marked
-
+def _waves_of(blocks: list[Line], window: int) -> Iterator[_Wave]:
+    """A subheading with a link right under it is the head of the list, and not a wave's end."""
+    lines = []
+    for _, alike in groupby(blocks, lambda line: (line.element.part, line.weight)):
+        lines += [*alike, *[Line()] * window]
+    for span, height in waves([line.weight * line.length for line in lines], window):
+        last, following = lines[span[-1]], lines[span.stop]
+        heads_links = bool(last.heading and following.text) and not last.is_title
+        if own := lines[span.start : span.stop - heads_links]:
+            yield _Wave(span.start, own, height)
+
+
+def _surges(found: list[_Wave], surge: int) -> list[_Wave]:
+    """The waves that reach ``surge``, or the highest of a page without any. A title is no prose."""
+    audible = [wave for wave in found if wave.weight == 1 or wave.height >= _FLOOR * surge]
+    prose = [wave for wave in audible if not all(line.is_title for line in wave.lines)] or audible
+    height = min(surge, max((wave.height for wave in prose), default=0))
+    return [wave for wave in prose if wave.height >= height]
+
+
+def _article(found: list[_Wave], surges: list[_Wave], surge: int) -> list[_Wave]:
+    """The waves from the first to the last of the part with the most text under its surges."""
+    titled = (wave for wave in found if wave.has_title)
+    title = max(titled, key=lambda wave: (wave.weight, len(wave.lines) > 1), default=None)
+    lead = next((wave for wave in surges if title and wave.start >= title.start), None)
+
+    def home(wave: _Wave) -> int:
+        """Parts that look alike hold one text, unless one is complete with its title."""
+        is_complete = wave.part.article or title and lead is title and wave.part is title.part
+        return id(wave.part) if is_complete else wave.part.path
 
-def _from_title_on(lines: list[Line], kept: list[int]) -> list[int]:
-    """Begin ``kept`` with its title: fetch one that stands apart, or drop a notice above it."""
-    at = next((at for at, line in enumerate(kept) if lines[line].is_title), None)
+    masses = Counter()
+    for wave in surges:
+        masses[home(wave)] += wave.weight * sum(line.length for line in wave.lines)
+    if lead:
+        masses[home(lead)] *= _TITLE_BONUS
+    best = max(masses, key=masses.get)
+    own = [wave for wave in surges if home(wave) == best]
+    peak, parts = max(own, key=lambda wave: wave.height), {wave.part for wave in own}
+
+    def belongs(wave: _Wave) -> bool:
+        is_between = own[0].start <= wave.start <= own[-1].start
+        is_foot = wave.part in parts or len(parts) > 1 and home(wave) == best
+        holds_up = wave.weight >= peak.weight or wave.height >= _RIVAL * max(peak.height, surge)
+        return (is_between or is_foot) and holds_up
+
+    return list(filter(belongs, found))
+
+
+def _from_title_on(found: list[_Wave], article: list[_Wave]) -> list[Line]:
+    """Begin with the title: fetch one that stands apart, or drop a notice above it."""
+    first, kept = article[0], [line for wave in article for line in wave.lines]
+    at = next((at for at, line in enumerate(kept) if line.is_title), None)
     if at is None:
-        return [line for line in range(kept[0]) if lines[line].is_title][-1:] + kept
-    above, below = (sum(lines[line].length for line in side) for side in (kept[:at], kept[at:]))
-    return kept if lines[kept[0]].part.article or above > below else kept[at:]
-
-
-def _heads_links(lines: list[Line], at: int) -> bool:
-    """Whether a line is a subheading with a link right under it."""
-    is_subheading = bool(lines[at].heading) and not lines[at].is_title
-    return is_subheading and any(line.text and not line.length for line in lines[at + 1 : at + 2])
+        above = (wave for wave in found if wave.start < first.start and wave.weight >= first.weight)
+        return [line for wave in above for line in wave.lines if line.is_title][-1:] + kept
+    before, after = (sum(line.length for line in side) for side in (kept[:at], kept[at:]))
+    return kept if first.part.article or before > after else kept[at:]
 
 
 def main_text(page: str, window: int = WINDOW, surge: int = SURGE) -> str:
     """The article of one page, a block to a line.
 
-    A surge is a wave whose window sums reach ``surge`` characters, or the highest wave of a shorter
-    page. If the page marks its main part or its articles as such, only waves in them count.
+    The curve sums ``window`` lines, and surges where that makes ``surge`` weighted characters.
     """
-    lines = strip_markup(page, window)
-    found = dict(waves([line.length for line in lines], window))
-    eligible = _eligible(lines, found, surge)
-    if not eligible:
+    found = list(_waves_of(strip_markup(page), window))
+    if not (surges := _surges(found, surge)):
         return ""
-    height = min(surge, max(found[wave] for wave in eligible))
-    surges = [wave for wave in eligible if found[wave] >= height]
-    titles = [wave for wave in found if any(lines[line].is_title for line in wave)]
-    title = next((wave for wave in titles if len(wave) > 1), titles[0] if titles else None)
-    whole = lines[title.start].part if title in surges and len(title) > 1 else None
-
-    def home(wave: range) -> int:
-        """Parts that look alike hold one text, unless one is complete with its title."""
-        part = lines[wave.start].part
-        return id(part) if part is whole or part.article else part.path
-
-    weights = Counter()
-    for wave in surges:
-        weights[home(wave)] += sum(lines[line].length for line in wave)
-    # The text that goes with the title is preferred even to a much longer one, such as comments.
-    titled = (wave for wave in surges if title and wave.stop > title.start + 1)
-    if (lead := next(titled, None)) is not None:
-        weights[home(lead)] *= 4
-    best = max(weights, key=weights.get)
-    article = [wave for wave in surges if home(wave) == best]
-    parts = {lines[wave.start].part for wave in article}
-
-    def belongs(wave: range) -> bool:
-        is_between = article[0].start <= wave.start < article[-1].stop
-        is_foot = lines[wave.start].part in parts or len(parts) > 1 and home(wave) == best
-        return is_between or is_foot
-
-    kept = _from_title_on(lines, [line for wave in found if belongs(wave) for line in wave])
-    ends = {wave[-1] for wave in found}
-    kept = [line for line in kept if not (line in ends and _heads_links(lines, line))]
-    return "\n".join(lines[line].text for line in kept)
+    return "\n".join(line.text for line in _from_title_on(found, _article(found, surges, surge)))
 
 
 def extract_text(

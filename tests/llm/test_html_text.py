@@ -1,3 +1,5 @@
+import random
+import re
 import time
 
 import pytest
@@ -5,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from shelftrace.llm.html_text import extract_text, main_text, waves
+from shelftrace.llm.markup import strip_markup
 from tests.llm.support import text
 from tests.support import assert_same_rows, frame
 
@@ -16,6 +19,10 @@ LINKS = "".join(f'<li><a href="/{at}">{text(10 + at, 6)}</a></li>' for at in ran
 MENU = f"<ul>{LINKS}</ul>"
 OTHER = f"<p>{text(3, 25)}</p>"
 COMMENTS = "".join(f"<div class=c><b>Reader</b><p>{text(20 + at, 30)}</p></div>" for at in range(5))
+SHARE = "<p>Share this: <a href=a>By mail</a> <a href=b>With friends</a></p>"
+NOTICE = f"<p>We use cookies to {text(7, 25)}. <a href=ok>Accept</a></p>"
+REPLIES = "".join(f"<div><p>Ann says:<p>{text(30 + at, 60)}</div>" for at in range(3))
+FIRST, REST = BODY[: BODY.index("<p>A short")], BODY[BODY.index("<p>A short") :]
 
 LAYOUTS = {
     "semantic": f"""<html><head><title>Site</title><script>var t = "</p>";</script></head><body>
@@ -55,6 +62,21 @@ LAYOUTS = {
     "further reading": f"<div>{TITLE}{BODY}<h3>Read on</h3>{MENU}</div>",
     "names run together": f"""<p class=cookiebar>{text(5, 200)}</p>{TITLE}{BODY}
         <ol class=commentlist><li>{OTHER}</ol><p class=sitefooter>{text(6, 20)}</p>""",
+    **{
+        f"a section on {topic}": f"<article>{TITLE}{FIRST}<section id={topic}>{REST}</section>"
+        for topic in ("discussion", "related-work", "binary-search")
+    },
+    **{
+        f"a body named {name}": f"""<nav>{MENU}</nav>{TITLE}<div class="{name}">{BODY}</div>
+            <div>{OTHER}</div><footer>{OTHER}</footer>"""
+        for name in ("article-body ad-free", "content-sidebar-wrap")
+    },
+    "nothing but a misnamed body": f"<article>{TITLE}<div class=ad-free>{BODY}</div></article>",
+    "an article in another": f"<article><article>{TITLE}{BODY}</article></article>{OTHER}",
+    "a body as an article": f"<article>{TITLE}<article>{BODY}</article></article>{OTHER}",
+    "an unclosed menu": f"<body><nav>{MENU}<article>{TITLE}{BODY}</article>{OTHER}</body>",
+    "unnamed furniture": f"<div>{NOTICE}{TITLE}{SHARE}{BODY}{SHARE}{REPLIES}{NOTICE}</div>",
+    "unnamed furniture inside": f"<article>{TITLE}{SHARE}{BODY}{SHARE}{REPLIES}{NOTICE}</article>",
 }
 
 
@@ -87,12 +109,59 @@ def test_the_article_is_kept_whole_and_alone(layout):
         ("<article><header><h2>Hi</h2>by Someone</header>there</article>", "Hi\nthere"),
         ("<article><h1>A</h1>b<section><header><h2>C</h2></header>d", "A\nb\nC\nd"),
         ("<article><h1>A</h1>b<header class=share-header><h3>Share</h3></header>", "A\nb"),
+        ('<p>It rose to <span class="share-price">$12</span> today', "It rose to $12 today"),
+        ('<p>Run <span class="ad">this</span> twice', "Run this twice"),
+        (f"<form><div>{MENU}</div><div><h2>Hi</h2><p>there</div></form>", "Hi\nthere"),
+        (f"<nav>{MENU}<p>never closed", "never closed"),
     ],
 )
 def test_text_is_decoded_and_trimmed(page, expected):
     assert main_text(page) == expected
 
 
+def plain_line_blocks(page: str) -> str:
+    """From the first surge to the next dive, with no knowledge of any tag but links and borders."""
+    page = re.sub("<a .*?</a>", "", re.sub("</?div>", "\n" * 4, page))
+    lines = re.sub("<.*?>", "", re.sub("</p>|</li>", "\n", page)).split("\n")
+    sums = [len("".join(lines[at : at + 3])) for at in range(len(lines))]
+    surge = next(at for at, total in enumerate(sums) if total >= 80)
+    start = max(at for at in range(surge) if sums[at] == 0)
+    return "\n".join(filter(None, lines[start : sums.index(0, surge)]))
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_without_names_the_curve_alone_decides(seed):
+    rng = random.Random(seed)
+
+    def part(style: int, *words: int) -> str:
+        blocks = "".join(f"<p>{text(rng.randrange(10**6), count)}</p>" for count in words)
+        return "<div>" * style + blocks + "</div>" * style
+
+    around = [f"<div>{MENU}</div>", part(2, 6), part(2, 2, 3), part(3, 1), f"<div>{MENU}</div>"]
+    article = part(1, *rng.sample([1, 2, 5, 9, 30, 45, 80], 5))
+    page = "".join(rng.sample([*around, article], 6))
+    assert all(line.weight == 1 for line in strip_markup(page))
+    assert main_text(page) == plain_line_blocks(page) == main_text(article)
+
+
+def test_the_height_of_a_surge_and_the_width_of_the_window_matter():
+    page = f"<div class=a>{BODY}</div>" + f"<div class=b>{text(8, 5)}</div>" * 30
+    assert main_text(page).split("\n") == BLOCKS
+    assert main_text(page, surge=1).split("\n") == [text(8, 5)] * 30
+    assert text(10, 6) in main_text(f"{BODY}{MENU}{BODY}", window=7)
+    assert text(10, 6) not in main_text(f"{BODY}{MENU}{BODY}")
+
+
+@pytest.mark.parametrize("opening", ["<div class=related>", "<div class=ad>", "<aside>"])
+def test_the_curve_can_overrule_any_hint(opening):
+    def page(words: int) -> str:
+        closing = f"</{opening[1:-1].split()[0]}>"
+        return f"<article>{TITLE}{FIRST}{opening}{text(9, words)}{closing}{REST}</article>"
+
+    assert main_text(page(30)).split("\n") == ["A title", *BLOCKS]
+    assert main_text(page(9000)).split("\n")[1:] == [*BLOCKS[:2], text(9, 9000), *BLOCKS[2:]]
+
+
 @given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> <h1> <article> <td> < > & x =".split())))
 def test_any_tag_soup_is_read(parts):
     assert isinstance(main_text(" ".join(parts)), str)
