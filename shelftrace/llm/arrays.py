@@ -37,6 +37,20 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
+class SpanHashes:
+    """A polynomial hash of any span of ``values``: a difference of running sums, scaled back."""
+
+    def __init__(self, values: np.ndarray):
+        powers, self._inverses = (
+            np.cumprod(np.full(len(values), base, np.uint64))
+            for base in (_MIX_2, pow(int(_MIX_2), -1, 2**64))
+        )
+        self._sums = np.append(np.uint64(0), np.cumsum(values * powers))
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return (self._sums[ends] - self._sums[starts]) * self._inverses[starts]
+
+
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     """The position of the least of every ``width`` consecutive hashes, the first on a tie.
 

@@ -1,22 +1,17 @@
 """Finding benchmark items in documents, even with other numbers, names and units.
 
-A text's *template* has a typed placeholder, a *slot*, for each number, name and unit. "Tom walks 3
-miles" and "Ana Li walks 12.5 km" have the same one. Windows of templates are joined by their
-hashes. A match then counts only if its slots are *consistent*: where the item repeats a value, the
-document repeats one, and where the item's values differ, so do the document's.
-
-A number and its unit are two slots in one place of the template. So "$15", "15kg", "15 euros" and
-"15 km per hour" can stand for each other, though they are not equally many words. Only units that
-are words of their own take part in the check of consistency.
-
-Windows are also joined as they are written, but for case and punctuation. That finds copies in
-which capitals have changed, and windows that consist mostly of slots, which prove nothing as
-templates.
+Texts are read twice: as :mod:`templates <shelftrace.llm.templates>`, and as they are written but
+for case and punctuation, which finds copies in which capitals have changed. Windows of either
+reading are joined by their hashes. A window that is mostly slots would prove little, so it runs on
+until it has enough literal words. An item that is too short for a window must match whole.
+
+A match counts only if its slots are *consistent*: where the item repeats a value, the document
+repeats one, and where its names or numbers differ, so do the document's. The slots at an item's two
+ends are left out, because in a document they run into whatever stands beside them.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,184 +19,128 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrace.llm import arrays
-from shelftrace.llm.corpus import KEY, keyed_rows, keyed_texts, map_batches, slices
-from shelftrace.llm.words import DIGIT, UPPER, Words, split_words
+from shelftrace.llm.corpus import KEY, keyed_rows, keyed_texts, map_batches, runs_of, slices
+from shelftrace.llm.templates import NAME, NUMBER, TYPE_MASK, UNIT, Tokens, as_template, as_written
+from shelftrace.llm.words import split_words
 from shelftrace.operators.relational import salted_join
-from shelftrace.storage import materialize
-
-LITERAL, NUMBER, NAME, UNIT, PRONOUN, _ABBREVIATION, _RATE = range(7)
-
-# English words by the placeholder that stands for them.
-_WORD_LISTS = {
-    NUMBER: """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen
-        fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty
-        ninety hundred thousand million billion dozen third fourth fifth sixth seventh eighth ninth
-        tenth""",
-    UNIT: """second minute hour day week month year millimeter centimeter meter kilometer millimetre
-        centimetre metre kilometre inch inches foot feet yard mile acre gram kilogram ounce pound
-        ton milliliter liter litre cup pint quart gallon cent dollar euro yen rupee degree
-        percent""",
-    # These are units only after a number.
-    _ABBREVIATION: "s sec min h hr hrs mm cm m km ft yd mi mph kph mg g kg oz lb lbs ml l usd eur",
-    _RATE: "per",
-    # These change along with a name.
-    PRONOUN: "he she him her his hers himself herself",
-    # These begin sentences, and are not names for having a capital.
-    LITERAL: """a an the this that these those there it its i we you they if when while after before
-        since because how what which who where why is are was were do does did can could will would
-        in on at for from to of by with and or but so then now each every all some find given let
-        suppose calculate compute""",
-}
-
-_SLOTS_PER_TOKEN = 2
+from shelftrace.storage import materialize, row_count
+
 _FILTER_BITS_PER_WINDOW = 128
 _MAX_FILTER_BITS = 2**27
+_TOKENS_PER_STEP = 2**18
+
+_WINDOWS = f"key {KEY}, is_template boolean, hash long, position int, slots array<long>"
 
 
 @dataclass(frozen=True)
 class Contamination:
     """A document holds an item if they share a ``window`` of words, as written or as a template.
 
-    A shorter item must match whole, and one below ``min_words`` is too common a phrase to count.
-    ``min_consistency`` leaves room for two values of an item that were equal by chance.
+    Items of any length are found. One with fewer than ``phrase_words`` literal words must be set
+    off by punctuation or line breaks, since it also occurs within unrelated sentences. Of each type
+    of slot, the share ``min_consistency`` must agree. Beyond that, ``coincidences`` numbers may be
+    equal to another by chance.
     """
 
     window: int = 13
-    min_words: int = 8
+    phrase_words: int = 4
     min_consistency: float = 0.8
+    coincidences: int = 1
+
+
+class _Reading:
+    """The texts of one slice, in which any span can be hashed in constant time."""
+
+    def __init__(self, keys: pa.Array, is_template: bool, tokens: Tokens):
+        self.keys, self.is_template, self.tokens = keys, is_template, tokens
+        self.hashes = arrays.SpanHashes(tokens.hashes)
+        self.literals = np.flatnonzero(tokens.is_literal)
+        self.literals_before = arrays.offsets_of(tokens.is_literal)
+        self.text_ends = np.repeat(tokens.offsets[1:], np.diff(tokens.offsets))
+
+    def windows(self, width: int, literals: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """From each token on, the shortest span with ``width`` tokens and that many literals."""
+        ends = np.arange(len(self.text_ends)) + width
+        if literals and self.is_template:
+            reached = np.append(self.literals, np.full(literals, len(ends)))
+            ends = np.maximum(ends, reached[self.literals_before[:-1] + literals - 1] + 1)
+        starts = np.flatnonzero(ends <= self.text_ends)
+        return starts, ends[starts]
+
+    def describe(self, starts: np.ndarray, ends: np.ndarray) -> list:
+        rows = np.searchsorted(self.tokens.offsets, starts, "right") - 1
+        return [
+            self.keys.take(rows),
+            np.full(len(rows), self.is_template),
+            self.hashes.of(starts, ends).view(np.int64),
+            starts - self.tokens.offsets[rows],
+            self.within(self.tokens.fillings, starts, ends),
+        ]
+
+    def within(self, per_slot: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        first, stop = (edge - self.literals_before[edge] for edge in (starts, ends))
+        offsets = per_slot.shape[1] * arrays.offsets_of(stop - first)
+        return arrays.hash_lists(per_slot[arrays.ranges(first, stop - first)], offsets)
+
+    def recurrences(self) -> np.ndarray:
+        """For each filling, how far back it last stood in the same text, counted from 1."""
+        values, offsets = self.tokens.fillings.ravel(), self.tokens.offsets
+        counts = self.tokens.fillings.shape[1] * np.diff(offsets - self.literals_before[offsets])
+        rows = np.repeat(np.arange(len(counts)), counts)
+        order = np.lexsort([values, rows])
+        is_first = arrays.changes(values[order]) | arrays.changes(rows[order])
+        distances = np.zeros(len(order), np.int64)
+        distances[order] = np.where(is_first, 0, np.diff(order, prepend=0))
+        return np.where(values != 0, distances + 1, 0).reshape(self.tokens.fillings.shape)
 
 
-class Tokens(NamedTuple):
-    """Several texts as they are matched.
-
-    ``values`` has what fills each slot and ``units`` the unit of each number; both are 0 elsewhere.
-    """
-
-    offsets: np.ndarray
-    hashes: np.ndarray
-    values: np.ndarray
-    units: np.ndarray
-
-
-def _unit_words(kinds: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The positions of the words that give the unit of a number before them, like "km per h"."""
-    continuing = np.append(kinds, LITERAL)
-    continuing[offsets] = LITERAL
-    found, after = [], np.flatnonzero(kinds == NUMBER) + 1
-    for _ in ("numerator", "denominator"):
-        units = after + (continuing[after] == _RATE)
-        is_unit = np.isin(continuing[units], (UNIT, _ABBREVIATION))
-        found += [after[is_unit], units[is_unit]]
-        after = units[is_unit] + 1
-    return np.concatenate(found)
-
-
-class _Lexicon:
-    def __init__(self):
-        entries = [(word, kind) for kind, words in _WORD_LISTS.items() for word in words.split()]
-        forms = [(word, word, kind) for word, kind in entries]
-        forms += [(f"{word}s", word, kind) for word, kind in entries if kind == UNIT]
-        spellings, meanings, kinds = zip(*forms)
-        hashes = split_words(spellings).hashes
-        order = np.argsort(hashes)
-        self.hashes, self.kinds = hashes[order], np.array(kinds, np.uint8)[order]
-        self.meanings = split_words(meanings).hashes[order]
-        self.may_hold = np.zeros(2**16, bool)
-        self.may_hold[hashes >> np.uint64(48)] = True
-
-    def template(self, words: Words) -> Tokens:
-        """Consecutive numbers, like "1,250.50", fill one slot, and so do consecutive names."""
-        kinds = np.select([words.initials == DIGIT, words.initials == UPPER], [NUMBER, NAME])
-        values = words.hashes.copy()
-        listed = np.flatnonzero(self.may_hold[(values >> np.uint64(48)).view(np.int64)])
-        entries = np.searchsorted(self.hashes[:-1], values[listed])
-        found = self.hashes[entries] == values[listed]
-        listed, entries = listed[found], entries[found]
-        kinds[listed], values[listed] = self.kinds[entries], self.meanings[entries]
-
-        attached, units = _unit_words(kinds, words.offsets), np.zeros_like(values)
-        units[attached] = values[attached] * (kinds[attached] != _RATE)
-        kinds[attached], values[attached] = NUMBER, 0
-        kinds[kinds >= _ABBREVIATION] = LITERAL
-
-        before = np.append(LITERAL, kinds)
-        before[words.offsets] = LITERAL
-        firsts = np.flatnonzero((kinds != before[:-1]) | ((kinds != NUMBER) & (kinds != NAME)))
-        kinds, values = kinds[firsts], np.add.reduceat(values, firsts)
-
-        hashes, slots = values.copy(), np.flatnonzero(kinds)
-        hashes[slots] = arrays.mix(kinds[slots])
-        values[(kinds == LITERAL) | (kinds == PRONOUN)] = 0
-        offsets = np.searchsorted(firsts, words.offsets)
-        return Tokens(offsets, hashes, values, np.add.reduceat(units, firsts))
-
-
-def _readings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, bool, Tokens]]:
-    """The keys of each slice with its texts as written, and with them as templates."""
-    lexicon = _Lexicon()
+def _readings(batches: Iterator[pa.RecordBatch]) -> Iterator[_Reading]:
     for batch in slices(batches, "text"):
         words = split_words(batch["text"].to_pylist())
-        no_slots = np.zeros_like(words.hashes)
-        yield batch["key"], False, Tokens(words.offsets, words.hashes, no_slots, no_slots)
-        yield batch["key"], True, lexicon.template(words)
+        yield _Reading(batch["key"], False, as_written(words))
+        yield _Reading(batch["key"], True, as_template(words))
 
 
-_WINDOWS = f"key {KEY}, is_template boolean, hash long, position int, slots array<long>"
+def _item_spans(reading: _Reading, rule: Contamination) -> Iterator[tuple]:
+    """The starts and ends of the items' windows, and of the whole items that have none."""
+    offsets = reading.tokens.offsets
+    before, through = reading.literals_before[offsets[:-1]], reading.literals_before[offsets[1:]]
+    firsts, stops = offsets[:-1].copy(), offsets[1:].copy()
+    trimmed = np.flatnonzero(through - before >= max(1, rule.phrase_words))
+    firsts[trimmed] = reading.literals[before[trimmed]]
+    stops[trimmed] = reading.literals[through[trimmed] - 1] + 1
 
-
-def _window_rows(
-    keys: pa.Array, is_template: bool, tokens: Tokens, starts: np.ndarray, width: int
-) -> list:
-    """Describe those of the windows at ``starts`` that lie in one text and can be evidence."""
-    rows = np.searchsorted(tokens.offsets, starts, "right") - 1
-    spans = starts[:, None] + np.arange(width)
-    slots = np.count_nonzero(tokens.values[spans], axis=1)
-    keep = (starts + width <= tokens.offsets[rows + 1]) & (2 * slots <= width)
-    rows, starts, spans = rows[keep], starts[keep], spans[keep]
-    fillings = np.hstack([tokens.values[spans], tokens.units[spans]])
-    return [
-        keys.take(rows),
-        np.full(len(rows), is_template),
-        arrays.window_hashes(tokens.hashes[spans].T, width).ravel().view(np.int64),
-        starts - tokens.offsets[rows],
-        arrays.hash_lists(fillings, np.arange(len(rows) + 1) * _SLOTS_PER_TOKEN * width),
-    ]
+    starts, ends = reading.windows(rule.window, rule.window // 2 + 1)
+    rows = np.searchsorted(offsets, starts, "right") - 1
+    inside = (starts >= firsts[rows]) & (ends <= stops[rows])
+    yield starts[inside], ends[inside], False
+    is_short = (np.bincount(rows[inside], minlength=len(firsts)) == 0) & (through > before)
+    yield firsts[is_short], stops[is_short], True
 
 
 def _item_windows(benchmark: DataFrame, rule: Contamination) -> DataFrame:
-    """The windows of all items. Of those that any document would match alike, the first stays."""
+    """The windows of all items. Of those that any document would match alike, the first stays.
 
-    def recurrences(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """For each slot, how far back its value last stood in the same text, or 0."""
-        rows = np.repeat(np.arange(len(lengths)), lengths)
-        order = np.lexsort([values, rows])
-        is_first = arrays.changes(values[order]) | arrays.changes(rows[order])
-        distances = np.zeros(len(order), np.uint64)
-        distances[order] = np.where(is_first, 0, np.diff(order, prepend=0))
-        return np.where(values != 0, distances + np.uint64(1), np.uint64(0))
+    An item that must match whole has its number of tokens as ``width``; other windows have 0.
+    """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for keys, is_template, tokens in _readings(batches):
-            lengths = np.diff(tokens.offsets)
-            widths = np.minimum(lengths, rule.window)
-            patterns = tokens._replace(
-                values=recurrences(tokens.values, lengths), units=recurrences(tokens.units, lengths)
-            )
-            for width in np.unique(widths[widths >= min(rule.min_words, rule.window)]).tolist():
-                counts = np.where(widths == width, lengths - width + 1, 0)
-                starts = arrays.ranges(tokens.offsets[:-1], counts)
-                pattern = _window_rows(keys, is_template, patterns, starts, width)[-1]
-                yield [*_window_rows(keys, is_template, tokens, starts, width), pattern]
+        for reading in _readings(batches):
+            for starts, ends, is_whole in _item_spans(reading, rule):
+                pattern = reading.within(reading.recurrences(), starts, ends)
+                yield [*reading.describe(starts, ends), is_whole * (ends - starts), pattern]
 
     items = keyed_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
-    every = map_batches(items, windows, f"{_WINDOWS}, pattern array<long>")
+    every = map_batches(items, windows, f"{_WINDOWS}, width int, pattern array<long>")
     first = F.min(F.struct("key", "position", "slots")).alias("item")
-    return materialize(every.groupBy("is_template", "hash", "pattern").agg(first).drop("pattern"))
+    distinct = every.groupBy("is_template", "hash", "width", "pattern").agg(first)
+    return materialize(distinct.drop("pattern"))
 
 
 def _bloom_filter(windows: DataFrame) -> np.ndarray:
     """Two bits for the hash of each window, in at most 16 MiB however many there are."""
-    bits = min(_MAX_FILTER_BITS, 2 ** (_FILTER_BITS_PER_WINDOW * windows.count() | 7).bit_length())
+    wanted = _FILTER_BITS_PER_WINDOW * row_count(windows)
+    bits = min(_MAX_FILTER_BITS, 2 ** (wanted | 7).bit_length())
     halves = F.array("hash", F.shiftrightunsigned("hash", 32))
     probes = windows.select(F.explode(halves).alias("half"))
     bit = F.col("half").bitwiseAND(bits - 1).cast("int")
@@ -223,31 +162,49 @@ def _passing(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return likely[is_set(hashes[likely])]
 
 
-def _candidate_windows(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
+def _document_spans(reading: _Reading, widths: list[int], rule: Contamination) -> Iterator[tuple]:
+    """The starts and ends of all windows, and of all that could be a whole item of ``widths``."""
+    yield reading.windows(rule.window, rule.window // 2 + 1)
+    is_apart = np.append(reading.tokens.is_apart, True)
+    for width in widths:
+        starts, ends = reading.windows(width)
+        literals = reading.literals_before[ends] - reading.literals_before[starts]
+        counts = (literals >= rule.phrase_words) | is_apart[starts] & is_apart[ends]
+        yield starts[counts], ends[counts]
+
+
+def _candidate_windows(docs: DataFrame, items: DataFrame, rule: Contamination) -> DataFrame:
     """The windows of ``docs`` that pass a filter of the items', so that few are shuffled."""
-    sizes = item_windows.select(F.size("item.slots")).distinct().collect()
-    widths = [size // _SLOTS_PER_TOKEN for (size,) in sizes]
-    table = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_windows))
+    widths = [width for (width,) in items.select("width").distinct().collect() if width]
+    table = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for keys, is_template, tokens in _readings(batches):
-            for width in widths:
-                starts = _passing(table.value, arrays.window_hashes(tokens.hashes, width))
-                yield _window_rows(keys, is_template, tokens, starts, width)
+        for reading in _readings(batches):
+            for starts, ends in _document_spans(reading, widths, rule):
+                likely = _passing(table.value, reading.hashes.of(starts, ends))
+                starts, ends = starts[likely], ends[likely]
+                for step in runs_of(ends - starts, _TOKENS_PER_STEP, len(starts)):
+                    yield reading.describe(starts[step], ends[step])
 
     return materialize(map_batches(keyed_texts(docs), windows, _WINDOWS))
 
 
-def _consistency(bindings: Column) -> Column:
-    """1 if distinct pairs of ``old`` and ``new`` values are one to one; less with each conflict."""
-    old, new = (F.size(F.array_distinct(bindings[side])) for side in ("old", "new"))
-    return F.coalesce(F.try_divide(F.least(old, new), F.size(bindings)), F.lit(1.0))
+def _is_consistent(bindings: Column, rule: Contamination) -> Column:
+    """Whether the distinct pairs of ``old`` and ``new`` values are near enough to one to one."""
+
+    def agree(kind: int, sides: Sequence[str], forgiven: int = 0) -> Column:
+        pairs = F.filter(bindings, lambda pair: pair["old"].bitwiseAND(TYPE_MASK) == kind)
+        values = F.array_min(F.array([F.size(F.array_distinct(pairs[side])) for side in sides]))
+        return values + forgiven >= rule.min_consistency * F.size(pairs)
+
+    both = ("old", "new")
+    return agree(NAME, both) & agree(NUMBER, both, rule.coincidences) & agree(UNIT, ["old"])
 
 
 def _alignments(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> DataFrame:
     """Matches that pass the slot check. A match is all windows that place an item at one offset."""
     items = _item_windows(benchmark, rule)
-    joined = salted_join(_candidate_windows(docs, items), items, ["is_template", "hash"])
+    joined = salted_join(_candidate_windows(docs, items, rule), items, ["is_template", "hash"])
     pairs = F.arrays_zip(F.col("item.slots").alias("old"), F.col("slots").alias("new"))
     filled = F.filter(pairs, lambda pair: (pair["old"] != 0) & (pair["new"] != 0))
     offset = (F.col("position") - F.col("item.position")).alias("offset")
@@ -256,7 +213,7 @@ def _alignments(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> D
         F.array_distinct(F.flatten(F.collect_set(filled))).alias("bindings"),
     )
     changed = F.size(F.filter("bindings", lambda pair: pair["old"] != pair["new"]))
-    consistent = aligned.where(_consistency(F.col("bindings")) >= rule.min_consistency)
+    consistent = aligned.where(_is_consistent(F.col("bindings"), rule))
     return consistent.select("key", "item_key", "n_windows", changed.alias("n_changed_slots"))
 
 

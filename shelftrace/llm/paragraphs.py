@@ -81,7 +81,7 @@ def pieces(lines: Words, max_words: int) -> tuple[np.ndarray, np.ndarray, np.nda
     Of every ``max_words`` gaps between words, the least is cut. The ends of sentences rank first,
     and otherwise a hash of the two words decides.
     """
-    within_sentence = ~np.isin(lines.followers[:-1], _SENTENCE_ENDS)
+    within_sentence = ~np.isin(lines.followers()[:-1], _SENTENCE_ENDS)
     ranks = arrays.window_hashes(lines.hashes, 2) >> np.uint64(1)
     ranks |= within_sentence.astype(np.uint64) << np.uint64(63)
     windows = np.maximum(np.diff(lines.offsets) - max_words, 0)

@@ -38,11 +38,17 @@ class Words(NamedTuple):
     lengths: np.ndarray
     initials: np.ndarray
     """The class of each word's first character."""
-    followers: np.ndarray
-    """The code point right after each word; a line break at the end of a text."""
     hashes: np.ndarray
     prefixes: list[np.ndarray]
     """For each length that was asked for, the hash of each word's first characters."""
+    codes: np.ndarray
+    """The code points of all texts, with a line break after each."""
+    places: np.ndarray
+    """Where each word begins in those."""
+
+    def followers(self) -> np.ndarray:
+        """The code point right after each word."""
+        return self.codes[self.places + self.lengths]
 
     def rows(self) -> np.ndarray:
         """The text that each word belongs to."""
@@ -101,11 +107,11 @@ def split_words(texts: Sequence[str], prefixes: Sequence[int] = ()) -> Words:
         hashes = [(sums[stop] - before) * scale for stop in stops]
         parts.append([starts + position, ends - starts, classes[starts], *hashes])
         position += done
-    starts, lengths, initials, hashes, *prefix_hashes = map(np.concatenate, zip(*parts))
+    places, lengths, initials, hashes, *prefix_hashes = map(np.concatenate, zip(*parts))
     text_starts = offsets_of([len(text) + 1 for text in texts])
-    offsets, followers = np.searchsorted(starts, text_starts), codes[starts + lengths]
-    starts -= np.repeat(text_starts[:-1], np.diff(offsets))
-    return Words(offsets, starts, lengths, initials, followers, hashes, prefix_hashes)
+    offsets = np.searchsorted(places, text_starts)
+    starts = places - np.repeat(text_starts[:-1], np.diff(offsets))
+    return Words(offsets, starts, lengths, initials, hashes, prefix_hashes, codes, places)
 
 
 def shingles(texts: Sequence[str], width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:

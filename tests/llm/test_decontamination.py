@@ -1,5 +1,10 @@
+import random
+
+import pytest
+
 from shelftrace.llm import decontamination
 from shelftrace.llm.decontamination import benchmark_matches, drop_contaminated, flag_contaminated
+from tests.llm.plain_templates import holds_item
 from tests.llm.support import documents, odd_rows, text
 from tests.support import assert_same_rows, frame
 
@@ -9,7 +14,7 @@ ITEMS = [
     (1, WALK.format("Tom", 3, "miles", "Ana", "Tom", "her", 12, "miles")),
     (2, text(2, 40)),
     (3, "Which river flows through the capital of the north?"),
-    (4, "Too short to count."),
+    (4, "Too short for windows."),
     (5, "Add 1 cm 2 cm 3 cm 4 cm 5 cm 6 cm 7 cm."),
     *[(6, None), (7, ""), (None, text(8, 20)), (2, text(2, 40))],
 ]
@@ -40,7 +45,7 @@ def test_items_are_found_with_other_values_if_the_slots_agree(spread):
     found = benchmark_matches(documents(spread, rows), benchmark(spread))
     assert_same_rows(
         found.select("doc_id", "item_id", "n_changed_slots"),
-        [(0, 1, 0), (1, 1, 5), (2, 1, 0), (3, 3, 0), (4, 2, 0), (5, 5, 0)],
+        [(0, 1, 0), (1, 1, 4), (2, 1, 0), (3, 3, 0), (4, 2, 0), (5, 5, 0), (9, 4, 0)],
     )
 
 
@@ -52,7 +57,7 @@ def test_quantities_match_however_their_units_are_written(spark):
         trip.format("90kph", "$20", "70kph", "$8"),
         trip.format("ten miles per hour", "2 hours 5 min", "six miles per hour", "1 hour 9 min"),
         trip.format("90 km", "20 euros", "70 euros", "8 km"),
-        trip.format("90 per van", "20 euros", "70 per van", "8 euros"),
+        trip.format("90 or so", "20 euros", "70 or so", "8 euros"),
     )
     # A unit at the start of a text does not belong to the number that ends the one before.
     rows += [(8, "It ends with 5"), (9, f"km {item}")]
@@ -61,6 +66,59 @@ def test_quantities_match_however_their_units_are_written(spark):
     assert_same_rows(found.select("doc_id"), [(0,), (1,), (2,), (9,)])
 
 
+QUESTIONS = [
+    "{a} has {x} {u} and buys {y} more at the market. How many {u} does {a} have now?",
+    "{a} gives {b} {x} {u}. How many does {b} have?",
+    "A heater draws {x} {u} and a lamp draws {y} {u}. How many {u} do they draw together?",
+    "Find the mean of {x}, {y}, {z}, {x}, {z}, {y}, {y}, {x}, {z}, {z}, {x} and {y}.",
+    "{a} kauft {x} {u} und schenkt {b} davon {y} {u}. Wie viele {u} bleiben {a} dann übrig?",
+    "Si {a} achète {x} {u} pour {b}, combien lui en reste-t-il après en avoir perdu {y} ?",
+    "In {b}, {a} paid ${x} for {y} {u} and later sold all of them for ${z}. Did {a} gain or lose?",
+    "What is {x} + {y}?",
+]
+LEAD_INS = ["", "Question: ", "Q: ", "Exercise\n", "We met in London. ", "Problem 12. ", "(a) "]
+
+
+def variant(question: str, rng: random.Random) -> str:
+    names = rng.sample(["Bob", "Mary Ann", "Émile", "Li", "Jean-Luc", "O'Neil", "Priya"], 2)
+    numbers = ["7", "12", "1,250.50", "nine", "twenty-one", "zwölf", "dreiundvierzig", "cinco"]
+    unit = rng.choice(["watts", "kilowatts", "pears", "Äpfel", "km", "stamps", "kWh"])
+    return question.format(**dict(zip("abxyzu", [*names, *rng.sample(numbers, 3), unit])))
+
+
+def test_variants_are_found_in_context_as_by_a_plain_matcher(spark):
+    rng = random.Random(0)
+    items = [question.format(a="Tom", b="Ana", x=3, y=3, z=8, u="apples") for question in QUESTIONS]
+    variants = [rng.choice(LEAD_INS) + variant(question, rng) for question in QUESTIONS * 25]
+    # The same words in another order, and variants with some words or marks changed.
+    shuffled = [" ".join(rng.sample(one.split(), len(one.split()))) for one in variants]
+    noise = ["Bob", "4", "per", "many", "5kg", "km/h", "$2.50", "of", "\n", ",", "her", "hours"]
+    disturbed = [
+        " ".join(rng.choice(noise) if rng.random() < 0.08 else word for word in one.split(" "))
+        for one in variants * 3
+    ]
+    passages = variants + shuffled + disturbed
+    rows = [(at, f"{text(at, 20)}.\n{one} {text(-at, 9)}") for at, one in enumerate(passages)]
+    flags = flag_contaminated(documents(spark, rows), benchmark(spark, enumerate(items)))
+    flagged = [is_flagged for _, is_flagged, *_ in sorted(flags.collect())]
+    assert flagged == [any(holds_item(content, item) for item in items) for _, content in rows]
+    assert all(flagged[:200]) and sum(flagged[200:400]) <= 2 and 100 < sum(flagged[400:]) < 500
+
+
+@pytest.mark.parametrize("lead_in", ["Exercise ", "Exercise 3 "])
+def test_short_items_are_found_after_words_that_run_into_them(spark, lead_in):
+    items = ["Tom owes the bank far too much", "Who wrote the long winter novel", "Why not?", "42"]
+    rows = planted(
+        f"{lead_in}Bob owes the bank far too much",
+        f"{lead_in}who wrote the long winter novel",
+        f'{lead_in}: "Why not?"',
+        "and why not go in 42 ways",
+        "Answer: 17.",
+    )
+    found = benchmark_matches(documents(spark, rows), benchmark(spark, enumerate(items)))
+    assert_same_rows(found.select("doc_id", "item_id"), [(0, 0), (1, 1), (2, 2)])
+
+
 def test_a_full_filter_changes_nothing(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "_MAX_FILTER_BITS", 8)
     halves = text(2, 20).split()
