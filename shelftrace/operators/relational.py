@@ -69,7 +69,7 @@ def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(listed), keys.columns, "left_semi").select(rows.columns)
 
 
-def _salts_of_hot_keys(hashes: DataFrame, total: int) -> dict[int, int]:
+def salts_of_hot_keys(hashes: DataFrame, total: int) -> dict[int, int]:
     """How many even shares of a shuffle each value fills, for those that fill more than one.
 
     The sample behind this has a fixed size per shuffle partition, whatever the number of rows.
@@ -92,7 +92,7 @@ def salted_join(
     should therefore be a stored table.
     """
     key = F.xxhash64(*keys)
-    salts = _salts_of_hot_keys(rows.select(key), row_count(rows))
+    salts = salts_of_hot_keys(rows.select(key), row_count(rows))
     if not salts:
         return rows.join(lookup, list(keys), how)
     hot = pa.table({"_hot_key": list(salts), "_salts": list(salts.values())})
