@@ -6,15 +6,17 @@ stands about once. :mod:`shelftrace.llm.linking` then finds the similar texts wi
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftrace.llm.arrays import mix
-from shelftrace.operators.relational import salted_join
-from shelftrace.storage import materialize, materialize_steps
+from shelftrace.llm.arrays import changes, mix
+from shelftrace.operators.relational import salted_join, salts_of_hot_keys, union_all
+from shelftrace.storage import materialize, materialize_steps, row_count
 
 THRESHOLD = 0.8
 
@@ -55,9 +57,33 @@ class Bands:
         return placed.reshape(len(signatures), self.count, self.rows).sum(axis=2)
 
 
-def _colliding(sketches: DataFrame) -> DataFrame:
+def without_loners(rows: DataFrame, key: str, unlike: str | None = None) -> DataFrame:
+    """Drop most rows whose hash ``key`` no other row has, or none with another value of ``unlike``.
+
+    That is true of nearly all rows. One sort shows it far more cheaply than the count and the join
+    that must follow for the rest. Hot keys are not shuffled, and stay.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            begins = changes(batch[key].to_numpy())
+            runs, has_company = np.cumsum(begins) - 1, np.zeros(begins.sum(), bool)
+            has_company[runs[~begins & (changes(batch[unlike].to_numpy()) if unlike else True)]] = 1
+            # The outer runs may go on in another batch.
+            has_company[[0, -1]] = True
+            yield batch.filter(has_company[runs])
+
+    hot = list(salts_of_hot_keys(rows.select(key), row_count(rows)))
+    cold = rows.where(~F.col(key).isin(hot)) if hot else rows
+    thinned = cold.repartition(key).sortWithinPartitions(key).mapInArrow(thin_out, rows.schema)
+    return materialize(thinned.union(rows.where(F.col(key).isin(hot))) if hot else thinned)
+
+
+def _colliding(sketches: DataFrame, passes: int) -> DataFrame:
     """Each ``item`` that shares a bucket with another, and those ``buckets`` with their sizes."""
-    members = sketches.select(F.explode("buckets").alias("bucket"), "item")
+    every = sketches.select(F.explode("buckets").alias("bucket"), "item")
+    parts = (every.where(F.pmod("bucket", F.lit(passes)) == part) for part in range(passes))
+    members = union_all(without_loners(part, "bucket", "item") for part in parts)
     is_shared = (F.min("item") < F.max("item")).alias("is_shared")
     buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), is_shared)
     shared = materialize(buckets.where("is_shared").drop("is_shared"))
@@ -65,17 +91,20 @@ def _colliding(sketches: DataFrame) -> DataFrame:
     return materialize(salted_join(members, shared, ["bucket"]).groupBy("item").agg(listed))
 
 
-def neighbourhoods(sketches: DataFrame) -> DataFrame:
+def neighbourhoods(sketches: DataFrame, passes: int = 1) -> DataFrame:
     """Rows of ``centre`` and ``item``, such that any two items of a bucket share a centre.
 
     ``sketches`` has an ``item`` number and its ``buckets``, and may repeat rows. A bucket joins the
     largest one that any of its members is in. Its centre is the member of that one which has the
     most collisions, since the others differ least from it.
+
+    The buckets are searched in ``passes`` parts, each of which needs only its share of the disk.
     """
 
     def steps() -> DataFrame:
         pull = F.aggregate("buckets.size", F.lit(0).cast("long"), lambda total, size: total + size)
-        items = _colliding(sketches).withColumns({"home": F.array_max("buckets"), "pull": pull})
+        items = _colliding(sketches, passes)
+        items = items.withColumns({"home": F.array_max("buckets"), "pull": pull})
         members = items.select(F.explode("buckets.bucket").alias("bucket"), "item", "home", "pull")
         host = F.max("home")["bucket"].alias("host")
         central = F.max(F.struct("pull", "item"))["item"].alias("centre")

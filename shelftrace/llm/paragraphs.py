@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftrace.llm import arrays
-from shelftrace.llm.banding import THRESHOLD, Bands, neighbourhoods
+from shelftrace.llm.banding import THRESHOLD, Bands, neighbourhoods, without_loners
 from shelftrace.llm.corpus import (
     KEY,
     keyed_rows,
@@ -33,12 +33,15 @@ from shelftrace.llm.corpus import (
 )
 from shelftrace.llm.linking import similar_classes
 from shelftrace.llm.words import SHINGLE_WORDS, Words, shingles_of, split_words
-from shelftrace.operators.relational import salted_join
+from shelftrace.operators.relational import salted_join, union_all
 from shelftrace.storage import discard, materialize, materialize_steps
 
 # The marks that end a sentence, in spaced and in unspaced scripts.
 _SENTENCE_ENDS = [ord(mark) for mark in ".!?…。！？"]
 
+# Short paragraphs have more bytes of buckets than of text.
+_BUCKET_PASSES = 2
+
 
 @dataclass(frozen=True)
 class RepeatedParagraphs:
@@ -153,12 +156,11 @@ def _shingles_at(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
 
 
 def _classified(texts: DataFrame, rule: RepeatedParagraphs) -> DataFrame:
-    """The ``place``, ``line`` and ``class`` of each paragraph that has a copy or a collision."""
+    """The ``place``, ``line`` and ``class`` of each paragraph that may have a copy or a link."""
     sketches = _sketches(texts, rule)
-    members = neighbourhoods(sketches)
-    mentions = sketches.select("item").union(members.select("item")).groupBy("item").count()
-    wanted = mentions.where(F.col("count") > 1).select("item")
-    related = materialize(salted_join(sketches.drop("buckets"), wanted, ["item"]))
+    members = neighbourhoods(sketches, _BUCKET_PASSES)
+    mentions = union_all([sketches.drop("buckets"), members.select("item")])
+    related = without_loners(mentions, "item").where(F.col("place").isNotNull())
     discard(sketches)
 
     colliding = salted_join(related, members.select("item").distinct(), ["item"])
