@@ -1,15 +1,14 @@
 """Scoring toxicity with a factorization machine over hashed terms.
 
-Besides a weight, each term has a short vector, and every two terms of a text add the product of
-their vectors. So the model can learn that an insult and the name of a group are toxic together
-though harmless apart. See Rendle, "Factorization Machines" (2010).
+The :mod:`machine <shelftrace.llm.factorization>` has a score for every pair of terms. So it can
+learn that an insult and the name of a group are toxic together though harmless apart. All terms of
+a text are hashed into one space of a fixed size; there is no vocabulary.
 
 A term is a word or its first few letters, which carry over to unseen inflections. It counts if it
 is present, so a toxic sentence is not diluted by a long text around it. One that recurs often for
 the length of its text is a further term, which tells abuse of an ambiguous word from a passing use.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,218 +17,122 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftrace.llm import arrays
-from shelftrace.llm.corpus import (
-    keyed_texts,
-    map_batches,
-    map_slices,
-    slice_bounds,
-    slices,
-    text_of,
-)
+from shelftrace.llm.corpus import hash_sample, keyed_texts, map_slices, slice_bounds, text_of
+from shelftrace.llm.factorization import Descent, FactorizationMachine, Features, fit_machine
 from shelftrace.llm.words import split_words
-from shelftrace.storage import materialize
+from shelftrace.storage import materialize, working_tables
 
 THRESHOLD = 0.5
 
+# In a much smaller space, a very long text would hit the slot of some insult by chance.
+_SLOT_BITS = 30
+_SLOTS = 2**_SLOT_BITS
+
+# Neighbouring slots form a group. Scoring skips the groups in which a model has nothing.
+_GROUP_BITS = 10
+
 _STEM_LETTERS = (3, 4, 5, 6, 7)
 
-# The shares of a text's words from which a recurring term counts again.
+# The shares of a text's words from which a recurring term counts again, in the next slots.
 _DENSITIES = (0.004, 0.008, 0.016)
 
-# A term is the high part of a hash. The low bits can then hold its row, for sorting both at once.
-_ROW_BITS = np.uint64(16)
-_SLICES_PER_COUNT = 8
-_EXAMPLES_PER_STEP = 256
-
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted.
+    """A model learns from a sample of whole labelled documents, chosen by a hash of their ids.
 
-    It learns from at most ``max_examples`` labelled documents, chosen by a hash of their ids, and
-    keeps the ``max_terms`` terms that tell the classes apart best, if their G statistic reaches
-    ``min_evidence``. The last step holds one bit per example and term in a single process.
+    The sample has at most ``max_examples`` documents, and fewer if those would have more than about
+    ``max_sample_bytes`` together. Its terms take about as much memory, in a single process.
     """
 
     max_examples: int = 100_000
-    max_terms: int = 2048
-    min_evidence: float = 10.0
-    factors: int = 8
-    steps: int = 1500
-    learning_rate: float = 0.05
-    penalty: float = 0.7
-    seed: int = 0
-
+    max_sample_bytes: int = 2**26
+    descent: Descent = Descent()
 
-def _terms(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the hash of each distinct term of each text.
 
-    ``wanted`` says by the low bits of a hash whether it is worth counting.
-    """
+def hashed_terms(texts: pa.Array, wanted: np.ndarray | None = None) -> Features:
+    """The slots of all terms of each text, or of those that begin in a ``wanted`` group."""
     words = split_words(texts.to_pylist(), _STEM_LETTERS)
-    owners, found = words.rows().view(np.uint64), []
+    owners, found = words.rows() << _SLOT_BITS, []
     for letters, hashes in zip([0, *_STEM_LETTERS], [words.hashes, *words.prefixes]):
-        terms, keep = hashes >> _ROW_BITS, words.lengths > letters
-        if wanted is not None:
-            keep &= wanted[terms.view(np.int64) & (len(wanted) - 1)]
-        keep = np.flatnonzero(keep)
-        found.append((terms[keep] << _ROW_BITS) | owners[keep])
-    found = np.sort(np.concatenate(found))
-    firsts = np.flatnonzero(arrays.changes(found))
-    counts = np.diff(firsts, append=len(found))
-    rows, terms = found[firsts].astype(np.uint16), (found[firsts] >> _ROW_BITS).view(np.int64)
-
-    recurring = np.flatnonzero(counts > 1)
-    shares = counts[recurring] / np.diff(words.offsets)[rows[recurring]]
-    levels = [slice(None), *(recurring[shares >= density] for density in _DENSITIES)]
-    marked = [terms[chosen] + (level << 56) for level, chosen in enumerate(levels)]
-    return np.concatenate([rows[chosen] for chosen in levels]), np.concatenate(marked)
-
-
-class Vocabulary:
-    """The hashed terms that a model knows."""
-
-    def __init__(self, terms: np.ndarray):
-        self.terms = np.sort(terms)
-        self._may_hold = np.zeros(2**18, bool)
-        self._may_hold[self.terms % 2**18] = True
-
-    def presence(self, texts: pa.Array) -> np.ndarray:
-        """Whether each text has each term."""
-        rows, terms = _terms(texts, self._may_hold)
-        columns = np.searchsorted(self.terms[:-1], terms)
-        known = self.terms[columns] == terms
-        present = np.zeros((len(texts), len(self.terms)), bool)
-        present[rows[known], columns[known]] = True
-        return present
-
-
-@dataclass
-class FactorizationMachine:
-    bias: np.ndarray
-    weights: np.ndarray
-    vectors: np.ndarray
-
-    def probabilities(self, present: np.ndarray) -> np.ndarray:
-        # All pairs in linear time: half of the square of the sum, less the sum of the squares.
-        pairs = np.square(present @ self.vectors).sum(1) - present @ np.square(self.vectors).sum(1)
-        return 0.5 + 0.5 * np.tanh((self.bias + present @ self.weights + pairs / 2) / 2)
-
-    def _gradients(self, present: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        errors = (self.probabilities(present) - labels) / len(labels)
-        linear = errors @ present
-        pairs = present.T @ (errors[:, None] * (present @ self.vectors))
-        return [errors.sum(keepdims=True), linear, pairs - linear[:, None] * self.vectors]
-
-    @classmethod
-    def fit(
-        cls, packed: np.ndarray, labels: np.ndarray, terms: int, training: Training
-    ) -> "FactorizationMachine":
-        """Minimise the logistic loss with Adam. ``packed`` has the bits of one example in a row.
-
-        Weights pay for their size and vectors for their square. So a term that only happens to
-        accompany a toxic one in a few copied texts ends with neither.
-        """
-        rng = np.random.default_rng(training.seed)
-        odds = (labels.sum() + 0.5) / (len(labels) - labels.sum() + 1)
-        start = [np.log([odds]), np.zeros(terms), rng.normal(0, 0.01, (terms, training.factors))]
-        parameters = [values.astype(np.float32) for values in start]
-        model = cls(*parameters)
-        means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
-        for step in range(1, training.steps + 1 if terms else 0):
-            chosen = rng.integers(len(labels), size=_EXAMPLES_PER_STEP)
-            present = np.unpackbits(packed[chosen], axis=1, count=terms).astype(np.float32)
-            gradients = model._gradients(present, labels[chosen].astype(np.float32))
-            gradients[1] += training.penalty / len(labels) * np.sign(model.weights)
-            gradients[2] += training.penalty / len(labels) * model.vectors
-            rate = training.learning_rate * min(1, 2 - 2 * (step - 1) / training.steps)
-            for values, gradient, mean, square in zip(parameters, gradients, means, squares):
-                mean += 0.1 * (gradient - mean)
-                square += 0.01 * (np.square(gradient) - square)
-                scale = np.sqrt(square / (1 - 0.99**step)) + 1e-8
-                values -= rate * mean / (1 - 0.9**step) / scale
-        return cls(*(values.astype(np.float64) for values in parameters))
+        slots, keep = (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64), words.lengths > letters
+        keep = np.flatnonzero(keep if wanted is None else keep & wanted[slots >> _GROUP_BITS])
+        found.append(owners[keep] | slots[keep])
+    cells, counts = np.unique(np.concatenate(found), return_counts=True)
+
+    recurring = cells[counts > 1]
+    rows, slots = np.divmod(recurring, _SLOTS)
+    shares = counts[counts > 1] / np.diff(words.offsets)[rows]
+    again = [
+        (rows << _SLOT_BITS | (slots + level) % _SLOTS)[shares >= density]
+        for level, density in enumerate(_DENSITIES, 1)
+    ]
+    cells = np.sort(np.concatenate([cells, *again]), kind="stable")
+    cells = cells[arrays.changes(cells)]
+    offsets = np.searchsorted(cells, np.arange(len(texts) + 1) << _SLOT_BITS)
+    return Features((cells & _SLOTS - 1).astype(np.int32), offsets)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    vocabulary: Vocabulary
+    """The ``machine`` has a row for each of ``slots``. Training has left all others at zero."""
+
+    slots: np.ndarray
     machine: FactorizationMachine
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        present = (self.vocabulary.presence(texts[bounds]) for bounds in slice_bounds(texts))
-        parts = [self.machine.probabilities(part.astype(np.float64)) for part in present]
-        return np.concatenate([[], *parts])
-
-
-def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> tuple[DataFrame, dict[int, int]]:
-    """A ``text`` and ``label`` for each distinct text of the sample, and the size of each class.
-
-    Both broadcast tables have at most ``limit`` rows, so no text is shuffled.
+        wanted, parts = np.zeros(_SLOTS >> _GROUP_BITS, bool), [[]]
+        for level in (0, len(_DENSITIES)):
+            wanted[self.slots - level >> _GROUP_BITS] = True
+        for bounds in slice_bounds(texts):
+            slots, offsets = hashed_terms(texts[bounds], wanted)
+            rows = np.searchsorted(self.slots, slots)
+            known = np.flatnonzero(np.append(self.slots, -1)[rows] == slots)
+            features = Features(rows[known], np.searchsorted(known, offsets))
+            parts.append(self.machine.probabilities(features))
+        return np.concatenate(parts)
+
+
+def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
+    """A ``doc_id``, ``text`` and ``label`` for each distinct text of the sample.
+
+    Both broadcast tables have at most ``max_examples`` rows, so only the sample is shuffled.
     """
-    known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
-    known = known.agg(F.max((F.col("toxic").cast("int") == 1).cast("int")).alias("label"))
-    sample = materialize(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
-    texts = keyed_texts(docs).select("key.*", "text")
-    labelled = texts.join(F.broadcast(sample), "doc_id").groupBy("text_hash", "label")
+    label = F.max((F.col("toxic").cast("int") == 1).cast("int")).alias("label")
+    sample = hash_sample(labels["doc_id", "toxic"].dropna(), "doc_id", label, training.max_examples)
+    texts = keyed_texts(docs).select("key.*", "text", F.octet_length("text").alias("size"))
+    labelled = texts.join(F.broadcast(sample), "doc_id").groupBy("text_hash", "size", "label")
     distinct = labelled.agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id", "label")
-    chosen = materialize(distinct.agg(F.min("text_hash").alias("text_hash")))
-    examples = texts.join(F.broadcast(chosen), ["doc_id", "text_hash"]).select("text", "label")
-    return examples, dict(examples.groupBy("label").count().collect())
-
-
-def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    """In how many examples of each label a term occurs, summed over several slices at a time."""
-
-    def labelled_terms(batch: pa.RecordBatch) -> np.ndarray:
-        rows, terms = _terms(batch["text"])
-        return 2 * terms + batch["label"].to_numpy()[rows]
+    size = F.min_by("size", "text_hash").alias("size")
+    chosen = materialize(distinct.agg(F.min("text_hash").alias("text_hash"), size))
 
-    pending = map(labelled_terms, slices(batches, "text"))
-    while group := [terms for _, terms in zip(range(_SLICES_PER_COUNT), pending)]:
-        found, counts = np.unique(np.concatenate(group), return_counts=True)
-        yield [found >> 1, counts * (found & 1), counts]
+    (total,) = chosen.agg(F.zeroifnull(F.sum("size"))).first()
+    rank = F.shiftrightunsigned(F.xxhash64("doc_id", "text_hash"), 11) / 2**53
+    chosen = chosen.where(rank * total < training.max_sample_bytes).drop("size")
+    examples = texts.join(F.broadcast(chosen), ["doc_id", "text_hash"])
+    return examples.select("doc_id", "text", "label").distinct()
 
 
-def _telling_terms(examples: DataFrame, sizes: dict[int, int], training: Training) -> np.ndarray:
-    counts = map_batches(examples, _term_counts, "term long, toxic long, total long")
-    counts = counts.groupBy("term").sum("toxic", "total").toDF(*counts.columns)
-    toxic, total = F.lit(sizes.get(1, 0)), F.lit(sum(sizes.values()))
-
-    def log_likelihood(hits: Column, trials: Column) -> Column:
-        parts = (F.when(n > 0, n * F.log(n / trials)).otherwise(0.0) for n in (hits, trials - hits))
-        return sum(parts)
+def _encoded(examples: DataFrame) -> tuple[Features, np.ndarray]:
+    def encode(batch: pa.RecordBatch) -> list:
+        return [batch["doc_id"], arrays.binary_array(*hashed_terms(batch["text"])), batch["label"]]
 
-    evidence = 2 * (
-        log_likelihood(F.col("toxic"), F.col("total"))
-        + log_likelihood(toxic - F.col("toxic"), total - F.col("total"))
-        - log_likelihood(toxic, total)
-    )
-    telling = counts.where(evidence >= training.min_evidence).orderBy(evidence.desc(), "term")
-    return telling.limit(training.max_terms).toArrow()["term"].to_numpy()
+    table = map_slices(examples, encode, "doc_id long, slots binary, label int").toArrow()
+    table = table.sort_by("doc_id")
+    slots, offsets = arrays.bytes_of(table["slots"].combine_chunks())
+    return Features(slots.view(np.int32), offsets // 4), table["label"].to_numpy()
 
 
 def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit a model to the texts of ``docs`` and the column ``toxic`` of ``labels``, 0 or 1.
 
-    Null labels are ignored, and an id with both labels is toxic. Copies of a text under other ids
-    count once. Without a telling term every text gets the share of toxic examples, and without any
-    example a third.
+    Null labels are ignored, and an id with both labels is toxic. Repeated rows, and copies of a
+    text under other ids, count once. Without any example, every text scores a third.
     """
-    examples, sizes = _examples(docs, labels, training.max_examples)
-    vocabulary = Vocabulary(_telling_terms(examples, sizes, training))
-
-    def encode(batch: pa.RecordBatch) -> list:
-        packed = np.packbits(vocabulary.presence(batch["text"]), axis=1)
-        return [[row.tobytes() for row in packed], batch["label"]]
-
-    encoded = map_slices(examples, encode, "bits binary, label int").toArrow()
-    encoded = encoded.sort_by([("bits", "ascending"), ("label", "ascending")])
-    terms = len(vocabulary.terms)
-    packed, _ = arrays.bytes_of(encoded["bits"].combine_chunks())
-    packed = packed.reshape(encoded.num_rows, -(-terms // 8))
-    machine = FactorizationMachine.fit(packed, encoded["label"].to_numpy(), terms, training)
-    return ToxicityModel(vocabulary, machine)
+    with working_tables(docs.sparkSession):
+        features, marks = _encoded(_examples(docs, labels, training))
+    pa.default_memory_pool().release_unused()
+    return ToxicityModel(*fit_machine(features, marks, training.descent))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:

@@ -84,7 +84,10 @@ def test_toxicity_is_predicted_for_held_out_documents(spark, medium_data):
     rows = queries.toxicity_scores(spark, medium_data).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     tested = [row for row in rows if row.held_out and row.doc_id in labels]
-    assert np.mean([row.predicted == labels[row.doc_id] for row in tested]) >= 0.93
+    outcomes = Counter((labels[row.doc_id], row.predicted) for row in tested)
+    assert outcomes[0, 0] + outcomes[1, 1] >= 0.96 * len(tested)
+    assert outcomes[1, 1] >= 0.6 * (outcomes[1, 1] + outcomes[1, 0])
+    assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[0, 1])
 
 
 def test_stored_tokens_read_back(spark, small_data, texts):

@@ -1,12 +1,16 @@
 import random
 from dataclasses import replace
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelftrace.llm.toxicity import Training, drop_toxic, score_documents, train
-from tests.llm.support import documents, odd_rows, text
+from shelftrace.llm import toxicity
+from shelftrace.llm.arrays import offsets_of
+from shelftrace.llm.factorization import Descent, FactorizationMachine, Features
+from shelftrace.llm.toxicity import Training, drop_toxic, hashed_terms, score_documents, train
+from tests.llm.support import documents, odd_rows, prose, text
 from tests.support import assert_same_rows, frame
 
 # Insults and groups that are made up for the tests. Each insult is toxic with one group only.
@@ -39,6 +43,60 @@ def model(examples):
     return train(*examples)
 
 
+EXAMPLES = [[0, 2, 5], [], [1], [0, 1, 2, 3, 4, 5], [3, 4]]
+FEATURES = Features(np.concatenate(EXAMPLES).astype(int), offsets_of(list(map(len, EXAMPLES))))
+
+
+def random_machine() -> FactorizationMachine:
+    rng = np.random.default_rng(0)
+    vectors = rng.normal(size=(6, 3)) * np.c_[[1, 1, 0, 1, 1, 1]]
+    return FactorizationMachine(0.3, rng.normal(size=6), vectors)
+
+
+def test_scores_are_an_explicit_sum_over_pairs():
+    machine, margins = random_machine(), []
+    for slots in EXAMPLES:
+        pairs = sum(x @ y for x, y in combinations(machine.vectors[slots], 2))
+        margins.append(machine.bias + machine.weights[slots].sum() + pairs)
+    assert machine.probabilities(FEATURES) == pytest.approx(1 / (1 + np.exp(-np.array(margins))))
+
+
+@pytest.mark.parametrize("name", ["bias", "weights", "vectors"])
+def test_gradients_are_the_slopes_of_the_loss(name):
+    machine, marks = random_machine(), np.array([1, 0, 0, 0, 1])
+
+    def loss(nudge) -> float:
+        moved = replace(machine, **{name: getattr(machine, name) + nudge})
+        return -np.log(np.abs(1 - marks - moved.probabilities(FEATURES))).sum()
+
+    found = np.asarray(getattr(machine.gradients(FEATURES, marks), name))
+    nudges = 1e-6 * np.eye(found.size).reshape(-1, *found.shape)
+    slopes = [(loss(nudge) - loss(-nudge)) / 2e-6 for nudge in nudges]
+    assert found.ravel() == pytest.approx(slopes, abs=1e-6)
+
+
+def test_every_term_of_a_text_has_a_slot():
+    words = prose(1, 5000)
+    terms = {word[:letters] for word in words for letters in range(3, 9)}
+    features = hashed_terms(pa.array(["", " ".join(words), "So so, SO!"]))
+    assert np.diff(features.offsets) == pytest.approx([0, len(terms), 4], rel=1e-3)
+
+
+def test_labels_that_depend_on_pairs_alone_are_learned(spark):
+    """Every insult and every group stands in as many toxic texts as harmless ones."""
+    texts = [f"{INSULTS[at % 2]} {text(at, 60)} {GROUPS[at // 2 % 2]}" for at in range(1000)]
+    marks = [int(at % 2 == at // 2 % 2) for at in range(1000)]
+    fitted = train(documents(spark, enumerate(texts)), labels(spark, enumerate(marks[:600])))
+    assert ((fitted.scores(pa.array(texts[600:])) >= 0.5) == marks[600:]).all()
+
+
+@pytest.mark.parametrize("bound", [{"max_examples": 100}, {"max_sample_bytes": 8000}])
+def test_the_sample_keeps_its_bounds_and_whole_texts(examples, bound):
+    chosen = toxicity._examples(*examples, Training(**bound)).select("doc_id", "text")
+    assert 70 <= chosen.count() <= 125
+    assert chosen.subtract(examples[0].select("doc_id", "text").fillna("")).isEmpty()
+
+
 def test_interactions_are_learned_that_weights_alone_miss(examples, model):
     texts, marks = sample(400, 5000)
 
@@ -46,7 +104,7 @@ def test_interactions_are_learned_that_weights_alone_miss(examples, model):
         return np.mean((fitted.scores(pa.array(texts)) >= 0.5) == marks)
 
     assert accuracy(model) == 1
-    assert accuracy(train(*examples, replace(Training(), factors=0))) < 0.9
+    assert accuracy(train(*examples, Training(descent=Descent(factors=0)))) < 0.9
 
 
 def test_whole_texts_are_scored_and_nothing_else(spark, model):
