@@ -7,15 +7,16 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
-from shelftrace.jobs import database, expiry, fetch, ingest, panels
+from shelftrace.jobs import database, expiry, fetch, ingest, loads, panels
 from shelftrace.operators.validation import HISTORIES
 from shelftrace.plans.catalog import named_queries
 from shelftrace.plans.ingestion import watchlist_requests
 from shelftrace.session import build_session
-from shelftrace.sinks.tables import known_table
+from shelftrace.sinks.versioned import known_table
 from shelftrace.sources.database import Database
 from shelftrace.sources.service import FetchLimits, HttpClient
 from shelftrace.sources.tables import read_table, read_top_categories
+from shelftrace.versions import VersionLog
 
 # Secrets come from the environment, where process lists and shell histories do not show them.
 ACCESS_KEY_VARIABLE = "SHELFTRACE_ACCESS_KEY"
@@ -34,6 +35,7 @@ def _fetch(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
     requests = watchlist_requests(spark, args.source)
     if args.resume_since:
+        fetch.land_stopped_run(spark, args.target)
         landed = fetch.landed_responses(spark, args.target).read()
         requests = fetch.store_open_requests(requests, landed, args.resume_since, args.target)
     client = HttpClient(args.endpoint, os.environ[ACCESS_KEY_VARIABLE])
@@ -47,6 +49,18 @@ def _ingest(args: argparse.Namespace) -> None:
     ingest.run_ingest(build_session(args.master), args.source, args.target, args.as_of, **options)
 
 
+def _load(args: argparse.Namespace) -> None:
+    """Publish the new responses of SOURCE as a version of TARGET that keeps all other listings."""
+    responses = read_table(build_session(args.master), args.source, "responses")
+    print(loads.publish_load(responses, args.target, args.as_of, args.currency).number)
+
+
+def _retire(args: argparse.Namespace) -> None:
+    """Retire the old versions of FOLDER, and list the folders that can then be deleted."""
+    for unused in VersionLog(build_session(args.master), args.folder).retire(args.keep):
+        print(unused)
+
+
 def _panels(args: argparse.Namespace) -> None:
     """Build the three daily panels of TARGET, and their CSV copies, from histories in SOURCE."""
     spark = build_session(args.master)
@@ -129,8 +143,9 @@ def _parser() -> argparse.ArgumentParser:
     fetching.add_argument("--timeout", type=float, default=FetchLimits.timeout, help="in seconds")
     fetching.add_argument("--resume-since", type=_utc_time, help="when the stopped run began")
 
-    ingesting = command(_ingest, "source", "target")
-    ingesting.add_argument("--currency", default="$", help="the symbol in coupon labels")
+    ingesting, loading = command(_ingest, "source", "target"), command(_load, "source", "target")
+    for decoder in (ingesting, loading):
+        decoder.add_argument("--currency", default="$", help="the symbol in coupon labels")
 
     filling = command(_panels, "source", "target")
     filling.add_argument("--top-categories-in", metavar="FOLDER", help="default: SOURCE")
@@ -150,6 +165,9 @@ def _parser() -> argparse.ArgumentParser:
 
     expiring = command(_expire, "source", "folder", "archive")
 
+    retiring = command(_retire, "folder")
+    retiring.add_argument("--keep", type=int, required=True, help="how many versions stay readable")
+
     command(_list)
     querying = command(_query)
     querying.add_argument("name", metavar="NAME", choices=named_queries())
@@ -158,7 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     querying.add_argument("--output", help="a new Parquet folder for the result")
 
     now = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
-    for timed in (ingesting, filling, running, expiring, querying):
+    for timed in (ingesting, loading, filling, running, expiring, querying):
         timed.add_argument("--as-of", type=_utc_time, default=now, help="in UTC; default: now")
     return parser
 

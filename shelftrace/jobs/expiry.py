@@ -1,21 +1,21 @@
 """Moving the rows that a full reload would drop from the stored histories to an archive."""
 
-import json
 import logging
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftrace import storage
 from shelftrace.functions.times import timestamp, year_start
-from shelftrace.operators.relational import broadcast_if_small, salted_join
+from shelftrace.operators.relational import lookup_join
 from shelftrace.operators.validation import HISTORIES
-from shelftrace.schemas import LISTING, LONG, STRING, TABLES, extended
+from shelftrace.schemas import LISTING, STRING, extended
 from shelftrace.session import concurrently
-from shelftrace.sinks.tables import Table, known_table
-from shelftrace.sources.tables import read_table, table_path
+from shelftrace.sinks.tables import Table
+from shelftrace.sinks.versioned import VersionedTable, replaced, traced_history
+from shelftrace.versions import Conflict, Part, Version
 
 log = logging.getLogger(__name__)
 
@@ -29,24 +29,92 @@ class Expired(NamedTuple):
     archived: int
 
 
-def archive_of(spark: SparkSession, archive: str, history: str) -> Table:
-    """The expired rows of a history, with their ``status`` and the number of the ``run``."""
-    schema = extended(TABLES[history], status=STRING, run=LONG)
-    return Table(spark, table_path(archive, history), schema, ["run"])
+def archive_of(spark: SparkSession, archive: str, history: str) -> VersionedTable:
+    """The expired rows of a history, with their ``status``."""
+    schema = extended(traced_history(spark, archive, history).schema, status=STRING)
+    return VersionedTable(spark, archive, f"expired_{history}", schema)
 
 
-def _marketplaces_to_trim(history: DataFrame, watched: DataFrame, as_of: datetime) -> DataFrame:
-    """All rows, with their ``status``, of the marketplaces that lose some rows but not all.
+def _is_current(as_of: datetime) -> Column:
+    return F.col("date").between(timestamp(year_start(as_of)), timestamp(as_of))
+
+
+def _census(rows: DataFrame, watched: DataFrame, as_of: datetime) -> DataFrame:
+    """For each stored listing: whether it is ``unwatched``, its ``rows``, and how many may stay."""
+    counts = F.count("*").alias("rows"), F.count_if(_is_current(as_of)).alias("current")
+    listed = watched.withColumn("is_listed", F.lit(True))
+    listings = rows.groupBy(LISTING).agg(*counts).join(listed, LISTING, "left")
+    unwatched = F.col("is_listed").isNull()
+    staying = F.when(unwatched, 0).otherwise(F.col("current"))
+    return storage.materialize(listings.withColumns({"unwatched": unwatched, "staying": staying}))
+
+
+def _with_status(rows: DataFrame, unwatched: DataFrame, size: int, as_of: datetime) -> DataFrame:
+    marked = lookup_join(rows, unwatched.select(*LISTING, "unwatched"), size, LISTING, "left")
+    status = F.when(F.col("unwatched"), "unwatched").when(~_is_current(as_of), "outside_year")
+    return marked.withColumn("status", status.otherwise(KEPT))
+
+
+def _note(history: VersionedTable) -> str:
+    return f"last expired from {history.name}"
+
+
+def _hand_over(history: VersionedTable, version: Version) -> int:
+    """Add the rows that last left the history to their archive, unless it has them already."""
+    if _note(history) not in version.notes:
+        return 0
+    folder, described = version.notes[_note(history)]
+    archive, part = archive_of(history.spark, folder, history.name), Part(*described)
+
+    def add(latest: Version) -> Version:
+        parts = archive.parts(latest)
+        return latest if part in parts else latest.changed({archive.name: [*parts, part]})
+
+    was_missing = part not in archive.parts(archive.versions.latest())
+    archive.versions.publish(add)
+    return part.rows * was_missing
+
+
+def _expire(
+    history: VersionedTable, base: Version, watched: DataFrame, folder: str, as_of: datetime
+) -> Expired:
+    """One narrow scan decides. A second rewrites the marketplaces that lose some rows but not all.
 
     One that would lose all is more likely missing from the watchlist than given up, and is spared.
     """
-    this_year = F.col("date").between(timestamp(year_start(as_of)), timestamp(as_of))
-    status = F.when(F.col("watched").isNull(), "unwatched").when(~this_year, "outside_year")
-    marked = salted_join(history, watched.withColumn("watched", F.lit(True)), LISTING, "left")
-    rows = marked.select(*history.columns, status.otherwise(KEPT).alias("status"))
-    stays = F.col("status") == KEPT
-    mixed = rows.groupBy("marketplace").agg((F.bool_or(stays) & ~F.bool_and(stays)).alias("mixed"))
-    return rows.join(broadcast_if_small(mixed.where("mixed")), "marketplace", "left_semi")
+    spark, rows = history.spark, history.read(base)
+    listings = _census(rows, watched, as_of)
+    sums = F.sum("rows"), F.sum("staying"), F.count_if("unwatched")
+    totals = listings.groupBy("marketplace").agg(*sums).toDF("name", "rows", "staying", "unwatched")
+    totals = totals.collect()
+    stored = sum(one.rows for one in totals)
+    if not (trimmed := {one.name: one.staying for one in totals if 0 < one.staying < one.rows}):
+        return Expired(stored, 0)
+
+    is_trimmed = F.col("marketplace").isin(list(trimmed))
+    unwatched = sum(one.unwatched for one in totals if one.name in trimmed)
+    lookup = listings.where(is_trimmed & F.col("unwatched"))
+    archive = archive_of(spark, folder, history.name)
+    staging = storage.own_folder(f"{history.folder}/_expiry-")
+    sorted_out = Table(spark, staging, archive.schema, ["status", "marketplace"])
+    try:
+        sorted_out.append(_with_status(rows.where(is_trimmed), lookup, unwatched, as_of))
+        leaving = archive.write(sorted_out.read(F.col("status") != KEPT))
+        staying = history.take_over(f"{staging}/status={KEPT}", trimmed)
+    finally:
+        storage.remove_own(spark, [staging])
+
+    def change(latest: Version) -> Version:
+        latest.check_unchanged(history.name, since=base)
+        parts = replaced(history.parts(latest, {one.name: one.rows for one in totals}), staying)
+        return latest.changed({history.name: parts}, {_note(history): (folder, leaving)})
+
+    try:
+        return Expired(stored - leaving.rows, _hand_over(history, history.versions.publish(change)))
+    except Conflict:
+        history.abandon(staying)
+        archive.abandon(leaving)
+        raise
 
 
 def expire_histories(
@@ -54,34 +122,26 @@ def expire_histories(
 ) -> dict[str, Expired]:
     """Archive and delete the rows of ``folder`` that are not of ``watched`` listings and this year.
 
-    What is to stay and to go is first saved in the archive as a plan. Carrying out a plan twice
-    does no harm, so a stopped run is completed by the next, and no row is lost or doubled. Complete
-    it before the next ingest.
+    One version of a history both drops the rows and records where they have been put, and a stopped
+    run's rows reach the archive with the next. That version is published only if the history is
+    still as it was read; otherwise the work is done again. So no row is lost or doubled, whatever
+    is ingested meanwhile.
     """
     spark = watched.sparkSession
     watched = storage.materialize(watched.select(LISTING).distinct())
 
     def expire(name: str) -> Expired:
-        history, expired = known_table(spark, folder, name), archive_of(spark, archive, name)
-        plan, state_file = f"{archive}/_plans/{name}", f"{archive}/_plans/{name}.json"
-
-        def carry_out(run: int) -> int:
-            rows = spark.read.schema(extended(history.schema, status=STRING)).parquet(plan)
-            stays = F.col("status") == KEPT
-            moved = expired.replace_if_nonempty(rows.where(~stays).withColumn("run", F.lit(run)))
-            history.replace_if_nonempty(rows.where(stays))
-            storage.write_text(spark, state_file, "")
-            return moved.rows
-
-        stopped_run = storage.read_text(spark, state_file)
-        archived = carry_out(json.loads(stopped_run)) if stopped_run else 0
-        trimmed = _marketplaces_to_trim(read_table(spark, folder, name), watched, as_of)
-        trimmed.write.parquet(plan, mode="overwrite")
-        run = max(map(int, expired.stored_folders()), default=0) + 1
-        storage.write_text(spark, state_file, json.dumps(run))
-        archived += carry_out(run)
-        outcome = Expired(history.read().count(), archived)
-        log.info("%s: kept %d rows and archived %d", name, *outcome)
-        return outcome
+        history, late = traced_history(spark, folder, name), 0
+        while True:
+            base = history.versions.latest()
+            late += _hand_over(history, base)
+            try:
+                with storage.working_tables(spark):
+                    kept, archived = _expire(history, base, watched, archive, as_of)
+            except Conflict as conflict:
+                log.warning("expiring again, because %s", conflict)
+            else:
+                log.info("%s: kept %d rows and archived %d", name, kept, late + archived)
+                return Expired(kept, late + archived)
 
     return concurrently(spark, expire, HISTORIES)

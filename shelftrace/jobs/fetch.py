@@ -1,7 +1,7 @@
 """The fetch stage: from the watchlist to landed responses."""
 
-import math
-from collections.abc import Iterator, Mapping
+import logging
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +16,18 @@ from shelftrace.operators.documents import (
 )
 from shelftrace.operators.histories import stack_histories
 from shelftrace.operators.numbering import numbered
-from shelftrace.operators.relational import broadcast_if_small, salted_join
-from shelftrace.schemas import LISTING, LONG, extended
+from shelftrace.operators.relational import broadcast_if_small, empty_frame
+from shelftrace.schemas import LISTING
 from shelftrace.sinks.tables import Table, store
-from shelftrace.sources.service import FETCHED, Client, FetchLimits, fetch_products
+from shelftrace.sources.service import LANDED, Client, FetchLimits, fetch_into_journal
 from shelftrace.sources.tables import table_path
-from shelftrace.storage import materialize, scratch_folder
+from shelftrace.storage import exists, materialize, own_folder
+from shelftrace.versions import Part, Version, VersionLog
 
-LANDED = extended(FETCHED, response_id=LONG)
+log = logging.getLogger(__name__)
 
-REQUESTS_PER_COMMIT = 1_000_000
+# The folder of the open run, as the one part of a table in the journal's versions.
+_RUN = "run"
 
 
 def watchlist_requests(watchlist: DataFrame, marketplaces: DataFrame) -> DataFrame:
@@ -85,12 +87,16 @@ def prioritized_requests(
     last = F.col("last_fetched_at")
     newest = F.max("fetched_at").alias("last_fetched_at")
     fetches = materialize(readable.groupBy(LISTING).agg(newest))
-    times = stack_histories(histories).select("history", *LISTING, "date")
+    earliest, latest = (time or as_of for time in fetches.agg(F.min(last), F.max(last)).first())
+    in_reach = F.col("date").between(timestamp(earliest - recent), timestamp(latest))
+    # Distinct times are bounded by the calendar, so no listing is hot in the join.
+    times = stack_histories(histories).where(in_reach).select("history", *LISTING, "date")
     activity = (
-        salted_join(times, fetches, LISTING)
+        times.distinct()
+        .join(fetches, LISTING)
         .where((F.col("date") > last - F.lit(recent)) & (F.col("date") <= last))
         .groupBy(LISTING)
-        .agg(F.count_distinct("history", "date").alias("points"))
+        .agg(F.count("*").alias("points"))
     )
     points = F.when(last.isNotNull(), F.zeroifnull("points"))
     listings = requests.distinct().join(fetches, LISTING, "left").join(activity, LISTING, "left")
@@ -111,45 +117,87 @@ def landed_responses(spark: SparkSession, landing: str) -> Table:
     return Table(spark, table_path(landing, "responses"), LANDED)
 
 
-def _portions(requests: DataFrame, size: int) -> Iterator[DataFrame]:
-    """Divide a work list into parts of about ``size`` requests that can be read separately."""
-    count = math.ceil(requests.count() / size)
-    if count <= 1:
-        yield requests
-        return
-    numbered = requests.withColumn("portion", F.pmod(F.hash(*LISTING), F.lit(count)))
-    folder = scratch_folder(requests.sparkSession)
-    stored = store(numbered.hint("rebalance", "portion"), folder, "requests", ["portion"])
-    for portion in range(count):
-        yield stored.where(F.col("portion") == portion).drop("portion")
+class _Run:
+    """The fetch run that is open in a landing folder: its numbered requests and saved answers."""
+
+    def __init__(self, spark: SparkSession, landing: str):
+        self.spark, self.landed = spark, landed_responses(spark, landing)
+        self.versions = VersionLog(spark, f"{landing}/_journal")
+        self.version = self.versions.latest()
+
+    def is_open(self, digest: str | None = None) -> bool:
+        _, tables, notes = self.version
+        return bool(tables.get(_RUN)) and digest in (None, notes["digest"])
+
+    def path(self, name: str) -> str:
+        return f"{self.versions.folder}/{self.version.tables[_RUN][0].folder}/{name}"
+
+    def open(self, requests: DataFrame, digest: str) -> None:
+        (highest,) = self.landed.read().agg(F.max("response_id")).first()
+        first_id, folder = 0 if highest is None else highest + 1, self.versions.folder
+        part = Part(own_folder(f"{folder}/run-").removeprefix(f"{folder}/"), rows=0)
+        with_ids = requests.withColumn("response_id", F.monotonically_increasing_id() + first_id)
+        with_ids.write.parquet(f"{folder}/{part.folder}/requests")
+        self._record([part], digest=digest, first_id=first_id)
+
+    def answers(self) -> DataFrame:
+        if not exists(self.spark, path := self.path("answers")):
+            return empty_frame(self.spark, LANDED)
+        return self.spark.read.schema(LANDED).parquet(path, recursiveFileLookup=True)
+
+    def unanswered(self) -> DataFrame:
+        requests = self.spark.read.parquet(self.path("requests"))
+        return requests.join(self.answers(), "response_id", "left_anti")
+
+    def responses(self) -> DataFrame:
+        return self.landed.read(F.col("response_id") >= self.version.notes["first_id"])
+
+    def close(self) -> None:
+        """Land each saved answer once, even if an earlier attempt at that was stopped."""
+        answers = self.answers().dropDuplicates(["response_id"])
+        self.landed.append(answers.join(self.responses(), "response_id", "left_anti"))
+        self._record([])
+        for folder in self.versions.retire(keep=1):
+            log.info("the journal %s has been landed and can be deleted", folder)
+
+    def _record(self, parts: list[Part], **notes: object) -> None:
+        def change(latest: Version) -> Version:
+            latest.check_unchanged(_RUN, since=self.version)
+            return latest.changed({_RUN: parts}, notes)
+
+        self.version = self.versions.publish(change)
+
+
+def _digest(requests: DataFrame) -> str:
+    """Equal for work lists that ask for the same listings equally often."""
+    hashes = F.xxhash64("domain_id", *LISTING).cast("decimal(38, 0)")
+    return "{} requests with digest {}".format(*requests.agg(F.count("*"), F.sum(hashes)).first())
+
+
+def land_stopped_run(spark: SparkSession, landing: str) -> None:
+    """Add the answers that a stopped run has saved, if any, to the landed responses."""
+    if (run := _Run(spark, landing)).is_open():
+        run.close()
 
 
 def run_fetch(
-    requests: DataFrame,
-    client: Client,
-    landing: str,
-    limits: FetchLimits = FetchLimits(),
-    requests_per_commit: int = REQUESTS_PER_COMMIT,
+    requests: DataFrame, client: Client, landing: str, limits: FetchLimits = FetchLimits()
 ) -> DataFrame:
     """Send all requests, add the answers to the landing folder and return them as landed.
 
-    Failures do not stop the run; they are listed in the table ``failed_requests``. Answers are
-    committed in portions, so a stopped run keeps what it has paid for and can be completed with
-    :func:`open_requests`. Losing an executor repeats only the requests of its running tasks.
+    Failures do not stop the run; they are listed in the table ``failed_requests``. Every task keeps
+    a journal of its answers, so a lost executor or a stop repeats only the last few seconds. Given
+    the same requests again, a stopped run goes on. Given others, its answers are landed first.
     """
-    table = landed_responses(requests.sparkSession, landing)
-
-    def next_id() -> int:
-        (highest,) = table.read().agg(F.max("response_id")).first()
-        return 0 if highest is None else highest + 1
-
-    first_ids = []
-    for portion in _portions(requests, requests_per_commit):
-        first_ids.append(next_id())
-        response_id = F.monotonically_increasing_id() + first_ids[-1]
-        table.append(fetch_products(portion, client, limits).withColumn("response_id", response_id))
-
-    landed = table.read(F.col("response_id") >= first_ids[0])
+    run, digest = _Run(requests.sparkSession, landing), _digest(requests)
+    if not run.is_open(digest):
+        if run.is_open():
+            run.close()
+        run.open(requests, digest)
+    fetch_into_journal(run.unanswered(), client, run.path("answers"), limits)
+    run.close()
+
+    landed = run.responses()
     _, failed = split_by_status(landed)
     store(failed.drop("body"), landing, "failed_requests")
     return landed

@@ -1,7 +1,9 @@
 """The ingest stage: from landed responses to six year-to-date histories and the rejects."""
 
+import json
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +21,10 @@ from shelftrace.operators.time_range import year_to_date
 from shelftrace.operators.validation import HISTORIES, rejected, validate_responses
 from shelftrace.schemas import TABLES
 from shelftrace.session import concurrently
-from shelftrace.sinks.tables import Written, known_table
-from shelftrace.sources.tables import UNFINISHED, progress_file, read_table, table_path
+from shelftrace.sinks.tables import Written
+from shelftrace.sinks.versioned import Replacement, known_table, publish_together
+from shelftrace.sources.tables import read_table, read_tables
+from shelftrace.versions import Part, VersionLog
 
 log = logging.getLogger(__name__)
 
@@ -28,9 +32,20 @@ REJECTS = "rejects"
 INGESTED_TABLES = (*HISTORIES, REJECTS)
 
 
-def _completed_by(spark: SparkSession, target: str, table: str) -> str | None:
-    is_stored = storage.exists(spark, table_path(target, table))
-    return storage.read_text(spark, progress_file(target, table)) if is_stored else None
+def _note(table: str) -> str:
+    return f"last ingested into {table}"
+
+
+def _progress_file(target: str, table: str) -> str:
+    return f"{target}/_finished/{table}.json"
+
+
+def _finished_part(spark: SparkSession, target: str, table: str, run: str) -> Part | None:
+    """What a stopped attempt at ``run`` has written for a table. A torn record counts as none."""
+    with suppress(json.JSONDecodeError):
+        written_by, part = json.loads(storage.read_text(spark, _progress_file(target, table)) or "")
+        return Part(*part) if written_by == run else None
+    return None
 
 
 def run_ingest(
@@ -46,8 +61,9 @@ def run_ingest(
     """Decode the responses in ``source`` into ``tables`` of ``target``.
 
     Histories are replaced marketplace by marketplace; one for which nothing was decoded keeps its
-    stored rows. Each completed table is recorded, and starting again with the same files and
-    arguments writes only those that are missing. Returns what this call wrote.
+    stored rows. All tables are published as one version, and readers see the old ones until then.
+    Each completed table is recorded, and starting again with the same files and arguments writes
+    only those that are missing. Returns what this call wrote.
 
     Every fetch repeats a product's past, and every response counts. If ``source`` holds several
     fetch runs, ``fetched_since`` selects the last. ``before_write`` is told each table as it is
@@ -56,7 +72,10 @@ def run_ingest(
     responses = read_table(spark, source, "responses")
     landed = storage.files_digest(responses)
     run = f"{landed}; since {fetched_since}; as of {as_of}; in {currency_symbol}"
-    missing = [name for name in tables if _completed_by(spark, target, name) != run]
+    notes = VersionLog(spark, target).latest().notes
+    unpublished = [name for name in tables if notes.get(_note(name)) != run]
+    parts = {name: _finished_part(spark, target, name, run) for name in unpublished}
+    missing = [name for name in unpublished if not parts[name]]
     log.info("%d of %d tables are still to be written", len(missing), len(tables))
 
     if fetched_since:
@@ -68,26 +87,30 @@ def run_ingest(
         this_year = {name: series_between(name, year_start(as_of), as_of) for name in histories}
         validated = storage.materialize(validated.withColumns(this_year))
 
-    def write(name: str) -> Written:
-        table = known_table(spark, target, name)
-        storage.write_text(spark, progress_file(target, name), UNFINISHED)
+    def write(name: str) -> Part:
         before_write(name)
         if name == REJECTS:
-            written = table.replace(rejected(validated))
+            rows = rejected(validated)
         else:
-            history = unpack_history(validated, name, currency_symbol)
-            written = table.replace_if_nonempty(year_to_date(history, as_of))
-            if written.skipped:
-                log.warning("%s keeps its old rows for %s", name, written.skipped)
-        storage.write_text(spark, progress_file(target, name), run)
-        return written
-
-    return concurrently(spark, write, missing)
+            rows = year_to_date(unpack_history(validated, name, currency_symbol), as_of)
+        part = known_table(spark, target, name).write(rows)
+        storage.write_text(spark, _progress_file(target, name), json.dumps([run, part]))
+        return part
+
+    replacements = [
+        Replacement(known_table(spark, target, name), part, None if name == REJECTS else ())
+        for name, part in (parts | concurrently(spark, write, missing)).items()
+    ]
+    outcomes = publish_together(replacements, dict.fromkeys(map(_note, unpublished), run))
+    for name in histories:
+        if outcomes[name].skipped:
+            log.warning("%s keeps its old rows for %s", name, outcomes[name].skipped)
+    return {name: outcomes[name] for name in missing}
 
 
 def stored_histories(spark: SparkSession, target: str) -> DataFrame:
     """The six histories of ``target`` as one table. Columns that a history lacks are null."""
-    tables = {name: read_table(spark, target, name) for name in HISTORIES}
+    tables = dict(zip(HISTORIES, read_tables(spark, target, *HISTORIES)))
     return stack_histories(tables).select(STACKED_COLUMNS)
 
 

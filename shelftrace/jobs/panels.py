@@ -18,8 +18,9 @@ from shelftrace.operators.relational import narrow_to, union_all
 from shelftrace.schemas import DATE, LISTING, TABLES, extended
 from shelftrace.session import cached, concurrently, default_settings
 from shelftrace.sinks.keyed import KeyedTable, keyed_table
-from shelftrace.sinks.tables import CsvTable, Table, Written, known_table
-from shelftrace.sources.tables import read_table, read_top_categories, table_path
+from shelftrace.sinks.tables import CsvTable, Table, Written
+from shelftrace.sinks.versioned import Replacement, known_table, publish_together
+from shelftrace.sources.tables import read_parts, read_tables, read_top_categories, table_path
 from shelftrace.storage import materialize
 
 PANELS = ("price_panel", "category_panel", "sub_category_panel")
@@ -44,11 +45,10 @@ def run_panels(
     """Rebuild the three panels of ``target`` and their CSV copies, and print their first rows.
 
     All marketplaces are replaced, or only ``marketplaces``; one without ranked listings ends up
-    empty. ``top_categories`` defaults to those of ``source``. Any failed write fails the run, and
-    running it again is always safe.
+    empty. ``top_categories`` defaults to those of ``source``. The three tables are published as
+    one version. Any failed write fails the run before that, and running it again is always safe.
     """
-    prices = read_table(spark, source, "new_price_history")
-    ranks = read_table(spark, source, "category_rank_history")
+    prices, ranks = read_tables(spark, source, "new_price_history", "category_rank_history")
     if top_categories is None:
         top_categories = read_top_categories(spark, source)
     if marketplaces is not None:
@@ -67,11 +67,12 @@ def run_panels(
     }
     leading = panels.leading_listings(frame)
 
-    def write_table(name: str) -> Written:
+    def write_table(name: str) -> Replacement:
         table = known_table(spark, target, name)
-        written = table.replace(dense_rows(spans[name]), marketplaces)
-        panels.panel_head(table.read().join(leading, LISTING, "left_semi")).show(truncate=40)
-        return written
+        part = table.write(dense_rows(spans[name]))
+        written = read_parts(spark, target, [part] if part.rows else [], table.schema)
+        panels.panel_head(written.join(leading, LISTING, "left_semi")).show(truncate=40)
+        return Replacement(table, part, marketplaces)
 
     def write_csv(name: str) -> Written:
         rows = dense_rows(spans[name], sorted_by=LISTING)
@@ -83,7 +84,8 @@ def run_panels(
     with default_settings(spark, _FILL_SETTINGS), ExitStack() as fills:
         for rows in spans.values():
             fills.enter_context(cached(rows))
-        return concurrently(spark, lambda output: writes[output](), writes)
+        outcomes = concurrently(spark, lambda output: writes[output](), writes)
+    return outcomes | publish_together([outcomes[name] for name in PANELS])
 
 
 def run_both_stages(

@@ -108,6 +108,15 @@ def salted_join(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, size: int, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a ``lookup`` of at most ``size`` rows: by broadcast if those are few, or else salted."""
+    if size <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest in ``order``. Only each task's winners are shuffled."""
     others = [name for name in rows.columns if name not in keys]

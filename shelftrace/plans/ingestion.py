@@ -1,16 +1,17 @@
 """Fetching product documents and turning them into histories."""
 
 from contextlib import suppress
-from datetime import datetime, time
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelftrace.analytics.drift import field_drift
-from shelftrace.jobs import fetch, ingest
+from shelftrace.jobs import fetch, ingest, loads
 from shelftrace.operators.histories import unpack_all_slots
 from shelftrace.operators.validation import HISTORIES, rejected, validate_responses
 from shelftrace.plans import AS_OF
 from shelftrace.sinks.tables import store
+from shelftrace.sinks.versioned import begin_as_copy
 from shelftrace.sources.service import FetchLimits, replay_client, with_recorded_answers
 from shelftrace.sources.tables import read_table, read_tables
 from shelftrace.storage import scratch_folder
@@ -48,7 +49,7 @@ def fetch_priority(
     spark: SparkSession, data_dir: str, target: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Store the watchlist as the next work list, with the listings that changed most first."""
-    histories = {name: read_table(spark, data_dir, name) for name in HISTORIES}
+    histories = dict(zip(HISTORIES, read_tables(spark, data_dir, *HISTORIES)))
     requests = watchlist_requests(spark, data_dir)
     responses = read_table(spark, data_dir, "responses")
     ordered = fetch.prioritized_requests(requests, responses, histories, as_of)
@@ -85,6 +86,17 @@ def resume_stopped_ingest(
     return ingest.audit_histories(ingest.stored_histories(spark, target))
 
 
+def publish_history_versions(
+    spark: SparkSession, data_dir: str, target: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Publish three weekly loads over a copy of the histories, and sum up every version."""
+    target, responses = target or scratch_folder(spark), read_table(spark, data_dir, "responses")
+    begin_as_copy(spark, data_dir, target, HISTORIES)
+    for weeks_ago in (2, 1, 0):
+        loads.publish_load(responses, target, as_of - timedelta(weeks=weeks_ago))
+    return loads.version_summary(spark, target)
+
+
 def _ingest_one(
     history: str, spark: SparkSession, data_dir: str, target: str | None, as_of: datetime
 ) -> DataFrame:

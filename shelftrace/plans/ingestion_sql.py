@@ -3,6 +3,7 @@
 from shelftrace.plans.common_sql import (
     ALL_HISTORIES,
     EPOCH,
+    NEW_YEAR,
     NOW,
     POINTS,
     PRODUCTS,
@@ -60,6 +61,28 @@ SELECT history, marketplace, count(*) AS row_count, count(DISTINCT asin) AS list
 FROM ({INGEST_HISTORIES}) GROUP BY ALL
 """
 
+PUBLISH_HISTORY_VERSIONS = f"""
+WITH loads AS (SELECT n AS load, {NOW} - to_weeks((3 - n)::INT) AS as_of FROM range(1, 4) t(n)),
+sources AS (
+    SELECT 0 AS load, history, marketplace, asin, NULL::TIMESTAMP AS fetched_at,
+        NULL::BIGINT AS response_id, date, coalesce(price, rank) AS value
+    FROM {ALL_HISTORIES}
+    UNION ALL
+    SELECT load, history, marketplace, asin, fetched_at, response_id, date,
+        CASE WHEN history LIKE '%rank%' THEN value
+            WHEN history <> 'coupon_history' THEN value / 100 END
+    FROM {POINTS} p ASOF JOIN loads ON p.fetched_at <= loads.as_of
+    WHERE date BETWEEN {NEW_YEAR} AND as_of
+)
+SELECT n::INT AS version, history, marketplace, asin, response_id, count(*) AS row_count,
+    max(date) AS last_date, avg(value) FILTER (value > 0) AS mean_value
+FROM sources JOIN range(4) t(n) ON load <= n
+GROUP BY n, history, marketplace, asin, fetched_at, response_id
+QUALIFY row_number() OVER (
+    PARTITION BY n, history, marketplace, asin ORDER BY fetched_at DESC NULLS LAST, response_id DESC
+) = 1
+"""
+
 
 def _history(name: str, columns: str) -> str:
     return f"SELECT marketplace, asin, {columns} FROM ({INGEST_HISTORIES}) WHERE history = '{name}'"

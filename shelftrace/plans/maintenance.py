@@ -20,8 +20,8 @@ from shelftrace.plans import AS_OF
 from shelftrace.plans.ingestion import watchlist_requests
 from shelftrace.plans.panels import panel_sources
 from shelftrace.schemas import LISTING, TIMESTAMP
-from shelftrace.session import concurrently
-from shelftrace.sinks.tables import known_table, store
+from shelftrace.sinks.tables import store
+from shelftrace.sinks.versioned import begin_as_copy, known_table
 from shelftrace.sources.tables import read_table, read_tables
 from shelftrace.storage import scratch_folder
 
@@ -75,14 +75,11 @@ def expire_stored_histories(
     """Archive unwatched and out-of-year rows from a copy of the histories; show each row's fate."""
     target = target or scratch_folder(spark)
     archive = f"{target}/archive"
-    tables = {name: known_table(spark, target, name) for name in HISTORIES}
-    absent = [name for name, table in tables.items() if not table.stored_folders()]
-    sources = dict(zip(absent, read_tables(spark, data_dir, *absent)))
-    concurrently(spark, lambda name: tables[name].replace(sources[name]), sources)
+    begin_as_copy(spark, data_dir, target, HISTORIES)
     expiry.expire_histories(watchlist_requests(spark, data_dir), target, archive, as_of)
     rows = {
-        name: union_all([table.read(), expiry.archive_of(spark, archive, name).read()])
-        for name, table in tables.items()
+        name: union_all([kept, expiry.archive_of(spark, archive, name).read()])
+        for name, kept in zip(HISTORIES, read_tables(spark, target, *HISTORIES))
     }
     return stack_histories(rows).select(*STACKED_COLUMNS, "status").fillna(expiry.KEPT, "status")
 

@@ -1,11 +1,8 @@
 """A table with a key, whose writes are as small as its changes."""
 
-import json
 from collections.abc import Callable, Sequence
-from contextlib import suppress
 from dataclasses import dataclass
-from itertools import count
-from typing import NamedTuple
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +12,14 @@ from shelftrace import storage
 from shelftrace.operators.relational import empty_frame, latest_per_key, only_keys, union_all
 from shelftrace.schemas import BOOLEAN, extended
 from shelftrace.session import cached
+from shelftrace.versions import Part, Version, VersionLog
 
 MAX_DELTAS = 16
 
 _GONE = "_gone"
 
-
-class _State(NamedTuple):
-    version: int
-    parts: list[list[int]]
-    """The folder number and the row count of the base, and of each delta from old to new."""
-    batch: int | None
+# The one table of a folder's versions. Its parts are the base, and each delta from old to new.
+_ROWS = "rows"
 
 
 @dataclass(frozen=True)
@@ -33,21 +27,23 @@ class KeyedTable:
     """A Parquet folder of base rows and one for each later change, which :meth:`read` overlays.
 
     Deltas are folded into the base once they have as many rows as it has, so a row is rewritten a
-    few times on average. A change counts only when a small state file names its folder, and a
-    stopped write therefore leaves the table as it was. Folders that it no longer names are reused.
+    few times on average. Each change is a :mod:`version <shelftrace.versions>`, so a stopped write
+    leaves the table as it was, and a frame keeps its rows while the table changes. The process that
+    wrote a folder removes it once it has been out of use for ``keep_replaced``.
 
     Keys may be null. Files are sorted by ``keys``, so the most selective should come first. A table
-    takes one writer at a time.
+    takes one writer at a time, and a write that another has overtaken fails.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
+    keep_replaced: timedelta = timedelta(hours=6)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that match one of the distinct partial keys ``among``."""
-        parts = self._state().parts
+        parts = self._parts()
         if not parts:
             return empty_frame(self.spark, self.schema)
         rows = self._rows(parts) if among is None else only_keys(self._rows(parts), among)
@@ -55,7 +51,7 @@ class KeyedTable:
 
     def last_batch(self) -> int | None:
         """The ``batch`` that the latest :meth:`upsert` was given."""
-        return self._state().batch
+        return self._latest().notes.get("batch")
 
     def replace(self, rows: DataFrame) -> int:
         return self._add(rows.withColumn(_GONE, F.lit(False)), keep=0, batch=None)
@@ -75,7 +71,7 @@ class KeyedTable:
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> int:
         """Store what ``combine(stored, changes)`` changes. Both have one row per key."""
-        if not self._state().parts:
+        if not self._parts():
             return self.upsert(changes)
         with cached(changes):
             nearby = self.read(among=changes.select(self.keys[0]).distinct())
@@ -84,34 +80,31 @@ class KeyedTable:
 
     def restate(self, rows: DataFrame, among: DataFrame) -> int:
         """Make ``rows`` all that matches ``among``, writing only where that differs from now."""
-        if not self._state().parts:
+        if not self._parts():
             return self.upsert(rows)
         with cached(self.read(among=among)) as stored, cached(rows.select(stored.columns)) as new:
             gone = stored.select(*self.keys).subtract(new.select(*self.keys))
             return self.upsert(new.subtract(stored), gone)
 
-    def _state(self) -> _State:
-        """Versions take turns at two files, so one is whole even if a write was stopped."""
-        states = [_State(0, [], None)]
-        for turn in (0, 1):
-            text = storage.read_text(self.spark, f"{self.path}/_state_{turn}.json")
-            with suppress(json.JSONDecodeError):
-                states.append(_State(*json.loads(text or "")))
-        return max(states, key=lambda state: state.version)
+    def _latest(self) -> Version:
+        return VersionLog(self.spark, self.path).latest()
+
+    def _parts(self) -> list[Part]:
+        return self._latest().tables.get(_ROWS, [])
 
-    def _rows(self, parts: list[list[int]]) -> DataFrame:
+    def _rows(self, parts: list[Part]) -> DataFrame:
         """All that ``parts`` hold. ``_turn`` is 0 in the first and counts up."""
         reader = self.spark.read.schema(extended(self.schema, **{_GONE: BOOLEAN}))
         return union_all(
-            reader.parquet(f"{self.path}/rows_{folder}").withColumn("_turn", F.lit(age))
-            for age, (folder, _) in enumerate(parts)
+            reader.parquet(f"{self.path}/{part.folder}").withColumn("_turn", F.lit(age))
+            for age, part in enumerate(parts)
         )
 
     def _matching(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         key = F.struct(*self.keys)
         return rows.join(others.select(key.alias("_key")), key == F.col("_key"), how)
 
-    def _overlaid(self, rows: DataFrame, parts: list[list[int]]) -> DataFrame:
+    def _overlaid(self, rows: DataFrame, parts: list[Part]) -> DataFrame:
         if len(parts) == 1:
             return rows
         deltas = latest_per_key(rows.where(F.col("_turn") > 0), self.keys, ["_turn"])
@@ -119,22 +112,27 @@ class KeyedTable:
 
     def _add(self, rows: DataFrame, keep: int | None, batch: int | None) -> int:
         """Write a part, and commit it after the first ``keep`` of the present ones, or all."""
-        state, observation = self._state(), Observation()
-        folder = next(number for number in count() if number not in dict(state.parts))
+        base, observation = self._latest(), Observation()
+        path, parts = storage.own_folder(f"{self.path}/rows_"), base.tables.get(_ROWS, [])
         ordered = rows.select(*self.schema.names, _GONE).sortWithinPartitions(*self.keys)
-        counted = ordered.observe(observation, F.count("*").alias("rows"))
-        counted.write.parquet(f"{self.path}/rows_{folder}", mode="overwrite")
-        written = observation.get["rows"]
-        parts = state.parts[:keep] + ([[folder, written]] if written else [])
-        state = _State(state.version + 1, parts, batch)
-        state_file = f"{self.path}/_state_{state.version % 2}.json"
-        storage.write_text(self.spark, state_file, json.dumps(state))
-        return written
+        ordered.observe(observation, F.count("*").alias("rows")).write.parquet(path)
+        part = Part(path.rpartition("/")[2], observation.get["rows"])
+
+        def change(latest: Version) -> Version:
+            latest.check_unchanged(_ROWS, since=base)
+            filled = [one for one in (*parts[:keep], part) if one.rows]
+            return latest.changed({_ROWS: filled}, {"batch": batch})
+
+        version = VersionLog(self.spark, self.path).publish(change)
+        unused = {part.folder, *base.folders()} - version.folders()
+        delay = self.keep_replaced.total_seconds()
+        storage.remove_own(self.spark, [f"{self.path}/{folder}" for folder in unused], delay)
+        return part.rows
 
     def _compact(self) -> None:
-        _, parts, batch = self._state()
-        deltas = parts[1:]
-        if deltas and sum(rows for _, rows in deltas) >= parts[0][1]:
+        _, tables, notes = self._latest()
+        deltas, batch = tables[_ROWS][1:], notes["batch"]
+        if deltas and sum(part.rows for part in deltas) >= tables[_ROWS][0].rows:
             self._add(self.read().withColumn(_GONE, F.lit(False)), keep=0, batch=batch)
         elif len(deltas) > MAX_DELTAS:
             self._add(latest_per_key(self._rows(deltas), self.keys, ["_turn"]), keep=1, batch=batch)

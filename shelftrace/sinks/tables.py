@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from shelftrace import storage
 from shelftrace.functions.times import month_bucket, week_bucket
 from shelftrace.operators.relational import empty_frame
-from shelftrace.schemas import DATE, INT, TABLES
+from shelftrace.schemas import DATE, INT
 from shelftrace.sources.tables import in_declared_form, table_path
 
 log = logging.getLogger(__name__)
@@ -155,13 +155,6 @@ class CsvTable(Table):
         return super().read(where).fillna("", "asin")
 
 
-def known_table(
-    spark: SparkSession, folder: str, name: str, folders: Sequence[str] = ("marketplace",)
-) -> Table:
-    """The table ``name`` of a folder, with its declared schema."""
-    return Table(spark, table_path(folder, name), TABLES[name], folders)
-
-
 def table_like(
     rows: DataFrame, folder: str, name: str, folders: Sequence[str] = ("marketplace",)
 ) -> Table:

@@ -9,6 +9,7 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
@@ -17,11 +18,15 @@ from itertools import islice
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelftrace.operators.documents import newest_per_listing
-from shelftrace.schemas import INT, LISTING, LONG, STRING, TIMESTAMP, struct
+from shelftrace.schemas import INT, LISTING, LONG, STRING, TIMESTAMP, extended, struct
+from shelftrace.storage import full_uri
 
 Request = dict[str, Any]
 Answer = tuple[int | None, str | None]
@@ -35,18 +40,24 @@ FETCHED = struct(
     body=STRING,
     fetched_at=TIMESTAMP,
 )
+LANDED = extended(FETCHED, response_id=LONG)
 
 # Bodies can be large, so answers leave a task in small batches.
 _ANSWERS_PER_BATCH = 256
+_CHARS_PER_JOURNAL_FILE = 2**24
 
 
 @dataclass(frozen=True)
 class FetchLimits:
-    """At most ``tasks * requests_per_task`` requests run at once, each for ``timeout`` s."""
+    """At most ``tasks * requests_per_task`` requests run at once, each for ``timeout`` s.
+
+    A task saves its answers with the first one that comes ``journal_every`` s after the last save.
+    """
 
     tasks: int = 8
     requests_per_task: int = 4
     timeout: float = 30.0
+    journal_every: float = 10.0
 
 
 @dataclass(frozen=True)
@@ -140,3 +151,57 @@ def fetch_products(
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     return requests.repartition(limits.tasks).mapInArrow(fetch, FETCHED)
+
+
+class _Journal:
+    """The saved answers of one task, as Parquet files that appear whole or not at all."""
+
+    def __init__(self, uri: str):
+        self.files, self.folder = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        self.files.create_dir(self.folder)
+
+    def answered(self) -> set[int]:
+        entries = self.files.get_file_info(FileSelector(self.folder))
+        if not (paths := [entry.path for entry in entries if entry.extension == "parquet"]):
+            return set()
+        (ids,) = pq.read_table(paths, columns=["response_id"], filesystem=self.files).columns
+        return set(ids.to_pylist())
+
+    def save(self, answers: list[Request]) -> None:
+        name, table = uuid.uuid4().hex, pa.Table.from_pylist(answers, to_arrow_schema(LANDED))
+        pq.write_table(table, f"{self.folder}/_{name}", filesystem=self.files)
+        self.files.move(f"{self.folder}/_{name}", f"{self.folder}/{name}.parquet")
+
+
+def _in_portions(answers: Iterable[Request], seconds: float) -> Iterator[list[Request]]:
+    pending, size, due = [], 0, time.monotonic() + seconds
+    for answer in answers:
+        pending.append({name: answer[name] for name in LANDED.names})
+        size += len(answer["body"] or "") + len(answer["asin"])
+        if size >= _CHARS_PER_JOURNAL_FILE or time.monotonic() >= due:
+            yield pending
+            pending, size, due = [], 0, time.monotonic() + seconds
+    if pending:
+        yield pending
+
+
+def fetch_into_journal(
+    requests: DataFrame, client: Client, journal: str, limits: FetchLimits = FetchLimits()
+) -> None:
+    """Send stored ``requests``, each with a ``response_id``, and save the answers as they come.
+
+    Each task writes a folder of its own below ``journal``. If Spark runs it again, it skips what is
+    there. Executors open the folder with ``pyarrow.fs``, which must know its file system.
+    """
+    folder = f"{full_uri(requests.sparkSession, journal)}/{uuid.uuid4().hex}"
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = _Journal(f"{folder}-{TaskContext.get().partitionId()}")
+        answered, rows = own.answered(), (row for batch in batches for row in batch.to_pylist())
+        unanswered = (row for row in rows if row["response_id"] not in answered)
+        for portion in _in_portions(_answers(unanswered, client, limits), limits.journal_every):
+            own.save(portion)
+        yield from ()
+
+    tasks = requests.repartition(limits.tasks).mapInArrow(fetch, LANDED)
+    tasks.write.format("noop").mode("append").save()

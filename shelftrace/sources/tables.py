@@ -1,13 +1,16 @@
 """Reading the known tables of a folder, always with their declared schemas."""
 
 import re
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelftrace import storage
-from shelftrace.schemas import TABLES
+from shelftrace.operators.relational import empty_frame, lookup_join, union_all
+from shelftrace.schemas import LISTING, STRING, TABLES, extended
+from shelftrace.versions import Part, VersionLog, parts_folder, plain_folder
 
 # The category names that count as top level, in every marketplace, unless a folder lists its own.
 DEFAULT_TOP_CATEGORIES = [
@@ -20,27 +23,10 @@ DEFAULT_TOP_CATEGORIES = [
     "Office Products",
 ]
 
-UNFINISHED = ""
-
-
-class UnfinishedTable(RuntimeError):
-    """An ingest has begun to replace a table and has not finished."""
-
 
 def table_path(folder: str, name: str) -> str:
-    """Where a folder keeps a table, be it one file or a directory of files."""
-    return f"{folder}/{name}.parquet"
-
-
-def progress_file(folder: str, name: str) -> str:
-    """The file that names the run which completed a table; empty while one is at work on it."""
-    return f"{folder}/_finished/{name}"
-
-
-def _finished_path(spark: SparkSession, folder: str, name: str) -> str:
-    if storage.read_text(spark, progress_file(folder, name)) == UNFINISHED:
-        raise UnfinishedTable(f"the ingest of {name} is unfinished; wait for it or start it again")
-    return table_path(folder, name)
+    """Where a folder keeps a plain table, be it one file or a directory of files."""
+    return f"{folder}/{plain_folder(name)}"
 
 
 def in_declared_form(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -49,15 +35,65 @@ def in_declared_form(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.fillna("", "marketplace") if "marketplace" in schema.names else rows
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of a folder. Raises :class:`UnfinishedTable` while an ingest is replacing it."""
-    schema, path = TABLES[name], _finished_path(spark, folder, name)
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     rows = spark.read.schema(schema).parquet(path)
     return rows if storage.is_file(spark, path) else in_declared_form(rows, schema)
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, folder, name) for name in names]
+def _stacked(spark: SparkSession, folder: str, parts: dict[int, Part], schema: StructType):
+    """The rows that still count in each of ``parts``, with its number as ``_turn``."""
+    return union_all(
+        read_parquet(spark, f"{folder}/{part.folder}", schema)
+        .where(F.col("marketplace").isin(part.marketplaces))
+        .withColumn("_turn", F.lit(turn))
+        for turn, part in parts.items()
+    )
+
+
+def _without_superseded(rows: DataFrame, folder: str, parts: list[Part]) -> DataFrame:
+    own = rows.drop("_turn")
+    if not (superseding := {turn: part for turn, part in enumerate(parts) if part.supersedes}):
+        return own
+    listings = _stacked(rows.sparkSession, folder, superseding, own.schema).groupBy(LISTING)
+    newest = listings.agg(F.max("_turn").alias("_newest"))
+    if rows.isStreaming:
+        marked = rows.join(newest, LISTING, "left")
+    else:
+        marked = lookup_join(rows, newest, sum(part.supersedes for part in parts), LISTING, "left")
+    return marked.where(F.col("_turn") >= F.zeroifnull("_newest")).select(own.columns)
+
+
+def read_parts(
+    spark: SparkSession, folder: str, parts: list[Part], schema: StructType
+) -> DataFrame:
+    """The table that ``parts`` make together."""
+    if not parts:
+        return empty_frame(spark, schema)
+    rows = _stacked(spark, folder, dict(enumerate(parts)), schema)
+    return _without_superseded(rows, folder, parts)
+
+
+def read_tables(
+    spark: SparkSession, folder: str, *names: str, version: int | None = None
+) -> list[DataFrame]:
+    """Tables of a folder as they are in one ``version``, by default the latest.
+
+    They keep these rows, whatever is published later, until the version is retired.
+    """
+    versions = VersionLog(spark, folder)
+    published = (versions.latest() if version is None else versions.get(version)).tables
+    return [
+        read_parts(spark, folder, published[name], TABLES[name])
+        if name in published
+        else read_parquet(spark, table_path(folder, name), TABLES[name])
+        for name in names
+    ]
+
+
+def read_table(
+    spark: SparkSession, folder: str, name: str, version: int | None = None
+) -> DataFrame:
+    return read_tables(spark, folder, name, version=version)[0]
 
 
 def read_top_categories(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,17 +103,40 @@ def read_top_categories(spark: SparkSession, folder: str) -> DataFrame:
     return spark.range(1).select(F.explode(F.lit(DEFAULT_TOP_CATEGORIES)).alias("category"))
 
 
-def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
+def _file_stream(
+    spark: SparkSession, path: str, schema: StructType, **options: str | int | None
 ) -> DataFrame:
-    """A table as a stream of its files, oldest first."""
-    schema, path = TABLES[name], _finished_path(spark, folder, name)
     if storage.is_file(spark, path):
         # The file source takes a directory or a pattern, but not the name of a single file.
         path = re.sub(r"([^/]+)$", r"{\1}", path)
     # With the marketplace last, files may start to land in folders by marketplace at any time.
     fields = sorted(schema, key=lambda field: field.name == "marketplace")
-    reader = spark.readStream.schema(StructType(fields))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return in_declared_form(reader.parquet(path), schema)
+    reader = spark.readStream.options(**{key: value for key, value in options.items() if value})
+    return in_declared_form(reader.schema(StructType(fields)).parquet(path), schema)
+
+
+def stream_table(
+    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """A table as a stream of its files, oldest first.
+
+    Of a table with versions, the stream has the latest. A query that is started again from its
+    checkpoint then gets the parts that have been published since.
+    """
+    schema, plain = TABLES[name], table_path(folder, name)
+    files = partial(_file_stream, spark, maxFilesPerTrigger=files_per_batch)
+    if (parts := VersionLog(spark, folder).latest().tables.get(name)) is None:
+        return files(plain, schema)
+
+    # A checkpoint fixes the number of sources, so all written parts are matched by one pattern.
+    root, ids = f"{folder}/{parts_folder(name)}", [part.folder.partition("=")[2] for part in parts]
+    pattern = f"{root}/part={{{','.join(filter(None, ids))}}}"
+    sources = [files(pattern, extended(schema, part=STRING), basePath=root)]
+    if storage.exists(spark, plain):
+        sources.append(files(plain, schema).withColumn("part", F.lit("")))
+    turns = [
+        F.when((F.col("part") == ids[turn]) & F.col("marketplace").isin(part.marketplaces), turn)
+        for turn, part in enumerate(parts)
+    ]
+    rows = union_all(sources).withColumn("_turn", F.coalesce(*turns, F.lit(-1))).drop("part")
+    return _without_superseded(rows.where(F.col("_turn") >= 0), folder, parts)

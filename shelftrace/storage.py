@@ -2,8 +2,9 @@
 
 import os
 import re
+import time
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import NamedTuple
@@ -35,6 +36,10 @@ class _Saved(NamedTuple):
 
 _saved_tables: WeakKeyDictionary[DataFrame, _Saved] = WeakKeyDictionary()
 
+# The folders that this process has named, and when each that is no longer needed may go.
+_own_folders: set[str] = set()
+_removal_times: dict[str, float] = {}
+
 
 def _resolve(spark: SparkSession, path: str):
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -94,6 +99,43 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def own_folder(prefix: str) -> str:
+    """A path that begins with ``prefix`` and that nothing else has, or will ever have."""
+    _own_folders.add(folder := f"{prefix}{uuid.uuid4().hex}")
+    return folder
+
+
+def remove_own(spark: SparkSession, folders: Iterable[str], after_seconds: float = 0) -> None:
+    """Remove those of ``folders`` that came from :func:`own_folder` in this process, and no others.
+
+    With a delay, they go at the first call after it.
+    """
+    now = time.monotonic()
+    _removal_times.update(dict.fromkeys(_own_folders.intersection(folders), now + after_seconds))
+    for folder, due in list(_removal_times.items()):
+        if due <= now and _removal_times.pop(folder, None) is not None:
+            _own_folders.discard(folder)
+            _remove(spark, folder)
+
+
+def move(spark: SparkSession, source: str, path: str) -> None:
+    file_system, resolved = _resolve(spark, path)
+    file_system.mkdirs(resolved.getParent())
+    if not file_system.rename(_resolve(spark, source)[1], resolved):
+        raise OSError(f"{source} could not be moved to {path}")
+
+
+def create_once(spark: SparkSession, folder: str, name: str, text: str) -> bool:
+    """Make ``folder`` with one small file in it, whole or not at all, unless another writer has."""
+    draft = own_folder(f"{folder}.draft-")
+    write_text(spark, f"{draft}/{name}", text)
+    file_system, resolved = _resolve(spark, folder)
+    # If the folder exists by now, the draft stays where it is or lands inside it.
+    file_system.rename(_resolve(spark, draft)[1], resolved)
+    remove_own(spark, [draft])
+    return read_text(spark, f"{folder}/{name}") == text
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
@@ -131,7 +173,7 @@ def _save(rows: DataFrame, folder: str) -> DataFrame:
     return table
 
 
-def _remove_scratch(spark: SparkSession, folder: str) -> None:
+def _remove(spark: SparkSession, folder: str) -> None:
     file_system, resolved = _resolve(spark, folder)
     file_system.delete(resolved, True)
     file_system.cancelDeleteOnExit(resolved)
@@ -154,7 +196,7 @@ def row_count(rows: DataFrame) -> int:
 def discard(*tables: DataFrame) -> None:
     """Free the space of tables that :func:`materialize` returned and nothing will read again."""
     for table in tables:
-        _remove_scratch(table.sparkSession, _saved_tables.pop(table).folder)
+        _remove(table.sparkSession, _saved_tables.pop(table).folder)
 
 
 @contextmanager
@@ -167,7 +209,7 @@ def working_tables(spark: SparkSession) -> Iterator[None]:
     finally:
         _working_folders.reset(outer)
         for folder in made:
-            _remove_scratch(spark, folder)
+            _remove(spark, folder)
 
 
 def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:

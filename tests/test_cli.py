@@ -41,6 +41,16 @@ def test_from_the_watchlist_through_a_database_to_the_panels(spark, run, tmp_pat
     assert_same_rows(panel.groupBy("price").count(), [(None, 6), (21.99, 2), (-0.01, 2)])
 
 
+def test_loads_become_versions_that_can_be_retired(spark, run, small_data, target, capsys):
+    for time in ("2024-04-20", "2024-04-30", "2024-04-30"):
+        run(f"load {small_data} {target} --as-of {time}")
+    run(f"retire {target} --keep 1")
+    assert capsys.readouterr().out.split() == ["1", "2", "2"]
+    assert not read_table(spark, target, "sales_rank", version=2).isEmpty()
+    with pytest.raises(LookupError):
+        read_table(spark, target, "sales_rank", version=1)
+
+
 def test_fetching_needs_a_key(run, monkeypatch):
     monkeypatch.delenv(cli.ACCESS_KEY_VARIABLE, raising=False)
     with pytest.raises(SystemExit, match=cli.ACCESS_KEY_VARIABLE):

@@ -1,4 +1,5 @@
 import io
+import os
 import threading
 import time
 import urllib.error
@@ -96,7 +97,7 @@ def test_a_resumed_run_asks_once_for_what_is_missing(spark, tmp_path, target):
         return 503 if request["asin"] in "BD" and "attempts" not in request else 200, "{}"
 
     requests, limits = work_list(spark, "ABCDE"), FetchLimits(tasks=2)
-    first = fetch.run_fetch(requests, client, target, limits, requests_per_commit=2)
+    first = fetch.run_fetch(requests, client, target, limits)
     remaining = fetch.store_open_requests(requests, first, datetime(2024, 1, 1), target)
     second = fetch.run_fetch(remaining, client, target, limits)
 
@@ -105,6 +106,59 @@ def test_a_resumed_run_asks_once_for_what_is_missing(spark, tmp_path, target):
     assert sorted(bill.read_text()) == list("ABBCDDE")
 
 
+def dying_client(bill, deaths: int):
+    """A client that notes each answer on the ``bill``, and whose process dies after the third."""
+
+    def client(request, timeout):
+        paid = bill.read_text() if bill.exists() else ""
+        dies = len(paid) >= 3 and paid.count("!") < deaths
+        bill.write_text(paid + ("!" if dies else request["asin"]))
+        if dies:
+            os._exit(1)
+        return 200, request["asin"]
+
+    return client
+
+
+ONE_BY_ONE = FetchLimits(tasks=1, requests_per_task=1, journal_every=0)
+
+
+def test_a_task_that_runs_again_skips_its_saved_answers(spark, tmp_path, target):
+    client = dying_client(tmp_path / "bill", deaths=1)
+    landed = fetch.run_fetch(work_list(spark, "AABCDE"), client, target, ONE_BY_ONE)
+    assert_same_rows(landed.select("body"), "AABCDE")
+    assert sorted((tmp_path / "bill").read_text()) == list("!AABCDE")
+
+
+def test_a_stopped_run_goes_on_from_its_journal(spark, tmp_path, target, monkeypatch):
+    def run():
+        client = dying_client(tmp_path / "bill", deaths=2)
+        return fetch.run_fetch(work_list(spark, "AABCDE"), client, target, ONE_BY_ONE)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with pytest.raises(Exception, match="exited unexpectedly"):
+        run()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(fetch._Run, "_record", stop)
+        run()
+    assert_same_rows(run().select("body"), "AABCDE")
+    assert sorted((tmp_path / "bill").read_text()) == list("!!AABCDE")
+    assert not list(tmp_path.rglob("run-*"))
+    assert run().count() == 6
+    assert read_table(spark, target, "responses").select("response_id").distinct().count() == 12
+
+
+def test_a_stopped_run_is_landed_before_another_list(spark, tmp_path, target):
+    client = dying_client(tmp_path / "bill", deaths=2)
+    with pytest.raises(Exception, match="exited unexpectedly"):
+        fetch.run_fetch(work_list(spark, "ABCDE"), client, target, ONE_BY_ONE)
+    assert fetch.run_fetch(work_list(spark, "Z"), client, target, ONE_BY_ONE).count() == 1
+    paid = (tmp_path / "bill").read_text().replace("!", "")
+    assert_same_rows(read_table(spark, target, "responses").select("body"), paid)
+
+
 def test_the_http_client_sends_the_key_but_never_shows_it(monkeypatch):
     asked = []
 

@@ -5,15 +5,17 @@ import re
 import pytest
 from pyspark.sql import DataFrameReader
 
+from shelftrace.jobs import fetch
 from shelftrace.jobs.panels import run_panels
 from shelftrace.operators import daily
 from shelftrace.operators.histories import unpack_history
 from shelftrace.operators.relational import broadcast_if_small, narrow_to
 from shelftrace.operators.time_range import year_to_date
 from shelftrace.operators.validation import HISTORIES, validate_responses
-from shelftrace.plans import AS_OF, panels, prices, ranks, steps
+from shelftrace.plans import AS_OF, ingestion, panels, prices, ranks, steps
 from shelftrace.session import default_settings
 from shelftrace.sinks.tables import Table
+from shelftrace.sinks.versioned import VersionedTable
 from shelftrace.sources.tables import read_table
 from tests.support import assert_same_rows
 
@@ -47,13 +49,17 @@ def test_dense_panel_rows_are_never_shuffled(spark, small_data, ordered):
 
 
 def test_a_panel_and_its_export_share_one_fill(spark, small_data, target, monkeypatch):
-    plans, replace = [], Table.replace
+    plans = []
 
-    def recording_replace(table, rows, scope):
-        plans.append(plan(rows).split("InMemoryTableScan", 1))
-        return replace(table, rows, scope)
+    def recording(write):
+        def recorded(table, rows, *scope):
+            plans.append(plan(rows).split("InMemoryTableScan", 1))
+            return write(table, rows, *scope)
 
-    monkeypatch.setattr(Table, "replace", recording_replace)
+        return recorded
+
+    monkeypatch.setattr(Table, "replace", recording(Table.replace))
+    monkeypatch.setattr(VersionedTable, "write", recording(VersionedTable.write))
     run_panels(spark, small_data, target, AS_OF)
     assert len(plans) == 6
     for own, shared in plans:
@@ -71,6 +77,15 @@ def test_the_year_cut_reaches_the_scan(spark, small_data):
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(date", text)
 
 
+def test_priorities_read_only_the_recent_times(spark, small_data, monkeypatch):
+    monkeypatch.setattr(fetch, "numbered", lambda rows, *_: rows)
+    monkeypatch.setattr(ingestion, "store", lambda rows, *_: rows)
+    with default_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        text = plan(ingestion.fetch_priority(spark, small_data))
+    bounded = r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(date[^\]]*LessThanOrEqual\(date"
+    assert len(re.findall(bounded, text)) == len(HISTORIES)
+
+
 def test_other_categories_are_dropped_before_a_panel_shuffles(spark, small_data):
     text = plan(daily.of_category_type(panels.daily_best_rank(spark, small_data), daily.TOP_LEVEL))
     assert text.index("Exchange") < text.index("Filter")
@@ -125,6 +140,7 @@ def test_rows_are_narrowed_only_by_few_keys(spark):
         (panels.daily_sub_category_panel, "new_price_history", 1),
         (panels.export_panel_csv, "category_rank_history", 1),
         (ranks.price_at_rank_observation, "sales_rank", 2),
+        (ingestion.fetch_priority, "category_rank_history", 1),
     ],
 )
 def test_passes_of_a_whole_job(spark, small_data, monkeypatch, query, history, passes):

@@ -1,13 +1,9 @@
 """Reports on tables small enough to work out by hand, with a row for each boundary."""
 
-from datetime import datetime
-
 import pytest
 
-from shelftrace.jobs import expiry
 from shelftrace.plans import AS_OF, ingestion, maintenance, prices, steps
 from shelftrace.session import default_settings
-from shelftrace.sinks.tables import Table
 from tests.support import INPUT_TABLES, assert_same_rows, at, day, document, minute, write_tables
 
 END = -0.01
@@ -168,32 +164,3 @@ def test_response_field_drift(spark, tables):
         [("CA", *field, 1, at("04-28"), at("04-28")) for field in fields]
         + [("CA", "$", "invalid", 5, 5, at("04-20"), at("04-24"))],
     )
-
-
-def test_an_expiry_stopped_after_archiving_loses_and_doubles_nothing(
-    spark, tables, target, monkeypatch
-):
-    statuses = [
-        *[("CA", "A", at("01-01"), "kept"), ("CA", "A", AS_OF, "kept")],
-        *[("CA", "A", datetime(2023, 12, 31, 23, 59), "outside_year")] * 2,
-        *[("CA", "a", at("05-01"), "unwatched"), ("IT", "A", at("05-01"), "kept")],
-    ]
-    ranks = [(*row[:3], 1) for row in statuses]
-    data = tables(marketplaces=[("CA", 6, "ours")], watchlist=[("ours", "A")] * 2, sales_rank=ranks)
-    replace = Table.replace_if_nonempty
-
-    def stop_after_archiving(table, rows):
-        written = replace(table, rows)
-        if written.rows and "status" in table.schema.names:
-            raise InterruptedError
-        return written
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "replace_if_nonempty", stop_after_archiving)
-        maintenance.expire_stored_histories(spark, data, target)
-    rows = maintenance.expire_stored_histories(spark, data, target)
-    assert_same_rows(rows.select("marketplace", "asin", "date", "status"), statuses)
-
-    watched = ingestion.watchlist_requests(spark, data)
-    again = expiry.expire_histories(watched, target, f"{target}/archive", AS_OF)
-    assert again["sales_rank"] == (3, 0)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 
 from shelftrace.jobs import ingest, panels
 from shelftrace.operators.validation import HISTORIES
@@ -16,8 +17,8 @@ from shelftrace.plans.prices import weekly_price_bars
 from shelftrace.plans.streams import stream_price_panel
 from shelftrace.schemas import TABLES
 from shelftrace.session import default_settings
-from shelftrace.sinks.tables import Table, known_table
-from shelftrace.sources.tables import UnfinishedTable, read_table, read_top_categories
+from shelftrace.sinks.versioned import VersionedTable, known_table
+from shelftrace.sources.tables import read_table, read_tables, read_top_categories
 from tests import example
 from tests.support import (
     arrow_table,
@@ -108,20 +109,21 @@ def test_a_second_run_does_not_ingest_again_and_leaves_the_same_panels(spark, fi
         assert_same_rows(panels.csv_export(spark, target, name).read(), expected)
 
 
-def test_a_failed_ingest_hides_its_table_and_resumes_with_it(spark, tmp_path, target, monkeypatch):
+def test_a_failed_ingest_shows_nothing_and_is_resumed(spark, tmp_path, target, monkeypatch):
     landing = source(tmp_path / "landing", example.responses())
-    write = Table.replace_if_nonempty
+    write = VersionedTable.write
 
     def fail_at_ranks(table, rows):
-        if table.path.endswith("sales_rank.parquet"):
+        if table.name == "sales_rank":
             raise OSError("the disk is full")
         return write(table, rows)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Table, "replace_if_nonempty", fail_at_ranks)
+        patch.setattr(VersionedTable, "write", fail_at_ranks)
         ingest.run_ingest(spark, landing, target, example.AS_OF)
-    with pytest.raises(RuntimeError, match="unfinished"):
-        ingest.stored_histories(spark, target)
+    for name in HISTORIES:
+        with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+            read_table(spark, target, name)
 
     before = data_files(target)
     assert list(ingest.run_ingest(spark, landing, target, example.AS_OF)) == ["sales_rank"]
@@ -130,16 +132,27 @@ def test_a_failed_ingest_hides_its_table_and_resumes_with_it(spark, tmp_path, ta
     assert ingest.stored_histories(spark, target).count() == expected_rows
 
 
-def test_no_report_or_panel_reads_a_table_that_is_being_replaced(spark, small_data, target):
+def test_reports_and_panels_read_the_old_tables_during_an_ingest(spark, small_data, target):
     def stop(name):
-        raise InterruptedError
+        if name != "new_price_history":
+            raise InterruptedError
 
     ingest.run_ingest(spark, small_data, target, at("04-01"))
+    queries = (weekly_price_bars, daily_price_panel, stream_price_panel)
+    before = [query(spark, target).toArrow() for query in queries]
     with pytest.raises(InterruptedError):
         ingest.run_ingest(spark, small_data, target, AS_OF, before_write=stop)
-    for query in (weekly_price_bars, daily_price_panel, stream_price_panel):
-        with pytest.raises(UnfinishedTable):
-            query(spark, target)
+    for query, expected in zip(queries, before):
+        assert_same_rows(query(spark, target), expected)
+
+
+def test_frames_keep_their_rows_while_both_stages_run_again(spark, tmp_path, target):
+    panels.run_both_stages(spark, source(tmp_path, example.responses()), target, example.AS_OF)
+    opened = dict(zip(EXPECTED, read_tables(spark, target, *EXPECTED)))
+    panels.run_both_stages(spark, str(tmp_path), target, at("01-03"))
+    for name, rows in opened.items():
+        assert_same_rows(rows, [("CA", *row) for row in EXPECTED[name]])
+    assert read_table(spark, target, "price_panel").count() == 3
 
 
 def test_a_landed_file_that_changes_but_keeps_its_size_is_ingested_again(spark, tmp_path, target):

@@ -1,5 +1,6 @@
 """Stored tables under failures, and the maintenance jobs that rewrite them."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 from shelftrace import storage
 from shelftrace.jobs import maintenance
 from shelftrace.plans import AS_OF
+from shelftrace.schemas import PRICE_HISTORY
 from shelftrace.sinks import keyed
-from shelftrace.sinks.tables import Table, known_table
+from shelftrace.sinks.tables import Table
+from shelftrace.sinks.versioned import VersionedTable, known_table
 from tests.support import assert_same_rows, at, data_files, frame, rows_of, rows_written
 
 STORED = [
@@ -31,14 +34,15 @@ def staged(spark):
     return frame(spark, "staged_prices", STAGED)
 
 
-def price_table(spark, target, *folders) -> Table:
-    table = known_table(spark, target, "new_price_history", folders)
+@pytest.fixture(params=["plain", "versioned"])
+def table(spark, target, request) -> Table | VersionedTable:
+    plain = Table(spark, target, PRICE_HISTORY)
+    table = plain if request.param == "plain" else known_table(spark, target, "new_price_history")
     table.replace(frame(spark, "new_price_history", STORED))
     return table
 
 
-def test_a_write_whose_task_fails_leaves_the_table_as_it_was(spark, target):
-    table = price_table(spark, target, "marketplace")
+def test_a_write_whose_task_fails_leaves_the_table_as_it_was(spark, table):
     price = F.when(F.col("marketplace") == "IT", F.raise_error("no such luck")).otherwise(0.0)
     rows = frame(spark, "new_price_history", STORED).repartition(3)
     with pytest.raises(Exception, match="no such luck"):
@@ -46,25 +50,24 @@ def test_a_write_whose_task_fails_leaves_the_table_as_it_was(spark, target):
     assert_same_rows(table.read(), STORED)
 
 
-def test_tasks_that_die_midway_and_run_again_double_nothing(spark, target):
+def test_tasks_that_die_midway_and_run_again_double_nothing(spark, table):
     def die_once(batches):
         yield from batches
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("the executor is gone")
 
     rows = frame(spark, "new_price_history", STORED).repartition(2)
-    table = price_table(spark, target, "marketplace")
     assert table.replace(rows.mapInArrow(die_once, rows.schema)) == (len(STORED), [])
     assert_same_rows(table.read(), STORED)
 
 
-def test_a_load_leaves_the_files_of_marketplaces_without_rows_alone(spark, target, staged):
-    table = price_table(spark, target, "marketplace")
-    italy = data_files(f"{table.path}/marketplace=IT")
+def test_a_load_leaves_the_files_of_marketplaces_without_rows_alone(table, target, staged):
+    (folder,) = Path(target).rglob("marketplace=IT")
+    italy = data_files(folder)
     for _ in range(2):
         assert maintenance.replace_history(table, staged, AS_OF) == (2, ["IT"])
         assert_same_rows(table.read(), MERGED[1:])
-    assert data_files(f"{table.path}/marketplace=IT") == italy
+    assert [data_files(folder) for folder in Path(target).rglob("marketplace=IT")] == [italy]
 
 
 def price_points(spark, target) -> keyed.KeyedTable:
@@ -108,7 +111,7 @@ def test_folding_deltas_keeps_updates_removals_and_null_keys(spark, target, monk
     monkeypatch.setattr(keyed, "MAX_DELTAS", 1)
     expected = dict.fromkeys([None, *range(7)], 0)
     rows = frame(spark, "key long, value long", expected.items())
-    table = keyed.KeyedTable(spark, target, rows.schema, ["key"])
+    table = keyed.KeyedTable(spark, target, rows.schema, ["key"], keep_replaced=timedelta(0))
     table.replace(rows)
     for step in range(1, 6):
         changes = {None: step, 10 + step: step}
@@ -120,6 +123,15 @@ def test_folding_deltas_keeps_updates_removals_and_null_keys(spark, target, monk
     assert len(list(Path(target).glob("rows_*"))) <= 4
 
 
+def test_a_frame_keeps_its_rows_through_upserts_and_folds(spark, target):
+    table = price_points(spark, target)
+    opened = table.read()
+    for price in (4.0, 5.0, 6.0):
+        table.upsert(opened.withColumn("price", F.lit(price)))
+    assert_same_rows(opened, STORED)
+    assert_same_rows(table.read(), [(*row[:3], 6.0) for row in STORED])
+
+
 def test_unreadable_dates_are_set_aside(spark, target, staged):
     assert maintenance.convert_and_cut(staged, AS_OF, target).count() == 2
     set_aside = spark.read.parquet(f"{target}/invalid_dates.parquet")
