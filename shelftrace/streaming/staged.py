@@ -9,14 +9,14 @@ from shelftrace.functions.money import price_to_cents
 from shelftrace.functions.times import SERIES_EPOCH, seconds_between, timestamp, week_bucket
 from shelftrace.operators import timeline
 from shelftrace.operators.daily import offered
-from shelftrace.operators.relational import latest_per_key, salted_join, union_all
+from shelftrace.operators.relational import latest_per_key, only_keys, union_all
 from shelftrace.operators.staged import ARRIVAL_ORDER, split_staged
 from shelftrace.operators.time_range import with_timestamps
 from shelftrace.schemas import DOUBLE, LISTING, LONG, STRING, TIMESTAMP, struct
 from shelftrace.sinks.keyed import keyed_table
 from shelftrace.sinks.tables import Table, table_like
 from shelftrace.sources.tables import table_path
-from shelftrace.storage import materialize
+from shelftrace.storage import materialize, row_count
 from shelftrace.streaming.runner import StreamJob, append_to, maintain
 
 ALERTS = struct(
@@ -66,7 +66,8 @@ def accepted_points(last_accepted: DataFrame, arrivals: DataFrame) -> DataFrame:
     """``last_accepted`` and the arrivals that were, when they came, their listing's newest.
 
     No loop over arrivals is needed for that: a point was the newest exactly if it arrived before
-    all points of the same or a later date. No arrival may precede its row of ``last_accepted``.
+    all points of the same or a later date. If one precedes its row of ``last_accepted``, all
+    earlier arrivals of that listing must be given too.
     """
     firsts = (
         union_all([arrivals, last_accepted])
@@ -92,15 +93,14 @@ def price_drop_alerts(
 
     Late points, corrections and repeats never alert. Offers are judged in the order in which they
     were received. The files that have landed so far may be in any order, because this call first
-    collects them all in an inbox. An offer that lands later, yet was received before the one that
-    its listing last accepted, could only be judged by withdrawing alerts. It is set aside in the
-    table ``out_of_order_prices``.
+    collects them all in an inbox. If an offer lands later, yet was received before the one that its
+    listing last accepted, that listing is judged anew from the inbox and gets the alerts that it
+    lacks. An alert is never withdrawn; one that no longer holds is listed in ``outdated_alerts``.
     """
     spark, offers = staged.sparkSession, offered(split_staged(staged)[0])
     inbox = table_like(offers, target, "offer_inbox", [])
     alerts = Table(spark, table_path(target, "price_drop_alerts"), ALERTS, ["batch"])
-    numbered = offers.withColumn("batch", F.lit(0).cast(LONG))
-    set_aside = table_like(numbered, target, "out_of_order_prices", ["batch"])
+    outdated = Table(spark, table_path(target, "outdated_alerts"), ALERTS, ["batch"])
     last_accepted = keyed_table(spark, target, "last_accepted", offers.schema)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
@@ -108,15 +108,22 @@ def price_drop_alerts(
             return
         before = materialize(last_accepted.read(among=batch.select(LISTING).distinct()))
         arrival = F.struct(*ARRIVAL_ORDER)
-        marked = salted_join(batch, before.select(*LISTING, arrival.alias("last")), LISTING, "left")
-        in_order = F.col("last").isNull() | (arrival >= F.col("last"))
-        set_aside.replace_if_nonempty(marked.where(~in_order).withColumn("batch", F.lit(batch_id)))
+        firsts = batch.groupBy(LISTING).agg(F.min(arrival).alias("first")).join(before, LISTING)
+        overtaken = materialize(firsts.where(F.col("first") < arrival).select(LISTING))
+        if row_count(overtaken):
+            batch = batch.unionByName(only_keys(inbox.read(), overtaken))
 
-        accepted = materialize(accepted_points(before, marked.where(in_order)))
+        accepted = materialize(accepted_points(before, batch))
         steps = timeline.scan(accepted, LISTING, {"previous_price": timeline.previous("price")})
         limit = price_to_cents("previous_price") * (100 - drop_percent)
-        drops = steps.where(price_to_cents("price") * 100 <= limit)
-        alerts.replace_if_nonempty(drops.withColumn("batch", F.lit(batch_id)))
+        drops, number = steps.where(price_to_cents("price") * 100 <= limit), F.lit(batch_id)
+        if row_count(overtaken):
+            raised = only_keys(alerts.read(F.col("batch") < batch_id), overtaken).drop("batch")
+            listed = outdated.read(F.col("batch") < batch_id).drop("batch")
+            void = raised.subtract(drops.select(raised.columns)).subtract(listed)
+            outdated.replace_if_nonempty(void.withColumn("batch", number))
+            drops = drops.join(raised, "staged_id", "left_anti")
+        alerts.replace_if_nonempty(drops.withColumn("batch", number))
         newest = latest_per_key(accepted, LISTING, ["date"]).select(before.columns)
         last_accepted.upsert(newest.subtract(before), batch=batch_id)
 

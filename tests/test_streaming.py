@@ -83,16 +83,24 @@ def test_a_backlog_in_any_order_can_be_taken_file_by_file(
     assert_same_rows(result, run_sql(small_data, getattr(streams_sql, name.upper())))
 
 
-def test_an_offer_that_lands_after_its_turn_is_set_aside(spark, tmp_path, target):
+def test_an_offer_that_lands_after_its_turn_is_judged_in_its_place(spark, tmp_path, target):
     def run(*offers):
         rows = [(n, "CA", "A", f"2024-03-0{d} 00:00:00", p, at(f"04-0{n}")) for n, d, p in offers]
         land(tmp_path, "staged_prices", arrow_table(TABLES["staged_prices"], rows))
         return streams.stream_price_drop_alerts(spark, str(tmp_path), target)
 
-    run((2, 1, 10.0))
-    assert_same_rows(run((1, 2, 1.0), (3, 3, 9.0)), [(3, "CA", "A", at("03-03"), 10.0, 9.0)])
-    set_aside = spark.read.parquet(f"{target}/out_of_order_prices.parquet")
-    assert_same_rows(set_aside.select("staged_id"), [(1,)])
+    assert run((3, 3, 8.0)).isEmpty()
+    first = (3, "CA", "A", at("03-03"), 10.0, 8.0)
+    assert_same_rows(run((1, 1, 10.0)), [first])
+    assert_same_rows(run_sql(str(tmp_path), streams_sql.STREAM_PRICE_DROP_ALERTS), [first])
+
+    # In its place this offer shuts out the third, whose alert has been raised and must stay.
+    later = [(2, "CA", "A", at("03-04"), 10.0, 9.0), (4, "CA", "A", at("03-05"), 9.0, 8.0)]
+    assert_same_rows(run((2, 4, 9.0), (4, 5, 8.0)), [first, *later])
+    assert_same_rows(run((2, 4, 9.0)), [first, *later])
+    outdated = spark.read.parquet(f"{target}/outdated_alerts.parquet")
+    assert_same_rows(outdated.drop("batch"), [first])
+    assert_same_rows(run_sql(str(tmp_path), streams_sql.STREAM_PRICE_DROP_ALERTS), later)
 
 
 def test_one_late_point_writes_only_the_days_that_it_changes(spark, tmp_path, target):
