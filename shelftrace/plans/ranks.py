@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelftrace.analytics import categories, ranks
+from shelftrace.analytics import categories, competition, ranks
 from shelftrace.plans import AS_OF
 from shelftrace.sinks.tables import store
 from shelftrace.sources.tables import read_table, read_tables
@@ -33,6 +33,18 @@ def category_daily_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranks.daily_leaders(_category_ranks(spark, data_dir))
 
 
+def undercutting_rivals(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """How many rivals in a category are cheaper and better ranked each day, and the closest."""
+    tables = read_tables(spark, data_dir, "category_rank_history", "new_price_history")
+    return competition.undercutting_rivals(*tables, as_of.date())
+
+
+def equate_category_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All daily category ranks on the one scale of the overall sales rank."""
+    tables = read_tables(spark, data_dir, "category_rank_history", "sales_rank")
+    return competition.equivalent_ranks(*tables)
+
+
 def weekly_rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each marketplace's twenty fastest climbers of each week."""
     return ranks.weekly_movers(read_table(spark, data_dir, "sales_rank"))

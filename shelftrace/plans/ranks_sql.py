@@ -1,6 +1,14 @@
 """The results of :mod:`shelftrace.plans.ranks`, stated in DuckDB SQL."""
 
-from shelftrace.plans.common_sql import CATEGORY_TYPE, PRODUCTS, days_from, highest_per_time, runs
+from shelftrace.plans.common_sql import (
+    CATEGORY_TYPE,
+    PRODUCTS,
+    TODAY,
+    days_from,
+    highest_per_day,
+    highest_per_time,
+    runs,
+)
 from shelftrace.plans.ingestion_sql import IS_NEWEST
 
 PRICE_AT_RANK_OBSERVATION = f"""
@@ -37,6 +45,64 @@ FROM (
 QUALIFY place <= 10
 """
 
+_DAILY_CATEGORY_RANKS = """(
+    SELECT marketplace, asin, category, date::DATE AS date, min(rank) AS rank
+    FROM category_rank_history WHERE category IS NOT NULL AND rank > 0 GROUP BY ALL
+)"""
+
+UNDERCUTTING_RIVALS = f"""
+WITH offers AS MATERIALIZED (
+    SELECT marketplace, category, r.date, asin, price, rank
+    FROM {_DAILY_CATEGORY_RANKS} r
+    ASOF JOIN {highest_per_day("new_price_history")} USING (marketplace, asin, date)
+    WHERE price > 0 AND r.date <= {TODAY}
+)
+SELECT marketplace, category, date, asin, price, rank, count(*) - 1 AS rivals,
+    count(*) FILTER (r.price < price) AS cheaper_rivals, count(*) FILTER (cuts) AS undercutters,
+    first(r.asin ORDER BY r.price DESC, r.rank, r.asin) FILTER (cuts) AS closest_asin,
+    max(r.price) FILTER (cuts) AS closest_price
+FROM (
+    SELECT o.*, r, r.price < o.price AND r.rank < o.rank AS cuts
+    FROM offers o JOIN offers r USING (marketplace, category, date)
+)
+GROUP BY ALL
+"""
+
+# The curve's value at a rank is the greatest, over the first ranks up to it, of the least mean of a
+# range from there to a last rank from it on.
+EQUATE_CATEGORY_RANKS = f"""
+WITH days AS MATERIALIZED (
+    SELECT marketplace, asin, category, date, rank AS category_rank, overall_rank
+    FROM {_DAILY_CATEGORY_RANKS} LEFT JOIN (
+        SELECT marketplace, asin, date::DATE AS date, min(rank) AS overall_rank
+        FROM sales_rank WHERE rank > 0 GROUP BY ALL
+    ) USING (marketplace, asin, date)
+),
+points AS MATERIALIZED (
+    SELECT marketplace, category, category_rank, count(*) AS n, sum(ln(overall_rank)) AS total
+    FROM days WHERE overall_rank IS NOT NULL GROUP BY ALL
+),
+means AS (
+    SELECT marketplace, category, a.category_rank AS since, b.category_rank,
+        sum(b.total) OVER so_far / sum(b.n) OVER so_far AS mean
+    FROM points a JOIN points b USING (marketplace, category) WHERE since <= b.category_rank
+    WINDOW so_far AS (PARTITION BY marketplace, category, since ORDER BY b.category_rank)
+),
+curves AS MATERIALIZED (
+    SELECT marketplace, category, category_rank, max(least_mean) AS level
+    FROM (
+        SELECT *, min(mean)
+            OVER (PARTITION BY marketplace, category, since ORDER BY category_rank DESC) least_mean
+        FROM means
+    )
+    GROUP BY ALL
+)
+SELECT days.*, exp(coalesce(level, first_level)) AS equivalent_rank
+FROM days ASOF LEFT JOIN curves USING (marketplace, category, category_rank)
+LEFT JOIN (SELECT marketplace, category, min(level) AS first_level FROM curves GROUP BY ALL)
+    USING (marketplace, category)
+"""
+
 WEEKLY_RANK_MOVERS = """
 WITH weekly AS (
     SELECT marketplace, asin, date_trunc('week', date)::DATE AS week, min(rank) AS rank
