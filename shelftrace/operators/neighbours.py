@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftrace.operators.relational import broadcast_if_small, top_per_key
+from shelftrace.operators.relational import broadcast_if_small, salted_join, top_per_key
 from shelftrace.storage import materialize
 
 MIN_CELL_SIZE = 256
@@ -158,11 +158,8 @@ def nearest_neighbours(
     nearest = top_per_key(candidates, ["scope", "twin"], by_distance, count + 1).drop("place")
 
     twins = distinct.select("scope", "vector", F.col("id").alias("twin"))
-    others = (
-        vectors.join(twins, ["scope", "vector"])
-        .join(nearest, ["scope", "twin"])
-        .where(F.col("id") != F.col("neighbour"))
-    )
+    found = twins.join(nearest, ["scope", "twin"])
+    others = salted_join(vectors, found, ["scope", "vector"]).where("id != neighbour")
     return top_per_key(others, ["scope", "id"], by_distance, count).select(
         "scope", "id", "place", "neighbour", "distance"
     )
