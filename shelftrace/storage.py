@@ -164,12 +164,18 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def _save(rows: DataFrame, folder: str) -> DataFrame:
-    spark, path, observation = rows.sparkSession, f"{folder}/rows", Observation()
-    with default_settings(spark, _STEP_SETTINGS):
+def write_step(rows: DataFrame, path: str) -> int:
+    """Save a step of a job as a new Parquet folder, and return its number of rows."""
+    observation = Observation()
+    with default_settings(rows.sparkSession, _STEP_SETTINGS):
         rows.observe(observation, F.count("*").alias("rows")).write.parquet(path)
-    table = spark.read.schema(rows.schema).parquet(path)
-    _saved_tables[table] = _Saved(folder, observation.get["rows"])
+    return observation.get["rows"]
+
+
+def _save(rows: DataFrame, folder: str) -> DataFrame:
+    count = write_step(rows, f"{folder}/rows")
+    table = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _saved_tables[table] = _Saved(folder, count)
     return table
 
 
