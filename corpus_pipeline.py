@@ -1,8 +1,8 @@
 """From raw documents to training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the
-data folder with the side tables. All but the last return the columns that they were given. Nulls,
-empty texts and repeated rows are treated as :mod:`shelftrace.llm` and each operator describe.
+data folder with the side tables. All but the last return the columns that they were given, whatever
+those are named. All read whole texts, however long, and turn an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,31 +12,47 @@ from shelftrace.llm.decontamination import drop_contaminated
 from shelftrace.llm.near_duplicates import drop_near_duplicates
 from shelftrace.llm.repeats import remove_repeats
 from shelftrace.llm.toxicity import drop_toxic
-from shelftrace.storage import materialize
+from shelftrace.storage import files_digest, own_folder, scratch_folder, working_tables, write_step
+from shelftrace.versions import Part, VersionLog
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents finds toxic."""
+    """Drop what a model of the folder's labelled documents finds toxic.
+
+    Each row is judged by its text alone. Null and empty texts score as one without any term.
+    """
     return drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of exact and near copies."""
+    """Keep the document with the least id of each class of exact and near copies.
+
+    Repeated rows become one. Null and empty texts are one class, and a null id is the least.
+    """
     return drop_near_duplicates(docs)
 
 
 def without_repeated_bytes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out whatever repeats 100 earlier bytes, and drop the documents that this empties."""
+    """Cut out whatever repeats 100 earlier bytes, and drop the documents that this empties.
+
+    Texts that were null or empty before stay, and a repeated row is not its own predecessor.
+    """
     return remove_repeats(docs)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Null and empty texts hold none, and repeated rows share their fate.
+    """
     return drop_contaminated(docs, queries.read_corpus(spark, sf_dir, "benchmark"))
 
 
 def as_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' token ids into sequences, with equal lengths together in each file."""
+    """Cut the documents' token ids into sequences, with equal lengths together in each file.
+
+    A null or empty text is just the end id, and a repeated row is packed each time.
+    """
     return queries.as_pieces(queries.training_sequences(docs)).sortWithinPartitions("length")
 
 
@@ -49,9 +65,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written and then read again."""
-    docs = queries.read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each result is written and then read again.
+
+    ``target``, by default a scratch folder, holds the result of the last finished stage. Given that
+    again with the same input files, a stopped run goes on from there.
+    """
+    versions = VersionLog(spark, target or scratch_folder(spark))
+    names = ("documents", "labels", "benchmark")
+    inputs = [queries.read_corpus(spark, sf_dir, name) for name in names]
+    docs, digests, latest = inputs[0], list(map(files_digest, inputs)), versions.latest()
+    finished = latest.notes["stages"] if latest.notes.get("inputs") == digests else 0
+    if finished:
+        docs = spark.read.parquet(f"{versions.folder}/{latest.tables['result'][0].folder}")
+
+    for number, (name, stage) in enumerate(STAGES[finished:], finished + 1):
+        path = own_folder(f"{versions.folder}/{name}-")
+        with working_tables(spark):
+            part = Part(path.rpartition("/")[2], write_step(stage(spark, docs, sf_dir), path))
+        progress = {"result": [part]}, {"inputs": digests, "stages": number}
+        versions.publish(lambda version: version.changed(*progress))
+        versions.retire(keep=1)
+        docs = spark.read.parquet(path)
     return docs
