@@ -5,7 +5,9 @@ import html
 import re
 import zlib
 from collections import Counter
+from functools import partial
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -96,6 +98,27 @@ def test_stored_tokens_read_back(spark, small_data, texts):
     assert_same_rows(queries.stored_tokens(spark, small_data), expected)
 
 
+def test_unruled_urls_get_the_verdicts_of_ruled_ones_like_them(spark, medium_data):
+    rows = queries.url_verdicts(spark, medium_data).collect()
+    assert sorted((row.page_id,) for row in rows) == table(medium_data, "pages", "page_id")
+    assert all((row.score >= 0.5) == (row.verdict == "block") for row in rows)
+    assert {row.verdict for row in rows if row.rule is None} == {"allow", "block"}
+
+
+def test_whitened_embeddings_have_the_identity_as_covariance(spark, small_data):
+    rows = queries.whitened_embeddings(spark, small_data).collect()
+    vectors = np.array([row.whitened for row in rows])
+    assert np.abs(vectors.T @ vectors / len(vectors) - np.eye(32)).max() < 1e-12
+
+
+def test_repaired_conversations_alternate_and_match_their_audits(spark, small_data):
+    turns = sorted(queries.repaired_turns(spark, small_data).collect())
+    for audit in queries.conversation_audits(spark, small_data).collect():
+        lines = [f"{row.role}:{row.text}" for row in turns if row.conv_id == audit.conv_id]
+        assert re.fullmatch("(s?(ua)+)?", "".join(line[0] for line in lines))
+        assert hashlib.sha256("\n".join(lines).encode()).hexdigest() == audit.repaired_sha256
+
+
 def test_the_command_line_saves_a_result(spark, small_data, texts, target, monkeypatch):
     monkeypatch.setattr(command_line, "build_session", lambda master: spark)
     command_line.main(["document_fingerprints", small_data, target])
@@ -107,7 +130,8 @@ def test_each_stage_removes_its_own_kind(spark, medium_data):
     item = table(medium_data, "benchmark", "text")[0][0]
     rows = [(1, text(1, 100)), (2, f"{text(2, 50)} stupid idiot moron loser"), (3, text(1, 99))]
     rows += [(4, f"{text(4, 80)}|{text(1, 60)}"), (5, f"{text(5, 50)} {item}")]
-    docs = documents(spark, rows + odd_rows(long_words=100))
+    long = " ".join(map(str, range(10**5, 2 * 10**5)))
+    docs = documents(spark, [*rows, *odd_rows(long_words=100), (50, long)])
     columns, left = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, medium_data))
@@ -115,12 +139,32 @@ def test_each_stage_removes_its_own_kind(spark, medium_data):
         left.append(dict(docs.where("doc_id < 10").select("doc_id", "text").collect()))
     assert [sorted(one) for one in left] == [[1, 3, 4, 5], [1, 4, 5], [1, 4, 5], [1, 4]]
     assert left[-1] == {1: text(1, 100), 4: f"{text(4, 80)}|"}
+    assert docs.where("doc_id = 50").first().text == long
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, medium_data).where("doc_id = 4")
     ids = [one for row in pieces.orderBy("start").collect() for one in unpacked(row.ids)]
     assert [ids] == library_ids(queries.PACKING_TOKENIZER, [left[-1][4]], 1)
 
 
+def test_a_stopped_pipeline_goes_on_from_its_last_stage(spark, small_data, target, monkeypatch):
+    begun = []
+
+    def without_multiples(factor, spark, docs, sf_dir):
+        begun.append(factor)
+        if begun == [2, 3]:
+            raise InterruptedError
+        return docs.where(docs.doc_id % factor > 0)
+
+    stages = [(f"without_{n}", partial(without_multiples, n)) for n in (2, 3, 5)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, small_data, target)
+    for _ in range(2):
+        left = corpus_pipeline.run(spark, small_data, target).where("doc_id < 12")
+        assert_same_rows(left.select("doc_id"), [(1,), (7,), (11,)])
+    assert begun == [2, 3, 3, 5] and len(list(Path(target).glob("without_*"))) == 1
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, small_data, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         empty = pq.read_table(f"{small_data}/{name}.parquet").slice(0, 0)

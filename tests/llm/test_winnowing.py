@@ -62,6 +62,11 @@ def test_eight_shared_words_are_always_located(spark):
         assert matches and all(31 <= left <= 34 and right == left + 8 for left, right in matches)
 
 
+def test_every_kind_of_white_space_parts_words(spark):
+    rows = [[text(1, 60).replace(" ", space)] for space in " \t\x85\xa0\u2003\u202f\u3000"]
+    assert frame(spark, "text string", rows).select(fingerprints("text")).distinct().count() == 1
+
+
 def test_resemblance_runs_from_nothing_to_equal(spark):
     rows = [(None, ""), ("a", ""), (text(1, 400), text(2, 400)), (text(1, 400), text(1, 200))]
     pairs = frame(spark, "one string, two string", rows)
