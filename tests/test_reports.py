@@ -2,7 +2,7 @@
 
 import pytest
 
-from shelftrace.plans import AS_OF, ingestion, maintenance, prices, steps
+from shelftrace.plans import AS_OF, ingestion, maintenance, panels, prices, ranks, steps
 from shelftrace.session import default_settings
 from tests.support import INPUT_TABLES, assert_same_rows, at, day, document, minute, write_tables
 
@@ -20,6 +20,11 @@ def of(asin: str, *points) -> list[tuple]:
     return [("CA", asin, at(time), *values) for time, *values in points]
 
 
+def ranked(asin: str, *points) -> list[tuple]:
+    """Category ranks of one Canadian listing, each given as a time, a category and a rank."""
+    return [("CA", asin, category, at(time), rank) for time, category, rank in points]
+
+
 def fetched(response_id: int, time: str, *points, asin: str = "A", status: int = 200) -> tuple:
     series = [number for when, cents in points for number in (minute(when), cents)]
     return response_id, "CA", asin, status, document(csv=[None, series] + [None] * 7), at(time)
@@ -43,9 +48,9 @@ def test_deal_episodes(spark, tables):
 
 def test_deal_rank_lift(spark, tables):
     deals = [("03-10", 5.0), ("03-10 06:00", END), ("03-13", 5.0)]
-    ranks = [("03-06 23:59", 9), ("03-07", 100), ("03-07", 100), ("03-07", 200), ("03-09", -1)]
-    ranks += [("03-10", 40), ("03-12 23:59", 60), ("03-13", 25), ("03-16", 9)]
-    data = tables(lightning_deal=of("A", *deals) + of("B", deals[0]), sales_rank=of("A", *ranks))
+    seen = [("03-06 23:59", 9), ("03-07", 100), ("03-07", 100), ("03-07", 200), ("03-09", -1)]
+    seen += [("03-10", 40), ("03-12 23:59", 60), ("03-13", 25), ("03-16", 9)]
+    data = tables(lightning_deal=of("A", *deals) + of("B", deals[0]), sales_rank=of("A", *seen))
     assert_same_rows(
         prices.deal_rank_lift(spark, data),
         of("A", ("03-10", 2, 2, 150.0, 50.0, 3.0), ("03-13", 2, 1, 50.0, 25.0, 2.0))
@@ -164,3 +169,149 @@ def test_response_field_drift(spark, tables):
         [("CA", *field, 1, at("04-28"), at("04-28")) for field in fields]
         + [("CA", "$", "invalid", 5, 5, at("04-20"), at("04-24"))],
     )
+
+
+def test_price_outliers(spark, tables):
+    known = [0.0, 2.0, 2.01, 10.0, 10.1, 50.25, 50.26, 60.0]
+    points = [(f"03-0{n}", price) for n, price in enumerate(known, 1)]
+    ignored = [points[-1]] * 9 + [("03-09", END), ("03-09", None)]
+    too_few = [("03-01", 1.0), ("03-02", 1.0), ("03-03", 1.0), ("03-04", 99.0)] * 2
+    data = tables(new_price_history=of("A", *points, *ignored) + of("a", *too_few))
+    expected = [(*points[n], 10.05) for n in (0, 1, 6, 7)]
+    assert_same_rows(prices.price_outliers(spark, data), of("A", *expected))
+
+
+def test_best_offer_timeline(spark, tables):
+    data = tables(
+        new_price_history=of("A", ("01-31", 5.0), ("01-31", 9.0), ("02-02", None), ("03-01", 0.0)),
+        sales_history=of("A", ("02-01", 9.0), ("03-02", -1.0)),
+        lightning_deal=of("A", ("03-01", 9.0), ("05-01", END)),
+    )
+    expected = [
+        ("01-31", 9.0, None, None, 9.0, "new"),
+        ("02-01", 9.0, 9.0, None, 9.0, "new"),
+        ("03-01", None, 9.0, 9.0, 9.0, "sales"),
+        ("03-02", None, None, 9.0, 9.0, "deal"),
+        ("05-01", None, None, None, None, None),
+    ]
+    assert_same_rows(prices.best_offer_timeline(spark, data), of("A", *expected))
+
+
+def test_latest_listing_snapshot(spark, tables):
+    new = [("04-30 12:00", 5.0), ("04-30 12:00", 6.0), ("04-30 12:01", 7.0)]
+    data = tables(
+        new_price_history=of("A", *new) + of("later", new[-1]),
+        sales_history=of("A", ("01-01", 4.0), ("01-02", -1.0)) + of("B", ("01-01", 0.0)),
+        lightning_deal=of("A", ("01-01", 3.0), ("01-01", END), ("01-02", None)),
+        sales_rank=of("A", ("01-01", 8), ("01-01", 9))
+        + of("B", ("02-01", 8), ("02-01", -1), ("02-02", None)),
+    )
+    assert_same_rows(
+        prices.latest_listing_snapshot(spark, data),
+        [("CA", "A", 6.0, None, 3.0, 8, AS_OF), ("CA", "B", None, 0.0, None, None, at("02-02"))],
+    )
+
+
+def test_cross_market_price_ratio(spark, tables):
+    canada = of("A", ("04-25", 10.0), ("04-28", END), ("04-30", 2.0), ("04-30 23:00", 5.0))
+    abroad = [("UK", "A", at(time), price) for time, price in (("04-26", 20.0), ("04-27", None))]
+    abroad += [("IT", "A", at("05-01"), 1.0), ("IT", "a", at("01-01"), 1.0)]
+    found = prices.cross_market_price_ratio(spark, tables(new_price_history=canada + abroad))
+    assert_same_rows(found, [("A", "CA", "UK", 3, 8 / 3, 2.0, 4.0)])
+
+
+def test_daily_price_after_coupon(spark, tables):
+    labels = [("04-25 23:59", label) for label in ("15%", "$9.00", None)]
+    labels += [("04-26", "$2.50"), ("04-28", "$10.00"), ("04-29", "free"), ("04-30", None)]
+    data = tables(
+        new_price_history=of("A", ("04-24", 9.99), ("04-27", END), ("04-28", 9.99)),
+        coupon_history=of("A", *((*label, "50%") for label in labels)),
+    )
+    days = [(24, None, 999), (25, "15%", 850), (26, "$2.50", 749), (28, "$10.00", 0)]
+    days += [(29, "free", 999), (30, None, 999)]
+    expected = [("CA", "A", day(f"04-{n}"), 999, *rest) for n, *rest in days]
+    assert_same_rows(prices.daily_price_after_coupon(spark, data), expected)
+
+
+def test_rank_panel_per_category(spark, tables):
+    seen = [("04-01", None, 5), ("04-01 09:00", None, -1), ("04-05", None, None)]
+    seen += [("04-29", "Toys", 7), ("05-01", "Toys", 1)]
+    expected = [(None, day(f"04-0{1 + age}"), -1, age) for age in range(8)]
+    expected += [("Toys", day("04-29"), 7, 0), ("Toys", day("04-30"), 7, 1)]
+    found = ranks.rank_panel_per_category(spark, tables(category_rank_history=ranked("A", *seen)))
+    assert_same_rows(found, [("CA", "A", *row) for row in expected])
+
+
+def test_weekly_rank_movers(spark, tables):
+    seen = of("best", ("04-07 23:59", 90), ("04-07", -1), ("04-08", 30), ("04-14", 40))
+    seen += of("gap", ("03-31", 900), ("04-08", 1)) + of("flat", ("04-15", 5), ("04-22", 5))
+    tied = [f"P{n:02}" for n in range(21)]
+    seen += [row for asin in tied for row in of(asin, ("04-01", 20), ("04-09", 10))]
+    climbers = [("best", 90, 30, 3.0), *((asin, 20, 10, 2.0) for asin in tied[:19])]
+    expected = [("CA", day("04-08"), place, *row) for place, row in enumerate(climbers, 1)]
+    assert_same_rows(ranks.weekly_rank_movers(spark, tables(sales_rank=seen)), expected)
+
+
+def test_top_rank_streaks(spark, tables):
+    seen = [("01-30", 100), ("02-01", 7), ("02-02", None), ("02-03", 101), ("03-01", 1)]
+    seen += [("03-02", 1), ("03-02 10:00", -1), ("04-29", 50), ("05-01", 2)]
+    rows = ranked("A", *((time, "Toys", rank) for time, rank in seen), ("01-01", None, 1))
+    runs = [("01-30", "02-02", 4, 7), ("03-01", "03-01", 1, 1), ("04-29", "04-30", 2, 50)]
+    expected = [("CA", "A", "Toys", day(first), day(last), *rest) for first, last, *rest in runs]
+    assert_same_rows(ranks.top_rank_streaks(spark, tables(category_rank_history=rows)), expected)
+
+
+def test_monthly_category_summary(spark, tables):
+    seen = [("01-01", "Toys", 10), ("01-01 05:00", "Toys", 90), ("01-31 23:59", "Toys", 20)]
+    seen += [("01-01", None, 3), ("01-01", "toys", 5), ("02-01", "Toys", -1)]
+    rows = ranked("A", *seen, *seen) + ranked("B", ("01-02", "toys", 7))
+    data = tables(category_rank_history=rows, top_categories=[("Toys",)])
+    expected = [
+        ("category", "Category", "Toys", 1, 2, 10, 15.0),
+        ("category", "Sub_category", "toys", 2, 2, 5, 6.0),
+        ("category", "Sub_category", None, 1, 1, 3, 3.0),
+        ("type", "Category", None, 1, 2, 10, 15.0),
+        ("type", "Sub_category", None, 2, 3, 3, 5.0),
+        ("marketplace", None, None, 2, 5, 3, 9.0),
+    ]
+    found = ranks.monthly_category_summary(spark, data)
+    assert_same_rows(found, [("CA", day("01-01"), *row) for row in expected])
+
+
+def test_map_categories_to_top(spark, tables):
+    held = [("CA", "A", "Toys"), ("UK", "A", "Toys"), ("CA", "B", "Baby"), ("CA", "C", "Toys")]
+    held += [("IT", asin, "Giochi") for asin in "ABCD"] + [("IT", asin, "toys") for asin in "AAB"]
+    held += [("UK", "D", "Giochi"), ("UK", "A", None)]
+    rows = [(*row, at("05-01"), None) for row in held]
+    data = tables(category_rank_history=rows, top_categories=[("Toys",), ("Baby",)])
+    expected = [("IT", "Giochi", 4, "Toys", 2), ("IT", "toys", 2, "Baby", 1)]
+    expected += [("UK", "Giochi", 1, None, 0)]
+    assert_same_rows(ranks.map_categories_to_top(spark, data), expected)
+
+
+def test_category_path_versions(spark, tables):
+    paths = [(9, "04-20", [1, 2]), (1, "04-21", [1, None, 2]), (2, "04-22", [None])]
+    paths += [(3, "04-23", [1, 1]), (4, "04-23", [1, 2]), (4, "04-23", [1, 2])]
+    responses = [
+        (number, "CA", "A", 200, document(categoryTree=[{"catId": n} for n in ids]), at(time))
+        for number, time, ids in paths
+    ]
+    responses.append((5, "CA", "A", 500, document(categoryTree=[{"catId": 7}]), at("04-24")))
+    expected = [(1, "1>2", at("04-20"), at("04-23"), 2), (2, "1>1", at("04-23"), at("04-23"), 1)]
+    expected += [(3, "1>2", at("04-23"), None, 1)]
+    found = ranks.category_path_versions(spark, tables(responses=responses))
+    assert_same_rows(found, [("CA", "A", *row) for row in expected])
+
+
+def test_listing_day_facts(spark, tables):
+    seen = [("04-28", "Toys", 9), ("04-28", "Baby", 4), ("04-29", "Toys", None)]
+    seen += [("04-29", None, -1), ("04-29", "toys", 2), ("04-30", "Toys", 6)]
+    priced = of("A", ("04-28", END), ("04-28 10:00", 5.0), ("04-29", None))
+    data = tables(
+        category_rank_history=ranked("A", *seen),
+        new_price_history=priced + of("unranked", ("04-27", 1.0)),
+        top_categories=[("Toys",), ("Baby",)],
+    )
+    days = [(27, None, None, None, None), (28, 5.0, 0, 4, None), (29, 5.0, 1, 4, -1)]
+    expected = [("CA", day(f"04-{n}"), "A", *rest) for n, *rest in [*days, (30, 5.0, 2, 6, -1)]]
+    assert_same_rows(panels.listing_day_facts(spark, data), expected)
