@@ -27,8 +27,9 @@ SURGE = 80
 # The share of a surge below which lowered text is no article, even on a page that has nothing else.
 _FLOOR = 1 / 16
 
-# The share of the article's peak that text of a lower weight must reach to be a part of it.
-_RIVAL = 1 / 2
+# The share of the article's peak that text of a lower weight must reach to be a part of it:
+# within the article, and at its ends.
+_INNER_SHARE, _OUTER_SHARE = 1 / 8, 1 / 2
 
 # The text that goes with the title is preferred to one that is up to this many times as long.
 _TITLE_BONUS = 4
@@ -81,16 +82,20 @@ def _surges(found: list[_Wave], surge: int) -> list[_Wave]:
     return [wave for wave in prose if wave.height >= height]
 
 
-def _article(found: list[_Wave], surges: list[_Wave], surge: int) -> list[_Wave]:
-    """The waves from the first to the last of the part with the most text under its surges."""
+def _strongest(found: list[_Wave], surges: list[_Wave]) -> list[_Wave]:
+    """The surges of the part that has the most text under them."""
     titled = (wave for wave in found if wave.has_title)
     title = max(titled, key=lambda wave: (wave.weight, len(wave.lines) > 1), default=None)
     lead = next((wave for wave in surges if title and wave.start >= title.start), None)
 
     def home(wave: _Wave) -> int:
-        """Parts that look alike hold one text, unless one is complete with its title."""
-        is_complete = wave.part.article or title and lead is title and wave.part is title.part
-        return id(wave.part) if is_complete else wave.part.path
+        """Parts that look alike hold one text, as do those that a bare title stands above."""
+        part = wave.part
+        if part.article or title and lead is title and part is title.part:
+            return id(part)
+        around = part.parent and part.parent.part
+        is_under_title = title and lead is not title and around is title.part
+        return around.path if is_under_title and around.tag != "body" else part.path
 
     masses = Counter()
     for wave in surges:
@@ -98,16 +103,22 @@ def _article(found: list[_Wave], surges: list[_Wave], surge: int) -> list[_Wave]
     if lead:
         masses[home(lead)] *= _TITLE_BONUS
     best = max(masses, key=masses.get)
-    own = [wave for wave in surges if home(wave) == best]
-    peak, parts = max(own, key=lambda wave: wave.height), {wave.part for wave in own}
+    return [wave for wave in surges if home(wave) == best]
 
-    def belongs(wave: _Wave) -> bool:
-        is_between = own[0].start <= wave.start <= own[-1].start
-        is_foot = wave.part in parts or len(parts) > 1 and home(wave) == best
-        holds_up = wave.weight >= peak.weight or wave.height >= _RIVAL * max(peak.height, surge)
-        return (is_between or is_foot) and holds_up
 
-    return list(filter(belongs, found))
+def _article(found: list[_Wave], own: list[_Wave], surge: int) -> list[_Wave]:
+    """The waves between the first and the last of the ``own`` surges, and those at their feet."""
+    peak = max(own, key=lambda wave: wave.height)
+    parts = {wave.part for wave in found if own[0].start <= wave.start <= own[-1].start}
+    styles = {part.path for part in parts - {peak.part}}
+    span = [wave for wave in found if wave.part is peak.part or wave.part.path in styles]
+    plain = [wave.start for wave in span if wave.weight >= peak.weight]
+
+    def holds_up(wave: _Wave) -> bool:
+        share = _INNER_SHARE if plain[0] < wave.start < plain[-1] else _OUTER_SHARE
+        return wave.weight >= peak.weight or wave.height >= share * max(peak.height, surge)
+
+    return list(filter(holds_up, span))
 
 
 def _from_title_on(found: list[_Wave], article: list[_Wave]) -> list[Line]:
@@ -129,7 +140,8 @@ def main_text(page: str, window: int = WINDOW, surge: int = SURGE) -> str:
     found = list(_waves_of(strip_markup(page), window))
     if not (surges := _surges(found, surge)):
         return ""
-    return "\n".join(line.text for line in _from_title_on(found, _article(found, surges, surge)))
+    article = _article(found, _strongest(found, surges), surge)
+    return "\n".join(line.text for line in _from_title_on(found, article))
 
 
 def extract_text(

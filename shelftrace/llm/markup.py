@@ -63,10 +63,15 @@ _COMMENT_EDGE = re.compile(
     re.IGNORECASE | re.VERBOSE,
 )
 _COOKIE_NOTICE = re.compile(
-    r"\b(?:we use|site uses|verwende[nt]|utilis(?:e|ons) des|utiliza(?:mos)?|usamos) cookies\b",
-    re.IGNORECASE,
+    r"""(?:\bwe\ use | site\ uses | our\ use\ of | accept\ (?:all|our) | verwende[nt]
+    | utilis(?:e|ons)\ des | utiliza(?:mos)? | usamos) \ cookies\b""",
+    re.IGNORECASE | re.VERBOSE,
 )
-_NOTICE_OPENING = 120
+_NOTICE_OPENING = 160
+
+# A bar of links has no words but for a label of at most this length.
+_LABEL_CHARS = 40
+_WORD = re.compile(r"\w")
 
 _MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z) | <(?P<raw>{_UNPARSED})(?=[\s/>]).*?(?:</(?P=raw)\b[^>]*>?|\Z)
@@ -98,6 +103,7 @@ class Element:
     """Within a listing, where classes like "comment" only colour the syntax."""
     is_main: bool = False
     has_title: bool = False
+    has_landmark: bool = False
     heading: "Element | None" = None
     header: "Element | None" = None
     """The header around it, if that is the content's own and not the site's."""
@@ -134,15 +140,17 @@ class _Run(NamedTuple):
     is_link: bool
 
 
-def _names(values: dict[str, str]) -> tuple[set[str], set[str]]:
+def _names(tag: str, values: dict[str, str]) -> tuple[set[str], set[str]]:
     """All words in an element's names, and those of them that hint at furniture.
 
-    A word that could be a topic counts only in a class or role that says nothing else.
+    A word that could be a topic counts only in a class or role that says nothing else. The id of a
+    section spells its heading, whatever that is about, so there only "comments" counts.
     """
     every, hinting = set(), set()
     for attribute in ("class", "role", "id"):
         for name in values.get(attribute, "").split():
-            if _STATE_NAME.match(name):
+            is_anchor = (tag, attribute) == ("section", "id") and "comments" not in name
+            if is_anchor or _STATE_NAME.match(name):
                 continue
             words = set(map(str.lower, _NAME_WORD.findall(name)))
             certain = words & _FURNITURE_NAMES | set(filter(_FURNITURE_STEM.search, words))
@@ -167,7 +175,7 @@ def _element(tag: str, attributes: str, parent: Element, number: int) -> Element
         element.is_hidden |= values.get("aria-hidden") == "true"
         element.is_hidden |= _INVISIBLE.search(values.get("style", "")) is not None
         if not (parent.is_code or element.heading or tag in ("html", "body", "main")):
-            words, hinting = _names(values)
+            words, hinting = _names(tag, values)
 
     in_content = parent.is_main or parent.article or words & _CONTENT_NAMES
     if in_content and hinting | ({tag} & _LANDMARKS) == {"header"}:
@@ -222,14 +230,16 @@ def _sum_up(elements: list[Element]) -> None:
         title.has_title = True
     for element in reversed(elements[1:]):
         element.parent.has_title |= element.has_title
+        element.parent.has_landmark |= element.has_landmark or element.tag in _LANDMARKS
         element.parent.last = max(element.parent.last, element.last)
         element.parent.chars += element.chars if element.hint == 1 or _may_wrap(element) else 0
 
 
 def _may_wrap(element: Element) -> bool:
-    """Whether an element lies around the title, or by mistake around the rest of the page."""
-    is_runaway = not element.is_closed and element.tag in ("nav", "header", "aside", "form")
-    return is_runaway or element.has_title and element.tag not in _LANDMARKS
+    """Whether an element lies around the title or the whole layout, if only by mistake."""
+    if element.tag in _LANDMARKS:
+        return not element.is_closed and element.tag != "footer"
+    return element.has_title or element.tag == "form" and element.has_landmark
 
 
 def _weigh(elements: list[Element]) -> None:
@@ -260,10 +270,11 @@ def _line(runs: list[_Run], filled: list[_Run]) -> Line:
     element, text = max(filled, key=lambda run: run.element.weight).element, _joined(runs)
     heading = element.heading.tag if element.heading else ""
     line = Line(text, len(text), element.weight, heading, element)
-    if links := sum(run.is_link for run in filled):
+    if any(run.is_link for run in filled):
         unlinked = _joined(run for run in runs if not run.is_link)
-        line.length = len(unlinked) if re.search(r"\w", unlinked) else 0
-        if links > 1 and line.length < 0.6 * len(text) and text[-1] not in ".!?":
+        line.length = len(unlinked) if _WORD.search(unlinked) else 0
+        after_label = [run.is_link for run in filled if run.is_link or _WORD.search(run.text)][1:]
+        if len(after_label) > 1 and all(after_label) and line.length <= _LABEL_CHARS:
             line.weight *= BY_NAME
     if "ookies" in text and _COOKIE_NOTICE.search(text, 0, _NOTICE_OPENING):
         line.weight *= BY_NAME
@@ -271,7 +282,7 @@ def _line(runs: list[_Run], filled: list[_Run]) -> Line:
 
 
 def _lower_comments(lines: list[Line]) -> None:
-    """Lower the sections under a heading like "3 comments", and each box with a comment's edge.
+    """Lower the sections under a heading like "3 comments", and boxes that are signed alike.
 
     A section ends with the element around its heading and header, or at the next heading that is no
     lower. Right under the title, such a heading only gives the number of comments.
@@ -290,11 +301,14 @@ def _lower_comments(lines: list[Line]) -> None:
     boxes: dict[Element, list[Line]] = {}
     for line in lines:
         boxes.setdefault(line.element.box, []).append(line)
-    for box, own in boxes.items():
-        is_comment = any(_COMMENT_EDGE.fullmatch(edge.text) for edge in (own[0], own[-1]))
-        if is_comment and box and not box.has_title:
-            for line in own:
-                line.weight *= BY_NAME
+    comments = [
+        own
+        for box, own in boxes.items()
+        if box and not box.has_title
+        if _COMMENT_EDGE.fullmatch(own[0].text) or _COMMENT_EDGE.fullmatch(own[-1].text)
+    ]
+    for line in (line for own in comments for line in own if len(comments) > 1):
+        line.weight *= BY_NAME
 
 
 def _lower_surroundings(lines: list[Line], root: Element) -> None:

@@ -64,7 +64,7 @@ LAYOUTS = {
         <ol class=commentlist><li>{OTHER}</ol><p class=sitefooter>{text(6, 20)}</p>""",
     **{
         f"a section on {topic}": f"<article>{TITLE}{FIRST}<section id={topic}>{REST}</section>"
-        for topic in ("discussion", "related-work", "binary-search")
+        for topic in ("discussion", "related-work", "binary-search", "cookies")
     },
     **{
         f"a body named {name}": f"""<nav>{MENU}</nav>{TITLE}<div class="{name}">{BODY}</div>
@@ -72,6 +72,10 @@ LAYOUTS = {
         for name in ("article-body ad-free", "content-sidebar-wrap")
     },
     "nothing but a misnamed body": f"<article>{TITLE}<div class=ad-free>{BODY}</div></article>",
+    "a doubtful name within": f"""<article>{TITLE}{FIRST}<p>{BLOCKS[2]}</p>
+        <div class=discussion>{BLOCKS[3]}</div><p>{BLOCKS[4]}</p></article>""",
+    "a lead and a body": f"""<div><div>{TITLE}<div class=a>{FIRST}</div><div class=b>{REST}</div>
+        <div>{COMMENTS}</div></div><div class=d>{OTHER}</div></div>""",
     "an article in another": f"<article><article>{TITLE}{BODY}</article></article>{OTHER}",
     "a body as an article": f"<article>{TITLE}<article>{BODY}</article></article>{OTHER}",
     "an unclosed menu": f"<body><nav>{MENU}<article>{TITLE}{BODY}</article>{OTHER}</body>",
@@ -112,6 +116,8 @@ def test_the_article_is_kept_whole_and_alone(layout):
         ('<p>It rose to <span class="share-price">$12</span> today', "It rose to $12 today"),
         ('<p>Run <span class="ad">this</span> twice', "Run this twice"),
         (f"<form><div>{MENU}</div><div><h2>Hi</h2><p>there</div></form>", "Hi\nthere"),
+        ("<p>Read<li>See <a>this one</a> or <a>that one</a>", "Read\nSee this one or that one"),
+        (f"<form><nav>{MENU}</nav><div>No heading</div></form>", "No heading"),
         (f"<nav>{MENU}<p>never closed", "never closed"),
     ],
 )
@@ -158,7 +164,7 @@ def test_the_curve_can_overrule_any_hint(opening):
         closing = f"</{opening[1:-1].split()[0]}>"
         return f"<article>{TITLE}{FIRST}{opening}{text(9, words)}{closing}{REST}</article>"
 
-    assert main_text(page(30)).split("\n") == ["A title", *BLOCKS]
+    assert main_text(page(12)).split("\n") == ["A title", *BLOCKS]
     assert main_text(page(9000)).split("\n")[1:] == [*BLOCKS[:2], text(9, 9000), *BLOCKS[2:]]
 
 
