@@ -11,6 +11,7 @@ names nor units.
 """
 
 from functools import cache
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -29,11 +30,10 @@ _WORD_LISTS = {
         fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty
         ninety hundred thousand million billion dozen third fourth fifth sixth seventh eighth ninth
         tenth
-        null eins zehn elf zwölf dreizehn vierzehn fünfzehn sechzehn siebzehn achtzehn neunzehn
-        zéro deux trois quatre cinq sept huit neuf dix onze douze treize quatorze quinze seize vingt
-        vingts trente quarante cinquante soixante mille
-        cero uno dos tres cuatro cinco seis siete ocho nueve diez doce trece catorce quince veinte
-        treinta cuarenta cincuenta sesenta setenta ochenta noventa cien mil""",
+        zéro deux trois quatre cinq sept huit neuf dix onze douze treize quatorze quinze seize
+        vingt vingts trente quarante cinquante soixante mille
+        cero diez doce trece catorce quince dieciséis veinte veintidós veintitrés veintiséis treinta
+        cuarenta cincuenta sesenta setenta ochenta noventa cien mil""",
     # These are units wherever they stand, also in the plural.
     UNIT: """second minute hour day week month year inch inches foot feet yard mile acre ounce pound
         ton cup pint quart gallon cent dollar euro yen rupee degree percent""",
@@ -50,16 +50,18 @@ _WORD_LISTS = {
     QUANTIFIER: "many much viele viel cuántos cuántas",
 }
 
-# The parts of German number words, and of the metric units.
+# The parts that German and Spanish number words, and the metric units, are made of.
 _ONES = "ein zwei drei vier fünf sechs sieben acht neun".split()
+_TEENS = "zehn elf zwölf dreizehn vierzehn fünfzehn sechzehn siebzehn achtzehn neunzehn".split()
 _TENS = "zwanzig dreißig vierzig fünfzig sechzig siebzig achtzig neunzig".split()
+_SPANISH_ONES = "uno dos tres cuatro cinco seis siete ocho nueve".split()
 _METRIC_PREFIXES = ["", *"milli centi kilo mega giga".split()]
 _METRIC_UNITS = "meter metre gram liter litre watt volt joule byte".split()
 
 # Units are compared by this many letters, so that singular and plural agree.
 _UNIT_LETTERS = 3
 
-_SPACES, _WITHIN_NUMBERS, _WITHIN_NAMES = "   ", ".,:/-", "-'’"
+_SPACES, _WITHIN_NUMBERS, _WITHIN_NAMES = " \u00a0\u202f", ".,:/-", "-'’"
 
 
 class Tokens(NamedTuple):
@@ -74,15 +76,19 @@ class Tokens(NamedTuple):
     """A row for each slot, with its value and the unit of a number; 0 where there is none."""
 
 
+def _compound_numbers() -> list[str]:
+    small = ["eins", *_ONES[1:], *_TEENS, *_TENS, *map("und".join, product(_ONES, _TENS))]
+    large = product(["", *_ONES], ["hundert", "tausend"], ["", *small])
+    spanish = product(["", "dieci", "veinti"], _SPANISH_ONES)
+    return [*small, *map("".join, [*large, *spanish])]
+
+
 @cache
 def word_roles() -> dict[str, int]:
     roles = {word: role for role, words in _WORD_LISTS.items() for word in words.split()}
-    units = [prefix + unit for prefix in _METRIC_PREFIXES for unit in _METRIC_UNITS]
-    units += _WORD_LISTS[UNIT].split()
-    numbers = [*_ONES[1:], *_TENS, *(f"{one}und{ten}" for one in _ONES for ten in _TENS)]
-    numbers += [one + power for one in ["", *_ONES] for power in ("hundert", "tausend")]
+    units = [*map("".join, product(_METRIC_PREFIXES, _METRIC_UNITS)), *_WORD_LISTS[UNIT].split()]
     roles |= {unit + ending: UNIT for unit in units for ending in ("", "s")}
-    return roles | dict.fromkeys(numbers, NUMBER)
+    return roles | dict.fromkeys(_compound_numbers(), NUMBER)
 
 
 @cache

@@ -81,7 +81,7 @@ LEAD_INS = ["", "Question: ", "Q: ", "Exercise\n", "We met in London. ", "Proble
 
 def variant(question: str, rng: random.Random) -> str:
     names = rng.sample(["Bob", "Mary Ann", "Émile", "Li", "Jean-Luc", "O'Neil", "Priya"], 2)
-    numbers = ["7", "12", "1,250.50", "nine", "twenty-one", "zwölf", "dreiundvierzig", "cinco"]
+    numbers = ["7", "12", "1,250.50", "nine", "twenty-one", "zwölf", "hundertdreißig", "cinco"]
     unit = rng.choice(["watts", "kilowatts", "pears", "Äpfel", "km", "stamps", "kWh"])
     return question.format(**dict(zip("abxyzu", [*names, *rng.sample(numbers, 3), unit])))
 
