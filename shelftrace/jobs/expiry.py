@@ -66,13 +66,19 @@ def _hand_over(history: VersionedTable, version: Version) -> int:
     folder, described = version.notes[_note(history)]
     archive, part = archive_of(history.spark, folder, history.name), Part(*described)
 
+    def lacks_part(latest: Version) -> bool:
+        return latest.notes.get(_note(history)) != part.folder and part not in archive.parts(latest)
+
     def add(latest: Version) -> Version:
-        parts = archive.parts(latest)
-        return latest if part in parts else latest.changed({archive.name: [*parts, part]})
+        if not lacks_part(latest):
+            return latest
+        parts = [*archive.parts(latest), part]
+        return latest.changed({archive.name: parts}, {_note(history): part.folder})
 
-    was_missing = part not in archive.parts(archive.versions.latest())
+    if not lacks_part(archive.versions.latest()):
+        return 0
     archive.versions.publish(add)
-    return part.rows * was_missing
+    return part.rows
 
 
 def _expire(

@@ -189,10 +189,10 @@ def run_fetch(
     a journal of its answers, so a lost executor or a stop repeats only the last few seconds. Given
     the same requests again, a stopped run goes on. Given others, its answers are landed first.
     """
-    run, digest = _Run(requests.sparkSession, landing), _digest(requests)
-    if not run.is_open(digest):
-        if run.is_open():
-            run.close()
+    spark, digest = requests.sparkSession, _digest(requests)
+    if not (run := _Run(spark, landing)).is_open(digest):
+        land_stopped_run(spark, landing)
+        run = _Run(spark, landing)
         run.open(requests, digest)
     fetch_into_journal(run.unanswered(), client, run.path("answers"), limits)
     run.close()
