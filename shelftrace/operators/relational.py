@@ -4,7 +4,6 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -88,23 +87,19 @@ def salted_join(
     """An inner or left join in which a key that is hot in ``rows`` is dealt over many tasks.
 
     Its rows in ``lookup`` are copied to each of them. Fewer keys can be hot than there are shuffle
-    partitions, so their list is broadcast. Finding them counts and samples ``rows``, which
+    partitions, so their list is a part of the plan. Finding them counts and samples ``rows``, which
     should therefore be a stored table.
     """
     key = F.xxhash64(*keys)
     salts = salts_of_hot_keys(rows.select(key), row_count(rows))
     if not salts:
         return rows.join(lookup, list(keys), how)
-    hot = pa.table({"_hot_key": list(salts), "_salts": list(salts.values())})
-
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        listed = F.broadcast(rows.sparkSession.createDataFrame(hot))
-        marked = side.join(listed, key == F.col("_hot_key"), "left")
-        return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
-
-    count = F.coalesce("_salts", F.lit(1))
-    dealt = with_salt(rows, F.pmod(F.xxhash64(*rows.columns), count))
-    copied = with_salt(lookup, F.explode(F.sequence(F.lit(0).cast("long"), count - 1)))
+    hashed = f"xxhash64(`{'`, `'.join(keys)}`)"
+    lists = {n: ", ".join(f"{one}L" for one in salts if salts[one] == n) for n in {*salts.values()}}
+    cases = " ".join(f"WHEN {hashed} IN ({listed}) THEN {n}L" for n, listed in lists.items())
+    count = F.expr(f"CASE {cases} ELSE 1L END")
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), count))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), count - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
