@@ -19,7 +19,8 @@ Classes merge between the passes of step 3, so a group that has many links is ne
 Only one whose members all stay just short of linking is, and there bit counts reject most pairs.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,9 +29,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftrace.llm import arrays
-from shelftrace.llm.corpus import runs_of
+from shelftrace.llm.corpus import map_batches, runs_of
 from shelftrace.operators.graph import connected_components
-from shelftrace.operators.relational import salted_join, top_per_key
+from shelftrace.operators.relational import lookup_join, narrow_to, salted_join, top_per_key
 from shelftrace.storage import discard, materialize, row_count
 
 _FIRST_PIVOTS = 4
@@ -39,6 +40,7 @@ _PIVOT_GROWTH = 4
 _ROUNDING = 1e-9
 _PARITY_WORDS = 8
 _SHINGLES_PER_STEP = 2**17
+_LINKS_PER_TASK = 1_000_000
 
 
 def differences(ours: pa.ListArray, theirs: pa.ListArray) -> pa.ListArray:
@@ -69,9 +71,36 @@ def _difference(left: Column, right: Column) -> Column:
     return difference(left, right)
 
 
+def stars(sources: np.ndarray, targets: np.ndarray) -> list[np.ndarray]:
+    """Links with the same components, each from a node to the least of its component."""
+    nodes, ends = np.unique(np.stack([sources, targets]), return_inverse=True)
+    least = np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(least, ends.max(axis=0), ends.min(axis=0))
+        while (least != least[least]).any():
+            least = least[least]
+        ends = least[ends]
+    joined = np.flatnonzero(least != np.arange(len(nodes)))
+    return [nodes[joined], nodes[least[joined]]]
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """Connected components, for which each task first contracts a bounded share of the links."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        if share := list(batches):
+            yield stars(*(column.to_numpy() for column in pa.Table.from_batches(share)))
+
+    links = materialize(links.select("source", "target"))
+    if not (tasks := math.ceil(row_count(links) / _LINKS_PER_TASK)):
+        return links
+    contracted = map_batches(links.repartition(tasks), contract, "source long, target long")
+    return connected_components(contracted) if tasks > 1 else materialize(contracted)
+
+
 def _relabelled(rows: DataFrame, merges: DataFrame) -> DataFrame:
     """``rows`` with each ``class`` replaced by the one that it has been merged into."""
-    joined = salted_join(rows, merges.toDF("class", "least"), ["class"], "left")
+    joined = lookup_join(rows, merges.toDF("class", "least"), row_count(merges), ["class"], "left")
     return joined.withColumn("class", F.coalesce("least", "class")).select(rows.columns)
 
 
@@ -101,9 +130,11 @@ class _Linker:
 
     def side_by_side(self, pairs: DataFrame, other: str) -> DataFrame:
         """``pairs`` with their item's ``shingles``, ``theirs`` of ``other``, and ``is_linked``."""
-        both = salted_join(pairs, self.shingles.toDF(other, "theirs"), [other])
+        ours = narrow_to(self.shingles, pairs.select("item"))
+        theirs = narrow_to(self.shingles.toDF(other, "theirs"), pairs.select(other))
         is_linked = self.similarity(F.col("shingles"), F.col("theirs")) >= self.threshold
-        return both.join(self.shingles, "item").withColumn("is_linked", is_linked)
+        both = salted_join(pairs, theirs, [other]).join(ours, "item")
+        return both.withColumn("is_linked", is_linked)
 
     def against_centres(self, members: DataFrame) -> DataFrame:
         both = self.side_by_side(members.where(F.col("item") != F.col("centre")), "centre")
@@ -186,9 +217,9 @@ class _Linker:
         pairs = likely.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
         pairs = pairs.select("low.*", "high.*").toDF("partner", "target", "item", "source")
         pairs = materialize(pairs.distinct())
-        if not row_count(pairs):
-            return pairs.select("source", "target").limit(0)
-        return connected_components(self.side_by_side(pairs, "partner").where("is_linked"))
+        if row_count(pairs):
+            pairs = self.side_by_side(pairs, "partner").where("is_linked")
+        return _components(pairs)
 
 
 def _promise() -> Column:
@@ -221,14 +252,13 @@ def _settle(linker: _Linker, holders: DataFrame, classes: DataFrame) -> DataFram
         unfinished = ranked.where(F.col("outsider") & (F.col("place") > count)).select("entry")
         if unfinished.isEmpty():
             break
-        done = pivots.join(unfinished, "entry").groupBy("entry", "outsider")
-        last = F.max(F.struct((-_promise()).alias("rank"), "item")).alias("last")
-        left = salted_join(contenders, done.agg(last), ["entry", "outsider"])
-        left = left.where(F.struct((-_promise()).alias("rank"), "item") > F.col("last"))
+        turn = F.struct((-_promise()).alias("rank"), "item")
+        lasts = pivots.where(F.col("place") == count).join(unfinished, "entry")
+        lasts = lasts.select("entry", "outsider", turn.alias("last"))
+        left = lookup_join(contenders, lasts, row_count(ranked) // count, ["entry", "outsider"])
+        left = left.where(turn > F.col("last")).select(holders.columns)
         discard(holders)
-        holders = materialize(left.select(holders.columns))
-        if row_count(merges):
-            holders = materialize(_relabelled(holders, merges))
+        holders = materialize(_relabelled(left, merges))
         discard(contenders, ranked)
         count *= _PIVOT_GROWTH
     return classes
@@ -249,7 +279,7 @@ def similar_classes(
     linker = _Linker(shingles, similarity, threshold - _ROUNDING)
     compared = linker.against_centres(members)
     links = compared.where("is_linked").select("item", "centre").toDF("source", "target")
-    classes = connected_components(links).toDF("item", "class")
+    classes = _components(links).toDF("item", "class")
     entries = _contested_entries(compared, classes)
     if row_count(entries):
         holders = linker.prefixes(entries)

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 
 from shelftrace.llm import linking
 from shelftrace.llm.banding import neighbourhoods
-from shelftrace.llm.linking import differences, similar_classes
+from shelftrace.llm.linking import differences, similar_classes, stars
 from shelftrace.llm.near_duplicates import _similarity, near_duplicate_classes
 from tests.llm.support import documents, edited, least_of_components, prose, word_shingles
 from tests.llm.test_near_duplicates import by_definition
@@ -26,6 +27,13 @@ def test_a_difference_has_what_only_one_side_holds(pairs):
         assert sorted(tuple(entry.values()) for entry in found) == expected
 
 
+@given(st.lists(st.tuples(st.integers(0, 19), st.integers(0, 19)), min_size=1, max_size=25))
+def test_stars_point_at_the_least_of_each_component(links):
+    firsts = least_of_components(range(20), lambda x, y: (x, y) in links or (y, x) in links)
+    expected = [(node, first) for node, first in enumerate(firsts) if node != first]
+    assert list(zip(*stars(*np.array(links).T))) == expected
+
+
 def test_items_that_share_a_bucket_share_a_centre(spread):
     rng = random.Random(1)
     buckets = [{int(rng.random() ** 3 * 300) for _ in range(at % 4)} for at in range(200)]
@@ -42,6 +50,7 @@ def test_items_that_share_a_bucket_share_a_centre(spread):
 def test_no_link_within_a_neighbourhood_is_lost(spread, monkeypatch):
     """Crowded sets, a chain, and multisets with few and with very many repeats."""
     monkeypatch.setattr(linking, "_FIRST_PIVOTS", 1)
+    monkeypatch.setattr(linking, "_LINKS_PER_TASK", 30)
     rng = random.Random(2)
     groups = [
         [rng.sample(range(14), 9) for _ in range(50)],
