@@ -2,7 +2,8 @@
 
 Every line with a word is a paragraph. A passage that was pasted into the middle of a line has no
 edges of its own, so long lines are also cut into *pieces*, at points that the words around them
-decide. Two copies of a passage are then cut alike, wherever they stand.
+decide. Two copies of a passage are then cut alike, wherever they stand. A piece that is shorter
+than a shingle borrows the words beside it.
 
 Lines and pieces go the same way: they are banded by the MinHash of their word shingles, colliding
 ones are verified by their exact Jaccard similarity, and all but the first of each connected
@@ -97,6 +98,15 @@ def pieces(lines: Words, max_words: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return owners[is_piece], edges[:-1][is_piece], np.diff(edges)[is_piece]
 
 
+def _widened(
+    width: int, words: Words, lines: np.ndarray, firsts: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Widen spans to ``width`` words as far as their lines allow, lest they match by chance."""
+    starts, stops = words.offsets[lines], words.offsets[lines + 1]
+    counts = np.minimum(np.maximum(counts, width), stops - starts)
+    return np.minimum(firsts, stops - counts), counts
+
+
 def _shingle_sets(words: Words, firsts: np.ndarray, counts: np.ndarray, width: int) -> tuple:
     found = shingles_of(words.hashes[arrays.ranges(firsts, counts)], counts, width)
     return arrays.without_repeats(*found)
@@ -131,11 +141,15 @@ def _sketches(texts: DataFrame, rule: RepeatedParagraphs) -> DataFrame:
             whole = filled, words.offsets[filled], np.diff(words.offsets)[filled]
             kinds = {False: whole, True: pieces(words, rule.piece_words)}
             for is_piece, (lines, firsts, counts) in kinds.items():
-                hashes, offsets = _shingle_sets(words, firsts, counts, rule.shingle_words)
+                compared = _widened(rule.shingle_words, words, lines, firsts, counts)
+                hashes, offsets = _shingle_sets(words, *compared, rule.shingle_words)
                 line = words.offsets[lines] - origins[lines] if is_piece else pa.nulls(len(lines))
                 place = [batch["key"].take(rows[lines]), firsts - origins[lines], counts]
                 # Shifting the hashes keeps pieces out of the buckets of the lines that hold them.
-                yield [*place, line, *item_and_buckets(hashes + np.uint64(is_piece), offsets)]
+                item, buckets = item_and_buckets(hashes + np.uint64(is_piece), offsets)
+                # Neighbours can widen to the same words, so it counts which of them are borrowed.
+                borrowed = (compared[1] - counts) * rule.shingle_words + firsts - compared[0]
+                yield [*place, line, item + borrowed, buckets]
 
     schema = f"key {KEY}, first int, words int, line int, item long, buckets array<long>"
     place = F.struct("key", "first", "words").alias("place")

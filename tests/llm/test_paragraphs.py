@@ -41,23 +41,29 @@ def by_all_pairs(rows) -> set[tuple[int, int]]:
     """The document and position of each word in a repeat, for texts of words and single spaces."""
 
     def repeats(units):
-        sets = [set(word_shingles(" ".join(words))) for _, _, words in units]
+        sets = [unit[3] for unit in units]
         firsts = least_of_components(sets, lambda x, y: 5 * len(x & y) >= 4 * len(x | y))
         return [unit for at, unit in enumerate(units) if firsts[at] != at]
 
+    def compared(words, first, count):
+        if count >= min(5, len(words)):
+            return set(word_shingles(" ".join(words[first : first + count])))
+        start = min(first, len(words) - 5)
+        return {(*words[start : start + 5], first - start, count)}
+
     lines = []
     for doc_id, content in rows:
         own = [line.split() for line in content.split("\n") if line]
-        lines += zip([doc_id] * len(own), accumulate(map(len, own), initial=0), own)
+        for start, words in zip(accumulate(map(len, own), initial=0), own):
+            lines.append((doc_id, start, len(words), compared(words, 0, len(words)), words))
     later = repeats(lines)
     inner = [
-        (doc_id, start + first, words[first : first + count])
-        for doc_id, start, words in lines
-        if (doc_id, start, words) not in later
+        (doc_id, start + first, count, compared(words, first, count))
+        for doc_id, start, *_, words in (line for line in lines if line not in later)
         for first, count in cuts(" ".join(words))
     ]
     found = later + repeats(inner)
-    return {(doc_id, start + at) for doc_id, start, words in found for at in range(len(words))}
+    return {(doc_id, start + at) for doc_id, start, count, *_ in found for at in range(count)}
 
 
 def test_signatures_agree_as_often_as_sets_are_similar():
