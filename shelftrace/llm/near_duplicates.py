@@ -131,7 +131,7 @@ def _shingles_of(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
     return materialize(map_slices(wanted, shingle, "item long, shingles array<long>"))
 
 
-def _find_later_copies(texts: DataFrame, rule: NearDuplicates) -> DataFrame:
+def _find_related(texts: DataFrame, rule: NearDuplicates) -> DataFrame:
     """Exact copies become one item first, and only the items that collide need their shingles."""
     sketches = _sketches(texts, rule)
     distinct = sketches.groupBy("digest").agg(
@@ -151,12 +151,12 @@ def _find_later_copies(texts: DataFrame, rule: NearDuplicates) -> DataFrame:
     firsts = related.groupBy("class").agg(F.min("key").alias("first"))
     by_digest = salted_join(related, firsts, ["class"]).select("digest", "first")
     placed = salted_join(sketches.select("digest", "key"), by_digest, ["digest"])
-    return placed.where(F.col("key") != F.col("first")).select("key", "first").distinct()
+    return placed.groupBy("key", "first").agg(F.count("*").alias("rows"))
 
 
-def _later_copies(docs: DataFrame, rule: NearDuplicates) -> DataFrame:
-    """The ``key`` of every document that is not the ``first`` of its class."""
-    steps = partial(_find_later_copies, keyed_texts(docs), rule)
+def _related(docs: DataFrame, rule: NearDuplicates) -> DataFrame:
+    """Each ``key`` that has a copy, the number of its ``rows`` and the ``first`` of its class."""
+    steps = partial(_find_related, keyed_texts(docs), rule)
     return materialize_steps(docs.sparkSession, steps)
 
 
@@ -167,12 +167,19 @@ def near_duplicate_classes(docs: DataFrame, rule: NearDuplicates = NearDuplicate
     duplicates. Texts without words are similar only to equal texts, so all null and empty ones form
     one class. A text shorter than a shingle is one shingle.
     """
-    keys = keyed_texts(docs).select("key").join(_later_copies(docs, rule), "key", "left")
-    class_id = F.coalesce("first", "key")["doc_id"].alias("class_id")
-    return keys.select("key.doc_id", class_id, F.col("first").isNotNull().alias("is_duplicate"))
+    keys = keyed_texts(docs).select("key").join(_related(docs, rule), "key", "left")
+    first = F.coalesce("first", "key")
+    is_duplicate = (first != F.col("key")).alias("is_duplicate")
+    return keys.select("key.doc_id", first["doc_id"].alias("class_id"), is_duplicate)
 
 
 def drop_near_duplicates(docs: DataFrame, rule: NearDuplicates = NearDuplicates()) -> DataFrame:
     """One row of ``docs``, unchanged, for the first document of each class."""
-    firsts = keyed_rows(docs).join(_later_copies(docs, rule), "key", "left_anti")
-    return top_per_key(firsts, ["key"], [F.xxhash64(F.to_json("row"))], 1).select("row.*")
+    rows, related = keyed_rows(docs), _related(docs, rule)
+    single = rows.join(related.where("key != first OR rows > 1"), "key", "left_anti")
+    # Choosing among the rows of one document takes a further shuffle, which the others are spared.
+    if (repeated := related.where("key = first AND rows > 1")).isEmpty():
+        return single.select("row.*")
+    twins = rows.join(repeated, "key", "left_semi")
+    chosen = top_per_key(twins, ["key"], [F.xxhash64(F.to_json("row"))], 1)
+    return single.union(chosen.select(single.columns)).select("row.*")
