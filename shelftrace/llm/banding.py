@@ -8,18 +8,23 @@ stands about once. :mod:`shelftrace.llm.linking` then finds the similar texts wi
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftrace.llm.arrays import changes, mix
+from shelftrace.llm.arrays import bytes_of, changes, mix
+from shelftrace.llm.corpus import map_batches
 from shelftrace.operators.relational import salted_join, salts_of_hot_keys, union_all
+from shelftrace.session import shuffle_partitions
 from shelftrace.storage import materialize, materialize_steps, row_count
 
 THRESHOLD = 0.8
 
+_MEMBERSHIPS_PER_STEP = 2**20
+
 
 @dataclass(frozen=True)
 class Bands:
@@ -57,53 +62,102 @@ class Bands:
         return placed.reshape(len(signatures), self.count, self.rows).sum(axis=2)
 
 
-def without_loners(rows: DataFrame, key: str, unlike: str | None = None) -> DataFrame:
-    """Drop most rows whose hash ``key`` no other row has, or none with another value of ``unlike``.
-
-    That is true of nearly all rows. One sort shows it far more cheaply than the count and the join
-    that must follow for the rest. Hot keys are not shuffled, and stay.
-    """
+def without_loners(rows: DataFrame, key: str) -> DataFrame:
+    """Drop nearly all rows whose hash ``key`` no other row has, with one sort. Hot keys skip it."""
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            begins = changes(batch[key].to_numpy())
-            runs, has_company = np.cumsum(begins) - 1, np.zeros(begins.sum(), bool)
-            has_company[runs[~begins & (changes(batch[unlike].to_numpy()) if unlike else True)]] = 1
             # The outer runs may go on in another batch.
-            has_company[[0, -1]] = True
-            yield batch.filter(has_company[runs])
+            continues = np.r_[True, ~changes(batch[key].to_numpy())[1:], True]
+            yield batch.filter(continues[:-1] | continues[1:])
+
+    is_hot = F.col(key).isin(list(salts_of_hot_keys(rows.select(key), row_count(rows))))
+    ordered = rows.where(~is_hot).repartition(key).sortWithinPartitions(key)
+    return materialize(ordered.mapInArrow(thin_out, rows.schema).union(rows.where(is_hot)))
+
+
+def _memberships(batches: Iterator[pa.RecordBatch], part: int, parts: int) -> Iterator[np.ndarray]:
+    """Rows of bucket and item for one ``part`` of the buckets, about a step's worth at a time."""
+    pending = []
+    for batch in batches:
+        buckets, offsets = bytes_of(batch["buckets"])
+        items = np.repeat(batch["item"].to_numpy(), np.diff(offsets) // 8)
+        rows = np.stack([buckets.view(np.int64), items], axis=1)
+        pending.append(rows[rows[:, 0] % parts == part])
+        if sum(map(len, pending)) >= _MEMBERSHIPS_PER_STEP:
+            yield np.concatenate(pending)
+            pending = []
+    yield np.concatenate([np.zeros((0, 2), np.int64), *pending])
+
+
+def _by_bucket(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``rows`` in order of bucket and without adjacent copies, and the place of each in its own."""
+    rows = rows.take(np.argsort(rows[:, 0]), axis=0)
+    rows = rows.compress(changes(rows[:, 0]) | changes(rows[:, 1]), axis=0)
+    numbers = np.arange(len(rows))
+    return rows, numbers - np.maximum.accumulate(numbers * changes(rows[:, 0]))
+
 
-    hot = list(salts_of_hot_keys(rows.select(key), row_count(rows)))
-    cold = rows.where(~F.col(key).isin(hot)) if hot else rows
-    thinned = cold.repartition(key).sortWithinPartitions(key).mapInArrow(thin_out, rows.schema)
-    return materialize(thinned.union(rows.where(F.col(key).isin(hot))) if hot else thinned)
+def _scatter(part: int, parts: int, ranges: int, batches: Iterator) -> Iterator[list]:
+    """Pack memberships by the range of their bucket.
+
+    Two members prove a bucket shared. Further ones need no proof and go to any range, so a hot
+    bucket does not burden its own.
+    """
+    for rows, places in map(_by_bucket, _memberships(batches, part, parts)):
+        proven, rows = rows[places > 1], rows[places <= 1]
+        numbers = (rows[:, 0] >> 32) * ranges >> 32
+        firsts = np.flatnonzero(changes(numbers))
+        packs = [pack.tobytes() for pack in np.split(rows, firsts)[1:]]
+        yield [numbers[firsts], packs, [b""] * len(packs)]
+        yield [[(int(proven.sum()) >> 32) * ranges >> 32], [b""], [proven.tobytes()]]
+
+
+def _gather(packs: pa.Table) -> pa.Table:
+    def unpacked(column: str) -> np.ndarray:
+        return bytes_of(packs[column].combine_chunks())[0].view(np.int64).reshape(-1, 2)
+
+    rows, places = _by_bucket(unpacked("unproven"))
+    is_shared = (places > 0) | (np.roll(places, -1) > 0)
+    shared = np.concatenate([rows[is_shared], unpacked("proven")])
+    return pa.table({"bucket": shared[:, 0], "item": shared[:, 1]})
+
+
+def _in_shared_buckets(sketches: DataFrame, bands: Bands, passes: int) -> Iterator[DataFrame]:
+    """Each ``bucket`` and ``item`` where there is another item.
+
+    That is rare, so memberships travel in packs and only these become rows.
+    """
+    steps = row_count(sketches) * bands.count / passes / _MEMBERSHIPS_PER_STEP
+    ranges = max(math.ceil(steps), 4 * shuffle_partitions(sketches.sparkSession))
+    banded = sketches.select("item", "buckets").where(F.length("buckets") > 0)
+    for part in range(passes):
+        scatter = partial(_scatter, part, passes, ranges)
+        packs = map_batches(banded, scatter, "range long, unproven binary, proven binary")
+        yield materialize(packs.groupBy("range").applyInArrow(_gather, "bucket long, item long"))
 
 
-def _colliding(sketches: DataFrame, passes: int) -> DataFrame:
+def _colliding(sketches: DataFrame, bands: Bands, passes: int) -> DataFrame:
     """Each ``item`` that shares a bucket with another, and those ``buckets`` with their sizes."""
-    every = sketches.select(F.explode("buckets").alias("bucket"), "item")
-    parts = (every.where(F.pmod("bucket", F.lit(passes)) == part) for part in range(passes))
-    members = union_all(without_loners(part, "bucket", "item") for part in parts)
-    is_shared = (F.min("item") < F.max("item")).alias("is_shared")
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), is_shared)
-    shared = materialize(buckets.where("is_shared").drop("is_shared"))
+    members = union_all(_in_shared_buckets(sketches, bands, passes))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
     listed = F.collect_set(F.struct("size", "bucket")).alias("buckets")
-    return materialize(salted_join(members, shared, ["bucket"]).groupBy("item").agg(listed))
+    return materialize(salted_join(members, sizes, ["bucket"]).groupBy("item").agg(listed))
 
 
-def neighbourhoods(sketches: DataFrame, passes: int = 1) -> DataFrame:
+def neighbourhoods(sketches: DataFrame, bands: Bands, passes: int = 1) -> DataFrame:
     """Rows of ``centre`` and ``item``, such that any two items of a bucket share a centre.
 
-    ``sketches`` has an ``item`` number and its ``buckets``, and may repeat rows. A bucket joins the
-    largest one that any of its members is in. Its centre is the member of that one which has the
-    most collisions, since the others differ least from it.
+    ``sketches`` has an ``item`` number and its ``buckets``, eight bytes each, and may repeat rows.
+    A bucket joins the largest one that any of its members is in. Its centre is the member of that
+    one which has the most collisions, since the others differ least from it.
 
     The buckets are searched in ``passes`` parts, each of which needs only its share of the disk.
     """
 
     def steps() -> DataFrame:
         pull = F.aggregate("buckets.size", F.lit(0).cast("long"), lambda total, size: total + size)
-        items = _colliding(sketches, passes)
+        items = _colliding(sketches, bands, passes)
         items = items.withColumns({"home": F.array_max("buckets"), "pull": pull})
         members = items.select(F.explode("buckets.bucket").alias("bucket"), "item", "home", "pull")
         host = F.max("home")["bucket"].alias("host")

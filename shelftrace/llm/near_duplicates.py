@@ -37,6 +37,10 @@ class NearDuplicates:
     recall: float = 0.99999
     max_signature_size: int = 256
 
+    @property
+    def bands(self) -> Bands:
+        return Bands.tuned(self.threshold, self.recall, self.max_signature_size)
+
 
 def weighted_shingles(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, the hash and the count of each distinct shingle of each text."""
@@ -108,7 +112,7 @@ def _similarity(left: Column, right: Column) -> Column:
 
 def _sketches(texts: DataFrame, rule: NearDuplicates) -> DataFrame:
     """Each ``key`` with its ``buckets`` and a ``digest`` that is equal for exact copies."""
-    bands = Bands.tuned(rule.threshold, rule.recall, rule.max_signature_size)
+    bands = rule.bands
 
     def sketch(batch: pa.RecordBatch) -> list:
         contents = batch["text"].to_pylist()
@@ -116,10 +120,10 @@ def _sketches(texts: DataFrame, rule: NearDuplicates) -> DataFrame:
         signatures = prob_minhash(rows, elements, weights, (len(batch), bands.values))
         has_words = np.bincount(rows, minlength=len(batch)) > 0
         offsets = arrays.offsets_of(has_words * bands.count)
-        buckets = arrays.hash_lists(bands.buckets(signatures[has_words]), offsets)
+        buckets = arrays.binary_array(bands.buckets(signatures[has_words]).ravel(), offsets)
         return [batch["key"], [xxhash.xxh128_digest(text.encode()) for text in contents], buckets]
 
-    return materialize(map_slices(texts, sketch, f"key {KEY}, digest binary, buckets array<long>"))
+    return materialize(map_slices(texts, sketch, f"key {KEY}, digest binary, buckets binary"))
 
 
 def _shingles_of(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
@@ -140,7 +144,7 @@ def _find_related(texts: DataFrame, rule: NearDuplicates) -> DataFrame:
     item = F.monotonically_increasing_id().alias("item")
     items = materialize(distinct.select(item, "digest", "least.*", "copies"))
 
-    members = neighbourhoods(items)
+    members = neighbourhoods(items, rule.bands)
     colliding = items.select("item", "key").join(members, "item", "left_semi")
     found = _shingles_of(texts, colliding, rule.shingle_words)
     related = materialize(

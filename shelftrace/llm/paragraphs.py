@@ -63,6 +63,10 @@ class RepeatedParagraphs:
     recall: float = 0.999
     max_signature_size: int = 16
 
+    @property
+    def bands(self) -> Bands:
+        return Bands.tuned(self.threshold, self.recall, self.max_signature_size)
+
 
 def minhash(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     """A signature of ``size`` values for each run of ``hashes`` from one of ``starts``."""
@@ -112,23 +116,29 @@ def _shingle_sets(words: Words, firsts: np.ndarray, counts: np.ndarray, width: i
     return arrays.without_repeats(*found)
 
 
+def _hashed(words: Words, spans: tuple, is_piece: bool, rule: RepeatedParagraphs) -> list:
+    """For the lines or the pieces of a slice: a hash of each one's shingles, and its buckets."""
+    firsts, counts = _widened(rule.shingle_words, words, *spans)
+    hashes, offsets = _shingle_sets(words, firsts, counts, rule.shingle_words)
+    # This keeps pieces out of the buckets of the lines that hold them.
+    hashes += np.uint64(is_piece)
+    # Neighbours can widen to the same words, so it counts which of those are borrowed.
+    borrowed = (counts - spans[2]) * rule.shingle_words + spans[1] - firsts
+    items = np.add.reduceat(arrays.mix(hashes, 1), offsets[:-1]).view(np.int64) + borrowed
+
+    # A set that falls below the threshold by a single shingle can link only with its copies.
+    bands, sizes = rule.bands, np.diff(offsets)
+    banded = sizes / (sizes + 1) >= rule.threshold
+    buckets = bands.buckets(minhash(hashes, offsets[:-1], bands.values)[banded])
+    return [items, arrays.binary_array(buckets.ravel(), arrays.offsets_of(banded * bands.count))]
+
+
 def _sketches(texts: DataFrame, rule: RepeatedParagraphs) -> DataFrame:
-    """Every paragraph's ``place``, its ``buckets`` and the hash of its shingle set as ``item``.
+    """Every paragraph's ``place``, the hash of its shingles as ``item`` and its ``buckets``.
 
     A place has the document's ``key``, the ``first`` word and the number of ``words``. A piece also
     has the first word of its ``line``.
     """
-    bands = Bands.tuned(rule.threshold, rule.recall, rule.max_signature_size)
-
-    def item_and_buckets(hashes: np.ndarray, offsets: np.ndarray) -> list:
-        sizes = np.diff(offsets)
-        # A set that falls below the threshold by a single shingle can link only with its copies.
-        banded = sizes / (sizes + 1) >= rule.threshold
-        signatures = minhash(hashes, offsets[:-1], bands.values)[banded]
-        return [
-            np.add.reduceat(arrays.mix(hashes, 1), offsets[:-1]).view(np.int64),
-            arrays.hash_lists(bands.buckets(signatures), arrays.offsets_of(banded * bands.count)),
-        ]
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in slices(batches, "text"):
@@ -139,19 +149,13 @@ def _sketches(texts: DataFrame, rule: RepeatedParagraphs) -> DataFrame:
             origins = words.offsets[arrays.offsets_of(line_counts)[rows]]
             filled = np.flatnonzero(np.diff(words.offsets))
             whole = filled, words.offsets[filled], np.diff(words.offsets)[filled]
-            kinds = {False: whole, True: pieces(words, rule.piece_words)}
-            for is_piece, (lines, firsts, counts) in kinds.items():
-                compared = _widened(rule.shingle_words, words, lines, firsts, counts)
-                hashes, offsets = _shingle_sets(words, *compared, rule.shingle_words)
+            for is_piece, spans in ((False, whole), (True, pieces(words, rule.piece_words))):
+                lines, firsts, counts = spans
                 line = words.offsets[lines] - origins[lines] if is_piece else pa.nulls(len(lines))
                 place = [batch["key"].take(rows[lines]), firsts - origins[lines], counts]
-                # Shifting the hashes keeps pieces out of the buckets of the lines that hold them.
-                item, buckets = item_and_buckets(hashes + np.uint64(is_piece), offsets)
-                # Neighbours can widen to the same words, so it counts which of them are borrowed.
-                borrowed = (compared[1] - counts) * rule.shingle_words + firsts - compared[0]
-                yield [*place, line, item + borrowed, buckets]
+                yield [*place, line, *_hashed(words, spans, is_piece, rule)]
 
-    schema = f"key {KEY}, first int, words int, line int, item long, buckets array<long>"
+    schema = f"key {KEY}, first int, words int, line int, item long, buckets binary"
     place = F.struct("key", "first", "words").alias("place")
     return materialize(map_batches(texts, sketch, schema).select(place, "line", "item", "buckets"))
 
@@ -172,7 +176,7 @@ def _shingles_at(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
 def _classified(texts: DataFrame, rule: RepeatedParagraphs) -> DataFrame:
     """The ``place``, ``line`` and ``class`` of each paragraph that may have a copy or a link."""
     sketches = _sketches(texts, rule)
-    members = neighbourhoods(sketches, _BUCKET_PASSES)
+    members = neighbourhoods(sketches, rule.bands, _BUCKET_PASSES)
     mentions = union_all([sketches.drop("buckets"), members.select("item")])
     related = without_loners(mentions, "item").where(F.col("place").isNotNull())
     discard(sketches)

@@ -9,7 +9,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from shelftrace.llm import linking
-from shelftrace.llm.banding import neighbourhoods
+from shelftrace.llm.arrays import mix
+from shelftrace.llm.banding import Bands, neighbourhoods
 from shelftrace.llm.linking import differences, similar_classes, stars
 from shelftrace.llm.near_duplicates import _similarity, near_duplicate_classes
 from tests.llm.support import documents, edited, least_of_components, prose, word_shingles
@@ -37,10 +38,10 @@ def test_stars_point_at_the_least_of_each_component(links):
 def test_items_that_share_a_bucket_share_a_centre(spread):
     rng = random.Random(1)
     buckets = [{int(rng.random() ** 3 * 300) for _ in range(at % 4)} for at in range(200)]
-    rows = [(at, list(own)) for at, own in enumerate(buckets)]
+    rows = [(at, mix(np.array([*own], int)).tobytes()) for at, own in enumerate(buckets)]
     centres = [set() for _ in buckets]
-    sketches = frame(spread, "item long, buckets array<long>", rows + rows[:50])
-    for centre, item in neighbourhoods(sketches).collect():
+    sketches = frame(spread, "item long, buckets binary", rows + rows[:50])
+    for centre, item in neighbourhoods(sketches, Bands(3, 1), passes=2).collect():
         centres[item].add(centre)
     colliding = [(x, y) for x, y in combinations(range(200), 2) if buckets[x] & buckets[y]]
     assert all(centres[x] & centres[y] for x, y in colliding)
