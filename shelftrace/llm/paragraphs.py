@@ -133,6 +133,12 @@ def _hashed(words: Words, spans: tuple, is_piece: bool, rule: RepeatedParagraphs
     return [items, arrays.binary_array(buckets.ravel(), arrays.offsets_of(banded * bands.count))]
 
 
+def _without_echoes(items: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """Of equal pieces in a row, as in periodic text, the second stands for all that follow."""
+    begins = arrays.changes(items) | arrays.changes(lines)
+    return np.flatnonzero(begins | np.roll(begins, 1))
+
+
 def _sketches(texts: DataFrame, rule: RepeatedParagraphs) -> DataFrame:
     """Every paragraph's ``place``, the hash of its shingles as ``item`` and its ``buckets``.
 
@@ -150,10 +156,12 @@ def _sketches(texts: DataFrame, rule: RepeatedParagraphs) -> DataFrame:
             filled = np.flatnonzero(np.diff(words.offsets))
             whole = filled, words.offsets[filled], np.diff(words.offsets)[filled]
             for is_piece, spans in ((False, whole), (True, pieces(words, rule.piece_words))):
-                lines, firsts, counts = spans
+                items, buckets = _hashed(words, spans, is_piece, rule)
+                kept = _without_echoes(items, spans[0])
+                lines, firsts = spans[0][kept], spans[1][kept]
                 line = words.offsets[lines] - origins[lines] if is_piece else pa.nulls(len(lines))
-                place = [batch["key"].take(rows[lines]), firsts - origins[lines], counts]
-                yield [*place, line, *_hashed(words, spans, is_piece, rule)]
+                span = firsts - origins[lines], np.add.reduceat(spans[2], kept)
+                yield [batch["key"].take(rows[lines]), *span, line, items[kept], buckets.take(kept)]
 
     schema = f"key {KEY}, first int, words int, line int, item long, buckets binary"
     place = F.struct("key", "first", "words").alias("place")
