@@ -86,11 +86,13 @@ USABLE_SERIES = f"""(
     FROM {SERIES} QUALIFY NOT bool_or(broken) OVER (PARTITION BY response_id ORDER BY turn)
 )"""
 
-# The points of the usable series over all years, once for every copy of their response.
-POINTS = f"""(
+
+def points(responses: str) -> str:
+    """The points of the usable series over all years, once for each row of ``responses``."""
+    return f"""(
     SELECT response_id, marketplace, asin, fetched_at, history, category, position,
         {EPOCH} + to_minutes(minutes) AS date, value, second_value
-    FROM responses JOIN (
+    FROM {responses} JOIN (
         SELECT response_id, history, category, unnest(range(1, len(numbers), stride)) AS position,
             unnest(numbers[1:-1:stride]) AS minutes, unnest(numbers[2:-1:stride]) AS value,
             unnest(CASE stride WHEN 3 THEN numbers[3:-1:3] END) AS second_value
@@ -98,6 +100,9 @@ POINTS = f"""(
     ) USING (response_id)
 )"""
 
+
+POINTS = points("responses")
+
 # The staged rows with their time as a timestamp, which is null unless it prints as the same text.
 STAGED = """(
     SELECT * REPLACE (CASE WHEN strftime(try_cast(date AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = date

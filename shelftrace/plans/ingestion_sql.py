@@ -12,6 +12,7 @@ from shelftrace.plans.common_sql import (
     SERIES,
     THIS_YEAR,
     TODAY,
+    points,
 )
 
 IS_NEWEST = """
@@ -71,7 +72,8 @@ sources AS (
     SELECT load, history, marketplace, asin, fetched_at, response_id, date,
         CASE WHEN history LIKE '%rank%' THEN value
             WHEN history <> 'coupon_history' THEN value / 100 END
-    FROM {POINTS} p ASOF JOIN loads ON p.fetched_at <= loads.as_of
+    FROM {points("(SELECT DISTINCT * FROM responses)")} p
+    ASOF JOIN loads ON p.fetched_at <= loads.as_of
     WHERE date BETWEEN {NEW_YEAR} AND as_of
 )
 SELECT n::INT AS version, history, marketplace, asin, response_id, count(*) AS row_count,
