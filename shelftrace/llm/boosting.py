@@ -9,7 +9,7 @@ those of Chen and Guestrin, "XGBoost" (2016), for the logistic loss.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -76,8 +76,15 @@ class _Sums(NamedTuple):
         return -self.slope * _UNIT * self.step(penalty) / 2
 
 
+class _Split(NamedTuple):
+    feature: int
+    threshold: float
+    low: _Sums
+    high: _Sums
+
+
 def _binned(examples: DataFrame, features: Sequence[str], bins: int) -> DataFrame:
-    """Each combination of rounded features, with the number of its ``rows`` and ``ones``."""
+    """Each combination of rounded features, with its ``rows``, ``ones`` and ``least`` values."""
     shares = F.lit([step / bins for step in range(1, bins)])
     quantiles = examples.agg(*(F.percentile(name, shares) for name in features)).first()
 
@@ -85,9 +92,10 @@ def _binned(examples: DataFrame, features: Sequence[str], bins: int) -> DataFram
         cases = (f"WHEN `{name}` <= {edge!r}D THEN {edge!r}D" for edge in sorted({*(edges or [0])}))
         return F.expr(f"CASE {' '.join(cases)} ELSE double('inf') END").alias(name)
 
-    rows = examples.select(*map(rounded, features, quantiles), "label")
-    counted = rows.groupBy(*features).agg(F.count("*").alias("rows"), F.sum("label").alias("ones"))
-    return materialize(counted)
+    rows = examples.select(*map(rounded, features, quantiles), F.struct("*").alias("raw"))
+    least = F.array([F.min(F.col("raw")[name]).cast("double") for name in features])
+    counts = F.count("*").alias("rows"), F.sum("raw.label").alias("ones")
+    return materialize(rows.groupBy(*features).agg(*counts, least.alias("least")))
 
 
 def _histogram(binned: DataFrame, features: Sequence[str], model: BoostedTrees, tree: Node) -> list:
@@ -99,27 +107,30 @@ def _histogram(binned: DataFrame, features: Sequence[str], model: BoostedTrees,
         f"posexplode(array(`{'`, `'.join(features)}`)) AS (feature, edge)",
         f"bigint((rows * chance - ones) / {_UNIT!r}D) AS slope",
         f"bigint(rows * chance * (1 - chance) / {_UNIT!r}D) AS curvature",
+        "least",
     )
-    sums = cells.groupBy("leaf", "feature", "edge").sum("slope", "curvature")
+    figures = F.sum("slope"), F.sum("curvature"), F.min(F.get("least", "feature"))
+    sums = cells.groupBy("leaf", "feature", "edge").agg(*figures)
     return sorted(sums.toDF(*cells.columns).collect())
 
 
-def _splits(cells: Iterator[Row]) -> Iterator[tuple[Row, _Sums, _Sums]]:
-    """Each cell of one leaf that has others above it, with the sums up to it and beyond it."""
-    for _, own in groupby(cells, lambda cell: cell.feature):
+def _splits(cells: Iterator[Row]) -> Iterator[_Split]:
+    """The splits of one leaf. Each lies in the middle of its gap, for the sake of unseen values."""
+    for feature, own in groupby(cells, lambda cell: cell.feature):
         own, low = list(own), _Sums()
         slope, curvature = (sum(cell[name] for cell in own) for name in _Sums._fields)
-        for cell in own[:-1]:
+        for cell, following in pairwise(own):
             low = _Sums(low.slope + cell.slope, low.curvature + cell.curvature)
-            yield cell, low, _Sums(slope - low.slope, curvature - low.curvature)
+            high = _Sums(slope - low.slope, curvature - low.curvature)
+            yield _Split(feature, (cell.edge + following.least) / 2, low, high)
 
 
 def _deepen(tree: Node, histogram: list, features: Sequence[str], settings: Boosting) -> bool:
     """Give each leaf its best split, if that gains enough. Returns whether any has got one."""
     penalty = settings.penalty
 
-    def gain(split: tuple[Row, _Sums, _Sums]) -> float:
-        _, low, high = split
+    def gain(split: _Split) -> float:
+        *_, low, high = split
         whole = _Sums(low.slope + high.slope, low.curvature + high.curvature)
         return low.gain(penalty) + high.gain(penalty) - whole.gain(penalty)
 
@@ -127,8 +138,8 @@ def _deepen(tree: Node, histogram: list, features: Sequence[str], settings: Boos
     for number, cells in groupby(histogram, lambda cell: cell.leaf):
         best = max(_splits(cells), key=gain, default=None)
         if best and gain(best) >= settings.min_gain:
-            (cell, *sides), fork = best, leaves[number]
-            fork.feature, fork.threshold = features[cell.feature], cell.edge
+            fork, sides = leaves[number], (best.low, best.high)
+            fork.feature, fork.threshold = features[best.feature], best.threshold
             steps = (settings.learning_rate * side.step(penalty) for side in sides)
             fork.low, fork.high = map(Node, steps)
     return any(leaf.feature for leaf in leaves)

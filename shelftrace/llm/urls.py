@@ -138,14 +138,14 @@ def _statistics(examples: DataFrame, min_support: int) -> DataFrame:
     affixes = examples.select(F.inline(F.array(*kinds)), "label").groupBy("kind", "affix")
     seen = F.count("*")
     rate = (F.sum("label") - overall * seen) / (seen + min_support)
-    counted = affixes.agg(seen.alias("seen"), (seen / total).alias("share"), rate.alias("rate"))
+    counted = affixes.agg(seen.alias("seen"), rate.alias("rate"), (seen / total).alias("share"))
     return materialize(counted.where(F.col("seen") >= min_support).drop("seen"))
 
 
 def _with_features(parsed: DataFrame, statistics: DataFrame) -> DataFrame:
     """Each table that is broadcast has three numbers per ``min_support`` examples at most."""
     for kind in _AFFIXES:
-        figures = [f"{kind}_share", f"{kind}_rate"]
+        figures = [f"{kind}_rate", f"{kind}_share"]
         known = statistics.where(F.col("kind") == kind).drop("kind").toDF("affix", *figures)
         joined = parsed.withColumn("affix", _affix(kind)).join(F.broadcast(known), "affix", "left")
         parsed = joined.drop("affix").fillna(0.0, figures)
