@@ -109,11 +109,13 @@ def _projected(matrix: np.ndarray, interval: Interval, vectors: np.ndarray) -> n
 def eigenpairs_within(matrix: np.ndarray, interval: Interval) -> tuple[np.ndarray, np.ndarray]:
     """The eigenvalues in ``interval`` and their unit vectors as rows.
 
-    Raises ArithmeticError unless as many converge as the inertia has counted.
+    Raises ArithmeticError unless as many converge as the inertia has counted. One further iteration
+    then takes them from the tolerance down to rounding level.
     """
     size = len(matrix)
     tolerance = 16 * np.finfo(float).eps * np.sqrt(size) * np.linalg.norm(matrix)
     vectors = np.random.default_rng(0).normal(size=(size, min(size, interval.nearby + 2)))
+    converged = 0
     for _ in range(_MAX_ITERATIONS):
         basis, strengths, _ = np.linalg.svd(_projected(matrix, interval, vectors), False)
         basis = basis[:, strengths > 1e-8 * strengths[0]]
@@ -121,9 +123,10 @@ def eigenpairs_within(matrix: np.ndarray, interval: Interval) -> tuple[np.ndarra
         vectors = basis @ rotation
         residuals = np.linalg.norm(matrix @ vectors - vectors * values, axis=0)
         found = (interval.low < values) & (values <= interval.high) & (residuals <= tolerance)
-        if found.sum() == interval.count:
+        if converged == found.sum() == interval.count:
             return values[found], vectors.T[found]
-    raise ArithmeticError(f"{found.sum()} eigenpairs have converged in {interval}")
+        converged = found.sum()
+    raise ArithmeticError(f"{converged} eigenpairs have converged in {interval}")
 
 
 def leading_eigenpairs(
