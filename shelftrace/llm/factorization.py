@@ -10,12 +10,13 @@ beforehand, and one that says nothing alone can still earn a vector.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from shelftrace.llm.arrays import offsets_of, ranges
+from shelftrace.llm.arrays import changes, offsets_of, ranges
 
 # The first vectors are guessed from the pairs of this many features, in this many examples.
 _GUESS_FEATURES, _GUESS_EXAMPLES = 2048, 8192
@@ -23,7 +24,7 @@ _GUESS_FEATURES, _GUESS_EXAMPLES = 2048, 8192
 # So many standard deviations are rarely reached by chance among that many pairs.
 _GUESS_EVIDENCE = 5.5
 
-_ROWS_PER_STEP = 2**16
+_EXAMPLES_PER_STEP, _ROWS_PER_STEP, _SLOTS_PER_STEP = 2**9, 2**16, 2**21
 
 
 @dataclass(frozen=True)
@@ -120,27 +121,49 @@ class _Leader:
         self.sums[rows] += gradients - (np.sqrt(after) - np.sqrt(before)) / self.rate * values
 
 
-def _guessed_vectors(
-    features: Features, labels: np.ndarray, slots: np.ndarray, factors: int
-) -> np.ndarray:
-    """Vectors for the sorted ``slots``, along the pairs of them that clearly go with the label.
+def _in_steps(count: int, size: int = _ROWS_PER_STEP) -> Iterator[np.ndarray]:
+    return (np.arange(start, min(start + size, count)) for start in range(0, count, size))
+
+
+def _distinct(slots: np.ndarray) -> np.ndarray:
+    """The sorted, distinct ``slots``, without a copy of them all."""
+    seen = slots[:0]
+    for start in range(0, len(slots), _SLOTS_PER_STEP):
+        seen = np.sort(np.append(seen, slots[start : start + _SLOTS_PER_STEP]))
+        seen = seen[changes(seen)]
+    return seen
+
+
+def _commonest(features: Features, examples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slots that are commonest in the first of ``examples``, and which examples have each."""
+    slots, holders = np.unique(features.take(examples[:_GUESS_FEATURES]).slots, return_counts=True)
+    slots = np.sort(slots[np.argsort(-holders, kind="stable")[:_GUESS_FEATURES]])
+    present = np.zeros((len(examples), len(slots)), bool)
+    for rows in _in_steps(len(examples), _EXAMPLES_PER_STEP):
+        part = features.take(examples[rows])
+        columns = np.searchsorted(slots, part.slots)
+        found = np.append(slots, -1)[columns] == part.slots
+        present[rows[part.rows()[found]], columns[found]] = True
+    return slots, present
+
+
+def _guessed_vectors(present: np.ndarray, labels: np.ndarray, factors: int) -> np.ndarray:
+    """Vectors for the columns of ``present``, along those pairs that clearly go with the label.
 
     From random vectors alone, descent hardly finds a pair among the hundreds of terms of a text.
     """
-    found = np.isin(features.slots, slots)
-    present = np.zeros((len(labels), len(slots)), bool)
-    present[features.rows()[found], np.searchsorted(slots, features.slots[found])] = True
     shares, errors = present.mean(axis=0, dtype=np.float32), np.float32(labels - labels.mean())
-    sums, squares = np.zeros((2, len(slots), len(slots)), np.float32)
-    for rows in np.array_split(np.arange(len(labels)), len(labels) // 512 + 1):
+    sums, squares = np.zeros((2, len(shares), len(shares)), np.float32)
+    for rows in _in_steps(len(labels), _EXAMPLES_PER_STEP):
         centred = present[rows] - shares
         weighted = centred * errors[rows, None]
         sums += centred.T @ weighted
         squares += np.square(centred).T @ np.square(weighted)
-    sums[np.square(sums) <= _GUESS_EVIDENCE**2 * squares] = 0
+    squares *= _GUESS_EVIDENCE**2
+    sums[np.square(sums) <= squares] = 0
     np.fill_diagonal(sums, 0)
 
-    paired, vectors = np.flatnonzero(sums.any(axis=1)), np.zeros((len(slots), factors))
+    paired, vectors = np.flatnonzero(sums.any(axis=1)), np.zeros((len(shares), factors))
     strengths, axes = np.linalg.eigh(sums[np.ix_(paired, paired)])
     leading = np.flatnonzero(strengths > 0)[::-1][:factors]
     scales = np.sqrt(strengths[leading] / strengths.max(initial=0))
@@ -148,10 +171,6 @@ def _guessed_vectors(
     return vectors
 
 
-def _in_steps(count: int) -> list[np.ndarray]:
-    return np.array_split(np.arange(count), count // _ROWS_PER_STEP + 1)
-
-
 def fit_machine(
     features: Features, labels: np.ndarray, descent: Descent = Descent()
 ) -> tuple[np.ndarray, FactorizationMachine]:
@@ -160,7 +179,7 @@ def fit_machine(
     Only the slots that occur take memory, so the space can be wide enough to avoid collisions.
     """
     count, rng, only = len(labels), np.random.default_rng(descent.seed), np.zeros(1, int)
-    used, holders = np.unique(features.slots, return_counts=True)
+    used = _distinct(features.slots)
     bias = _Leader((1, 1), descent.weight_rate)
     weights = _Leader((len(used), 1), descent.weight_rate, descent.weight_penalty, descent.noise)
     shape = len(used), descent.factors
@@ -173,13 +192,13 @@ def fit_machine(
     bias.start_at(only, np.log((labels.sum() + 0.5) / (count - labels.sum() + 1)))
     if not len(used):
         return used, machine_at(used, 0)
+    some = rng.permutation(count)[:_GUESS_EXAMPLES]
+    common, present = _commonest(features, some)
+    guess = _guessed_vectors(present, labels[some], descent.factors)
+    vectors.start_at(np.searchsorted(used, common), guess)
     spread = 0.1 * math.sqrt(count / len(features.slots))
     for rows in _in_steps(len(used)):
         vectors.start_at(rows, rng.normal(0, spread, (len(rows), descent.factors)))
-    common = np.sort(np.argsort(-holders, kind="stable")[:_GUESS_FEATURES])
-    some = rng.permutation(count)[:_GUESS_EXAMPLES]
-    guess = _guessed_vectors(features.take(some), labels[some], used[common], descent.factors)
-    vectors.start_at(common, guess)
 
     batches = math.ceil(count / descent.batch_size)
     epochs = max(descent.min_epochs, math.ceil(descent.min_steps / batches))

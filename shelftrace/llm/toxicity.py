@@ -118,9 +118,11 @@ def _encoded(examples: DataFrame) -> tuple[Features, np.ndarray]:
         return [batch["doc_id"], arrays.binary_array(*hashed_terms(batch["text"])), batch["label"]]
 
     table = map_slices(examples, encode, "doc_id long, slots binary, label int").toArrow()
-    table = table.sort_by("doc_id")
-    slots, offsets = arrays.bytes_of(table["slots"].combine_chunks())
-    return Features(slots.view(np.int32), offsets // 4), table["label"].to_numpy()
+    order = np.argsort(table["doc_id"].to_numpy())
+    parts = [np.frombuffer(table["slots"][row].as_buffer(), np.int32) for row in order]
+    slots = np.concatenate([np.zeros(0, np.int32), *parts])
+    offsets = arrays.offsets_of([len(part) for part in parts])
+    return Features(slots, offsets), table["label"].to_numpy()[order]
 
 
 def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
