@@ -6,26 +6,34 @@ listings that it has points for, and writes nothing else.
 
 import logging
 from datetime import datetime
+from itertools import starmap
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelftrace.functions.columns import if_positive
 from shelftrace.functions.times import timestamp, year_start
 from shelftrace.jobs.ingest import REJECTS
 from shelftrace.operators.documents import FETCH_ORDER, newest_per_listing
-from shelftrace.operators.histories import (
-    packed_series,
-    series_between,
-    stack_histories,
-    unpack_points,
-)
-from shelftrace.operators.relational import only_keys, union_all
+from shelftrace.operators.histories import packed_series, series_between, unpack_points
+from shelftrace.operators.relational import empty_frame, only_keys, union_all
 from shelftrace.operators.validation import HISTORIES, rejected, validate_responses
-from shelftrace.schemas import LISTING, LONG, STRING, TABLES, struct
+from shelftrace.schemas import (
+    BOOLEAN,
+    DOUBLE,
+    INT,
+    LISTING,
+    LONG,
+    STRING,
+    TABLES,
+    TIMESTAMP,
+    struct,
+)
 from shelftrace.session import concurrently
 from shelftrace.sinks.versioned import VersionedTable, known_table, traced_history
-from shelftrace.sources.tables import read_parts
+from shelftrace.sources.tables import read_parquet, read_parts
 from shelftrace.storage import materialize, row_count, working_tables
 from shelftrace.versions import Conflict, Part, Version, VersionLog
 
@@ -38,6 +46,13 @@ MAX_PARTS = 16
 
 _LOADED_THROUGH = "loaded through"
 
+_VALUES = struct(
+    folder=STRING, marketplace=STRING, asin=STRING, response_id=LONG, date=TIMESTAMP, value=DOUBLE
+)
+_USES = struct(
+    version=INT, history=STRING, folder=STRING, marketplace=STRING, turn=INT, supersedes=BOOLEAN
+)
+
 
 class _Load:
     """One attempt at a load, on top of the version that is the latest when it begins."""
@@ -120,17 +135,48 @@ def publish_load(
             log.warning("loading again, because %s", conflict)
 
 
-def version_summary(spark: SparkSession, target: str) -> DataFrame:
-    """For each readable version, history and listing: the source, number and mean of its rows."""
+def _part_summaries(spark: SparkSession, target: str, folders: set[tuple[str, str]]) -> DataFrame:
+    """Sums for each listing in the parts of ``folders``, which are pairs of history and folder."""
 
-    def rows_of(version: Version) -> DataFrame:
-        tables = {name: traced_history(spark, target, name).read(version) for name in HISTORIES}
-        return stack_histories(tables).withColumn("version", F.lit(version.number))
+    def values(history: str, folder: str) -> DataFrame:
+        schema = traced_history(spark, target, history).schema
+        value = next((name for name in ("price", "rank") if name in schema.names), "NULL")
+        rows = read_parquet(spark, f"{target}/{folder}", schema).withColumn("folder", F.lit(folder))
+        return rows.selectExpr(*_VALUES.names[:-1], f"double({value}) AS value")
 
-    rows = union_all(map(rows_of, VersionLog(spark, target).readable()))
-    return rows.groupBy("version", "history", *LISTING).agg(
+    rows = union_all([empty_frame(spark, _VALUES), *starmap(values, sorted(folders))])
+    return rows.groupBy("folder", *LISTING).agg(
+        F.max("response_id").alias("response_id"),
+        F.count("*").alias("rows"),
+        F.max("date").alias("date"),
+        F.sum(if_positive("value")).alias("total"),
+        F.count(if_positive("value")).alias("values"),
+    )
+
+
+def version_summary(spark: SparkSession, target: str) -> DataFrame:
+    """For each readable version, history and listing: the source, number and mean of its rows.
+
+    Versions share most of their parts, so each part is read and summed up only once.
+    """
+    uses = [
+        (version.number, history, part.folder, marketplace, turn, bool(part.supersedes))
+        for version in VersionLog(spark, target).readable()
+        for history in HISTORIES
+        for turn, part in enumerate(known_table(spark, target, history).parts(version))
+        for marketplace in part.marketplaces
+    ]
+    columns = [[use[at] for use in uses] for at in range(len(_USES))]
+    listed = pa.table(columns, schema=to_arrow_schema(_USES))
+    summaries = _part_summaries(spark, target, {use[1:3] for use in uses})
+    used = summaries.join(spark.createDataFrame(listed, _USES), ["folder", "marketplace"])
+
+    key = ["version", "history", *LISTING]
+    newest = F.max(F.when(F.col("supersedes"), F.col("turn"))).over(Window.partitionBy(key))
+    current = used.withColumn("newest", newest).where(F.col("turn") >= F.zeroifnull("newest"))
+    return current.groupBy(key).agg(
         F.max("response_id").alias("response_id"),
-        F.count("*").alias("row_count"),
+        F.sum("rows").alias("row_count"),
         F.max("date").alias("last_date"),
-        F.avg(if_positive(F.coalesce("price", "rank"))).alias("mean_value"),
+        F.try_divide(F.sum("total"), F.sum("values")).alias("mean_value"),
     )
