@@ -32,6 +32,8 @@ class Descent:
     """Training makes at least ``min_steps`` steps and ``min_epochs`` passes over the examples.
 
     The gradient of a pass counts as far as it exceeds a penalty and ``noise`` standard deviations.
+    Each step hides the share ``dropout`` of all features, so that one which the examples only show
+    beside others comes to count by itself as well.
     """
 
     factors: int = 8
@@ -42,7 +44,8 @@ class Descent:
     vector_rate: float = 0.03
     weight_penalty: float = 0.3
     vector_penalty: float = 0.3
-    noise: float = 1.0
+    noise: float = 0.7
+    dropout: float = 0.3
     seed: int = 0
 
 
@@ -60,6 +63,9 @@ class Features(NamedTuple):
         sizes = self.offsets[examples + 1] - self.offsets[examples]
         return Features(self.slots[ranges(self.offsets[examples], sizes)], offsets_of(sizes))
 
+    def only(self, chosen: np.ndarray) -> "Features":
+        return Features(self.slots[chosen], offsets_of(chosen)[self.offsets])
+
     def rows(self) -> np.ndarray:
         return np.repeat(np.arange(self.examples), np.diff(self.offsets))
 
@@ -205,6 +211,7 @@ def fit_machine(
     for epoch in range(epochs):
         for number, chosen in enumerate(np.array_split(rng.permutation(count), batches)):
             batch = features.take(chosen)
+            batch = batch.only(rng.random(len(batch.slots)) >= descent.dropout)
             slots, places = np.unique(batch.slots, return_inverse=True)
             rows = np.searchsorted(used, slots)
             machine = machine_at(rows, epoch + number / batches)

@@ -87,9 +87,8 @@ class ToxicityModel:
         for bounds in slice_bounds(texts):
             slots, offsets = hashed_terms(texts[bounds], wanted)
             rows = np.searchsorted(self.slots, slots)
-            known = np.flatnonzero(np.append(self.slots, -1)[rows] == slots)
-            features = Features(rows[known], np.searchsorted(known, offsets))
-            parts.append(self.machine.probabilities(features))
+            known = Features(rows, offsets).only(np.append(self.slots, -1)[rows] == slots)
+            parts.append(self.machine.probabilities(known))
         return np.concatenate(parts)
 
 
