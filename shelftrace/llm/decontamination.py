@@ -7,7 +7,8 @@ until it has enough literal words. An item that is too short for a window must m
 
 A match counts only if its slots are *consistent*: where the item repeats a value, the document
 repeats one, and where its names or numbers differ, so do the document's. The slots at an item's two
-ends are left out, because in a document they run into whatever stands beside them.
+ends are in no window, because in a document they run into whatever stands beside them. The opening
+one is checked only where it is a single word.
 """
 
 from collections.abc import Iterator, Sequence
@@ -78,9 +79,14 @@ class _Reading:
         ]
 
     def within(self, per_slot: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The rows of each span's slots, after that of a one-word slot before it, or zeros."""
         first, stop = (edge - self.literals_before[edge] for edge in (starts, ends))
-        offsets = per_slot.shape[1] * arrays.offsets_of(stop - first)
-        return arrays.hash_lists(per_slot[arrays.ranges(first, stop - first)], offsets)
+        sizes, padded = stop - first + 1, np.pad(per_slot, [(0, 1), (0, 0)])
+        rows, offsets = arrays.ranges(first - 1, sizes), arrays.offsets_of(sizes)
+        follows_slot = ~self.tokens.is_literal[starts - 1] & ~np.isin(starts, self.tokens.offsets)
+        counts = follows_slot & np.append(self.tokens.is_one_word, False)[first - 1]
+        rows[offsets[:-1][~counts]] = -1
+        return arrays.hash_lists(padded[rows], per_slot.shape[1] * offsets)
 
     def recurrences(self) -> np.ndarray:
         """For each filling, how far back it last stood in the same text, counted from 1."""
@@ -189,11 +195,15 @@ def _candidate_windows(docs: DataFrame, items: DataFrame, rule: Contamination) -
     return materialize(map_batches(keyed_texts(docs), windows, _WINDOWS))
 
 
+def _kind(value: Column) -> Column:
+    return value.bitwiseAND(TYPE_MASK)
+
+
 def _is_consistent(bindings: Column, rule: Contamination) -> Column:
     """Whether the distinct pairs of ``old`` and ``new`` values are near enough to one to one."""
 
     def agree(kind: int, sides: Sequence[str], forgiven: int = 0) -> Column:
-        pairs = F.filter(bindings, lambda pair: pair["old"].bitwiseAND(TYPE_MASK) == kind)
+        pairs = F.filter(bindings, lambda pair: _kind(pair["old"]) == kind)
         values = F.array_min(F.array([F.size(F.array_distinct(pairs[side])) for side in sides]))
         return values + forgiven >= rule.min_consistency * F.size(pairs)
 
@@ -206,7 +216,7 @@ def _alignments(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> D
     items = _item_windows(benchmark, rule)
     joined = salted_join(_candidate_windows(docs, items, rule), items, ["is_template", "hash"])
     pairs = F.arrays_zip(F.col("item.slots").alias("old"), F.col("slots").alias("new"))
-    filled = F.filter(pairs, lambda pair: (pair["old"] != 0) & (pair["new"] != 0))
+    filled = F.filter(pairs, lambda pair: (pair.old != 0) & (_kind(pair.old) == _kind(pair.new)))
     offset = (F.col("position") - F.col("item.position")).alias("offset")
     aligned = joined.groupBy("key", F.col("item.key").alias("item_key"), "is_template", offset).agg(
         F.size(F.collect_set("position")).alias("n_windows"),

@@ -74,6 +74,8 @@ class Tokens(NamedTuple):
     """Whether anything but a single space stands before the token."""
     fillings: np.ndarray
     """A row for each slot, with its value and the unit of a number; 0 where there is none."""
+    is_one_word: np.ndarray
+    """For each slot, whether a single word fills it."""
 
 
 def _compound_numbers() -> list[str]:
@@ -155,8 +157,9 @@ def _typed(values: np.ndarray, kinds: np.ndarray | int) -> np.ndarray:
 
 
 def as_written(words: Words) -> Tokens:
-    is_apart, no_slots = ~_is_among(_links(words), _SPACES), np.zeros((0, 2), np.uint64)
-    return Tokens(words.offsets, words.hashes, np.ones_like(is_apart), is_apart, no_slots)
+    is_apart = ~_is_among(_links(words), _SPACES)
+    no_slots = np.zeros((0, 2), np.uint64), np.zeros(0, bool)
+    return Tokens(words.offsets, words.hashes, np.ones_like(is_apart), is_apart, *no_slots)
 
 
 def as_template(words: Words) -> Tokens:
@@ -182,5 +185,5 @@ def as_template(words: Words) -> Tokens:
     values, units = (np.add.reduceat(side[parts], slots) for side in (values, units))
     hashes[~is_literal] = mix(kinds[parts[slots]])
     fillings = np.stack([_typed(values, kinds[parts[slots]]), _typed(units, UNIT)], axis=1)
-    offsets = np.searchsorted(firsts, words.offsets)
-    return Tokens(offsets, hashes, is_literal, is_apart[firsts], fillings)
+    offsets, sizes = np.searchsorted(firsts, words.offsets), np.diff(slots, append=len(parts))
+    return Tokens(offsets, hashes, is_literal, is_apart[firsts], fillings, sizes == 1)

@@ -102,14 +102,18 @@ def holds_item(content: str, question: str) -> bool:
         windows, gaps = windows_of(item), [token.gap for token in text] + ["\n"]
         is_phrase = sum(token.kind == LITERAL for token in item) < 4
         for shift in range(-len(item), len(text)):
-            covered = {
-                at
+            spans = [
+                span
                 for span in windows
                 if span.start + shift >= 0
                 and ours[span.start + shift : span.stop + shift] == theirs[span.start : span.stop]
                 and not (is_phrase and " " in (gaps[span.start + shift], gaps[span.stop + shift]))
-                for at in span
-            }
-            if covered and is_consistent([(item[at], text[at + shift]) for at in covered]):
+            ]
+            pairs = [(item[at], text[at + shift]) for span in spans for at in span]
+            for at in (span.start - 1 for span in spans if span.start and span.start + shift):
+                old, new = item[at], text[at + shift]
+                if old.kind == new.kind and len(old.words + old.units + new.words + new.units) == 2:
+                    pairs.append((old, new))
+            if pairs and is_consistent(pairs):
                 return True
     return False
