@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelftrace.llm.arrays import bytes_of, changes, mix
 from shelftrace.llm.corpus import map_batches
-from shelftrace.operators.relational import salted_join, salts_of_hot_keys, union_all
+from shelftrace.operators.relational import salted_join, union_all
 from shelftrace.session import shuffle_partitions
 from shelftrace.storage import materialize, materialize_steps, row_count
 
@@ -62,40 +62,26 @@ class Bands:
         return placed.reshape(len(signatures), self.count, self.rows).sum(axis=2)
 
 
-def without_loners(rows: DataFrame, key: str) -> DataFrame:
-    """Drop nearly all rows whose hash ``key`` no other row has, with one sort. Hot keys skip it."""
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            # The outer runs may go on in another batch.
-            continues = np.r_[True, ~changes(batch[key].to_numpy())[1:], True]
-            yield batch.filter(continues[:-1] | continues[1:])
-
-    is_hot = F.col(key).isin(list(salts_of_hot_keys(rows.select(key), row_count(rows))))
-    ordered = rows.where(~is_hot).repartition(key).sortWithinPartitions(key)
-    return materialize(ordered.mapInArrow(thin_out, rows.schema).union(rows.where(is_hot)))
-
-
 def _memberships(batches: Iterator[pa.RecordBatch], part: int, parts: int) -> Iterator[np.ndarray]:
-    """Rows of bucket and item for one ``part`` of the buckets, about a step's worth at a time."""
+    """A row of buckets and one of items, for one ``part`` of the buckets, a step at a time."""
     pending = []
     for batch in batches:
         buckets, offsets = bytes_of(batch["buckets"])
-        items = np.repeat(batch["item"].to_numpy(), np.diff(offsets) // 8)
-        rows = np.stack([buckets.view(np.int64), items], axis=1)
-        pending.append(rows[rows[:, 0] % parts == part])
-        if sum(map(len, pending)) >= _MEMBERSHIPS_PER_STEP:
-            yield np.concatenate(pending)
+        buckets = buckets.view(np.int64)
+        items = np.repeat(batch["item"].to_numpy(), np.diff(offsets) >> 3)
+        own = np.flatnonzero((buckets & 0xFFFF) * parts >> 16 == part)
+        pending.append([buckets[own], items[own]])
+        if sum(len(items) for _, items in pending) >= _MEMBERSHIPS_PER_STEP:
+            yield np.hstack(pending)
             pending = []
-    yield np.concatenate([np.zeros((0, 2), np.int64), *pending])
+    if pending:
+        yield np.hstack(pending)
 
 
-def _by_bucket(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``rows`` in order of bucket and without adjacent copies, and the place of each in its own."""
-    rows = rows.take(np.argsort(rows[:, 0]), axis=0)
-    rows = rows.compress(changes(rows[:, 0]) | changes(rows[:, 1]), axis=0)
-    numbers = np.arange(len(rows))
-    return rows, numbers - np.maximum.accumulate(numbers * changes(rows[:, 0]))
+def _by_bucket(memberships: np.ndarray) -> np.ndarray:
+    """In order of bucket, and without adjacent copies."""
+    ordered = memberships.take(np.argsort(memberships[0]), axis=1)
+    return ordered.compress(changes(ordered[0]) | changes(ordered[1]), axis=1)
 
 
 def _scatter(part: int, parts: int, ranges: int, batches: Iterator) -> Iterator[list]:
@@ -104,23 +90,26 @@ def _scatter(part: int, parts: int, ranges: int, batches: Iterator) -> Iterator[
     Two members prove a bucket shared. Further ones need no proof and go to any range, so a hot
     bucket does not burden its own.
     """
-    for rows, places in map(_by_bucket, _memberships(batches, part, parts)):
-        proven, rows = rows[places > 1], rows[places <= 1]
-        numbers = (rows[:, 0] >> 32) * ranges >> 32
+    for ordered in map(_by_bucket, _memberships(batches, part, parts)):
+        follows = ~changes(ordered[0])
+        is_proven = follows & np.roll(follows, 1)
+        proven, unproven = (ordered.compress(side, axis=1) for side in (is_proven, ~is_proven))
+        numbers = (unproven[0] >> 32) * ranges >> 32
         firsts = np.flatnonzero(changes(numbers))
-        packs = [pack.tobytes() for pack in np.split(rows, firsts)[1:]]
+        packs = [pack.tobytes() for pack in np.split(np.stack(unproven, axis=1), firsts)[1:]]
         yield [numbers[firsts], packs, [b""] * len(packs)]
-        yield [[(int(proven.sum()) >> 32) * ranges >> 32], [b""], [proven.tobytes()]]
+        yield [[(int(proven.sum()) >> 32) * ranges >> 32], [b""], [proven.T.tobytes()]]
 
 
 def _gather(packs: pa.Table) -> pa.Table:
     def unpacked(column: str) -> np.ndarray:
-        return bytes_of(packs[column].combine_chunks())[0].view(np.int64).reshape(-1, 2)
+        values, _ = bytes_of(packs[column].combine_chunks())
+        return np.stack([values.view(np.int64)[side::2] for side in (0, 1)])
 
-    rows, places = _by_bucket(unpacked("unproven"))
-    is_shared = (places > 0) | (np.roll(places, -1) > 0)
-    shared = np.concatenate([rows[is_shared], unpacked("proven")])
-    return pa.table({"bucket": shared[:, 0], "item": shared[:, 1]})
+    ordered = _by_bucket(unpacked("unproven"))
+    follows = ~changes(ordered[0])
+    shared = ordered.compress(follows | np.roll(follows, -1), axis=1)
+    return pa.table(list(np.hstack([shared, unpacked("proven")])), ["bucket", "item"])
 
 
 def _in_shared_buckets(sketches: DataFrame, bands: Bands, passes: int) -> Iterator[DataFrame]:

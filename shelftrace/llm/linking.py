@@ -37,6 +37,9 @@ from shelftrace.storage import discard, materialize, row_count
 _FIRST_PIVOTS = 4
 _PIVOT_GROWTH = 4
 
+# Spark picks fewer than a thousand rows per key inside each task, before it shuffles.
+_MAX_LEAP = 512
+
 _ROUNDING = 1e-9
 _PARITY_WORDS = 8
 _SHINGLES_PER_STEP = 2**17
@@ -179,7 +182,11 @@ class _Linker:
             (F.col("distinct") - alone - 2 * share).alias("spare"),
             F.array([F.bit_xor(flip).over(whole) for flip in flips]).alias("parity"),
         )
-        marked = salted_join(entries, counted, ["entry"], "left").withColumn("traits", traits)
+        # Most members are hopeless by what they alone have added, which is cheaper to find.
+        added_alone = F.sum(F.when(~is_contested, count)).over(whole)
+        marked = salted_join(entries, counted, ["entry"], "left").withColumn("own", added_alone)
+        marked = marked.where(F.zeroifnull("own") <= (1 - self.threshold) * F.col("total"))
+        marked = marked.withColumn("traits", traits)
         hopeful = marked.where(is_contested & self.can_bear(F.col("traits.loss")))
         return materialize(hopeful.select("entry", "item", "class", "traits"))
 
@@ -241,7 +248,7 @@ def _settle(linker: _Linker, holders: DataFrame, classes: DataFrame) -> DataFram
     while row_count(holders):
         contenders = linker.contenders(holders)
         budget = budget or count * row_count(contenders)
-        count = max(count, budget // max(1, row_count(contenders)))
+        count = max(count, min(budget // max(1, row_count(contenders)), _MAX_LEAP))
         order = [_promise().desc(), "item"]
         ranked = materialize(top_per_key(contenders, ["entry", "outsider"], order, count + 1))
         pivots = ranked.where(F.col("place") <= count)

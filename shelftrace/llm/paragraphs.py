@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftrace.llm import arrays
-from shelftrace.llm.banding import THRESHOLD, Bands, neighbourhoods, without_loners
+from shelftrace.llm.banding import THRESHOLD, Bands, neighbourhoods
 from shelftrace.llm.corpus import (
     KEY,
     keyed_rows,
@@ -34,8 +34,8 @@ from shelftrace.llm.corpus import (
 )
 from shelftrace.llm.linking import similar_classes
 from shelftrace.llm.words import SHINGLE_WORDS, Words, shingles_of, split_words
-from shelftrace.operators.relational import salted_join, union_all
-from shelftrace.storage import discard, materialize, materialize_steps
+from shelftrace.operators.relational import salted_join, salts_of_hot_keys, union_all
+from shelftrace.storage import discard, materialize, materialize_steps, row_count
 
 # The marks that end a sentence, in spaced and in unspaced scripts.
 _SENTENCE_ENDS = [ord(mark) for mark in ".!?…。！？"]
@@ -181,20 +181,43 @@ def _shingles_at(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
     return materialize(map_slices(docs, shingle, "item long, shingles array<long>"))
 
 
+def _related(sketches: DataFrame, members: DataFrame) -> DataFrame:
+    """Drop nearly all paragraphs without a copy or a collision, and mark those that ``may_link``.
+
+    One sort brings the copies of an item together with its mention among ``members``. Hot items
+    skip it, and like the runs that may go on in another batch they stay to be looked at again.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            runs = np.cumsum(arrays.changes(batch["item"].to_numpy())) - 1
+            is_mention = batch["place"].is_null().to_numpy(False)
+            may_link = np.isin(runs, [0, runs[-1], *runs[is_mention]])
+            stays = (may_link | (np.bincount(runs)[runs] > 1)) & ~is_mention
+            yield batch.append_column("may_link", pa.array(may_link)).filter(stays)
+
+    hot = salts_of_hot_keys(sketches.select("item"), row_count(sketches))
+    rows, is_hot = sketches.drop("buckets"), F.col("item").isin(list(hot))
+    spared = rows.where(is_hot).withColumn("may_link", F.lit(True))
+    mentioned = union_all([rows.where(~is_hot), members.select("item")]).repartition("item")
+    thinned = mentioned.sortWithinPartitions("item").mapInArrow(thin_out, spared.schema)
+    return materialize(thinned.union(spared))
+
+
 def _classified(texts: DataFrame, rule: RepeatedParagraphs) -> DataFrame:
     """The ``place``, ``line`` and ``class`` of each paragraph that may have a copy or a link."""
     sketches = _sketches(texts, rule)
     members = neighbourhoods(sketches, rule.bands, _BUCKET_PASSES)
-    mentions = union_all([sketches.drop("buckets"), members.select("item")])
-    related = without_loners(mentions, "item").where(F.col("place").isNotNull())
+    related = _related(sketches, members)
     discard(sketches)
 
-    colliding = salted_join(related, members.select("item").distinct(), ["item"])
+    colliding = related.where("may_link")
     examples = colliding.groupBy("item").agg(F.min("place").alias("place"))
-    found = _shingles_at(texts, examples, rule.shingle_words)
+    found = _shingles_at(texts, examples.join(members, "item", "left_semi"), rule.shingle_words)
     classes = similar_classes(members, found, _jaccard, rule.threshold)
-    labelled = salted_join(related, classes, ["item"], "left")
-    return materialize(labelled.select("place", "line", F.coalesce("class", "item").alias("class")))
+    labelled = materialize(salted_join(colliding, classes, ["item"], "left"))
+    every = union_all([labelled, related.where("NOT may_link")])
+    return every.select("place", "line", F.coalesce("class", "item").alias("class"))
 
 
 def _all_but_firsts(paragraphs: DataFrame) -> DataFrame:
