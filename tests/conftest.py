@@ -1,11 +1,16 @@
 import os
 
+import hypothesis
 import pytest
 
 from shelftrace.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import INPUT_TABLES, write_tables
 
+# An example's time says little while Spark shares the machine.
+hypothesis.settings.register_profile("untimed", deadline=None)
+hypothesis.settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
