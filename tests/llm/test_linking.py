@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -73,29 +74,38 @@ def test_no_link_within_a_neighbourhood_is_lost(spread, monkeypatch):
     assert_same_rows(found, [row for row in enumerate(firsts) if firsts.count(row[1]) > 1])
 
 
-@pytest.mark.parametrize("fewest_edits", [0, 1])
-def test_twice_the_copies_take_twice_the_work(spark, monkeypatch, fewest_edits):
-    """Counted are the exploded entries, and the pairs that meet before any bound is applied."""
-    made = Counter()
+@pytest.fixture
+def work_for(spark, monkeypatch):
+    """The entries exploded and the pairs joined, before any bound, for a group of edited copies."""
+    made = {"_contested_entries": 0, "_meetings": 0}
 
-    def counted(name):
-        step = getattr(linking, name)
+    def counting(name, step, *tables):
+        rows = step(*tables)
+        made[name] += rows.count()
+        return rows
 
-        def counting(*tables):
-            rows = step(*tables)
-            made[name, size] += rows.count()
-            return rows
-
-        monkeypatch.setattr(linking, name, counting)
-
-    counted("_contested_entries")
-    counted("_meetings")
-    for size in (200, 400):
+    def run(size: int, fewest_edits: int) -> np.ndarray:
+        made.update(dict.fromkeys(made, 0))
         copies = [edited(prose(1, 200), 10 + at, fewest_edits + at % 9) for at in range(size)]
         rows = list(enumerate(map(" ".join, copies)))
         found = near_duplicate_classes(documents(spark, rows)).select("doc_id", "class_id")
-    sets = [set(word_shingles(content)) for _, content in rows]
-    firsts = least_of_components(sets, lambda x, y: 5 * len(x & y) >= 4 * len(x | y))
-    assert_same_rows(found, enumerate(firsts))
-    for name, per_copy in (("_contested_entries", 60), ("_meetings", 40)):
-        assert made[name, 400] <= min(2.5 * made[name, 200], per_copy * 400)
+        if size <= 400:
+            sets = [set(word_shingles(content)) for _, content in rows]
+            firsts = least_of_components(sets, lambda x, y: 5 * len(x & y) >= 4 * len(x | y))
+            assert_same_rows(found, enumerate(firsts))
+        return np.array(list(made.values()))
+
+    for name in made:
+        monkeypatch.setattr(linking, name, partial(counting, name, getattr(linking, name)))
+    return run
+
+
+def test_twice_the_copies_take_twice_the_work(work_for):
+    small, large = (work_for(size, fewest_edits=0) for size in (200, 400))
+    assert (large <= 2.5 * small).all() and (large / 400 <= [60, 40]).all()
+
+
+@pytest.mark.parametrize("size", [400, 3200])
+def test_work_per_copy_stays_bounded_without_the_original(work_for, size):
+    """How much it is depends on how good a centre the group happens to have."""
+    assert (work_for(size, fewest_edits=1) / size <= [60, 40]).all()
