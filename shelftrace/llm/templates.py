@@ -32,8 +32,8 @@ _WORD_LISTS = {
         tenth
         zéro deux trois quatre cinq sept huit neuf dix onze douze treize quatorze quinze seize
         vingt vingts trente quarante cinquante soixante mille
-        cero diez doce trece catorce quince dieciséis veinte veintidós veintitrés veintiséis treinta
-        cuarenta cincuenta sesenta setenta ochenta noventa cien mil""",
+        cero diez doce trece catorce quince dieciséis veinte veintidós veintitrés veintiséis
+        treinta cuarenta cincuenta sesenta setenta ochenta noventa cien mil""",
     # These are units wherever they stand, also in the plural.
     UNIT: """second minute hour day week month year inch inches foot feet yard mile acre ounce pound
         ton cup pint quart gallon cent dollar euro yen rupee degree percent""",
