@@ -126,35 +126,39 @@ def _in_shared_buckets(sketches: DataFrame, bands: Bands, passes: int) -> Iterat
         yield materialize(packs.groupBy("range").applyInArrow(_gather, "bucket long, item long"))
 
 
-def _colliding(sketches: DataFrame, bands: Bands, passes: int) -> DataFrame:
-    """Each ``item`` that shares a bucket with another, and those ``buckets`` with their sizes."""
-    members = union_all(_in_shared_buckets(sketches, bands, passes))
+def _colliding(members: DataFrame) -> DataFrame:
+    """Each ``item`` of ``members``, and its ``buckets`` with their sizes."""
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
     listed = F.collect_set(F.struct("size", "bucket")).alias("buckets")
     return materialize(salted_join(members, sizes, ["bucket"]).groupBy("item").agg(listed))
 
 
-def neighbourhoods(sketches: DataFrame, bands: Bands, passes: int = 1) -> DataFrame:
-    """Rows of ``centre`` and ``item``, such that any two items of a bucket share a centre.
+def around_centres(collisions: DataFrame) -> DataFrame:
+    """Rows of ``centre`` and ``item`` for stored rows of a shared ``bucket`` and an ``item``.
 
-    ``sketches`` has an ``item`` number and its ``buckets``, eight bytes each, and may repeat rows.
     A bucket joins the largest one that any of its members is in. Its centre is the member of that
     one which has the most collisions, since the others differ least from it.
+    """
+    pull = F.aggregate("buckets.size", F.lit(0).cast("long"), lambda total, size: total + size)
+    items = _colliding(collisions).withColumns({"home": F.array_max("buckets"), "pull": pull})
+    members = items.select(F.explode("buckets.bucket").alias("bucket"), "item", "home", "pull")
+    host = F.max("home")["bucket"].alias("host")
+    central = F.max(F.struct("pull", "item"))["item"].alias("centre")
+    buckets = materialize(members.groupBy("bucket").agg(host, central))
+    hosts = buckets.select(F.col("bucket").alias("host"), "centre")
+    centres = salted_join(buckets.drop("centre"), hosts, ["host"]).drop("host")
+    placed = salted_join(members.select("bucket", "item"), centres, ["bucket"])
+    return placed.select("centre", "item").distinct()
+
 
+def neighbourhoods(sketches: DataFrame, bands: Bands, passes: int = 1) -> DataFrame:
+    """Rows of ``centre`` and ``item``, such that any two items of a bucket share a centre.
+
+    ``sketches`` has an ``item`` number and its ``buckets``, eight bytes each, and may repeat rows.
     The buckets are searched in ``passes`` parts, each of which needs only its share of the disk.
     """
 
     def steps() -> DataFrame:
-        pull = F.aggregate("buckets.size", F.lit(0).cast("long"), lambda total, size: total + size)
-        items = _colliding(sketches, bands, passes)
-        items = items.withColumns({"home": F.array_max("buckets"), "pull": pull})
-        members = items.select(F.explode("buckets.bucket").alias("bucket"), "item", "home", "pull")
-        host = F.max("home")["bucket"].alias("host")
-        central = F.max(F.struct("pull", "item"))["item"].alias("centre")
-        buckets = materialize(members.groupBy("bucket").agg(host, central))
-        hosts = buckets.select(F.col("bucket").alias("host"), "centre")
-        centres = salted_join(buckets.drop("centre"), hosts, ["host"]).drop("host")
-        placed = salted_join(members.select("bucket", "item"), centres, ["bucket"])
-        return placed.select("centre", "item").distinct()
+        return around_centres(union_all(_in_shared_buckets(sketches, bands, passes)))
 
     return materialize_steps(sketches.sparkSession, steps)

@@ -17,11 +17,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelftrace.llm import arrays
-from shelftrace.llm.banding import THRESHOLD, Bands, neighbourhoods
+from shelftrace.llm import arrays, packs
+from shelftrace.llm.banding import THRESHOLD, Bands, around_centres
 from shelftrace.llm.corpus import (
     KEY,
     keyed_rows,
@@ -33,15 +34,18 @@ from shelftrace.llm.corpus import (
     with_text,
 )
 from shelftrace.llm.linking import similar_classes
+from shelftrace.llm.screening import close_collisions, outlines
 from shelftrace.llm.words import SHINGLE_WORDS, Words, shingles_of, split_words
-from shelftrace.operators.relational import salted_join, salts_of_hot_keys, union_all
-from shelftrace.storage import discard, materialize, materialize_steps, row_count
+from shelftrace.operators.relational import salted_join, union_all
+from shelftrace.storage import discard, materialize, materialize_steps
 
 # The marks that end a sentence, in spaced and in unspaced scripts.
 _SENTENCE_ENDS = [ord(mark) for mark in ".!?…。！？"]
 
-# Short paragraphs have more bytes of buckets than of text.
-_BUCKET_PASSES = 2
+# A paragraph's record has its item, its first word and number of words as the halves of one number,
+# and its line. To travel, it gains its document's key, and one half of its line tells a missing id.
+_STORED_WIDTH, _SENT_WIDTH = 3, 5
+_NO_LINE = -1
 
 
 @dataclass(frozen=True)
@@ -116,8 +120,11 @@ def _shingle_sets(words: Words, firsts: np.ndarray, counts: np.ndarray, width: i
     return arrays.without_repeats(*found)
 
 
-def _hashed(words: Words, spans: tuple, is_piece: bool, rule: RepeatedParagraphs) -> list:
-    """For the lines or the pieces of a slice: a hash of each one's shingles, and its buckets."""
+def _hashed(words: Words, spans: tuple, is_piece: bool, rule: RepeatedParagraphs) -> tuple:
+    """For the lines or the pieces of a slice, a hash of each one's shingles: its *item*.
+
+    Also returns which of them are banded, and for each of those its item, outline and buckets.
+    """
     firsts, counts = _widened(rule.shingle_words, words, *spans)
     hashes, offsets = _shingle_sets(words, firsts, counts, rule.shingle_words)
     # This keeps pieces out of the buckets of the lines that hold them.
@@ -130,7 +137,8 @@ def _hashed(words: Words, spans: tuple, is_piece: bool, rule: RepeatedParagraphs
     bands, sizes = rule.bands, np.diff(offsets)
     banded = sizes / (sizes + 1) >= rule.threshold
     buckets = bands.buckets(minhash(hashes, offsets[:-1], bands.values)[banded])
-    return [items, arrays.binary_array(buckets.ravel(), arrays.offsets_of(banded * bands.count))]
+    fields = items[banded], outlines(hashes, offsets)[banded], buckets.view(np.int64)
+    return items, banded, np.column_stack(fields)
 
 
 def _without_echoes(items: np.ndarray, lines: np.ndarray) -> np.ndarray:
@@ -139,11 +147,16 @@ def _without_echoes(items: np.ndarray, lines: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins | np.roll(begins, 1))
 
 
+def _per_document(records: np.ndarray, owners: np.ndarray, documents: int) -> list:
+    counts = np.bincount(owners, minlength=documents)
+    offsets = arrays.offsets_of(counts * records.shape[1])
+    return [counts, arrays.binary_array(records.ravel(), offsets)]
+
+
 def _sketches(texts: DataFrame, rule: RepeatedParagraphs) -> DataFrame:
-    """Every paragraph's ``place``, the hash of its shingles as ``item`` and its ``buckets``.
+    """A row for the lines of each document, and one for its pieces, with the document's ``key``.
 
-    A place has the document's ``key``, the ``first`` word and the number of ``words``. A piece also
-    has the first word of its ``line``.
+    It packs the records of these ``paragraphs``, and the buckets of those that are ``banded``.
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -156,16 +169,20 @@ def _sketches(texts: DataFrame, rule: RepeatedParagraphs) -> DataFrame:
             filled = np.flatnonzero(np.diff(words.offsets))
             whole = filled, words.offsets[filled], np.diff(words.offsets)[filled]
             for is_piece, spans in ((False, whole), (True, pieces(words, rule.piece_words))):
-                items, buckets = _hashed(words, spans, is_piece, rule)
+                items, banded, buckets = _hashed(words, spans, is_piece, rule)
                 kept = _without_echoes(items, spans[0])
-                lines, firsts = spans[0][kept], spans[1][kept]
-                line = words.offsets[lines] - origins[lines] if is_piece else pa.nulls(len(lines))
-                span = firsts - origins[lines], np.add.reduceat(spans[2], kept)
-                yield [batch["key"].take(rows[lines]), *span, line, items[kept], buckets.take(kept)]
+                lines, counts = spans[0][kept], np.add.reduceat(spans[2], kept)
+                line = np.where(is_piece, words.offsets[lines] - origins[lines], _NO_LINE)
+                span = (spans[1][kept] - origins[lines]) << 32 | counts
+                records = np.column_stack([items[kept], span, line << 32])
+                yield [
+                    batch["key"],
+                    *_per_document(records, rows[lines], len(batch)),
+                    *_per_document(buckets, rows[spans[0][banded]], len(batch)),
+                ]
 
-    schema = f"key {KEY}, first int, words int, line int, item long, buckets binary"
-    place = F.struct("key", "first", "words").alias("place")
-    return materialize(map_batches(texts, sketch, schema).select(place, "line", "item", "buckets"))
+    schema = f"key {KEY}, n_paragraphs long, paragraphs binary, n_banded long, banded binary"
+    return materialize(map_batches(texts, sketch, schema))
 
 
 def _shingles_at(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
@@ -181,34 +198,80 @@ def _shingles_at(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
     return materialize(map_slices(docs, shingle, "item long, shingles array<long>"))
 
 
-def _related(sketches: DataFrame, members: DataFrame) -> DataFrame:
-    """Drop nearly all paragraphs without a copy or a collision, and mark those that ``may_link``.
+def _with_keys(sketches: pa.RecordBatch) -> np.ndarray:
+    doc_ids, text_hashes = sketches["key"].flatten()
+    per_row = doc_ids.is_null(), doc_ids.fill_null(0), text_hashes
+    counts = sketches["n_paragraphs"].to_numpy()
+    lacks_id, *key = (np.repeat(values.to_numpy(False), counts) for values in per_row)
+    items, spans, lines = packs.unpacked(sketches["paragraphs"], _STORED_WIDTH).T
+    return np.column_stack([items, spans, lines | lacks_id, *key])
 
-    One sort brings the copies of an item together with its mention among ``members``. Hot items
-    skip it, and like the runs that may go on in another batch they stay to be looked at again.
-    """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            runs = np.cumsum(arrays.changes(batch["item"].to_numpy())) - 1
-            is_mention = batch["place"].is_null().to_numpy(False)
-            may_link = np.isin(runs, [0, runs[-1], *runs[is_mention]])
-            stays = (may_link | (np.bincount(runs)[runs] > 1)) & ~is_mention
-            yield batch.append_column("may_link", pa.array(may_link)).filter(stays)
+def _as_rows(records: np.ndarray, may_link: np.ndarray) -> pa.Table:
+    items, spans, lines, doc_ids, text_hashes = np.ascontiguousarray(records.T)
+    first, words, line = (half.astype(np.int32) for half in (spans >> 32, spans, lines >> 32))
+    doc_ids = pa.array(doc_ids, mask=(lines & 1).astype(bool))
+    key = pa.StructArray.from_arrays([doc_ids, text_hashes], ["doc_id", "text_hash"])
+    place = pa.StructArray.from_arrays([key, first, words], ["key", "first", "words"])
+    line = pa.array(line, mask=line == _NO_LINE)
+    return pa.table({"place": place, "line": line, "item": items, "may_link": may_link})
 
-    hot = salts_of_hot_keys(sketches.select("item"), row_count(sketches))
-    rows, is_hot = sketches.drop("buckets"), F.col("item").isin(list(hot))
-    spared = rows.where(is_hot).withColumn("may_link", F.lit(True))
-    mentioned = union_all([rows.where(~is_hot), members.select("item")]).repartition("item")
-    thinned = mentioned.sortWithinPartitions("item").mapInArrow(thin_out, spared.schema)
-    return materialize(thinned.union(spared))
+
+def _related(sketches: DataFrame, paragraphs: int, members: DataFrame) -> DataFrame:
+    """The ``place``, ``line`` and ``item`` of each paragraph with a copy or a collision.
+
+    A place has the document's ``key``, the ``first`` word and the number of ``words``. A piece also
+    has the first word of its ``line``. An item that is among ``members`` is marked as one that
+    ``may_link``. So are the copies of a hot item, which are never brought together.
+    """
+    ranges = packs.range_count(sketches.sparkSession, paragraphs)
+
+    def marked(kind: str, columns: list) -> list:
+        return [*columns, pa.repeat(kind, len(columns[0]))]
+
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for records in map(packs.by_hash, packs.in_steps(map(_with_keys, batches))):
+            is_hot = packs.run_sizes(records) > packs.HOT_RECORDS
+            yield marked("usual", packs.to_own_ranges(records.compress(~is_hot, axis=0), ranges))
+            yield marked("hot", packs.to_any_range(records[is_hot], ranges))
+            # An item that is hot here may have a single copy elsewhere, which must stay too.
+            yield mentions(records[is_hot, 0])
+
+    def mentions(items: np.ndarray) -> list:
+        return marked("mention", packs.to_own_ranges(np.unique(items)[:, None], ranges))
+
+    def mention(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        return map(mentions, packs.in_steps(batch["item"].to_numpy() for batch in batches))
+
+    def gather(group: pa.Table) -> pa.Table:
+        usual, hot, mentioned = (
+            packs.unpacked(group["records"].filter(pc.equal(group["kind"], kind)), width)
+            for kind, width in (("usual", _SENT_WIDTH), ("hot", _SENT_WIDTH), ("mention", 1))
+        )
+        usual = packs.by_hash(usual)
+        may_link = pc.is_in(pa.array(usual[:, 0]), pa.array(mentioned.ravel())).to_numpy(False)
+        stays = may_link | (packs.run_sizes(usual) > 1)
+        marks = np.append(may_link[stays], np.ones(len(hot), bool))
+        return _as_rows(np.concatenate([usual.compress(stays, axis=0), hot]), marks)
+
+    packing = partial(map_batches, schema=f"{packs.SCHEMA}, kind string")
+    packed = packing(sketches.select("key", "n_paragraphs", "paragraphs"), scatter)
+    groups = packed.union(packing(members.select("item"), mention)).groupBy("range")
+    place = f"place struct<key: {KEY}, first: int, words: int>"
+    schema = f"{place}, line int, item long, may_link boolean"
+    return materialize(groups.applyInArrow(gather, schema))
 
 
 def _classified(texts: DataFrame, rule: RepeatedParagraphs) -> DataFrame:
     """The ``place``, ``line`` and ``class`` of each paragraph that may have a copy or a link."""
+
+    def neighbourhoods() -> DataFrame:
+        return around_centres(close_collisions(sketches, banded, rule.bands, rule.threshold))
+
     sketches = _sketches(texts, rule)
-    members = neighbourhoods(sketches, rule.bands, _BUCKET_PASSES)
-    related = _related(sketches, members)
+    paragraphs, banded = sketches.groupBy().sum("n_paragraphs", "n_banded").fillna(0).first()
+    members = materialize_steps(texts.sparkSession, neighbourhoods)
+    related = _related(sketches, paragraphs, members)
     discard(sketches)
 
     colliding = related.where("may_link")
