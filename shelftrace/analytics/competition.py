@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from shelftrace.operators import timeline
 from shelftrace.operators.daily import daily_max_price, daily_min_rank, offered, ranked
-from shelftrace.operators.dominance import count_lesser
+from shelftrace.operators.dominance import standings
 from shelftrace.operators.gapfill import forward_fill
-from shelftrace.operators.histograms import cumulative_counts
 from shelftrace.operators.isotonic import isotonic_steps
 from shelftrace.operators.relational import salted_join, union_all
 from shelftrace.schemas import LISTING
@@ -36,24 +35,17 @@ def undercutting_rivals(category_ranks: DataFrame, prices: DataFrame, last_day:
     """For each listing, category and day: its rivals, and how many are cheaper or undercut it.
 
     To undercut is to be cheaper and better ranked. The closest undercutter is the dearest of those,
-    then the best ranked, then the first by id. Listings that tie in both are counted as one point.
+    then the best ranked, then the first by id.
     """
-    offers, point = materialize(_offers(category_ranks, prices, last_day)), ("price", "rank")
-    points = offers.groupBy(*_CONTEST, *point).agg(F.count("*"), F.min("asin"))
-    points = points.toDF(*_CONTEST, *point, "count", "first")
-    undercut = count_lesser(points, _CONTEST, point, "count")
-    levels = cumulative_counts(offers.groupBy(*_CONTEST, "price").count(), _CONTEST)
-
-    compared = materialize(salted_join(offers, undercut.drop("count"), [*_CONTEST, *point]))
-    return salted_join(compared, levels, [*_CONTEST, "price"]).select(
-        *_CONTEST,
-        "asin",
-        *point,
-        (F.col("points") - 1).alias("rivals"),
-        (F.col("reached") - F.col("count")).alias("cheaper_rivals"),
-        F.col("lesser").alias("undercutters"),
-        F.col("nearest.first").alias("closest_asin"),
-        F.col("nearest.price").alias("closest_price"),
+    offers = materialize(_offers(category_ranks, prices, last_day))
+    return standings(offers, _CONTEST).withColumnsRenamed(
+        {
+            "others": "rivals",
+            "cheaper": "cheaper_rivals",
+            "lesser": "undercutters",
+            "nearest_asin": "closest_asin",
+            "nearest_price": "closest_price",
+        }
     )
 
 

@@ -1,25 +1,34 @@
 """Counting, for each point, the points of its group that are less in both of two coordinates.
 
-No pairs are formed, and no group is brought together. The points are numbered along each axis and
-cut into slabs of equal size, which makes a grid. A lesser point then lies in the same column, or in
-the same row and an earlier column, or in a cell that is wholly lesser. The first two kinds are
-counted inside one slab. The third is the same problem again, with the occupied cells as its points.
+No pairs are formed, and no large group is brought together. The points are numbered along each axis
+and cut into slabs of equal size, which makes a grid. A lesser point then lies in the same column,
+or in the same row and an earlier column, or in a cell that is wholly lesser. The first two kinds
+are counted inside one slab. The third is the same problem again, with the occupied cells as points.
+
+The grid moves every point many times. :func:`standings` keeps it for the groups that need it, and
+moves the others once, in *bins* of whole groups that are small enough for a task.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelftrace.operators.histograms import cumulative_counts
 from shelftrace.operators.numbering import numbered
-from shelftrace.operators.relational import salted_join
+from shelftrace.operators.relational import lookup_join, salted_join
 from shelftrace.storage import materialize, row_count
 
 SLAB_POINTS = 200_000
+MEAN_BIN_ROWS = 50_000
+MAX_BIN_ROWS = 500_000
 
 _CELL = ["column", "row"]
+_POINT = ("price", "rank")
 
 
 def lesser_points(x: np.ndarray, y: np.ndarray, weights: np.ndarray, tags: np.ndarray) -> tuple:
@@ -94,3 +103,72 @@ def count_lesser(
     rows = across.select("tag", "point")
     both = salted_join(found, rows.toDF("top", "nearest"), ["top"], "left").join(rows, "tag")
     return both.select("point.*", F.col("total").alias("lesser"), "nearest")
+
+
+def _run_starts(*columns: np.ndarray) -> np.ndarray:
+    """For each position, where its run of rows that are equal in all ``columns`` begins."""
+    begins = np.append(True, np.any([np.diff(column) != 0 for column in columns], axis=0))
+    return np.maximum.accumulate(np.arange(len(begins)) * begins)
+
+
+def _standings_in_bins(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def count(table: pa.Table) -> pa.Table:
+        table = table.drop_columns("bin")
+        codes = [table[key].combine_chunks().dictionary_encode().indices.to_numpy() for key in keys]
+        price, rank, asin = (
+            pc.rank(table[name], tiebreaker="dense").to_numpy().astype(np.int64)
+            for name in (*_POINT, "asin")
+        )
+        # In this order, the last of an offer's lesser ones is its nearest.
+        order = np.lexsort([-asin, -rank, price, *codes])
+        table, size = table.take(order), len(order)
+        groups = _run_starts(*(code[order] for code in codes))
+        levels = _run_starts(groups, price[order])
+        # Groups run against each other on the two axes, so that none is less than another.
+        heights, weights = rank[order] - groups * size, np.ones(size, np.int64)
+        lesser, top = lesser_points(levels, heights, weights, np.arange(1, size + 1))
+        nearest = table.select(["asin", "price"]).take(pa.array(top - 1, mask=top == 0))
+        found = np.bincount(groups)[groups] - 1, levels - groups, lesser, *nearest.columns
+        return pa.table([*table.columns, *found], schema.names)
+
+    counts = dict.fromkeys(["others", "cheaper", "lesser"], F.lit(None).cast("long"))
+    nearest = {f"nearest_{name}": F.when(F.lit(False), F.col(name)) for name in ("asin", "price")}
+    schema = binned.drop("bin").withColumns(counts | nearest).schema
+    return binned.groupBy("bin").applyInArrow(count, schema)
+
+
+def _standings_on_grid(offers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Offers that tie in both price and rank are counted as one point."""
+    points = offers.groupBy(*keys, *_POINT).agg(F.count("*"), F.min("asin"))
+    undercut = count_lesser(points.toDF(*keys, *_POINT, "count", "first"), keys, _POINT, "count")
+    levels = cumulative_counts(offers.groupBy(*keys, "price").count(), keys)
+
+    compared = materialize(salted_join(offers, undercut.drop("count"), [*keys, *_POINT]))
+    return salted_join(compared, levels, [*keys, "price"]).select(
+        *offers.columns,
+        (F.col("points") - 1).alias("others"),
+        (F.col("reached") - F.col("count")).alias("cheaper"),
+        "lesser",
+        F.col("nearest.first").alias("nearest_asin"),
+        F.col("nearest.price").alias("nearest_price"),
+    )
+
+
+def standings(offers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Where each ``asin``, with its ``price`` and ``rank``, stands among the ``offers`` of its key.
+
+    Counts the ``others``, those that are ``cheaper``, and those that are ``lesser`` in both. The
+    dearest of the last, then the best ranked, then the first by id, gives ``nearest_asin`` and
+    ``nearest_price``. Rows with a null key are left out. ``offers`` should be a stored table.
+    """
+    bins = max(1, math.ceil(row_count(offers) / MEAN_BIN_ROWS))
+    number = F.pmod(F.xxhash64(*keys), F.lit(bins)).alias("bin")
+    binned = offers.dropna(subset=list(keys)).select(*keys, "asin", *_POINT, number)
+    overfull = materialize(binned.groupBy("bin").count().where(F.col("count") > MAX_BIN_ROWS))
+    if not row_count(overfull):
+        return _standings_in_bins(binned, keys)
+
+    marked = lookup_join(binned, overfull, row_count(overfull), ["bin"], "left")
+    fitting = marked.where(F.col("count").isNull()).select(binned.columns)
+    rest = materialize(marked.dropna(subset="count").drop("bin", "count"))
+    return _standings_in_bins(fitting, keys).unionByName(_standings_on_grid(rest, keys))

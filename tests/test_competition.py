@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from shelftrace import storage
 from shelftrace.analytics.competition import equivalent_ranks, undercutting_rivals
 from shelftrace.operators import dominance, isotonic
 from tests.support import assert_same_rows, at, day, frame
@@ -76,6 +77,42 @@ def test_undercutting_rivals(spark):
     assert_same_rows(undercutting_rivals(*tables, day("04-30")), expected)
 
 
+def test_contests_that_fit_a_task_are_saved_only_once(spark, monkeypatch):
+    saved, write_step = [], storage.write_step
+
+    def recording(rows, path):
+        saved.append(write_step(rows, path))
+        return saved[-1]
+
+    monkeypatch.setattr(storage, "write_step", recording)
+    ranks = [("CA", f"A{n}", f"Toys {n % 3}", at("03-02"), n) for n in range(1, 61)]
+    prices = [("CA", f"A{n}", at("03-01"), 1.0 + n % 7) for n in range(1, 61)]
+    tables = frame(spark, "category_rank_history", ranks), frame(spark, "new_price_history", prices)
+    assert undercutting_rivals(*tables, day("04-30")).count() == sum(saved) == 60
+
+
+@pytest.mark.parametrize("max_bin_rows", [150, dominance.MAX_BIN_ROWS])
+def test_standings_in_bins_and_on_the_grid_are_those_of_all_pairs(spark, monkeypatch, max_bin_rows):
+    monkeypatch.setattr(dominance, "MEAN_BIN_ROWS", 80)
+    monkeypatch.setattr(dominance, "MAX_BIN_ROWS", max_bin_rows)
+    rng = random.Random(1)
+    keys = [*rng.choices("aaaaaaaAbcdefg", k=400), "alone"]
+    offers = [
+        (key, f"{rng.choice('Zaé～😀')}{n}", 30.5 * rng.randint(1, 9), rng.randint(1, 9))
+        for n, key in enumerate(keys)
+    ]
+    expected = []
+    for key, asin, price, rank in offers:
+        cheaper = [other for other in offers if other[0] == key and other[2] < price]
+        lesser = [other for other in cheaper if other[3] < rank]
+        nearest = min(lesser, key=lambda one: (-one[2], one[3], one[1]), default=[None] * 3)
+        counts = keys.count(key) - 1, len(cheaper), len(lesser)
+        expected.append((key, asin, price, rank, *counts, *nearest[1:3]))
+    schema = "key string, asin string, price double, rank long"
+    table = frame(spark, schema, [*offers, (None, "A", 1.0, 1)])
+    assert_same_rows(dominance.standings(table, ["key"]), expected)
+
+
 def test_equivalent_ranks(spark):
     days = [(1, None), (2, 10), (4, 800), (4, 100), (5, None), (6, 100)]
     days += [(30_000, 900), (70_000, -1)]
