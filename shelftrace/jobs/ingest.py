Write histories and panel tables without sorting them first

Symptom: In a session not made by build_session, responses_to_panels held every unpacked point and every dense panel row of a task in memory, so large tasks spilled.
Evidence: Spark put a sort by marketplace before each of the ten table writes. On 0.05 GB it took up to 168 MB in a history task and 134 MB in a panel task.
Fix: Both stages now keep one file open per marketplace while they write tables, as build_session already did. The CSV copies follow the tables, outside that setting.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1617 -> 1423 s, shuffle 1.39 -> 1.39 GB, spill 0.14 -> 0.00 GB, read 3.52 -> 3.39 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 705 -> 403 MB; at 6 GB of input CPU 7556 -> 6649 s, shuffle 8.61 -> 8.61 GB, spill 10.92 -> 2.06 GB, read 22.51 -> 21.16 GB, longest task 51 -> 40 s, peak JVM execution memory of a task 973 -> 638 MB; with hot keys, at 1 GB of input CPU 1822 -> 1599 s, shuffle 1.39 -> 1.39 GB, spill 0.14 -> 0.00 GB, read 3.52 -> 3.41 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 705 -> 403 MB.

@@ -20,7 +20,7 @@ from shelftrace.operators.histories import (
 from shelftrace.operators.time_range import year_to_date
 from shelftrace.operators.validation import HISTORIES, rejected, validate_responses
 from shelftrace.schemas import TABLES
-from shelftrace.session import concurrently
+from shelftrace.session import UNSORTED_WRITES, concurrently, default_settings
 from shelftrace.sinks.tables import Written
 from shelftrace.sinks.versioned import Replacement, known_table, publish_together
 from shelftrace.sources.tables import read_table, read_tables
@@ -97,9 +97,12 @@ def run_ingest(
         storage.write_text(spark, _progress_file(target, name), json.dumps([run, part]))
         return part
 
+    # A task unpacks many times the bytes that it reads, too many to hold for a sort.
+    with default_settings(spark, UNSORTED_WRITES):
+        parts |= concurrently(spark, write, missing)
     replacements = [
         Replacement(known_table(spark, target, name), part, None if name == REJECTS else ())
-        for name, part in (parts | concurrently(spark, write, missing)).items()
+        for name, part in parts.items()
     ]
     outcomes = publish_together(replacements, dict.fromkeys(map(_note, unpublished), run))
     for name in histories:

@@ -16,7 +16,7 @@ from shelftrace.operators.gapfill import dense_rows, fill_frame, filled_spans
 from shelftrace.operators.grid import panel_frame
 from shelftrace.operators.relational import narrow_to, union_all
 from shelftrace.schemas import DATE, LISTING, TABLES, extended
-from shelftrace.session import cached, concurrently, default_settings
+from shelftrace.session import UNSORTED_WRITES, cached, concurrently, default_settings
 from shelftrace.sinks.keyed import KeyedTable, keyed_table
 from shelftrace.sinks.tables import CsvTable, Table, Written
 from shelftrace.sinks.versioned import Replacement, known_table, publish_together
@@ -78,14 +78,16 @@ def run_panels(
         rows = dense_rows(spans[name], sorted_by=LISTING)
         return csv_export(spark, target, name).replace(rows, marketplaces)
 
-    writes = {name: partial(write_table, name) for name in PANELS}
-    writes |= {f"{name}.csv": partial(write_csv, name) for name in PANELS}
     # Each panel is filled once. Its table and its CSV copy expand the same sparse rows.
     with default_settings(spark, _FILL_SETTINGS), ExitStack() as fills:
         for rows in spans.values():
             fills.enter_context(cached(rows))
-        outcomes = concurrently(spark, lambda output: writes[output](), writes)
-    return outcomes | publish_together([outcomes[name] for name in PANELS])
+        # Only the CSV copies need their dense rows sorted.
+        with default_settings(spark, UNSORTED_WRITES):
+            tables = concurrently(spark, write_table, PANELS)
+        exports = concurrently(spark, write_csv, PANELS)
+    published = publish_together(list(tables.values()))
+    return published | {f"{name}.csv": written for name, written in exports.items()}
 
 
 def run_both_stages(

@@ -13,11 +13,13 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# With a file open for each marketplace, a task need not sort its output by folder first.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 # Results do not depend on any of these.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # With a file open for each marketplace, a task need not sort its output by folder first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    **UNSORTED_WRITES,
     # Split a skewed join partition even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Documents and sparse days grow many times over in a task, so even small inputs are split.
