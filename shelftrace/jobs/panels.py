@@ -12,11 +12,17 @@ from shelftrace.functions.times import day_bucket
 from shelftrace.jobs.ingest import run_ingest
 from shelftrace.operators import panels
 from shelftrace.operators.daily import SUB_LEVEL, TOP_LEVEL, daily_best_rank, daily_max_price
-from shelftrace.operators.gapfill import dense_rows, fill_frame, filled_spans
+from shelftrace.operators.gapfill import dense_rows, fill_frame, filled_spans, sorted_spans
 from shelftrace.operators.grid import panel_frame
 from shelftrace.operators.relational import narrow_to, union_all
 from shelftrace.schemas import DATE, LISTING, TABLES, extended
-from shelftrace.session import UNSORTED_WRITES, cached, concurrently, default_settings
+from shelftrace.session import (
+    UNSORTED_WRITES,
+    cached,
+    concurrently,
+    default_settings,
+    writes_keep_order,
+)
 from shelftrace.sinks.keyed import KeyedTable, keyed_table
 from shelftrace.sinks.tables import CsvTable, Table, Written
 from shelftrace.sinks.versioned import Replacement, known_table, publish_together
@@ -75,16 +81,22 @@ def run_panels(
         return Replacement(table, part, marketplaces)
 
     def write_csv(name: str) -> Written:
-        rows = dense_rows(spans[name], sorted_by=LISTING)
+        if not writes_keep_order(spark, len(tables[name].part.marketplaces)):
+            # The writer's own sort, by marketplace alone, could mix up a file's rows.
+            rows = dense_rows(spans[name], sorted_by=LISTING)
+        elif name == "sub_category_panel":
+            # A null category has taken an earlier name, which can move it within its day.
+            rows = dense_rows(sorted_spans(spans[name], LISTING))
+        else:
+            # The fill has left these in order of listing, day and category.
+            rows = dense_rows(spans[name])
         return csv_export(spark, target, name).replace(rows, marketplaces)
 
     # Each panel is filled once. Its table and its CSV copy expand the same sparse rows.
-    with default_settings(spark, _FILL_SETTINGS), ExitStack() as fills:
+    with default_settings(spark, _FILL_SETTINGS | UNSORTED_WRITES), ExitStack() as fills:
         for rows in spans.values():
             fills.enter_context(cached(rows))
-        # Only the CSV copies need their dense rows sorted.
-        with default_settings(spark, UNSORTED_WRITES):
-            tables = concurrently(spark, write_table, PANELS)
+        tables = concurrently(spark, write_table, PANELS)
         exports = concurrently(spark, write_csv, PANELS)
     published = publish_together(list(tables.values()))
     return published | {f"{name}.csv": written for name, written in exports.items()}

@@ -90,6 +90,22 @@ def filled_spans(
     return filled.where("framed").select(*daily.columns, "until")
 
 
+def sorted_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Arrange ordered :func:`filled_spans` so that they expand in order of key, day and values.
+
+    A span can share only its first day with others, so that day is sorted apart from the rest.
+    """
+    is_rest = F.col("is_rest")
+    pieces = spans.withColumn("is_rest", F.explode(F.lit([False, True]))).withColumns(
+        {
+            "date": F.when(is_rest, F.date_add("date", 1)).otherwise(F.col("date")),
+            "until": F.when(is_rest, F.col("until")).otherwise(F.least("date", "until")),
+        }
+    )
+    pieces = pieces.where(F.col("date") <= F.col("until")).select(spans.columns)
+    return pieces.sortWithinPartitions(*keys, "date", *spans.drop(*keys, "date", "until").columns)
+
+
 def dense_rows(spans: DataFrame, sorted_by: Sequence[str] = ()) -> DataFrame:
     """Expand :func:`filled_spans` in place. Ordered ones can be ``sorted_by`` their key."""
     dense = spread_days(spans).select(spans.drop("until").columns)

@@ -46,6 +46,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def writes_keep_order(spark: SparkSession, folders: int) -> bool:
+    """Whether a task writes to so many folders as its rows come, without sorting them by folder."""
+    return folders < int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

@@ -1,11 +1,15 @@
 """What a task has to hold while the histories and the panels are written."""
 
+import csv
+from pathlib import Path
+
 import pytest
 
 from shelftrace.jobs import ingest, panels
+from shelftrace.session import default_settings
 from shelftrace.sources.tables import read_table
 from tests import example
-from tests.support import assert_same_rows, at, document, minute, write_tables
+from tests.support import assert_same_rows, at, data_files, document, minute, write_tables
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -45,3 +49,47 @@ def test_more_marketplaces_than_open_files_lose_no_row(untuned, tmp_path, target
     ingest.run_ingest(untuned, landing, target, example.AS_OF, ["sales_rank"])
     expected = [(marketplace or "", "A", at("01-02"), None) for marketplace in marketplaces]
     assert_same_rows(read_table(untuned, target, "sales_rank"), expected)
+
+
+def odd_histories(folder: Path, marketplaces) -> str:
+    """Made-up histories with gaps, repeats, null values and null categories on shared days."""
+    ranks = [
+        *[("Zips", "01-02", 5), (None, "01-04", 7), ("Axes", "01-04", None)],
+        *[(None, "01-07", 9), ("Axes", "01-07", 2), ("Axes", "02-01", 1)],
+        *[("Baby Products", "01-03", None), ("Automotive", "01-03", 4)],
+    ]
+    listings = [(marketplace, asin) for marketplace in marketplaces for asin in ("B", "", "A")]
+    return write_tables(
+        folder,
+        new_price_history=[
+            (*listing, at(time), price)
+            for listing in listings
+            for time, price in (("01-05", 2.5), ("01-01", None))
+        ],
+        category_rank_history=[
+            (*listing, name, at(time), rank)
+            for listing in listings
+            for name, time, rank in ranks * 2
+        ],
+    )
+
+
+def test_exports_do_not_sort_dense_rows(untuned, tmp_path, target):
+    panels.run_panels(untuned, odd_histories(tmp_path / "in", ["CA", "IT"]), target, at("01-10"))
+    for name in panels.PANELS:
+        dense, _ = plan_of_write(untuned, f"{target}/{name}.csv").split("Generate", 1)
+        assert "Sort" not in dense, name
+
+
+@pytest.mark.parametrize("marketplaces", ["AB", "ABCDEFGHIJ"])
+def test_exports_are_in_order_of_listing_day_and_values(untuned, tmp_path, target, marketplaces):
+    source = odd_histories(tmp_path / "in", marketplaces)
+    with default_settings(untuned, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        panels.run_panels(untuned, source, target, at("01-10"))
+    for name in panels.PANELS:
+        table = read_table(untuned, target, name)
+        rows = table.orderBy("marketplace", "asin", "date", *table.columns[3:]).collect()
+        expected = [["" if value is None else str(value) for value in row[1:]] for row in rows]
+        files = sorted(data_files(f"{target}/{name}.csv"))
+        lines = [line for path in files for line in path.read_text().splitlines()[1:]]
+        assert lines and list(csv.reader(lines)) == expected, name
