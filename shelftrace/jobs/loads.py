@@ -5,8 +5,8 @@ listings that it has points for, and writes nothing else.
 """
 
 import logging
+from collections.abc import Iterator
 from datetime import datetime
-from itertools import starmap
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,13 +29,14 @@ from shelftrace.schemas import (
     STRING,
     TABLES,
     TIMESTAMP,
+    extended,
     struct,
 )
 from shelftrace.session import concurrently
 from shelftrace.sinks.versioned import VersionedTable, known_table, traced_history
-from shelftrace.sources.tables import read_parquet, read_parts
+from shelftrace.sources.tables import in_declared_form, read_parquet, read_parts
 from shelftrace.storage import materialize, row_count, working_tables
-from shelftrace.versions import Conflict, Part, Version, VersionLog
+from shelftrace.versions import Conflict, Part, Version, VersionLog, parts_folder
 
 log = logging.getLogger(__name__)
 
@@ -66,13 +67,18 @@ class _Load:
         taken = struct(marketplace=STRING, response_id=LONG)
         self.tables[TAKEN] = VersionedTable(spark, target, TAKEN, taken)
 
+    def untaken(self, due: DataFrame) -> DataFrame:
+        """Those with an id that no load has taken. A first load need not look for these ids."""
+        if not self.tables[TAKEN].parts(self.base):
+            return due.dropna(subset="response_id")
+        taken = self.tables[TAKEN].read(self.base).select("response_id")
+        return only_keys(due, materialize(due.select("response_id").subtract(taken)))
+
     def new_responses(self, responses: DataFrame) -> DataFrame:
         """Those that no load has taken, validated and cut to the year."""
         due = responses.where(F.col("fetched_at") <= timestamp(self.as_of))
-        taken = self.tables[TAKEN].read(self.base).select("response_id")
-        ids = materialize(due.select("response_id").subtract(taken))
         cut = (series_between(n, year_start(self.as_of), self.as_of).alias(n) for n in HISTORIES)
-        validated = validate_responses(only_keys(due, ids))
+        validated = validate_responses(self.untaken(due))
         validated = validated.select(*TABLES[REJECTS].names, "fetched_at", *cut)
         return materialize(validated.dropDuplicates(["response_id"]))
 
@@ -135,16 +141,34 @@ def publish_load(
             log.warning("loading again, because %s", conflict)
 
 
+def _part_rows(
+    spark: SparkSession, target: str, history: str, folders: set[str]
+) -> Iterator[DataFrame]:
+    """A history's rows in ``folders``, each with its ``folder``. Written parts share one scan."""
+    schema, root = traced_history(spark, target, history).schema, parts_folder(history)
+    prefix = f"{root}/part="
+    written = {folder for folder in folders if folder.startswith(prefix)}
+    for folder in sorted(folders - written):
+        yield read_parquet(spark, f"{target}/{folder}", schema).withColumn("folder", F.lit(folder))
+    if written:
+        schema = extended(schema, part=STRING)
+        reader = spark.read.schema(schema).option("basePath", f"{target}/{root}")
+        rows = reader.parquet(*(f"{target}/{folder}" for folder in sorted(written)))
+        yield in_declared_form(rows, schema).withColumn("folder", F.concat(F.lit(prefix), "part"))
+
+
 def _part_summaries(spark: SparkSession, target: str, folders: set[tuple[str, str]]) -> DataFrame:
     """Sums for each listing in the parts of ``folders``, which are pairs of history and folder."""
 
-    def values(history: str, folder: str) -> DataFrame:
-        schema = traced_history(spark, target, history).schema
-        value = next((name for name in ("price", "rank") if name in schema.names), "NULL")
-        rows = read_parquet(spark, f"{target}/{folder}", schema).withColumn("folder", F.lit(folder))
+    def values(rows: DataFrame) -> DataFrame:
+        value = next((name for name in ("price", "rank") if name in rows.columns), "NULL")
         return rows.selectExpr(*_VALUES.names[:-1], f"double({value}) AS value")
 
-    rows = union_all([empty_frame(spark, _VALUES), *starmap(values, sorted(folders))])
+    scans = []
+    for history in HISTORIES:
+        own = {folder for name, folder in folders if name == history}
+        scans += _part_rows(spark, target, history, own)
+    rows = union_all([empty_frame(spark, _VALUES), *map(values, scans)])
     return rows.groupBy("folder", *LISTING).agg(
         F.max("response_id").alias("response_id"),
         F.count("*").alias("rows"),

@@ -127,6 +127,33 @@ def test_a_load_replaces_only_the_listings_that_it_has_points_for(
     assert_same_rows(read_table(spark, store, "rejects")["response_id", "stage"], [(4, "fetch")])
 
 
+def test_a_first_load_needs_no_pass_for_its_ids(spark, target, monkeypatch):
+    monkeypatch.setattr(loads, "only_keys", lambda *_: pytest.fail("the ids were looked up"))
+    # Made-up responses: one comes twice, and one has no id.
+    landed = [response(1, "A", "04-10", ("02-01", 7))] * 2
+    landed.append(response(None, "B", "04-10", ("02-01", 8)))
+    version = loads.publish_load(frame(spark, "responses", landed), target, AS_OF)
+    assert ranks_in(spark, target) == [7]
+    assert [part.rows for part in version.tables[loads.TAKEN]] == [1]
+
+
+def test_a_summary_scans_the_written_parts_of_a_history_together(spark, tmp_path, target):
+    assert loads.version_summary(spark, target).isEmpty()
+    store = write_tables(tmp_path / "store", sales_rank=STORED[:1])
+    for marketplace, ranks in ((None, [4, 4, None]), ("007", [-1]), ("", [6])):
+        rows = frame(spark, RANKS, [(marketplace, None, at("02-01"), rank) for rank in ranks])
+        known_table(spark, store, RANKS).replace_if_nonempty(rows)
+
+    summary = loads.version_summary(spark, store)
+    assert summary._jdf.queryExecution().executedPlan().toString().count("FileScan") == 2
+    expected = [
+        *[(version, "CA", "A", 1, 1.0) for version in range(4)],
+        *[(1, "", None, 3, 4.0), (2, "", None, 3, 4.0), (3, "", None, 1, 6.0)],
+        *[(2, "007", None, 1, None), (3, "007", None, 1, None)],
+    ]
+    assert_same_rows(summary["version", "marketplace", "asin", "row_count", "mean_value"], expected)
+
+
 def test_a_stopped_load_shows_nothing_and_is_published_once(spark, store, before_publishing):
     responses = frame(spark, "responses", [response(1, "A", "04-10", ("02-01", 700))])
     before_publishing(stop)
